@@ -1,0 +1,50 @@
+"""Train, validation and test splits by date. Rows are never shuffled across time."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SPLITS = ("train", "valid", "test")
+
+
+@dataclass(frozen=True)
+class SplitDates:
+    """Last days of training and validation, and optional inclusive bounds on all three splits."""
+
+    train_end: date = date(2015, 12, 31)
+    valid_end: date = date(2018, 12, 31)
+    start: date | None = None
+    end: date | None = None
+
+    def __post_init__(self) -> None:
+        given = [day for day in (self.start, self.train_end, self.valid_end, self.end) if day]
+        if given != sorted(given):
+            raise ValueError(f"Split dates must be in time order: {self}.")
+
+    def label(self) -> Column:
+        """The column ``split``, for rows that :meth:`covers` accepts."""
+        eom = F.col("eom")
+        later = F.when(eom <= self.valid_end, "valid").otherwise("test")
+        return F.when(eom <= self.train_end, "train").otherwise(later).alias("split")
+
+    def covers(self, through: str = "test") -> Column:
+        """A date range that scans can prune by: everything from training through the named split."""
+        last = {"train": self.train_end, "valid": self.valid_end, "test": self.end}[through]
+        condition = F.col("eom").isNotNull()
+        if self.start:
+            condition &= F.col("eom") >= self.start
+        if last:
+            condition &= F.col("eom") <= last
+        return condition
+
+
+OPEN_SPLITS = SplitDates()
+STUDY_SPLITS = SplitDates(start=date(2005, 1, 1), end=date(2024, 12, 31))
+
+
+def in_split(*names: str) -> Column:
+    return F.col("split").isin(*names)
