@@ -86,9 +86,7 @@ def fit(rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[s
         excess = F.abs("skewness") - recipe.skew_limit
         is_logged |= excess >= 0 if recipe.limit_inclusive else excess > 0
     has_values = F.col("n_values") > 0
-    fitted = fitted.withColumns(
-        {"is_logged": has_values & is_logged, "skewness": F.when(has_values, F.col("skewness"))}
-    )
+    fitted = fitted.withColumn("is_logged", has_values & is_logged)
 
     lower, upper = [_quantile(recipe, q) for q in recipe.quantiles or ()] or [missing, missing]
     fitted = fitted.withColumns({"winsor_lower": lower, "winsor_upper": upper})
@@ -101,7 +99,8 @@ def fit(rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[s
         fitted = _measure(rows, fitted, by, _fitted_step(recipe), *moments)
     else:
         fitted = fitted.withColumns({"scale_mean": missing, "scale_std": missing})
-    return checkpoint(fitted.select(*by, *PARAMETER_TYPES))
+    defined = {name: F.when(has_values, F.col(name)) for name in ("skewness", "scale_mean", "scale_std")}
+    return checkpoint(fitted.withColumns(defined).select(*by, *PARAMETER_TYPES))
 
 
 def transform(rows: DataFrame, parameters: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
