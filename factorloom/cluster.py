@@ -120,6 +120,11 @@ def collect_bounded(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_R
     return table
 
 
+def settle(frame: DataFrame, what: str) -> DataFrame:
+    """Compute a table of fitted values once and keep it as a plan constant, after a size check."""
+    return frame.sparkSession.createDataFrame(collect_bounded(frame, what))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of settings as a plan constant, so that the optimizer knows its size."""
     struct = StructType.fromDDL(schema)

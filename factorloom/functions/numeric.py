@@ -33,6 +33,10 @@ def signed_log(value: str | Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
+def signed_log_sql(expression: str) -> str:
+    return f"signum({expression}) * log1p(abs({expression}))"
+
+
 def floored_log(value: str | Column) -> Column:
     """``ln(1 + max(x, 0))`` for sizes; missing stays missing."""
     return F.when(is_finite(value), F.log1p(F.greatest(value, F.lit(0.0))))

@@ -61,25 +61,26 @@ def fit(
     by: Sequence[str],
     boosting: Boosting,
     grid: DataFrame | None = None,
+    sizes: DataFrame | None = None,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Fit ``y`` on complete vectors ``x``: one model per key and setting (``slot``).
 
     ``grid`` replaces the settings of ``boosting``; if it has some of the key columns, each key gets
-    only the settings that match it.
+    only the settings that match it. ``sizes`` lists the keys to fit with their ``n_rows``, if known.
     """
     spark, keys = rows.sparkSession, list(by)
     grid = boosting.grid(spark) if grid is None else grid
     training = rows.select(*keys, "y", "x")
-    sizes = cluster.collect_bounded(training.groupBy(*keys).count(), "tree windows").to_pylist()
+    sizes = training.groupBy(*keys).agg(F.count("*").alias("n_rows")) if sizes is None else sizes
     settings = cluster.collect_bounded(grid, "tree settings").to_pylist()
 
     small, large = [], []
-    for size in sorted(sizes, key=lambda size: -size["count"]):
+    for size in cluster.collect_bounded(sizes, "tree windows").sort_by([("n_rows", "descending")]).to_pylist():
         key = tuple(size[name] for name in keys)
         own = [s for s in settings if all(s.get(name, size[name]) == size[name] for name in keys)]
-        if own and size["count"]:
-            (small if size["count"] <= max_task_rows else large).append((key, own))
+        if own and size["n_rows"]:
+            (small if size["n_rows"] <= max_task_rows else large).append((key, own))
 
     fitted = [_fit_in_tasks(training, keys, small, boosting)]
     fitted += cluster.concurrently(

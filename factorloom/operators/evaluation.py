@@ -1,4 +1,8 @@
-"""Out-of-sample evaluation of a long forecast table: ``model``, ``window_no``, ``eom``, ``y``, ``pred``."""
+"""Out-of-sample evaluation of a long forecast table: ``model``, ``window_no``, ``eom``, ``y``, ``pred``, ``y_null``.
+
+The rows are ranked and reduced once, to :func:`monthly_results`. Every report is then an
+aggregation of that small table.
+"""
 
 from __future__ import annotations
 
@@ -8,76 +12,92 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.numeric import is_finite
-from factorloom.functions.statistics import annualised, centred_correlation, ic_summary, r_squared
+from factorloom.functions.statistics import annualised, centred_correlation, correlation_of, ic_summary, r_squared
 from factorloom.operators import portfolio
+from factorloom.operators.portfolio import GUARDED, RankWeighting
 from factorloom.operators.ranks import centred_rank, with_ranks
+from factorloom.operators.windows import observed_months
 
 WINDOW_SECTION = ("model", "window_no", "eom")
+POOLED_SECTION = ("model", "eom")
 MARKET = "market"
 
 
-def rank_ic(predictions: DataFrame, section: Sequence[str]) -> DataFrame:
-    """``n_rows`` and the Spearman correlation ``ic`` of forecast and target; null if either is constant.
-
-    Reuses ``pred_rank`` and ``y_rank`` if the rows carry them already.
-    """
-    ranked = predictions if "y_rank" in predictions.columns else with_ranks(predictions, section, ["pred", "y"])
+def rank_ic(predictions: DataFrame, section: Sequence[str] = POOLED_SECTION) -> DataFrame:
+    """``n_rows`` and the Spearman correlation ``ic`` of forecast and target; null if either is constant."""
     ic = centred_correlation(centred_rank("pred_rank"), centred_rank("y_rank"))
+    ranked = with_ranks(predictions, section, ["pred", "y"])
     return ranked.groupBy(*section).agg(F.count("*").alias("n_rows"), ic.alias("ic"))
 
 
-def forecast_errors() -> list[Column]:
-    """Aggregates ``n_rows``, ``mse`` and ``oos_r2``; the last uses the rows with a finite ``y_null``."""
-    miss, benchmark_miss = F.col("y") - F.col("pred"), F.col("y") - F.col("y_null")
+def squared_errors() -> dict[str, Column]:
+    """A row's additive share of :func:`accuracy`. R-squared uses only rows with a finite ``y_null``."""
+    miss, null_miss = F.col("y") - F.col("pred"), F.col("y") - F.col("y_null")
+    return {
+        "n_rows": F.lit(1),
+        "sse": miss * miss,
+        "sse_model": F.when(is_finite("y_null"), miss * miss),
+        "sse_null": F.when(is_finite("y_null"), null_miss * null_miss),
+    }
 
-    def benchmarked(error: Column) -> Column:
-        return F.sum(F.when(is_finite("y_null"), error * error))
 
+def accuracy() -> list[Column]:
+    """Aggregates ``n_rows``, ``mse`` and ``oos_r2`` over :func:`squared_errors` or their monthly sums."""
     return [
-        F.count("*").alias("n_rows"),
-        F.avg(miss * miss).alias("mse"),
-        r_squared(benchmarked(miss), benchmarked(benchmark_miss)).alias("oos_r2"),
+        F.sum("n_rows").alias("n_rows"),
+        (F.sum("sse") / F.sum("n_rows")).alias("mse"),
+        r_squared(F.sum("sse_model"), F.sum("sse_null")).alias("oos_r2"),
     ]
 
 
+def monthly_results(
+    predictions: DataFrame,
+    section: Sequence[str] = WINDOW_SECTION,
+    rule: RankWeighting = GUARDED,
+    largest: int | None = None,
+) -> DataFrame:
+    """Per cross-section: the rank-weighted return ``ret``, the rank correlation ``ic``, and error sums."""
+    a, b, errors = centred_rank("pred_rank"), centred_rank("y_rank"), squared_errors()
+    ranked = with_ranks(predictions, section, ["pred", "y"], largest)
+    sums = portfolio.ranked_returns(ranked, section, rule, ab=a * b, aa=a * a, bb=b * b, **errors)
+    return sums.select(*section, "ret", correlation_of(F.col("ab"), F.col("aa"), F.col("bb")).alias("ic"), *errors)
+
+
 def scorecard(predictions: DataFrame) -> DataFrame:
     """Per model, with windows pooled: forecast errors and rank-weighted portfolio performance."""
-    errors = predictions.groupBy("model").agg(*forecast_errors())
-    returns = portfolio.rank_returns(predictions, ["model", "eom"])
-    return errors.join(returns.groupBy("model").agg(*annualised(flat_as_zero=True)), "model")
-
-
-def window_metrics(predictions: DataFrame) -> DataFrame:
-    """Accuracy, portfolio performance and rank correlation per window and model."""
-    keys = ["window_no", "model"]
-    ranked = with_ranks(predictions, WINDOW_SECTION, ["pred", "y"])
-    errors = predictions.groupBy(*keys).agg(F.min("eom").alias("test_start"), *forecast_errors())
-    performance = portfolio.rank_returns(ranked, WINDOW_SECTION).groupBy(*keys).agg(*annualised(flat_as_zero=True))
-    correlation = rank_ic(ranked, WINDOW_SECTION).groupBy(*keys).agg(*ic_summary())
-    return (
-        errors.join(performance, keys)
-        .join(correlation, keys)
-        .select(*keys, "test_start", F.col("oos_r2").alias("r2"), "ann_ret", "sharpe", "ic_mean", "ic_std", "t_stat")
+    monthly = monthly_results(predictions, POOLED_SECTION)
+    return monthly.groupBy("model").agg(*accuracy(), *annualised(flat_as_zero=True))
+
+
+def window_metrics(monthly: DataFrame) -> DataFrame:
+    """From :func:`monthly_results`: accuracy, performance and rank correlation per window and model."""
+    metrics = monthly.groupBy("window_no", "model").agg(
+        F.min("eom").alias("test_start"), *accuracy(), *annualised(flat_as_zero=True), *ic_summary()
     )
+    return metrics.drop("n_rows", "mse", "ann_vol").withColumnRenamed("oos_r2", "r2")
 
 
-def monthly_returns(predictions: DataFrame, market_rows: DataFrame | None = None) -> DataFrame:
-    """Rank-weighted ``ret`` per model and month, averaged over overlapping windows.
+def return_series(window_returns: DataFrame, market_rows: DataFrame | None = None) -> DataFrame:
+    """``ret`` and ``cum_ret`` per model and month, with overlapping windows averaged.
 
     ``market_rows`` (``window_no``, ``eom``, ``y``) adds the equal-weighted model ``market``.
     """
-    returns = portfolio.rank_returns(predictions, WINDOW_SECTION)
+    returns = window_returns.select(*WINDOW_SECTION, "ret")
     if market_rows is not None:
         market = portfolio.market_returns(market_rows.withColumn("model", F.lit(MARKET)), WINDOW_SECTION)
         returns = returns.unionByName(market.drop("n_rows"))
-    return portfolio.average_overlaps(returns, ["model"])
+    return portfolio.with_cumulative(portfolio.average_overlaps(returns, ["model"]), ["model"])
 
 
-def summary(returns: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Annualised performance of ``returns``, beside the monthly rank correlation of ``predictions``.
+def pooled_ic(monthly: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Monthly ``ic`` with overlapping windows ranked together. Only their months are ranked again."""
+    shared = observed_months(monthly.groupBy(*POOLED_SECTION).count().where(F.col("count") > 1))
+    is_shared = F.col("eom").isin(shared)
+    alone = monthly.where(~is_shared).select(*POOLED_SECTION, "n_rows", "ic")
+    return alone.union(rank_ic(predictions.where(is_shared))) if shared else alone
 
-    Overlapping windows are ranked together. A benchmark without forecasts has no correlation.
-    """
+
+def summary(returns: DataFrame, ics: DataFrame) -> DataFrame:
+    """Per model, the annualised performance of monthly ``returns`` beside the summary of monthly ``ics``."""
     performance = returns.groupBy("model").agg(F.count("*").alias("n_months"), *annualised())
-    correlation = rank_ic(predictions, ["model", "eom"]).groupBy("model").agg(*ic_summary())
-    return performance.join(correlation, "model", "left")
+    return performance.join(ics.groupBy("model").agg(*ic_summary()), "model", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions import statistics
-from factorloom.functions.numeric import is_finite, ratio_or_zero
+from factorloom.functions.numeric import ratio_or_zero
 from factorloom.operators.ranks import with_ranks
 from factorloom.operators.vector_ranks import rank_vectors
 
@@ -25,8 +25,9 @@ def monthly_ic(
     month with fewer than ``min_rows`` rows or a constant side.
     """
     month = [*by, "eom"]
-    targets = F.array("y") if complete else F.transform("x", lambda value: F.when(is_finite(value), F.col("y")))
-    ranked = rank_vectors(rows.select(*month, F.concat("x", targets).alias("x")), month, centred=True)
+    # Zero times a NaN, infinite or null feature makes its copy of the target missing too.
+    targets = ["y"] if complete else [f"y + 0 * get(x, {pos})" for pos in range(width)]
+    ranked = rank_vectors(rows.selectExpr(*month, f"concat(x, array({', '.join(targets)})) AS x"), month, centred=True)
     pairs = ranked.select(*month, "x", F.posexplode(F.slice("x", 1, width)).alias("pos", "a")).select(
         *month, "pos", "a", F.get("x", F.lit(width) if complete else width + F.col("pos")).alias("b")
     )
@@ -43,12 +44,14 @@ def mean_ic(rows: DataFrame, width: int, by: Sequence[str] = (), min_rows: int =
     )
 
 
-def newey_west(series: DataFrame, by: Sequence[str], order: str, value: str, lags: int | None = None) -> DataFrame:
+def newey_west(
+    series: DataFrame, by: Sequence[str], order: str, value: str, lags: int | None = None, longest: int | None = None
+) -> DataFrame:
     """The t-statistic of each series' mean under autocorrelation (Newey and West, 1987).
 
     Nulls are dropped and gaps close up; ``order`` must be unique within a series. The default is
     ``floor(4 (n / 100)^(2/9))`` lags. Returns ``n_values``, ``n_lags``, ``mean`` and ``t_stat``, which
-    is 0 for a constant series.
+    is 0 for a constant series. A known bound on the ``longest`` series saves a pass.
 
     With L lags, the Bartlett-weighted sum of autocovariances equals the sum of squares of all moving
     sums of L + 1 deviations, over n (L + 1). So two aggregations replace a self-join per lag.
@@ -60,7 +63,7 @@ def newey_west(series: DataFrame, by: Sequence[str], order: str, value: str, lag
     step = F.col(f"{order}_rank").cast("long")
     described = [*by, "n_values", "n_lags", "mean"]
     moving_sums = (
-        with_ranks(defined, by, [order])
+        with_ranks(defined, by, [order], longest)
         .withColumnRenamed("group_rows", "n_values")
         .join(means, list(by))
         .withColumn("n_lags", F.least(wanted, n - 1).cast("int"))

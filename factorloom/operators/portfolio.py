@@ -61,17 +61,23 @@ def rank_weights(predictions: DataFrame, section: Sequence[str], rule: RankWeigh
 
 
 def rank_returns(predictions: DataFrame, section: Sequence[str], rule: RankWeighting = GUARDED) -> DataFrame:
-    """``ret`` per cross-section under ``rule``. Reuses ``pred_rank`` if the rows carry it already."""
-    ranked = predictions if "pred_rank" in predictions.columns else with_ranks(predictions, section, ["pred"])
+    """``ret`` per cross-section under ``rule``."""
+    return ranked_returns(with_ranks(predictions, section, ["pred"]), section, rule)
+
+
+def ranked_returns(ranked: DataFrame, section: Sequence[str], rule: RankWeighting, **summed: Column) -> DataFrame:
+    """:func:`rank_returns` of rows that carry their ranks. The same pass adds up any ``summed`` columns."""
     ret = rule.rescaled(F.col("long_gain"), F.col("short_gain"))
-    return _books(ranked, section, rule).select(*section, ret.alias("ret"))
+    return _books(ranked, section, rule, **summed).select(*section, ret.alias("ret"), *summed)
 
 
-def grid_returns(scored: DataFrame, section: Sequence[str], rule: RankWeighting = GUARDED) -> DataFrame:
+def grid_returns(
+    scored: DataFrame, section: Sequence[str], rule: RankWeighting = GUARDED, largest: int | None = None
+) -> DataFrame:
     """:func:`rank_returns` of many candidates whose forecasts fill ``x``, keyed by position ``slot``."""
-    ranked = rank_vectors(scored.select(*section, "y", "x"), section)
+    ranked = rank_vectors(scored.select(*section, "y", "x"), section, largest=largest)
     candidates = ranked.select(*section, "y", "group_rows", F.posexplode("x").alias("slot", "pred_rank"))
-    return rank_returns(candidates, [*section, "slot"], rule)
+    return ranked_returns(candidates, [*section, "slot"], rule)
 
 
 def demeaned_weights(predictions: DataFrame, section: Sequence[str]) -> DataFrame:
@@ -114,7 +120,7 @@ def _with_tilt(predictions: DataFrame, section: Sequence[str]) -> DataFrame:
     return predictions.join(means, list(section)).withColumn("tilt", F.col("pred") - F.col("mean_pred"))
 
 
-def _books(ranked: DataFrame, section: Sequence[str], rule: RankWeighting) -> DataFrame:
+def _books(ranked: DataFrame, section: Sequence[str], rule: RankWeighting, **summed: Column) -> DataFrame:
     """Per cross-section: ``gross`` centred rank, and the size and gain of each leg after clipping.
 
     A leg's weights add up to one half, so the cap can bind only within ``0.5 / cap`` ranks of either
@@ -123,9 +129,10 @@ def _books(ranked: DataFrame, section: Sequence[str], rule: RankWeighting) -> Da
     """
     centred = centred_rank("pred_rank")
     near_end = (F.col("group_rows") + 1) / 2 - F.abs(centred) <= 0.5 / rule.cap
+    amounts = {"size": F.abs(centred), "gain": centred * F.col("y"), **summed}
     tiers = (
         ranked.groupBy(*section, (centred > 0).alias("is_long"), F.when(near_end, F.abs(centred)).alias("edge"))
-        .agg(F.sum(F.abs(centred)).alias("size"), F.sum(centred * F.col("y")).alias("gain"))
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .withColumn("gross", F.sum("size").over(Window.partitionBy(*section)))
     )
     unclipped = ratio_or_zero(F.lit(1.0), F.col("gross") + rule.eps)
@@ -136,5 +143,6 @@ def _books(ranked: DataFrame, section: Sequence[str], rule: RankWeighting) -> Da
             F.sum(F.when(on_leg, scale * F.col(amount)).otherwise(0.0)).alias(f"{leg}_{amount}")
             for leg, on_leg in legs.items()
             for amount in ("size", "gain")
-        )
+        ),
+        *(F.sum(name).alias(name) for name in summed),
     )

@@ -4,129 +4,124 @@ Spark's ``percentile`` gathers a group's distinct values in one buffer. This is
 instead. Doubles that share their leading bits form a range, so a histogram over those bits tells
 which range holds a wanted rank; the next pass splits only that range, until a single value is left.
 Tasks send histograms, never rows, so one huge group costs the same as many small ones. Two passes
-suffice for about a million rows per group, and no input needs more than five.
+suffice for half a million rows per group, and no input needs more than five.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorloom.cluster import checkpoint
-from factorloom.operators.matrices import broadcast_groups, group_matrices, keyed_schema, keyed_table
+from factorloom.cluster import collect_bounded
+from factorloom.operators import matrices
 
-# Trailing bits of a double that each pass ignores. The first keeps eight bins per power of two.
-IGNORED_BITS = (49, 37, 25, 13, 0)
+# Trailing bits of a double that each pass ignores. The first keeps four bins per power of two.
+IGNORED_BITS = (50, 37, 24, 11, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
 
 
 def order_statistics(
-    rows: DataFrame,
-    by: Sequence[str],
-    ranks: Callable[[Column, Column], Sequence[Column]],
-    max_listed: int = MAX_LISTED_VALUES,
+    rows: DataFrame, by: Sequence[str], ranks: Sequence[str], max_listed: int = MAX_LISTED_VALUES
 ) -> DataFrame:
     """The finite values of each element of ``x`` at chosen zero-based ranks.
 
-    ``ranks(n_values, n_rows)`` names them, given how many values are finite and how many rows there
-    are. Returns ``by``, ``pos``, both counts and ``value_at``, a map from rank to value.
+    ``ranks`` are SQL expressions in ``n_values``, the number of finite values, and ``n_rows``. Returns
+    one row per key and ``pos`` with both counts and ``value_at``, a map from rank to value. Between
+    passes only the ranges that hold those ranks are kept, a few per feature.
     """
-    feature = [*by, "pos"]
-    whole = Window.partitionBy(*feature)
-    bins = _histogram(rows, by).select(
-        *feature,
-        "n",
-        "low",
-        "high",
-        F.sum("n").over(whole).alias("n_rows"),
-        F.sum(F.when(F.col("low").isNotNull(), F.col("n")).otherwise(0)).over(whole).alias("n_values"),
-        _count_below(feature).alias("below"),
+    spark, feature = rows.sparkSession, [*by, "pos"]
+    whole = _ascending(feature).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bins = _histogram(rows, by).withColumns(
+        {
+            "n_rows": F.sum("n").over(whole),
+            "n_values": F.expr("sum(if(low IS NULL, 0, n))").over(whole),
+            "below": _count_below(feature),
+        }
     )
-    wanted = F.array_distinct(F.array(*ranks(F.col("n_values"), F.col("n_rows"))))
-    ranges = checkpoint(_holding_ranks(bins.withColumn("ranks", wanted)))
+    ranges = _holding_rank(bins.selectExpr("*", f"explode(array_distinct(array({', '.join(ranks)}))) AS rank"), feature)
 
-    is_open = F.col("low") < F.col("high")
-    settled = ranges.where(F.col("low").eqNullSafe(F.col("high")))
+    settled, is_open = [], pc.field("low").is_valid() & (pc.field("low") < pc.field("high"))
     for ignored in IGNORED_BITS[1:]:
-        bits = F.when(F.col("n") > max_listed, ignored).otherwise(0).alias("bits")
-        to_split = ranges.where(is_open).select(*feature, "low", "high", bits)
-        lookup = broadcast_groups(to_split, by, _range_tuples, "quantile ranges")
-        if not lookup.value:
+        parents = ranges.filter(is_open)
+        if not parents.num_rows:
             break
-        parents = ranges.where(is_open).drop("n", "high").withColumnRenamed("low", "parent")
+        settled.append(ranges.filter(~is_open))
+        to_split = {
+            key: {(r.pos, r.low, r.high, ignored * (r.n > max_listed)) for r in matrices.records(parents.take(own))}
+            for key, own in matrices.row_groups(parents, by)
+        }
+        known = spark.createDataFrame(parents.drop_columns(["n", "high"]).rename_columns({"low": "parent"}))
         bins = (
-            _histogram(rows, by, lookup)
-            .join(F.broadcast(parents), [*feature, "parent"])
-            .withColumn("below", F.col("below") + _count_below([*feature, "parent"]))
+            _histogram(rows, by, spark.sparkContext.broadcast(to_split))
+            .withColumn("below_in_parent", _count_below([*feature, "parent"]))
+            .join(F.broadcast(known), [*feature, "parent"])
+            .withColumn("below", F.expr("below + below_in_parent"))
         )
-        ranges = checkpoint(_holding_ranks(bins.drop("parent")))
-        settled = settled.unionByName(ranges.where(~is_open))
+        ranges = _holding_rank(bins, feature)
 
-    entries = F.transform("ranks", lambda rank: F.struct(rank, F.col("low")))
-    return settled.groupBy(*feature, "n_rows", "n_values").agg(
-        F.map_from_entries(F.flatten(F.collect_list(entries))).alias("value_at")
+    found = pa.concat_tables([*settled, ranges], promote_options="default")
+    listed = found.group_by([*feature, "n_rows", "n_values"], use_threads=False)
+    return spark.createDataFrame(listed.aggregate([("rank", "list"), ("low", "list")])).selectExpr(
+        *feature, "n_rows", "n_values", "map_from_arrays(rank_list, low_list) AS value_at"
     )
 
 
-def middle_ranks(n_values: Column) -> list[Column]:
-    """The one or two ranks whose values average to the median."""
-    return [F.shiftright(n_values - 1, 1), F.shiftright(n_values, 1)]
+def _ascending(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(F.asc_nulls_last("low"))
 
 
 def _count_below(keys: Sequence[str]) -> Column:
-    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("low"))
-    return F.sum("n").over(ascending.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
+    return F.sum("n").over(_ascending(keys).rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
 
 
-def _holding_ranks(bins: DataFrame) -> DataFrame:
-    """The bins that hold a wanted rank, and that of the missing values, so no feature vanishes."""
-    held = F.filter("ranks", lambda rank: (rank - F.col("below")).between(0, F.col("n") - 1))
-    return bins.withColumn("ranks", held).where((F.size("ranks") > 0) | F.col("low").isNull())
-
-
-def _range_tuples(ranges: pa.Table) -> list[tuple[int, float, float, int]]:
-    return list(zip(*(ranges[name].to_pylist() for name in ("pos", "low", "high", "bits"))))
+def _holding_rank(bins: DataFrame, feature: Sequence[str]) -> pa.Table:
+    """The bin that holds each ``rank``. Missing values sort last, so a rank beyond the values gives null."""
+    holding = bins.where("rank >= below AND rank < below + n")
+    columns = [*feature, "n_rows", "n_values", "rank", "low", "high", "n", "below"]
+    return collect_bounded(holding.selectExpr(*columns), "quantile ranges")
 
 
 def _histogram(rows: DataFrame, by: Sequence[str], ranges: Broadcast | None = None) -> DataFrame:
     """Count, smallest and largest value per bin: of all values, or of those inside ``ranges``."""
 
     def count_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, keys, x in group_matrices(batches, by):
+        for key, keys, x in matrices.group_matrices(batches, by):
             # Adding 0.0 gives -0.0 the bits of 0.0.
-            columns = np.ascontiguousarray(np.where(np.isfinite(x), x + 0.0, np.nan).T)
+            columns = np.add(x.T, 0.0, order="C")
             if ranges is None:
+                columns[~np.isfinite(columns)] = np.nan
                 pieces = [(pos, 0.0, IGNORED_BITS[0], column) for pos, column in enumerate(columns)]
             else:
                 pieces = [
-                    (pos, low, bits, columns[pos][(columns[pos] >= low) & (columns[pos] <= high)])
+                    (pos, low, bits, columns[pos].compress((columns[pos] >= low) & (columns[pos] <= high)))
                     for pos, low, high, bits in ranges.value.get(key, ())
                 ]
             if any(len(values) for *_, values in pieces):
-                yield from keyed_table(keys, **_bin_runs(pieces)).to_batches()
+                yield from matrices.keyed_table(keys, **_bin_runs(pieces)).to_batches()
 
     fields = "pos int, parent double, bin long, n long, low double, high double"
     return (
         rows.select(*by, "x")
-        .mapInArrow(count_bins, keyed_schema(rows, by, fields))
+        .mapInArrow(count_bins, matrices.keyed_schema(rows, by, fields))
         .groupBy(*by, "pos", "parent", "bin")
         .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
-        .drop("bin")
     )
 
 
 def _bin_runs(pieces: Sequence[tuple[int, float, int, np.ndarray]]) -> dict:
     """Sort each piece of a column and describe its runs of values with equal leading bits."""
     positions, parents, bits, columns = zip(*pieces)
-    piece = np.repeat(np.arange(len(pieces)), [len(column) for column in columns])
+    lengths = [len(column) for column in columns]
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
     values = np.concatenate([np.sort(column) for column in columns])
-    bins = values.view(np.int64) >> np.take(bits, piece)
+    bins = values.view(np.int64) >> np.repeat(bits, lengths)
     first = np.flatnonzero(np.r_[True, (bins[1:] != bins[:-1]) | (piece[1:] != piece[:-1])])
     end = np.r_[first[1:], len(values)]
     return {

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.cluster import lookup_table
+from factorloom.cluster import concurrently, lookup_table
 from factorloom.functions.names import constant
 
 MAX_SORTED_ROWS = 200_000
@@ -22,41 +23,60 @@ MAX_RANGES = 4096
 
 
 def with_ranks(
-    rows: DataFrame, by: Sequence[str], columns: Sequence[str], max_rows: int = MAX_SORTED_ROWS
+    rows: DataFrame,
+    by: Sequence[str],
+    columns: Sequence[str],
+    largest: int | None = None,
+    max_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column, and ``group_rows``, the size of the group.
 
-    Ranks ascend from 1 and ties share the mean of their positions. ``rows`` is read more than once.
+    Ranks ascend from 1 and ties share the mean of their positions. ``rows`` is read more than once;
+    a known bound on the ``largest`` group saves one of these passes.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
-    largest = sizes.agg(F.max("group_rows")).first()[0] or 0
+    largest = largest_group(rows, by) if largest is None else largest
     if largest <= max_rows:
         ranks = {f"{column}_rank": _average_rank(by, column) for column in columns}
-        return rows.withColumns(ranks | {"group_rows": F.count("*").over(Window.partitionBy(*by))})
+        return rows.withColumns(ranks | {"group_rows": _size(by, columns[0])})
+
+    large_rows = rows.join(large_groups(rows, by, max_rows), list(by))
+    n_ranges = range_count(largest, max_rows)
+
+    def cut_up(column: str) -> tuple[DataFrame, DataFrame]:
+        cuts = lookup_table(cut_points(large_rows, by, column, n_ranges, max_rows), extra_bytes=8 * F.size("cuts"))
+        located = _locate(rows.join(cuts, list(by)), column, n_ranges)
+        return cuts, lookup_table(range_offsets(located.groupBy(*by, "range").agg(F.count("*").alias("n")), by))
 
-    large_rows = rows.join(lookup_table(sizes.where(F.col("group_rows") > max_rows)), list(by))
     ranked = rows
-    for column in columns:
-        cuts = cut_points(large_rows, by, column, largest, max_rows)
-        cuts = lookup_table(cuts, extra_bytes=8 * F.size("cuts"))
-        counts = _locate(rows, cuts, by, column, "inner").groupBy(*by, "range").agg(F.count("*").alias("n"))
-        offsets = lookup_table(range_offsets(counts, by))
-        located = _locate(ranked.drop("group_rows"), cuts, by, column, "left")
-        ranked = _rank_by_range(located, offsets, by, column)
+    for column, (cuts, offsets) in zip(columns, concurrently(rows.sparkSession, [partial(cut_up, c) for c in columns])):
+        located = _locate(ranked.drop("group_rows").join(cuts, list(by), "left"), column, n_ranges)
+        ranked = _rank_by_range(located, offsets, by, column, max_rows)
     return ranked
 
 
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
+def large_groups(rows: DataFrame, by: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys with more than ``max_rows`` rows, and their ``group_rows``, ready to join."""
+    return lookup_table(rows.groupBy(*by).agg(F.count("*").alias("group_rows")).where(F.col("group_rows") > max_rows))
+
+
+def range_count(largest: int, max_rows: int) -> int:
+    return min(math.ceil(largest / max_rows), MAX_RANGES)
+
+
 def centred_rank(rank: str) -> Column:
     """A rank minus the mean rank of its group."""
     return F.col(rank) - (F.col("group_rows") + 1) / 2
 
 
-def cut_points(rows: DataFrame, by: Sequence[str], column: str, largest: int, max_rows: int) -> DataFrame:
+def cut_points(rows: DataFrame, by: Sequence[str], column: str, n_ranges: int, max_rows: int) -> DataFrame:
     """Per group, ascending distinct ``cuts`` with about ``max_rows`` of its ``group_rows`` between them.
 
     They are approximate, which affects only how evenly the work is shared.
     """
-    n_ranges = min(math.ceil(largest / max_rows), MAX_RANGES)
     shares = constant([i / n_ranges for i in range(n_ranges + 1)], "array<double>")
     quantiles = F.percentile_approx(column, shares, 10 * n_ranges).alias("cuts")
     stride = F.greatest(F.floor(n_ranges * max_rows / F.col("group_rows")), F.lit(1))
@@ -81,31 +101,32 @@ def _average_rank(partition: Sequence[str], column: str) -> Column:
     return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2
 
 
-def _locate(rows: DataFrame, cuts: DataFrame, by: Sequence[str], column: str, how: str) -> DataFrame:
-    """Add ``range``: 2i between cuts i-1 and i, 2i+1 on cut i, and 0 in a group without cuts."""
+def _size(partition: Sequence[str], column: str) -> Column:
+    """The row count, on the same ordering as the ranks so that both share one window operator."""
+    ordered = Window.partitionBy(*partition).orderBy(column)
+    return F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def _locate(rows: DataFrame, column: str, n_ranges: int) -> DataFrame:
+    """Replace ``cuts`` by ``range``: 2i between cuts i-1 and i, 2i+1 on cut i, and 0 without cuts."""
     value = F.col(column)
-    strides = F.lit([1 << bit for bit in reversed(range(MAX_RANGES.bit_length()))])
     binary_search = F.aggregate(
-        strides, F.lit(0), lambda n, stride: F.when(F.get("cuts", n + stride - 1) < value, n + stride).otherwise(n)
-    )
-    on_cut = F.get("cuts", "cuts_below").eqNullSafe(value).cast("int")
-    return (
-        rows.join(cuts, list(by), how)
-        .withColumn("cuts_below", F.when(F.col("cuts").isNull(), 0).otherwise(binary_search))
-        .withColumn("range", 2 * F.col("cuts_below") + on_cut)
-        .drop("cuts", "cuts_below")
+        F.lit([1 << bit for bit in reversed(range((n_ranges + 1).bit_length()))]),
+        F.lit(0),
+        lambda i, stride: F.when(F.get("cuts", i + stride - 1) < value, i + stride).otherwise(i),
+        lambda i: 2 * i + F.get("cuts", i).eqNullSafe(value).cast("int"),
     )
+    return rows.withColumn("range", F.when(F.col("cuts").isNull(), 0).otherwise(binary_search)).drop("cuts")
 
 
-def _rank_by_range(located: DataFrame, offsets: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+def _rank_by_range(located: DataFrame, offsets: DataFrame, by: Sequence[str], column: str, max_rows: int) -> DataFrame:
     part, rank = [*by, "range"], f"{column}_rank"
+    offsets = offsets.withColumn("is_large_tie", (F.col("range") % 2 == 1) & (F.col("range_rows") > max_rows))
     placed = located.join(offsets, part, "left")
-    below, on_cut = F.coalesce("rows_below", F.lit(0)), F.col("range") % 2 == 1
-    tied = placed.where(on_cut).withColumn(rank, below + (F.col("range_rows") + 1) / 2)
-    between = placed.where(~on_cut).withColumns(
-        {
-            rank: below + _average_rank(part, column),
-            "group_rows": F.coalesce("group_rows", F.count("*").over(Window.partitionBy(*part))),
-        }
+    below, is_large_tie = F.coalesce("rows_below", F.lit(0)), F.coalesce("is_large_tie", F.lit(False))
+    ranked = placed.where(~is_large_tie).withColumns(
+        {rank: below + _average_rank(part, column), "group_rows": F.coalesce("group_rows", _size(part, column))}
     )
-    return tied.unionByName(between).drop("range", "range_rows", "rows_below")
+    if not offsets.where(is_large_tie).isEmpty():
+        ranked = ranked.unionByName(placed.where(is_large_tie).withColumn(rank, below + (F.col("range_rows") + 1) / 2))
+    return ranked.drop("range", "range_rows", "rows_below", "is_large_tie")

@@ -36,9 +36,9 @@ class Selector:
     trees: Boosting = Boosting(n_trees=30, learning_rate=0.1, max_depths=(3,), min_child_weights=(20.0,))
 
 
-def pooled_ranks(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+def pooled_ranks(rows: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
     """Ranks over a key's rows of all months together, with the target's as the last element of ``x``."""
-    return rank_vectors(rows.select(*by, F.concat("x", F.array("y")).alias("x")), by)
+    return rank_vectors(rows.select(*by, F.concat("x", F.array("y")).alias("x")), by, largest=largest)
 
 
 def mutual_information(ranks: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -91,12 +91,13 @@ def redundancy_filter(
             twin = next((other for other in kept if abs(correlation[pos, other]) > corr_limit), None)
             if twin is None and fitted.scatter[pos, pos] > 0:
                 kept.append(pos)
-            yield pos, row.mutual_info[pos], target_corr[pos], pos in kept, twin, is_protected and pos == strongest
+            verdict = pos in kept, twin, is_protected and pos == strongest
+            yield int(fitted.n), pos, row.mutual_info[pos], target_corr[pos], *verdict
 
     in_order = F.sort_array(F.collect_list(F.struct("pos", "mutual_info")))["mutual_info"]
     summaries = moments.join(information.groupBy(*by).agg(in_order.alias("mutual_info")), list(by))
-    fields = "pos int, mutual_info double, target_corr double, is_kept boolean, dropped_for int, is_protected boolean"
-    return solve_each(summaries, by, visit, fields)
+    measures = "n_rows long, pos int, mutual_info double, target_corr double"
+    return solve_each(summaries, by, visit, f"{measures}, is_kept boolean, dropped_for int, is_protected boolean")
 
 
 def select_features(
@@ -109,7 +110,8 @@ def select_features(
     """
     filtered = checkpoint(redundancy_filter(moments, information, by, selector.corr_limit, protect_signal=True))
     survivors = linear.evaluate(rows.select(*by, "y", "x"), unit_forms(filtered, by, "is_kept"), by, ["factor_no"])
-    trees = boosting.fit(survivors.where(F.size("x") > 0), by, selector.trees)
+    sizes = filtered.where("is_kept").select(*by, "n_rows").distinct()
+    trees = boosting.fit(survivors, by, selector.trees, sizes=sizes)
     importance = boosting.importances(trees, by).groupBy(*by, F.col("pos").alias("survivor_no")).agg(
         F.avg("importance").alias("importance")
     )

@@ -22,9 +22,10 @@ from pyspark.sql.types import StructType
 from factorloom.cluster import checkpoint, lookup_table
 from factorloom.operators import matrices
 from factorloom.operators.matrices import flat_values, keyed_schema, row_groups, to_lists, to_matrix
-from factorloom.operators.ranks import cut_points, range_offsets
+from factorloom.operators.ranks import cut_points, large_groups, largest_group, range_count, range_offsets
 
-MAX_MATRIX_ROWS = 100_000
+MAX_MATRIX_ROWS = 250_000
+BLOCKS_PER_MATRIX = 4
 MAX_RANGE_VALUES = 2_000_000
 SAMPLED_ROWS_PER_RANGE = 200
 
@@ -33,6 +34,7 @@ def rank_vectors(
     rows: DataFrame,
     by: Sequence[str],
     centred: bool = False,
+    largest: int | None = None,
     max_rows: int = MAX_MATRIX_ROWS,
     max_values: int = MAX_RANGE_VALUES,
 ) -> DataFrame:
@@ -40,7 +42,7 @@ def rank_vectors(
 
     Ranks ascend from 1 and ties share the mean of their positions; ``centred`` subtracts the mean
     rank. Null, NaN and infinite elements become null and take no position. ``rows`` is read more
-    than once.
+    than once; a known bound on the ``largest`` group saves one of these passes.
     """
     schema = keyed_schema(rows, rows.drop("x").columns, "group_rows long, x array<double>")
 
@@ -48,16 +50,15 @@ def rank_vectors(
         sized = group.append_column("group_rows", pa.array(np.full(group.num_rows, group.num_rows)))
         return _with_ranks(sized, lambda _, counts: _mid_ranks(counts, counts.sum() if centred else None))
 
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
-    largest = sizes.agg(F.max("group_rows")).first()[0] or 0
+    largest = largest_group(rows, by) if largest is None else largest
     if largest <= max_rows:
         return rows.groupBy(*by).applyInArrow(rank_group, schema)
 
-    large = lookup_table(sizes.where(F.col("group_rows") > max_rows))
+    large = large_groups(rows, by, max_rows)
     small_rows = rows.join(large, list(by), "left_anti").select(*rows.columns)
     large_rows = rows.join(large, list(by)).select(*rows.columns, "group_rows")
     # Block numbers depend on row order, so they are fixed in a checkpoint before they are used twice.
-    block = F.expr(f"monotonically_increasing_id() div {max_rows}")
+    block = F.expr(f"monotonically_increasing_id() div {max(max_rows // BLOCKS_PER_MATRIX, 1)}")
     blocked = checkpoint(large_rows.withColumn("block", block))
     cuts = _feature_cuts(blocked, by, largest, max_values)
     value_ranks = _rank_values(_distinct_values(blocked, by, cuts), by, centred)
@@ -92,7 +93,7 @@ def _feature_cuts(blocked: DataFrame, by: Sequence[str], largest: int, max_value
         .select(*by, "group_rows", F.posexplode("x").alias("pos", "value"))
         .where(F.col("value").isNotNull())
     )
-    cuts = cut_points(values, [*by, "pos"], "value", largest, max_values)
+    cuts = cut_points(values, [*by, "pos"], "value", range_count(largest, max_values), max_values)
     return matrices.broadcast_groups(cuts, [*by, "pos"], lambda row: flat_values(row["cuts"]), "cut points")
 
 
@@ -106,19 +107,20 @@ def _distinct_values(blocked: DataFrame, by: Sequence[str], cuts: Broadcast) ->
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, key_columns, x in matrices.group_matrices(batches, keys):
-            for pos, column in enumerate(np.ascontiguousarray(x.T)):
-                values, counts = np.unique(column[np.isfinite(column)], return_counts=True)
-                located = np.searchsorted(cuts.value.get((*key[:-1], pos), []), values)
-                ranges, starts = np.unique(located, return_index=True)
-                bounds = np.r_[starts, len(values)]
-                yield from matrices.keyed_table(
-                    key_columns,
-                    pos=np.full(len(ranges), pos),
-                    range=ranges,
-                    n=np.add.reduceat(counts, starts),
-                    values=to_lists(values, bounds),
-                    counts=to_lists(counts.astype(np.int32), bounds),
-                ).to_batches()
+            columns = [np.unique(column[np.isfinite(column)], return_counts=True) for column in x.T.copy()]
+            ranges = [np.searchsorted(cuts.value.get((*key[:-1], pos), []), v) for pos, (v, _) in enumerate(columns)]
+            pos, located = np.repeat(np.arange(len(ranges)), list(map(len, ranges))), np.concatenate(ranges)
+            values, counts = map(np.concatenate, zip(*columns))
+            starts = np.flatnonzero(np.diff(pos, prepend=-1) | np.diff(located, prepend=-1))
+            bounds = np.r_[starts, len(values)]
+            yield from matrices.keyed_table(
+                key_columns,
+                pos=pos[starts],
+                range=located[starts],
+                n=np.add.reduceat(counts, starts),
+                values=to_lists(values, bounds),
+                counts=to_lists(counts.astype(np.int32), bounds),
+            ).to_batches()
 
     fields = "pos long, range long, n long, values array<double>, counts array<int>"
     listed = blocked.select(*keys, "x").mapInArrow(summarise, keyed_schema(blocked, keys, fields))

@@ -97,10 +97,14 @@ class Schedule:
         return described.fillna(0, ["n_train_months", "n_train", "n_test"])
 
 
+def month_sizes(rows: DataFrame) -> dict[date, int]:
+    """The number of rows of each distinct ``eom``, in date order."""
+    counts = rows.where(F.col("eom").isNotNull()).groupBy("eom").count()
+    return dict(sorted(zip(*collect_bounded(counts, "distinct months", MAX_MONTHS).to_pydict().values())))
+
+
 def observed_months(rows: DataFrame) -> list[date]:
-    """The distinct ``eom`` values, ascending."""
-    months = rows.select("eom").where(F.col("eom").isNotNull()).distinct()
-    return sorted(collect_bounded(months, "distinct months", MAX_MONTHS)["eom"].to_pylist())
+    return list(month_sizes(rows))
 
 
 def rolling(months: Sequence[date], train: int, test: int, step: int, cover_tail: bool = True) -> Schedule:

@@ -45,7 +45,7 @@ def compare_baselines(
     wide = with_entity_mean(scored, rows.where(in_split("train")), "pred_historical_average").drop("is_seen")
     with cached(unpack(wide, ["pred_ols", "pred_ridge"])) as wide:
         long = forecasts.to_long(wide, Roles(target="y"))
-        errors = long.groupBy("model", "split").agg(*evaluation.forecast_errors())
+        errors = long.withColumns(evaluation.squared_errors()).groupBy("model", "split").agg(*evaluation.accuracy())
         returns = checkpoint(portfolio.demeaned_returns(long.where(in_split("test")), ["model", "eom"]))
         result = checkpoint(
             errors.groupBy("model")

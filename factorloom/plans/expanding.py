@@ -68,11 +68,14 @@ class ExpandingStudy(Workspace):
             scores = models.select("grid_pos", "alpha").join(performance, "grid_pos")
             return checkpoint(tuning.mark_best(scores, F.col("sharpe"), ["grid_pos"], tolerance=tuning.SHARPE_TOLERANCE))
 
+    @cached_property
+    def alpha(self) -> float:
+        return self.alpha_scores.where("is_best").first()["alpha"]
+
     @cached_property
     def models(self) -> DataFrame:
         """One model per test year, all with the tuned penalty."""
-        best = self.alpha_scores.where("is_best").first()["grid_pos"]
-        return self._grid.where(self.refits.contains() & (F.col("grid_pos") == best))
+        return self._grid.where(self.refits.contains() & (F.col("alpha") == self.alpha))
 
     def predictions(self) -> DataFrame:
         predicted = linear.predict(self._prepared(self.refits, "test"), self.models, WINDOW)
@@ -96,7 +99,7 @@ class ExpandingStudy(Workspace):
     @cached_property
     def _grid(self) -> DataFrame:
         moments = regression_moments(self._prepared(self._schedule, "train"), WINDOW)
-        return checkpoint(linear.fit_ridge(moments, WINDOW, self.settings.alphas))
+        return checkpoint(linear.fit_ridge(moments, WINDOW, list(dict.fromkeys(self.settings.alphas))))
 
     def _prepared(self, schedule: Schedule, role: str) -> DataFrame:
         return preprocessing.transform(schedule.assign(self.rows, role), self._parameters, self.settings.recipe, WINDOW)
@@ -109,13 +112,13 @@ def expanding_backtest(panel: Panel, output_dir: str, settings: ExpandingSetting
     """
     spark, model = panel.rows.sparkSession, F.col("model")
     with ExpandingStudy(panel, settings) as study, cached(study.predictions()) as predictions:
-        ridge = predictions.withColumn("model", F.lit("Ridge"))
+        named = predictions.withColumn("model", F.lit("Ridge"))
+        ridge = checkpoint(evaluation.monthly_results(named, evaluation.POOLED_SECTION, portfolio.EXACT))
         benchmarks = portfolio.market_returns(predictions, ["eom"]).selectExpr(
             "eom", "stack(2, 'Market', ret, 'HistAvg', 0D) AS (model, ret)"
         )
-        returns = portfolio.rank_returns(ridge, ["model", "eom"], portfolio.EXACT).unionByName(benchmarks)
-        returns = checkpoint(portfolio.with_cumulative(returns, ["model"]))
-        errors = ridge.groupBy("model").agg(F.max("alpha").alias("alpha"), *evaluation.forecast_errors())
+        returns = checkpoint(portfolio.with_cumulative(ridge.select("model", "eom", "ret").unionByName(benchmarks), ["model"]))
+        errors = ridge.groupBy("model").agg(F.lit(study.alpha).alias("alpha"), *evaluation.accuracy())
         summary = checkpoint(
             evaluation.summary(returns, ridge)
             .join(errors, "model", "left")

@@ -6,14 +6,15 @@ windows together, computed on first use and shared by the steps that follow.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.cluster import Workspace, checkpoint
+from factorloom.cluster import Workspace, checkpoint, concurrently
 from factorloom.functions.names import name_at
 from factorloom.operators import factors, feature_ic, preprocessing, selection, windows
 from factorloom.operators.moments import regression_moments
@@ -38,8 +39,8 @@ class Layout:
         if min(self.train_months, self.test_months, self.step) < 1:
             raise ValueError(f"Window sizes must be positive: {self}.")
 
-    def schedule(self, rows: DataFrame) -> windows.Schedule:
-        return windows.rolling(windows.observed_months(rows), self.train_months, self.test_months, self.step)
+    def schedule(self, months: Sequence[date]) -> windows.Schedule:
+        return windows.rolling(months, self.train_months, self.test_months, self.step)
 
 
 class WalkForward(Workspace):
@@ -51,7 +52,8 @@ class WalkForward(Workspace):
     def __init__(self, panel: Panel, layout: Layout = Layout(), tuning_only: bool = False):
         self.panel, self.features, self.layout = panel.labelled(), panel.features, layout
         self.spark = panel.rows.sparkSession
-        self.schedule = layout.schedule(self.panel.rows)
+        self._month_rows = windows.month_sizes(self.panel.rows)
+        self.schedule = layout.schedule(list(self._month_rows))
         self.tuning, self.evaluation = self.schedule.split_at(layout.eval_start)
         if tuning_only:
             self.schedule, self.evaluation = self.tuning, windows.Schedule(())
@@ -67,13 +69,20 @@ class WalkForward(Workspace):
         assigned = self.schedule.assign(self.rows, *roles)
         return preprocessing.transform(assigned, self.parameters, self.layout.recipe, WINDOW)
 
+    @cached_property
+    def train_sizes(self) -> dict[int, int]:
+        return {fold.window_no: sum(map(self._month_rows.get, fold.train)) for fold in self.schedule.folds}
+
+    def largest_test_month(self, schedule: windows.Schedule) -> int:
+        return max((self._month_rows[month] for fold in schedule.folds for month in fold.test), default=0)
+
     @cached_property
     def train(self) -> DataFrame:
-        return self.keep(self.prepared("train").drop("role", "id"))
+        return self.keep(self.prepared("train"))
 
     @cached_property
     def test(self) -> DataFrame:
-        return self.keep(self.prepared("test").drop("role"))
+        return self.keep(self.prepared("test"))
 
     @cached_property
     def moments(self) -> DataFrame:
@@ -81,7 +90,7 @@ class WalkForward(Workspace):
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return self.keep(selection.pooled_ranks(self.train, WINDOW))
+        return selection.pooled_ranks(self.train, WINDOW, max(self.train_sizes.values(), default=0))
 
     @cached_property
     def spearman(self) -> DataFrame:
@@ -92,14 +101,23 @@ class WalkForward(Workspace):
     def information(self) -> DataFrame:
         return checkpoint(selection.mutual_information(self.ranks, WINDOW))
 
+    def precompute(self, *steps: str) -> None:
+        """Work on the named steps side by side rather than one after another on first use."""
+        shared = self.ranks if {"spearman", "information"} <= set(steps) else self.train
+        if not shared.is_cached:
+            self.keep(shared)
+        concurrently(self.spark, [partial(getattr, self, step) for step in steps])
+
     def clusters(self, n_clusters: int = 10) -> DataFrame:
         return factors.cluster_features(self.spearman, WINDOW, n_clusters)
 
     def cluster_factors(self, n_clusters: int = 10, method: str = "mean+pc1") -> DataFrame:
+        self.precompute("moments", "spearman")
         return factors.cluster_factors(self.moments.join(self.clusters(n_clusters), WINDOW), WINDOW, method)
 
     def select(self, selector: Selector = Selector()) -> DataFrame:
         """``target_corr`` and ``is_selected`` per window and feature."""
+        self.precompute("moments", "information")
         chosen = selection.select_features(self.train, self.moments, self.information, WINDOW, selector)
         return checkpoint(self.named(chosen))
 

@@ -20,7 +20,7 @@ SELECTOR_SAMPLE_ROWS = 80_000
 def rolling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The walk-forward windows with their phase, sizes and training-mean forecast."""
     rows, layout = read_panel(spark, data_dir).labelled().rows, Layout()
-    schedule = layout.schedule(rows)
+    schedule = layout.schedule(windows.observed_months(rows))
     tuning, _ = schedule.split_at(layout.eval_start)
     phase = F.when(tuning.contains(), "tune").otherwise("eval").alias("phase")
     return schedule.describe(rows).select(
@@ -31,7 +31,8 @@ def rolling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row with a target, once for every walk-forward window that trains or tests on it."""
     panel = read_panel(spark, data_dir).labelled()
-    return panel.roles.restore(Layout().schedule(panel.rows).assign(panel.rows.select("id", "eom", "y")))
+    schedule = Layout().schedule(windows.observed_months(panel.rows))
+    return panel.roles.restore(schedule.assign(panel.rows.select("id", "eom", "y")))
 
 
 def expanding_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,4 @@ def approx_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_window_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roughly how many stocks each walk-forward window trains and tests on."""
     rows = read_panel(spark, data_dir).labelled().rows.select("id", "eom")
-    return sketches.window_entities(Layout().schedule(rows).assign(rows))
+    return sketches.window_entities(Layout().schedule(windows.observed_months(rows)).assign(rows))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.cluster import checkpoint, local_table, output_folder
+from factorloom.cluster import checkpoint, local_table, output_folder, spread
 from factorloom.functions.numeric import is_finite
 from factorloom.operators import evaluation, portfolio, tuning
 from factorloom.operators.evaluation import WINDOW_SECTION
@@ -35,8 +35,8 @@ def demeaned_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each model's monthly and cumulative rank-weighted return; also saved with a column per model."""
-    table = read_table(spark, data_dir, "forecasts")
-    returns = checkpoint(portfolio.with_cumulative(evaluation.monthly_returns(forecasts.to_long(table)), ["model"]))
+    table = _forecasts(spark, data_dir)
+    returns = checkpoint(evaluation.return_series(portfolio.rank_returns(forecasts.to_long(table), WINDOW_SECTION)))
     path = f"{output_folder(spark, 'portfolio', output_dir)}/monthly_returns"
     sinks.write_wide_report(returns, path, "eom", "model", forecasts.model_names(table), "ret")
     return returns
@@ -49,34 +49,36 @@ def market_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model ranks the realised returns, month by month."""
-    return evaluation.rank_ic(_positions(spark, data_dir), ["model", "eom"])
+    return evaluation.rank_ic(_positions(spark, data_dir))
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared error, out-of-sample R-squared, return and Sharpe ratio of every forecast column."""
-    return evaluation.scorecard(forecasts.to_long(read_table(spark, data_dir, "forecasts")).where(is_finite("y_null")))
+    return evaluation.scorecard(forecasts.to_long(_forecasts(spark, data_dir)).where(is_finite("y_null")))
 
 
 def window_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accuracy, portfolio performance and rank correlation of each model in each test window."""
-    metrics = checkpoint(evaluation.window_metrics(forecasts.to_long(read_table(spark, data_dir, "forecasts"))))
+    predictions = forecasts.to_long(_forecasts(spark, data_dir))
+    metrics = checkpoint(evaluation.window_metrics(evaluation.monthly_results(predictions)))
     sinks.write_report(metrics, f"{output_folder(spark, 'metrics', output_dir)}/window_metrics", "window_no", "model")
     return metrics
 
 
 def summary_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each model's annualised performance and rank correlation in the evaluation period, beside the market."""
-    table = read_table(spark, data_dir, "forecasts").where(F.col("eom") >= EVAL_START)
+    table = _forecasts(spark, data_dir).where(F.col("eom") >= EVAL_START)
     predictions = forecasts.to_long(table)
-    returns = evaluation.monthly_returns(predictions, market_rows=forecasts.realised(table))
-    summary = checkpoint(evaluation.summary(returns, predictions))
+    monthly = checkpoint(evaluation.monthly_results(predictions))
+    returns = evaluation.return_series(monthly, market_rows=forecasts.realised(table))
+    summary = checkpoint(evaluation.summary(returns, evaluation.pooled_ic(monthly, predictions)))
     sinks.write_report(summary, f"{output_folder(spark, 'metrics', output_dir)}/summary", "model")
     return summary
 
 
 def best_model_by_window_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a model by its mean Sharpe ratio in the tuning windows, and show how each fared afterwards."""
-    table = read_table(spark, data_dir, "forecasts")
+    table = _forecasts(spark, data_dir)
     phases = table.groupBy("window_no").agg((F.max("eom") < EVAL_START).alias("is_tuning"))
     sharpes = tuning.window_sharpes(portfolio.rank_returns(forecasts.to_long(table), WINDOW_SECTION), ["model"])
     tuned, evaluated = F.when(F.col("is_tuning"), F.col("sharpe")), F.when(~F.col("is_tuning"), F.col("sharpe"))
@@ -107,5 +109,9 @@ def saved_returns_performance(spark: SparkSession, data_dir: str, output_dir: st
     return saved_returns.performance(files, output_folder(spark, "saved-returns", output_dir))
 
 
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "forecasts"))
+
+
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasts.to_long(read_table(spark, data_dir, "forecasts")).select(*WINDOW_SECTION, "id", "pred", "y")
+    return forecasts.to_long(_forecasts(spark, data_dir)).select(*WINDOW_SECTION, "id", "pred", "y")
