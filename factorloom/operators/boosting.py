@@ -49,10 +49,13 @@ class Boosting:
         if self.n_trees < 1 or not 0 < self.learning_rate <= 1 or not depths_fit or not self.min_child_weights:
             raise ValueError(f"Boosting needs trees, a rate in (0, 1] and depths from 1 to {MAX_DEPTH}: {self}.")
 
+    @property
+    def shapes(self) -> list[tuple[int, float]]:
+        return sorted(set(product(self.max_depths, map(float, self.min_child_weights))))
+
     def grid(self, spark: SparkSession) -> DataFrame:
         """The settings, numbered by ``slot`` from the shallowest trees and smallest leaves."""
-        shapes = product(sorted(set(self.max_depths)), sorted(set(self.min_child_weights)))
-        rows = [(slot, depth, float(weight)) for slot, (depth, weight) in enumerate(shapes)]
+        rows = [(slot, *shape) for slot, shape in enumerate(self.shapes)]
         return cluster.local_table(spark, rows, "slot int, max_depth int, min_child_weight double")
 
 

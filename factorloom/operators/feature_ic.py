@@ -27,7 +27,8 @@ def monthly_ic(
     month = [*by, "eom"]
     # Zero times a NaN, infinite or null feature makes its copy of the target missing too.
     targets = ["y"] if complete else [f"y + 0 * get(x, {pos})" for pos in range(width)]
-    ranked = rank_vectors(rows.selectExpr(*month, f"concat(x, array({', '.join(targets)})) AS x"), month, centred=True)
+    both = rows.selectExpr(*month, f"concat(x, array({', '.join(targets)})) AS x")
+    ranked = rank_vectors(both, month, width + len(targets), centred=True)
     pairs = ranked.select(*month, "x", F.posexplode(F.slice("x", 1, width)).alias("pos", "a")).select(
         *month, "pos", "a", F.get("x", F.lit(width) if complete else width + F.col("pos")).alias("b")
     )

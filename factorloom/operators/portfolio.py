@@ -72,10 +72,10 @@ def ranked_returns(ranked: DataFrame, section: Sequence[str], rule: RankWeightin
 
 
 def grid_returns(
-    scored: DataFrame, section: Sequence[str], rule: RankWeighting = GUARDED, largest: int | None = None
+    scored: DataFrame, section: Sequence[str], width: int, rule: RankWeighting = GUARDED, largest: int | None = None
 ) -> DataFrame:
-    """:func:`rank_returns` of many candidates whose forecasts fill ``x``, keyed by position ``slot``."""
-    ranked = rank_vectors(scored.select(*section, "y", "x"), section, largest=largest)
+    """:func:`rank_returns` of ``width`` candidates whose forecasts fill ``x``, keyed by position ``slot``."""
+    ranked = rank_vectors(scored.select(*section, "y", "x"), section, width, largest=largest)
     candidates = ranked.select(*section, "y", "group_rows", F.posexplode("x").alias("slot", "pred_rank"))
     return ranked_returns(candidates, [*section, "slot"], rule)
 

@@ -10,14 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from factorloom.cluster import collect_bounded, settle
+from factorloom.cluster import collect_bounded, from_arrow, local_table, settle
 from factorloom.functions import statistics
-from factorloom.functions.names import constant, name_at
+from factorloom.functions.names import constant, name_at, quoted
 from factorloom.functions.numeric import signed_log, signed_log_sql
 from factorloom.operators.quantiles import order_statistics
 
@@ -35,6 +36,9 @@ PARAMETER_TYPES = {
 }
 PARAMETER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PARAMETER_TYPES.items())
 MIDDLE_RANKS = ("(n_values - 1) div 2", "n_values div 2")
+# One expression per feature runs five times faster than the interpreted zip_with, but takes a second
+# to compile. That pays off for parameters that were fitted on about this many values.
+UNROLL_FROM_VALUES = 30_000_000
 
 
 @dataclass(frozen=True)
@@ -73,8 +77,10 @@ def fit(rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[s
     neighbours = [_neighbours(recipe, q) for q in recipe.quantiles or ()]
     ranks = [*MIDDLE_RANKS, *(rank for below, above, _ in neighbours for rank in (below, above))]
     unset = [f"double(NULL) AS {name}" for name, kind in PARAMETER_TYPES.items() if kind == "double"]
-    fitted = order_statistics(rows, by, ranks).withColumn("feature", name_at(features))
-    fitted = fitted.selectExpr("*", "false AS is_logged", *unset)
+    fitted = order_statistics(rows, by, ranks)
+    if not by and fitted.isEmpty():
+        fitted = local_table(rows.sparkSession, [(pos, 0, 0, None) for pos in range(len(features))], fitted.schema.toDDL())
+    fitted = fitted.withColumn("feature", name_at(features)).selectExpr("*", "false AS is_logged", *unset)
     median = F.expr(" + ".join(f"{_logged_and_clipped(_value_at(rank))} / 2" for rank in MIDDLE_RANKS))
 
     if recipe.impute_first:
@@ -100,22 +106,18 @@ def fit(rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[s
 
 
 def transform(rows: DataFrame, parameters: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
-    """Apply fitted parameters to ``x``. A feature that had no training values becomes 0.
+    """Apply fitted parameters to ``x``. A feature that had no training values becomes 0."""
 
-    There is one compiled expression per feature, five times faster than an interpreted ``zip_with``.
-    """
-    keys, steps = _steps(parameters, recipe, by)
-    if not steps:
-        if not by:
-            raise ValueError("Preprocessing cannot be fitted: there are no training rows.")
-        return rows.limit(0)
-    names = [f"f{pos}" for pos in range(len(steps))]
-    scaled = [
-        f"({_unscaled(f'get(x, {pos})', f'steps.{name}')} - steps.{name}.mean) / steps.{name}.std"
-        for pos, name in enumerate(names)
-    ]
-    attached = _with_steps(rows, keys, pa.StructArray.from_arrays(steps, names))
-    return attached.selectExpr(*(f"array({', '.join(scaled)}) AS x" if name == "x" else name for name in rows.columns))
+    def scaled(value: str, step: str) -> str:
+        return f"({_unscaled(value, step)} - {step}.mean) / {step}.std"
+
+    steps = _Steps.of(parameters, recipe, by)
+    if steps.n_values < UNROLL_FROM_VALUES:
+        attached, x = steps.as_array(rows), f"zip_with(x, steps, (value, step) -> {scaled('value', 'step')})"
+    else:
+        elements = ", ".join(scaled(f"get(x, {pos})", f"steps.f{pos}") for pos in range(steps.width))
+        attached, x = steps.as_struct(rows), f"array({elements})"
+    return attached.selectExpr(*(f"{x} AS x" if name == "x" else quoted(name) for name in rows.columns))
 
 
 def skew_before_and_after_log(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -164,35 +166,57 @@ def _unscaled(value: str, step: str) -> str:
     return f"if(abs({value}) < double('inf'), {clipped}, {step}.fill)"
 
 
-def _steps(parameters: DataFrame, recipe: Recipe, by: Sequence[str]) -> tuple[pa.Table, list[pa.Array]]:
-    """The fits' keys and, for each feature, what every fit does to it. An unknown feature is clipped to 0."""
-    fill = _logged_and_clipped("impute_median") if recipe.impute_first else "impute_median"
-    step = f"""struct(
-        is_logged AS log, if(n_values > 0, winsor_lower, 0) AS lower, if(n_values > 0, winsor_upper, 0) AS upper,
-        if(n_values > 0, {fill}, 0) AS fill, coalesce(scale_mean, 0) AS mean, coalesce(scale_std, 1) AS std
-    ) AS step"""
-    table = collect_bounded(parameters.selectExpr(*by, "pos", step), "preprocessing parameters")
-    table = table.sort_by([(name, "ascending") for name in ("pos", *by)])
-    width = len(table["pos"].unique())
-    n_fits, steps = table.num_rows // max(width, 1), table["step"].combine_chunks()
-    return table.slice(0, n_fits).select(by), [steps.slice(pos * n_fits, n_fits) for pos in range(width)]
-
-
-def _with_steps(rows: DataFrame, keys: pa.Table, steps: pa.Array) -> DataFrame:
-    """Attach each row's ``steps``. There is one such value per fit, however many rows there are."""
-    if not keys.column_names:
-        return rows.withColumn("steps", constant(steps[0].as_py(), from_arrow_type(steps.type).simpleString()))
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(keys.append_column("steps", steps))), keys.column_names)
+@dataclass(frozen=True)
+class _Steps:
+    """What each fit does to each feature, in key and feature order. Its size is independent of the rows."""
+
+    table: pa.Table
+    by: Sequence[str]
+
+    @classmethod
+    def of(cls, parameters: DataFrame, recipe: Recipe, by: Sequence[str]) -> _Steps:
+        """A feature without training values is clipped to [0, 0] and filled with 0."""
+        fill = _logged_and_clipped("impute_median") if recipe.impute_first else "impute_median"
+        step = f"""struct(
+            is_logged AS log, if(n_values > 0, winsor_lower, 0) AS lower, if(n_values > 0, winsor_upper, 0) AS upper,
+            if(n_values > 0, {fill}, 0) AS fill, coalesce(scale_mean, 0) AS mean, coalesce(scale_std, 1) AS std
+        ) AS step"""
+        table = collect_bounded(parameters.selectExpr(*by, "pos", "n_values", step), "preprocessing parameters")
+        return cls(table.sort_by([(name, "ascending") for name in (*by, "pos")]), by)
+
+    @property
+    def width(self) -> int:
+        return len(self.table["pos"].unique())
+
+    @property
+    def n_values(self) -> int:
+        return self.table["n_values"].to_numpy().sum()
+
+    def as_array(self, rows: DataFrame) -> DataFrame:
+        """Give each row its fit's ``steps``, one element per feature."""
+        bounds = [*self._firsts(), self.table.num_rows]
+        return self._attach(rows, pa.ListArray.from_arrays(bounds, self.table["step"].combine_chunks()))
+
+    def as_struct(self, rows: DataFrame) -> DataFrame:
+        """Give each row its fit's ``steps``, with the fields ``f0``, ``f1`` and so on."""
+        fields = [self.table["step"].take(self._firsts() + pos).combine_chunks() for pos in range(self.width)]
+        return self._attach(rows, pa.StructArray.from_arrays(fields, [f"f{pos}" for pos in range(self.width)]))
+
+    def _firsts(self) -> np.ndarray:
+        return np.flatnonzero(self.table["pos"].to_numpy() == 0)
+
+    def _attach(self, rows: DataFrame, steps: pa.Array) -> DataFrame:
+        if not self.by:
+            return rows.withColumn("steps", constant(steps[0].as_py(), from_arrow_type(steps.type).simpleString()))
+        fits = self.table.select(self.by).take(self._firsts()).append_column("steps", steps)
+        return rows.join(F.broadcast(from_arrow(rows.sparkSession, fits)), list(self.by))
 
 
 def _measure(rows: DataFrame, fitted: DataFrame, recipe: Recipe, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Set columns of ``fitted`` to aggregates over ``value``: each feature after the steps fitted so far."""
-    keys, steps = _steps(fitted, recipe, by)
-    if not steps:
-        return fitted.withColumns(dict.fromkeys(aggregates, F.lit(None).cast("double")))
-    per_fit = pa.array(zip(*(feature.to_pylist() for feature in steps)), pa.list_(steps[0].type))
     measured = (
-        _with_steps(rows, keys, per_fit)
+        _Steps.of(fitted, recipe, by)
+        .as_array(rows)
         .selectExpr(*by, "steps", "posexplode(x) AS (pos, raw)")
         .selectExpr(*by, "pos", "raw", "get(steps, pos) AS step")
         .selectExpr(*by, "pos", f"{_unscaled('raw', 'step')} AS value")

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorloom.cluster import collect_bounded
+from factorloom.cluster import collect_bounded, from_arrow
 from factorloom.operators import matrices
 
 # Trailing bits of a double that each pass ignores. The first keeps four bins per power of two.
@@ -57,7 +57,7 @@ def order_statistics(
             key: {(r.pos, r.low, r.high, ignored * (r.n > max_listed)) for r in matrices.records(parents.take(own))}
             for key, own in matrices.row_groups(parents, by)
         }
-        known = spark.createDataFrame(parents.drop_columns(["n", "high"]).rename_columns({"low": "parent"}))
+        known = from_arrow(spark, parents.drop_columns(["n", "high"]).rename_columns({"low": "parent"}))
         bins = (
             _histogram(rows, by, spark.sparkContext.broadcast(to_split))
             .withColumn("below_in_parent", _count_below([*feature, "parent"]))
@@ -68,7 +68,7 @@ def order_statistics(
 
     found = pa.concat_tables([*settled, ranges], promote_options="default")
     listed = found.group_by([*feature, "n_rows", "n_values"], use_threads=False)
-    return spark.createDataFrame(listed.aggregate([("rank", "list"), ("low", "list")])).selectExpr(
+    return from_arrow(spark, listed.aggregate([("rank", "list"), ("low", "list")])).selectExpr(
         *feature, "n_rows", "n_values", "map_from_arrays(rank_list, low_list) AS value_at"
     )
 

@@ -36,9 +36,9 @@ class Selector:
     trees: Boosting = Boosting(n_trees=30, learning_rate=0.1, max_depths=(3,), min_child_weights=(20.0,))
 
 
-def pooled_ranks(rows: DataFrame, by: Sequence[str], largest: int | None = None) -> DataFrame:
+def pooled_ranks(rows: DataFrame, by: Sequence[str], width: int, largest: int | None = None) -> DataFrame:
     """Ranks over a key's rows of all months together, with the target's as the last element of ``x``."""
-    return rank_vectors(rows.select(*by, F.concat("x", F.array("y")).alias("x")), by, largest=largest)
+    return rank_vectors(rows.select(*by, F.concat("x", F.array("y")).alias("x")), by, width, largest=largest)
 
 
 def mutual_information(ranks: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ from factorloom.operators import matrices
 from factorloom.operators.matrices import flat_values, keyed_schema, row_groups, to_lists, to_matrix
 from factorloom.operators.ranks import cut_points, large_groups, largest_group, range_count, range_offsets
 
-MAX_MATRIX_ROWS = 250_000
+MAX_MATRIX_CELLS = 13_000_000
 BLOCKS_PER_MATRIX = 4
 MAX_RANGE_VALUES = 2_000_000
 SAMPLED_ROWS_PER_RANGE = 200
@@ -33,12 +33,13 @@ SAMPLED_ROWS_PER_RANGE = 200
 def rank_vectors(
     rows: DataFrame,
     by: Sequence[str],
+    width: int,
     centred: bool = False,
     largest: int | None = None,
-    max_rows: int = MAX_MATRIX_ROWS,
+    max_cells: int = MAX_MATRIX_CELLS,
     max_values: int = MAX_RANGE_VALUES,
 ) -> DataFrame:
-    """Replace each element of ``x`` by its rank in the group, and add the group's size ``group_rows``.
+    """Replace the ``width`` elements of ``x`` by their ranks in the group, and add its size ``group_rows``.
 
     Ranks ascend from 1 and ties share the mean of their positions; ``centred`` subtracts the mean
     rank. Null, NaN and infinite elements become null and take no position. ``rows`` is read more
@@ -51,6 +52,7 @@ def rank_vectors(
         return _with_ranks(sized, lambda _, counts: _mid_ranks(counts, counts.sum() if centred else None))
 
     largest = largest_group(rows, by) if largest is None else largest
+    max_rows = max_cells // width
     if largest <= max_rows:
         return rows.groupBy(*by).applyInArrow(rank_group, schema)
 

@@ -63,7 +63,7 @@ class ExpandingStudy(Workspace):
         models = self._grid.where(self.tuning.contains())
         validation = self._prepared(self.tuning, "test").select(*WINDOW, "eom", "y", "x")
         with cached(linear.evaluate(validation, models, WINDOW, ["grid_pos"])) as scored:
-            returns = portfolio.grid_returns(scored, ["eom"], portfolio.EXACT)
+            returns = portfolio.grid_returns(scored, ["eom"], len(self.settings.alphas), portfolio.EXACT)
             performance = returns.groupBy(F.col("slot").alias("grid_pos")).agg(*annualised(flat_as_zero=True))
             scores = models.select("grid_pos", "alpha").join(performance, "grid_pos")
             return checkpoint(tuning.mark_best(scores, F.col("sharpe"), ["grid_pos"], tolerance=tuning.SHARPE_TOLERANCE))

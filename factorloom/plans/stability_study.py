@@ -73,7 +73,7 @@ def stability_study(
         usable = schedule.only(row["window_no"] for row in sinks.as_records(large_enough))
 
         monthly = feature_ic.monthly_ic(space.rows, len(panel.features), min_rows=settings.ic_min_rows, complete=True)
-        select = select or partial(_select, settings=settings)
+        select = select or partial(_select, width=len(panel.features), settings=settings)
         training = usable.assign(space.rows, "train")
         (picks, errors), monthly = concurrently(
             spark, [lambda: _pick(training, usable.numbers, select), lambda: checkpoint(monthly)]
@@ -98,10 +98,10 @@ def stability_study(
     )
 
 
-def _select(rows: DataFrame, settings: StabilitySettings) -> DataFrame:
+def _select(rows: DataFrame, width: int, settings: StabilitySettings) -> DataFrame:
     if settings.selector_sample:
         rows = checkpoint(sample_per_group(rows, WINDOW, settings.selector_sample))
-    information = selection.mutual_information(selection.pooled_ranks(rows, WINDOW), WINDOW)
+    information = selection.mutual_information(selection.pooled_ranks(rows, WINDOW, width), WINDOW)
     return selection.select_features(rows, regression_moments(rows, WINDOW), information, WINDOW, settings.selector)
 
 

@@ -90,7 +90,8 @@ class WalkForward(Workspace):
 
     @cached_property
     def ranks(self) -> DataFrame:
-        return selection.pooled_ranks(self.train, WINDOW, max(self.train_sizes.values(), default=0))
+        largest = max(self.train_sizes.values(), default=0)
+        return selection.pooled_ranks(self.train, WINDOW, len(self.features), largest)
 
     @cached_property
     def spearman(self) -> DataFrame:

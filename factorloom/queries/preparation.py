@@ -105,7 +105,7 @@ def weighted_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock's rank on every feature within its month."""
     panel = read_panel(spark, data_dir)
-    return panel.widen(rank_vectors(panel.vectors().drop("y"), ["eom"]).drop("group_rows"))
+    return panel.widen(rank_vectors(panel.vectors().drop("y"), ["eom"], len(panel.features)).drop("group_rows"))
 
 
 def _saved_parameters(panel: Panel, recipe: Recipe, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.helpers import write_tables
+from tests.synthetic import planted_panel
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -26,3 +29,17 @@ def tiny_dir():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def uncoalesced(spark):
+    """Keep small shuffles in separate tasks, so that a test can see how the work is shared."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("planted"), stock_panel=planted_panel())

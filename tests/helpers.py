@@ -1,5 +1,6 @@
 """Moving small tables between pandas, DuckDB and Spark, and comparing them."""
 
+import json
 from pathlib import Path
 
 import duckdb
@@ -35,7 +36,12 @@ def write_tables(folder: Path, **tables) -> str:
 
 
 def read_csv_folder(folder) -> pd.DataFrame:
-    return pd.concat(map(pd.read_csv, sorted(Path(folder).glob("*.csv"))), ignore_index=True)
+    parts = [pd.read_csv(path) for path in sorted(Path(folder).glob("*.csv"))]
+    return pd.concat([part for part in parts if len(part)] or parts, ignore_index=True)
+
+
+def saved_record(folder: Path) -> dict:
+    return json.loads(next(folder.glob("part-*")).read_text())
 
 
 def run_sql(data_dir: str, sql: str) -> pd.DataFrame:

@@ -1,8 +1,5 @@
 """The queries that need matrix algebra, against single-machine versions."""
 
-import json
-from pathlib import Path
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,17 +8,13 @@ from factorloom.queries import boosted, dimensions, monitors, regressions, studi
 from factorloom.queries.ingestion_sql import FEED_NUMERIC_COERCE
 from tests import brute_force as plain
 from tests.brute_force import MSE_ALPHAS, TARGET, Ridge
-from tests.helpers import assert_same_rows, read_csv_folder, run_sql, to_pandas
+from tests.helpers import assert_same_rows, read_csv_folder, run_sql, saved_record, to_pandas
 
 
 def table(rows, columns: str) -> pd.DataFrame:
     return pd.DataFrame(list(rows), columns=columns.split())
 
 
-def saved_record(folder: Path) -> dict:
-    return json.loads(next(folder.glob("part-*")).read_text())
-
-
 def test_ols_forecast(spark, data_dir):
     train, valid, test, features = plain.labelled_splits(data_dir)
     later = pd.concat([valid, test])
