@@ -11,11 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.cluster import concurrently
+from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators import association, factors, profiling
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.preprocessing import RECIPES
 from factorloom.operators.selection import Selector
-from factorloom.operators.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators.stability import FeatureWeighting, Robustness
 from factorloom.operators.windows import TooFewMonths
 from factorloom.plans import baseline, holdout, panel_store, prepared_splits, saved_returns, scoring, sweep
@@ -82,6 +82,7 @@ def _prepare(command: Parser) -> Job:
     command.add_argument("--recipe", choices=RECIPES, default="log_first", help="order of the steps")
     command.add_argument("--skew-threshold", type=float, help="absolute skewness to log at, if not the recipe's")
     command.add_argument("--log-features", nargs="+", help="log exactly these features instead")
+    command.add_argument("--one-hot", nargs="+", default=(), help="category columns to turn into indicators")
     command.add_argument("--quantiles", nargs=2, type=float, default=(0.01, 0.99), help="clipping bounds")
 
     def run(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -90,8 +91,8 @@ def _prepare(command: Parser) -> Job:
             recipe = replace(recipe, skew_limit=args.skew_threshold)
         if args.log_features:
             recipe = replace(recipe, skew_limit=None, log_features=tuple(args.log_features))
-        saved = prepared_splits.prepare_splits(_panel(spark, args), args.output, recipe, _split_dates(args))
-        return saved.groupBy("split").count()
+        panel, dates = _panel(spark, args), _split_dates(args)
+        return prepared_splits.prepare_splits(panel, args.output, recipe, dates, args.one_hot).groupBy("split").count()
 
     return run
 
@@ -309,6 +310,7 @@ def _role_options(command: Parser) -> None:
 
 def _panel_options(command: Parser) -> None:
     command.add_argument("--panel", required=True, help="Parquet table with a row per stock and month")
+    command.add_argument("--features", nargs="+", help="use only these, instead of all other numeric columns")
     command.add_argument("--exclude", nargs="+", default=(), help="numeric columns that are not features")
     _role_options(command)
 
@@ -325,7 +327,8 @@ def _roles(args: Arguments) -> Roles:
 
 
 def _panel(spark: SparkSession, args: Arguments) -> Panel:
-    return Panel.of(read_parquet(spark, args.panel), _roles(args), args.exclude)
+    panel = Panel.of(read_parquet(spark, args.panel), _roles(args), args.exclude)
+    return panel.with_features(args.features or panel.features)
 
 
 def _split_dates(args: Arguments) -> SplitDates:

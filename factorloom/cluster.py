@@ -20,6 +20,7 @@ T = TypeVar("T")
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_COLLECTED_BYTES = 512 << 20
+MAX_CACHED_SPLITS_PER_CORE = 2
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -69,15 +70,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def is_compact(scan: DataFrame) -> bool:
-    """Whether a table scan has at most one input split per core."""
-    return scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+def splits_per_core(scan: DataFrame) -> float:
+    return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a compact table out over all cores; a large one already keeps them busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if is_compact(scan) else scan
+    """Deal a table out over all cores if it is too small to keep them busy. A large one is not shuffled."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if splits_per_core(scan) <= 1 else scan
 
 
 class Workspace(ExitStack):
@@ -89,7 +88,7 @@ class Workspace(ExitStack):
 
     def __init__(self, scan: DataFrame):
         super().__init__()
-        self._compact = is_compact(scan)
+        self._compact = splits_per_core(scan) <= MAX_CACHED_SPLITS_PER_CORE
         self.rows = self.keep(spread(scan))
 
     def keep(self, frame: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorloom.cluster import checkpoint, collect_bounded, local_table, lookup_table
-from factorloom.functions.names import constant, pack, position_of, quoted
+from factorloom.functions.names import constant, pack, position_of, quoted, unpack
 from factorloom.functions.numeric import finite
 from factorloom.operators.ranks import range_offsets
 
@@ -105,6 +106,16 @@ class OneHot:
     def names(self) -> list[str]:
         return [f"{self.column}_{'null' if value is None else value}" for value in self.categories]
 
+    @property
+    def column_names(self) -> list[str]:
+        """:attr:`names`, numbered where they differ only in case, which Spark would not tell apart."""
+        spellings = Counter(name.lower() for name in self.names)
+        return [name if spellings[name.lower()] == 1 else f"{name}#{index}" for index, name in enumerate(self.names)]
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Replace the column by one column per indicator."""
+        return unpack(self.transform(rows).drop(self.column, "hot_index"), self.column_names, "indicators")
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators`` and ``hot_index``; the dropped and unseen categories give zeros and null."""
         null_index = self.categories.index(None) if None in self.categories else None

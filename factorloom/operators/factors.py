@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.names import name_at
+from factorloom.functions.names import name_at, position_of
 from factorloom.functions.statistics import CORRELATION_NOISE
 from factorloom.operators.matrices import solve_each, square
 from factorloom.operators.moments import Moments, grouped_moments
@@ -51,6 +51,12 @@ def matrix_cells(matrices: DataFrame, features: Sequence[str], value: str) -> Da
     )
 
 
+def cells_to_matrix(cells: DataFrame, features: Sequence[str], value: str) -> DataFrame:
+    """Undo :func:`matrix_cells` for one complete matrix."""
+    placed = F.struct(position_of(features, "feature_a"), position_of(features, "feature_b"), value)
+    return cells.agg(F.sort_array(F.collect_list(placed))[value].alias("matrix"))
+
+
 def cluster_count(n_clusters: int, n_features: int) -> int:
     """At least two clusters, and no more than there are features."""
     return min(max(n_clusters, 2), n_features)
@@ -60,29 +66,26 @@ def cluster_features(correlations: DataFrame, by: Sequence[str], n_clusters: int
     """Average-linkage clusters on the distance ``1 - |correlation|``: ``labels``, one per feature.
 
     Clusters are numbered by their first feature. Equally close pairs merge in feature order, so the
-    result does not depend on rounding.
+    result does not depend on rounding. ``places`` orders the features as the leaves of the dendrogram.
     """
 
     def cluster(row: Any) -> Iterator[tuple]:
-        total_distance = 1 - np.abs(square(row.matrix))
-        labels = np.arange(len(total_distance))
-        for count in range(len(labels), cluster_count(n_clusters, len(labels)), -1):
-            member = np.eye(count)[labels]
-            share = member / member.sum(axis=0)
-            distance = np.where(np.tri(count, dtype=bool), np.inf, share.T @ total_distance @ share)
-            first, second = np.argwhere(distance <= distance.min() + DISTANCE_TOLERANCE)[0]
-            labels = np.where(labels == second, first, labels - (labels > second))
-        yield (labels.astype(np.int32),)
+        labelings = _average_linkage(1 - np.abs(square(row.matrix)))
+        labels = labelings[-cluster_count(n_clusters, len(labelings))]
+        yield labels.astype(np.int32), np.argsort(np.lexsort(labelings)).astype(np.int32)
 
-    return solve_each(correlations, by, cluster, "labels array<int>")
+    return solve_each(correlations, by, cluster, "labels array<int>, places array<int>")
 
 
 def cluster_members(clusters: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per key and feature, with ``cluster_no`` and ``cluster_size``."""
-    members = clusters.select("*", F.posexplode("labels").alias("pos", "cluster_no"))
-    size = F.size(F.filter("labels", lambda label: label == F.col("cluster_no")))
-    keys = clusters.drop("labels").columns
-    return members.select(*keys, name_at(features).alias("feature"), "cluster_no", size.alias("cluster_size"))
+    """One row per key and feature, with ``cluster_no``, ``cluster_size`` and its dendrogram ``place``."""
+    return clusters.select("*", F.posexplode("labels").alias("pos", "cluster_no")).select(
+        *clusters.drop("labels", "places").columns,
+        name_at(features).alias("feature"),
+        "cluster_no",
+        F.size(F.filter("labels", lambda label: label == F.col("cluster_no"))).alias("cluster_size"),
+        F.get("places", "pos").alias("place"),
+    )
 
 
 def cocluster_frequency(clusters: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -159,6 +162,18 @@ def check_variance_share(share: float | None) -> None:
         raise ValueError(f"The variance share must lie in (0, 1], not {share}.")
 
 
+def _average_linkage(distance: np.ndarray) -> list[np.ndarray]:
+    """Every feature's cluster after each number of merges, from none to all."""
+    labelings = [np.arange(len(distance))]
+    for count in range(len(distance), 1, -1):
+        labels = labelings[-1]
+        share = np.eye(count)[labels] / np.bincount(labels)
+        linkage = np.where(np.tri(count, dtype=bool), np.inf, share.T @ distance @ share)
+        first, second = np.argwhere(linkage <= linkage.min() + DISTANCE_TOLERANCE)[0]
+        labelings.append(np.where(labels == second, first, labels - (labels > second)))
+    return labelings
+
+
 def _principal_axes(scatter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues, descending, and unit eigenvectors as rows whose first clear loading is positive."""
     variances, vectors = np.linalg.eigh(scatter)

@@ -223,6 +223,6 @@ def _measure(rows: DataFrame, fitted: DataFrame, recipe: Recipe, by: Sequence[st
         .groupBy(*by, "pos")
         .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     )
-    joined = measured.join(F.broadcast(fitted.drop(*aggregates)), [*by, "pos"])
+    joined = fitted.drop(*aggregates).join(F.broadcast(measured), [*by, "pos"], "left")
     defined = {name: F.expr(f"if(n_values > 0, {name}, NULL)") for name in aggregates}
     return settle(joined.withColumns(defined), "preprocessing parameters")

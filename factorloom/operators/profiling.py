@@ -11,7 +11,7 @@ from factorloom.cluster import lookup_table, spread
 from factorloom.functions import statistics
 from factorloom.functions.names import name_at, pack, quoted
 from factorloom.functions.numeric import finite, is_finite
-from factorloom.operators.splits import SplitDates
+from factorloom.functions.splits import SplitDates
 from factorloom.sources.panel import Panel
 
 

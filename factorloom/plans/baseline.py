@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import cached, checkpoint, concurrently
 from factorloom.functions.names import unpack
+from factorloom.functions.splits import in_split
 from factorloom.functions.statistics import annualised
 from factorloom.operators import evaluation, linear, portfolio, profiling
 from factorloom.operators.benchmarks import with_entity_mean
-from factorloom.operators.splits import in_split
 from factorloom.plans import holdout, prepared_splits
 from factorloom.sources import forecasts, sinks
 from factorloom.sources.panel import Roles

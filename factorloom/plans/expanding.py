@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.cluster import Workspace, cached, checkpoint, concurrently
+from factorloom.functions.splits import OPEN_SPLITS, SplitDates
 from factorloom.functions.statistics import annualised
 from factorloom.operators import evaluation, linear, portfolio, preprocessing, profiling, tuning, windows
 from factorloom.operators.features import with_log_size
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import WINSOR_FIRST, Recipe
-from factorloom.operators.splits import OPEN_SPLITS, SplitDates
 from factorloom.operators.windows import Fold, Schedule
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel
@@ -50,8 +50,8 @@ class ExpandingStudy(Workspace):
         months = windows.observed_months(self.panel.rows)
         train = tuple(month for month in months if month <= dates.train_end)
         valid = tuple(month for month in months if dates.train_end < month <= dates.valid_end)
-        if not train or not valid:
-            raise ValueError("An expanding backtest needs rows with a target in both training and validation.")
+        if not train:
+            raise ValueError("The train split has no rows with a target.")
         self.tuning = Schedule((Fold(TUNING_WINDOW, train, valid),))
         self.refits = Schedule(settings.refits(months).folds[refits])
         self._schedule = Schedule(self.tuning.folds + self.refits.folds)
@@ -65,7 +65,7 @@ class ExpandingStudy(Workspace):
         with cached(linear.evaluate(validation, models, WINDOW, ["grid_pos"])) as scored:
             returns = portfolio.grid_returns(scored, ["eom"], len(self.settings.alphas), portfolio.EXACT)
             performance = returns.groupBy(F.col("slot").alias("grid_pos")).agg(*annualised(flat_as_zero=True))
-            scores = models.select("grid_pos", "alpha").join(performance, "grid_pos")
+            scores = models.select("grid_pos", "alpha").join(performance, "grid_pos", "left").fillna(0.0, ["sharpe"])
             return checkpoint(tuning.mark_best(scores, F.col("sharpe"), ["grid_pos"], tolerance=tuning.SHARPE_TOLERANCE))
 
     @cached_property

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import Workspace, cached, checkpoint, collect_bounded
 from factorloom.functions.names import name_at
+from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.operators import boosting, evaluation, feature_ic, linear, preprocessing, selection, tuning
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.moments import merge_moments, regression_moments
 from factorloom.operators.preprocessing import Recipe
-from factorloom.operators.splits import SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.sources.panel import Panel
 
 MSE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -92,7 +92,10 @@ def lasso_path(data: Holdout, penalties: Sequence[float] = LASSO_PENALTIES) -> D
 
 
 def fit_trees(data: Holdout, settings: Boosting = STANDARD_TREES) -> DataFrame:
-    return boosting.fit(data.labelled("train"), [], settings)
+    models = boosting.fit(data.keep(data.labelled("train")), [], settings)
+    if models.isEmpty():
+        raise ValueError("The train split has no rows with a target.")
+    return models
 
 
 def feature_count_curve(data: Holdout, counts: Sequence[int], alphas: Sequence[float] = MSE_ALPHAS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import reduce
 
@@ -9,26 +10,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.cluster import concurrently
+from factorloom.functions.names import unpack
+from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates
+from factorloom.operators.encoding import OneHot
 from factorloom.operators.preprocessing import PARAMETER_SCHEMA, Recipe
-from factorloom.operators.splits import SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.plans.holdout import Holdout
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel, Roles
 from factorloom.sources.tables import read_parquet
 
 
-def prepare_splits(panel: Panel, output_dir: str, recipe: Recipe, dates: SplitDates = STUDY_SPLITS) -> DataFrame:
+def prepare_splits(
+    panel: Panel, output_dir: str, recipe: Recipe, dates: SplitDates = STUDY_SPLITS, one_hot: Sequence[str] = ()
+) -> DataFrame:
     """Write ``train``, ``valid`` and ``test`` (Parquet), ``parameters`` and ``summary`` (JSON).
 
-    Returns the saved rows with their ``split``. Rows without a target stay and count in the fit.
+    Returns the saved rows with their ``split``. Rows without a target stay and count in the fit. Each
+    ``one_hot`` column is replaced by unscaled indicators for its training categories.
     """
     spark = panel.rows.sparkSession
-    with Holdout(panel, recipe, dates) as data:
-        prepared = data.prepared()
+    panel = panel.with_features([name for name in panel.features if name not in one_hot])
+    encoders = [OneHot.fit(panel.rows.where(dates.covers("train")), column) for column in one_hot]
+    with Holdout(panel, recipe, dates, carry=one_hot) as data:
+        prepared = unpack(data.prepared(), panel.features)
+        for encoder in encoders:
+            prepared = encoder.expand(prepared)
 
         def save(split: str) -> tuple[DataFrame, int]:
             rows = prepared.where(F.col("split") == split).drop("split")
-            saved = sinks.write_parquet(panel.widen(rows), f"{output_dir}/{split}")
+            saved = sinks.write_parquet(panel.roles.restore(rows), f"{output_dir}/{split}")
             return saved.select(F.lit(split).alias("split"), "*"), saved.count()
 
         *written, parameters = concurrently(
@@ -46,6 +56,7 @@ def prepare_splits(panel: Panel, output_dir: str, recipe: Recipe, dates: SplitDa
         "roles": asdict(panel.roles),
         "recipe": asdict(recipe),
         "predictors": panel.features,
+        "indicators": {encoder.column: dict(zip(encoder.column_names, encoder.categories)) for encoder in encoders},
         "logged_predictors": [name for name in panel.features if name in logged],
     }
     sinks.write_record(spark, summary, f"{output_dir}/summary")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.splits import STUDY_SPLITS
 from factorloom.operators import windows
 from factorloom.operators.sampling import sample_per_group
-from factorloom.operators.splits import STUDY_SPLITS
 from factorloom.operators.stability import MIN_WINDOW_ROWS
 from factorloom.plans.expanding import ExpandingSettings
 from factorloom.plans.stability_study import StabilitySettings

@@ -13,6 +13,7 @@ from factorloom.operators.preprocessing import IMPUTE_FIRST
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.rolling_backtest import save_cocluster_matrix
 from factorloom.plans.walk_forward import WINDOW, WalkForward
+from factorloom.sources import sinks
 from factorloom.sources.panel import read_panel
 
 
@@ -26,7 +27,7 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 10) -> DataFrame:
     """Each window's groups of features that move together."""
     with WalkForward(read_panel(spark, data_dir)) as data:
-        return factors.cluster_members(data.clusters(n_clusters), data.features)
+        return factors.cluster_members(data.clusters(n_clusters), data.features).drop("place")
 
 
 def cluster_factors(spark: SparkSession, data_dir: str, n_clusters: int = 10) -> DataFrame:
@@ -44,6 +45,15 @@ def cocluster_frequency(spark: SparkSession, data_dir: str, output_dir: str | No
     return frequency
 
 
+def consensus_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From the saved same-cluster matrix, ten lasting groups of features and each one's ``place`` in a heat map."""
+    folder, features = output_folder(spark, "clusters", output_dir), read_panel(spark, data_dir).features
+    cocluster_frequency(spark, data_dir, folder)
+    saved = sinks.read_wide_report(spark, f"{folder}/same_cluster_frequency", "feature_a", "feature_b", "frequency")
+    clusters = factors.cluster_features(factors.cells_to_matrix(saved, features, "frequency"), (), 10)
+    return factors.cluster_members(clusters, features)
+
+
 def pca_project(spark: SparkSession, data_dir: str, n_components: int = 10) -> DataFrame:
     """Every row's scores on the leading principal components of the training years."""
     with Holdout(read_panel(spark, data_dir), IMPUTE_FIRST) as data:
@@ -52,6 +62,16 @@ def pca_project(spark: SparkSession, data_dir: str, n_components: int = 10) -> D
         return unpack(projected, [f"pc{number + 1:02d}" for number in range(n_components)])
 
 
+def rolling_pca_scores(spark: SparkSession, data_dir: str, variance_share: float = 0.95) -> DataFrame:
+    """Each window's test rows on as many training components as explain ``variance_share`` of the variance."""
+    factors.check_variance_share(variance_share)
+    with WalkForward(read_panel(spark, data_dir)) as data:
+        moments = grouped_moments(data.prepared("train"), WINDOW)
+        components = factors.principal_components(moments, WINDOW, variance_share=variance_share)
+        scores = linear.evaluate(data.prepared("test").drop("role", "y"), components, WINDOW, ["factor_no"])
+        return scores.withColumnRenamed("x", "scores")
+
+
 def pca_variance_dimension(spark: SparkSession, data_dir: str, variance_share: float = 0.95) -> DataFrame:
     """How many principal components each window needs to explain ``variance_share`` of the variance."""
     factors.check_variance_share(variance_share)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import output_folder
 from factorloom.functions.numeric import is_finite
+from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS
 from factorloom.operators import profiling
-from factorloom.operators.splits import OPEN_SPLITS, STUDY_SPLITS
 from factorloom.plans import panel_store
 from factorloom.sources import feed, sinks
 from factorloom.sources.panel import read_panel

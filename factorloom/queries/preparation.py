@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.cluster import checkpoint, local_table, output_folder
+from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS
 from factorloom.operators import features, preprocessing, tuning
 from factorloom.operators.encoding import OneHot
 from factorloom.operators.preprocessing import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, WINSOR_FIRST, Recipe
-from factorloom.operators.splits import OPEN_SPLITS, STUDY_SPLITS
 from factorloom.operators.vector_ranks import rank_vectors
 from factorloom.plans import prepared_splits
 from factorloom.plans.holdout import Holdout
@@ -36,6 +36,12 @@ def prepare_splits_log_first(spark: SparkSession, data_dir: str, output_dir: str
     return prepared_splits.prepare_splits(read_panel(spark, data_dir), folder, LOG_FIRST)
 
 
+def prepare_splits_with_countries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the impute-first splits with an indicator column for each training country but the first."""
+    folder = output_folder(spark, "splits-with-countries", output_dir)
+    return prepared_splits.prepare_splits(read_panel(spark, data_dir), folder, IMPUTE_FIRST, one_hot=["excntry"])
+
+
 def impute_first_params(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the impute-first parameters of the training years for use on new data."""
     return _saved_parameters(read_panel(spark, data_dir), IMPUTE_FIRST, output_folder(spark, "parameters", output_dir))

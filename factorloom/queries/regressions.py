@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import concurrently
 from factorloom.functions.names import unpack
+from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.operators import linear
 from factorloom.operators.benchmarks import with_entity_mean
 from factorloom.operators.features import with_log_size
 from factorloom.operators.preprocessing import LOG_FIRST, RECIPES
-from factorloom.operators.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.plans import holdout
 from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.holdout import Holdout

@@ -38,7 +38,7 @@ def typed(feed: DataFrame) -> DataFrame:
 
 def deliveries(feed: DataFrame) -> DataFrame:
     """:func:`typed` rows with each delivery once."""
-    return typed(feed).distinct()
+    return typed(feed.distinct())
 
 
 def accepted(feed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from factorloom.functions.names import pack, quoted, unpack
 from factorloom.functions.numeric import finite, finite_sql, is_finite
-from factorloom.operators.splits import SplitDates
+from factorloom.functions.splits import SplitDates
 from factorloom.sources.tables import read_table
 
 DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)

@@ -51,7 +51,7 @@ def stored_latest(spark: SparkSession, job: StreamJob, values: Sequence[str]) ->
 
 
 def _newest(arrivals: DataFrame) -> DataFrame:
-    return versions.latest(arrivals.distinct())
+    return versions.latest(arrivals.dropDuplicates(["delivery_id"]))
 
 
 def _set_aside(rejects: DataFrame, batch_id: int, path: str) -> None:

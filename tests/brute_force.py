@@ -120,6 +120,15 @@ def principal_axes(x: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return singular**2, np.array([axis * np.sign(axis[np.abs(axis) > 1e-9][0]) for axis in axes])
 
 
+def average_linkage(distance: np.ndarray, n_clusters: int) -> list[list[int]]:
+    groups, linkage = [(pos,) for pos in range(len(distance))], cache(lambda a, b: distance[np.ix_(a, b)].mean())
+    while len(groups) > n_clusters:
+        closest = min(linkage(a, b) for a, b in combinations(groups, 2))
+        a, b = next(pair for pair in combinations(groups, 2) if linkage(*pair) <= closest + 1e-12)
+        groups = sorted({*groups, tuple(sorted(a + b))} - {a, b})
+    return [list(group) for group in groups]
+
+
 @dataclass(eq=False)
 class RollingWindow:
     number: int
@@ -146,13 +155,7 @@ class RollingWindow:
 
     @cache
     def clusters(self, n_clusters: int = 10) -> list[list[int]]:
-        distance, groups = 1 - np.abs(self.spearman), [(pos,) for pos in range(len(self.features))]
-        linkage = cache(lambda a, b: distance[np.ix_(a, b)].mean())
-        while len(groups) > n_clusters:
-            closest = min(linkage(a, b) for a, b in combinations(groups, 2))
-            a, b = next(pair for pair in combinations(groups, 2) if linkage(*pair) <= closest + 1e-12)
-            groups = sorted({*groups, tuple(sorted(a + b))} - {a, b})
-        return [list(group) for group in groups]
+        return average_linkage(1 - np.abs(self.spearman), n_clusters)
 
     @cache
     def factors(self, n_clusters: int = 10, method: str = "mean+pc1") -> pd.DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.queries import boosted, dimensions, monitors, regressions, studies
+from factorloom.queries import boosted, dimensions, monitors, preparation, regressions, studies
 from factorloom.queries.ingestion_sql import FEED_NUMERIC_COERCE
 from tests import brute_force as plain
 from tests.brute_force import MSE_ALPHAS, TARGET, Ridge
@@ -197,6 +197,38 @@ def test_cocluster_frequency(spark, data_dir, tmp_path):
     assert_same_rows(saved, expected[["feature_a", "feature_b", "frequency"]])
 
 
+def test_consensus_clusters(spark, data_dir):
+    features = plain.load(data_dir)[1]
+    labels = cluster_members(data_dir).pivot(index="feature", columns="window_no", values="cluster_no").loc[features]
+    groups = plain.average_linkage((labels.to_numpy()[:, None] != labels.to_numpy()).mean(axis=2), 10)
+    expected = [(features[pos], number, len(group)) for number, group in enumerate(groups) for pos in group]
+    actual = to_pandas(dimensions.consensus_clusters(spark, data_dir)).sort_values("place")
+    assert_same_rows(actual.drop(columns="place"), table(expected, "feature cluster_no cluster_size"))
+    assert list(actual["place"]) == list(range(len(features)))
+    assert (actual["cluster_no"].diff() != 0).sum() == 10
+
+
+def test_rolling_pca_scores(spark, planted_dir):
+    actual = to_pandas(dimensions.rolling_pca_scores(spark, planted_dir))
+    for window in plain.rolling_windows(planted_dir):
+        train = window.train[window.features]
+        variances, axes = plain.principal_axes(train)
+        count = np.argmax(np.cumsum(variances) >= 0.95 * variances.sum()) + 1
+        scores = (window.test[window.features] - train.mean()).to_numpy() @ axes[:count].T
+        own = actual[actual["window_no"] == window.number].drop(columns="window_no")
+        assert_same_rows(own, window.test[["id", "eom"]].assign(scores=list(scores)))
+
+
+def test_prepare_splits_with_countries(spark, data_dir, tmp_path):
+    actual = preparation.prepare_splits_with_countries(spark, data_dir, str(tmp_path))
+    rows, features = plain.prepared(data_dir, "impute_first")
+    countries = saved_record(tmp_path / "summary")["indicators"]["excntry"]
+    seen = rows.loc[rows["split"] == "train", "excntry"].drop_duplicates().sort_values()
+    assert list(countries.values()) == list(seen)[1:]
+    indicators = {name: rows["excntry"].isin([country]).astype(float) for name, country in countries.items()}
+    assert_same_rows(actual, rows[["split", "id", "eom", TARGET, *features]].join(pd.DataFrame(indicators)))
+
+
 def test_cluster_factors(spark, data_dir):
     expected = pd.concat(
         window.rows.assign(window_no=window.number)[["window_no", "role", "id", "eom"]].join(window.factors())

@@ -4,8 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators import sampling, windows
-from factorloom.operators.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.queries import calendars
 from tests import brute_force
 from tests.helpers import assert_same_rows, to_pandas, to_spark
