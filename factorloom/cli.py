@@ -14,7 +14,7 @@ from factorloom.cluster import concurrently
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators import association, factors, profiling
 from factorloom.operators.boosting import Boosting
-from factorloom.operators.preprocessing import RECIPES
+from factorloom.operators.recipes import RECIPES
 from factorloom.operators.selection import Selector
 from factorloom.operators.stability import FeatureWeighting, Robustness
 from factorloom.operators.windows import TooFewMonths

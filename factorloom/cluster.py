@@ -119,16 +119,6 @@ def collect_bounded(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_R
     return table
 
 
-def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """Fitted values as a plan constant. PySpark rejects an empty table unless it has one empty chunk."""
-    return spark.createDataFrame(table if table.num_rows else table.schema.empty_table())
-
-
-def settle(frame: DataFrame, what: str) -> DataFrame:
-    """Compute a table of fitted values once and keep it as a plan constant, after a size check."""
-    return from_arrow(frame.sparkSession, collect_bounded(frame, what))
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of settings as a plan constant, so that the optimizer knows its size."""
     struct = StructType.fromDDL(schema)

@@ -1,228 +1,158 @@
 """Preprocessing that is fitted on training rows and then applied unchanged to any rows.
 
-Median imputation, the signed logarithm and clipping all keep the order of values. Every median and
-quantile of a recipe can therefore be read off six order statistics of the raw feature, whatever the
-order of its steps, and the rows need not be transformed step by step to fit it.
+Fitting takes the same few passes for one window or a thousand: order statistics and skewness of the
+raw features, then mean and deviation of the clipped ones. Each pass shuffles only partial aggregates.
+Applying a fit is a single projection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from factorloom.cluster import collect_bounded, from_arrow, local_table, settle
+from factorloom.cluster import collect_bounded, concurrently, local_table
 from factorloom.functions import statistics
 from factorloom.functions.names import constant, name_at, quoted
-from factorloom.functions.numeric import signed_log, signed_log_sql
+from factorloom.functions.numeric import is_finite, signed_log, signed_log_sql
 from factorloom.operators.quantiles import order_statistics
-
-PARAMETER_TYPES = {
-    "pos": "int",
-    "feature": "string",
-    "n_values": "bigint",
-    "skewness": "double",
-    "is_logged": "boolean",
-    "winsor_lower": "double",
-    "winsor_upper": "double",
-    "impute_median": "double",
-    "scale_mean": "double",
-    "scale_std": "double",
-}
-PARAMETER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in PARAMETER_TYPES.items())
-MIDDLE_RANKS = ("(n_values - 1) div 2", "n_values div 2")
+from factorloom.operators.recipes import (
+    IMPUTE_ONLY,
+    PARAMETER_SCHEMA,
+    PARAMETER_TYPES,
+    Recipe,
+    derive_parameters,
+    log_where,
+    wanted_ranks,
+)
+
+STEP_TYPE = "struct<log: boolean, lower: double, upper: double, fill: double, mean: double, std: double>"
 # One expression per feature runs five times faster than the interpreted zip_with, but takes a second
 # to compile. That pays off for parameters that were fitted on about this many values.
 UNROLL_FROM_VALUES = 30_000_000
 
 
 @dataclass(frozen=True)
-class Recipe:
-    """Signed logarithm, clipping and scaling, with median imputation first or after the clipping.
-
-    A feature is logged if it is in ``log_features``, or if its absolute skewness exceeds
-    ``skew_limit`` (or reaches it, with ``limit_inclusive``). ``quantiles=None`` turns clipping off.
-    """
-
-    impute_first: bool
-    skew_limit: float | None = None
-    limit_inclusive: bool = False
-    log_features: tuple[str, ...] = ()
-    quantiles: tuple[float, float] | None = (0.01, 0.99)
-    standardize: bool = True
-
-    def __post_init__(self) -> None:
-        if self.quantiles and not 0 <= self.quantiles[0] <= self.quantiles[1] <= 1:
-            raise ValueError(f"Quantiles must be ordered and lie in [0, 1], not {self.quantiles}.")
-
-
-IMPUTE_FIRST = Recipe(impute_first=True, skew_limit=10.0)
-LOG_FIRST = Recipe(impute_first=False, skew_limit=1.0, limit_inclusive=True)
-WINSOR_FIRST = Recipe(impute_first=False)
-IMPUTE_ONLY = Recipe(impute_first=True, quantiles=None, standardize=False)
-RECIPES = {"impute_first": IMPUTE_FIRST, "log_first": LOG_FIRST, "winsor_first": WINSOR_FIRST}
-
-
-def fit(rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
-    """Fit ``recipe`` on the raw vectors ``x``: one row of ``PARAMETER_TYPES`` per key and feature.
-
-    Null, NaN and infinite values are missing. A feature without values has null statistics. The
-    parameters start out null, which switches their step off, and are filled in one after another.
-    """
-    neighbours = [_neighbours(recipe, q) for q in recipe.quantiles or ()]
-    ranks = [*MIDDLE_RANKS, *(rank for below, above, _ in neighbours for rank in (below, above))]
-    unset = [f"double(NULL) AS {name}" for name, kind in PARAMETER_TYPES.items() if kind == "double"]
-    fitted = order_statistics(rows, by, ranks)
-    if not by and fitted.isEmpty():
-        fitted = local_table(rows.sparkSession, [(pos, 0, 0, None) for pos in range(len(features))], fitted.schema.toDDL())
-    fitted = fitted.withColumn("feature", name_at(features)).selectExpr("*", "false AS is_logged", *unset)
-    median = F.expr(" + ".join(f"{_logged_and_clipped(_value_at(rank))} / 2" for rank in MIDDLE_RANKS))
-
-    if recipe.impute_first:
-        fitted = fitted.withColumn("impute_median", median)
-
-    is_logged = F.col("feature").isin(*recipe.log_features)
-    if recipe.skew_limit is not None:
-        fitted = _measure(rows, fitted, recipe, by, skewness=statistics.sample_skewness("value"))
-        excess = F.abs("skewness") - recipe.skew_limit
-        is_logged |= excess >= 0 if recipe.limit_inclusive else excess > 0
-    fitted = fitted.withColumn("is_logged", (F.col("n_values") > 0) & is_logged)
-
-    if neighbours:
-        lower, upper = (F.expr(_interpolated(*around)) for around in neighbours)
-        fitted = fitted.withColumns({"winsor_lower": lower, "winsor_upper": upper})
-    if not recipe.impute_first:
-        fitted = fitted.withColumn("impute_median", median)
-
-    if recipe.standardize:
-        std = F.when(statistics.is_constant("value"), 1.0).otherwise(F.stddev_pop("value"))
-        fitted = _measure(rows, fitted, recipe, by, scale_mean=statistics.mean("value"), scale_std=std)
-    return fitted.select(*by, *PARAMETER_TYPES)
-
+class Preprocessor:
+    """A recipe fitted once per key. ``fitted`` has a row per key and feature, however large the data."""
 
-def transform(rows: DataFrame, parameters: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
-    """Apply fitted parameters to ``x``. A feature that had no training values becomes 0."""
+    recipe: Recipe
+    keys: StructType
+    fitted: pd.DataFrame
 
-    def scaled(value: str, step: str) -> str:
-        return f"({_unscaled(value, step)} - {step}.mean) / {step}.std"
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[str] = ()) -> Preprocessor:
+        """Fit on the raw vectors ``x``, in which null, NaN and infinite values are missing."""
+        passes = [partial(order_statistics, rows, by, wanted_ranks(recipe))]
+        if recipe.skew_limit is not None:
+            passes.append(partial(_central_moments, rows, by))
+        ordered, *moments = concurrently(rows.sparkSession, passes)
+        raw = ordered.join(moments[0]) if moments else ordered
+        if not by:
+            raw = raw.reindex(pd.RangeIndex(len(features), name="pos")).fillna({"n_rows": 0, "n_values": 0})
+
+        unscaled = cls(recipe, rows.select(*by).schema, derive_parameters(rows.sparkSession, raw, features, recipe))
+        if not recipe.standardize:
+            return unscaled
+        std = F.when(statistics.is_constant("value"), 1.0).otherwise(F.stddev_pop("value"))
+        scales = _per_feature(unscaled.values(rows), by, scale_mean=statistics.mean("value"), scale_std=std)
+        known = scales.reindex(raw.index).where(raw["n_values"] > 0, axis=0)
+        return cls(recipe, unscaled.keys, unscaled.fitted.assign(**known))
 
-    steps = _Steps.of(parameters, recipe, by)
-    if steps.n_values < UNROLL_FROM_VALUES:
-        attached, x = steps.as_array(rows), f"zip_with(x, steps, (value, step) -> {scaled('value', 'step')})"
-    else:
-        elements = ", ".join(scaled(f"get(x, {pos})", f"steps.f{pos}") for pos in range(steps.width))
-        attached, x = steps.as_struct(rows), f"array({elements})"
-    return attached.selectExpr(*(f"{x} AS x" if name == "x" else quoted(name) for name in rows.columns))
+    @classmethod
+    def from_parameters(cls, parameters: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> Preprocessor:
+        fitted = collect_bounded(parameters, "preprocessing parameters").to_pandas()
+        return cls(recipe, parameters.select(*by).schema, fitted.set_index([*by, "pos"]).sort_index())
+
+    def parameters(self, spark: SparkSession) -> DataFrame:
+        """The keys and ``PARAMETER_TYPES``. A feature without training values has null statistics."""
+        table = self.fitted.reset_index()[[*self.keys.names, *PARAMETER_TYPES]]
+        return local_table(spark, _without_nan(table).itertuples(index=False), self._after_keys(PARAMETER_SCHEMA))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Apply each row's fit to ``x``. A feature that had no training values becomes 0."""
+
+        def scaled(value: str, step: str) -> str:
+            return f"({_unscaled(value, step)} - {step}.mean) / {step}.std"
+
+        if self.fitted["n_values"].sum() < UNROLL_FROM_VALUES:
+            names, x = None, f"zip_with(x, steps, (value, step) -> {scaled('value', 'step')})"
+        else:
+            names = [f"f{pos}" for pos in self.fitted.index.unique("pos")]
+            x = f"array({', '.join(scaled(f'get(x, {pos})', f'steps.{name}') for pos, name in enumerate(names))})"
+        columns = [f"{x} AS x" if name == "x" else quoted(name) for name in rows.columns]
+        return self._with_steps(rows, names).selectExpr(*columns)
+
+    def values(self, rows: DataFrame) -> DataFrame:
+        """The keys, ``pos`` and ``value`` of every element of ``x`` after all steps but the scaling."""
+        by = self.keys.names
+        return (
+            self._with_steps(rows)
+            .selectExpr(*by, "steps", "posexplode(x) AS (pos, raw)")
+            .selectExpr(*by, "pos", "raw", "get(steps, pos) AS step")
+            .selectExpr(*by, "pos", f"{_unscaled('raw', 'step')} AS value")
+        )
+
+    def _with_steps(self, rows: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+        """Give each row its fit's ``steps``: an array with one per feature, or a struct with ``names``."""
+        kind = f"struct<{', '.join(f'{name}: {STEP_TYPE}' for name in names)}>" if names else f"array<{STEP_TYPE}>"
+        fits: dict[tuple, list] = {}
+        keys = self.fitted.index.to_frame().itertuples(index=False)
+        for (*key, _), step in zip(keys, _steps(rows.sparkSession, self.fitted, self.recipe)):
+            fits.setdefault(tuple(key), []).append(step)
+        listed = [(*key, dict(zip(names, steps)) if names else steps) for key, steps in fits.items()]
+        if not self.keys:
+            return rows.withColumn("steps", constant(listed[0][0], kind))
+        lookup = local_table(rows.sparkSession, listed, self._after_keys(f"steps {kind}"))
+        return rows.join(F.broadcast(lookup), self.keys.names)
+
+    def _after_keys(self, fields: str) -> str:
+        return f"{self.keys.toDDL()}, {fields}" if self.keys else fields
 
 
 def skew_before_and_after_log(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Absolute skewness of each median-filled feature, ``before`` and ``after`` the signed logarithm."""
+    imputer = Preprocessor.fit(rows, features, IMPUTE_ONLY)
     before, after = (F.abs(statistics.sample_skewness(value)) for value in (F.col("value"), signed_log("value")))
-    measured = _measure(rows, fit(rows, features, IMPUTE_ONLY), IMPUTE_ONLY, (), before=before, after=after)
-    return measured.where(F.col("n_values") > 0).select("pos", "feature", "before", "after")
-
-
-def _neighbours(recipe: Recipe, q: float) -> tuple[str, str, str]:
-    """SQL for the raw ranks of the two values around quantile ``q``, and the weight of the upper one.
-
-    Imputing first inserts a run of medians into the middle of the sorted values. Places inside the
-    run have no raw rank (null), and those after it shift by its length.
-    """
-    filled = "(n_rows - n_values)" if recipe.impute_first else "0"
-
-    def raw_rank(place: str) -> str:
-        shifted = f"{place} - {filled}"
-        return f"CASE WHEN {place} < n_values div 2 THEN {place} WHEN {shifted} >= n_values div 2 THEN {shifted} END"
-
-    position = f"({float(q)}D * (n_values + {filled} - 1))"
-    return raw_rank(f"floor{position}"), raw_rank(f"ceil{position}"), f"({position} % 1)"
-
-
-def _interpolated(below: str, above: str, weight: str) -> str:
-    low, high = (_logged(f"coalesce({_value_at(rank)}, impute_median)", "is_logged") for rank in (below, above))
-    return f"{low} + ({high} - {low}) * {weight}"
+    return (
+        imputer.values(rows)
+        .where(F.col("pos").isin(imputer.fitted.query("n_values > 0").index.tolist()))
+        .groupBy("pos")
+        .agg(name_at(features).alias("feature"), before.alias("before"), after.alias("after"))
+    )
 
 
-def _value_at(rank: str) -> str:
-    return f"try_element_at(value_at, {rank})"
+def _per_feature(values: DataFrame, by: Sequence[str], **aggregates: Column) -> pd.DataFrame:
+    measured = values.groupBy(*by, "pos").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return collect_bounded(measured, "preprocessing parameters").to_pandas().set_index([*by, "pos"])
 
 
-def _logged(value: str, condition: str) -> str:
-    return f"if({condition}, {signed_log_sql(value)}, {value})"
+def _central_moments(rows: DataFrame, by: Sequence[str]) -> pd.DataFrame:
+    values = rows.selectExpr(*by, "posexplode(x) AS (pos, value)").where(is_finite("value"))
+    moments = {"mean": F.avg("value"), "variance": F.var_pop("value"), "skew": F.skewness("value")}
+    return _per_feature(values, by, span=F.max("value") - F.min("value"), **moments)
 
 
-def _logged_and_clipped(value: str) -> str:
-    return f"least(greatest({_logged(value, 'is_logged')}, winsor_lower), winsor_upper)"
+def _steps(spark: SparkSession, fitted: pd.DataFrame, recipe: Recipe) -> list[dict]:
+    """The parameters as values of ``STEP_TYPE``. An unknown feature is filled with 0 and clipped to [0, 0]."""
+    columns = ["is_logged", "winsor_lower", "winsor_upper", "impute_median", "scale_mean", "scale_std"]
+    steps = fitted[columns].set_axis(["log", "lower", "upper", "fill", "mean", "std"], axis=1)
+    if recipe.impute_first:
+        steps["fill"] = log_where(spark, steps[["fill"]], steps["log"])["fill"].clip(steps["lower"], steps["upper"])
+    steps.loc[fitted["n_values"] == 0, ["lower", "upper", "fill"]] = 0.0
+    return _without_nan(steps.fillna({"mean": 0.0, "std": 1.0})).to_dict("records")
 
 
 def _unscaled(value: str, step: str) -> str:
-    """SQL for ``value`` after all of the struct ``step`` but its scaling."""
-    clipped = f"least(greatest({_logged(value, f'{step}.log')}, {step}.lower), {step}.upper)"
+    """SQL that logs, clips and fills ``value`` as the struct ``step`` says. Null bounds do not bind."""
+    clipped = f"least(greatest(if({step}.log, {signed_log_sql(value)}, {value}), {step}.lower), {step}.upper)"
     return f"if(abs({value}) < double('inf'), {clipped}, {step}.fill)"
 
 
-@dataclass(frozen=True)
-class _Steps:
-    """What each fit does to each feature, in key and feature order. Its size is independent of the rows."""
-
-    table: pa.Table
-    by: Sequence[str]
-
-    @classmethod
-    def of(cls, parameters: DataFrame, recipe: Recipe, by: Sequence[str]) -> _Steps:
-        """A feature without training values is clipped to [0, 0] and filled with 0."""
-        fill = _logged_and_clipped("impute_median") if recipe.impute_first else "impute_median"
-        step = f"""struct(
-            is_logged AS log, if(n_values > 0, winsor_lower, 0) AS lower, if(n_values > 0, winsor_upper, 0) AS upper,
-            if(n_values > 0, {fill}, 0) AS fill, coalesce(scale_mean, 0) AS mean, coalesce(scale_std, 1) AS std
-        ) AS step"""
-        table = collect_bounded(parameters.selectExpr(*by, "pos", "n_values", step), "preprocessing parameters")
-        return cls(table.sort_by([(name, "ascending") for name in (*by, "pos")]), by)
-
-    @property
-    def width(self) -> int:
-        return len(self.table["pos"].unique())
-
-    @property
-    def n_values(self) -> int:
-        return self.table["n_values"].to_numpy().sum()
-
-    def as_array(self, rows: DataFrame) -> DataFrame:
-        """Give each row its fit's ``steps``, one element per feature."""
-        bounds = [*self._firsts(), self.table.num_rows]
-        return self._attach(rows, pa.ListArray.from_arrays(bounds, self.table["step"].combine_chunks()))
-
-    def as_struct(self, rows: DataFrame) -> DataFrame:
-        """Give each row its fit's ``steps``, with the fields ``f0``, ``f1`` and so on."""
-        fields = [self.table["step"].take(self._firsts() + pos).combine_chunks() for pos in range(self.width)]
-        return self._attach(rows, pa.StructArray.from_arrays(fields, [f"f{pos}" for pos in range(self.width)]))
-
-    def _firsts(self) -> np.ndarray:
-        return np.flatnonzero(self.table["pos"].to_numpy() == 0)
-
-    def _attach(self, rows: DataFrame, steps: pa.Array) -> DataFrame:
-        if not self.by:
-            return rows.withColumn("steps", constant(steps[0].as_py(), from_arrow_type(steps.type).simpleString()))
-        fits = self.table.select(self.by).take(self._firsts()).append_column("steps", steps)
-        return rows.join(F.broadcast(from_arrow(rows.sparkSession, fits)), list(self.by))
-
-
-def _measure(rows: DataFrame, fitted: DataFrame, recipe: Recipe, by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Set columns of ``fitted`` to aggregates over ``value``: each feature after the steps fitted so far."""
-    measured = (
-        _Steps.of(fitted, recipe, by)
-        .as_array(rows)
-        .selectExpr(*by, "steps", "posexplode(x) AS (pos, raw)")
-        .selectExpr(*by, "pos", "raw", "get(steps, pos) AS step")
-        .selectExpr(*by, "pos", f"{_unscaled('raw', 'step')} AS value")
-        .groupBy(*by, "pos")
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    )
-    joined = fitted.drop(*aggregates).join(F.broadcast(measured), [*by, "pos"], "left")
-    defined = {name: F.expr(f"if(n_values > 0, {name}, NULL)") for name in aggregates}
-    return settle(joined.withColumns(defined), "preprocessing parameters")
+def _without_nan(table: pd.DataFrame) -> pd.DataFrame:
+    return table.astype(object).where(table.notna(), None)

@@ -9,68 +9,69 @@ suffice for half a million rows per group, and no input needs more than five.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from factorloom.cluster import collect_bounded, from_arrow
+from factorloom.cluster import collect_bounded
 from factorloom.operators import matrices
 
 # Trailing bits of a double that each pass ignores. The first keeps four bins per power of two.
 IGNORED_BITS = (50, 37, 24, 11, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
+MIDDLE_RANKS = {"median_floor": "(n_values - 1) div 2", "median_ceil": "n_values div 2"}
 
 
 def order_statistics(
-    rows: DataFrame, by: Sequence[str], ranks: Sequence[str], max_listed: int = MAX_LISTED_VALUES
-) -> DataFrame:
+    rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str], max_listed: int = MAX_LISTED_VALUES
+) -> pd.DataFrame:
     """The finite values of each element of ``x`` at chosen zero-based ranks.
 
-    ``ranks`` are SQL expressions in ``n_values``, the number of finite values, and ``n_rows``. Returns
-    one row per key and ``pos`` with both counts and ``value_at``, a map from rank to value. Between
-    passes only the ranges that hold those ranks are kept, a few per feature.
+    ``ranks`` maps names to SQL expressions in ``n_values``, the number of finite values, and
+    ``n_rows``. The result is indexed by key and ``pos``, and has both counts and a column per name,
+    NaN where no value has that rank. Like it, the state between passes is a few numbers per feature.
     """
-    spark, feature = rows.sparkSession, [*by, "pos"]
+    feature = [*by, "pos"]
     whole = _ascending(feature).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bins = _histogram(rows, by).withColumns(
-        {
-            "n_rows": F.sum("n").over(whole),
-            "n_values": F.expr("sum(if(low IS NULL, 0, n))").over(whole),
-            "below": _count_below(feature),
-        }
-    )
-    ranges = _holding_rank(bins.selectExpr("*", f"explode(array_distinct(array({', '.join(ranks)}))) AS rank"), feature)
+    counts = {"n_rows": F.sum("n").over(whole), "n_values": F.expr("sum(if(low IS NULL, 0, n))").over(whole)}
+    bins = _histogram(rows, by).withColumns(counts | {"below": _count_below(feature)})
+    wanted = ", ".join(f"'{name}', bigint({rank})" for name, rank in ranks.items())
+    ranges = _holding_rank(bins.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (name, rank)"), feature)
 
     settled, is_open = [], pc.field("low").is_valid() & (pc.field("low") < pc.field("high"))
-    for ignored in IGNORED_BITS[1:]:
-        parents = ranges.filter(is_open)
-        if not parents.num_rows:
+    for ignored_bits in IGNORED_BITS[1:]:
+        if not ranges.filter(is_open).num_rows:
             break
         settled.append(ranges.filter(~is_open))
-        to_split = {
-            key: {(r.pos, r.low, r.high, ignored * (r.n > max_listed)) for r in matrices.records(parents.take(own))}
-            for key, own in matrices.row_groups(parents, by)
-        }
-        known = from_arrow(spark, parents.drop_columns(["n", "high"]).rename_columns({"low": "parent"}))
-        bins = (
-            _histogram(rows, by, spark.sparkContext.broadcast(to_split))
-            .withColumn("below_in_parent", _count_below([*feature, "parent"]))
-            .join(F.broadcast(known), [*feature, "parent"])
-            .withColumn("below", F.expr("below + below_in_parent"))
-        )
-        ranges = _holding_rank(bins, feature)
-
-    found = pa.concat_tables([*settled, ranges], promote_options="default")
-    listed = found.group_by([*feature, "n_rows", "n_values"], use_threads=False)
-    return from_arrow(spark, listed.aggregate([("rank", "list"), ("low", "list")])).selectExpr(
-        *feature, "n_rows", "n_values", "map_from_arrays(rank_list, low_list) AS value_at"
+        ranges = _narrow(rows, by, ranges.filter(is_open), ignored_bits, max_listed)
+
+    found = pa.concat_tables([*settled, ranges], promote_options="default").to_pandas()
+    values = found.pivot(index=[*feature, *counts], columns="name", values="low").reindex(columns=list(ranks))
+    return values.reset_index(list(counts))
+
+
+def _narrow(rows: DataFrame, by: Sequence[str], ranges: pa.Table, ignored_bits: int, max_listed: int) -> pa.Table:
+    """One pass that replaces each range by the part of it that holds its rank."""
+    spark, feature = rows.sparkSession, [*by, "pos"]
+    to_split = {
+        key: {(r.pos, r.low, r.high, ignored_bits * (r.n > max_listed)) for r in matrices.records(ranges.take(own))}
+        for key, own in matrices.row_groups(ranges, by)
+    }
+    parents = spark.createDataFrame(ranges.drop_columns(["n", "high"]).rename_columns({"low": "parent"}))
+    bins = (
+        _histogram(rows, by, spark.sparkContext.broadcast(to_split))
+        .withColumn("below_in_parent", _count_below([*feature, "parent"]))
+        .join(F.broadcast(parents), [*feature, "parent"])
+        .withColumn("below", F.expr("below + below_in_parent"))
     )
+    return _holding_rank(bins, feature)
 
 
 def _ascending(keys: Sequence[str]) -> WindowSpec:
@@ -84,7 +85,7 @@ def _count_below(keys: Sequence[str]) -> Column:
 def _holding_rank(bins: DataFrame, feature: Sequence[str]) -> pa.Table:
     """The bin that holds each ``rank``. Missing values sort last, so a rank beyond the values gives null."""
     holding = bins.where("rank >= below AND rank < below + n")
-    columns = [*feature, "n_rows", "n_values", "rank", "low", "high", "n", "below"]
+    columns = [*feature, "n_rows", "n_values", "name", "rank", "low", "high", "n", "below"]
     return collect_bounded(holding.selectExpr(*columns), "quantile ranges")
 
 

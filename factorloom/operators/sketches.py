@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.cluster import collect_bounded, concurrently
 from factorloom.functions.names import constant
 from factorloom.functions.numeric import finite_sql
-from factorloom.operators import factors, matrices, preprocessing
+from factorloom.operators import factors, matrices
+from factorloom.operators.quantiles import MIDDLE_RANKS, order_statistics
 
 # KLL sketches (Karnin, Lang and Liberty, 2016) with rank errors of about 0.0004 and 0.003.
 FINE_SKETCH, COARSE_SKETCH = 8000, 1000
@@ -37,7 +39,8 @@ def sketch_count() -> Column:
 
 def sketch_quantiles(shares: Sequence[float]) -> Column:
     """An array of estimated quantiles, null for an empty ``sketch``."""
-    return F.when(sketch_count() > 0, F.kll_sketch_get_quantile_double("sketch", constant(list(shares), "array<double>")))
+    quantiles = F.kll_sketch_get_quantile_double("sketch", constant(list(shares), "array<double>"))
+    return F.when(sketch_count() > 0, quantiles)
 
 
 def expanding_quantiles(rows: DataFrame, width: int, test_years: Sequence[int], shares: Sequence[float]) -> DataFrame:
@@ -64,25 +67,23 @@ def approximate_spearman(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     shares = (np.arange(RANK_GRID_POINTS) + 0.5) / RANK_GRID_POINTS
     sketches = quantile_sketches(rows, len(features), size=COARSE_SKETCH)
-    grids = sketches.select("pos", sketch_quantiles(shares.tolist()).alias("grid"))
-    medians = preprocessing.fit(rows, features, preprocessing.IMPUTE_ONLY)
-    described = grids.join(medians.where(F.col("n_values") > 0), "pos").select(
-        "pos", "grid", "impute_median", (F.col("n_values") / rows.agg(F.count("*")).scalar()).alias("present")
+    grids = sketches.select("pos", sketch_quantiles(shares.tolist()).alias("grid")).dropna()
+    middles, grids = concurrently(
+        rows.sparkSession,
+        [partial(order_statistics, rows, (), MIDDLE_RANKS), partial(collect_bounded, grids, "quantile grids")],
     )
+    medians, present = middles[list(MIDDLE_RANKS)].mean(axis=1), middles["n_values"] / middles["n_rows"]
+    described = [(row.pos, row.grid, medians[row.pos], present[row.pos]) for row in matrices.records(grids)]
 
     def estimate_ranks(columns: list, x: np.ndarray) -> np.ndarray:
         ranks = np.zeros_like(x)
-        for column in columns:
-            values = np.where(np.isfinite(x[:, column.pos]), x[:, column.pos], column.impute_median)
-            passed = np.searchsorted(column.grid, values, "left") + np.searchsorted(column.grid, values, "right")
-            among_filled = np.sign(values - column.impute_median)
-            ranks[:, column.pos] = column.present * passed / RANK_GRID_POINTS + (1 - column.present) * among_filled
+        for pos, grid, median, share in columns:
+            values = np.where(np.isfinite(x[:, pos]), x[:, pos], median)
+            passed = np.searchsorted(grid, values, "left") + np.searchsorted(grid, values, "right")
+            ranks[:, pos] = share * passed / RANK_GRID_POINTS + (1 - share) * np.sign(values - median)
         return ranks
 
-    def as_list(table: pa.Table) -> list:
-        return list(matrices.records(table))
-
-    fitted = matrices.broadcast_groups(described, (), as_list, "quantile grids")
+    fitted = rows.sparkSession.sparkContext.broadcast({(): described})
     return factors.correlation_matrices(matrices.map_vectors(rows.select("x"), (), fitted, estimate_ranks))
 
 

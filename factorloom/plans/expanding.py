@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from factorloom.cluster import Workspace, cached, checkpoint, concurrently
 from factorloom.functions.splits import OPEN_SPLITS, SplitDates
 from factorloom.functions.statistics import annualised
-from factorloom.operators import evaluation, linear, portfolio, preprocessing, profiling, tuning, windows
+from factorloom.operators import evaluation, linear, portfolio, profiling, tuning, windows
 from factorloom.operators.features import with_log_size
 from factorloom.operators.moments import regression_moments
-from factorloom.operators.preprocessing import WINSOR_FIRST, Recipe
+from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.recipes import WINSOR_FIRST, Recipe
 from factorloom.operators.windows import Fold, Schedule
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel
@@ -92,9 +93,9 @@ class ExpandingStudy(Workspace):
         return ranked.select("side", "rank_no", F.col("term").alias("feature"), "coef")
 
     @cached_property
-    def _parameters(self) -> DataFrame:
+    def _preprocessor(self) -> Preprocessor:
         training = self._schedule.assign(self.rows, "train")
-        return preprocessing.fit(training, self.panel.features, self.settings.recipe, WINDOW)
+        return Preprocessor.fit(training, self.panel.features, self.settings.recipe, WINDOW)
 
     @cached_property
     def _grid(self) -> DataFrame:
@@ -102,7 +103,7 @@ class ExpandingStudy(Workspace):
         return checkpoint(linear.fit_ridge(moments, WINDOW, list(dict.fromkeys(self.settings.alphas))))
 
     def _prepared(self, schedule: Schedule, role: str) -> DataFrame:
-        return preprocessing.transform(schedule.assign(self.rows, role), self._parameters, self.settings.recipe, WINDOW)
+        return self._preprocessor.transform(schedule.assign(self.rows, role))
 
 
 def expanding_backtest(panel: Panel, output_dir: str, settings: ExpandingSettings = ExpandingSettings()) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from factorloom.cluster import Workspace, cached, checkpoint, collect_bounded
 from factorloom.functions.names import name_at
 from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates, in_split
-from factorloom.operators import boosting, evaluation, feature_ic, linear, preprocessing, selection, tuning
+from factorloom.operators import boosting, evaluation, feature_ic, linear, selection, tuning
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.moments import merge_moments, regression_moments
-from factorloom.operators.preprocessing import Recipe
+from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.recipes import Recipe
 from factorloom.sources.panel import Panel
 
 MSE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -34,14 +35,18 @@ class Holdout(Workspace):
         self.panel, self.features, self.recipe, self.dates = panel, panel.features, recipe, dates
 
     @cached_property
+    def preprocessor(self) -> Preprocessor:
+        return Preprocessor.fit(self.rows.where(self.dates.covers("train")), self.features, self.recipe)
+
+    @property
     def parameters(self) -> DataFrame:
-        return preprocessing.fit(self.rows.where(self.dates.covers("train")), self.features, self.recipe)
+        return self.preprocessor.parameters(self.rows.sparkSession)
 
     def prepared(self, *splits: str) -> DataFrame:
         """``split``, ``id``, ``eom``, ``y`` and the preprocessed ``x`` of the named splits, or of all."""
         splits = splits or SPLITS
         rows = self.rows.where(self.dates.covers(max(splits, key=SPLITS.index)) & in_split(*splits))
-        return preprocessing.transform(rows.select("split", *rows.drop("split").columns), self.parameters, self.recipe)
+        return self.preprocessor.transform(rows.select("split", *rows.drop("split").columns))
 
     def labelled(self, *splits: str) -> DataFrame:
         return self.prepared(*splits).where(F.col("y").isNotNull())

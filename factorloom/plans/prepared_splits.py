@@ -13,7 +13,7 @@ from factorloom.cluster import concurrently
 from factorloom.functions.names import unpack
 from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators.encoding import OneHot
-from factorloom.operators.preprocessing import PARAMETER_SCHEMA, Recipe
+from factorloom.operators.recipes import PARAMETER_SCHEMA, Recipe
 from factorloom.plans.holdout import Holdout
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel, Roles

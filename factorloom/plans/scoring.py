@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.names import constant, pack
-from factorloom.operators import preprocessing
-from factorloom.operators.preprocessing import LOG_FIRST, Recipe
+from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.recipes import LOG_FIRST, Recipe
 from factorloom.plans import holdout, prepared_splits
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel
@@ -35,8 +35,7 @@ def is_trained(spark: SparkSession, model_dir: str) -> bool:
 @dataclass(frozen=True)
 class Scorer:
     features: list[str]
-    recipe: Recipe
-    parameters: DataFrame
+    preprocessor: Preprocessor
     intercept: float
     coef: list[float]
 
@@ -46,10 +45,11 @@ class Scorer:
         if record is None:
             raise FileNotFoundError(f"No model has been saved in {model_dir}.")
         parameters = prepared_splits.load_parameters(spark, model_dir)
-        return cls(record["features"], Recipe(**record["recipe"]), parameters, record["intercept"], record["coef"])
+        preprocessor = Preprocessor.from_parameters(parameters, Recipe(**record["recipe"]))
+        return cls(record["features"], preprocessor, record["intercept"], record["coef"])
 
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """``keys`` and ``pred`` for raw feature columns. It is one projection, so ``rows`` may be a stream."""
-        prepared = preprocessing.transform(rows.select(*keys, pack(self.features).alias("x")), self.parameters, self.recipe)
+        prepared = self.preprocessor.transform(rows.select(*keys, pack(self.features).alias("x")))
         products = F.zip_with("x", constant(self.coef, "array<double>"), lambda value, slope: value * slope)
         return prepared.select(*keys, F.aggregate(products, F.lit(self.intercept), lambda a, b: a + b).alias("pred"))

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import Workspace, checkpoint, concurrently
 from factorloom.functions.names import name_at
-from factorloom.operators import factors, feature_ic, preprocessing, selection, windows
+from factorloom.operators import factors, feature_ic, selection, windows
 from factorloom.operators.moments import regression_moments
-from factorloom.operators.preprocessing import IMPUTE_FIRST, Recipe
+from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.recipes import IMPUTE_FIRST, Recipe
 from factorloom.operators.selection import Selector
 from factorloom.sources.panel import Panel
 
@@ -61,13 +62,12 @@ class WalkForward(Workspace):
         super().__init__(self.panel.vectors())
 
     @cached_property
-    def parameters(self) -> DataFrame:
-        return preprocessing.fit(self.schedule.assign(self.rows, "train"), self.features, self.layout.recipe, WINDOW)
+    def preprocessor(self) -> Preprocessor:
+        return Preprocessor.fit(self.schedule.assign(self.rows, "train"), self.features, self.layout.recipe, WINDOW)
 
     def prepared(self, *roles: str) -> DataFrame:
         """Each window's rows, preprocessed with that window's parameters."""
-        assigned = self.schedule.assign(self.rows, *roles)
-        return preprocessing.transform(assigned, self.parameters, self.layout.recipe, WINDOW)
+        return self.preprocessor.transform(self.schedule.assign(self.rows, *roles))
 
     @cached_property
     def train_sizes(self) -> dict[int, int]:

@@ -9,7 +9,7 @@ from factorloom.cluster import checkpoint, output_folder
 from factorloom.functions.names import unpack
 from factorloom.operators import factors, linear
 from factorloom.operators.moments import grouped_moments
-from factorloom.operators.preprocessing import IMPUTE_FIRST
+from factorloom.operators.recipes import IMPUTE_FIRST
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.rolling_backtest import save_cocluster_matrix
 from factorloom.plans.walk_forward import WINDOW, WalkForward

@@ -11,7 +11,7 @@ from factorloom.cluster import checkpoint, local_table, output_folder
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS
 from factorloom.operators import features, preprocessing, tuning
 from factorloom.operators.encoding import OneHot
-from factorloom.operators.preprocessing import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, WINSOR_FIRST, Recipe
+from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, WINSOR_FIRST, Recipe
 from factorloom.operators.vector_ranks import rank_vectors
 from factorloom.plans import prepared_splits
 from factorloom.plans.holdout import Holdout
@@ -62,7 +62,7 @@ def winsor_first_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_prep_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impute-first parameters of every walk-forward window."""
     with WalkForward(read_panel(spark, data_dir)) as data:
-        return data.parameters.drop("pos")
+        return data.preprocessor.parameters(spark).drop("pos")
 
 
 def listed_log_features(spark: SparkSession, data_dir: str) -> DataFrame:

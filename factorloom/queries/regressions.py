@@ -13,7 +13,7 @@ from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates, i
 from factorloom.operators import linear
 from factorloom.operators.benchmarks import with_entity_mean
 from factorloom.operators.features import with_log_size
-from factorloom.operators.preprocessing import LOG_FIRST, RECIPES
+from factorloom.operators.recipes import LOG_FIRST, RECIPES
 from factorloom.plans import holdout
 from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.holdout import Holdout

@@ -5,7 +5,8 @@ import pandas as pd
 import pytest
 
 from factorloom.operators import preprocessing
-from factorloom.operators.preprocessing import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, RECIPES, Recipe
+from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, RECIPES, Recipe
 from factorloom.plans import prepared_splits
 from tests import brute_force
 from tests.helpers import assert_same_rows, to_pandas, to_spark
@@ -37,13 +38,14 @@ def either_projection(request, monkeypatch):
 @pytest.mark.parametrize("name", RECIPES)
 def test_all_windows_together_equal_each_fitted_step_by_step(spark, awkward, name, either_projection):
     rows, recipe, by = to_spark(spark, awkward), RECIPES[name], ["window_no"]
-    parameters = preprocessing.fit(rows.where("is_train"), FEATURES, recipe, by)
-    result = to_pandas(preprocessing.transform(rows, parameters, recipe, by)).sort_values("row")
+    parameters = Preprocessor.fit(rows.where("is_train"), FEATURES, recipe, by).parameters(spark)
+    result = to_pandas(Preprocessor.from_parameters(parameters, recipe, by).transform(rows)).sort_values("row")
     for window, actual in result.groupby("window_no"):
         own = awkward["window_no"] == window
         raw = pd.DataFrame(awkward["x"][own]).replace([np.inf, -np.inf], np.nan)
         expected = brute_force.preprocess(raw, pd.Series(awkward["is_train"][own]), name)
         np.testing.assert_allclose(np.stack(actual["x"]), expected, atol=1e-10)
+        assert pd.DataFrame(np.stack(actual["x"])).rank().equals(expected.rank())
         assert not np.stack(actual["x"])[:, 4:].any()
     for absent in parameters.where("feature = 'absent_in_training'").collect():
         assert absent[3:] == (0, None, False, None, None, None, None, None)
@@ -51,7 +53,7 @@ def test_all_windows_together_equal_each_fitted_step_by_step(spark, awkward, nam
 
 def test_worked_example(spark):
     rows = to_spark(spark, {"x": [[1.0], [2.0], [2.0], [4.0], [100.0]]})
-    fitted = preprocessing.fit(rows, ["a"], IMPUTE_FIRST).first()
+    fitted = Preprocessor.fit(rows, ["a"], IMPUTE_FIRST).parameters(spark).first()
     assert fitted.skewness == pytest.approx(2.232614, abs=1e-6) and not fitted.is_logged
     assert (fitted.impute_median, fitted.winsor_lower, fitted.winsor_upper) == pytest.approx((2, 1.04, 96.16))
 
@@ -59,21 +61,27 @@ def test_worked_example(spark):
 def test_single_steps(spark, either_projection):
     rows = to_spark(spark, {"x": [[-3.0, -3.0], [None, float("nan")], [1.0, 1.0], [7.0, 7.0]]})
     recipe = replace(IMPUTE_ONLY, log_features=("b",))
-    result = preprocessing.transform(rows, preprocessing.fit(rows, ["a", "b"], recipe), recipe)
+    result = Preprocessor.fit(rows, ["a", "b"], recipe).transform(rows)
     expected = [[-3, -np.log(4)], [1, np.log(2)], [1, np.log(2)], [7, np.log(8)]]
     np.testing.assert_allclose(sorted(row.x for row in result.collect()), expected)
 
 
 def test_saved_parameters_come_back_unchanged(spark, awkward, tmp_path):
-    parameters = preprocessing.fit(to_spark(spark, awkward).where("is_train"), FEATURES, LOG_FIRST)
+    parameters = Preprocessor.fit(to_spark(spark, awkward).where("is_train"), FEATURES, LOG_FIRST).parameters(spark)
     assert_same_rows(prepared_splits.save_parameters(parameters, str(tmp_path)), to_pandas(parameters), rtol=0, atol=0)
 
 
 def test_no_training_rows_leave_every_feature_zero(spark):
     rows = to_spark(spark, {"x": [[1.0, 2.0]]})
-    parameters = preprocessing.fit(rows.limit(0), ["a", "b"], LOG_FIRST)
-    assert sorted((row.feature, row.n_values, row.is_logged) for row in parameters.collect()) == [("a", 0, False), ("b", 0, False)]
-    assert preprocessing.transform(rows, parameters, LOG_FIRST).first().x == [0.0, 0.0]
+    fitted = Preprocessor.fit(rows.limit(0), ["a", "b"], LOG_FIRST)
+    assert [row[1:5] for row in fitted.parameters(spark).collect()] == [("a", 0, None, False), ("b", 0, None, False)]
+    assert fitted.transform(rows).first().x == [0.0, 0.0]
+
+
+def test_no_windows_give_no_parameters_and_no_rows(spark, awkward):
+    rows = to_spark(spark, awkward).limit(0)
+    fitted = Preprocessor.fit(rows, FEATURES, IMPUTE_FIRST, ["window_no"])
+    assert fitted.parameters(spark).isEmpty() and fitted.transform(rows).isEmpty()
 
 
 def test_quantiles_must_be_ordered():

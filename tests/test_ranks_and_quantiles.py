@@ -69,23 +69,22 @@ def test_a_large_group_is_shared_between_tasks(spark, uncoalesced):
 @pytest.mark.parametrize("max_listed", [1 << 16, 0])
 def test_order_statistics(spark, skewed, max_listed):
     group, x = skewed
-    ranks = ["0", "n_values div 3", "n_values - 1"]
-    found = order_statistics(to_spark(spark, {"key": group, "x": x}), ["key"], ranks, max_listed).collect()
+    ranks = {"least": "0", "third": "n_values div 3", "most": "n_values - 1", "beyond": "n_values"}
+    found = order_statistics(to_spark(spark, {"key": group, "x": x}), ["key"], ranks, max_listed)
     assert len(found) == len(set(group)) * x.shape[1]
-    for row in found:
-        column = x[group == row.key, row.pos]
+    for (key, pos), row in found.iterrows():
+        column = x[group == key, pos]
         values = np.sort(column[np.isfinite(column)])
-        assert (row.n_rows, row.n_values) == (len(column), len(values))
-        wanted = {0, len(values) // 3, len(values) - 1}
-        assert row.value_at == ({rank: values[rank] for rank in wanted} if len(values) else {0: None})
+        wanted = values[[0, len(values) // 3, -1]] if len(values) else [np.nan] * 3
+        np.testing.assert_array_equal(row, [len(column), len(values), *wanted, np.nan])
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=20, max_size=60))
 def test_order_statistics_sort_any_doubles(spark, values):
     rows = to_spark(spark, {"x": np.array(values)[:, None]})
-    (found,) = order_statistics(rows, [], [str(rank) for rank in range(len(values))], max_listed=2).collect()
-    assert [found.value_at[rank] for rank in range(len(values))] == sorted(values)
+    ranks = {f"at_{rank}": str(rank) for rank in range(len(values))}
+    assert list(order_statistics(rows, [], ranks, max_listed=2).loc[0, list(ranks)]) == sorted(values)
 
 
 def test_moments_keep_their_precision_far_from_zero(spark, skewed):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom.operators import feature_ic, ranks, stability
-from factorloom.operators.preprocessing import LOG_FIRST
+from factorloom.operators.recipes import LOG_FIRST
 from factorloom.operators.windows import TooFewMonths
 from factorloom.plans.prepared_splits import prepare_splits
 from factorloom.plans.stability_study import StabilitySettings, stability_study
