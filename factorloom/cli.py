@@ -316,7 +316,12 @@ def _panel_options(command: Parser) -> None:
 
 
 def _split_options(command: Parser, defaults: SplitDates) -> None:
-    days = {"start": "first day", "train_end": "last training day", "valid_end": "last validation day", "end": "last day"}
+    days = {
+        "start": "first training day",
+        "train_end": "last training day",
+        "valid_end": "last validation day",
+        "end": "last test day",
+    }
     for name, description in days.items():
         flag = "--" + name.replace("_", "-")
         command.add_argument(flag, type=date.fromisoformat, default=getattr(defaults, name), help=description)

@@ -139,7 +139,7 @@ def history(windows: DataFrame, spans: SpanStatistics, features: Sequence[str])
     return (
         windows.withColumn("feature", F.explode(constant(list(features), "array<string>")))
         .join(spans.ics, [*SPAN, "feature"], "left")
-        .select("run_id", "window_no", "feature", F.array_contains("picks", F.col("feature")).alias("is_selected"), "ic")
+        .selectExpr("run_id", "window_no", "feature", "array_contains(picks, feature) AS is_selected", "ic")
     )
 
 

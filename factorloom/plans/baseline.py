@@ -72,7 +72,7 @@ def compare_baselines(
                 lambda: sinks.write_report(accuracy, f"{output_dir}/model_metrics", "model"),
                 lambda: sinks.write_report(performance, f"{output_dir}/portfolio_metrics", "model"),
                 lambda: sinks.write_csv(predictions, f"{output_dir}/test_predictions"),
-                lambda: sinks.write_wide_report(returns, f"{output_dir}/monthly_returns", "eom", "model", MODELS, "ret"),
+                lambda: sinks.write_monthly_returns(returns, output_dir, MODELS),
                 lambda: sinks.write_record(spark, record(), f"{output_dir}/summary"),
             ],
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from factorloom.operators.features import with_log_size
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import WINSOR_FIRST, Recipe
+from factorloom.operators.tuning import SHARPE_TOLERANCE
 from factorloom.operators.windows import Fold, Schedule
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel
@@ -67,7 +68,7 @@ class ExpandingStudy(Workspace):
             returns = portfolio.grid_returns(scored, ["eom"], len(self.settings.alphas), portfolio.EXACT)
             performance = returns.groupBy(F.col("slot").alias("grid_pos")).agg(*annualised(flat_as_zero=True))
             scores = models.select("grid_pos", "alpha").join(performance, "grid_pos", "left").fillna(0.0, ["sharpe"])
-            return checkpoint(tuning.mark_best(scores, F.col("sharpe"), ["grid_pos"], tolerance=tuning.SHARPE_TOLERANCE))
+            return checkpoint(tuning.mark_best(scores, F.col("sharpe"), ["grid_pos"], tolerance=SHARPE_TOLERANCE))
 
     @cached_property
     def alpha(self) -> float:
@@ -118,7 +119,8 @@ def expanding_backtest(panel: Panel, output_dir: str, settings: ExpandingSetting
         benchmarks = portfolio.market_returns(predictions, ["eom"]).selectExpr(
             "eom", "stack(2, 'Market', ret, 'HistAvg', 0D) AS (model, ret)"
         )
-        returns = checkpoint(portfolio.with_cumulative(ridge.select("model", "eom", "ret").unionByName(benchmarks), ["model"]))
+        monthly = ridge.select("model", "eom", "ret").unionByName(benchmarks)
+        returns = checkpoint(portfolio.with_cumulative(monthly, ["model"]))
         errors = ridge.groupBy("model").agg(F.lit(study.alpha).alias("alpha"), *evaluation.accuracy())
         summary = checkpoint(
             evaluation.summary(returns, ridge)
@@ -126,15 +128,18 @@ def expanding_backtest(panel: Panel, output_dir: str, settings: ExpandingSetting
             .withColumn("oos_r2", F.when(model == "HistAvg", 0.0).otherwise(F.col("oos_r2")))
             .select("model", "n_months", "alpha", "ann_ret", "ann_vol", "sharpe", "oos_r2", "ic_mean", "t_stat")
         )
-        reports = {
-            "profile": (profiling.profile(panel, settings.dates), ["split"]),
-            "alpha_scores": (study.alpha_scores, ["grid_pos"]),
-            "returns": (returns, ["model", "eom"]),
-            "top_coefficients": (study.top_coefficients(), ["side", "rank_no"]),
-            "summary": (summary, ["model"]),
-        }
+
+        def save(name: str, report: DataFrame, *order: str) -> None:
+            sinks.write_report(report, f"{output_dir}/{name}", *order)
+
         concurrently(
             spark,
-            [partial(sinks.write_report, frame, f"{output_dir}/{name}", *order) for name, (frame, order) in reports.items()],
+            [
+                lambda: save("profile", profiling.profile(panel, settings.dates), "split"),
+                lambda: save("alpha_scores", study.alpha_scores, "grid_pos"),
+                lambda: save("returns", returns, "model", "eom"),
+                lambda: save("top_coefficients", study.top_coefficients(), "side", "rank_no"),
+                lambda: save("summary", summary, "model"),
+            ],
         )
     return summary

@@ -134,7 +134,8 @@ def transfer_between_groups(data: Holdout, group: str, alpha: float = 100.0, min
     models = checkpoint(linear.fit_ridge(samples, ["scope", "train_group"], [alpha]))
     models = models.withColumn("y_null", models.where(F.col("scope") == "pooled").select("y_null").scalar())
     tests = moments.where(in_split("test")).withColumnRenamed("member", "test_group")
-    return linear.holdout_errors(models, ["scope", "train_group", "n_train"], tests, ["test_group"])
+    errors = linear.holdout_errors(models, ["scope", "train_group", "n_train"], tests, ["test_group"])
+    return errors.select("scope", "train_group", "test_group", "n_train", "n_rows", "mse", "oos_r2")
 
 
 def ridge_accuracy(data: Holdout, period: SplitDates = STUDY_SPLITS) -> DataFrame:

@@ -120,13 +120,18 @@ def _pick(rows: DataFrame, numbers: list[int], select: Select) -> tuple[dict[int
         if len(numbers) == 1:
             log.warning("Selection failed in window %d: %s", numbers[0], error)
             return {}, {numbers[0]: str(error)}
-    half = len(numbers) // 2
-    (picks, errors), (more_picks, more_errors) = _pick(rows, numbers[:half], select), _pick(rows, numbers[half:], select)
+    picks, errors = _pick(rows, numbers[: len(numbers) // 2], select)
+    more_picks, more_errors = _pick(rows, numbers[len(numbers) // 2 :], select)
     return picks | more_picks, errors | more_errors
 
 
 def _save(
-    selections: DataFrame, spans: SpanStatistics, signs: DataFrame, counts: dict, settings: StabilitySettings, folder: str
+    selections: DataFrame,
+    spans: SpanStatistics,
+    signs: DataFrame,
+    counts: dict,
+    settings: StabilitySettings,
+    folder: str,
 ) -> None:
     spark = selections.sparkSession
     robust = stability.robust_features(signs, settings.robustness).drop("run_id")

@@ -31,7 +31,8 @@ def pearson_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the variation of the target and each feature lies between countries, sectors and sizes."""
     panel = read_panel(spark, data_dir)
-    ratios = association.correlation_ratios(_with_register(panel, _register(spark, data_dir)), GROUPINGS, _numbers(panel))
+    rows = _with_register(panel, _register(spark, data_dir))
+    ratios = association.correlation_ratios(rows, GROUPINGS, _numbers(panel))
     return ratios.withColumnsRenamed({"column_a": "category_column", "column_b": "value_column"})
 
 

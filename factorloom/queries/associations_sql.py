@@ -32,7 +32,8 @@ explained AS (
 SELECT category_column, value_column, count(value) AS n_rows, count(DISTINCT category) AS n_categories,
        CASE WHEN min(value) = max(value) OR n_categories = 1 THEN 0
             ELSE sqrt(var_pop(category_mean) / var_pop(value)) END AS eta
-FROM (SELECT DISTINCT category_column, value_column FROM cells) LEFT JOIN explained USING (category_column, value_column)
+FROM (SELECT DISTINCT category_column, value_column FROM cells)
+LEFT JOIN explained USING (category_column, value_column)
 GROUP BY category_column, value_column
 """
 

@@ -37,8 +37,7 @@ def portfolio_returns(spark: SparkSession, data_dir: str, output_dir: str | None
     """Each model's monthly and cumulative rank-weighted return; also saved with a column per model."""
     table = _forecasts(spark, data_dir)
     returns = checkpoint(evaluation.return_series(portfolio.rank_returns(forecasts.to_long(table), WINDOW_SECTION)))
-    path = f"{output_folder(spark, 'portfolio', output_dir)}/monthly_returns"
-    sinks.write_wide_report(returns, path, "eom", "model", forecasts.model_names(table), "ret")
+    sinks.write_monthly_returns(returns, output_folder(spark, "portfolio", output_dir), forecasts.model_names(table))
     return returns
 
 

@@ -23,8 +23,12 @@ PREDICTIONS = f"""(
     WHERE isfinite(pred) AND isfinite(y)
 )"""
 
-ANNUALISED = f"12 * avg(ret) AS ann_ret, sqrt(12) * {sample_std('ret')} AS ann_vol, ann_ret / nullif(ann_vol, 0) AS sharpe"
-IC_SUMMARY = f"avg(ic) AS ic_mean, {sample_std('ic')} AS ic_std, ic_mean * sqrt(count(ic)) / nullif(ic_std, 0) AS t_stat"
+ANNUALISED = f"""
+    12 * avg(ret) AS ann_ret, sqrt(12) * {sample_std("ret")} AS ann_vol, ann_ret / nullif(ann_vol, 0) AS sharpe
+"""
+IC_SUMMARY = f"""
+    avg(ic) AS ic_mean, {sample_std("ic")} AS ic_std, ic_mean * sqrt(count(ic)) / nullif(ic_std, 0) AS t_stat
+"""
 R_SQUARED = """
     1 - sum(pow(y - pred, 2)) FILTER (isfinite(y_null)) / nullif(sum(pow(y - y_null, 2)) FILTER (isfinite(y_null)), 0)
 """
@@ -51,7 +55,8 @@ WINDOW_RETURNS = f"(SELECT {SECTION}, sum(weight * y) AS ret FROM {rank_weighted
 
 DEMEANED = f"""(
     WITH tilted AS (
-        SELECT *, CASE WHEN min(pred) OVER month = max(pred) OVER month THEN 0 ELSE pred - avg(pred) OVER month END AS tilt
+        SELECT *, CASE WHEN min(pred) OVER month = max(pred) OVER month THEN 0
+                       ELSE pred - avg(pred) OVER month END AS tilt
         FROM {PREDICTIONS}
         WINDOW month AS (PARTITION BY {SECTION})
     )
@@ -60,7 +65,10 @@ DEMEANED = f"""(
 
 SAVED_RETURNS = f"""(
     WITH files AS (SELECT file_id, regexp_split_to_array(csv_text, '\\r?\\n') AS lines FROM return_files),
-    lines AS (SELECT file_id, string_split(lines[1], ',') AS header, string_split(unnest(lines[2:]), ',') AS cells FROM files),
+    lines AS (
+        SELECT file_id, string_split(lines[1], ',') AS header, string_split(unnest(lines[2:]), ',') AS cells
+        FROM files
+    ),
     cells AS (
         SELECT file_id, unnest(header[2:]) AS strategy, {iso_date("cells[1]")} AS eom, unnest(cells[2:]) AS cell
         FROM lines
@@ -102,7 +110,9 @@ PREDICTION_IC = f"SELECT * FROM {rank_correlations('model, eom')}"
 
 MODEL_SCORECARD = f"""
 WITH used AS (SELECT * FROM {PREDICTIONS} WHERE isfinite(y_null)),
-errors AS (SELECT model, count(*) AS n_rows, avg(pow(y - pred, 2)) AS mse, {R_SQUARED} AS oos_r2 FROM used GROUP BY model),
+errors AS (
+    SELECT model, count(*) AS n_rows, avg(pow(y - pred, 2)) AS mse, {R_SQUARED} AS oos_r2 FROM used GROUP BY model
+),
 returns AS (SELECT model, eom, sum(weight * y) AS ret FROM {rank_weighted("used", "model, eom")} GROUP BY ALL)
 SELECT * REPLACE (coalesce(sharpe, 0) AS sharpe)
 FROM errors JOIN (SELECT model, {ANNUALISED} FROM returns GROUP BY model) USING (model)
@@ -132,7 +142,9 @@ WITH phases AS (SELECT window_no, year(max(eom)) < 2019 AS is_tuning FROM foreca
 scores AS (
     SELECT model, count(sharpe) FILTER (is_tuning) AS n_tune, avg(sharpe) FILTER (is_tuning) AS tune_sharpe,
            count(sharpe) FILTER (NOT is_tuning) AS n_eval, avg(sharpe) FILTER (NOT is_tuning) AS eval_sharpe
-    FROM (SELECT unnest({MODELS}) AS model) LEFT JOIN ({WINDOW_METRICS}) USING (model) LEFT JOIN phases USING (window_no)
+    FROM (SELECT unnest({MODELS}) AS model)
+    LEFT JOIN ({WINDOW_METRICS}) USING (model)
+    LEFT JOIN phases USING (window_no)
     GROUP BY model
 )
 SELECT *, row_number() OVER (ORDER BY tune_sharpe DESC NULLS LAST, list_position({MODELS}, model)) = 1 AS is_best

@@ -60,7 +60,8 @@ def stepwise(rows: str, steps: list[tuple[str, str]], names: list[str] = FEATURE
         clauses += [
             f"fit_{i} AS (SELECT window_no, feature, {statistics} FROM values_{i} WHERE split = 'train' GROUP BY 1, 2)",
             f"""values_{i + 1} AS MATERIALIZED (
-                SELECT values_{i}.* REPLACE ({new_value} AS value) FROM values_{i} JOIN fit_{i} USING (window_no, feature)
+                SELECT values_{i}.* REPLACE ({new_value} AS value)
+                FROM values_{i} JOIN fit_{i} USING (window_no, feature)
             )""",
         ]
     fits = " NATURAL JOIN ".join(f"fit_{i}" for i in range(len(steps)))
@@ -101,12 +102,15 @@ stages AS (
     WHERE split = 'train' AND value IS NOT NULL
 ),
 measured AS (SELECT stage, pos, feature, abs({skewness("value")}) AS abs_skew FROM stages GROUP BY ALL)
-SELECT stage, (row_number() OVER (PARTITION BY stage ORDER BY abs_skew DESC, pos))::INTEGER AS rank_no, feature, abs_skew
+SELECT stage, (row_number() OVER (PARTITION BY stage ORDER BY abs_skew DESC, pos))::INTEGER AS rank_no,
+       feature, abs_skew
 FROM measured
 QUALIFY rank_no <= 10
 """
 
-DESIGN_MATRIX = f"SELECT id, eom, split, {TARGET} AS y, [{each(finite('{0}'), LOG_SIZE_FEATURES)}] AS x FROM {OPEN_ROWS}"
+DESIGN_MATRIX = f"""
+SELECT id, eom, split, {TARGET} AS y, [{each(finite("{0}"), LOG_SIZE_FEATURES)}] AS x FROM {OPEN_ROWS}
+"""
 
 COUNTRY_ONE_HOT = f"""
 WITH kept AS (
@@ -116,7 +120,8 @@ WITH kept AS (
     GROUP BY excntry
     QUALIFY hot_index >= 0
 )
-SELECT id, eom, excntry, [(slot IS NOT DISTINCT FROM hot_index)::DOUBLE FOR slot IN range(width)] AS indicators, hot_index
+SELECT id, eom, excntry,
+       [(slot IS NOT DISTINCT FROM hot_index)::DOUBLE FOR slot IN range(width)] AS indicators, hot_index
 FROM {LABELLED} LEFT JOIN kept ON excntry IS NOT DISTINCT FROM category, (SELECT count(*) AS width FROM kept)
 """
 

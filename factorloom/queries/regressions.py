@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import concurrently
 from factorloom.functions.names import unpack
-from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates, in_split
+from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators import linear
 from factorloom.operators.benchmarks import with_entity_mean
 from factorloom.operators.features import with_log_size
@@ -62,9 +62,8 @@ def country_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model trained in one country, or in all together, forecasts each country."""
     with Holdout(read_panel(spark, data_dir), LOG_FIRST, carry=["excntry"]) as data:
         scores = holdout.transfer_between_groups(data, "excntry")
-    return scores.replace("group", "country", "scope").selectExpr(
-        "scope", "train_group AS train_country", "test_group AS test_country", "n_train", "n_rows AS n_test", "mse", "oos_r2"
-    )
+    names = {"train_group": "train_country", "test_group": "test_country", "n_rows": "n_test"}
+    return scores.replace("group", "country", "scope").withColumnsRenamed(names)
 
 
 def preprocessing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

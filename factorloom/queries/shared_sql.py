@@ -57,7 +57,7 @@ def correlation(a: str, b: str) -> str:
 
 
 def sample_std(value: str) -> str:
-    return f"CASE WHEN count({value}) < 2 THEN NULL WHEN min({value}) = max({value}) THEN 0 ELSE stddev_samp({value}) END"
+    return f"CASE WHEN count({value}) >= 2 AND min({value}) = max({value}) THEN 0 ELSE stddev_samp({value}) END"
 
 
 def skewness(value: str) -> str:

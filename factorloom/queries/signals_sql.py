@@ -61,7 +61,8 @@ def newey_west(series: str, key: str, order: str) -> str:
 
 
 FEATURE_IC_NEWEY_WEST = f"""
-SELECT feature, coalesce(n, 0) AS n_months, coalesce(n_lags, 0) AS n_lags, level AS ic_mean, coalesce(t_stat, 0) AS t_stat
+SELECT feature, coalesce(n, 0) AS n_months, coalesce(n_lags, 0) AS n_lags,
+       level AS ic_mean, coalesce(t_stat, 0) AS t_stat
 FROM (SELECT unnest({FEATURES}) AS feature)
 LEFT JOIN {newey_west(f"({MONTHLY_FEATURE_IC})", "feature", "eom")} USING (feature)
 """
@@ -98,8 +99,10 @@ STABLE_FEATURES = f"""
 WITH {LOG},
 listed AS (
     SELECT run_id, threshold_pct,
-           coalesce(list(feature ORDER BY feature) FILTER (100 * n_selected > threshold_pct * n_windows), []) AS features
-    FROM (SELECT DISTINCT run_id, unnest([50, 70, 90]) AS threshold_pct FROM windows) LEFT JOIN frequencies USING (run_id)
+           coalesce(list(feature ORDER BY feature) FILTER (100 * n_selected > threshold_pct * n_windows), [])
+               AS features
+    FROM (SELECT DISTINCT run_id, unnest([50, 70, 90]) AS threshold_pct FROM windows)
+    LEFT JOIN frequencies USING (run_id)
     GROUP BY run_id, threshold_pct
 )
 SELECT run_id, threshold_pct, len(features)::INTEGER AS n_features, features FROM listed

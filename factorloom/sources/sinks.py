@@ -52,6 +52,11 @@ def write_wide_report(frame: DataFrame, path: str, index: str, key: str, keys: S
     write_report(cells.select(index, *(F.col("cells")[name].alias(name) for name in keys)), path, index)
 
 
+def write_monthly_returns(returns: DataFrame, output_dir: str, models: Sequence[str]) -> None:
+    """Save ``monthly_returns`` with one row per month and one column per model."""
+    write_wide_report(returns, f"{output_dir}/monthly_returns", "eom", "model", models, "ret")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Saved CSV files, failing if their header or values do not fit ``schema``."""
     return spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST").schema(schema).csv(path)
@@ -61,7 +66,8 @@ def read_wide_report(spark: SparkSession, path: str, index: str, key: str, value
     """Undo :func:`write_wide_report`. The first column is the index, as text, whatever its header."""
     wide = spark.read.options(**CSV_OPTIONS).csv(path)
     first, *others = map(quoted, wide.columns)
-    return wide.unpivot(first, others, key, value).toDF(index, key, value).withColumn(value, F.col(value).try_cast("double"))
+    cells = wide.unpivot(first, others, key, value).toDF(index, key, value)
+    return cells.withColumn(value, F.col(value).try_cast("double"))
 
 
 def write_json(frame: DataFrame, path: str) -> None:

@@ -163,7 +163,8 @@ class RollingWindow:
         for number, group in enumerate(self.clusters(n_clusters)):
             names = [self.features[pos] for pos in group]
             mean = self.rows[names].mean(axis=1)
-            component = ((self.rows[names] - self.train[names].mean()) * principal_axes(self.train[names])[1][0]).sum(axis=1)
+            leading_axis = principal_axes(self.train[names])[1][0]
+            component = ((self.rows[names] - self.train[names].mean()) * leading_axis).sum(axis=1)
             for kind in method.split("+"):
                 columns[f"cl{number:02d}_{kind}"] = component if kind == "pc1" and len(names) > 1 else mean
         return pd.DataFrame(columns)
@@ -182,7 +183,8 @@ def rolling_windows(data_dir: str, train: int = 24, test: int = 12, step: int =
     for number, start in enumerate(sorted({*range(0, last, step), last}) if last >= 0 else []):
         rows = panel[panel["eom"].isin(months[start : start + train + test])]
         is_train = rows["eom"] < months[start + train]
-        rows = rows.assign(role=np.where(is_train, "train", "test"), **preprocess(rows[features], is_train, "impute_first"))
+        x = preprocess(rows[features], is_train, "impute_first")
+        rows = rows.assign(role=np.where(is_train, "train", "test"), **x)
         windows.append(RollingWindow(number, rows, features))
     return windows
 
@@ -206,9 +208,9 @@ def rolling_ridge(data_dir: str, sizes: tuple = (), n_clusters: int = 10, method
     forecasts, returns = [], []
     for w in evaluation:
         preds = {f"ridge_{name}": w.forecast(x(w), frozen[name]) for name, x in inputs.items()}
-        listed = w.test[["id", "eom", TARGET]].assign(y_null=w.train[TARGET].mean()).join(pd.DataFrame(preds).add_prefix("pred_"))
+        listed = w.test[["id", "eom", TARGET]].assign(y_null=w.train[TARGET].mean())
         listed.insert(0, "window_no", w.number)
-        forecasts.append(listed)
+        forecasts.append(listed.join(pd.DataFrame(preds).add_prefix("pred_")))
         series = {model: rank_returns(w.test, pred) for model, pred in preds.items()}
         returns.append(pd.DataFrame(series | {"market": w.test.groupby("eom")[TARGET].mean()}))
     stacked = pd.concat(returns).rename_axis(columns="model").stack().rename("ret").reset_index()
@@ -224,13 +226,11 @@ def expanding_ridge(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame, Ridge]:
     """Tuning scores, yearly forecasts and the last model."""
     rows, features = prepared(data_dir, "winsor_first")
     train, valid = rows[rows["split"] == "train"], rows[rows["split"] == "valid"]
-    scores = pd.DataFrame(
-        [
-            (pos, alpha, *annualised(rank_returns(valid, Ridge.fit(train[features], train[TARGET], alpha).predict(valid), 0), flat=0))
-            for pos, alpha in enumerate(np.logspace(2, 8, 7))
-        ],
-        columns=["grid_pos", "alpha", "ann_ret", "ann_vol", "sharpe"],
-    )
+    scores = []
+    for pos, alpha in enumerate(np.logspace(2, 8, 7)):
+        pred = Ridge.fit(train[features], train[TARGET], alpha).predict(valid)
+        scores.append((pos, alpha, *annualised(rank_returns(valid, pred, eps=0), flat=0)))
+    scores = pd.DataFrame(scores, columns=["grid_pos", "alpha", "ann_ret", "ann_vol", "sharpe"])
     best = (scores["sharpe"] >= scores["sharpe"].max() - 1e-9).idxmax()
     alpha, (panel, _), forecasts = scores["alpha"][best], with_log_size(*load(data_dir)), []
     for year in sorted(set(panel["year"]) & set(range(2019, 2025))):
@@ -238,5 +238,6 @@ def expanding_ridge(data_dir: str) -> tuple[pd.DataFrame, pd.DataFrame, Ridge]:
         past = known["year"] < year
         x, y = preprocess(known[features], past, "winsor_first"), known.loc[past, TARGET]
         model = Ridge.fit(x[past], y, alpha)
-        forecasts.append(known.loc[~past, ["id", "eom", TARGET]].assign(alpha=alpha, pred=model.predict(x), y_null=y.mean()))
+        tested = known.loc[~past, ["id", "eom", TARGET]]
+        forecasts.append(tested.assign(alpha=alpha, pred=model.predict(x), y_null=y.mean()))
     return scores.assign(is_best=scores.index == best), pd.concat(forecasts), model

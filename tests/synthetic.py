@@ -1,10 +1,12 @@
 """Small made-up panels with known structure."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 
 TARGET = "ret_exc_lead1m"
-PLANTED_FEATURES = ["value", "value_twin", "value_flipped", "trend", "trend_cousin", "step", "noise_a", "noise_b", "flat"]
+PLANTED_FEATURES = "value value_twin value_flipped trend trend_cousin step noise_a noise_b flat".split()
 
 
 def month_ends(first: str, count: int) -> list:
@@ -14,8 +16,9 @@ def month_ends(first: str, count: int) -> list:
 def planted_panel(n_stocks: int = 100, first: str = "2014-01-01", n_months: int = 84, seed: int = 1) -> pd.DataFrame:
     """The target is linear in ``value`` and ``trend`` and jumps with ``step``; the rest repeats these or is noise."""
     random = np.random.default_rng(seed)
-    rows = pd.MultiIndex.from_product([range(n_stocks), month_ends(first, n_months)], names=["id", "eom"]).to_frame(False)
+    rows = pd.DataFrame(product(range(n_stocks), month_ends(first, n_months)), columns=["id", "eom"])
     value, trend, step, *noise = random.normal(size=(9, len(rows)))
-    columns = [value, value + 0.02 * noise[0], -value + 0.6 * noise[1], trend, trend + 0.7 * noise[2], step, *noise[3:5], 1.0]
+    twin, flipped, cousin = value + 0.02 * noise[0], -value + 0.6 * noise[1], trend + 0.7 * noise[2]
+    columns = [value, twin, flipped, trend, cousin, step, noise[3], noise[4], 1.0]
     target = 0.02 * value - 0.015 * trend + 0.04 * (np.abs(step) > 1) + 0.03 * noise[5]
     return rows.assign(excntry="USA", **{TARGET: target}, **dict(zip(PLANTED_FEATURES, columns)))

@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -87,6 +87,7 @@ def test_mixed_type_encode(spark, data_dir, tmp_path):
 def test_one_hot_orders_by_code_point_and_ignores_unseen_categories(spark):
     encoder = encoding.OneHot.fit(to_spark(spark, {"land": ["b", None, "B", " b", "é", "b"]}), "land")
     assert encoder.names == ["land_B", "land_b", "land_é", "land_null"]
-    coded = {row.land: row[1:] for row in encoder.transform(to_spark(spark, {"land": [" b", "b", None, "new"]})).collect()}
+    rows = to_spark(spark, {"land": [" b", "b", None, "new"]})
+    coded = {row.land: row[1:] for row in encoder.transform(rows).collect()}
     zeros = ([0.0] * 4, None)
     assert coded == {" b": zeros, "new": zeros, "b": ([0, 1, 0, 0], 1), None: ([0, 0, 0, 1], 3)}

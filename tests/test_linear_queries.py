@@ -105,19 +105,21 @@ def test_baseline_comparison(spark, data_dir, tmp_path):
     actual = studies.baseline_comparison(spark, data_dir, str(tmp_path))
 
     assert_same_rows(actual, table(expected, "model alpha valid_mse test_oos_r2 ann_ret ann_vol sharpe"))
-    forecasts = test[["id", "eom", TARGET]].assign(**{f"pred_{name}": predict for name, predict in models.items() for predict in [predict(test)]})
+    forecasts = test[["id", "eom", TARGET]].assign(**{f"pred_{name}": predict(test) for name, predict in models.items()})
     assert_same_rows(read_csv_folder(tmp_path / "test_predictions"), forecasts)
     assert list(read_csv_folder(tmp_path / "monthly_returns").columns) == ["eom", *models]
     record = saved_record(tmp_path / "summary")
     assert record["chosen_alpha"] == MSE_ALPHAS[best]
-    assert {row["split"]: row["n_after"] for row in record["rows"]} == {"train": len(train), "valid": len(valid), "test": len(test)}
+    used = {row["split"]: row["n_after"] for row in record["rows"]}
+    assert used == {"train": len(train), "valid": len(valid), "test": len(test)}
 
 
 def test_stream_score_feed(spark, data_dir):
     train, valid, _, features = plain.labelled_splits(data_dir)
     panel, _ = plain.load(data_dir)
     feed = run_sql(data_dir, f"SELECT * FROM ({FEED_NUMERIC_COERCE}) WHERE id IS NOT NULL AND eom IS NOT NULL")
-    raw = pd.concat([feed[features].astype(float), panel.loc[panel["year"].between(2005, 2015), features]], ignore_index=True)
+    raw_training = panel.loc[panel["year"].between(2005, 2015), features]
+    raw = pd.concat([feed[features].astype(float), raw_training], ignore_index=True)
     x = plain.preprocess(raw, pd.Series(raw.index >= len(feed)), "log_first")
     expected = feed[["delivery_id", "id", "eom"]].assign(pred=plain.tuned_by_mse(train, valid, features)[2].predict(x))
     assert_same_rows(monitors.stream_score_feed(spark, data_dir), expected)
@@ -141,7 +143,8 @@ def test_top_coefficients(spark, data_dir):
 def test_expanding_backtest(spark, data_dir, tmp_path):
     rows = plain.expanding_ridge(data_dir)[1]
     ridge, market = plain.rank_returns(rows, rows["pred"], 0), rows.groupby("eom")[TARGET].mean()
-    ic, r2 = plain.monthly_ics(rows, rows[["pred"]])["pred"], plain.r_squared(rows[TARGET], rows["pred"], rows["y_null"])
+    ic = plain.monthly_ics(rows, rows[["pred"]])["pred"]
+    r2 = plain.r_squared(rows[TARGET], rows["pred"], rows["y_null"])
     expected = [
         ("Ridge", len(ridge), rows["alpha"].iloc[0], *plain.annualised(ridge), r2, ic.mean(), ic.mean() / ic.sem()),
         ("HistAvg", len(ridge), None, 0, 0, None, 0, None, None),
@@ -161,7 +164,8 @@ def test_ridge_path(spark, data_dir):
             model = Ridge.fit(window.train[window.features], window.train[TARGET], alpha)
             terms = [*model.coef.items(), ("intercept", model.intercept)]
             expected += [(window.number, pos, term, alpha, coef) for term, coef in terms]
-    assert_same_rows(regressions.ridge_path(spark, data_dir), table(expected, "window_no grid_pos term alpha coef"), atol=1e-12)
+    actual = regressions.ridge_path(spark, data_dir)
+    assert_same_rows(actual, table(expected, "window_no grid_pos term alpha coef"), atol=1e-12)
 
 
 def test_spearman_matrix(spark, data_dir):
@@ -170,7 +174,8 @@ def test_spearman_matrix(spark, data_dir):
         for window in plain.rolling_windows(data_dir)
         for (a, b), value in np.ndenumerate(window.spearman)
     )
-    assert_same_rows(dimensions.spearman_matrix(spark, data_dir), table(expected, "window_no feature_a feature_b spearman"))
+    actual = dimensions.spearman_matrix(spark, data_dir)
+    assert_same_rows(actual, table(expected, "window_no feature_a feature_b spearman"))
 
 
 def cluster_members(data_dir) -> pd.DataFrame:
@@ -305,7 +310,8 @@ def test_ridge_config_sweep(spark, data_dir, tmp_path):
         scores, _, returns = plain.rolling_ridge(data_dir, sizes, run.n_clusters, run.factor_method)
         alphas = {f"ridge_{best.feature_set}": best.alpha for best in scores[scores["is_best"]].itertuples()}
         for model, series in returns.groupby("model")["ret"]:
-            expected.append((run.run_name, model, len(windows), len(series), alphas.get(model), *plain.annualised(series)))
+            counts = len(windows), len(series)
+            expected.append((run.run_name, model, *counts, alphas.get(model), *plain.annualised(series)))
     actual = studies.ridge_config_sweep(spark, data_dir, str(tmp_path))
     assert_same_rows(actual, table(expected, "run_name model n_windows n_months alpha ann_ret ann_vol sharpe"))
     assert list(saved_record(tmp_path / "skipped")) == too_long

@@ -89,7 +89,12 @@ def test_overlapping_windows_average_their_returns_but_pool_their_ranks(spark):
 
 @pytest.mark.parametrize(
     ("scores", "tolerance", "best"),
-    [([1.0, 2.0, 2.0], 0.0, 1), ([None, 2.0 - 1e-10, 2.0], 1e-9, 1), ([None, -5.0, None], 0.0, 1), ([None] * 3, 0.0, 0)],
+    [
+        ([1.0, 2.0, 2.0], 0.0, 1),
+        ([None, 2.0 - 1e-10, 2.0], 1e-9, 1),
+        ([None, -5.0, None], 0.0, 1),
+        ([None, None, None], 0.0, 0),
+    ],
 )
 def test_the_first_of_the_leaders_is_best(spark, scores, tolerance, best):
     candidates = spark.createDataFrame(list(enumerate(scores)), "slot int, score double")

@@ -48,7 +48,8 @@ def test_column_ranks(spark, skewed, max_rows):
 def test_vector_ranks(spark, skewed, centred, max_rows, max_values):
     group, x = skewed
     rows = to_spark(spark, {"row": range(len(x)), "group": group, "x": x})
-    ranked = to_pandas(rank_vectors(rows, ["group"], 5, centred, max_cells=5 * max_rows, max_values=max_values)).sort_values("row")
+    ranked = rank_vectors(rows, ["group"], 5, centred, max_cells=5 * max_rows, max_values=max_values)
+    ranked = to_pandas(ranked).sort_values("row")
     expected = finite_frame(x).groupby(group).rank()
     if centred:
         expected -= (expected.groupby(group).transform("count") + 1) / 2
@@ -62,7 +63,7 @@ def test_a_large_group_is_shared_between_tasks(spark, uncoalesced):
         with_ranks(rows, ["key"], ["value"], max_rows=500),
         rank_vectors(rows.select("key", F.array("value").alias("x")), ["key"], 1, max_cells=1000, max_values=1000),
     ):
-        sizes = [row["count"] for row in ranked.select(F.spark_partition_id().alias("task"), F.hash("*").alias("used")).groupBy("task").agg(F.count("*").alias("count"), F.max("used")).collect()]
+        sizes = to_pandas(ranked.withColumn("task", F.spark_partition_id()))["task"].value_counts()
         assert sum(sizes) == 20_000 and max(sizes) < 5000
 
 
@@ -94,7 +95,8 @@ def test_moments_keep_their_precision_far_from_zero(spark, skewed):
         own = x[group == row.key]
         n, mean, scatter = Moments.load(row)
         assert n == len(own) and mean[1] == 7.0 and not scatter[1].any()
-        np.testing.assert_allclose(scatter, (own - own.mean(axis=0)).T @ (own - own.mean(axis=0)), rtol=1e-6, atol=1e-12)
+        centred = own - own.mean(axis=0)
+        np.testing.assert_allclose(scatter, centred.T @ centred, rtol=1e-6, atol=1e-12)
 
 
 def test_pairwise_moments_see_a_column_that_is_constant_only_on_the_shared_rows():

@@ -22,19 +22,20 @@ def parsed(spark, parser, texts):
 def test_numbers(spark):
     good = {"+.5": 0.5, "3.": 3.0, "007": 7.0, "2E-3": 0.002, "  -1e+2 ": -100.0, "1e-999": 0.0}
     # Made-up malformed text.
-    bad = ["", " ", ".", "NaN", "inf", "1,234.5", "12%", "1.5d", "1_000", "0x1p3", "١٢", "−1", "1e999", "1e", "1\n", "\t1"]
+    bad = ["", " ", "1\n", "\t1", *". NaN inf 1,234.5 12% 1.5d 1_000 0x1p3 ١٢ −1 1e999 1e".split()]
     assert parsed(spark, parse_number, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
 def test_dates(spark):
-    bad = ["2021-02-29", "2020-1-31", "2020-01-31 ", "2020-01-31T00", "31/01/2020", "0000-01-31", "+2020-01-31", "2020-13-01"]
+    bad = ["2020-01-31 ", *"2021-02-29 2020-1-31 2020-01-31T00 31/01/2020 0000-01-31 +2020-01-31 2020-13-01".split()]
     assert parsed(spark, parse_date, ["2020-02-29", *bad]) == {"2020-02-29": FEBRUARY} | dict.fromkeys(bad)
 
 
 def test_return_files_are_read_by_their_own_header(spark):
     # A made-up, deliberately untidy file.
     untidy = ",a,A\r\n2020-02-29, 0.5 ,n/a\r\n\r\n2020-01-31,1,2\r\n2020-01-31,3,\r\n2020-03-31,1\r\ntotal,9,9\r\n"
-    files = to_spark(spark, {"file_id": [1, 2, 3, 4], "csv_text": [untidy, None, "date,b\n", "2020-01-31,7\n2020-02-29,-1"]})
+    texts = [untidy, None, "date,b\n", "2020-01-31,7\n2020-02-29,-1"]
+    files = to_spark(spark, {"file_id": [1, 2, 3, 4], "csv_text": texts})
     assert set(map(tuple, return_files.parse_returns(files).collect())) == {
         (1, "a", JANUARY, 2.0),
         (1, "a", FEBRUARY, 0.5),
@@ -45,10 +46,12 @@ def test_return_files_are_read_by_their_own_header(spark):
 
 
 def test_a_panel_takes_any_role_names_and_numeric_types(spark):
-    table = {"t": [datetime(2020, 1, 31)], "isin": ["X"], "next ret": [1], "a.b": [Decimal("1.5")], "n": [2], "note": ["-"]}
+    table = {"t": [datetime(2020, 1, 31)], "isin": ["X"], "next ret": [1]}
+    table |= {"a.b": [Decimal("1.5")], "n": [2], "note": ["-"]}
     panel = Panel.of(to_spark(spark, table), Roles("isin", "t", "next ret"))
     assert panel.features == ("a.b", "n")
-    assert panel.widen(panel.vectors()).first().asDict() == {"isin": "X", "t": JANUARY, "next ret": 1.0, "a.b": 1.5, "n": 2.0}
+    row = panel.widen(panel.vectors()).first()
+    assert row.asDict() == {"isin": "X", "t": JANUARY, "next ret": 1.0, "a.b": 1.5, "n": 2.0}
 
 
 @pytest.mark.parametrize(
@@ -72,14 +75,16 @@ def small_panel(spark, ids, **columns) -> Panel:
 
 def test_all_forms_of_missing_and_of_zero_are_one_version(spark):
     targets = [None, NAN, -INF, 0.0, -0.0, 0.1, 0.2, 0.1, None, 0.3]
-    panel = small_panel(spark, [1, 1, 1, 2, 2, 3, 3, 4, 4, 5], ret_exc_lead1m=targets, f=[INF, None, NAN, -0.0, 0.0, *[1.0] * 5])
+    values = [INF, None, NAN, -0.0, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0]
+    panel = small_panel(spark, [1, 1, 1, 2, 2, 3, 3, 4, 4, 5], ret_exc_lead1m=targets, f=values)
     audit = {row.id: row[2:] for row in profiling.key_audit(panel).collect()}
     assert audit == {1: (3, 1, False), 2: (2, 1, False), 3: (2, 2, True), 4: (2, 2, False)}
 
 
 def test_a_product_is_null_unless_finite(spark):
     panel = small_panel(spark, [1, 2, 3, 4], a=[2.0, 0.0, 1e200, None], b=[3.0, INF, 1e200, 0.0])
-    assert {row.id: row.a_x_b for row in features.pair_products(panel, ["a", "b"]).collect()} == {1: 6.0, 2: None, 3: None, 4: None}
+    products = features.pair_products(panel, ["a", "b"]).select("id", "a_x_b")
+    assert dict(products.collect()) == {1: 6.0, 2: None, 3: None, 4: None}
 
 
 def test_unusable_weights_count_as_zero(spark):
@@ -91,10 +96,11 @@ def test_unusable_weights_count_as_zero(spark):
 def test_csv_keeps_awkward_text_and_every_digit(spark, tmp_path):
     table = to_spark(spark, {"name": [" padded ", 'a,"b"', "", None], "value": [0.1 + 0.2, 1e-300, None, -7.0]})
     sinks.write_csv(table, str(tmp_path / "table"))
-    assert set(sinks.read_csv(spark, str(tmp_path / "table"), table.schema).fillna("").collect()) == set(table.fillna("").collect())
+    saved = sinks.read_csv(spark, str(tmp_path / "table"), table.schema)
+    assert set(saved.fillna("").collect()) == set(table.fillna("").collect())
 
 
 def test_a_wide_report_reads_back_as_it_was(spark, tmp_path):
-    cells = pd.DataFrame({"row": ["a", "a", "b", "b"], "key": ["x.1", "y z", "x.1", "y z"], "value": [1.5, 2.0, 3.0, -4.0]})
+    cells = pd.DataFrame({"row": ["a", "a", "b", "b"], "key": ["x.1", "y z"] * 2, "value": [1.5, 2.0, 3.0, -4.0]})
     sinks.write_wide_report(to_spark(spark, cells), str(tmp_path / "wide"), "row", "key", ["x.1", "y z"], "value")
     assert_same_rows(to_pandas(sinks.read_wide_report(spark, str(tmp_path / "wide"), "row", "key", "value")), cells)

@@ -25,7 +25,8 @@ def test_newey_west_examples(spark):
     series = {"trend": [1.0, None, 2.0, 3.0, 4.0], "flat": [0.1] * 7, "single": [0.3]}
     rows = [(name, step, value) for name, values in series.items() for step, value in enumerate(values)]
     frame = spark.createDataFrame(rows, "name string, step int, ic double")
-    tested = {row.name: (row.n_lags, row.t_stat) for row in feature_ic.newey_west(frame, ["name"], "step", "ic").collect()}
+    results = feature_ic.newey_west(frame, ["name"], "step", "ic").collect()
+    tested = {row.name: (row.n_lags, row.t_stat) for row in results}
     assert tested == {"trend": (1, pytest.approx(4)), "flat": (2, 0.0), "single": (0, 0.0)}
 
 
@@ -72,12 +73,14 @@ def test_the_study_follows_from_its_saved_selections(spark, data_dir, tmp_path):
     expected = []
     for name in features:
         chosen = [window for window in windows if name in [pick["feature"] for pick in window["picks"]]]
-        ics = pd.Series([monthly.loc[w["train_start"] : w["train_end"], name].mean() for w in chosen], dtype=float).dropna()
+        means = [monthly.loc[window["train_start"] : window["train_end"], name].mean() for window in chosen]
+        ics = pd.Series(means, dtype=float).dropna()
         n_pos, n_neg, frequency = (ics > 0).sum(), (ics < 0).sum(), len(chosen) / len(windows)
         steadiness = max(n_pos, n_neg) / len(ics) if len(ics) else np.nan
         counts = len(windows), sum(window["n_train"] < 1000 for window in windows), len(chosen)
         robust = frequency >= 0.7 and steadiness >= 0.85 and len(chosen) >= 5
-        expected.append((name, *counts, frequency, ics.mean(), 0 if len(ics) == 1 else ics.std(), n_pos, n_neg, steadiness, robust))
+        spread = 0 if len(ics) == 1 else ics.std()
+        expected.append((name, *counts, frequency, ics.mean(), spread, n_pos, n_neg, steadiness, robust))
     assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
 
 
@@ -109,7 +112,7 @@ def test_a_failing_window_is_recorded_and_the_others_go_on(spark, splits_dir, tm
 
     first, second = saved_windows(tmp_path)
     assert (first["status"], second["status"]) == ("ok", "error") and "made-up failure" in second["error_text"]
-    assert [(row.feature, row.selection_frequency) for row in result.where("n_selected > 0").collect()] == [("trend", 0.5)]
+    assert dict(result.where("n_selected > 0").select("feature", "selection_frequency").collect()) == {"trend": 0.5}
     assert "Only 2 windows fit" in caplog.text
 
 

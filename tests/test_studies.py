@@ -37,7 +37,8 @@ def test_rolling_backtest(spark, planted_dir, tmp_path):
 
 def test_an_empty_selection_is_not_tuned_and_takes_no_position(spark, tmp_path):
     featureless = planted_panel(n_stocks=10).assign(**dict.fromkeys(PLANTED_FEATURES, 1.0))
-    summary = studies.rolling_backtest(spark, write_tables(tmp_path / "in", stock_panel=featureless), str(tmp_path / "out"))
+    data_dir = write_tables(tmp_path / "in", stock_panel=featureless)
+    summary = studies.rolling_backtest(spark, data_dir, str(tmp_path / "out"))
     assert {row[2:] for row in summary.where("model <> 'market'").collect()} == {(0.0, 0.0, None, None, None, None)}
     frozen = saved_record(tmp_path / "out" / "record")["frozen"]
     assert [frozen[model]["n_windows"] for model in MODELS] == [3, 3, 0, 3, 3, 0]
@@ -54,8 +55,8 @@ def test_feature_weights_come_from_earlier_windows_only(spark, planted_dir, tmp_
 
 
 def test_a_stopped_sweep_keeps_finished_runs_and_redoes_the_rest(spark, tmp_path, monkeypatch):
-    configs = pd.DataFrame({"run_name": ["first", "../second run", "too long"], "tr_size": [24, 24, 300], "n_clusters": [1, 99, 3]})
-    configs = configs.assign(te_size=12, w_step=12, factor_method="pc1", corr_limit=0.8, n_trees=5)
+    configs = pd.DataFrame({"run_name": ["first", "../second run", "too long"], "n_clusters": [1, 99, 3]})
+    configs = configs.assign(tr_size=[24, 24, 300], te_size=12, w_step=12, factor_method="pc1", corr_limit=0.8, n_trees=5)
     configs = configs.assign(max_depths=[[2, 1]] * 3, min_child_weights=[[2.5]] * 3)
     data_dir, out = write_tables(tmp_path / "in", stock_panel=planted_panel(40), run_configs=configs), tmp_path / "out"
     backtest, started = sweep.STUDIES["full"], []
@@ -92,7 +93,8 @@ def test_commands_take_other_column_names_and_settings(spark, tmp_path, capsys):
     summary = saved_record(tmp_path / "splits" / "summary")
     assert summary["n_rows"] == {"train": 480, "valid": 720, "test": 480}
     assert summary["logged_predictors"] == summary["predictors"] == PLANTED_FEATURES[:-1]
-    assert list(pd.read_parquet(tmp_path / "splits" / "train").columns) == ["stock", "month", "next", *PLANTED_FEATURES[:-1]]
+    saved = pd.read_parquet(tmp_path / "splits" / "train")
+    assert list(saved.columns) == ["stock", "month", "next", *PLANTED_FEATURES[:-1]]
 
     run("baseline --splits {out}/splits {roles} --output {out}/baseline --alphas 3")
     assert saved_record(tmp_path / "baseline" / "summary")["chosen_alpha"] == 3
@@ -100,9 +102,11 @@ def test_commands_take_other_column_names_and_settings(spark, tmp_path, capsys):
 
     run("compound --folder {out}/baseline/monthly_returns --output {out}")
     curve = pd.read_parquet(tmp_path / "cumulative_returns").query("strategy == 'ols'").sort_values("eom")["cum_ret"]
-    np.testing.assert_allclose(curve, (1 + read_csv_folder(tmp_path / "baseline" / "monthly_returns")["ols"]).cumprod() - 1)
+    returns = read_csv_folder(tmp_path / "baseline" / "monthly_returns")
+    np.testing.assert_allclose(curve, (1 + returns["ols"]).cumprod() - 1)
 
-    run("rolling --panel {panel} {roles} --output {out} --study ridge --tag short --test-months 6 --eval-start 2010-01-01")
+    untuned = "--study ridge --tag short --test-months 6 --eval-start 2010-01-01"
+    run("rolling --panel {panel} {roles} --output {out} " + untuned)
     record = saved_record(tmp_path / "ridge-short" / "record")
     assert (record["n_tuning_windows"], record["frozen"]["ridge_all"]["alpha"]) == (0, 0.01)
 

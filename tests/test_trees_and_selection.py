@@ -47,7 +47,8 @@ def test_a_constant_target_gives_no_split():
 def test_large_and_small_windows_learn_the_same_signal(spark):
     panel = planted_panel()
     window = np.where(panel["id"] < 60, 0, 1)
-    table = {"window_no": window, "held_out": panel["id"] % 4 == 0, "y": panel[TARGET], "x": panel[PLANTED_FEATURES].to_numpy()}
+    table = {"window_no": window, "held_out": panel["id"] % 4 == 0}
+    table |= {"y": panel[TARGET], "x": panel[PLANTED_FEATURES].to_numpy()}
     rows, by = to_spark(spark, table), ["window_no"]
     models = boosting.fit(rows.where("NOT held_out"), by, Boosting(15, 0.3, (3,), (5.0,)), max_task_rows=3000)
 

@@ -47,7 +47,7 @@ def test_an_expanding_window_may_lack_training_rows(spark):
 
 
 def test_split_bounds_are_inclusive(spark):
-    days = ["2004-12-31", "2005-01-01", "2015-12-31", "2016-01-01", "2018-12-31", "2019-01-01", "2024-12-31", "2025-01-01"]
+    days = "2004-12-31 2005-01-01 2015-12-31 2016-01-01 2018-12-31 2019-01-01 2024-12-31 2025-01-01".split()
     rows = to_spark(spark, {"eom": [*map(date.fromisoformat, days), None]})
 
     def labels(dates):
@@ -77,5 +77,6 @@ def test_sample_training_rows(spark, data_dir):
         own = drawn[drawn["window_no"] == window.window_no].sort_values("draw_no")
         rows = panel.loc[panel["eom"].between(window.train_start, window.train_end), ["id", "eom", TARGET]]
         assert_same_rows(own[rows.columns], rows)
-        gap = own["eom"].head(400).value_counts(normalize=True).sub(rows["eom"].value_counts(normalize=True), fill_value=0)
+        leading_shares = own["eom"].head(400).value_counts(normalize=True)
+        gap = leading_shares.sub(rows["eom"].value_counts(normalize=True), fill_value=0)
         assert gap.abs().max() < 3 / np.sqrt(400)
