@@ -76,7 +76,12 @@ def splits_per_core(scan: DataFrame) -> float:
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table out over all cores if it is too small to keep them busy. A large one is not shuffled."""
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if splits_per_core(scan) <= 1 else scan
+    return fan_out(scan) if splits_per_core(scan) <= 1 else scan
+
+
+def fan_out(frame: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply, which adaptive execution would merge for their present size."""
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism)
 
 
 class Workspace(ExitStack):

@@ -8,6 +8,7 @@ group does not matter. Every penalty, feature subset and factor model is then so
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.operators import matrices
 
+MAX_HELD_SUMMARIES = 2048
 MERGE_FAN_OUT = 64
 # Below this share of the raw sum of squares, a centred one has lost too many digits to be trusted.
 CANCELLATION = 1e-6
@@ -101,7 +103,9 @@ def grouped_moments(rows: DataFrame, by: Sequence[str] = (), kind: type = Moment
     """One row per key with the fields of ``kind`` for the vectors ``x``; read it with ``kind.load``."""
 
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merged((key, keys, kind.of(x)) for key, keys, x in matrices.group_matrices(batches, by))
+        parts = ((key, keys.take([0]), kind.of(x)) for key, keys, x in matrices.group_matrices(batches, by))
+        for some in batched(parts, MAX_HELD_SUMMARIES):
+            yield from _merged(some)
 
     partial = rows.select(*by, "x").mapInArrow(summarise, _schema(rows, by, kind))
     salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_FAN_OUT)
@@ -138,7 +142,7 @@ def _merged(parts: Iterable[tuple[tuple, pa.Table, Any]]) -> Iterator[pa.RecordB
     for key, key_columns, summary in parts:
         if key in totals:
             summary = totals[key][1].merge(summary)
-        totals[key] = (key_columns.slice(0, 1), summary)
+        totals[key] = (key_columns, summary)
     for key_columns, summary in totals.values():
         fields = {name: matrices.to_vectors(value.reshape(1, -1)) for name, value in summary._asdict().items()}
         yield from matrices.keyed_table(key_columns, **fields).to_batches()

@@ -11,7 +11,7 @@ from factorloom.cluster import lookup_table, spread
 from factorloom.functions import statistics
 from factorloom.functions.names import name_at, pack, quoted
 from factorloom.functions.numeric import finite, is_finite
-from factorloom.functions.splits import SplitDates
+from factorloom.functions.splits import SPLITS, SplitDates, in_split
 from factorloom.sources.panel import Panel
 
 
@@ -19,7 +19,8 @@ def profile(panel: Panel, dates: SplitDates) -> DataFrame:
     """Rows, stocks, months and date range of each split and of ``all`` of them."""
     rows = panel.rows.where(dates.covers()).select(dates.label(), "id", "eom", "y")
     months = rows.groupBy("split", "eom").agg(F.count("*").alias("n"), F.count_if(is_finite("y")).alias("labelled"))
-    stocks = rows.groupBy("id").agg(F.collect_set("split").alias("splits")).select("splits")
+    splits_of_stock = F.array_compact(F.array(*(F.when(F.bool_or(in_split(name)), name) for name in SPLITS)))
+    stocks = rows.groupBy("id").agg(splits_of_stock.alias("splits")).select("splits")
     # A row here is either one month or one stock, so a single aggregation counts both.
     facts = months.withColumn("splits", F.array("split")).unionByName(stocks, allowMissingColumns=True)
     totals = [

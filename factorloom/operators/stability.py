@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.cluster import checkpoint, lookup_table
+from factorloom.cluster import checkpoint, fan_out, lookup_table
 from factorloom.functions.names import constant, name_at, position_of
 from factorloom.functions.statistics import CORRELATION_NOISE, sign_summary
 from factorloom.operators.feature_ic import newey_west
@@ -74,8 +74,7 @@ class SpanStatistics:
         unit = 2.0**49
         fixed_point = monthly.withColumn("ic", F.rint(F.col("ic") * unit).cast("long"))
         spans = lookup_table(
-            windows.select(*SPAN)
-            .distinct()
+            fan_out(windows.select(*SPAN).distinct())
             .withColumn("eom", F.explode(inside))
             .join(F.broadcast(fixed_point), "eom")
             .groupBy(*SPAN, "pos")
@@ -137,19 +136,23 @@ def robust_features(stability: DataFrame, limits: Robustness = Robustness()) ->
 def history(windows: DataFrame, spans: SpanStatistics, features: Sequence[str]) -> DataFrame:
     """One row per window and panel feature, with ``is_selected`` and the window's ``ic``."""
     return (
-        windows.withColumn("feature", F.explode(constant(list(features), "array<string>")))
+        fan_out(windows.drop("error_text"))
+        .withColumn("feature", F.explode(constant(list(features), "array<string>")))
         .join(spans.ics, [*SPAN, "feature"], "left")
         .selectExpr("run_id", "window_no", "feature", "array_contains(picks, feature) AS is_selected", "ic")
     )
 
 
 def selection_report(
-    history: DataFrame, by: Sequence[str] = ("run_id",), weighting: FeatureWeighting = FeatureWeighting()
+    history: DataFrame,
+    by: Sequence[str] = ("run_id",),
+    weighting: FeatureWeighting = FeatureWeighting(),
+    most_windows: int | None = None,
 ) -> DataFrame:
     """Per key and feature, over all windows: frequency, IC statistics and the weight ``feat_w``."""
     keys, signs = [*by, "feature"], sign_summary(tolerance=weighting.sign_tolerance)
     counted = history.groupBy(*keys).agg((F.count_if("is_selected") / F.count("*")).alias("sel_freq"), *signs)
-    tested = newey_west(history, keys, "window_no", "ic").select(*keys, "t_stat")
+    tested = newey_west(history, keys, "window_no", "ic", longest=most_windows).select(*keys, "t_stat")
     share, significance = weighting.frequency_share, F.tanh(F.abs("t_stat") / 2)
     weight = F.greatest(share * F.col("sel_freq") + (1 - share) * significance, F.lit(weighting.min_weight))
     return (

@@ -105,8 +105,8 @@ def test_baseline_comparison(spark, data_dir, tmp_path):
     actual = studies.baseline_comparison(spark, data_dir, str(tmp_path))
 
     assert_same_rows(actual, table(expected, "model alpha valid_mse test_oos_r2 ann_ret ann_vol sharpe"))
-    forecasts = test[["id", "eom", TARGET]].assign(**{f"pred_{name}": predict(test) for name, predict in models.items()})
-    assert_same_rows(read_csv_folder(tmp_path / "test_predictions"), forecasts)
+    forecasts = pd.DataFrame({f"pred_{name}": predict(test) for name, predict in models.items()})
+    assert_same_rows(read_csv_folder(tmp_path / "test_predictions"), test[["id", "eom", TARGET]].join(forecasts))
     assert list(read_csv_folder(tmp_path / "monthly_returns").columns) == ["eom", *models]
     record = saved_record(tmp_path / "summary")
     assert record["chosen_alpha"] == MSE_ALPHAS[best]

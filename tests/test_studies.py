@@ -56,8 +56,8 @@ def test_feature_weights_come_from_earlier_windows_only(spark, planted_dir, tmp_
 
 def test_a_stopped_sweep_keeps_finished_runs_and_redoes_the_rest(spark, tmp_path, monkeypatch):
     configs = pd.DataFrame({"run_name": ["first", "../second run", "too long"], "n_clusters": [1, 99, 3]})
-    configs = configs.assign(tr_size=[24, 24, 300], te_size=12, w_step=12, factor_method="pc1", corr_limit=0.8, n_trees=5)
-    configs = configs.assign(max_depths=[[2, 1]] * 3, min_child_weights=[[2.5]] * 3)
+    configs = configs.assign(tr_size=[24, 24, 300], te_size=12, w_step=12, factor_method="pc1")
+    configs = configs.assign(corr_limit=0.8, n_trees=5, max_depths=[[2, 1]] * 3, min_child_weights=[[2.5]] * 3)
     data_dir, out = write_tables(tmp_path / "in", stock_panel=planted_panel(40), run_configs=configs), tmp_path / "out"
     backtest, started = sweep.STUDIES["full"], []
 
