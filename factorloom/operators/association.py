@@ -50,7 +50,7 @@ def correlation_ratios(frame: DataFrame, categories: Sequence[str], values: Sequ
     packed = frame.select(pack(categories, "string").alias("labels"), pack(values).alias("x"))
     schema = "pos_a int, category string, pos_b int, n long, mean double, squares double"
     n, gap = F.col("n"), F.col("mean") - F.col("grand_mean")
-    with cached(packed.mapInArrow(_category_moments, schema)) as partial:
+    with cached(matrices.map_batches(packed, _category_moments, schema)) as partial:
         grand = partial.groupBy(*PAIR).agg(
             (F.sum(n * F.col("mean")) / F.sum(n)).alias("grand_mean"),
             (F.min("mean") < F.max("mean")).alias("means_differ"),
@@ -155,7 +155,7 @@ def _for_pairs(pairs: Iterable[tuple[tuple[int, str], tuple[int, str]]], measure
     return listed.join(measured, PAIR, "left").fillna(0, ["n_rows"])
 
 
-def _category_moments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _category_moments(batches: matrices.Batches) -> matrices.Batches:
     """Per block, category and value column: the count, mean and centred squares of finite values."""
     for block in matrices.blocks(batches):
         x = matrices.to_matrix(block["x"])

@@ -8,7 +8,10 @@ shuffles.
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, islice
+from threading import Event, Lock, Thread
 from types import SimpleNamespace
 from typing import Any
 
@@ -23,7 +26,11 @@ from pyspark.sql.types import StructField, StructType
 
 from factorloom.cluster import collect_bounded
 
+Batches = Iterable[pa.RecordBatch]
+
 BLOCK_BYTES = 32 << 20
+OUTPUT_BATCH_ROWS = 10_000
+STALL_SECONDS = 1.0
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -85,7 +92,7 @@ def records(table: pa.Table) -> Iterator[SimpleNamespace]:
         yield SimpleNamespace(**dict(zip(table.column_names, row)))
 
 
-def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+def blocks(batches: Batches) -> Iterator[pa.Table]:
     """A task's input in tables of about ``BLOCK_BYTES``."""
     pending, size = [], 0
     for batch in batches:
@@ -99,7 +106,7 @@ def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def group_matrices(
-    batches: Iterable[pa.RecordBatch], by: Sequence[str]
+    batches: Batches, by: Sequence[str]
 ) -> Iterator[tuple[tuple, pa.Table, np.ndarray]]:
     """For each block and key in it: the key, the rows' other columns, and their ``x`` as a matrix.
 
@@ -112,6 +119,59 @@ def group_matrices(
             yield key, others.take(rows), sliding_window_view(values, widths[rows[0]])[starts[rows]]
 
 
+def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that reads ahead whenever handing over an output batch stalls.
+
+    A task that is writing while its input socket is full can wait forever: some Linux kernels then
+    drop the acknowledgements it needs. Taking one more input batch off the socket frees it.
+    """
+
+    def run(batches: Batches) -> Batches:
+        unread, ahead, reading = iter(batches), deque(), Lock()
+
+        def read_ahead() -> deque:
+            with reading:
+                ahead.extend(islice(unread, 1))
+            return ahead
+
+        def inputs() -> Batches:
+            while ahead or read_ahead():
+                yield ahead.popleft()
+
+        def watch(sent: Event) -> None:
+            patience = STALL_SECONDS
+            while not sent.wait(patience):
+                read_ahead()
+                patience *= 2
+
+        for output in transform(inputs()):
+            sent = Event()
+            Thread(target=watch, args=(sent,), daemon=True).start()
+            try:
+                yield output
+            finally:
+                sent.set()
+
+    return frame.mapInArrow(run, schema)
+
+
+def map_groups(
+    frame: DataFrame, by: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """``groupBy(by).applyInArrow`` through :func:`map_batches`. The caller must know that groups are small."""
+
+    def pieces(batches: Batches) -> Iterator[tuple[tuple, pa.Table]]:
+        for table in map(pa.table, batches):
+            for key, rows in sorted(row_groups(table, by), key=lambda group: group[1][0]):
+                yield key, table.slice(rows[0], len(rows))
+
+    def run(batches: Batches) -> Batches:
+        for _, group in groupby(pieces(batches), key=lambda piece: piece[0]):
+            yield from transform(pa.concat_tables(table for _, table in group)).to_batches(OUTPUT_BATCH_ROWS)
+
+    return map_batches(frame.repartition(*by).sortWithinPartitions(*by), run, schema)
+
+
 def broadcast_groups(
     fitted: DataFrame, by: Sequence[str], build: Callable[[pa.Table], Any], what: str
 ) -> Broadcast:
@@ -129,13 +189,13 @@ def map_vectors(
 ) -> DataFrame:
     """Replace ``x`` by ``apply(fitted value of the row's key, x)``, or by ``[]`` without one."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for key, others, x in group_matrices(batches, by):
             mapped = apply(fitted.value[key], x) if key in fitted.value else x[:, :0]
             columns = dict(zip(others.column_names, others.columns), x=to_vectors(mapped))
-            yield from pa.table(columns).to_batches()
+            yield from pa.table(columns).to_batches(OUTPUT_BATCH_ROWS)
 
-    return rows.mapInArrow(run, keyed_schema(rows, rows.drop("x").columns, "x array<double>"))
+    return map_batches(rows, run, keyed_schema(rows, rows.drop("x").columns, "x array<double>"))
 
 
 def solve_each(

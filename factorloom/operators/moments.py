@@ -7,7 +7,7 @@ group does not matter. Every penalty, feature subset and factor model is then so
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import batched
 from typing import Any, NamedTuple
 
@@ -102,12 +102,12 @@ class PairwiseMoments(NamedTuple):
 def grouped_moments(rows: DataFrame, by: Sequence[str] = (), kind: type = Moments) -> DataFrame:
     """One row per key with the fields of ``kind`` for the vectors ``x``; read it with ``kind.load``."""
 
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: matrices.Batches) -> matrices.Batches:
         parts = ((key, keys.take([0]), kind.of(x)) for key, keys, x in matrices.group_matrices(batches, by))
         for some in batched(parts, MAX_HELD_SUMMARIES):
             yield from _merged(some)
 
-    partial = rows.select(*by, "x").mapInArrow(summarise, _schema(rows, by, kind))
+    partial = matrices.map_batches(rows.select(*by, "x"), summarise, _schema(rows, by, kind))
     salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_FAN_OUT)
     return merge_moments(merge_moments(salted, [*by, "salt"], kind), by, kind)
 
@@ -115,7 +115,7 @@ def grouped_moments(rows: DataFrame, by: Sequence[str] = (), kind: type = Moment
 def merge_moments(moments: DataFrame, by: Sequence[str], kind: type = Moments) -> DataFrame:
     """Roll summaries up to the coarser key ``by``, without going back to the rows."""
 
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def combine(batches: matrices.Batches) -> matrices.Batches:
         return _merged(
             (key, block.select(by).take(rows[:1]), kind.load(row))
             for block in matrices.blocks(batches)
@@ -136,7 +136,7 @@ def _schema(frame: DataFrame, by: Sequence[str], kind: type) -> StructType:
     return matrices.keyed_schema(frame, by, ", ".join(f"{field} array<double>" for field in kind._fields))
 
 
-def _merged(parts: Iterable[tuple[tuple, pa.Table, Any]]) -> Iterator[pa.RecordBatch]:
+def _merged(parts: Iterable[tuple[tuple, pa.Table, Any]]) -> matrices.Batches:
     """Fold a stream of summaries into one row per key."""
     totals: dict[tuple, tuple[pa.Table, Any]] = {}
     for key, key_columns, summary in parts:

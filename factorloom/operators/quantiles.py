@@ -9,7 +9,7 @@ suffice for half a million rows per group, and no input needs more than five.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -92,7 +92,7 @@ def _holding_rank(bins: DataFrame, feature: Sequence[str]) -> pa.Table:
 def _histogram(rows: DataFrame, by: Sequence[str], ranges: Broadcast | None = None) -> DataFrame:
     """Count, smallest and largest value per bin: of all values, or of those inside ``ranges``."""
 
-    def count_bins(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_bins(batches: matrices.Batches) -> matrices.Batches:
         for key, keys, x in matrices.group_matrices(batches, by):
             # Adding 0.0 gives -0.0 the bits of 0.0.
             columns = np.add(x.T, 0.0, order="C")
@@ -109,8 +109,7 @@ def _histogram(rows: DataFrame, by: Sequence[str], ranges: Broadcast | None = No
 
     fields = "pos int, parent double, bin long, n long, low double, high double"
     return (
-        rows.select(*by, "x")
-        .mapInArrow(count_bins, matrices.keyed_schema(rows, by, fields))
+        matrices.map_batches(rows.select(*by, "x"), count_bins, matrices.keyed_schema(rows, by, fields))
         .groupBy(*by, "pos", "parent", "bin")
         .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
     )

@@ -9,7 +9,7 @@ a range of one feature, and a value that fills the group is one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from factorloom.cluster import checkpoint, lookup_table
 from factorloom.operators import matrices
-from factorloom.operators.matrices import flat_values, keyed_schema, row_groups, to_lists, to_matrix
+from factorloom.operators.matrices import flat_values, keyed_schema, map_groups, row_groups, to_lists, to_matrix
 from factorloom.operators.ranks import cut_points, large_groups, largest_group, range_count, range_offsets
 
 MAX_MATRIX_CELLS = 13_000_000
@@ -54,7 +54,7 @@ def rank_vectors(
     largest = largest_group(rows, by) if largest is None else largest
     max_rows = max_cells // width
     if largest <= max_rows:
-        return rows.groupBy(*by).applyInArrow(rank_group, schema)
+        return map_groups(rows, by, rank_group, schema)
 
     large = large_groups(rows, by, max_rows)
     small_rows = rows.join(large, list(by), "left_anti").select(*rows.columns)
@@ -65,7 +65,7 @@ def rank_vectors(
     cuts = _feature_cuts(blocked, by, largest, max_values)
     value_ranks = _rank_values(_distinct_values(blocked, by, cuts), by, centred)
     ranked_large = _look_up(blocked, value_ranks, by, schema)
-    return small_rows.groupBy(*by).applyInArrow(rank_group, schema).unionByName(ranked_large)
+    return map_groups(small_rows, by, rank_group, schema).unionByName(ranked_large)
 
 
 def _mid_ranks(counts: np.ndarray, centre_among: int | None) -> np.ndarray:
@@ -107,7 +107,7 @@ def _distinct_values(blocked: DataFrame, by: Sequence[str], cuts: Broadcast) ->
     """
     keys = [*by, "block"]
 
-    def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: matrices.Batches) -> matrices.Batches:
         for key, key_columns, x in matrices.group_matrices(batches, keys):
             columns = [np.unique(column[np.isfinite(column)], return_counts=True) for column in x.T.copy()]
             ranges = [np.searchsorted(cuts.value.get((*key[:-1], pos), []), v) for pos, (v, _) in enumerate(columns)]
@@ -125,7 +125,7 @@ def _distinct_values(blocked: DataFrame, by: Sequence[str], cuts: Broadcast) ->
             ).to_batches()
 
     fields = "pos long, range long, n long, values array<double>, counts array<int>"
-    listed = blocked.select(*keys, "x").mapInArrow(summarise, keyed_schema(blocked, keys, fields))
+    listed = matrices.map_batches(blocked.select(*keys, "x"), summarise, keyed_schema(blocked, keys, fields))
     if not cuts.value:
         return listed.withColumns({"rows_below": F.lit(0), "n_values": F.lit(None).cast("long")})
     counts = listed.groupBy(*by, "pos", "range").agg(F.sum("n").alias("n"))
@@ -146,16 +146,19 @@ def _rank_values(listed: DataFrame, by: Sequence[str], centred: bool) -> DataFra
         return lists.select(kept).append_column("ranks", to_lists(ranks[index], bounds))
 
     schema = keyed_schema(listed, kept, "ranks array<double>")
-    return listed.groupBy(*by, "pos", "range").applyInArrow(rank_range, schema)
+    return map_groups(listed, [*by, "pos", "range"], rank_range, schema)
 
 
 def _look_up(blocked: DataFrame, ranked: DataFrame, by: Sequence[str], schema: StructType) -> DataFrame:
-    def rank_block(block: pa.Table, lists: pa.Table) -> pa.Table:
-        known = {}
+    """Bring each block's rows together with the ranks of its distinct values."""
+
+    def rank_block(both: pa.Table) -> pa.Table:
+        is_row = both["pos"].is_null()
+        lists, known = both.filter(pc.invert(is_row)), {}
         for (pos,), rows in row_groups(lists, ["pos"]):
             feature = lists.take(rows)
             _, first = np.unique(flat_values(feature["values"]), return_index=True)
             known[pos] = flat_values(feature["ranks"])[first]
-        return _with_ranks(block.drop_columns("block"), lambda pos, _: known.get(pos, np.empty(0)))
+        return _with_ranks(both.select(schema.names).filter(is_row), lambda pos, _: known.get(pos, np.empty(0)))
 
-    return blocked.groupBy(*by, "block").cogroup(ranked.groupBy(*by, "block")).applyInArrow(rank_block, schema)
+    return map_groups(blocked.unionByName(ranked, allowMissingColumns=True), [*by, "block"], rank_block, schema)

@@ -103,3 +103,10 @@ def test_pairwise_moments_see_a_column_that_is_constant_only_on_the_shared_rows(
     x = np.array([[0.1, 1.0], [0.1, 2.0], [0.1, 4.0], [9.0, np.nan], [0.1, 3.0], [-5.0, np.inf]])
     merged = PairwiseMoments.of(x[:4]).merge(PairwiseMoments.of(x[4:]))
     assert merged.n[0, 1] == 4 and merged.squares[0, 1] == 0 and merged.correlation()[0, 1] == 0
+
+
+def test_reading_ahead_during_slow_writes_keeps_every_row_in_order(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "STALL_SECONDS", 1e-5)
+    rows = spark.range(300_000, numPartitions=1).withColumn("padding", F.array_repeat(F.col("id"), 10))
+    passed = matrices.map_batches(rows, lambda batches: batches, rows.schema)
+    np.testing.assert_array_equal(to_pandas(passed.select("id"))["id"], np.arange(300_000))
