@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 from typing import Any
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from factorloom import cluster
 from factorloom.functions.numeric import ratio_or_zero
 from factorloom.operators import matrices
+from factorloom.operators.matrices import VectorMap
 from factorloom.operators.trees import MAX_BINS, Ensemble, boost, quantile_bins
 
 MAX_TASK_ROWS = 500_000
@@ -59,49 +60,51 @@ class Boosting:
         return cluster.local_table(spark, rows, "slot int, max_depth int, min_child_weight double")
 
 
+def unchanged(_: tuple, x: np.ndarray) -> np.ndarray:
+    return x
+
+
 def fit(
     rows: DataFrame,
     by: Sequence[str],
     boosting: Boosting,
+    inputs: VectorMap = unchanged,
     grid: DataFrame | None = None,
     sizes: DataFrame | None = None,
     max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
-    """Fit ``y`` on complete vectors ``x``: one model per key and setting (``slot``).
+    """Fit ``y`` on ``inputs(key, x)`` of complete vectors: one model per key and setting (``slot``).
 
     ``grid`` replaces the settings of ``boosting``; if it has some of the key columns, each key gets
     only the settings that match it. ``sizes`` lists the keys to fit with their ``n_rows``, if known.
     """
-    spark, keys = rows.sparkSession, list(by)
-    grid = boosting.grid(spark) if grid is None else grid
-    training = rows.select(*keys, "y", "x")
-    sizes = training.groupBy(*keys).agg(F.count("*").alias("n_rows")) if sizes is None else sizes
-    settings = cluster.collect_bounded(grid, "tree settings").to_pylist()
+    spark, training = rows.sparkSession, _Training(rows.select(*by, "y", "x"), list(by), inputs, boosting)
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows")) if sizes is None else sizes
+    settings = cluster.collect_bounded(boosting.grid(spark) if grid is None else grid, "tree settings").to_pylist()
 
     small, large = [], []
     for size in cluster.collect_bounded(sizes, "tree windows").sort_by([("n_rows", "descending")]).to_pylist():
-        key = tuple(size[name] for name in keys)
-        own = [s for s in settings if all(s.get(name, size[name]) == size[name] for name in keys)]
+        own = [s for s in settings if all(s.get(name, size[name]) == size[name] for name in by)]
         if own and size["n_rows"]:
-            (small if size["n_rows"] <= max_task_rows else large).append((key, own))
+            (small if size["n_rows"] <= max_task_rows else large).append((tuple(size[name] for name in by), own))
 
-    fitted = [_fit_in_tasks(training, keys, small, boosting)]
-    fitted += cluster.concurrently(
-        spark, [lambda job=job: _fit_with_mllib(training, keys, *job, boosting) for job in large]
-    )
-    return cluster.checkpoint(reduce(DataFrame.unionByName, fitted))
+    fits = [partial(training.in_tasks, small), *(partial(training.with_mllib, *job) for job in large)]
+    return reduce(DataFrame.unionByName, cluster.concurrently(spark, fits))
 
 
-def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = (), inputs: VectorMap = unchanged) -> DataFrame:
     """Replace ``x`` by the forecasts of the row's key's models, in ``slot`` order."""
 
     def in_order(table: pa.Table) -> list:
         return list(matrices.records(table.sort_by("slot")))
 
-    def forecast(stored: list, x: np.ndarray) -> np.ndarray:
-        return np.column_stack([_load(model).predict(x) for model in stored])
+    stored = matrices.broadcast_groups(models, by, in_order, "tree models")
 
-    return matrices.map_vectors(rows, by, matrices.broadcast_groups(models, by, in_order, "tree models"), forecast)
+    def forecast(key: tuple, x: np.ndarray) -> np.ndarray:
+        x = np.ascontiguousarray(inputs(key, x))
+        return np.column_stack([x[:, :0], *(_load(model).predict(x) for model in stored.value.get(key, ()))])
+
+    return matrices.map_vectors(rows, by, forecast)
 
 
 def importances(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -111,61 +114,67 @@ def importances(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return gains.select(*by, "slot", "pos", ratio_or_zero(F.col("gain"), F.col("total")).alias("importance"))
 
 
-def _fit_in_tasks(
-    training: DataFrame, keys: list[str], jobs: list[tuple[tuple, list[dict]]], boosting: Boosting
-) -> DataFrame:
-    """One task per key, or per share of its settings when there are too few keys to fill the cores."""
-    spark = training.sparkSession
-    shares = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / max(len(jobs), 1))
-    tasks = [(key, own[share::shares]) for key, own in jobs for share in range(min(shares, len(own)))]
-    schema = matrices.keyed_schema(training, keys, MODEL_FIELDS)
-    if not tasks:
-        return cluster.local_table(spark, [], schema.toDDL())
-
-    def run(window: pa.Table) -> pa.Table:
-        bins, edges = quantile_bins(matrices.to_matrix(window["x"]))
-        y = window["y"].to_numpy()
-        # A fixed row order makes the sums, and so the trees, the same in every run.
-        order = np.lexsort((*bins.T, y))
-        bins, y = bins[order], y[order]
-        size = boosting.n_trees, boosting.learning_rate
-        own = tasks[window["task"][0].as_py()][1]
-        models = {s["slot"]: boost(bins, edges, y, *size, s["max_depth"], s["min_child_weight"]) for s in own}
-        return _store(window.select(keys), models)
-
-    if keys:
-        routes = [(*key, task) for task, (key, _) in enumerate(tasks)]
-        routing = cluster.local_table(spark, routes, matrices.keyed_schema(training, keys, "task int").toDDL())
-        routed = training.join(F.broadcast(routing), keys)
-    else:
-        routed = training.withColumn("task", F.explode(F.lit(list(range(len(tasks))))))
-    return routed.repartitionById(len(tasks), "task").groupBy("task").applyInArrow(run, schema)
-
-
-def _fit_with_mllib(
-    training: DataFrame, keys: list[str], key: tuple, settings: list[dict], boosting: Boosting
-) -> DataFrame:
-    """Distributed fits of one large window.
-
-    MLlib fits later trees to twice the residual, hence half the step. It does not shrink its first tree.
-    """
-    spark = training.sparkSession
-    for name, value in zip(keys, key):
-        training = training.where(F.col(name) == value)
-    with cluster.cached(training.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))) as data:
-        models = {}
-        for setting in settings:
-            estimator = GBTRegressor(
-                maxIter=boosting.n_trees,
-                stepSize=boosting.learning_rate / 2,
-                maxDepth=setting["max_depth"],
-                minInstancesPerNode=max(math.ceil(setting["min_child_weight"]), 1),
-                maxBins=MAX_BINS,
-                seed=0,
-            )
-            models[setting["slot"]] = _from_mllib(spark, estimator.fit(data))
-    key_row = pa.table({name: [value] for name, value in zip(keys, key)})
-    return spark.createDataFrame(_store(key_row, models), matrices.keyed_schema(training, keys, MODEL_FIELDS))
+@dataclass(frozen=True)
+class _Training:
+    """The two ways to fit. Both pick their windows before ``inputs`` is applied to any row."""
+
+    rows: DataFrame
+    by: list[str]
+    inputs: VectorMap
+    boosting: Boosting
+
+    def in_tasks(self, jobs: list[tuple[tuple, list[dict]]]) -> DataFrame:
+        """One task per key, or per share of its settings when there are too few keys to fill the cores."""
+        spark, by, inputs = self.rows.sparkSession, self.by, self.inputs
+        size = self.boosting.n_trees, self.boosting.learning_rate
+        if not jobs:
+            return cluster.local_table(spark, [], self._keyed(MODEL_FIELDS))
+        shares = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / len(jobs))
+        tasks = [(key, own[share::shares]) for key, own in jobs for share in range(min(shares, len(own)))]
+
+        def run(window: pa.Table) -> pa.Table:
+            key, own = tasks[window["task"][0].as_py()]
+            bins, edges = quantile_bins(inputs(key, matrices.to_matrix(window["x"])))
+            y = window["y"].to_numpy()
+            # A fixed row order makes the sums, and so the trees, the same in every run.
+            order = np.lexsort((*bins.T, y))
+            bins, y = bins[order], y[order]
+            models = {s["slot"]: boost(bins, edges, y, *size, s["max_depth"], s["min_child_weight"]) for s in own}
+            return _store(window.select(by), models)
+
+        if by:
+            routes = [(*key, task) for task, (key, _) in enumerate(tasks)]
+            routed = self.rows.join(F.broadcast(cluster.local_table(spark, routes, self._keyed("task int"))), by)
+        else:
+            routed = self.rows.withColumn("task", F.explode(F.lit(list(range(len(tasks))))))
+        grouped = routed.repartitionById(len(tasks), "task").groupBy("task")
+        return cluster.checkpoint(grouped.applyInArrow(run, self._keyed(MODEL_FIELDS)))
+
+    def with_mllib(self, key: tuple, settings: list[dict]) -> DataFrame:
+        """Distributed fits of one large window.
+
+        MLlib fits later trees to twice the residual, hence half the step. It does not shrink its first tree.
+        """
+        spark, window, models = self.rows.sparkSession, self.rows, {}
+        for name, value in zip(self.by, key):
+            window = window.where(F.col(name) == value)
+        window = matrices.map_vectors(window, self.by, self.inputs)
+        with cluster.cached(window.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))) as data:
+            for setting in settings:
+                estimator = GBTRegressor(
+                    maxIter=self.boosting.n_trees,
+                    stepSize=self.boosting.learning_rate / 2,
+                    maxDepth=setting["max_depth"],
+                    minInstancesPerNode=max(math.ceil(setting["min_child_weight"]), 1),
+                    maxBins=MAX_BINS,
+                    seed=0,
+                )
+                models[setting["slot"]] = _from_mllib(spark, estimator.fit(data))
+        key_row = pa.table({name: [value] for name, value in zip(self.by, key)})
+        return spark.createDataFrame(_store(key_row, models), self._keyed(MODEL_FIELDS))
+
+    def _keyed(self, fields: str) -> str:
+        return matrices.keyed_schema(self.rows, self.by, fields).toDDL()
 
 
 def _from_mllib(spark: SparkSession, model: GBTRegressionModel) -> Ensemble:

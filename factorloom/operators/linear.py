@@ -80,15 +80,20 @@ def as_basis(forms: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return forms.groupBy(*keys).agg(F.flatten(stacked).alias("basis"))
 
 
-def evaluate(rows: DataFrame, forms: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
-    """Replace ``x`` by the values of the linear forms of the row's key, ascending by ``order``."""
+def linear_map(forms: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()) -> matrices.VectorMap:
+    """A task function that gives the values of a key's forms, ascending by ``order``; none if it has none."""
 
     def stack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         table = table.sort_by([(name, "ascending") for name in order]) if order else table
         return table["intercept"].to_numpy(), matrices.to_matrix(table["coef"])
 
-    needed = forms.select(*by, *order, "intercept", "coef")
-    return matrices.map_vectors(rows, by, matrices.broadcast_groups(needed, by, stack, "linear forms"), _affine)
+    stacked = matrices.broadcast_groups(forms.select(*by, *order, "intercept", "coef"), by, stack, "linear forms")
+    return lambda key, x: _affine(*stacked.value[key], x) if key in stacked.value else x[:, :0]
+
+
+def evaluate(rows: DataFrame, forms: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+    """Replace ``x`` by the values of the linear forms of the row's key."""
+    return matrices.map_vectors(rows, by, linear_map(forms, by, order))
 
 
 def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -132,9 +137,8 @@ def holdout_errors(
     )
 
 
-def _affine(forms: tuple[np.ndarray, np.ndarray], x: np.ndarray) -> np.ndarray:
+def _affine(intercepts: np.ndarray, coefs: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Sum feature by feature. BLAS may round equal rows differently, which would break their tie."""
-    intercepts, coefs = forms
     columns = np.ascontiguousarray(x.T)
     values = np.zeros((len(coefs), len(x)))
     for total, coef in zip(values, coefs):

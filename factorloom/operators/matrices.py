@@ -27,6 +27,7 @@ from pyspark.sql.types import StructField, StructType
 from factorloom.cluster import collect_bounded
 
 Batches = Iterable[pa.RecordBatch]
+VectorMap = Callable[[tuple, np.ndarray], np.ndarray]
 
 BLOCK_BYTES = 32 << 20
 OUTPUT_BATCH_ROWS = 10_000
@@ -184,15 +185,12 @@ def broadcast_groups(
     return fitted.sparkSession.sparkContext.broadcast(built)
 
 
-def map_vectors(
-    rows: DataFrame, by: Sequence[str], fitted: Broadcast, apply: Callable[[Any, np.ndarray], np.ndarray]
-) -> DataFrame:
-    """Replace ``x`` by ``apply(fitted value of the row's key, x)``, or by ``[]`` without one."""
+def map_vectors(rows: DataFrame, by: Sequence[str], apply: VectorMap) -> DataFrame:
+    """Replace ``x`` by ``apply(key, x)``, which is called on the rows of one key at a time."""
 
     def run(batches: Batches) -> Batches:
         for key, others, x in group_matrices(batches, by):
-            mapped = apply(fitted.value[key], x) if key in fitted.value else x[:, :0]
-            columns = dict(zip(others.column_names, others.columns), x=to_vectors(mapped))
+            columns = dict(zip(others.column_names, others.columns), x=to_vectors(apply(key, x)))
             yield from pa.table(columns).to_batches(OUTPUT_BATCH_ROWS)
 
     return map_batches(rows, run, keyed_schema(rows, rows.drop("x").columns, "x array<double>"))

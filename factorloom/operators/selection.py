@@ -109,9 +109,9 @@ def select_features(
     ``rows``, which callers can share between selectors.
     """
     filtered = checkpoint(redundancy_filter(moments, information, by, selector.corr_limit, protect_signal=True))
-    survivors = linear.evaluate(rows.select(*by, "y", "x"), unit_forms(filtered, by, "is_kept"), by, ["factor_no"])
+    survivors = linear.linear_map(unit_forms(filtered, by, "is_kept"), by, ["factor_no"])
     sizes = filtered.where("is_kept").select(*by, "n_rows").distinct()
-    trees = boosting.fit(survivors, by, selector.trees, sizes=sizes)
+    trees = boosting.fit(rows, by, selector.trees, survivors, sizes=sizes)
     importance = boosting.importances(trees, by).groupBy(*by, F.col("pos").alias("survivor_no")).agg(
         F.avg("importance").alias("importance")
     )

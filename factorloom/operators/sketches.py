@@ -75,16 +75,15 @@ def approximate_spearman(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     medians, present = middles[list(MIDDLE_RANKS)].mean(axis=1), middles["n_values"] / middles["n_rows"]
     described = [(row.pos, row.grid, medians[row.pos], present[row.pos]) for row in matrices.records(grids)]
 
-    def estimate_ranks(columns: list, x: np.ndarray) -> np.ndarray:
+    def estimate_ranks(_: tuple, x: np.ndarray) -> np.ndarray:
         ranks = np.zeros_like(x)
-        for pos, grid, median, share in columns:
+        for pos, grid, median, share in described:
             values = np.where(np.isfinite(x[:, pos]), x[:, pos], median)
             passed = np.searchsorted(grid, values, "left") + np.searchsorted(grid, values, "right")
             ranks[:, pos] = share * passed / RANK_GRID_POINTS + (1 - share) * np.sign(values - median)
         return ranks
 
-    fitted = rows.sparkSession.sparkContext.broadcast({(): described})
-    return factors.correlation_matrices(matrices.map_vectors(rows.select("x"), (), fitted, estimate_ranks))
+    return factors.correlation_matrices(matrices.map_vectors(rows.select("x"), (), estimate_ranks))
 
 
 def window_entities(assigned: DataFrame) -> DataFrame:

@@ -46,9 +46,10 @@ def quantile_bins(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's bin, and per feature the upper ``edges`` of its bins."""
     bins, edges = np.empty(x.shape, np.uint8), np.full((x.shape[1], MAX_BINS), np.inf)
     for pos, column in enumerate(x.T):
-        values = np.unique(column)
+        ascending = np.sort(column)
+        values = ascending[np.diff(ascending, append=np.inf) > 0]
         if len(values) > MAX_BINS:
-            values = np.unique(np.quantile(column, np.arange(1, MAX_BINS) / MAX_BINS, method="lower"))
+            values = np.unique(ascending[np.arange(1, MAX_BINS) * (len(column) - 1) // MAX_BINS])
         edges[pos, : len(values)] = values
         bins[:, pos] = np.searchsorted(values, column)
     return bins, edges
