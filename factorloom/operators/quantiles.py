@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers a group's distinct values in one buffer. This is
 instead. Doubles that share their leading bits form a range, so a histogram over those bits tells
 which range holds a wanted rank; the next pass splits only that range, until a single value is left.
 Tasks send histograms, never rows, so one huge group costs the same as many small ones. Two passes
-suffice for half a million rows per group, and no input needs more than five.
+suffice for half a million rows per group, and no input needs more than six.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from factorloom.cluster import collect_bounded
 from factorloom.operators import matrices
 
 # Trailing bits of a double that each pass ignores. The first keeps four bins per power of two.
-IGNORED_BITS = (50, 37, 24, 11, 0)
+IGNORED_BITS = (50, 40, 30, 20, 10, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
 MIDDLE_RANKS = {"median_floor": "(n_values - 1) div 2", "median_ceil": "n_values div 2"}

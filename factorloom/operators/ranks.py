@@ -19,7 +19,7 @@ from factorloom.cluster import concurrently, lookup_table
 from factorloom.functions.names import constant
 
 MAX_SORTED_ROWS = 200_000
-MAX_RANGES = 4096
+MAX_RANGES = 1 << 16
 
 
 def with_ranks(
@@ -120,13 +120,13 @@ def _locate(rows: DataFrame, column: str, n_ranges: int) -> DataFrame:
 
 
 def _rank_by_range(located: DataFrame, offsets: DataFrame, by: Sequence[str], column: str, max_rows: int) -> DataFrame:
-    part, rank = [*by, "range"], f"{column}_rank"
-    offsets = offsets.withColumn("is_large_tie", (F.col("range") % 2 == 1) & (F.col("range_rows") > max_rows))
-    placed = located.join(offsets, part, "left")
-    below, is_large_tie = F.coalesce("rows_below", F.lit(0)), F.coalesce("is_large_tie", F.lit(False))
-    ranked = placed.where(~is_large_tie).withColumns(
+    part, rank, below = [*by, "range"], f"{column}_rank", F.coalesce("rows_below", F.lit(0))
+    ties = lookup_table(offsets.where((F.col("range") % 2 == 1) & (F.col("range_rows") > max_rows)))
+    has_ties = not ties.isEmpty()
+    to_sort = located.join(ties, part, "left_anti") if has_ties else located
+    ranked = to_sort.join(offsets, part, "left").withColumns(
         {rank: below + _average_rank(part, column), "group_rows": F.coalesce("group_rows", _size(part, column))}
     )
-    if not offsets.where(is_large_tie).isEmpty():
-        ranked = ranked.unionByName(placed.where(is_large_tie).withColumn(rank, below + (F.col("range_rows") + 1) / 2))
-    return ranked.drop("range", "range_rows", "rows_below", "is_large_tie")
+    if has_ties:
+        ranked = ranked.unionByName(located.join(ties, part).withColumn(rank, below + (F.col("range_rows") + 1) / 2))
+    return ranked.drop("range", "range_rows", "rows_below")

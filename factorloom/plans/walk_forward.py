@@ -6,15 +6,15 @@ windows together, computed on first use and shared by the steps that follow.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.cluster import Workspace, checkpoint, concurrently
+from factorloom.cluster import Workspace, cached, checkpoint, concurrently
 from factorloom.functions.names import name_at
 from factorloom.operators import factors, feature_ic, selection, windows
 from factorloom.operators.moments import regression_moments
@@ -102,33 +102,39 @@ class WalkForward(Workspace):
     def information(self) -> DataFrame:
         return checkpoint(selection.mutual_information(self.ranks, WINDOW))
 
-    def precompute(self, *steps: str) -> None:
-        """Work on the named steps side by side rather than one after another on first use."""
-        shared = self.ranks if {"spearman", "information"} <= set(steps) else self.train
-        if not shared.is_cached:
-            self.keep(shared)
-        concurrently(self.spark, [partial(getattr, self, step) for step in steps])
+    def share_ranks(self) -> None:
+        """For a study that both clusters and selects: get what each needs from a single ranking."""
+        with cached(self.ranks):
+            concurrently(self.spark, [lambda: self.spearman, lambda: self.information, lambda: self.moments])
 
     def clusters(self, n_clusters: int = 10) -> DataFrame:
         return factors.cluster_features(self.spearman, WINDOW, n_clusters)
 
     def cluster_factors(self, n_clusters: int = 10, method: str = "mean+pc1") -> DataFrame:
-        self.precompute("moments", "spearman")
-        return factors.cluster_factors(self.moments.join(self.clusters(n_clusters), WINDOW), WINDOW, method)
+        moments, clusters = self._side_by_side(lambda: self.moments, lambda: self.clusters(n_clusters))
+        return factors.cluster_factors(moments.join(F.broadcast(clusters), WINDOW), WINDOW, method)
 
     def select(self, selector: Selector = Selector()) -> DataFrame:
         """``target_corr`` and ``is_selected`` per window and feature."""
-        self.precompute("moments", "information")
-        chosen = selection.select_features(self.train, self.moments, self.information, WINDOW, selector)
-        return checkpoint(self.named(chosen))
+        moments, information = self._side_by_side(lambda: self.moments, lambda: self.information)
+        return checkpoint(self.named(selection.select_features(self.train, moments, information, WINDOW, selector)))
 
     def feature_ics(self, min_rows: int = feature_ic.MIN_MONTH_ROWS) -> DataFrame:
         """Mean monthly training ``ic`` per window and feature."""
         return checkpoint(self.named(feature_ic.mean_ic(self.train, len(self.features), WINDOW, min_rows)))
 
+    def history(self, selector: Selector = Selector(), ic_min_rows: int = feature_ic.MIN_MONTH_ROWS) -> DataFrame:
+        """``is_selected`` and the training ``ic`` of every feature in every window."""
+        selected, ics = self._side_by_side(lambda: self.select(selector), lambda: self.feature_ics(ic_min_rows))
+        return selected.join(F.broadcast(ics), [*WINDOW, "pos", "feature"])
+
     def with_y_null(self, rows: DataFrame) -> DataFrame:
         """Add the benchmark forecast of each row's window: its mean training target."""
         return rows.join(F.broadcast(self.moments.select(*WINDOW, F.element_at("mean", -1).alias("y_null"))), WINDOW)
 
     def named(self, per_feature: DataFrame) -> DataFrame:
         return per_feature.withColumn("feature", name_at(self.features))
+
+    def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Run steps that read :attr:`train` at once. It is set up here, so that they do not race for it."""
+        return concurrently(self.train.sparkSession, steps)

@@ -52,8 +52,8 @@ def average_rank(value: str, group: str) -> str:
 
 
 def correlation(a: str, b: str) -> str:
-    """Null if either side is constant."""
-    return f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN corr({a}, {b}) END"
+    """Null if either side is constant. Rounded, so that perfect correlations are all exactly 1."""
+    return f"CASE WHEN min({a}) < max({a}) AND min({b}) < max({b}) THEN round(corr({a}, {b}), 14) END"
 
 
 def sample_std(value: str) -> str:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.helpers import write_tables
-from tests.synthetic import planted_panel
+from tests.synthetic import awkward_tables, planted_panel
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +43,8 @@ def uncoalesced(spark):
 @pytest.fixture(scope="session")
 def planted_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), stock_panel=planted_panel())
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -1,11 +1,14 @@
-"""Small made-up panels with known structure."""
+"""Small made-up tables with known structure."""
 
+from datetime import date, datetime
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+from factorloom.queries.shared_sql import FEATURES, TARGET
 
-TARGET = "ret_exc_lead1m"
 PLANTED_FEATURES = "value value_twin value_flipped trend trend_cousin step noise_a noise_b flat".split()
 
 
@@ -22,3 +25,73 @@ def planted_panel(n_stocks: int = 100, first: str = "2014-01-01", n_months: int
     columns = [value, twin, flipped, trend, cousin, step, noise[3], noise[4], 1.0]
     target = 0.02 * value - 0.015 * trend + 0.04 * (np.abs(step) > 1) + 0.03 * noise[5]
     return rows.assign(excntry="USA", **{TARGET: target}, **dict(zip(PLANTED_FEATURES, columns)))
+
+
+def awkward_tables() -> dict:
+    """Every input table, made of the rows that are most likely to be mishandled."""
+    random = np.random.default_rng(7)
+    return {
+        "stock_panel": _awkward_panel(random),
+        "forecasts": _awkward_forecasts(random),
+        "securities": {
+            "id": [0, 1, 2, 3, 999],
+            "sec_name": ["a", "a", None, "", "ü"],
+            "sector": ["x", "X", "", None, "x "],
+            "venue": pa.array([None] * 5, pa.string()),
+            "currency": ["EUR", "EUR", "USD", "USD", None],
+            "size_grp": [None, None, None, "small", "large"],
+            "share_type": ["common"] * 5,
+            "is_primary": [True, False, True, False, None],
+            "listed_at": [datetime(1950, 3, 1, 2, 30), None, datetime(2021, 3, 14, 2, 30), None, None],
+            "employees": [None, 1, 2**62, 0, -1],
+            "free_float": [np.nan, np.inf, 0.5, None, 1.0],
+        },
+        "panel_feed": {
+            "delivery_id": [1, 1, 2, 3, 4, 5, 6],
+            "stated_at": [datetime(2025, 1, day) for day in (2, 2, 2, 1, 1, 1, 1)],
+            "id": [0, 0, 0, 0, None, 77, 78],
+            "eom": [" 2015-06-30", " 2015-06-30", "2015-06-01", "2015-06-30", "2015-06-30", "2024-02-10", None],
+            "excntry": ["a", "a", None, "b", "c", "d", "e"],
+            **dict.fromkeys([TARGET, *FEATURES], ["1", "1", "n/a", "2", "3", " -.5e1 ", None]),
+        },
+        "selector_picks": {
+            "run_id": [1, 1, 1, 2, 3, 3, 4],
+            "window_no": np.array([5, -1, 9, 0, 0, 1, 0], np.int32),
+            "train_start": [date(2015, 6, day) for day in (1, 30, 15, 30, 30, 30)] + [date(1, 1, 1)],
+            "train_end": [date(2015, 7, day) for day in (1, 30, 15, 31)] + [date(2000, 1, 31)] * 2 + [date.max],
+            "picked": [["me", "me"], ["me", "ME", None], ["me", ""], ["me"], [], None, ["qmj", "age"]],
+            "error_text": [None, None, None, "", None, None, None],
+        },
+        "return_files": {
+            "file_id": [1, 2, 3],
+            "file_name": ["a.csv"] * 3,
+            "csv_text": ["", "\n2020-01-31", "d,a,a,\n2020-01-31,-1,-1,1e400\n2020-02-29,.5,x,2\n2020-02-30,1,1,1\n"],
+        },
+        "feature_catalog": {"feature": ["me", "ME"], "grp_idx": np.array([0, 1], np.int32), "hand_weight": [np.nan, 4]},
+    }
+
+
+def _awkward_panel(random: np.random.Generator) -> pd.DataFrame:
+    """A third of the rows are copies of one. Months have 1, 29, 30 or 35 rows, and some features are degenerate."""
+    months = month_ends("2014-01-01", 80)[::2] + [date(2015, 6, 30), date(2004, 1, 31), date(2026, 1, 31)]
+    keys = [(stock, month) for number, month in enumerate(months) for stock in range((35, 30, 29, 35, 1)[number % 5])]
+    rows = pd.DataFrame(keys, columns=["id", "eom"]).assign(excntry=random.choice(["USA", "usa", "", None], len(keys)))
+    values = random.standard_t(2, (len(rows), 1 + len(FEATURES))).round(2)
+    values[:, 0] /= 100
+    spoiled = random.random(values.shape) < 0.05
+    values[spoiled] = random.choice([np.nan, np.inf, -np.inf], spoiled.sum())
+    panel = rows.join(pd.DataFrame(values, columns=[TARGET, *FEATURES]))
+    panel = panel.assign(age=0.1, qmj=np.nan, dolvol=panel["dolvol"].where(panel["eom"] > date(2016, 1, 1)))
+    hot = panel[(panel["id"] == 0) & (panel["eom"] == date(2015, 6, 30))]
+    return pd.concat([panel, *[hot] * (len(panel) // 2)], ignore_index=True)
+
+
+def _awkward_forecasts(random: np.random.Generator) -> pd.DataFrame:
+    """One model is never usable, one is constant and one is exact. One window has no benchmark, one a perfect one."""
+    spans = [month_ends("2018-01-01", 3), month_ends("2018-12-01", 3), month_ends("2019-02-01", 1)]
+    keys = [(stock, eom, number) for number, span in enumerate(spans) for eom in span for stock in range(eom.month)]
+    rows = pd.DataFrame(keys, columns=["id", "eom", "window_no"]).astype({"window_no": np.int32})
+    y, noise = random.normal(size=(2, len(rows))) / 10
+    benchmark = np.select([rows["window_no"] == 0, rows["window_no"] == 2], [np.inf, y], 0.0)
+    forecasts = {"value": noise, "trend": np.nan, "blend": y, "rating": np.sign(noise), "sparse": 0.1}
+    return rows.assign(**{TARGET: y}, y_null=benchmark, **{f"pred_{name}": pred for name, pred in forecasts.items()})
