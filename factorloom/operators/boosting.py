@@ -1,9 +1,9 @@
 """Gradient-boosted regression trees for many windows and settings at once.
 
-A walk-forward study needs hundreds of models. MLlib fits one model with a Spark job per tree level,
-which pays off on a large window and is almost all scheduling on a small one. So windows are counted
-first: large ones go to MLlib, and small ones are fitted side by side, each within a single task.
-Both give the same model table, and one pass over the rows predicts with all of it.
+A model of a whole table is fitted by MLlib, with one Spark job per tree level. A walk-forward study
+needs hundreds of models, and on small windows that would be almost all scheduling. So windows are
+counted first: large ones go to MLlib too, and small ones are dealt out to tasks and fitted side by
+side. Both give the same model table, and one pass over the rows predicts with all of it.
 """
 
 from __future__ import annotations
@@ -86,7 +86,8 @@ def fit(
     for size in cluster.collect_bounded(sizes, "tree windows").sort_by([("n_rows", "descending")]).to_pylist():
         own = [s for s in settings if all(s.get(name, size[name]) == size[name] for name in by)]
         if own and size["n_rows"]:
-            (small if size["n_rows"] <= max_task_rows else large).append((tuple(size[name] for name in by), own))
+            is_small_window = bool(by) and size["n_rows"] <= max_task_rows
+            (small if is_small_window else large).append((tuple(size[name] for name in by), own))
 
     fits = [partial(training.in_tasks, small), *(partial(training.with_mllib, *job) for job in large)]
     return reduce(DataFrame.unionByName, cluster.concurrently(spark, fits))
@@ -142,16 +143,13 @@ class _Training:
             models = {s["slot"]: boost(bins, edges, y, *size, s["max_depth"], s["min_child_weight"]) for s in own}
             return _store(window.select(by), models)
 
-        if by:
-            routes = [(*key, task) for task, (key, _) in enumerate(tasks)]
-            routed = self.rows.join(F.broadcast(cluster.local_table(spark, routes, self._keyed("task int"))), by)
-        else:
-            routed = self.rows.withColumn("task", F.explode(F.lit(list(range(len(tasks))))))
+        routes = [(*key, task) for task, (key, _) in enumerate(tasks)]
+        routed = self.rows.join(F.broadcast(cluster.local_table(spark, routes, self._keyed("task int"))), by)
         grouped = routed.repartitionById(len(tasks), "task").groupBy("task")
         return cluster.checkpoint(grouped.applyInArrow(run, self._keyed(MODEL_FIELDS)))
 
     def with_mllib(self, key: tuple, settings: list[dict]) -> DataFrame:
-        """Distributed fits of one large window.
+        """Distributed fits of one large window, or of all rows.
 
         MLlib fits later trees to twice the residual, hence half the step. It does not shrink its first tree.
         """

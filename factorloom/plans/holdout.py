@@ -97,7 +97,7 @@ def lasso_path(data: Holdout, penalties: Sequence[float] = LASSO_PENALTIES) -> D
 
 
 def fit_trees(data: Holdout, settings: Boosting = STANDARD_TREES) -> DataFrame:
-    models = boosting.fit(data.keep(data.labelled("train")), [], settings)
+    models = boosting.fit(data.labelled("train"), [], settings)
     if models.isEmpty():
         raise ValueError("The train split has no rows with a target.")
     return models
