@@ -40,6 +40,15 @@ class Schedule:
         """Whether a row's ``window_no`` is one of this schedule's."""
         return F.col("window_no").isin(self.numbers)
 
+    def spans(self, *roles: str) -> Column:
+        """The date range of the months used in ``roles``, or in either, by which a scan can skip files."""
+        months = [month for _, _, month in self._memberships(roles)]
+        return F.col("eom").between(min(months), max(months)) if months else F.lit(False)
+
+    def pick(self, assigned: DataFrame, role: str) -> DataFrame:
+        """This schedule's share of rows that a longer schedule has assigned to ``role``."""
+        return assigned.where(self.contains() & self.spans(role))
+
     def only(self, numbers: Iterable[int]) -> Schedule:
         wanted = set(numbers)
         return Schedule(tuple(fold for fold in self.folds if fold.window_no in wanted))
@@ -66,17 +75,9 @@ class Schedule:
 
         ``roles`` narrows this to ``"train"`` or ``"test"``. The rows are not shuffled.
         """
-        membership = local_table(
-            rows.sparkSession,
-            [
-                (fold.window_no, role, month)
-                for fold in self.folds
-                for role in roles or ("train", "test")
-                for month in getattr(fold, role)
-            ],
-            "window_no int, role string, eom date",
-        )
-        return rows.join(F.broadcast(membership), "eom").select("window_no", "role", rows["*"])
+        membership = local_table(rows.sparkSession, self._memberships(roles), "window_no int, role string, eom date")
+        used = rows.where(self.spans(*roles))
+        return used.join(F.broadcast(membership), "eom").select("window_no", "role", used["*"])
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """:meth:`bounds` with row counts and ``y_null``, the training mean that forecasts must beat."""
@@ -96,6 +97,14 @@ class Schedule:
         described = self.bounds(rows.sparkSession).join(sizes, "window_no", "left")
         return described.fillna(0, ["n_train_months", "n_train", "n_test"])
 
+    def _memberships(self, roles: Sequence[str]) -> list[tuple[int, str, date]]:
+        return [
+            (fold.window_no, role, month)
+            for fold in self.folds
+            for role in roles or ("train", "test")
+            for month in getattr(fold, role)
+        ]
+
 
 def month_sizes(rows: DataFrame) -> dict[date, int]:
     """The number of rows of each distinct ``eom``, in date order."""

@@ -15,6 +15,8 @@ from factorloom.functions.splits import SplitDates
 from factorloom.sources.tables import read_table
 
 DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+# The last is the version number in a stored panel that feeds have been merged into.
+NOT_FEATURES = ("id", "y", "delivery_id")
 
 
 class SchemaError(ValueError):
@@ -69,7 +71,7 @@ class Panel:
         features = tuple(
             field.name
             for field in rows.schema
-            if isinstance(field.dataType, T.NumericType) and field.name not in ("id", "y", *exclude)
+            if isinstance(field.dataType, T.NumericType) and field.name not in (*NOT_FEATURES, *exclude)
         )
         if not features:
             raise SchemaError("The panel has no numeric predictor besides its id, date and target.")

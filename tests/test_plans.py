@@ -49,6 +49,14 @@ def test_scans_read_only_what_is_needed(spark, tiny_dir, capsys):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(eom,2024-12-31\)", plan)
 
 
+def test_a_large_panel_is_preprocessed_straight_from_a_pruned_scan(spark, planted_dir, capsys, monkeypatch):
+    monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
+    with WalkForward(read_panel(spark, planted_dir)) as data:
+        plan = plan_of(data.evaluation.pick(data.test, "test"), capsys)
+    assert not re.search(r"\bExchange|InMemory|Python|Arrow", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(eom,2019-01-31\)", plan)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, capsys, monkeypatch):
     rows, side = spark.range(10**9), spark.range(10**7).where("id < 100")
     assert "BroadcastHashJoin" in plan_of(rows.join(cluster.lookup_table(side), "id"), capsys)

@@ -123,9 +123,10 @@ def test_feed_commands_chain_into_a_score_table(spark, tiny_dir, tmp_path):
     panel, feed = f"{tiny_dir}/stock_panel.parquet", f"{tiny_dir}/panel_feed.parquet"
     for line in (
         f"merge-feed --panel {panel} --feed {feed} --output {tmp_path}/store",
-        f"train --panel {tmp_path}/store/panel --features me be_me --output {tmp_path}/model",
+        f"train --panel {tmp_path}/store/panel --output {tmp_path}/model",
         f"stream scores --source {feed} --model {tmp_path}/model --output {tmp_path}/live",
     ):
         cli.main(line.split())
+    assert saved_record(tmp_path / "model" / "model")["features"] == plain.load(tiny_dir)[1]
     scored, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("live/scores", "store/rejected"))
     assert scored.where("pred IS NOT NULL").count() + rejected.count() == pd.read_parquet(feed)["delivery_id"].nunique()
