@@ -1,0 +1,4 @@
+import os
+
+# The pandas versions solve thousands of tiny problems, which BLAS threads only slow down.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -53,7 +53,7 @@ def test_a_large_panel_is_preprocessed_straight_from_a_pruned_scan(spark, plante
     monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
     with WalkForward(read_panel(spark, planted_dir)) as data:
         plan = plan_of(data.evaluation.pick(data.test, "test"), capsys)
-    assert not re.search(r"\bExchange|InMemory|Python|Arrow", plan)
+    assert not re.search(r"\bExchange|InMemoryTableScan|Python|Arrow", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(eom,2019-01-31\)", plan)
 
 

@@ -126,3 +126,11 @@ def test_tune_tree_grid(spark, planted_dir):
         expected = np.mean([sharpe(window, row.max_depth, row.min_child_weight) for window in windows])
         # Splits that tie on the training rows may differ on the test rows.
         assert (row.n_windows, row.mean_sharpe) == (len(windows), pytest.approx(expected, rel=0.03))
+
+
+def test_rolling_selection_report(spark, planted_dir):
+    report = to_pandas(boosted.rolling_selection_report(spark, planted_dir)).set_index("feature").loc[PLANTED_FEATURES]
+    windows = plain.rolling_windows(planted_dir)
+    ics = pd.DataFrame([plain.monthly_ics(w.train, w.train[w.features], 30).mean() for w in windows])
+    np.testing.assert_allclose(report[["ic_mean", "ic_std", "n_pos"]].T, [ics.mean(), ics.std(), (ics > 0).sum()])
+    assert list(report.loc[["trend", "noise_a"], "sel_freq"]) == [1, 0] and report.loc["flat", "feat_w"] == 0.01
