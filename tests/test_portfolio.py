@@ -49,7 +49,7 @@ def test_the_cap_is_found_in_one_pass_for_any_size_and_pattern_of_ties(spark):
     rows = to_spark(spark, table.rename(columns={TARGET: "y"}))
     expected = brute_force.rank_returns(table, table["pred"])
     increasing = rows.withColumn("x", F.array(F.exp("pred")))
-    for returns in (portfolio.rank_returns(rows, ["eom"]), portfolio.grid_returns(increasing, ["eom"])):
+    for returns in (portfolio.rank_returns(rows, ["eom"]), portfolio.grid_returns(increasing, ["eom"], width=1)):
         np.testing.assert_allclose(to_pandas(returns).sort_values("eom")["ret"], expected, atol=1e-13)
 
 
