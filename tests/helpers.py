@@ -92,4 +92,6 @@ def _in_canonical_order(table: pd.DataFrame, floats: list[str]) -> pd.DataFrame:
         {name: cells.astype(float) if name in floats else cells.map(as_text) for name, cells in table.items()}
     ).reset_index(drop=True)
     order = [name for name in table.columns if name not in floats] + floats
-    return table.loc[table.round(7).sort_values(order).index]
+    # Rounded values come first, so that noise cannot reorder rows; exact ones then separate near-copies.
+    keys = pd.concat([table[order].round(7), table[floats]], axis=1, ignore_index=True)
+    return table.loc[keys.sort_values(list(keys.columns)).index]
