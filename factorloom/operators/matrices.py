@@ -120,23 +120,29 @@ def group_matrices(
             yield key, others.take(rows), sliding_window_view(values, widths[rows[0]])[starts[rows]]
 
 
-def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` that reads ahead whenever handing over an output batch stalls.
+def reading_ahead(transform: Callable[[Iterable], Iterable]) -> Callable[[Iterable], Iterator]:
+    """``transform``, made to take one more input batch whenever handing over an output batch stalls.
 
     A task that is writing while its input socket is full can wait forever: some Linux kernels then
-    drop the acknowledgements it needs. Taking one more input batch off the socket frees it.
+    drop the acknowledgements it needs. Taking a batch off the socket frees it. An error met while
+    reading ahead is raised to ``transform`` in its turn, so it cannot pass for the end of the input.
     """
 
-    def run(batches: Batches) -> Batches:
+    def run(batches):
         unread, ahead, reading = iter(batches), deque(), Lock()
 
         def read_ahead() -> deque:
             with reading:
-                ahead.extend(islice(unread, 1))
+                try:
+                    ahead.extend(islice(unread, 1))
+                except BaseException as error:
+                    ahead.append(error)
             return ahead
 
-        def inputs() -> Batches:
+        def inputs() -> Iterator:
             while ahead or read_ahead():
+                if isinstance(ahead[0], BaseException):
+                    raise ahead[0]
                 yield ahead.popleft()
 
         def watch(sent: Event) -> None:
@@ -153,22 +159,34 @@ def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schem
             finally:
                 sent.set()
 
-    return frame.mapInArrow(run, schema)
+    return run
 
 
-def map_groups(
-    frame: DataFrame, by: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType
-) -> DataFrame:
-    """``groupBy(by).applyInArrow`` through :func:`map_batches`. The caller must know that groups are small."""
+def map_batches(frame: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` through :func:`reading_ahead`."""
+    return frame.mapInArrow(reading_ahead(transform), schema)
+
 
-    def pieces(batches: Batches) -> Iterator[tuple[tuple, pa.Table]]:
+def sorted_groups(batches: Batches, by: Sequence[str]) -> Iterator[Iterator[pa.Table]]:
+    """For each key of a task's input, which is sorted by ``by``: its rows, one batch's worth at a time."""
+
+    def pieces() -> Iterator[tuple[tuple, pa.Table]]:
         for table in map(pa.table, batches):
             for key, rows in sorted(row_groups(table, by), key=lambda group: group[1][0]):
                 yield key, table.slice(rows[0], len(rows))
 
+    for _, group in groupby(pieces(), key=lambda piece: piece[0]):
+        yield (table for _, table in group)
+
+
+def map_groups(
+    frame: DataFrame, by: Sequence[str], transform: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """``groupBy(by).applyInArrow`` through :func:`map_batches`. The caller must know that groups are small."""
+
     def run(batches: Batches) -> Batches:
-        for _, group in groupby(pieces(batches), key=lambda piece: piece[0]):
-            yield from transform(pa.concat_tables(table for _, table in group)).to_batches(OUTPUT_BATCH_ROWS)
+        for group in sorted_groups(batches, by):
+            yield from transform(pa.concat_tables(group)).to_batches(OUTPUT_BATCH_ROWS)
 
     return map_batches(frame.repartition(*by).sortWithinPartitions(*by), run, schema)
 
