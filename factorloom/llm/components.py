@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         passes.append(merged)
         links = relabel(relabel(links, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
-        links = cluster.checkpoint(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = cluster.checkpoint(links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
     components = passes.pop()
     for earlier in reversed(passes):
         components = relabel(earlier, "component", components)

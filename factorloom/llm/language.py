@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.llm.documents import annotate, text_or_empty, text_slices
-from factorloom.llm.words import LETTERS_OR_NON_ASCII, Words, ranges, running_bounds, runs, utf8_bytes
+from factorloom.llm.words import LETTERS_OR_NON_ASCII, Words, ranges, runs, utf8_bytes
 from factorloom.operators.matrices import Batches, map_batches
 
 UNDETERMINED = "und"
@@ -42,7 +42,7 @@ def fit_profiles(labelled: DataFrame, max_n: int = 4, length: int = 1000) -> Lan
     All texts with a language are counted, repeats included. Equally frequent n-grams rank in code
     point order. Counts are summed in the tasks first and shuffled by language and n-gram.
     """
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    texts = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text")).dropna()
     counts = map_batches(texts, partial(_count_by_language, max_n), "lang string, ngram string, n bigint")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
     ranked = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n")).withColumn("place", place)
@@ -87,7 +87,10 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, document_leng
 
 
 def _ngrams_of(tokens: pa.Array, max_n: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted distinct n-grams of the letters in ``tokens``; token ``i`` has ``numbers[bounds[i]:bounds[i + 1]]``."""
+    """The sorted distinct n-grams of the letters in ``tokens``, then ``numbers`` and ``bounds``.
+
+    Token ``i`` has the n-grams ``numbers[bounds[i]:bounds[i + 1]]``.
+    """
     data, token_bounds = utf8_bytes(pc.binary_join_element_wise(" ", pc.utf8_lower(tokens), " ", ""))
     token_bounds = np.searchsorted(np.flatnonzero((data & 0xC0) != 0x80), token_bounds)
     characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<U1")
@@ -114,7 +117,9 @@ def _ngrams_of(tokens: pa.Array, max_n: int) -> tuple[pa.Array, np.ndarray, np.n
     return ngrams.take(order), np.argsort(order)[numbers.ravel()[used]], np.searchsorted(used, token_bounds * max_n)
 
 
-def _count_ngrams(texts: pa.Array, groups: np.ndarray, max_n: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _count_ngrams(
+    texts: pa.Array, groups: np.ndarray, max_n: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted n-grams of ``texts``, then each group, n-gram number and count, ordered by the first two.
 
     N-grams are cut once per distinct token, not once per occurrence.

@@ -35,7 +35,7 @@ SENTENCES = {
     "mit_as_is": r"the software is provided as is without warranty of any kind",
     "mit_liability": r"in no event shall the authors or copyright holders be liable for any claim",
     "mit_name": rf"{_NAMES}mit\b",
-    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee",
+    "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any purpose",
     "isc_as_is": r"the software is provided as is and the authors? disclaims? all warranties",
     "isc_name": rf"{_NAMES}isc\b",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",

@@ -13,8 +13,6 @@ their own, and sets of texts that the triangle inequality keeps apart.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,8 +21,8 @@ from pyspark.sql import functions as F
 from factorloom import cluster
 from factorloom.llm.components import connected_components, relabel
 from factorloom.llm.documents import annotate, row_key, slices, text_or_empty, unused_name
-from factorloom.llm.order_minhash import TOLERANCE, OrderMinHash, word_codes
-from factorloom.operators.matrices import OUTPUT_BATCH_ROWS, Batches, map_batches, sorted_groups, to_vectors
+from factorloom.llm.order_minhash import TOLERANCE, OrderMinHash, with_sketches, word_codes
+from factorloom.operators.matrices import OUTPUT_BATCH_ROWS, Batches, map_batches, sorted_groups
 
 TILE_WORDS = 400_000
 WORDS_PER_MEMBER = 1_000
@@ -65,9 +63,8 @@ def _first_key() -> Column:
 
 def _classified_rows(docs: DataFrame, method: OrderMinHash, tile_words: int) -> DataFrame:
     """The ``key`` of every row and the ``component`` of its text."""
-    sketched = annotate(docs.select("doc_id", "text"), partial(_sketch, method), "n_words int, buckets array<bigint>")
     rows = cluster.checkpoint(
-        sketched.select(
+        with_sketches(docs.select("doc_id", "text"), method).select(
             F.monotonically_increasing_id().alias("node"),
             row_key().alias("key"),
             F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
@@ -105,11 +102,6 @@ def _classified_rows(docs: DataFrame, method: OrderMinHash, tile_words: int) ->
     return cluster.checkpoint(rows.select("key", "digest").join(labels, "digest").select("key", "component"))
 
 
-def _sketch(method: OrderMinHash, texts: pa.Array) -> dict:
-    codes = word_codes(texts)
-    return {"n_words": [len(words) for words in codes], "buckets": to_vectors(method.buckets(codes))}
-
-
 def _tiles_needed(tile_words: int) -> Column:
     return F.ceil(F.sum(F.col("n_words") + WORDS_PER_MEMBER) / tile_words).alias("n_tiles")
 

@@ -8,9 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from factorloom.llm.alignment import within_edit_distance
+from factorloom.llm.documents import annotate
 from factorloom.llm.words import ALPHANUMERIC, MULTIPLIER, Words, scramble, window_hashes
+from factorloom.operators.matrices import to_vectors
 
 MAX_RANKED_CELLS = 1 << 20
 TOLERANCE = 1e-9
@@ -98,6 +101,16 @@ class OrderMinHash:
         return within_edit_distance(left, right, limit)
 
 
+def with_sketches(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+    """Add ``n_words`` and ``buckets``, the hashes of the text's sketches."""
+
+    def sketch(texts: pa.Array) -> dict:
+        codes = word_codes(texts)
+        return {"n_words": [len(words) for words in codes], "buckets": to_vectors(method.buckets(codes))}
+
+    return annotate(docs, sketch, "n_words int, buckets array<bigint>")
+
+
 def _shared_bits(shingles: Sequence[np.ndarray]) -> np.ndarray:
     """Per text, a bit set over the shingles that at least two of the texts have."""
     numbers = pa.array(np.concatenate(shingles)).dictionary_encode().indices.to_numpy()

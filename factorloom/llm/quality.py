@@ -73,7 +73,8 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, min_score: float = MI
         return _rule_counts(texts) | {"score": sums / np.maximum(counts, 1)}
 
     measured = annotate(docs, measure, f"{RULE_FIELDS}, score double")
-    return measured.withColumns({"base_failed": _fails_rules(), "kept": ~_fails_rules() & (F.col("score") >= min_score)})
+    failed = _fails_rules()
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("score") >= min_score)})
 
 
 def _fails_rules() -> Column:

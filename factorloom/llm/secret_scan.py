@@ -138,7 +138,8 @@ def _running_totals(steps: Column) -> Column:
         F.array(F.lit(0)),
         lambda totals, number: F.array_append(totals, F.element_at(totals, -1) + block(number, SCAN_BLOCK)),
     )
-    return _let(
-        before_block,
-        lambda before: F.transform(steps, lambda _, at: before[block_of(at)] + block(block_of(at), at % SCAN_BLOCK + 1)),
-    )
+
+    def all_totals(before: Column) -> Column:
+        return F.transform(steps, lambda _, at: before[block_of(at)] + block(block_of(at), at % SCAN_BLOCK + 1))
+
+    return _let(before_block, all_totals)

@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from factorloom import cluster
 from factorloom.llm.block_max import BlockMaxIndex
 from factorloom.llm.documents import annotate, text_or_empty, text_slices
+from factorloom.llm.order_minhash import OrderMinHash, with_sketches
 from factorloom.llm.words import ALPHANUMERIC, Words, nest, ranges, running_bounds
 from factorloom.operators.matrices import Batches, flat_values, map_batches
 
 N_FOLDS = 4
+LOOK_ALIKE = OrderMinHash(minima=2, sketches=12)
 MIN_DISTANCE = 0.05
 VOTE_LEVELS = 1000
 EVIDENCE = "array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
@@ -112,8 +114,8 @@ class Examples:
             np.frombuffer(b"".join(weights for _, weights in entries)),
             len(term_weights),
         )
-        sizes = np.bincount(numbers)
-        return cls(term_weights, vars(index), doc_ids, sizes, np.bincount(numbers, labelled["toxic"].to_numpy()) / sizes)
+        sizes, n_toxic = np.bincount(numbers), np.bincount(numbers, labelled["toxic"].to_numpy())
+        return cls(term_weights, vars(index), doc_ids, sizes, n_toxic / sizes)
 
     def poll(self, counts: TermCounts, k: int) -> list[tuple[float, np.ndarray, np.ndarray]]:
         """Per text: the toxic share of its ``k`` nearest examples' votes, their entries and their cosines."""
@@ -135,11 +137,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     Document frequencies are counted over all ``docs``. Null labels, and those of absent documents, are
     ignored. An id counts once: as toxic if any of its labels says so, and with the least of its
-    texts. Without examples of both classes, the model gives all texts the smoothed toxic share.
+    texts. So does a group of copies. Without examples of both classes, the model gives all texts the
+    smoothed toxic share.
     """
     context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    examples = cluster.checkpoint(_sample_examples(texts, labels, settings.max_examples))
+    examples = _without_look_alikes(cluster.checkpoint(_sample_examples(texts, labels, settings.max_examples)))
     markers, is_marker = _choose_markers(examples, settings)
     idf = _inverse_document_frequencies(texts, markers)
     term_weights = [idf * np.append(settings.other_weight, chosen) for chosen in is_marker]
@@ -214,6 +217,19 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     return examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)))
 
 
+def _without_look_alikes(examples: DataFrame) -> DataFrame:
+    """Drop the examples that share a sketch with an earlier one of their class.
+
+    Otherwise every word of a much-copied toxic text would pass for a marker, and copies in other
+    folds would make the votes look more certain than they are.
+    """
+    sketched = with_sketches(examples, LOOK_ALIKE)
+    entries = sketched.select("doc_id", "toxic", F.explode("buckets").alias("bucket"))
+    firsts = entries.groupBy("toxic", "bucket").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == LOOK_ALIKE.sketches)
+    return examples.join(cluster.lookup_table(originals), "doc_id", "left_semi")
+
+
 def _choose_markers(examples: DataFrame, settings: ToxicitySettings) -> tuple[list[str], list[np.ndarray]]:
     """Candidate words, and which of them are markers without each fold and, last, with all folds."""
     cells = [(fold, toxic) for fold in range(N_FOLDS) for toxic in (0, 1)]
@@ -242,7 +258,8 @@ def _count_holders(names: list[str], batches: Batches) -> Batches:
     for rows in text_slices(batches):
         words = _words(rows["text"])
         encoded = words.flat.dictionary_encode()
-        numbers, holders = np.divmod(np.unique(encoded.indices.to_numpy() * np.int64(len(rows)) + words.rows()), len(rows))
+        pairs = pc.unique(encoded.indices.to_numpy() * np.int64(len(rows)) + words.rows())
+        numbers, holders = np.divmod(pairs.to_numpy(), len(rows))
         cells = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy()
         counts = np.bincount(numbers * len(names) + cells[holders], minlength=len(encoded.dictionary) * len(names))
         yield pa.record_batch([encoded.dictionary, *counts.reshape(-1, len(names)).T], ["word", *names])
@@ -252,8 +269,7 @@ def _association(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Co
     """Dunning's statistic for a word that ``toxic`` of ``n_toxic`` examples have; 0 unless it leans toxic."""
 
     def log_likelihood(having: Column, total: int) -> Column:
-        terms = (F.when(count > 0, count * F.log(count / max(total, 1))).otherwise(0.0) for count in (having, total - having))
-        return sum(terms)
+        return sum(F.when(n > 0, n * F.log(n / max(total, 1))).otherwise(0.0) for n in (having, total - having))
 
     apart = log_likelihood(clean, n_clean) + log_likelihood(toxic, n_toxic)
     statistic = 2 * (apart - log_likelihood(clean + toxic, n_clean + n_toxic))

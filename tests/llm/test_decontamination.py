@@ -37,8 +37,9 @@ def brute_force(text, items):
 def test_matches_brute_force_with_one_automaton_or_several(spark, max_automaton_bytes):
     rng = random.Random(5)
     long_items = [prose(rng, 30) for _ in range(3)]
-    items = [*zip((9, 10, 10), map(" ".join, long_items)), (2, "Éa, b!"), (3, "b"), (None, "no id"), (4, "?"), (5, None)]
-    texts = [prose(rng, rng.randrange(500)) + edited(rng, rng.choice(long_items), 1) + long_items[0][:13] for _ in range(12)]
+    items = [*zip((9, 10, 10), map(" ".join, long_items)), (2, "Éa, b!"), (3, "b")]
+    items += [(None, "no id"), (4, "?"), (5, None)]
+    texts = [prose(rng, rng.randrange(500)) + edited(rng, item, 1) + long_items[0][:13] for item in long_items * 4]
     texts = [rng.choice([" ", ", ", "\n"]).join(words).upper() for words in texts]
     texts += [None, "", "?", "Éa b b", "éa bb", "No ID", "b " + "x " * 19, "b " + "x " * 20, "Éa", "b"]
 

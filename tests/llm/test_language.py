@@ -11,7 +11,7 @@ def profile(text, length):
     words = "".join(letter if letter.isalpha() else " " for letter in (text or "").lower()).split()
     counts = Counter(f" {word} "[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) + 3 - n))
     del counts[" "]
-    return {ngram: rank for rank, ngram in enumerate(sorted(counts, key=lambda ngram: (-counts[ngram], ngram))[:length])}
+    return dict(zip(sorted(counts, key=lambda ngram: (-counts[ngram], ngram)), range(length)))
 
 
 def test_matches_the_out_of_place_distance_worked_out_directly(spark):

@@ -74,8 +74,8 @@ def test_sketches_agree_for_edits_but_not_for_reordering():
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 200)] + [(300, 300)]
     members = defaultdict(set)
-    for node, component in connected_components(spark.createDataFrame(links, "a long, b long")).select("node", "component").collect():
-        members[component].add(node)
+    for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
+        members[row.component].add(row.node)
     assert sorted(members.values(), key=min) == [set(range(41)), set(range(100, 200))]
 
 

@@ -28,7 +28,8 @@ def rule_counts(text):
 
 
 def test_rule_counts_on_odd_texts(spark):
-    texts = [None, "", " \n \n", "a\nb\na\na \n\n\na", "x " * 6, "x " * 5, "é😀 <b>&\x1c|", "1 2 3 4 5 " * 2, "1 2 3 4 5"]
+    texts = [None, "", " \n \n", "a\nb\na\na \n\n\na", "x " * 6, "x " * 5, "é😀\xa0<b>&\x1c|"]
+    texts += ["1 2 3 4 5 " * 2, "1 2 3 4 5"]
     docs = documents(spark, texts, partitions=1)
     for row, text in zip(rows_of(judge_quality(docs, fit_log_ratios(docs, docs.limit(0)))), texts):
         assert rule_counts(text).items() <= row.items() and row["score"] == 0
@@ -39,7 +40,8 @@ def test_score_is_the_mean_log_ratio_of_unigrams_and_bigrams(spark):
         tokens = re.findall(r"\w+|[^\w\s]+", text)
         return tokens + list(zip(tokens, tokens[1:]))
 
-    texts = ["the cat sat, and the dog sat by the red door"] * 30 + ["buy$$$ now$$$ a b c d e f g the"] * 20 + ["the end"]
+    texts = ["the cat sat, and the dog sat by the red door"] * 30 + ["buy$$$ now$$$ a b c d e f g the"] * 20
+    texts.append("the end")
     raw, trusted = Counter(sum(map(ngrams, texts), [])), Counter(sum(map(ngrams, texts[:20]), []))
     share = trusted.total() / raw.total()
     ratios = {ngram: log((trusted[ngram] + PRIOR_COUNT) / (n * share + PRIOR_COUNT)) for ngram, n in raw.items()}

@@ -13,8 +13,10 @@ from factorloom.llm.secret_scan import RULES, SecretRule, find_secrets, redact_s
 from factorloom.llm.trigram_index import ANY_TEXT, trigram_query
 from tests.llm.corpora import documents, rows_of, stored
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PATTERNS = [rule.pattern for rule in RULES[:9]] + [r"a[^b]cd(e|fg*)h{2,5}i?j", r"(ab|c){2}d|xyz"]
 PLAIN_BASE_RULES = (
-    SecretRule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretRule("assign", ASSIGNMENT, 2, 12),
     SecretRule("access", "AKIA[A-Z0-9]+", 0, 18),
     SecretRule("hex", "[0-9a-f]+", 0, 16),
 )
@@ -31,7 +33,7 @@ SAMPLES = [
     "eyJxxxxxxxx.eyJyyyyyyyy.zzzzzzzz",
     "ftp://user:madeup@example.com",
     "-----BEGIN RSA PRIVATE KEY-----\nTUFERSBVUA==\n-----END RSA PRIVATE KEY-----",
-    "toKen=kelvin_sign_is_no_k",
+    "to\u212aen=kelvin_sign_is_no_k",
 ]
 
 
@@ -66,7 +68,7 @@ def test_queries_hold_the_mandatory_trigrams(pattern, query):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.data(), st.sampled_from([rule.pattern for rule in RULES[:9]] + [r"a[^b]cd(e|fg*)h{2,5}i?j", r"(ab|c){2}d|xyz"]))
+@given(st.data(), st.sampled_from(PATTERNS))
 def test_no_match_escapes_its_query(data, pattern):
     assert satisfies(data.draw(st.from_regex(re.compile(pattern, re.ASCII), fullmatch=True)), trigram_query(pattern))
 

@@ -38,8 +38,8 @@ def brute_force(ids, texts, window):
 )
 def test_matching_statistics_are_the_longest_matches_with_smaller_owners(sequences, cap):
     def longest(owner, rest):
-        earlier = [bytes(other) for rank, other in sequences if rank < owner]
-        return max((n for n in range(1, min(cap, len(rest)) + 1) if any(bytes(rest[:n]) in e for e in earlier)), default=0)
+        earlier = b"\0".join(bytes(other) for rank, other in sequences if rank < owner)
+        return max(n for n in range(min(cap, len(rest)) + 1) if bytes(rest[:n]) in earlier)
 
     shard = (
         np.concatenate([symbols for _, symbols in sequences]),
@@ -60,7 +60,7 @@ def test_matches_brute_force_on_every_route(spark, window, sharding):
     texts = [prose(rng, rng.randrange(30)) + passage[rng.randrange(20) :] + prose(rng, 9) for _ in range(40)]
     texts += [edited(rng, original, rng.randrange(12)) for _ in range(10)]
     texts += [prose(rng, 200, vocabulary=2) for _ in range(8)] + [["é"] * n for n in (12, 13, 400, 13)]
-    texts = [rng.choice([" ", "\n", " \t\r"]).join(words) for words in texts] + [None, "", " \n", "a b \x1c c"]
+    texts = [rng.choice([" ", "\n", " \t\r"]).join(words) for words in texts] + [None, "", " \n", "a\xa0b \x1c c"]
     ids = [rng.choice([None, -5, *range(50)]) for _ in texts]
     ids, texts = ids + ids[:5], texts + texts[:5]
 

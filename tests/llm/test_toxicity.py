@@ -8,7 +8,7 @@ import pytest
 from factorloom.llm import queries
 from factorloom.llm.block_max import DECIMALS, BlockMaxIndex
 from factorloom.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
-from tests.llm.corpora import documents, prose, rows_of, stored
+from tests.llm.corpora import documents, edited, prose, rows_of, stored
 
 LABELS = "doc_id long, toxic int"
 INSULTS = ["blarg", "snerk", "grümp", "zonk", "fribble"]
@@ -17,7 +17,8 @@ INSULTS = ["blarg", "snerk", "grümp", "zonk", "fribble"]
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(7)
-    return [" ".join(prose(rng, rng.randrange(20, 300), 500) + rng.choices(INSULTS, k=3 * (n % 5 == 0))) for n in range(600)]
+    n_insults = [3, 0, 0, 0, 0] * 120
+    return [" ".join(prose(rng, rng.randrange(20, 300), 500) + rng.choices(INSULTS, k=n)) for n in n_insults]
 
 
 @pytest.mark.parametrize("k", [1, 4, 5000])
@@ -48,6 +49,13 @@ def test_unseen_texts_get_calibrated_scores_and_evidence(spark, texts):
     assert all(n["doc_id"] < 400 and n["doc_id"] % 5 == 0 and n["toxic_share"] == 1 for n in toxic["neighbours"])
 
 
+def test_copies_of_one_toxic_text_do_not_make_its_other_words_markers(spark, texts):
+    rng = random.Random(11)
+    copies = [" ".join(edited(rng, max(texts[::5], key=len).split(), 2)) for _ in range(100)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0 or n >= 600)) for n in range(700)], LABELS)
+    assert sorted(fit_toxicity(documents(spark, texts + copies), labels).markers) == sorted(INSULTS)
+
+
 def test_the_examples_are_bounded_and_one_class_gives_a_flat_score(spark, texts):
     docs, labels = documents(spark, texts), spark.createDataFrame([(n, 0) for n in range(600)], LABELS)
     model = fit_toxicity(docs, labels, ToxicitySettings(max_examples=48))
