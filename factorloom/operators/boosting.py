@@ -1,39 +1,48 @@
-"""Gradient-boosted regression trees for many windows and settings at once.
+"""Gradient-boosted regression trees (Friedman, 2001) for many windows and settings at once.
 
-A model of a whole table is fitted by MLlib, with one Spark job per tree level. A walk-forward study
-needs hundreds of models, and on small windows that would be almost all scheduling. So windows are
-counted first: large ones go to MLlib too, and small ones are dealt out to tasks and fitted side by
-side. Both give the same model table, and one pass over the rows predicts with all of it.
+Rows are binned once and dealt out to tasks, so that no task has all rows of a key. Each tree level
+is then one Spark job for all keys and settings together: tasks sum residuals per node, feature and
+bin, and the merged histograms decide the splits. Sums are exact integers and bin edges are order
+statistics, so a model depends neither on the order of the rows nor on their partitioning.
+
+The loop keeps NumPy blocks in an RDD, because it runs hundreds of short jobs on the same rows and
+would otherwise plan a query and convert every row for each of them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import product
+from operator import add
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.functions.numeric import ratio_or_zero
 from factorloom.operators import matrices
-from factorloom.operators.matrices import VectorMap
-from factorloom.operators.trees import MAX_BINS, Ensemble, boost, quantile_bins
+from factorloom.operators.matrices import VectorMap, unchanged
+from factorloom.operators.quantiles import order_statistics
+from factorloom.operators.trees import MAX_BINS, Block, Growth, Nodes
 
-MAX_TASK_ROWS = 500_000
-MAX_DEPTH = 10
-TASKS_PER_CORE = 3
 MODEL_FIELDS = (
-    "slot int, base double, feature array<int>, threshold array<double>, leaf array<double>, gain array<double>"
+    "slot int, depth int, roots array<bigint>, feature array<int>, threshold array<double>, left array<bigint>, "
+    "value array<double>, gain array<double>"
 )
+MIN_TASKS_PER_KEY = 2
+ROWS_PER_TASK = 250_000
+TREES_PER_CHECKPOINT = 20
+MAX_HISTOGRAM_BYTES = 256 << 20
+RESIDUAL_BITS = 44
+# A split must lower the squared error by this share of its largest possible value to be more than rounding.
+MIN_GAIN_SHARE = 1e-16
 
 
 @dataclass(frozen=True)
@@ -46,9 +55,9 @@ class Boosting:
     min_child_weights: tuple[float, ...] = (1.0, 3.0, 5.0)
 
     def __post_init__(self) -> None:
-        depths_fit = self.max_depths and all(1 <= depth <= MAX_DEPTH for depth in self.max_depths)
-        if self.n_trees < 1 or not 0 < self.learning_rate <= 1 or not depths_fit or not self.min_child_weights:
-            raise ValueError(f"Boosting needs trees, a rate in (0, 1] and depths from 1 to {MAX_DEPTH}: {self}.")
+        has_shapes = min(self.max_depths, default=0) >= 1 and self.min_child_weights
+        if self.n_trees < 1 or not 0 < self.learning_rate <= 1 or not has_shapes:
+            raise ValueError(f"Boosting needs trees, a rate in (0, 1], positive depths and leaf sizes: {self}.")
 
     @property
     def shapes(self) -> list[tuple[int, float]]:
@@ -60,8 +69,38 @@ class Boosting:
         return cluster.local_table(spark, rows, "slot int, max_depth int, min_child_weight double")
 
 
-def unchanged(_: tuple, x: np.ndarray) -> np.ndarray:
-    return x
+@dataclass(frozen=True)
+class _Problem:
+    """What is fitted for one key. ``edges`` has each feature's upper bin edges, ending in infinity."""
+
+    key: tuple
+    n_rows: int
+    largest_target: float
+    edges: np.ndarray
+    settings: list[dict]
+    feature_weights: np.ndarray
+
+    @property
+    def unit(self) -> float:
+        """The residual that counts as 1: a power of two, as small as leaves room to sum all rows in 64 bits."""
+        return math.ldexp(1, math.frexp(self.largest_target)[1] - min(RESIDUAL_BITS, 60 - self.n_rows.bit_length()))
+
+    @property
+    def n_tasks(self) -> int:
+        return max(math.ceil(self.n_rows / ROWS_PER_TASK), MIN_TASKS_PER_KEY)
+
+    @property
+    def histogram_bytes(self) -> int:
+        """A bound on the histograms of one level."""
+        return 16 * self.edges.size * sum(min(2 ** (own["max_depth"] - 1), self.n_rows) for own in self.settings)
+
+    def new_trees(self, may_split: bool) -> Growth:
+        return Growth(
+            max_depths=np.array([own["max_depth"] * may_split for own in self.settings]),
+            min_leaves=np.array([own["min_child_weight"] for own in self.settings]),
+            feature_weights=self.feature_weights,
+            min_gain=MIN_GAIN_SHARE * self.n_rows * (self.largest_target / self.unit) ** 2,
+        )
 
 
 def fit(
@@ -70,27 +109,21 @@ def fit(
     boosting: Boosting,
     inputs: VectorMap = unchanged,
     grid: DataFrame | None = None,
-    sizes: DataFrame | None = None,
-    max_task_rows: int = MAX_TASK_ROWS,
+    split_weights: DataFrame | None = None,
 ) -> DataFrame:
     """Fit ``y`` on ``inputs(key, x)`` of complete vectors: one model per key and setting (``slot``).
 
-    ``grid`` replaces the settings of ``boosting``; if it has some of the key columns, each key gets
-    only the settings that match it. ``sizes`` lists the keys to fit with their ``n_rows``, if known.
+    A key without inputs gets no model. ``grid`` replaces the settings of ``boosting``; if it has some
+    of the key columns, each key gets only the settings that match it. ``split_weights`` gives a
+    ``weight`` per key and input (``pos``), 1 by default, that multiplies its gain when splits are compared.
     """
-    spark, training = rows.sparkSession, _Training(rows.select(*by, "y", "x"), list(by), inputs, boosting)
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("n_rows")) if sizes is None else sizes
-    settings = cluster.collect_bounded(boosting.grid(spark) if grid is None else grid, "tree settings").to_pylist()
-
-    small, large = [], []
-    for size in cluster.collect_bounded(sizes, "tree windows").sort_by([("n_rows", "descending")]).to_pylist():
-        own = [s for s in settings if all(s.get(name, size[name]) == size[name] for name in by)]
-        if own and size["n_rows"]:
-            is_small_window = bool(by) and size["n_rows"] <= max_task_rows
-            (small if is_small_window else large).append((tuple(size[name] for name in by), own))
-
-    fits = [partial(training.in_tasks, small), *(partial(training.with_mllib, *job) for job in large)]
-    return reduce(DataFrame.unionByName, cluster.concurrently(spark, fits))
+    rows = rows.select(*by, "y", "x")
+    grid = boosting.grid(rows.sparkSession) if grid is None else grid
+    models = []
+    for problems in _fitting_in_memory(_problems(rows, by, inputs, grid, split_weights)):
+        ensembles = _boost(_binned_blocks(rows, by, inputs, problems), problems, boosting)
+        models += [model for own in zip(problems, ensembles) for model in _models(*own, boosting.learning_rate)]
+    return cluster.local_table(rows.sparkSession, models, matrices.keyed_schema(rows, by, MODEL_FIELDS).toDDL())
 
 
 def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = (), inputs: VectorMap = unchanged) -> DataFrame:
@@ -101,9 +134,13 @@ def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = (), inputs:
 
     stored = matrices.broadcast_groups(models, by, in_order, "tree models")
 
+    def total(model: Any, x: np.ndarray) -> np.ndarray:
+        nodes = Nodes(model.feature, model.threshold, model.left, model.depth)
+        return sum(model.value.take(nodes.descend(root, x)[0]) for root in model.roots[:, None])
+
     def forecast(key: tuple, x: np.ndarray) -> np.ndarray:
         x = np.ascontiguousarray(inputs(key, x))
-        return np.column_stack([x[:, :0], *(_load(model).predict(x) for model in stored.value.get(key, ()))])
+        return np.column_stack([x[:, :0], *(total(model, x) for model in stored.value.get(key, ()))])
 
     return matrices.map_vectors(rows, by, forecast)
 
@@ -115,100 +152,158 @@ def importances(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return gains.select(*by, "slot", "pos", ratio_or_zero(F.col("gain"), F.col("total")).alias("importance"))
 
 
-@dataclass(frozen=True)
-class _Training:
-    """The two ways to fit. Both pick their windows before ``inputs`` is applied to any row."""
-
-    rows: DataFrame
-    by: list[str]
-    inputs: VectorMap
-    boosting: Boosting
-
-    def in_tasks(self, jobs: list[tuple[tuple, list[dict]]]) -> DataFrame:
-        """One task per key, or per share of its settings when there are too few keys to fill the cores."""
-        spark, by, inputs = self.rows.sparkSession, self.by, self.inputs
-        size = self.boosting.n_trees, self.boosting.learning_rate
-        if not jobs:
-            return cluster.local_table(spark, [], self._keyed(MODEL_FIELDS))
-        shares = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / len(jobs))
-        tasks = [(key, own[share::shares]) for key, own in jobs for share in range(min(shares, len(own)))]
-
-        def run(window: pa.Table) -> pa.Table:
-            key, own = tasks[window["task"][0].as_py()]
-            bins, edges = quantile_bins(inputs(key, matrices.to_matrix(window["x"])))
-            y = window["y"].to_numpy()
-            # A fixed row order makes the sums, and so the trees, the same in every run.
-            order = np.lexsort((*bins.T, y))
-            bins, y = bins[order], y[order]
-            models = {s["slot"]: boost(bins, edges, y, *size, s["max_depth"], s["min_child_weight"]) for s in own}
-            return _store(window.select(by), models)
-
-        routes = [(*key, task) for task, (key, _) in enumerate(tasks)]
-        routed = self.rows.join(F.broadcast(cluster.local_table(spark, routes, self._keyed("task int"))), by)
-        grouped = routed.repartitionById(len(tasks), "task").groupBy("task")
-        return cluster.checkpoint(grouped.applyInArrow(run, self._keyed(MODEL_FIELDS)))
-
-    def with_mllib(self, key: tuple, settings: list[dict]) -> DataFrame:
-        """Distributed fits of one large window, or of all rows.
-
-        MLlib fits later trees to twice the residual, hence half the step. It does not shrink its first tree.
-        """
-        spark, window, models = self.rows.sparkSession, self.rows, {}
-        for name, value in zip(self.by, key):
-            window = window.where(F.col(name) == value)
-        window = matrices.map_vectors(window, self.by, self.inputs)
-        with cluster.cached(window.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))) as data:
-            for setting in settings:
-                estimator = GBTRegressor(
-                    maxIter=self.boosting.n_trees,
-                    stepSize=self.boosting.learning_rate / 2,
-                    maxDepth=setting["max_depth"],
-                    minInstancesPerNode=max(math.ceil(setting["min_child_weight"]), 1),
-                    maxBins=MAX_BINS,
-                    seed=0,
+def _problems(
+    rows: DataFrame, by: Sequence[str], inputs: VectorMap, grid: DataFrame, split_weights: DataFrame | None
+) -> Iterator[_Problem]:
+    def listed(frame: DataFrame, what: str) -> Iterator[tuple[tuple, dict]]:
+        return ((tuple(row[name] for name in by), row) for row in cluster.collect_bounded(frame, what).to_pylist())
+
+    targets = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.max(F.abs("y")).alias("largest"))
+    edges, sizes = cluster.concurrently(
+        rows.sparkSession, [partial(_bin_edges, rows, by, inputs), lambda: dict(listed(targets, "tree windows"))]
+    )
+    settings = cluster.collect_bounded(grid, "tree settings").to_pylist()
+    weighted = () if split_weights is None else listed(split_weights, "split weights")
+    weights = {(key, row["pos"]): row["weight"] for key, row in weighted}
+    for key, own_edges in edges.items():
+        own = [s for s in settings if all(s.get(name, value) == value for name, value in zip(by, key))]
+        if own:
+            own_weights = np.array([weights.get((key, pos), 1.0) for pos in range(len(own_edges))])
+            yield _Problem(key, sizes[key]["n_rows"], sizes[key]["largest"], own_edges, own, own_weights)
+
+
+def _bin_edges(rows: DataFrame, by: Sequence[str], inputs: VectorMap) -> dict[tuple, np.ndarray]:
+    """Per key, a line for each input: its minimum and evenly spaced order statistics, then infinity."""
+    ranks = {f"edge_{number}": f"{number} * n_values div {MAX_BINS - 1}" for number in range(MAX_BINS - 1)}
+    found = order_statistics(rows, by, ranks, max_listed=MAX_BINS, inputs=inputs, slack=0.5 / MAX_BINS).sort_index()
+    lines: dict[tuple, list] = {}
+    for (*key, _), line in zip(found.index.to_frame().itertuples(index=False), found[list(ranks)].to_numpy()):
+        lines.setdefault(tuple(key), []).append(np.append(line, np.inf))
+    return {key: np.array(own) for key, own in lines.items()}
+
+
+def _fitting_in_memory(problems: Iterable[_Problem]) -> Iterator[list[_Problem]]:
+    """All keys at once, unless trees are so deep that their histograms have to take turns."""
+    together, size = [], 0
+    for problem in problems:
+        if together and size + problem.histogram_bytes > MAX_HISTOGRAM_BYTES:
+            yield together
+            together, size = [], 0
+        together.append(problem)
+        size += problem.histogram_bytes
+    if together:
+        yield together
+
+
+def _binned_blocks(rows: DataFrame, by: Sequence[str], inputs: VectorMap, problems: Sequence[_Problem]) -> RDD:
+    """The fields of each :class:`Block`. Rows take turns among their key's tasks, whatever their values."""
+    context = rows.sparkSession.sparkContext
+    first_shares = np.cumsum([0, *(problem.n_tasks for problem in problems)])
+    n_rows = sum(problem.n_rows for problem in problems)
+    n_busy = min(int(first_shares[-1]), context.defaultParallelism)
+    n_partitions = max(math.ceil(n_rows / ROWS_PER_TASK), n_busy, MIN_TASKS_PER_KEY)
+    known = context.broadcast({own.key: (number, own.edges, own.unit) for number, own in enumerate(problems)})
+    n_settings = [len(problem.settings) for problem in problems]
+
+    def deal(batches: matrices.Batches) -> matrices.Batches:
+        for key, others, x in matrices.group_matrices(batches, by):
+            if key in known.value:
+                number, edges, unit = known.value[key]
+                bins = np.column_stack(list(map(np.searchsorted, edges, inputs(key, x).T))).astype(np.uint8)
+                targets = np.rint(others["y"].to_numpy() / unit).astype(np.int64)
+                shares = np.random.default_rng().permutation(np.arange(*first_shares[number : number + 2]))[: len(x)]
+                turns = [slice(turn, None, len(shares)) for turn in range(len(shares))]
+                yield pa.record_batch(
+                    {
+                        "task": (shares % n_partitions).astype(np.int32),
+                        "key_no": [number] * len(shares),
+                        "bins": [bins[turn].tobytes() for turn in turns],
+                        "targets": [targets[turn].tobytes() for turn in turns],
+                    }
                 )
-                models[setting["slot"]] = _from_mllib(spark, estimator.fit(data))
-        key_row = pa.table({name: [value] for name, value in zip(self.by, key)})
-        return spark.createDataFrame(_store(key_row, models), self._keyed(MODEL_FIELDS))
-
-    def _keyed(self, fields: str) -> str:
-        return matrices.keyed_schema(self.rows, self.by, fields).toDDL()
-
-
-def _from_mllib(spark: SparkSession, model: GBTRegressionModel) -> Ensemble:
-    """MLlib exposes its nodes only as the table of a saved model."""
-    path = cluster.output_folder(spark, "boosted-trees")
-    model.write().save(path)
-    saved = cluster.collect_bounded(spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*"), "tree nodes")
-    nodes = {(node["treeID"], node["id"]): node for node in saved.to_pylist()}
-
-    ensemble = Ensemble.blank(0.0, model.getNumTrees, model.getMaxDepth(), model.numFeatures)
-    n_inner = ensemble.feature.shape[1]
-    for tree, weight in enumerate(model.treeWeights):
-        fall_per_gain = weight * (1 - weight) if tree else 1.0
-        pending = [(nodes[tree, 0], 0)]
-        while pending:
-            node, place = pending.pop()
-            if place >= n_inner:
-                ensemble.leaf[tree, place - n_inner] = weight * node["prediction"]
-            elif node["leftChild"] < 0:
-                pending.append((node, 2 * place + 1))
-            else:
-                ensemble.feature[tree, place] = feature = node["split"]["featureIndex"]
-                ensemble.threshold[tree, place] = node["split"]["leftCategoriesOrThreshold"][0]
-                ensemble.gain[feature] += fall_per_gain * node["gain"] * node["rawCount"]
-                pending.append((nodes[tree, node["leftChild"]], 2 * place + 1))
-                pending.append((nodes[tree, node["rightChild"]], 2 * place + 2))
-    return ensemble
-
-
-def _store(key_row: pa.Table, models: dict[int, Ensemble]) -> pa.Table:
-    arrays = {name: [getattr(model, name).ravel() for model in models.values()] for name in Ensemble._fields[1:]}
-    bases = [model.base for model in models.values()]
-    return matrices.keyed_table(key_row, slot=np.array(list(models), np.int32), base=bases, **arrays)
-
-
-def _load(row: Any) -> Ensemble:
-    n_trees = len(row.leaf) - len(row.feature)
-    trees = (np.reshape(part, (n_trees, -1)) for part in (row.feature, row.threshold, row.leaf))
-    return Ensemble(row.base, *trees, row.gain)
+
+    def gather(pieces: Iterable) -> Iterator[tuple]:
+        by_key: dict[int, list] = {}
+        for piece in pieces:
+            by_key.setdefault(piece.key_no, []).append(piece)
+        for number, own in by_key.items():
+            targets = np.frombuffer(b"".join(piece.targets for piece in own), np.int64)
+            bins = np.frombuffer(b"".join(piece.bins for piece in own), np.uint8).reshape(len(targets), -1)
+            yield number, bins, np.tile(targets, (n_settings[number], 1))
+
+    # The checkpoint fixes the deal, so that a task which is run again gets the same rows.
+    dealt = cluster.checkpoint(matrices.map_batches(rows, deal, "task int, key_no bigint, bins binary, targets binary"))
+    return dealt.repartitionById(n_partitions, "task").rdd.mapPartitions(gather)
+
+
+def _boost(blocks: RDD, problems: Sequence[_Problem], boosting: Boosting) -> list[list[Growth]]:
+    """Each key's trees. The first does not split and is not shrunk, so it predicts the mean."""
+    ensembles: list[list[Growth]] = [[] for _ in problems]
+    is_spread_wide = any(problem.n_tasks > MIN_TASKS_PER_KEY for problem in problems)
+    learning, held = range(len(problems)), []
+    try:
+        for tree_no in range(boosting.n_trees + 1):
+            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            if tree_no % TREES_PER_CHECKPOINT == TREES_PER_CHECKPOINT - 1:
+                blocks.checkpoint()
+            trees = {number: problems[number].new_trees(may_split=tree_no > 0) for number in learning}
+            while wanted := {number: (own.nodes, own.counted) for number, own in trees.items() if len(own.counted)}:
+                for number, histograms in _merged_histograms(blocks, wanted, is_spread_wide).items():
+                    trees[number].grow(histograms)
+            if len(held) > 1:
+                held.pop(0).unpersist()
+
+            # Trees without a split leave the residuals as they are, so no later one would split either.
+            learning = [number for number, own in trees.items() if tree_no == 0 or own.nodes.depth]
+            if not learning:
+                break
+            rate, steps = boosting.learning_rate if tree_no else 1.0, {}
+            for number in learning:
+                ensembles[number].append(trees[number])
+                steps[number] = trees[number].nodes, np.rint(rate * trees[number].means()).astype(np.int64)
+            blocks = blocks.mapPartitions(partial(_take_steps, steps))
+    finally:
+        for cached in held:
+            cached.unpersist()
+    return ensembles
+
+
+def _take_steps(steps: dict[int, tuple], blocks: Iterable[tuple]) -> Iterator[tuple]:
+    return (tuple(block.after(*steps[block.key_no])) for block in map(Block._make, blocks) if block.key_no in steps)
+
+
+def _merged_histograms(blocks: RDD, wanted: dict[int, tuple], is_spread_wide: bool) -> dict[int, np.ndarray]:
+    """One job, which returns no more than ``MIN_TASKS_PER_KEY`` sets of histograms per key."""
+
+    def count(own: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        for block in map(Block._make, own):
+            if block.key_no in wanted:
+                yield block.key_no, block.histograms(*wanted[block.key_no])
+
+    partial_sums = blocks.mapPartitions(count)
+    if is_spread_wide:
+        partial_sums = partial_sums.reduceByKey(add, min(len(wanted), blocks.context.defaultParallelism))
+    merged: dict[int, np.ndarray] = {}
+    for number, histograms in partial_sums.collect():
+        merged[number] = merged[number] + histograms if number in merged else histograms
+    return merged
+
+
+def _models(problem: _Problem, ensemble: Sequence[Growth], learning_rate: float) -> Iterator[tuple]:
+    """A row of ``MODEL_FIELDS`` per setting, with the nodes of all its trees end to end.
+
+    ``gain`` is the fall in training squared error credited to each feature, up to a common factor.
+    """
+    sizes = [len(trees.setting) for trees in ensemble]
+    firsts = np.cumsum([0, *sizes[:-1]])
+    columns = zip(*((*trees.nodes[:3], trees.setting, trees.gain, trees.means()) for trees in ensemble))
+    feature, last_bin, left, setting, gain, mean = map(np.concatenate, columns)
+    left, threshold = left + np.repeat(firsts, sizes), problem.edges[feature, last_bin]
+    value = mean * problem.unit * np.where(np.arange(len(mean)) < sizes[0], 1.0, learning_rate)
+    depth = max(trees.nodes.depth for trees in ensemble)
+    for number, shape in enumerate(problem.settings):
+        own = setting == number
+        renumbered = np.cumsum(own) - 1
+        nodes = renumbered[firsts + number], feature[own], threshold[own], renumbered[left[own]], value[own]
+        credited = np.bincount(feature[own], gain[own], len(problem.edges)) * problem.unit**2
+        yield *problem.key, shape["slot"], min(depth, shape["max_depth"]), *nodes, credited

@@ -34,6 +34,11 @@ OUTPUT_BATCH_ROWS = 10_000
 STALL_SECONDS = 1.0
 
 
+def unchanged(_: tuple, x: np.ndarray) -> np.ndarray:
+    """The ``VectorMap`` that keeps the features as they are."""
+    return x
+
+
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """All elements of a list column, end to end, with NaN for null."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)

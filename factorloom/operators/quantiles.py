@@ -9,64 +9,80 @@ suffice for half a million rows per group, and no input needs more than six.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from factorloom.cluster import collect_bounded
 from factorloom.operators import matrices
+from factorloom.operators.matrices import VectorMap, unchanged
 
 # Trailing bits of a double that each pass ignores. The first keeps four bins per power of two.
 IGNORED_BITS = (50, 40, 30, 20, 10, 0)
+# Where ranks have slack, a finer first pass settles most of them, and later ones only isolate large ties.
+IGNORED_BITS_WITH_SLACK = (48, 42, 32, 21, 10, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
 MIDDLE_RANKS = {"median_floor": "(n_values - 1) div 2", "median_ceil": "n_values div 2"}
 
 
 def order_statistics(
-    rows: DataFrame, by: Sequence[str], ranks: Mapping[str, str], max_listed: int = MAX_LISTED_VALUES
+    rows: DataFrame,
+    by: Sequence[str],
+    ranks: Mapping[str, str],
+    max_listed: int = MAX_LISTED_VALUES,
+    inputs: VectorMap = unchanged,
+    slack: float = 0.0,
 ) -> pd.DataFrame:
-    """The finite values of each element of ``x`` at chosen zero-based ranks.
+    """The finite values of each element of ``inputs(key, x)`` at chosen zero-based ranks.
 
     ``ranks`` maps names to SQL expressions in ``n_values``, the number of finite values, and
     ``n_rows``. The result is indexed by key and ``pos``, and has both counts and a column per name,
     NaN where no value has that rank. Like it, the state between passes is a few numbers per feature.
+
+    With ``slack``, a value's rank may be lower than asked by that share of the values. Which value it
+    is still depends on the values alone, not on their order or partitioning.
     """
-    feature = [*by, "pos"]
+    feature, histogram = [*by, "pos"], partial(_histogram, rows, by, inputs)
+    first_bits, *later_bits = IGNORED_BITS_WITH_SLACK if slack else IGNORED_BITS
     whole = _ascending(feature).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {"n_rows": F.sum("n").over(whole), "n_values": F.expr("sum(if(low IS NULL, 0, n))").over(whole)}
-    bins = _histogram(rows, by).withColumns(counts | {"below": _count_below(feature)})
+    bins = histogram(first_bits).withColumns(counts | {"below": _count_below(feature)})
     wanted = ", ".join(f"'{name}', bigint({rank})" for name, rank in ranks.items())
     ranges = _holding_rank(bins.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (name, rank)"), feature)
 
     settled, is_open = [], pc.field("low").is_valid() & (pc.field("low") < pc.field("high"))
-    for ignored_bits in IGNORED_BITS[1:]:
+    is_open &= pc.field("n") > pc.field("n_values") * slack
+    for ignored_bits in later_bits:
         if not ranges.filter(is_open).num_rows:
             break
         settled.append(ranges.filter(~is_open))
-        ranges = _narrow(rows, by, ranges.filter(is_open), ignored_bits, max_listed)
+        ranges = _narrow(rows.sparkSession, histogram, by, ranges.filter(is_open), ignored_bits, max_listed)
 
     found = pa.concat_tables([*settled, ranges], promote_options="default").to_pandas()
     values = found.pivot(index=[*feature, *counts], columns="name", values="low").reindex(columns=list(ranks))
     return values.reset_index(list(counts))
 
 
-def _narrow(rows: DataFrame, by: Sequence[str], ranges: pa.Table, ignored_bits: int, max_listed: int) -> pa.Table:
+def _narrow(
+    spark: SparkSession, histogram: Callable, by: Sequence[str], ranges: pa.Table, ignored_bits: int, max_listed: int
+) -> pa.Table:
     """One pass that replaces each range by the part of it that holds its rank."""
-    spark, feature = rows.sparkSession, [*by, "pos"]
+    feature = [*by, "pos"]
     to_split = {
         key: {(r.pos, r.low, r.high, ignored_bits * (r.n > max_listed)) for r in matrices.records(ranges.take(own))}
         for key, own in matrices.row_groups(ranges, by)
     }
     parents = spark.createDataFrame(ranges.drop_columns(["n", "high"]).rename_columns({"low": "parent"}))
     bins = (
-        _histogram(rows, by, spark.sparkContext.broadcast(to_split))
+        histogram(ignored_bits, spark.sparkContext.broadcast(to_split))
         .withColumn("below_in_parent", _count_below([*feature, "parent"]))
         .join(F.broadcast(parents), [*feature, "parent"])
         .withColumn("below", F.expr("below + below_in_parent"))
@@ -89,16 +105,18 @@ def _holding_rank(bins: DataFrame, feature: Sequence[str]) -> pa.Table:
     return collect_bounded(holding.selectExpr(*columns), "quantile ranges")
 
 
-def _histogram(rows: DataFrame, by: Sequence[str], ranges: Broadcast | None = None) -> DataFrame:
+def _histogram(
+    rows: DataFrame, by: Sequence[str], inputs: VectorMap, ignored_bits: int, ranges: Broadcast | None = None
+) -> DataFrame:
     """Count, smallest and largest value per bin: of all values, or of those inside ``ranges``."""
 
     def count_bins(batches: matrices.Batches) -> matrices.Batches:
         for key, keys, x in matrices.group_matrices(batches, by):
             # Adding 0.0 gives -0.0 the bits of 0.0.
-            columns = np.add(x.T, 0.0, order="C")
+            columns = np.add(inputs(key, x).T, 0.0, order="C")
             if ranges is None:
                 columns[~np.isfinite(columns)] = np.nan
-                pieces = [(pos, 0.0, IGNORED_BITS[0], column) for pos, column in enumerate(columns)]
+                pieces = [(pos, 0.0, ignored_bits, column) for pos, column in enumerate(columns)]
             else:
                 pieces = [
                     (pos, low, bits, columns[pos].compress((columns[pos] >= low) & (columns[pos] <= high)))

@@ -110,8 +110,7 @@ def select_features(
     """
     filtered = checkpoint(redundancy_filter(moments, information, by, selector.corr_limit, protect_signal=True))
     survivors = linear.linear_map(unit_forms(filtered, by, "is_kept"), by, ["factor_no"])
-    sizes = filtered.where("is_kept").select(*by, "n_rows").distinct()
-    trees = boosting.fit(rows, by, selector.trees, survivors, sizes=sizes)
+    trees = boosting.fit(rows, by, selector.trees, survivors)
     importance = boosting.importances(trees, by).groupBy(*by, F.col("pos").alias("survivor_no")).agg(
         F.avg("importance").alias("importance")
     )

@@ -1,115 +1,130 @@
-"""The array form of a boosted ensemble, and the in-task fit that :mod:`boosting` uses for small windows."""
+"""Trees as node arrays, and how merged histograms decide their next level.
+
+Nothing here sees more than one block of rows or one key's histograms; :mod:`boosting` runs the passes.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_BINS = 32
-# A split must lower the squared error by this share of its starting value to be more than rounding.
-MIN_GAIN_SHARE = 1e-14
+CHUNK_ROWS = 2048
 
 
-class Ensemble(NamedTuple):
-    """Complete binary trees in heap order, one per matrix row; ``x <= threshold`` goes left.
+class Nodes(NamedTuple):
+    """A row goes to ``left`` if its ``feature`` is at most ``threshold``, and else to ``left + 1``.
 
-    A node that does not split has an infinite threshold. ``gain`` is the fall in training squared
-    error credited to each feature, up to a common factor.
+    A leaf is its own ``left`` and has a threshold that no value exceeds. ``depth`` bounds all paths.
     """
 
-    base: float
     feature: np.ndarray
     threshold: np.ndarray
-    leaf: np.ndarray
-    gain: np.ndarray
-
-    @classmethod
-    def blank(cls, base: float, n_trees: int, depth: int, width: int) -> Ensemble:
-        inner = (n_trees, 2**depth - 1)
-        leaves = np.zeros((n_trees, 2**depth))
-        return cls(base, np.zeros(inner, np.int32), np.full(inner, np.inf), leaves, np.zeros(width))
+    left: np.ndarray
+    depth: int
 
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        n_inner = self.feature.shape[1]
+    def descend(self, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The leaf of each row of ``x`` below each root, as a matrix with one line per root."""
         cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        total = np.full(len(x), self.base)
-        for feature, threshold, leaf in zip(self.feature.astype(np.intp), self.threshold, self.leaf):
-            node = 1 + (x[:, feature[0]] > threshold[0])
-            for _ in range(1, n_inner.bit_length()):
-                node = 2 * node + 1 + (cells[row_starts + feature[node]] > threshold[node])
-            total += leaf[node - n_inner]
-        return total
-
-
-def quantile_bins(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's bin, and per feature the upper ``edges`` of its bins."""
-    bins, edges = np.empty(x.shape, np.uint8), np.full((x.shape[1], MAX_BINS), np.inf)
-    for pos, column in enumerate(x.T):
-        ascending = np.sort(column)
-        values = ascending[np.diff(ascending, append=np.inf) > 0]
-        if len(values) > MAX_BINS:
-            values = np.unique(ascending[np.arange(1, MAX_BINS) * (len(column) - 1) // MAX_BINS])
-        edges[pos, : len(values)] = values
-        bins[:, pos] = np.searchsorted(values, column)
-    return bins, edges
-
-
-def boost(
-    bins: np.ndarray, edges: np.ndarray, y: np.ndarray, n_trees: int, rate: float, depth: int, min_leaf: float
-) -> Ensemble:
-    """Squared-error gradient boosting (Friedman, 2001) on histograms of binned features.
-
-    A histogram cell holds the sum of residuals as its real part and the row count as its imaginary
-    part. Only the smaller child of a split is counted: its sibling and the next root follow from it.
+        node = np.repeat(roots[:, None], len(x), axis=1)
+        for _ in range(self.depth):
+            node = self.left.take(node) + (cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node))
+        return node
+
+
+class Block(NamedTuple):
+    """Some binned rows of one key, and their ``residuals`` under each of its settings.
+
+    Residuals are whole multiples of a tiny unit, so their sums are exact in any order.
+    """
+
+    key_no: int
+    bins: np.ndarray
+    residuals: np.ndarray
+
+    def histograms(self, nodes: Nodes, counted: np.ndarray) -> np.ndarray:
+        """The sum of residuals (0) and the number of rows (1) per ``counted`` node, feature and bin."""
+        places = np.full(len(nodes.left), -1)
+        places[counted] = np.arange(len(counted))
+        place = places.take(self._leaves(nodes)).ravel()
+        sums = np.zeros((2, len(counted), self.bins.shape[1], MAX_BINS), np.int64)
+        first_cells, used = np.arange(0, sums[0].size, MAX_BINS).reshape(sums.shape[1:3]), np.flatnonzero(place >= 0)
+        for start in range(0, len(used), CHUNK_ROWS):
+            chunk = used[start : start + CHUNK_ROWS]
+            cells = (first_cells.take(place[chunk], axis=0) + self.bins.take(chunk % len(self.bins), axis=0)).ravel()
+            np.add.at(sums[0].ravel(), cells, np.repeat(self.residuals.take(chunk), self.bins.shape[1]))
+            np.add.at(sums[1].ravel(), cells, 1)
+        return sums
+
+    def after(self, nodes: Nodes, steps: np.ndarray) -> Block:
+        return self._replace(residuals=self.residuals - steps.take(self._leaves(nodes)))
+
+    def _leaves(self, nodes: Nodes) -> np.ndarray:
+        return nodes.descend(np.arange(len(self.residuals)), self.bins)
+
+
+@dataclass
+class Growth:
+    """One tree for each setting of a key, grown level by level. Node ``i`` is the root of setting ``i``.
+
+    ``counted`` lists the nodes whose histograms :meth:`grow` needs next. Of two siblings that is only
+    the smaller, because the other's follow from their parent's.
     """
-    model = Ensemble.blank(y.mean(), n_trees, depth, bins.shape[1])
-    residual = y - model.base
-    min_gain = MIN_GAIN_SHARE * (y @ y)
-    row_starts = np.arange(len(y)) * bins.shape[1]
-    root = _histograms(bins, residual, np.zeros(len(y), np.intp), 1)
-    for tree in range(n_trees):
-        node, histograms = np.zeros(len(y), np.intp), root
-        for level in range(depth):
-            feature, last_left, gain, right_is_smaller = _best_splits(histograms, min_leaf, min_gain)
-            places = slice(2**level - 1, 2 ** (level + 1) - 1)
-            model.feature[tree, places] = feature
-            model.threshold[tree, places] = np.where(gain > 0, edges[feature, last_left], np.inf)
-            np.add.at(model.gain, feature, gain)
-
-            goes_right = bins.ravel()[row_starts + feature[node]] > last_left[node]
-            counted = np.flatnonzero(goes_right == right_is_smaller[node])
-            smaller = _histograms(bins.take(counted, axis=0), residual[counted], node[counted], 2**level)
-            children = np.empty((2 ** (level + 1), *smaller.shape[1:]), complex)
-            smaller_child = 2 * np.arange(2**level) + right_is_smaller
-            children[smaller_child], children[smaller_child ^ 1] = smaller, histograms - smaller
-            node, histograms = 2 * node + goes_right, children
-        totals = histograms[:, 0].sum(axis=1)
-        model.leaf[tree] = np.where(totals.imag > 0, rate * totals.real / np.maximum(totals.imag, 1), 0.0)
-        residual -= model.leaf[tree][node]
-        root = root - np.tensordot(model.leaf[tree], histograms.imag, 1)
-    return model
-
-
-def _histograms(bins: np.ndarray, residual: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
-    width = bins.shape[1]
-    sums = np.zeros((n_nodes, width, MAX_BINS), complex)
-    first_cell = np.arange(0, sums.size, MAX_BINS).reshape(n_nodes, width)
-    for start in range(0, len(bins), 1024):
-        part = slice(start, start + 1024)
-        cells = first_cell.take(node[part], axis=0) + bins[part]
-        np.add.at(sums.ravel(), cells.ravel(), np.repeat(residual[part] + 1j, width))
-    return sums
-
-
-def _best_splits(histograms: np.ndarray, min_leaf: float, min_gain: float) -> tuple[np.ndarray, ...]:
-    """Per node: feature, last bin on the left, gain (0 sends every row left), and the smaller side."""
-    left = histograms.cumsum(axis=2).reshape(len(histograms), -1)
-    total, n, n_left = left.real[:, -1:], np.maximum(left.imag[:, -1:], 1), left.imag
-    balance = n_left * (n - n_left)
-    allowed = np.minimum(n_left, n - n_left) >= max(min_leaf, 1)
-    gains = allowed * (left.real - n_left * (total / n)) ** 2 / np.maximum(balance, 1)
-    nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-    gain = gains[nodes, best] * n[:, 0]
-    best = np.where(gain > min_gain, best, MAX_BINS - 1)
-    return *divmod(best, MAX_BINS), gain * (gain > min_gain), 2 * n_left[nodes, best] > n[:, 0]
+
+    max_depths: np.ndarray
+    min_leaves: np.ndarray
+    feature_weights: np.ndarray
+    min_gain: float
+    parents: np.ndarray | None = field(default=None, init=False)
+
+    def __post_init__(self) -> None:
+        self.setting = self.counted = np.arange(len(self.max_depths))
+        self.nodes = Nodes(*_leaves(self.counted), depth=0)
+        self.gain = np.zeros(len(self.counted))
+        self.totals = np.zeros((2, len(self.counted)), np.int64)
+
+    def grow(self, histograms: np.ndarray) -> None:
+        """Split the nodes of the newest level where that lowers the squared error most."""
+        level, n_roots = self.counted, len(self.max_depths)
+        if self.parents is not None:
+            level = np.append(level, n_roots + ((level - n_roots) ^ 1))
+            histograms = np.concatenate([histograms, self.parents - histograms], axis=1)
+        below = histograms.cumsum(axis=3).reshape(2, len(level), -1)
+        self.totals[:, level] = below[:, :, -1]
+        best, gain = self._best_splits(below, self.min_leaves[self.setting[level]])
+        splits = np.flatnonzero((gain > self.min_gain) & (self.nodes.depth < self.max_depths[self.setting[level]]))
+        split, best = level[splits], best[splits]
+
+        children = len(self.setting) + np.arange(2 * len(split))
+        feature, threshold, left = (np.append(old, new) for old, new in zip(self.nodes, _leaves(children)))
+        (feature[split], threshold[split]), left[split] = divmod(best, MAX_BINS), children[::2]
+        self.nodes = Nodes(feature, threshold, left, self.nodes.depth + bool(len(split)))
+        self.gain[split] = gain[splits]
+        self.gain = np.append(self.gain, np.zeros(len(children)))
+        self.setting = np.append(self.setting, np.repeat(self.setting[split], 2))
+        sides = np.stack([below[:, splits, best], self.totals[:, split] - below[:, splits, best]], axis=2)
+        self.totals = np.append(self.totals, sides.reshape(2, -1), axis=1)
+
+        goes_on = self.nodes.depth < self.max_depths[self.setting[split]]
+        self.counted = (children[::2] + sides[1].argmin(axis=1))[goes_on]
+        self.parents = histograms[:, splits[goes_on]]
+
+    def means(self) -> np.ndarray:
+        """The mean residual in each node."""
+        return self.totals[0] / self.totals[1]
+
+    def _best_splits(self, below: np.ndarray, min_leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the feature and bin with the largest weighted gain, as one number, and that gain unweighted."""
+        sums, n_left = below.astype(float)
+        n = n_left[:, -1:]
+        n_right = n - n_left
+        allowed = np.minimum(n_left, n_right) >= np.maximum(min_leaves, 1)[:, None]
+        gains = allowed * (sums - n_left * (sums[:, -1:] / n)) ** 2 / np.maximum(n_left * n_right, 1)
+        best = (gains * np.repeat(self.feature_weights, MAX_BINS)).argmax(axis=1)
+        return best, gains[np.arange(len(best)), best] * n[:, 0]
+
+
+def _leaves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.zeros(len(numbers), np.int32), np.full(len(numbers), MAX_BINS - 1, np.uint8), numbers

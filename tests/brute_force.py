@@ -78,6 +78,34 @@ class Ridge:
         return (rows[self.coef.index] * self.coef).sum(axis=1) + self.intercept
 
 
+def boosted(x: np.ndarray, y: np.ndarray, new_x: np.ndarray, depth: int, min_leaf: int) -> np.ndarray:
+    """Forecasts for ``new_x`` from 200 trees, grown node by node on 32 quantile bins per feature."""
+    edges = np.sort(x, axis=0)[np.arange(31) * len(x) // 31]
+    bins = (np.vstack([x, new_x])[:, None] > edges).sum(axis=1)
+    cells, pred = bins + 32 * np.arange(x.shape[1]), np.full(len(bins), y.mean())
+
+    def grow(rows: np.ndarray, levels: int) -> None:
+        known = rows[rows < len(y)]
+        residual = y[known] - pred[known]
+        if levels:
+            n_left, left = (
+                np.bincount(cells[known].ravel(), weights, 32 * x.shape[1]).reshape(-1, 32).cumsum(axis=1)
+                for weights in (None, np.repeat(residual - residual.mean(), x.shape[1]))
+            )
+            n_right = len(known) - n_left
+            gains = (np.minimum(n_left, n_right) >= min_leaf) * left**2 / np.maximum(n_left * n_right, 1)
+            if gains.any():
+                feature, last = divmod(gains.argmax(), 32)
+                for side in (bins[rows, feature] <= last, bins[rows, feature] > last):
+                    grow(rows[side], levels - 1)
+                return
+        pred[rows] += 0.05 * residual.mean()
+
+    for _ in range(200):
+        grow(np.arange(len(bins)), depth)
+    return pred[len(y) :]
+
+
 def tuned_by_mse(train: pd.DataFrame, valid: pd.DataFrame, features: list[str]) -> tuple[list[float], int, Ridge]:
     models = [Ridge.fit(train[features], train[TARGET], alpha) for alpha in MSE_ALPHAS]
     errors = [((valid[TARGET] - model.predict(valid)) ** 2).mean() for model in models]

@@ -1,8 +1,10 @@
 import os
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from factorloom.cluster import tune_session
 from tests.helpers import write_tables
 from tests.synthetic import awkward_tables, planted_panel
 
@@ -18,6 +20,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    tune_session(session)
     return session
 
 
@@ -40,6 +43,21 @@ def uncoalesced(spark):
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def count_jobs(spark):
+    """Run an action and return its result with the number of Spark jobs that it took."""
+
+    def run(action):
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "counted by a test")
+        try:
+            return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def planted_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("planted"), stock_panel=planted_panel())

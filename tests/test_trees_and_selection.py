@@ -1,14 +1,17 @@
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.operators import boosting, trees
+from factorloom.operators import boosting
 from factorloom.operators.boosting import Boosting
+from factorloom.plans import holdout
 from factorloom.plans.walk_forward import WalkForward
 from factorloom.queries import boosted, regressions
 from factorloom.sources.panel import Panel
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows, to_pandas, to_spark
+from tests.helpers import assert_same_rows, to_pandas, to_spark, write_tables
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
 
 
@@ -24,24 +27,63 @@ def exhaustive_tree(x: np.ndarray, residual: np.ndarray, depth: int, min_leaf: i
     return fitted
 
 
-@pytest.mark.parametrize(("depth", "min_leaf"), [(1, 1), (3, 1), (4, 12)])
-def test_histogram_boosting_equals_exhaustive_boosting(depth, min_leaf):
+def fitted_values(rows, models) -> np.ndarray:
+    """A line per setting, in the order of ``row``."""
+    return np.stack(to_pandas(boosting.predict(rows, models)).sort_values("row")["x"]).T
+
+
+def test_histogram_boosting_equals_exhaustive_boosting(spark):
     random = np.random.default_rng(0)
     x = np.column_stack([random.integers(0, 9, (150, 3)), np.ones(150)]).astype(float)
     y = x[:, 0] * (x[:, 1] > 4) + random.normal(size=150)
-    expected = np.full(150, y.mean())
-    for _ in range(8):
-        expected += 0.3 * exhaustive_tree(x, y - expected, depth, min_leaf)
-    model = trees.boost(*trees.quantile_bins(x), y, 8, 0.3, depth, min_leaf)
-    np.testing.assert_allclose(model.predict(x), expected, atol=1e-10)
-    assert model.gain.sum() * (2 * 0.3 - 0.3**2) == pytest.approx(150 * y.var() - ((y - expected) ** 2).sum())
-    assert model.gain[3] == 0
+    rows, settings = to_spark(spark, {"row": range(150), "y": y, "x": x}), Boosting(8, 0.3, (1, 3, 4, 12), (1, 12))
+    models = boosting.fit(rows, [], settings)
+    gains = to_pandas(models).sort_values("slot")["gain"]
+
+    for (depth, min_leaf), fitted, gain in zip(settings.shapes, fitted_values(rows, models), gains, strict=True):
+        expected = np.full(150, y.mean())
+        for _ in range(8):
+            expected += 0.3 * exhaustive_tree(x, y - expected, depth, min_leaf)
+        np.testing.assert_allclose(fitted, expected, atol=1e-10)
+        assert gain.sum() * (2 * 0.3 - 0.3**2) == pytest.approx(150 * y.var() - ((y - expected) ** 2).sum())
+        assert gain[3] == 0
+
+
+def test_a_constant_target_gives_no_split(spark):
+    rows = to_spark(spark, {"row": range(20), "y": np.full(20, 0.1), "x": np.arange(40.0).reshape(20, 2)})
+    models = boosting.fit(rows, [], Boosting(5, 0.1, (2,), (1.0,)))
+    assert not any(models.first().gain) and np.allclose(fitted_values(rows, models), 0.1)
+
+
+def test_models_depend_on_neither_partitioning_nor_the_other_windows(spark, monkeypatch, count_jobs):
+    panel, by = planted_panel(150), ["window_no"]
+    table = {"window_no": np.where(panel["id"] < 130, 0, panel["id"]), "y": panel[TARGET]}
+    table["x"] = panel[PLANTED_FEATURES].to_numpy()
 
+    def fit(rows, max_depths):
+        models = boosting.fit(rows, by, Boosting(4, 0.3, max_depths, (5.0,)))
+        return models.where(f"window_no = 0 AND slot = {len(max_depths) - 1}").drop("slot").collect()
 
-def test_a_constant_target_gives_no_split():
-    x = np.arange(40.0).reshape(20, 2)
-    model = trees.boost(*trees.quantile_bins(x), np.full(20, 0.1), 5, 0.1, 2, 1)
-    assert not model.gain.any() and np.allclose(model.predict(x), 0.1)
+    alone, few_jobs = count_jobs(lambda: fit(to_spark(spark, table, 3).where("window_no = 0"), (3,)))
+    together, many_jobs = count_jobs(lambda: fit(to_spark(spark, table, 5), (1, 2, 3)))
+    assert alone == together and many_jobs <= few_jobs + 12
+
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1500)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    assert fit(to_spark(spark, table, 7), (3,)) == alone
+
+
+def test_split_weights_steer_the_choice_between_features(spark):
+    panel, settings = planted_panel(10), Boosting(3, 0.3, (2,), (5.0,))
+    rows = to_spark(spark, {"y": panel[TARGET], "x": panel[["value", "value"]].to_numpy()})
+
+    def gains(*weights):
+        given = spark.createDataFrame(enumerate(weights), "pos int, weight double") if weights else None
+        return boosting.fit(rows, [], settings, split_weights=given).first().gain
+
+    plain_gains = gains()
+    assert plain_gains[0] > plain_gains[1] == 0
+    assert gains(1.0, 1.0) == plain_gains == gains(0.9, 1.0)[::-1]
 
 
 def test_large_and_small_windows_learn_the_same_signal(spark):
@@ -50,7 +92,7 @@ def test_large_and_small_windows_learn_the_same_signal(spark):
     table = {"window_no": window, "held_out": panel["id"] % 4 == 0}
     table |= {"y": panel[TARGET], "x": panel[PLANTED_FEATURES].to_numpy()}
     rows, by = to_spark(spark, table), ["window_no"]
-    models = boosting.fit(rows.where("NOT held_out"), by, Boosting(15, 0.3, (3,), (5.0,)), max_task_rows=3000)
+    models = boosting.fit(rows.where("NOT held_out"), by, Boosting(15, 0.3, (3,), (5.0,)))
 
     scored = to_pandas(boosting.predict(rows.where("held_out"), models, by))
     for _, own in scored.groupby("window_no"):
@@ -111,13 +153,22 @@ def test_tree_feature_importance(spark, planted_dir):
     assert ranked["agrees"].equals(ranked["in_lasso"] == (ranked["rank_no"] <= ranked["in_lasso"].sum()))
 
 
+def test_lasso_membership_follows_the_path_when_features_are_duplicated(spark, tmp_path, monkeypatch):
+    panel = planted_panel(30)
+    folder = write_tables(tmp_path, stock_panel=panel.assign(value_twin=panel["value"], noise_b=panel["trend"]))
+    monkeypatch.setattr(holdout, "fit_trees", partial(holdout.fit_trees, settings=Boosting(1, 0.1, (1,), (1.0,))))
+    path = to_pandas(regressions.lasso_path(spark, folder)).query("term != 'intercept'")
+    assert not path["coef"].abs().between(0, 1e-13, inclusive="right").any()
+    used = {row.feature for row in boosted.tree_feature_importance(spark, folder).where("in_lasso").collect()}
+    assert used == set(path.query("penalty == 0.001 and coef != 0")["term"])
+
+
 def test_tune_tree_grid(spark, planted_dir):
     windows = [window for window in plain.rolling_windows(planted_dir) if window.is_tuning]
 
     def sharpe(window, depth, min_leaf):
-        binned = trees.quantile_bins(window.train[window.features].to_numpy())
-        model = trees.boost(*binned, window.train[TARGET].to_numpy(), 200, 0.05, depth, min_leaf)
-        pred = pd.Series(model.predict(window.test[window.features].to_numpy()), window.test.index)
+        x, new_x = (rows[window.features].to_numpy() for rows in (window.train, window.test))
+        pred = pd.Series(plain.boosted(x, window.train[TARGET].to_numpy(), new_x, depth, min_leaf), window.test.index)
         return plain.annualised(plain.rank_returns(window.test, pred))[2]
 
     scores = to_pandas(boosted.tune_tree_grid(spark, planted_dir)).sort_values(["max_depth", "min_child_weight"])
