@@ -158,6 +158,8 @@ def _lasso_slopes(gram: np.ndarray, target: np.ndarray, penalty: float, start: n
         for j in np.flatnonzero(np.diag(gram) > 0):
             pull = target[j] - gram[j] @ coef + gram[j, j] * coef[j]
             coef[j] = np.sign(pull) * max(abs(pull) - penalty, 0.0) / gram[j, j] + 0.0
+        # Rounding can leave a trace of slope on a feature that duplicates a used one.
+        coef[np.abs(coef) * np.diag(gram) < LASSO_TOLERANCE / (2 * len(coef))] = 0.0
         slope, active = target - gram @ coef - penalty * np.sign(coef), coef != 0
         if np.all(np.abs(slope) <= np.where(active, 0.0, penalty) + LASSO_TOLERANCE):
             return coef
