@@ -4,42 +4,100 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions import statistics
 from factorloom.functions.numeric import ratio_or_zero
-from factorloom.operators.ranks import with_ranks
-from factorloom.operators.vector_ranks import rank_vectors
+from factorloom.operators import matrices
+from factorloom.operators.ranks import ValueRanges, large_groups, largest_group, with_ranks
+from factorloom.operators.vector_ranks import centred_ranks, rank_vectors, rows_per_matrix
 
 MIN_MONTH_ROWS = 30
+TASKS_PER_TIE = 1024
+SUM_FIELDS = "pos int, n_rows long, n_pairs long, a double, aa double, ab double, bb double"
 
 
-def monthly_ic(
-    rows: DataFrame, width: int, by: Sequence[str] = (), min_rows: int = MIN_MONTH_ROWS, complete: bool = False
-) -> DataFrame:
-    """Spearman correlation ``ic`` with ``y`` for each of the ``width`` features (``pos``) and month.
+def monthly_ic(rows: DataFrame, width: int, by: Sequence[str] = (), min_rows: int = MIN_MONTH_ROWS) -> DataFrame:
+    """Spearman correlation ``ic`` with the finite ``y`` for each of the ``width`` features (``pos``) and month.
 
-    Both sides are ranked among the ``n_pairs`` rows that have the feature. With ``complete`` vectors
-    that is all ``n_rows``, and one ranking of the target serves every feature. ``ic`` is null in a
-    month with fewer than ``min_rows`` rows or a constant side.
+    Both sides are ranked among the ``n_pairs`` of the ``n_rows`` that have the feature. ``ic`` is null in
+    a month with fewer than ``min_rows`` rows or a constant side. The target is shuffled and sorted once
+    for all features, and tasks return sums rather than ranks.
     """
-    month = [*by, "eom"]
-    # Zero times a NaN, infinite or null feature makes its copy of the target missing too.
-    targets = ["y"] if complete else [f"y + 0 * get(x, {pos})" for pos in range(width)]
-    both = rows.selectExpr(*month, f"concat(x, array({', '.join(targets)})) AS x")
-    ranked = rank_vectors(both, month, width + len(targets), centred=True)
-    pairs = ranked.select(*month, "x", F.posexplode(F.slice("x", 1, width)).alias("pos", "a")).select(
-        *month, "pos", "a", F.get("x", F.lit(width) if complete else width + F.col("pos")).alias("b")
+    month, max_rows = [*by, "eom"], rows_per_matrix(width)
+    rows = rows.select(*month, "y", "x")
+    largest, schema = largest_group(rows, month), matrices.keyed_schema(rows, month, SUM_FIELDS)
+
+    def sum_whole(small_rows: DataFrame) -> DataFrame:
+        return matrices.map_groups(small_rows, month, lambda own: _rank_sums(centred_ranks(own), month), schema)
+
+    if largest <= max_rows:
+        sums = sum_whole(rows)
+    else:
+        large = large_groups(rows, month, max_rows)
+        large_sums = _sum_by_range(rows.join(large, month), month, width, largest)
+        sums = sum_whole(rows.join(large, month, "left_anti")).drop("a").unionByName(large_sums)
+    ic = F.when(F.col("n_rows") >= min_rows, statistics.correlation_of(F.col("ab"), F.col("aa"), F.col("bb")))
+    return sums.select(*month, "pos", "n_rows", "n_pairs", ic.alias("ic"))
+
+
+def _rank_sums(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Per feature, sums of its ranks ``a``, given in ``x``, and the target's ranks ``b``, centred within ``rows``."""
+    _, tie = np.unique(rows["y"].to_numpy(), return_inverse=True)
+    sums = []
+    for ranks in matrices.to_matrix(rows["x"]).T:
+        present = ~np.isnan(ranks)
+        a, counts = ranks[present], np.bincount(tie[present])
+        b = (np.cumsum(counts) - (counts + len(a)) / 2)[tie[present]]
+        sums.append((len(rows), len(a), a.sum(), (a * a).sum(), (a * b).sum(), (b * b).sum()))
+    columns = dict(zip(("n_rows", "n_pairs", "a", "aa", "ab", "bb"), zip(*sums)))
+    return matrices.keyed_table(rows.select(keys), pos=np.arange(len(sums), dtype=np.int32), **columns)
+
+
+def _sum_by_range(rows: DataFrame, month: Sequence[str], width: int, largest: int) -> DataFrame:
+    """The sums of crowded months, taken per range of the target and shifted by each range's mean rank.
+
+    In a range that is one tied value all centred ranks are 0, so its rows may be summed in any portions.
+    """
+    keys = [*month, "range"]
+
+    def sum_ranges(batches: matrices.Batches) -> matrices.Batches:
+        for pieces in matrices.sorted_groups(batches, keys):
+            held = []
+            for piece in pieces:
+                if piece["range"][0].as_py() % 2:
+                    yield from _rank_sums(piece, keys).to_batches()
+                else:
+                    held.append(piece)
+            if held:
+                yield from _rank_sums(pa.concat_tables(held), keys).to_batches()
+
+    ranges = ValueRanges.of(rows, month, "y", largest, rows_per_matrix(width))
+    located = ranges.locate(rank_vectors(rows.drop("group_rows"), month, width, centred=True, largest=largest))
+    salt = F.pmod(F.hash("x"), F.lit(TASKS_PER_TIE)) * (F.col("range") % 2)
+    dealt = located.repartition(*keys, salt).sortWithinPartitions(*keys)
+    partial = matrices.map_batches(dealt, sum_ranges, matrices.keyed_schema(located, keys, SUM_FIELDS))
+    totals = [F.sum(name).alias(name) for name in partial.drop(*keys, "pos").columns]
+
+    feature, n, shift = Window.partitionBy(*month, "pos"), F.col("n_pairs"), F.col("shift")
+    return (
+        partial.groupBy(*keys, "pos")
+        .agg(*totals)
+        .withColumn("shift", F.sum(n).over(feature.orderBy("range")) - (n + F.sum(n).over(feature)) / 2)
+        .withColumns({"ab": F.col("ab") + shift * F.col("a"), "bb": F.col("bb") + n * shift * shift})
+        .groupBy(*month, "pos")
+        .agg(*totals)
+        .drop("a")
     )
-    ic = F.when(F.count("*") >= min_rows, statistics.centred_correlation(F.col("a"), F.col("b")))
-    return pairs.groupBy(*month, "pos").agg(F.count("*").alias("n_rows"), F.count("a").alias("n_pairs"), ic.alias("ic"))
 
 
 def mean_ic(rows: DataFrame, width: int, by: Sequence[str] = (), min_rows: int = MIN_MONTH_ROWS) -> DataFrame:
     """Per key and feature of complete vectors: the plain mean ``ic`` of its ``n_months`` defined months."""
     return (
-        monthly_ic(rows, width, by, min_rows, complete=True)
+        monthly_ic(rows, width, by, min_rows)
         .groupBy(*by, "pos")
         .agg(F.count("ic").alias("n_months"), F.avg("ic").alias("ic"))
     )

@@ -2,7 +2,7 @@
 
 Input is a long table with ``pred`` and ``y``. ``section`` lists the columns that identify one
 cross-section, such as model, window and month. Sums over a cross-section are partial aggregations,
-not windows, so a crowded month is shared between tasks. There are no trading costs.
+not windows, so a crowded month is shared between tasks. Returns are before :mod:`trading_costs`.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.cluster import lookup_table
+from factorloom.cluster import checkpoint, lookup_table
 from factorloom.functions import statistics
 from factorloom.functions.numeric import clip, ratio_or_zero, zero_below
 from factorloom.operators.ranks import centred_rank, with_ranks
@@ -52,8 +52,8 @@ BALANCED = RankWeighting(eps=0.0, balanced=True)
 
 
 def rank_weights(predictions: DataFrame, section: Sequence[str], rule: RankWeighting = GUARDED) -> DataFrame:
-    """Add each row's ``weight`` under ``rule``."""
-    ranked = with_ranks(predictions, section, ["pred"])
+    """Add each row's ``weight`` under ``rule``. The ranked rows are stored once, so keep them narrow."""
+    ranked = checkpoint(with_ranks(predictions, section, ["pred"]))
     books = lookup_table(_books(ranked, section, rule).select(*section, "gross", "long_size", "short_size"))
     held = clip(ratio_or_zero(centred_rank("pred_rank"), F.col("gross") + rule.eps), -rule.cap, rule.cap)
     weight = rule.rescaled(F.greatest(held, F.lit(0.0)), F.least(held, F.lit(0.0)))
@@ -88,13 +88,19 @@ def demeaned_weights(predictions: DataFrame, section: Sequence[str]) -> DataFram
     return tilted.join(gross, list(section)).select(*predictions.columns, weight.alias("weight"))
 
 
-def demeaned_returns(predictions: DataFrame, section: Sequence[str]) -> DataFrame:
-    """``n_rows``, ``ret`` under :func:`demeaned_weights`, and ``market_ret`` per cross-section."""
+def demeaned_returns(
+    predictions: DataFrame, section: Sequence[str], materialise: bool = True, **summed: Column
+) -> DataFrame:
+    """``n_rows``, any ``summed`` columns, ``ret`` under :func:`demeaned_weights` and ``market_ret`` per cross-section.
+
+    Without ``materialise`` no checkpoint is left behind, and adaptive execution decides on the broadcast.
+    """
+    sums = [F.sum(amount).alias(name) for name, amount in ({"n_rows": F.lit(1)} | summed).items()]
     ret = ratio_or_zero(F.sum(F.col("tilt") * F.col("y")), F.sum(F.abs("tilt")))
     return (
-        _with_tilt(predictions, section)
+        _with_tilt(predictions, section, materialise)
         .groupBy(*section)
-        .agg(F.count("*").alias("n_rows"), ret.alias("ret"), F.avg("y").alias("market_ret"))
+        .agg(*sums, ret.alias("ret"), F.avg("y").alias("market_ret"))
     )
 
 
@@ -115,8 +121,9 @@ def with_cumulative(returns: DataFrame, series: Sequence[str] = ()) -> DataFrame
     return returns.withColumn("cum_ret", F.when(F.col("ret").isNotNull(), growth - 1))
 
 
-def _with_tilt(predictions: DataFrame, section: Sequence[str]) -> DataFrame:
-    means = lookup_table(predictions.groupBy(*section).agg(statistics.mean("pred").alias("mean_pred")))
+def _with_tilt(predictions: DataFrame, section: Sequence[str], materialise: bool = True) -> DataFrame:
+    means = predictions.groupBy(*section).agg(statistics.mean("pred").alias("mean_pred"))
+    means = lookup_table(means) if materialise else means
     return predictions.join(means, list(section)).withColumn("tilt", F.col("pred") - F.col("mean_pred"))
 
 

@@ -10,47 +10,84 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.cluster import concurrently, lookup_table
+from factorloom.cluster import collect_bounded, concurrently, local_table, lookup_table
 from factorloom.functions.names import constant
 
 MAX_SORTED_ROWS = 200_000
 MAX_RANGES = 1 << 16
 
 
+@dataclass(frozen=True)
+class ValueRanges:
+    """Where the large groups are cut along ``column``.
+
+    The ``cuts`` of all groups are one constant of the plan, so a row only carries its group's place
+    in it, from ``places``. No group has more than ``most_cuts``.
+    """
+
+    by: list[str]
+    column: str
+    cuts: Column
+    places: DataFrame
+    most_cuts: int
+
+    @classmethod
+    def of(cls, large_rows: DataFrame, by: Sequence[str], column: str, largest: int, max_rows: int) -> ValueRanges:
+        """Ranges of about ``max_rows`` for rows that carry their ``group_rows``."""
+        found = cut_points(large_rows, by, column, range_count(largest, max_rows), max_rows)
+        cuts, places = [], []
+        for group in collect_bounded(found, "cut points").to_pylist():
+            places.append((*(group[name] for name in by), len(cuts), len(group["cuts"])))
+            cuts += group["cuts"]
+        schema = f"{found.select(*by).schema.toDDL()}, first_cut int, n_cuts int"
+        listed = F.broadcast(local_table(found.sparkSession, places, schema))
+        return cls(list(by), column, constant(cuts, dict(found.dtypes)["cuts"]), listed, max(p[-1] for p in places))
+
+    def locate(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Add ``range``: 2i between cuts i-1 and i, and 2i+1 on cut i. A left join gives small groups 0."""
+        value = F.col(self.column)
+
+        def cut(number: Column) -> Column:
+            return F.when(number < F.col("n_cuts"), F.get(self.cuts, F.col("first_cut") + number))
+
+        binary_search = F.aggregate(
+            F.lit([1 << bit for bit in reversed(range(self.most_cuts.bit_length()))]),
+            F.lit(0),
+            lambda i, stride: F.when(cut(i + stride - 1) < value, i + stride).otherwise(i),
+            lambda i: 2 * i + cut(i).eqNullSafe(value).cast("int"),
+        )
+        located = F.when(F.col("n_cuts").isNull(), 0).otherwise(binary_search)
+        return rows.join(self.places, self.by, how).withColumn("range", located).drop("first_cut", "n_cuts")
+
+
 def with_ranks(
-    rows: DataFrame,
-    by: Sequence[str],
-    columns: Sequence[str],
-    largest: int | None = None,
-    max_rows: int = MAX_SORTED_ROWS,
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], largest: int | None = None, max_rows: int | None = None
 ) -> DataFrame:
     """Add ``<column>_rank`` for each non-null column, and ``group_rows``, the size of the group.
 
     Ranks ascend from 1 and ties share the mean of their positions. ``rows`` is read more than once;
     a known bound on the ``largest`` group saves one of these passes.
     """
-    largest = largest_group(rows, by) if largest is None else largest
-    if largest <= max_rows:
+    largest, max_rows = largest_group(rows, by) if largest is None else largest, max_rows or MAX_SORTED_ROWS
+    large = large_groups(rows, by, max_rows) if largest > max_rows else None
+    if large is None or large.isEmpty():
         ranks = {f"{column}_rank": _average_rank(by, column) for column in columns}
         return rows.withColumns(ranks | {"group_rows": _size(by, columns[0])})
 
-    large_rows = rows.join(large_groups(rows, by, max_rows), list(by))
-    n_ranges = range_count(largest, max_rows)
-
-    def cut_up(column: str) -> tuple[DataFrame, DataFrame]:
-        cuts = lookup_table(cut_points(large_rows, by, column, n_ranges, max_rows), extra_bytes=8 * F.size("cuts"))
-        located = _locate(rows.join(cuts, list(by)), column, n_ranges)
-        return cuts, lookup_table(range_offsets(located.groupBy(*by, "range").agg(F.count("*").alias("n")), by))
+    def cut_up(column: str) -> tuple[ValueRanges, DataFrame]:
+        ranges = ValueRanges.of(rows.join(large, list(by)), by, column, largest, max_rows)
+        counts = ranges.locate(rows).groupBy(*by, "range").agg(F.count("*").alias("n"))
+        return ranges, lookup_table(range_offsets(counts, by))
 
     ranked = rows
-    for column, (cuts, offsets) in zip(columns, concurrently(rows.sparkSession, [partial(cut_up, c) for c in columns])):
-        located = _locate(ranked.drop("group_rows").join(cuts, list(by), "left"), column, n_ranges)
-        ranked = _rank_by_range(located, offsets, by, column, max_rows)
+    for ranges, offsets in concurrently(rows.sparkSession, [partial(cut_up, column) for column in columns]):
+        ranked = _rank_by_range(ranges.locate(ranked.drop("group_rows"), "left"), offsets, by, ranges.column, max_rows)
     return ranked
 
 
@@ -107,18 +144,6 @@ def _size(partition: Sequence[str], column: str) -> Column:
     return F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def _locate(rows: DataFrame, column: str, n_ranges: int) -> DataFrame:
-    """Replace ``cuts`` by ``range``: 2i between cuts i-1 and i, 2i+1 on cut i, and 0 without cuts."""
-    value = F.col(column)
-    binary_search = F.aggregate(
-        F.lit([1 << bit for bit in reversed(range((n_ranges + 1).bit_length()))]),
-        F.lit(0),
-        lambda i, stride: F.when(F.get("cuts", i + stride - 1) < value, i + stride).otherwise(i),
-        lambda i: 2 * i + F.get("cuts", i).eqNullSafe(value).cast("int"),
-    )
-    return rows.withColumn("range", F.when(F.col("cuts").isNull(), 0).otherwise(binary_search)).drop("cuts")
-
-
 def _rank_by_range(located: DataFrame, offsets: DataFrame, by: Sequence[str], column: str, max_rows: int) -> DataFrame:
     part, rank, below = [*by, "range"], f"{column}_rank", F.coalesce("rows_below", F.lit(0))
     ties = lookup_table(offsets.where((F.col("range") % 2 == 1) & (F.col("range_rows") > max_rows)))

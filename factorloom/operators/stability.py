@@ -151,6 +151,7 @@ def selection_report(
 ) -> DataFrame:
     """Per key and feature, over all windows: frequency, IC statistics and the weight ``feat_w``."""
     keys, signs = [*by, "feature"], sign_summary(tolerance=weighting.sign_tolerance)
+    history = checkpoint(history.select(*keys, "window_no", "is_selected", "ic"))
     counted = history.groupBy(*keys).agg((F.count_if("is_selected") / F.count("*")).alias("sel_freq"), *signs)
     tested = newey_west(history, keys, "window_no", "ic", longest=most_windows).select(*keys, "t_stat")
     share, significance = weighting.frequency_share, F.tanh(F.abs("t_stat") / 2)

@@ -36,8 +36,8 @@ def rank_vectors(
     width: int,
     centred: bool = False,
     largest: int | None = None,
-    max_cells: int = MAX_MATRIX_CELLS,
-    max_values: int = MAX_RANGE_VALUES,
+    max_cells: int | None = None,
+    max_values: int | None = None,
 ) -> DataFrame:
     """Replace the ``width`` elements of ``x`` by their ranks in the group, and add its size ``group_rows``.
 
@@ -49,10 +49,10 @@ def rank_vectors(
 
     def rank_group(group: pa.Table) -> pa.Table:
         sized = group.append_column("group_rows", pa.array(np.full(group.num_rows, group.num_rows)))
-        return _with_ranks(sized, lambda _, counts: _mid_ranks(counts, counts.sum() if centred else None))
+        return centred_ranks(sized) if centred else _with_ranks(sized, lambda _, counts: _mid_ranks(counts, None))
 
     largest = largest_group(rows, by) if largest is None else largest
-    max_rows = max_cells // width
+    max_rows = rows_per_matrix(width, max_cells)
     if largest <= max_rows:
         return map_groups(rows, by, rank_group, schema)
 
@@ -62,12 +62,22 @@ def rank_vectors(
     # Block numbers depend on row order, so they are fixed in a checkpoint before they are used twice.
     block = F.expr(f"monotonically_increasing_id() div {max(max_rows // BLOCKS_PER_MATRIX, 1)}")
     blocked = checkpoint(large_rows.withColumn("block", block))
-    cuts = _feature_cuts(blocked, by, largest, max_values)
+    cuts = _feature_cuts(blocked, by, largest, max_values or MAX_RANGE_VALUES)
     value_ranks = _rank_values(_distinct_values(blocked, by, cuts), by, centred)
     ranked_large = _look_up(blocked, value_ranks, by, schema)
     return map_groups(small_rows, by, rank_group, schema).unionByName(ranked_large)
 
 
+def rows_per_matrix(width: int, max_cells: int | None = None) -> int:
+    """The size up to which a group is ranked in one task."""
+    return (max_cells or MAX_MATRIX_CELLS) // width
+
+
+def centred_ranks(group: pa.Table) -> pa.Table:
+    """Inside a task: a whole group's rows with ``x`` replaced by its centred ranks."""
+    return _with_ranks(group, lambda _, counts: _mid_ranks(counts, counts.sum()))
+
+
 def _mid_ranks(counts: np.ndarray, centre_among: int | None) -> np.ndarray:
     """Average ranks of ascending distinct values, from how often each occurs."""
     mean_rank = 0 if centre_among is None else (centre_among + 1) / 2
