@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.errors import PythonException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ log = logging.getLogger(__name__)
 
 WINDOW = ["window_no"]
 ADVISED_WINDOWS = 5
+# How Spark reports a cancelled job or a lost session. Neither is a window's fault.
+STOPPED = re.compile(r"Job \d+ cancelled|stopped SparkContext|SparkContext (has been|was) shut ?down")
 WINDOW_SCHEMA = "run_id bigint, window_no int, train_start date, train_end date, picks array<string>, error_text string"
 
 # Takes rows with ``window_no``, ``y`` and ``x``; returns ``window_no``, ``pos`` and ``is_selected``.
@@ -72,7 +76,7 @@ def stability_study(
         large_enough = schedule.describe(space.rows).where(F.col("n_train") >= settings.min_rows)
         usable = schedule.only(row["window_no"] for row in sinks.as_records(large_enough))
 
-        monthly = feature_ic.monthly_ic(space.rows, len(panel.features), min_rows=settings.ic_min_rows, complete=True)
+        monthly = feature_ic.monthly_ic(space.rows, len(panel.features), min_rows=settings.ic_min_rows)
         select = select or partial(_select, width=len(panel.features), settings=settings)
         training = usable.assign(space.rows, "train")
         (picks, errors), monthly = concurrently(
@@ -116,7 +120,9 @@ def _pick(rows: DataFrame, numbers: list[int], select: Select) -> tuple[dict[int
         chosen = select(rows.where(F.col("window_no").isin(numbers))).where("is_selected")
         lists = chosen.groupBy(*WINDOW).agg(F.sort_array(F.collect_list("pos")).alias("picks"))
         return {row["window_no"]: row["picks"] for row in collect_bounded(lists, "windows").to_pylist()}, {}
-    except (PythonException, ArithmeticError, ValueError) as error:
+    except (PySparkException, Py4JJavaError, ArithmeticError, ValueError) as error:
+        if STOPPED.search(str(error)):
+            raise
         if len(numbers) == 1:
             log.warning("Selection failed in window %d: %s", numbers[0], error)
             return {}, {numbers[0]: str(error)}

@@ -116,6 +116,25 @@ def test_a_failing_window_is_recorded_and_the_others_go_on(spark, splits_dir, tm
     assert "Only 2 windows fit" in caplog.text
 
 
+def test_a_failure_inside_the_jvm_is_recorded_too(spark, splits_dir, tmp_path):
+    def select(rows):
+        pos = F.when(F.col("window_no") == 1, F.raise_error("made-up failure")).otherwise(3).alias("pos")
+        return rows.select("window_no").distinct().select("window_no", pos, F.lit(True).alias("is_selected"))
+
+    stability_study(spark, splits_dir, str(tmp_path), select=select)
+    assert [window["status"] for window in saved_windows(tmp_path)] == ["ok", "error"]
+
+
+def test_a_cancelled_job_stops_the_study(spark, splits_dir, tmp_path):
+    def select(rows):
+        spark.sparkContext.setJobGroup("withdrawn", "cancelled by a test")
+        spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs("withdrawn")
+        return spark.range(1).selectExpr("int(id) AS window_no", "0 AS pos", "true AS is_selected")
+
+    with pytest.raises(Exception, match="cancelled"):
+        stability_study(spark, splits_dir, str(tmp_path), select=select)
+
+
 def test_the_study_needs_one_window(spark, splits_dir, tmp_path):
     with pytest.raises(TooFewMonths):
         stability_study(spark, splits_dir, str(tmp_path), StabilitySettings(train_months=20, held_out_months=5))
