@@ -14,14 +14,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.cluster import Workspace, cached, checkpoint, concurrently
-from factorloom.functions.names import name_at
+from factorloom.cluster import Workspace, cached, checkpoint, concurrently, local_table
+from factorloom.functions.names import name_at, quoted
 from factorloom.operators import factors, feature_ic, selection, windows
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import IMPUTE_FIRST, Recipe
 from factorloom.operators.selection import Selector
-from factorloom.sources.panel import Panel
+from factorloom.sources.panel import Panel, Roles
 
 WINDOW = ["window_no"]
 
@@ -44,6 +44,26 @@ class Layout:
         return windows.rolling(months, self.train_months, self.test_months, self.step)
 
 
+def window_calendar(table: DataFrame, roles: Roles = Roles(), layout: Layout = Layout()) -> DataFrame:
+    """Each window's months with their ``role``, their rows with a target, and the dates on which those fall."""
+    dated = table.withColumn("trading_date", F.col(quoted(roles.date)).cast("date"))
+    months = checkpoint(
+        Panel.of(dated, roles)
+        .labelled()
+        .rows.groupBy("eom")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("trading_date").alias("n_dates"),
+            F.min("trading_date").alias("first_date"),
+            F.max("trading_date").alias("last_date"),
+        )
+    )
+    observed = windows.observed_months(months)
+    numbers = local_table(table.sparkSession, enumerate(observed), "month_no int, eom date")
+    assigned = layout.schedule(observed).assign(months.join(numbers, "eom"))
+    return assigned.select(*WINDOW, "eom", "month_no", "role", *months.columns[1:])
+
+
 class WalkForward(Workspace):
     """The panel's rows with a target, placed in windows. Use it in a ``with`` block.
 

@@ -65,8 +65,13 @@ class Panel:
     roles: Roles = Roles()
 
     @classmethod
-    def of(cls, frame: DataFrame, roles: Roles = Roles(), exclude: Sequence[str] = ()) -> Panel:
-        """Validate ``frame`` and take its other numeric columns, in order, as the features."""
+    def of(
+        cls, frame: DataFrame, roles: Roles = Roles(), exclude: Sequence[str] = (), has_month_ends: bool = False
+    ) -> Panel:
+        """Validate ``frame`` and take its other numeric columns, in order, as the features.
+
+        Rows may be dated on any day of their month. ``has_month_ends`` saves the look at the dates.
+        """
         rows = roles.adopt(frame)
         features = tuple(
             field.name
@@ -75,7 +80,7 @@ class Panel:
         )
         if not features:
             raise SchemaError("The panel has no numeric predictor besides its id, date and target.")
-        return cls(rows, features, roles)
+        return cls(rows if has_month_ends else with_month_ends(rows), features, roles)
 
     def where(self, condition: Column) -> Panel:
         return replace(self, rows=self.rows.where(condition))
@@ -120,10 +125,23 @@ class Panel:
         """``id``, ``eom``, ``y`` (null if missing), ``extra`` and the raw features as ``x``."""
         return self.rows.select("id", "eom", finite("y").alias("y"), *extra, pack(self.features).alias("x"))
 
+    def fingerprint(self) -> dict:
+        """Identifies the features and the rows, in whatever order or files they lie."""
+        # A hash skips nulls, so their places are hashed too.
+        row_hash = F.xxhash64("id", "eom", "y", "x", F.transform("x", F.isnull))
+        n_rows, checksum = self.vectors().agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+        return {"features": list(self.features), "n_rows": n_rows, "checksum": str(checksum)}
+
     def widen(self, vectors: DataFrame) -> DataFrame:
         """Undo :meth:`vectors`: one column per feature, and the input's role names."""
         return self.roles.restore(unpack(vectors, self.features))
 
 
+def with_month_ends(rows: DataFrame) -> DataFrame:
+    """Move ``eom`` to the last day of its month. If it is there already it is left alone, so that scans prune by it."""
+    month_end = F.last_day("eom")
+    return rows if rows.where(F.col("eom") != month_end).isEmpty() else rows.withColumn("eom", month_end)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> Panel:
-    return Panel.of(read_table(spark, data_dir, "stock_panel"))
+    return Panel.of(read_table(spark, data_dir, "stock_panel"), has_month_ends=True)

@@ -7,11 +7,14 @@ import pytest
 from factorloom import cli
 from factorloom.plans import sweep
 from factorloom.queries import studies
+from factorloom.sources import sinks
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, read_csv_folder, saved_record, to_pandas, write_tables
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
 
 MODELS = [f"{family}_{features}" for family in ("ridge", "trees") for features in ("all", "pca", "sel")]
+CONFIG = {"run_name": "only", "tr_size": 24, "te_size": 12, "w_step": 12, "n_clusters": 3, "factor_method": "mean"}
+CONFIG |= {"corr_limit": 0.9, "n_trees": 5, "max_depths": [2], "min_child_weights": [1.0]}
 
 
 def test_rolling_backtest(spark, planted_dir, tmp_path):
@@ -46,7 +49,8 @@ def test_an_empty_selection_is_not_tuned_and_takes_no_position(spark, tmp_path):
 
 def test_feature_weights_come_from_earlier_windows_only(spark, planted_dir, tmp_path):
     summary = to_pandas(studies.weighted_models_backtest(spark, planted_dir, str(tmp_path))).set_index("model")
-    assert sorted(summary.index) == ["market", "ridge_all", "ridge_weighted", "trees_weighted"]
+    assert sorted(summary.index) == ["market", "ridge_all", "ridge_weighted", "trees_all", "trees_weighted"]
+    assert summary.loc["trees_all", "ic_mean"] != summary.loc["trees_weighted", "ic_mean"]
     assert (summary.drop("market")["ic_mean"] > 0.4).all()
     weights = read_csv_folder(tmp_path / "feature_weights").pivot(index="window_no", columns="feature", values="feat_w")
     assert (weights.loc[0] == 1).all()
@@ -80,6 +84,30 @@ def test_a_stopped_sweep_keeps_finished_runs_and_redoes_the_rest(spark, tmp_path
             assert list(result.loc[(name, model), "ann_ret":"sharpe"]) == pytest.approx(plain.annualised(series))
 
 
+@pytest.mark.parametrize("query", [studies.config_sweep, studies.ridge_config_sweep])
+def test_deep_trees_in_a_skipped_run_do_not_stop_a_sweep(spark, tmp_path, query):
+    configs = pd.DataFrame([CONFIG | {"tr_size": 300, "max_depths": [12]}])
+    assert query(spark, write_tables(tmp_path, stock_panel=planted_panel(2), run_configs=configs)).isEmpty()
+
+
+def test_a_sweep_keeps_results_only_while_the_panel_is_the_same(spark, tmp_path, monkeypatch):
+    backtest, started = sweep.STUDIES["ridge"], []
+
+    def counted(data, folder, settings):
+        started.append(sinks.read_record(spark, f"{folder}/record"))
+        return backtest(data, folder, settings)
+
+    def n_months(name, panel):
+        folder = write_tables(tmp_path / name, stock_panel=panel, run_configs=pd.DataFrame([CONFIG]))
+        return studies.ridge_config_sweep(spark, folder, str(tmp_path / "out")).first().n_months
+
+    monkeypatch.setitem(sweep.STUDIES, "ridge", counted)
+    short = planted_panel(10, n_months=72)
+    assert n_months("first", short) == n_months("reordered", short[::-1]) == 12
+    assert n_months("grown", planted_panel(10)) == 24
+    assert started == [None, {}]
+
+
 def test_commands_take_other_column_names_and_settings(spark, tmp_path, capsys):
     renamed = planted_panel(20).rename(columns={"id": "stock", "eom": "month", TARGET: "next"})
     panel = write_tables(tmp_path, panel=renamed) + "/panel.parquet"
