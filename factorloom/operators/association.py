@@ -1,13 +1,14 @@
 """How strongly columns go together, whatever their types.
 
 Each pair uses the rows where both values are present. Every measure takes one pass for all of its
-pairs and shuffles only partial sums.
+pairs and shuffles only partial sums, and the matrix takes one pass for all three measures.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 from typing import Any
 
@@ -16,25 +17,34 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from factorloom.cluster import cached, checkpoint, concurrently, local_table
-from factorloom.functions.names import pack, quoted
+from factorloom.functions.names import pack, quoted, unpack
 from factorloom.functions.numeric import ratio_or_zero
 from factorloom.operators import encoding, matrices
-from factorloom.operators.moments import PairwiseMoments, grouped_moments
+from factorloom.operators.moments import PairwiseMoments, grouped_moments, merge_partial
 
 PAIR = ["pos_a", "pos_b"]
+CATEGORY_FIELDS = "pos_a int, category string, pos_b int, n long, mean double, squares double"
+ALL_SUMS = (
+    f"pairwise struct<{', '.join(f'{name} array<double>' for name in PairwiseMoments._fields)}>, "
+    f"category struct<{CATEGORY_FIELDS}>, combo struct<x array<string>, combo_rows long>"
+)
 
 
 def pearson_pairs(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` and ``pearson`` per unordered pair: null under two rows, 0 if a side is constant."""
+    return _pearson_pairs(grouped_moments(frame.select(pack(columns).alias("x")), kind=PairwiseMoments), columns)
 
+
+def _pearson_pairs(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
     def correlate(row: Any) -> Iterator[tuple]:
-        moments = PairwiseMoments.load(row)
-        a, b = np.triu_indices(len(moments.n), 1)
-        return zip(a, b, moments.n[a, b].astype(np.int64), moments.correlation()[a, b])
+        sums = PairwiseMoments.load(row)
+        a, b = np.triu_indices(len(sums.n), 1)
+        return zip(a, b, sums.n[a, b].astype(np.int64), sums.correlation()[a, b])
 
-    moments = grouped_moments(frame.select(pack(columns).alias("x")), kind=PairwiseMoments)
     measured = matrices.solve_each(moments, (), correlate, "pos_a int, pos_b int, n_rows long, pearson double")
     pearson = F.when(F.col("n_rows") >= 2, F.col("pearson")).alias("pearson")
     pairs = combinations(enumerate(columns), 2)
@@ -48,15 +58,18 @@ def correlation_ratios(frame: DataFrame, categories: Sequence[str], values: Sequ
     ``n_categories``. ``eta`` is null without rows and 0 if either side is constant.
     """
     packed = frame.select(pack(categories, "string").alias("labels"), pack(values).alias("x"))
-    schema = "pos_a int, category string, pos_b int, n long, mean double, squares double"
+    return _correlation_ratios(matrices.map_batches(packed, _category_moments, CATEGORY_FIELDS), categories, values)
+
+
+def _correlation_ratios(sums: DataFrame, categories: Sequence[str], values: Sequence[str]) -> DataFrame:
     n, gap = F.col("n"), F.col("mean") - F.col("grand_mean")
-    with cached(matrices.map_batches(packed, _category_moments, schema)) as partial:
-        grand = partial.groupBy(*PAIR).agg(
+    with cached(sums):
+        grand = sums.groupBy(*PAIR).agg(
             (F.sum(n * F.col("mean")) / F.sum(n)).alias("grand_mean"),
             (F.min("mean") < F.max("mean")).alias("means_differ"),
         )
         per_category = (
-            partial.join(F.broadcast(grand), PAIR)
+            sums.join(F.broadcast(grand), PAIR)
             .groupBy(*PAIR, "means_differ", "category")
             .agg(
                 F.sum(n).alias("n"),
@@ -81,8 +94,12 @@ def cramers_v(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``k_a`` and ``k_b`` count a column's categories in the whole table, even those that occur only
     where the other column is null. Both statistics are null without rows and 0 for a single category.
     """
+    return _cramers_v(frame.withColumn("combo_rows", F.lit(1)), columns)
+
+
+def _cramers_v(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = list(combinations(enumerate(columns), 2))
-    combos = checkpoint(frame.groupBy(*map(quoted, columns)).agg(F.count("*").alias("combo_rows")))
+    combos = checkpoint(counted.groupBy(*map(quoted, columns)).agg(F.sum("combo_rows").alias("combo_rows")))
     cell = "struct({} AS pos_a, {} AS pos_b, string({}) AS a, string({}) AS b)"
     every_pair = ", ".join(cell.format(i, j, quoted(a), quoted(b)) for (i, a), (j, b) in pairs)
     cells = (
@@ -127,7 +144,13 @@ def association_matrix(frame: DataFrame, categorical: Sequence[str] = (), dates:
     kinds = encoding.column_kinds(frame, categorical)
     numbers = [name for name, kind in kinds.items() if kind == encoding.NUMERIC]
     labels = [name for name, kind in kinds.items() if kind == encoding.CATEGORICAL]
-    frame = encoding.with_day_numbers(frame, numbers)
+    packed = encoding.with_day_numbers(frame, numbers).select(
+        pack(labels, "string").cast("array<string>").alias("labels"), pack(numbers).cast("array<double>").alias("x")
+    )
+    all_sums = checkpoint(matrices.map_batches(packed, partial(_all_sums, StructType.fromDDL(ALL_SUMS)), ALL_SUMS))
+
+    def sums(kind: str) -> DataFrame:
+        return all_sums.where(F.col(kind).isNotNull()).select(f"{kind}.*")
 
     def both_ways(pairs: DataFrame, measure: str, value: str) -> DataFrame:
         mirrored = "inline(array(struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b)))"
@@ -135,11 +158,13 @@ def association_matrix(frame: DataFrame, categorical: Sequence[str] = (), dates:
 
     measures = []
     if len(numbers) > 1:
-        measures.append(lambda: both_ways(pearson_pairs(frame, numbers), "pearson", "pearson"))
+        moments = merge_partial(sums("pairwise"), [], PairwiseMoments)
+        measures.append(lambda: both_ways(_pearson_pairs(moments, numbers), "pearson", "pearson"))
     if numbers and labels:
-        measures.append(lambda: both_ways(correlation_ratios(frame, labels, numbers), "correlation_ratio", "eta"))
+        means = sums("category")
+        measures.append(lambda: both_ways(_correlation_ratios(means, labels, numbers), "correlation_ratio", "eta"))
     if len(labels) > 1:
-        measures.append(lambda: both_ways(cramers_v(frame, labels), "cramers_v", "cramers_v"))
+        measures.append(lambda: both_ways(_cramers_v(unpack(sums("combo"), labels), labels), "cramers_v", "cramers_v"))
     diagonal = local_table(
         frame.sparkSession,
         [(name, name, "pearson" if name in numbers else "cramers_v", 1.0) for name in kinds],
@@ -155,6 +180,27 @@ def _for_pairs(pairs: Iterable[tuple[tuple[int, str], tuple[int, str]]], measure
     return listed.join(measured, PAIR, "left").fillna(0, ["n_rows"])
 
 
+def _all_sums(schema: StructType, batches: matrices.Batches) -> matrices.Batches:
+    """Each block's partial sums for all three measures. A row holds one kind, and the other two are null."""
+    fields = to_arrow_schema(schema)
+
+    def rows_of(kind: str, sums: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [sums.to_struct_array() if own.name == kind else pa.nulls(len(sums), own.type) for own in fields]
+        return pa.record_batch(columns, schema=fields)
+
+    for block in matrices.blocks(batches):
+        x, labels = matrices.to_matrix(block["x"]), matrices.to_matrix(block["labels"])
+        if x.shape[1] > 1:
+            moments = PairwiseMoments.of(x)._asdict()
+            yield rows_of("pairwise", pa.record_batch({name: [cells.ravel()] for name, cells in moments.items()}))
+        if x.size and labels.size:
+            yield from (rows_of("category", sums) for sums in _category_moments(block.to_batches()))
+        if labels.shape[1] > 1:
+            combos = Counter(map(tuple, labels))
+            counted = {"x": pa.array(combos, pa.list_(pa.string())), "combo_rows": list(combos.values())}
+            yield rows_of("combo", pa.record_batch(counted))
+
+
 def _category_moments(batches: matrices.Batches) -> matrices.Batches:
     """Per block, category and value column: the count, mean and centred squares of finite values."""
     for block in matrices.blocks(batches):

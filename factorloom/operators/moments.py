@@ -107,7 +107,11 @@ def grouped_moments(rows: DataFrame, by: Sequence[str] = (), kind: type = Moment
         for some in batched(parts, MAX_HELD_SUMMARIES):
             yield from _merged(some)
 
-    partial = matrices.map_batches(rows.select(*by, "x"), summarise, _schema(rows, by, kind))
+    return merge_partial(matrices.map_batches(rows.select(*by, "x"), summarise, _schema(rows, by, kind)), by, kind)
+
+
+def merge_partial(partial: DataFrame, by: Sequence[str], kind: type = Moments) -> DataFrame:
+    """:func:`merge_moments` in two steps, for summaries that come from very many tasks."""
     salted = partial.withColumn("salt", F.spark_partition_id() % MERGE_FAN_OUT)
     return merge_moments(merge_moments(salted, [*by, "salt"], kind), by, kind)
 
