@@ -41,6 +41,12 @@ class SplitDates:
             condition &= F.col("eom") <= last
         return condition
 
+    def spans(self, *splits: str) -> Column:
+        """As :meth:`covers`, but only from the earliest of the named splits to the latest."""
+        first, last = min(splits, key=SPLITS.index), max(splits, key=SPLITS.index)
+        day_before = {"valid": self.train_end, "test": self.valid_end}.get(first)
+        return self.covers(last) & (F.col("eom") > day_before) if day_before else self.covers(last)
+
 
 OPEN_SPLITS = SplitDates()
 STUDY_SPLITS = SplitDates(start=date(2005, 1, 1), end=date(2024, 12, 31))

@@ -38,14 +38,10 @@ class Holdout(Workspace):
     def preprocessor(self) -> Preprocessor:
         return Preprocessor.fit(self.rows.where(self.dates.covers("train")), self.features, self.recipe)
 
-    @property
-    def parameters(self) -> DataFrame:
-        return self.preprocessor.parameters(self.rows.sparkSession)
-
     def prepared(self, *splits: str) -> DataFrame:
         """``split``, ``id``, ``eom``, ``y`` and the preprocessed ``x`` of the named splits, or of all."""
         splits = splits or SPLITS
-        rows = self.rows.where(self.dates.covers(max(splits, key=SPLITS.index)) & in_split(*splits))
+        rows = self.rows.where(self.dates.spans(*splits) & in_split(*splits))
         return self.preprocessor.transform(rows.select("split", *rows.drop("split").columns))
 
     def labelled(self, *splits: str) -> DataFrame:

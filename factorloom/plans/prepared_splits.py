@@ -1,68 +1,94 @@
-"""Preprocess a raw panel once and save the three splits for later studies."""
+"""Preprocess a raw panel once and save the splits for later studies, and the fit for later rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
-from functools import reduce
+from dataclasses import asdict, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.cluster import concurrently
-from factorloom.functions.names import unpack
+from factorloom.functions.names import pack, quoted, unpack
 from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators.encoding import OneHot
+from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import PARAMETER_SCHEMA, Recipe
 from factorloom.plans.holdout import Holdout
 from factorloom.sources import sinks
-from factorloom.sources.panel import Panel, Roles
+from factorloom.sources.panel import Panel, Roles, SchemaError
 from factorloom.sources.tables import read_parquet
 
 
 def prepare_splits(
-    panel: Panel, output_dir: str, recipe: Recipe, dates: SplitDates = STUDY_SPLITS, one_hot: Sequence[str] = ()
+    panel: Panel,
+    output_dir: str,
+    recipe: Recipe,
+    dates: SplitDates = STUDY_SPLITS,
+    one_hot: Sequence[str] = (),
+    raw: Sequence[str] = (),
+    carry: Sequence[str] = (),
+    splits: Sequence[str] = SPLITS,
 ) -> DataFrame:
-    """Write ``train``, ``valid`` and ``test`` (Parquet), ``parameters`` and ``summary`` (JSON).
+    """Write the named ``splits`` (Parquet), and ``parameters``, ``recipe`` and ``summary`` (JSON).
 
     Returns the saved rows with their ``split``. Rows without a target stay and count in the fit. Each
-    ``one_hot`` column is replaced by unscaled indicators for its training categories.
+    ``one_hot`` column is replaced by unscaled indicators for its training categories. The ``raw``
+    predictors stay in place untransformed, with null for missing values; ``carry`` names further columns to keep.
     """
     spark = panel.rows.sparkSession
-    panel = panel.with_features([name for name in panel.features if name not in one_hot])
+    predictors = [name for name in panel.features if name not in one_hot]
+    if raw:
+        panel = replace(panel, rows=panel.with_features(raw).cleaned())
+    panel = panel.with_features([name for name in predictors if name not in raw])
+    if not panel.features:
+        raise SchemaError("No predictor is left to preprocess.")
     encoders = [OneHot.fit(panel.rows.where(dates.covers("train")), column) for column in one_hot]
-    with Holdout(panel, recipe, dates, carry=one_hot) as data:
-        prepared = unpack(data.prepared(), panel.features)
-        for encoder in encoders:
-            prepared = encoder.expand(prepared)
+
+    with Holdout(panel, recipe, dates, carry=list(dict.fromkeys([*carry, *one_hot, *raw]))) as data:
+        preprocessor = data.preprocessor
 
         def save(split: str) -> tuple[DataFrame, int]:
-            rows = prepared.where(F.col("split") == split).drop("split")
+            columns = map(quoted, ["id", "eom", *carry, "y", *one_hot, *predictors])
+            rows = unpack(data.prepared(split), panel.features).selectExpr(*columns)
+            for encoder in encoders:
+                rows = encoder.expand(rows)
             saved = sinks.write_parquet(panel.roles.restore(rows), f"{output_dir}/{split}")
             return saved.select(F.lit(split).alias("split"), "*"), saved.count()
 
-        *written, parameters = concurrently(
-            spark,
-            [lambda split=split: save(split) for split in SPLITS]
-            + [lambda: sinks.as_records(save_parameters(data.parameters, output_dir))],
-        )
+        writes = [partial(save, split) for split in splits]
+        *written, _ = concurrently(spark, [*writes, partial(save_preprocessor, spark, preprocessor, output_dir)])
     sets, counts = zip(*written)
-    logged = {row["feature"] for row in parameters if row["is_logged"]}
     summary = {
         "n_rows_input": panel.rows.count(),
         "n_rows_total": sum(counts),
-        "n_rows": dict(zip(SPLITS, counts)),
+        "n_rows": dict(zip(splits, counts)),
         "split_dates": asdict(dates),
         "roles": asdict(panel.roles),
         "recipe": asdict(recipe),
-        "predictors": panel.features,
+        "predictors": predictors,
+        "raw_predictors": list(raw),
         "indicators": {encoder.column: dict(zip(encoder.column_names, encoder.categories)) for encoder in encoders},
-        "logged_predictors": [name for name in panel.features if name in logged],
+        "logged_predictors": list(preprocessor.fitted.query("is_logged")["feature"]),
     }
     sinks.write_record(spark, summary, f"{output_dir}/summary")
     return reduce(DataFrame.union, sets)
 
 
+def raw_predictors(panel: Panel, include: Sequence[str] | None = None, exclude: Sequence[str] = ()) -> list[str]:
+    """The predictors to leave untransformed: all but ``include`` if that is given, and else ``exclude``."""
+    named = panel.with_features(exclude if include is None else include).features
+    return [name for name in panel.features if (name in named) == (include is None)]
+
+
+def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, output_dir: str) -> DataFrame:
+    """:func:`save_parameters`, with the ``recipe`` that says how to apply them."""
+    saved = save_parameters(preprocessor.parameters(spark), output_dir)
+    sinks.write_record(spark, asdict(preprocessor.recipe), f"{output_dir}/recipe")
+    return saved
+
+
 def save_parameters(parameters: DataFrame, output_dir: str) -> DataFrame:
     """Save one fit's parameters, a line per feature, and return them as read back."""
     sinks.write_json(parameters.coalesce(1).sortWithinPartitions("pos"), f"{output_dir}/parameters")
@@ -73,6 +99,29 @@ def load_parameters(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_json(spark, f"{folder}/parameters", PARAMETER_SCHEMA)
 
 
+def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
+    recipe = sinks.read_record(spark, f"{folder}/recipe")
+    if recipe is None:
+        raise FileNotFoundError(f"No preprocessing has been saved in {folder}.")
+    return Preprocessor.from_parameters(load_parameters(spark, folder), Recipe(**recipe))
+
+
+def apply_saved(rows: DataFrame, saved_dir: str, output_path: str) -> DataFrame:
+    """Transform new ``rows`` with the preprocessing in ``saved_dir``, without refitting, and save them.
+
+    Predictors are matched by name, and follow the other columns, which are unchanged.
+    """
+    preprocessor = load_preprocessor(rows.sparkSession, saved_dir)
+    predictors = list(preprocessor.fitted["feature"])
+    missing = [name for name in predictors if name not in rows.columns]
+    if missing:
+        raise SchemaError(f"The new rows lack the saved predictors {missing}.")
+    others = F.struct(*(quoted(name) for name in rows.columns if name not in predictors)).alias("others")
+    transformed = preprocessor.transform(rows.select(others, pack(predictors).alias("x")))
+    values = [f"get(x, {pos}) AS {quoted(name)}" for pos, name in enumerate(predictors)]
+    return sinks.write_parquet(transformed.selectExpr("others.*", *values), output_path)
+
+
 def load_splits(spark: SparkSession, folder: str, splits: tuple[str, ...] = SPLITS, roles: Roles = Roles()) -> Panel:
     """Saved sets as one panel with a ``split`` column. All are read with the training set's schema."""
     schema = read_parquet(spark, f"{folder}/train").schema

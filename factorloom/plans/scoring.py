@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,12 @@ from factorloom.sources.panel import Panel
 def train_model(
     panel: Panel, model_dir: str, recipe: Recipe = LOG_FIRST, alphas: Sequence[float] = holdout.MSE_ALPHAS
 ) -> None:
-    """Fit on the training years, tune on validation, and save ``parameters`` and ``model`` as JSON."""
+    """Fit on the training years, tune on validation, and save the preprocessing and the ``model`` as JSON."""
     with holdout.Holdout(panel, recipe) as data:
         moments = holdout.split_moments(data.labelled("train", "valid"), ("train", "valid"))
-        prepared_splits.save_parameters(data.parameters, model_dir)
+        prepared_splits.save_preprocessor(panel.rows.sparkSession, data.preprocessor, model_dir)
     best = holdout.tune_ridge(moments, alphas).where("is_best").select("alpha", "valid_mse", "intercept", "coef")
-    record = sinks.as_records(best)[0] | {"features": panel.features, "recipe": asdict(recipe)}
+    record = sinks.as_records(best)[0] | {"features": panel.features}
     sinks.write_record(panel.rows.sparkSession, record, f"{model_dir}/model")
 
 
@@ -44,8 +44,7 @@ class Scorer:
         record = sinks.read_record(spark, f"{model_dir}/model")
         if record is None:
             raise FileNotFoundError(f"No model has been saved in {model_dir}.")
-        parameters = prepared_splits.load_parameters(spark, model_dir)
-        preprocessor = Preprocessor.from_parameters(parameters, Recipe(**record["recipe"]))
+        preprocessor = prepared_splits.load_preprocessor(spark, model_dir)
         return cls(record["features"], preprocessor, record["intercept"], record["coef"])
 
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.cluster import checkpoint, local_table, output_folder
+from factorloom.cluster import checkpoint, concurrently, local_table, output_folder
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS
 from factorloom.operators import features, preprocessing, tuning
 from factorloom.operators.encoding import OneHot
-from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, WINSOR_FIRST, Recipe
+from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, RECIPES, WINSOR_FIRST, Recipe
 from factorloom.operators.vector_ranks import rank_vectors
 from factorloom.plans import prepared_splits
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.walk_forward import WalkForward
-from factorloom.sources import sinks
+from factorloom.sources import feed, sinks
 from factorloom.sources.panel import Panel, read_panel
 from factorloom.sources.tables import read_table
 
 LONG_TAILED_FEATURES = ("me", "dolvol", "ami_126d", "ni_me", "sale_gr1")
+SCORES = ("f_score", "qmj", "mispricing_mgmt")
 INTERACTING_FEATURES = ("me", "be_me", "gp_at", "at_gr1", "ret_12_1", "rvol_21d")
 
 
@@ -42,6 +44,27 @@ def prepare_splits_with_countries(spark: SparkSession, data_dir: str, output_dir
     return prepared_splits.prepare_splits(read_panel(spark, data_dir), folder, IMPUTE_FIRST, one_hot=["excntry"])
 
 
+def selective_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save impute-first splits of the rows with a target, in which the bounded scores keep their own scale."""
+    panel, folder = read_panel(spark, data_dir).labelled(), output_folder(spark, "splits-selective", output_dir)
+    return prepared_splits.prepare_splits(panel, folder, IMPUTE_FIRST, OPEN_SPLITS, raw=SCORES, carry=["excntry"])
+
+
+def apply_saved_preprocessing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every usable delivery, transformed with the saved parameters of each ``recipe`` and saved as ``rows``."""
+    panel, folder = read_panel(spark, data_dir), output_folder(spark, "applied", output_dir)
+    delivered = feed.deliveries(feed.accepted(read_table(spark, data_dir, "panel_feed")))
+    delivered = checkpoint(delivered.drop("stated_at", "excntry"))
+
+    def fit_and_apply(recipe: str) -> DataFrame:
+        _saved_parameters(panel, RECIPES[recipe], f"{folder}/{recipe}")
+        saved = prepared_splits.apply_saved(delivered, f"{folder}/{recipe}", f"{folder}/{recipe}/rows")
+        return saved.select(F.lit(recipe).alias("recipe"), "*")
+
+    impute_first, log_first = concurrently(spark, [partial(fit_and_apply, r) for r in ("impute_first", "log_first")])
+    return impute_first.union(log_first)
+
+
 def impute_first_params(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the impute-first parameters of the training years for use on new data."""
     return _saved_parameters(read_panel(spark, data_dir), IMPUTE_FIRST, output_folder(spark, "parameters", output_dir))
@@ -116,4 +139,4 @@ def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved_parameters(panel: Panel, recipe: Recipe, folder: str) -> DataFrame:
     with Holdout(panel.where(STUDY_SPLITS.covers("train")), recipe) as data:
-        return prepared_splits.save_parameters(data.parameters, folder).drop("pos")
+        return prepared_splits.save_preprocessor(panel.rows.sparkSession, data.preprocessor, folder).drop("pos")

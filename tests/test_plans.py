@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorloom import cluster
+from factorloom.operators import association
 from factorloom.plans.walk_forward import Layout, WalkForward
 from factorloom.queries import calendars, dimensions, ingestion, portfolios, preparation, regressions, signals
+from factorloom.sources import sinks
 from factorloom.sources.panel import read_panel
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
@@ -64,15 +66,49 @@ def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, capsys, monke
     assert "BroadcastHashJoin" not in plan_of(rows.join(too_wide, "id"), capsys)
 
 
-def test_more_windows_take_no_more_jobs(spark, planted_dir):
-    def count_jobs(step: int) -> tuple[int, int]:
-        spark.sparkContext.setJobGroup(f"step-{step}", "counted by a test")
+def test_each_saved_split_scans_only_its_own_dates(spark, planted_dir, tmp_path, monkeypatch):
+    write, pushed = sinks.write_parquet, {}
+
+    def recorded(frame, path):
+        plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        pushed[path.rpartition("/")[2]] = re.search("PushedFilters: .*", plan)[0]
+        return write(frame, path)
+
+    monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
+    monkeypatch.setattr(sinks, "write_parquet", recorded)
+    preparation.prepare_splits_log_first(spark, planted_dir, str(tmp_path))
+    assert "LessThanOrEqual(eom,2015-12-31)" in pushed["train"]
+    assert "GreaterThan(eom,2015-12-31)" in pushed["valid"] and "LessThanOrEqual(eom,2018-12-31)" in pushed["valid"]
+    assert "GreaterThan(eom,2018-12-31)" in pushed["test"]
+
+
+def test_the_association_matrix_reads_its_input_once(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("id AS a", "id % 7 AS b", "string(id % 2) AS c", "id < 30 AS d")
+    assert association.association_matrix(rows.mapInArrow(counted, rows.schema)).count() == 16
+    assert n_read.value == 100
+
+
+def test_opening_a_table_leaves_the_session_alone(spark, tiny_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_panel(session, tiny_dir)
+    assert session.conf.getAll == before
+
+
+def test_more_windows_take_no_more_jobs(spark, planted_dir, count_jobs):
+    def count_windows(step: int) -> int:
         with WalkForward(read_panel(spark, planted_dir), Layout(12, 3, step)) as data:
             data.cluster_factors(3).collect()
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return len(data.schedule.folds), len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"step-{step}"))
+        return len(data.schedule.folds)
 
-    (few, few_jobs), (many, many_jobs) = count_jobs(36), count_jobs(3)
+    (few, few_jobs), (many, many_jobs) = count_jobs(lambda: count_windows(36)), count_jobs(lambda: count_windows(3))
     assert many == 8 * few and many_jobs <= few_jobs + 2
 
 
