@@ -29,6 +29,7 @@ def tune_session(spark: SparkSession) -> None:
 
     HotSpot only interprets methods above 8,000 bytes, and a fused projection of fifty columns is
     larger. With this limit Spark splits such a stage instead, which runs about six times faster.
+    Whoever owns the session calls this once; the library never changes a session on its own.
     """
     setting = "spark.sql.codegen.hugeMethodLimit"
     if spark.conf.get(setting, None) is None:

@@ -1,4 +1,4 @@
-"""The stored panel: a Parquet table, partitioned by month, into which feeds are merged."""
+"""Stored panels: Parquet tables into which feeds are merged, or to which they are appended."""
 
 from __future__ import annotations
 
@@ -19,14 +19,14 @@ def merge_feed(panel: Panel, feed: DataFrame, output_dir: str) -> DataFrame:
 
     The first run stores ``panel`` with the feed merged in. Later runs rewrite only the months that
     their feed touches. The newest version wins across feeds too, so feeds may come in any order or
-    twice. This feed's unusable deliveries are saved under ``rejected``.
+    twice. Unusable deliveries accumulate under ``rejected``, each once.
     """
     spark, path = feed.sparkSession, f"{output_dir}/panel"
     winners, _ = concurrently(
         spark,
         [
             lambda: checkpoint(versions.latest(feeds.typed(feeds.accepted(feed))).drop("n_versions")),
-            lambda: sinks.write_parquet(feeds.rejected(feed).distinct(), f"{output_dir}/rejected"),
+            lambda: _set_aside(feed, output_dir),
         ],
     )
     unversioned = {name: F.lit(None).cast(winners.schema[name].dataType) for name in versions.VERSION}
@@ -38,16 +38,36 @@ def merge_feed(panel: Panel, feed: DataFrame, output_dir: str) -> DataFrame:
     return sinks.read_stored(spark, path, initial.schema)
 
 
-def append_feed(panel: Panel, feed: DataFrame, output_dir: str) -> DataFrame:
-    """Save the panel followed by every usable delivery, and return those rows with ``is_appended``.
+def append_feed(panel: Panel, feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Add the unseen usable deliveries to ``appended_panel``, which the first run creates from ``panel``.
 
-    The table is rebuilt from both inputs, so a rerun cannot append a delivery a second time.
+    Returns that table, and all the ``deliveries`` that it has received. They are logged first, with
+    the table's length at that time, so a rerun appends nothing twice and finishes what a stopped run
+    had only logged. Unusable deliveries accumulate under ``rejected``, each once.
     """
-    original = panel.roles.restore(panel.rows).withColumn("is_appended", F.lit(False))
-    delivered = checkpoint(feeds.deliveries(feeds.accepted(feed))).withColumn("is_appended", F.lit(True))
-    appended = versions.append(original, delivered)
-    sinks.write_parquet(appended.drop("is_appended"), f"{output_dir}/appended_panel")
-    return appended
+    spark, path, log_path = feed.sparkSession, f"{output_dir}/appended_panel", f"{output_dir}/deliveries"
+    original, delivered = panel.roles.restore(panel.rows), feeds.deliveries(feeds.accepted(feed))
+
+    def at_length(n_rows: int) -> DataFrame:
+        return delivered.withColumn("rows_before", F.lit(n_rows).cast("bigint"))
+
+    def stored() -> tuple[DataFrame, DataFrame]:
+        return sinks.read_stored(spark, path, original.schema), sinks.read_stored(spark, log_path, at_length(0).schema)
+
+    if not sinks.is_committed(spark, path):
+        sinks.write_parquet(original, path)
+    length = sinks.read_stored(spark, path, original.schema).count()
+    sinks.append_unseen(at_length(length), log_path, "delivery_id")
+    _set_aside(feed, output_dir)
+    table, logged = stored()
+    waiting = logged.where(F.col("rows_before") == length)
+    if not waiting.isEmpty():
+        sinks.append_parquet(versions.append(table.limit(0), waiting).to(table.schema), path)
+    return stored()
+
+
+def _set_aside(feed: DataFrame, output_dir: str) -> None:
+    sinks.append_unseen(feeds.rejected(feed).distinct(), f"{output_dir}/rejected", "delivery_id")
 
 
 def _revise_months(spark: SparkSession, winners: DataFrame, path: str, staging: str, schema: StructType) -> None:

@@ -54,8 +54,13 @@ def feed_numeric_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the deliveries to the panel, keeping all versions, and list the resulting calendar."""
     panel, deliveries = read_panel(spark, data_dir), read_table(spark, data_dir, "panel_feed")
-    appended = panel_store.append_feed(panel, deliveries, output_folder(spark, "panel-append", output_dir))
-    return profiling.calendar(appended, n_appended=F.col("is_appended"), n_with_target=is_finite(panel.roles.target))
+    table, appended = panel_store.append_feed(panel, deliveries, output_folder(spark, "panel-append", output_dir))
+    return (
+        profiling.calendar(table, n_with_target=is_finite(panel.roles.target))
+        .join(appended.groupBy("eom").agg(F.count("*").alias("n_appended")), "eom", "left")
+        .fillna(0, ["n_appended"])
+        .select("eom", "month_no", "n_rows", "n_appended", "n_with_target", "n_stocks")
+    )
 
 
 def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Saving results and reading them back. A write replaces the earlier result at the same place."""
+"""Saving results and reading them back. A write replaces the earlier result, and an append adds to it."""
 
 from __future__ import annotations
 
@@ -26,6 +26,18 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
+def append_parquet(frame: DataFrame, path: str) -> None:
+    """Add ``frame`` to a table as new files, leaving the old ones untouched."""
+    frame.write.mode("append").parquet(path)
+
+
+def append_unseen(frame: DataFrame, path: str, key: str) -> None:
+    """:func:`append_parquet` for the rows whose ``key`` the table does not have yet."""
+    if is_committed(frame.sparkSession, path):
+        frame = frame.join(read_stored(frame.sparkSession, path, frame.select(key).schema), key, "left_anti")
+    append_parquet(frame, path)
+
+
 def write_months(frame: DataFrame, path: str, month: str = "eom", keep_others: bool = True) -> None:
     """Replace the months that ``frame`` holds in a table partitioned by month.
 

@@ -4,15 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.cluster import tune_session
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    tune_session(spark)
     return spark.read.parquet(path)
 
 

@@ -59,7 +59,7 @@ def track_returns(spark: SparkSession, job: StreamJob, models: Sequence[str]) ->
     """
 
     def monthly_returns(rows: DataFrame) -> DataFrame:
-        return portfolio.demeaned_returns(forecasts.to_long(rows), WINDOW_SECTION)
+        return portfolio.demeaned_returns(forecasts.to_long(rows), WINDOW_SECTION, materialise=False)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         revise_months(batch, batch_id, job.path("arrivals"), job.path("returns"), monthly_returns)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from factorloom.cluster import tune_session
+from factorloom.cluster import cached
+from factorloom.functions.names import quoted
 from factorloom.operators.windows import observed_months
 from factorloom.sources import sinks
 
@@ -27,7 +28,6 @@ class StreamJob:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        tune_session(spark)
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -50,7 +50,12 @@ def revise_months(
 
     The batch is logged under its number, and the table depends on the log alone. A batch that is
     replayed after a stop, at whatever point, therefore leaves the same table, and no row is too late.
+    The log has a folder per month, and only the touched ones are opened.
     """
-    logged = sinks.write_parquet(batch.sortWithinPartitions("eom"), f"{arrivals}/batch={batch_id}")
-    history = sinks.read_stored(batch.sparkSession, arrivals, batch.schema)
-    sinks.write_months(derive(history.where(F.col("eom").isin(observed_months(logged)))), table)
+    with cached(batch):
+        months = observed_months(batch)
+        writer = batch.withColumn("batch", F.lit(batch_id)).hint("rebalance", "eom").write.partitionBy("eom", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(arrivals)
+    reader = batch.sparkSession.read.schema(batch.schema).option("basePath", arrivals)
+    history = reader.parquet(*(f"{arrivals}/eom={month}" for month in months)) if months else batch.limit(0)
+    sinks.write_months(derive(history.selectExpr(*map(quoted, batch.columns))), table)

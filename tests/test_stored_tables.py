@@ -1,6 +1,7 @@
 """Stored tables must end up the same however their input is batched, ordered, repeated or interrupted."""
 
 from contextlib import contextmanager
+from datetime import date
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ from factorloom.sources.tables import read_table
 from factorloom.streaming import feed, forecasts
 from factorloom.streaming.streams import StreamJob
 from tests.helpers import assert_same_rows, run_sql, to_pandas, write_tables
+from tests.synthetic import TARGET
 
 UNUSABLE = f"SELECT delivery_id FROM {ingestion_sql.TYPED_DELIVERIES} WHERE id IS NULL OR eom IS NULL"
 
@@ -98,6 +100,49 @@ def test_feeds_merge_in_any_order_twice_and_after_a_stop(spark, data_dir, tmp_pa
     assert_same_rows(stored.select(*expected.columns), expected)
     reasons = {row.reason for row in spark.read.parquet(f"{folder}/rejected").collect()}
     assert {"missing id", "missing or unreadable eom"} <= reasons
+    assert_same_rows(spark.read.parquet(f"{folder}/rejected").select("delivery_id"), run_sql(data_dir, UNUSABLE))
+
+
+def test_feeds_are_appended_once_each_and_leave_old_files_alone(spark, data_dir, tmp_path, monkeypatch):
+    panel, folder, append = read_panel(spark, data_dir), str(tmp_path), sinks.append_parquet
+    first, second, third = map(spark.createDataFrame, shuffled_parts(data_dir, "panel_feed", copies=150))
+
+    def files() -> set:
+        return {(path.name, path.stat().st_mtime_ns) for path in (tmp_path / "appended_panel").glob("*.parquet")}
+
+    def stop_after_logging(frame, path):
+        if path.endswith("appended_panel"):
+            raise InterruptedError("made-up stop")
+        append(frame, path)
+
+    panel_store.append_feed(panel, first, folder)
+    old_files = files()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "append_parquet", stop_after_logging)
+        panel_store.append_feed(panel, second, folder)
+    panel_store.append_feed(panel, third, folder)
+    table, _ = panel_store.append_feed(panel, first, folder)
+
+    assert old_files < files()
+    expected = run_sql(data_dir, ingestion_sql.PANEL_APPEND)[["eom", "n_rows"]]
+    assert_same_rows(table.groupBy("eom").count().toDF(*expected), expected)
+    assert_same_rows(spark.read.parquet(f"{folder}/rejected").select("delivery_id"), run_sql(data_dir, UNUSABLE))
+
+
+def test_a_micro_batch_opens_only_its_months_and_leaves_no_checkpoint(spark, tmp_path, monkeypatch):
+    def arrives(month: date) -> None:
+        rows = {"id": [1, 2], "eom": [month] * 2, "window_no": np.zeros(2, np.int32), TARGET: [0.0, 0.2]}
+        write_tables(tmp_path / "in", **{str(month): rows | {"y_null": [0.0] * 2, "pred_a": [1.0, 2.0]}})
+        forecasts.track_returns(spark, job, ["a"]).awaitTermination()
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", None)
+    job = StreamJob(str(tmp_path / "in"), str(tmp_path / "out"))
+    arrives(date(2020, 1, 31))
+    # January's log is corrupted on purpose: reading it again would fail.
+    (logged,) = (tmp_path / "out" / "arrivals").rglob("*.parquet")
+    logged.write_bytes(b"made up")
+    arrives(date(2020, 2, 29))
+    assert [row.ret for row in forecasts.stored_returns(spark, job).collect()] == pytest.approx([0.1, 0.1])
 
 
 def test_appending_twice_appends_once(spark, tiny_dir, tmp_path):
