@@ -10,23 +10,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorloom.cluster import concurrently
+from factorloom.cluster import concurrently, tune_session
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators import association, factors, profiling
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.recipes import RECIPES
 from factorloom.operators.selection import Selector
 from factorloom.operators.stability import FeatureWeighting, Robustness
+from factorloom.operators.trading_costs import DEFAULT_SPREAD
 from factorloom.operators.windows import TooFewMonths
-from factorloom.plans import baseline, holdout, panel_store, prepared_splits, saved_returns, scoring, sweep
+from factorloom.plans import (
+    baseline,
+    forecast_studies,
+    holdout,
+    outperformance,
+    panel_store,
+    prepared_splits,
+    saved_returns,
+    scoring,
+    sweep,
+)
 from factorloom.plans.expanding import ExpandingSettings, expanding_backtest
 from factorloom.plans.rolling_backtest import ModelSettings
 from factorloom.plans.stability_study import StabilitySettings, stability_study
-from factorloom.plans.walk_forward import Layout, WalkForward
+from factorloom.plans.walk_forward import Layout, WalkForward, window_calendar
 from factorloom.sources import return_files, sinks
 from factorloom.sources.feed import value_columns
 from factorloom.sources.forecasts import model_names
-from factorloom.sources.panel import Panel, Roles, SchemaError
+from factorloom.sources.panel import Panel, Roles, SchemaError, with_month_ends
 from factorloom.sources.tables import read_parquet
 from factorloom.streaming import feed, forecasts
 from factorloom.streaming.streams import StreamJob
@@ -51,6 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(level=logging.WARNING)
     spark = SparkSession.builder.appName(f"factorloom {args.command}").getOrCreate()
+    tune_session(spark)
     try:
         summary = args.job(spark, args)
     except (SchemaError, TooFewMonths) as error:
@@ -84,6 +96,9 @@ def _prepare(command: Parser) -> Job:
     command.add_argument("--log-features", nargs="+", help="log exactly these features instead")
     command.add_argument("--one-hot", nargs="+", default=(), help="category columns to turn into indicators")
     command.add_argument("--quantiles", nargs=2, type=float, default=(0.01, 0.99), help="clipping bounds")
+    command.add_argument("--leave-raw", nargs="+", default=(), help="predictors to keep untransformed")
+    command.add_argument("--transform-only", nargs="+", help="keep all others untransformed; overrides --leave-raw")
+    command.add_argument("--carry", nargs="+", default=(), help="further columns to keep in the saved sets")
 
     def run(spark: SparkSession, args: Arguments) -> DataFrame:
         recipe = replace(RECIPES[args.recipe], quantiles=tuple(args.quantiles))
@@ -92,7 +107,79 @@ def _prepare(command: Parser) -> Job:
         if args.log_features:
             recipe = replace(recipe, skew_limit=None, log_features=tuple(args.log_features))
         panel, dates = _panel(spark, args), _split_dates(args)
-        return prepared_splits.prepare_splits(panel, args.output, recipe, dates, args.one_hot).groupBy("split").count()
+        raw = prepared_splits.raw_predictors(panel, args.transform_only, args.leave_raw)
+        saved = prepared_splits.prepare_splits(panel, args.output, recipe, dates, args.one_hot, raw, args.carry)
+        return saved.groupBy("split").count()
+
+    return run
+
+
+def _apply(command: Parser) -> Job:
+    """Transform new rows with saved preprocessing, without refitting."""
+    command.add_argument("--saved", required=True, help="output folder of the prepare or train command")
+    command.add_argument("--panel", required=True, help="Parquet table of the new rows")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        prepared_splits.apply_saved(read_parquet(spark, args.panel), args.saved, f"{args.output}/rows")
+
+    return run
+
+
+def _calendar(command: Parser) -> Job:
+    """List the months and trading dates that each walk-forward window trains and tests on."""
+    command.add_argument("--panel", required=True, help="Parquet table with a row per stock and month")
+    _role_options(command)
+    _layout_options(command)
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        months = window_calendar(read_parquet(spark, args.panel), _roles(args), _layout(args))
+        sinks.write_report(months, f"{args.output}/calendar", "window_no", "eom")
+
+    return run
+
+
+def _classify(command: Parser) -> Job:
+    """Estimate each stock's probability of beating its month's median return."""
+    _panel_options(command)
+    _split_options(command, STUDY_SPLITS)
+    _option(command, "--alphas", holdout.MSE_ALPHAS, "penalties to try")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        rows = outperformance.classify(_panel(spark, args), args.output, args.alphas, _split_dates(args))
+        sinks.write_parquet(rows, f"{args.output}/probabilities")
+
+    return run
+
+
+def _scorecard(command: Parser) -> Job:
+    """Score the models of a forecast table, all on the same rows."""
+    _forecast_options(command)
+    command.add_argument("--models", nargs="+", help="names without the pred_ prefix; all models if not given")
+
+    def run(spark: SparkSession, args: Arguments) -> DataFrame:
+        scores = forecast_studies.compare_models(_forecasts(spark, args), args.models, _roles(args))
+        sinks.write_report(scores, f"{args.output}/scorecard", "list_pos")
+        return scores
+
+    return run
+
+
+def _ensemble(command: Parser) -> Job:
+    """Average and stack the models of a forecast table, and backtest both combinations."""
+    _forecast_options(command)
+    return lambda spark, args: forecast_studies.combine_models(_forecasts(spark, args), args.output, _roles(args))
+
+
+def _costs(command: Parser) -> Job:
+    """Charge each model's portfolio for its trades, at the stocks' bid-ask spreads."""
+    _forecast_options(command)
+    command.add_argument("--panel", required=True, help="Parquet panel with the spreads")
+    _option(command, "--spread-column", forecast_studies.SPREAD_COLUMN, "the spread as a share of the price")
+    _option(command, "--default-spread", DEFAULT_SPREAD, "for a stock that has never had one")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        table, panel = _forecasts(spark, args), Panel.of(read_parquet(spark, args.panel), _roles(args))
+        forecast_studies.charge_costs(table, panel, args.output, args.spread_column, args.default_spread)
 
     return run
 
@@ -122,14 +209,12 @@ def _expanding(command: Parser) -> Job:
 
 def _rolling(command: Parser) -> Job:
     """Run a walk-forward backtest: tune on early windows and evaluate on later ones."""
-    layout, models = Layout(), ModelSettings()
+    models = ModelSettings()
     _panel_options(command)
     command.add_argument("--study", choices=sweep.STUDIES, default="full", help="which models to run")
     _option(command, "--tag", "run", "names this run's folder below the output folder")
-    _option(command, "--train-months", layout.train_months, "training months per window")
-    _option(command, "--test-months", layout.test_months, "test months per window")
-    _option(command, "--step", layout.step, "months between window starts")
-    _option(command, "--eval-start", layout.eval_start, "first day of the evaluation period")
+    _layout_options(command)
+    _option(command, "--eval-start", Layout().eval_start, "first day of the evaluation period")
     _option(command, "--clusters", models.n_clusters, "feature clusters per window")
     command.add_argument("--factor-method", choices=factors.FACTOR_METHODS, default=models.factor_method)
     _option(command, "--alphas", models.alphas, "ridge penalties to try")
@@ -153,7 +238,7 @@ def _rolling(command: Parser) -> Job:
             ic_min_rows=args.ic_min_rows,
             weighting=FeatureWeighting(args.frequency_share, args.min_weight, args.sign_tolerance),
         )
-        windows = Layout(args.train_months, args.test_months, args.step, args.eval_start)
+        windows = replace(_layout(args), eval_start=args.eval_start)
         folder = sweep.run_folder(args.output, args.study, args.tag)
         with WalkForward(_panel(spark, args), windows) as data:
             return sweep.STUDIES[args.study](data, folder, settings).summary
@@ -240,9 +325,11 @@ def _merge_feed(command: Parser) -> Job:
     """Merge supplier deliveries into the stored panel, which the first run creates."""
     command.add_argument("--panel", required=True, help="Parquet panel that the stored one starts from")
     command.add_argument("--feed", required=True, help="Parquet table of deliveries")
+    command.add_argument("--append", action="store_true", help="keep every version instead of the newest")
 
     def run(spark: SparkSession, args: Arguments) -> None:
-        panel_store.merge_feed(Panel.of(read_parquet(spark, args.panel)), read_parquet(spark, args.feed), args.output)
+        store = panel_store.append_feed if args.append else panel_store.merge_feed
+        store(Panel.of(read_parquet(spark, args.panel)), read_parquet(spark, args.feed), args.output)
 
     return run
 
@@ -281,11 +368,17 @@ def _stream(command: Parser) -> Job:
 COMMANDS = (
     _check,
     _prepare,
+    _apply,
+    _calendar,
     _baseline,
+    _classify,
     _expanding,
     _rolling,
     _sweep,
     _stability,
+    _scorecard,
+    _ensemble,
+    _costs,
     _associate,
     _compound,
     _merge_feed,
@@ -304,7 +397,7 @@ def _option(command: Parser, flag: str, default: object, description: str) -> No
 
 def _role_options(command: Parser) -> None:
     _option(command, "--id-column", Roles().id, "identifies the stock")
-    _option(command, "--date-column", Roles().date, "the month end")
+    _option(command, "--date-column", Roles().date, "any day of the month")
     _option(command, "--target-column", Roles().target, "next month's return")
 
 
@@ -315,6 +408,17 @@ def _panel_options(command: Parser) -> None:
     _role_options(command)
 
 
+def _forecast_options(command: Parser) -> None:
+    command.add_argument("--forecasts", required=True, help="Parquet table with a pred_ column per model")
+    _role_options(command)
+
+
+def _layout_options(command: Parser) -> None:
+    _option(command, "--train-months", Layout().train_months, "training months per window")
+    _option(command, "--test-months", Layout().test_months, "test months per window")
+    _option(command, "--step", Layout().step, "months between window starts")
+
+
 def _split_options(command: Parser, defaults: SplitDates) -> None:
     days = {
         "start": "first training day",
@@ -336,5 +440,14 @@ def _panel(spark: SparkSession, args: Arguments) -> Panel:
     return panel.with_features(args.features or panel.features)
 
 
+def _forecasts(spark: SparkSession, args: Arguments) -> DataFrame:
+    roles = _roles(args)
+    return roles.restore(with_month_ends(roles.adopt(read_parquet(spark, args.forecasts))))
+
+
+def _layout(args: Arguments) -> Layout:
+    return Layout(args.train_months, args.test_months, args.step)
+
+
 def _split_dates(args: Arguments) -> SplitDates:
     return SplitDates(args.train_end, args.valid_end, args.start, args.end)

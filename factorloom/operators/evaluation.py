@@ -63,10 +63,10 @@ def monthly_results(
     return sums.select(*section, "ret", correlation_of(F.col("ab"), F.col("aa"), F.col("bb")).alias("ic"), *errors)
 
 
-def scorecard(predictions: DataFrame) -> DataFrame:
-    """Per model, with windows pooled: forecast errors and rank-weighted portfolio performance."""
+def scorecard(predictions: DataFrame, *over_months: Column) -> DataFrame:
+    """Per model, with windows pooled: forecast errors, rank-weighted performance and any further aggregates."""
     monthly = monthly_results(predictions, POOLED_SECTION)
-    return monthly.groupBy("model").agg(*accuracy(), *annualised(flat_as_zero=True))
+    return monthly.groupBy("model").agg(*accuracy(), *annualised(flat_as_zero=True), *over_months)
 
 
 def window_metrics(monthly: DataFrame) -> DataFrame:

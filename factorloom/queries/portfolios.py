@@ -9,13 +9,14 @@ from factorloom.cluster import checkpoint, local_table, output_folder, spread
 from factorloom.functions.numeric import is_finite
 from factorloom.operators import evaluation, portfolio, tuning
 from factorloom.operators.evaluation import WINDOW_SECTION
-from factorloom.plans import saved_returns
+from factorloom.plans import forecast_studies, saved_returns
 from factorloom.plans.walk_forward import Layout
 from factorloom.sources import forecasts, sinks
 from factorloom.sources.panel import read_panel
 from factorloom.sources.tables import read_table
 
 EVAL_START = Layout().eval_start
+COMPARED_MODELS = ("blend", "trend", "rating")
 
 
 def rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +57,22 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.scorecard(forecasts.to_long(_forecasts(spark, data_dir)).where(is_finite("y_null")))
 
 
+def named_models_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-sample R-squared, return and Sharpe ratio of three models, all on the same rows."""
+    return forecast_studies.compare_models(_forecasts(spark, data_dir), COMPARED_MODELS)
+
+
+def ensemble_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per window, how the models do when averaged, and when stacked with weights learned on earlier months."""
+    return forecast_studies.combine_models(_forecasts(spark, data_dir), output_folder(spark, "ensemble", output_dir))
+
+
+def trading_cost_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each model's monthly turnover, its cost at the stocks' bid-ask spreads, and the return that is left."""
+    folder = output_folder(spark, "trading-costs", output_dir)
+    return forecast_studies.charge_costs(_forecasts(spark, data_dir), read_panel(spark, data_dir), folder)
+
+
 def window_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accuracy, portfolio performance and rank correlation of each model in each test window."""
     predictions = forecasts.to_long(_forecasts(spark, data_dir))

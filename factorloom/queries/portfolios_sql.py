@@ -163,3 +163,47 @@ SELECT file_id, strategy, count(ret) AS n_months, count(*) - count(ret) AS n_mis
 FROM {SAVED_RETURNS}
 GROUP BY file_id, strategy
 """
+
+NAMED_PREDICTIONS = f"""(
+    SELECT unnest(['blend', 'trend', 'rating']) AS model, unnest([0, 1, 2]) AS list_pos,
+           unnest([pred_blend, pred_trend, pred_rating]) AS pred, eom, {TARGET} AS y, y_null
+    FROM forecasts
+    WHERE isfinite({TARGET}) AND isfinite(y_null)
+      AND isfinite(pred_blend) AND isfinite(pred_trend) AND isfinite(pred_rating)
+)"""
+
+NAMED_MODELS_SCORECARD = f"""
+WITH monthly AS (
+    SELECT model, list_pos, eom, count(*) AS n, sum(weight * y) AS ret,
+           sum((y - pred) ^ 2) AS sse, sum((y - y_null) ^ 2) AS sse_null
+    FROM {rank_weighted(NAMED_PREDICTIONS, "model, eom")} GROUP BY ALL
+), pooled AS (
+    SELECT model, list_pos, sum(n) AS n_rows, count(*) AS n_months,
+           1 - sum(sse) / nullif(sum(sse_null), 0) AS oos_r2, {ANNUALISED}
+    FROM monthly GROUP BY model, list_pos
+)
+SELECT model, list_pos, n_rows, n_months, oos_r2, ann_ret, coalesce(sharpe, 0) AS sharpe FROM pooled
+"""
+
+TRADING_COST_BACKTEST = f"""
+WITH months AS (
+    SELECT model, eom, n_windows, ret, row_number() OVER (PARTITION BY model ORDER BY eom) AS step
+    FROM ({PORTFOLIO_RETURNS})
+), positions AS (
+    SELECT model, step, id, sum(weight / n_windows) AS held
+    FROM ({RANK_WEIGHTS}) JOIN months USING (model, eom) GROUP BY ALL
+), trades AS (
+    SELECT model, eom, ret, id, abs(coalesce(held, 0) - coalesce(earlier, 0)) AS trade
+    FROM positions
+    FULL JOIN (SELECT model, step + 1 AS step, id, held AS earlier FROM positions) USING (model, step, id)
+    JOIN months USING (model, step)
+), spreads AS (
+    SELECT id, eom, avg(bidaskhl_21d) AS spread
+    FROM stock_panel WHERE isfinite(bidaskhl_21d) AND bidaskhl_21d >= 0 GROUP BY ALL
+), charged AS (
+    SELECT model, eom, ret AS gross_ret, sum(trade) AS turnover, sum(trade * coalesce(spread, 0.01) / 2) AS cost
+    FROM trades ASOF LEFT JOIN spreads USING (id, eom) GROUP BY ALL
+)
+SELECT *, gross_ret - cost AS net_ret, product(1 + net_ret) OVER (PARTITION BY model ORDER BY eom) - 1 AS cum_net_ret
+FROM charged
+"""

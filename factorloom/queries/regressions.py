@@ -7,14 +7,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.cluster import concurrently
+from factorloom.cluster import concurrently, output_folder
 from factorloom.functions.names import unpack
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
 from factorloom.operators import linear
 from factorloom.operators.benchmarks import with_entity_mean
 from factorloom.operators.features import with_log_size
 from factorloom.operators.recipes import LOG_FIRST, RECIPES
-from factorloom.plans import holdout
+from factorloom.plans import holdout, outperformance
 from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.rolling_backtest import ridge_on_factors
@@ -39,6 +39,11 @@ def ols_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         return data.panel.roles.restore(linear.predict(data.labelled("valid", "test"), model))
 
 
+def outperformance_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each later row's probability of beating its month's median return, by tuned logistic regression."""
+    return outperformance.classify(read_panel(spark, data_dir), output_folder(spark, "outperformance", output_dir))
+
+
 def tune_alpha_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of each ridge penalty, with the best one marked."""
     with Holdout(read_panel(spark, data_dir).where(STUDY_SPLITS.covers("valid")), LOG_FIRST) as data:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,15 @@ def realised(forecasts: DataFrame, roles: Roles = Roles()) -> DataFrame:
     return roles.adopt(forecasts).where(is_finite("y"))
 
 
+def on_common_rows(forecasts: DataFrame, models: Sequence[str], roles: Roles = Roles()) -> DataFrame:
+    """:func:`to_long` for the rows in which ``y_null`` and the forecasts of all ``models`` are finite."""
+    needed = ["y_null", *(PREFIX + model for model in models)]
+    missing = [name for name in needed if name not in forecasts.columns]
+    if missing:
+        raise SchemaError(f"The forecast table lacks the columns {missing}.")
+    return to_long(forecasts.where(reduce(and_, (is_finite(quoted(name)) for name in needed))), roles, models)
+
+
 def to_long(forecasts: DataFrame, roles: Roles = Roles(), models: Sequence[str] | None = None) -> DataFrame:
     """One row per ``model`` and input row in which its ``pred`` and the target are finite."""
     models = models or model_names(forecasts)
