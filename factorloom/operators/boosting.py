@@ -11,6 +11,7 @@ would otherwise plan a query and convert every row for each of them.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -276,6 +277,9 @@ def _merged_histograms(blocks: RDD, wanted: dict[int, tuple], is_spread_wide: bo
     """One job, which returns no more than ``MIN_TASKS_PER_KEY`` sets of histograms per key."""
 
     def count(own: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
+        # A worker collects garbage after every task. Sparing its loaded modules saves a quarter of a short job.
+        if not gc.get_freeze_count():
+            gc.freeze()
         for block in map(Block._make, own):
             if block.key_no in wanted:
                 yield block.key_no, block.histograms(*wanted[block.key_no])
@@ -284,11 +288,19 @@ def _merged_histograms(blocks: RDD, wanted: dict[int, tuple], is_spread_wide: bo
     if is_spread_wide:
         partial_sums = partial_sums.reduceByKey(add, min(len(wanted), blocks.context.defaultParallelism))
     merged: dict[int, np.ndarray] = {}
-    for number, histograms in partial_sums.collect():
-        merged[number] = merged[number] + histograms if number in merged else histograms
+    for number, (sums, counts) in partial_sums.mapValues(_compact).collect():
+        total = merged.setdefault(number, np.zeros((2, *counts.shape), np.int64))
+        total[0][counts > 0] += sums
+        total[1] += counts.astype(np.int64)
     return merged
 
 
+def _compact(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of the non-empty cells, and all counts in the narrowest type that holds them."""
+    sums, counts = histograms
+    return sums[counts > 0], counts.astype(np.min_scalar_type(counts.max()))
+
+
 def _models(problem: _Problem, ensemble: Sequence[Growth], learning_rate: float) -> Iterator[tuple]:
     """A row of ``MODEL_FIELDS`` per setting, with the nodes of all its trees end to end.
 
