@@ -2,32 +2,36 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom import cluster
+from factorloom.operators.matrices import Batches, map_batches
 
+LINKS_PER_TASK = 100_000
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for every end of the ``links`` (``a``, ``b``) that join two nodes.
+
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component`` for every end of the stored ``links`` (``a``, ``b``) that join two nodes.
 
     A component is named after one of its nodes. In each pass every node merges into the neighbour
     with the smallest hash, which shrinks any graph by a constant share on average. A node with many
-    links is reduced before the shuffle, and adaptive execution splits its joins.
+    links is reduced before the shuffle, and adaptive execution splits its joins. Once the contracted
+    graph is counted at ``links_per_task`` or fewer, one task spares it the remaining passes.
     """
-    passes = []
-    links = cluster.checkpoint(links.select("a", "b").where(F.col("a") != F.col("b")))
-    while not passes or not links.isEmpty():
+    passes, is_link = [], F.col("a") != F.col("b")
+    links = links.select("a", "b").where(is_link)
+    while not passes or links.count() > links_per_task:
         seed = F.lit(len(passes))
         smaller = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), smaller.alias("target"))
-        merged = cluster.checkpoint(
-            ends.groupBy("node").agg(F.min_by("target", F.xxhash64(seed, "target")).alias("component"))
-        )
+        merged = ends.groupBy("node").agg(F.min_by("target", F.xxhash64(seed, "target")).alias("component"))
         passes.append(merged)
-        links = relabel(relabel(links, "a", merged), "b", merged).where(F.col("a") != F.col("b"))
+        links = relabel(relabel(links, "a", merged), "b", merged).where(is_link)
         links = cluster.checkpoint(links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
-    components = passes.pop()
+    components = map_batches(links.repartition(1), _finish, "node bigint, component bigint")
     for earlier in reversed(passes):
         components = relabel(earlier, "component", components)
     return components
@@ -37,3 +41,15 @@ def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by its component, if it has one."""
     names = components.select(F.col("node").alias(column), F.col("component").alias("merged_into"))
     return frame.join(names, column, "left").withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+
+
+def _finish(batches: Batches) -> Batches:
+    """Hook each link's larger root under its smaller one and shorten the paths, until no link joins two roots."""
+    links = [np.column_stack(batch.columns) for batch in batches]
+    nodes, ends = np.unique(np.vstack([np.empty((0, 2), np.int64), *links]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.diff(roots[ends]).any():
+        np.minimum.at(roots, roots[ends].max(axis=1), roots[ends].min(axis=1))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})

@@ -80,8 +80,14 @@ def _classified_rows(docs: DataFrame, method: OrderMinHash, tile_words: int) ->
             F.first("buckets").alias("buckets"),
         )
     )
-    members = cluster.checkpoint(_neighbourhoods(nodes, tile_words))
-    words = cluster.checkpoint(_words_of(docs, nodes.join(members, "node", "left_semi")))
+    candidates = cluster.checkpoint(_candidates(nodes))
+    members, words = cluster.concurrently(
+        docs.sparkSession,
+        [
+            lambda: cluster.checkpoint(_neighbourhoods(candidates, tile_words)),
+            lambda: cluster.checkpoint(_words_of(docs, candidates)),
+        ],
+    )
 
     own_tile = F.when(F.col("node") == F.col("leader"), _every_tile("n_tiles")).otherwise(F.array(_own_tile()))
     tiles = members.select("leader", F.explode(own_tile).alias("tile"), "node", F.col("node").alias("component"))
@@ -98,7 +104,7 @@ def _classified_rows(docs: DataFrame, method: OrderMinHash, tile_words: int) ->
             .join(likeness, ["leader", "node"])
         )
         links = _connect_tiles(_remaining_tiles(cluster.checkpoint(undecided), method, tile_words), words, method)
-        labels = relabel(labels, "component", connected_components(links))
+        labels = relabel(labels, "component", connected_components(cluster.checkpoint(links)))
     return cluster.checkpoint(rows.select("key", "digest").join(labels, "digest").select("key", "component"))
 
 
@@ -114,21 +120,22 @@ def _every_tile(count: str) -> Column:
     return F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)
 
 
-def _neighbourhoods(nodes: DataFrame, tile_words: int) -> DataFrame:
-    """``leader``, ``node``, ``n_words`` and the leader's ``n_tiles``, for the nodes that share a bucket.
+def _candidates(nodes: DataFrame) -> DataFrame:
+    """The nodes that share ``buckets`` with others. ``centrality`` sums the sizes of those."""
+    entries = nodes.where(F.col("n_words") > 0).select("node", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    entries = entries.join(sizes, "bucket")
+    shared = entries.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+    return shared.join(nodes.select("node", "key", "n_words"), "node")
+
+
+def _neighbourhoods(candidates: DataFrame, tile_words: int) -> DataFrame:
+    """``leader``, ``node``, ``n_words`` and the leader's ``n_tiles``.
 
     The node whose buckets are the fullest leads, because the original of many copies is in all theirs.
     """
-    entries = nodes.where(F.col("n_words") > 0).select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = cluster.checkpoint(entries.join(sizes, "bucket"))
-    standing = (
-        entries.groupBy("node")
-        .agg(F.sum("count").alias("centrality"))
-        .join(nodes.select("node", "n_words", F.xxhash64("digest").alias("tie_break")), "node")
-    )
-    ranked = cluster.checkpoint(entries.drop("count").join(standing, "node"))
-    leaders = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "tie_break")).alias("leader"))
+    ranked = candidates.withColumn("bucket", F.explode("buckets"))
+    leaders = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "key.text_hash")).alias("leader"))
     members = ranked.join(leaders, "bucket").select("leader", "node", "n_words").distinct()
     return members.join(members.groupBy("leader").agg(_tiles_needed(tile_words)), "leader")
 
@@ -199,7 +206,7 @@ def _remaining_tiles(members: DataFrame, method: OrderMinHash, tile_words: int)
     mixed = -1
     sizes = members.groupBy("leader", "component").agg(_tiles_needed(tile_words))
     part = F.when(F.col("n_tiles") > 1, F.col("component")).otherwise(mixed)
-    members = cluster.checkpoint(members.join(sizes, ["leader", "component"]).withColumn("part", part).drop("n_tiles"))
+    members = members.join(sizes, ["leader", "component"]).withColumn("part", part).drop("n_tiles")
     parts = members.groupBy("leader", "part").agg(
         _tiles_needed(tile_words), F.min("likeness").alias("low"), F.max("likeness").alias("high")
     )

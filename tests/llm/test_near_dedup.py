@@ -71,10 +71,11 @@ def test_sketches_agree_for_edits_but_not_for_reordering():
     assert (original == close).mean() > 0.6 and (original == shuffled).mean() < 0.05
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("links_per_task", [0, 1000])
+def test_components_of_a_long_path_and_a_star(spark, links_per_task):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 200)] + [(300, 300)]
     members = defaultdict(set)
-    for row in connected_components(spark.createDataFrame(links, "a long, b long")).collect():
+    for row in connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task).collect():
         members[row.component].add(row.node)
     assert sorted(members.values(), key=min) == [set(range(41)), set(range(100, 200))]
 
