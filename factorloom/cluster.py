@@ -115,6 +115,15 @@ def lookup_table(frame: DataFrame, extra_bytes: Column | None = None) -> DataFra
     return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """An aggregate that is about to be joined back to its rows, such that a hot key can be split.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle, and an aggregate
+    would otherwise be joined where it was computed.
+    """
+    return totals.hint("rebalance")
+
+
 def collect_bounded(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> pa.Table:
     """Fetch a table whose size the settings or the calendar bound, and verify that bound."""
     table = frame.limit(max_rows + 1).toArrow()
