@@ -1,7 +1,9 @@
 """Finding benchmark text in documents with an Aho-Corasick automaton.
 
-The automaton holds every window of the normalised benchmark items. Each task runs it once over the
-normalised documents and maps the hits back to the original text. Documents are never shuffled.
+The automaton holds the normalised benchmark items, cut into pieces of half a window. Every window
+contains a whole piece, so the automaton finds them all, yet it is no larger than the benchmark. Each
+task runs it once over the normalised documents, confirms the windows around each hit, and maps them
+back to the original text. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from factorloom.llm.documents import SPANS, annotate, text_or_empty, text_slices
 from factorloom.llm.words import ALPHANUMERIC, Words, covered, ranges, running_bounds, utf8_bytes
 from factorloom.operators.matrices import Batches, map_batches
 
-# An automaton takes about 50 bytes of memory per byte of its windows.
-MAX_AUTOMATON_BYTES = 4 << 20
+MAX_AUTOMATON_BYTES = 256 << 20
+# The memory that a window takes, with its share of the automaton: a fixed part and one per byte of its text.
+WINDOW_BYTES = 256
+BYTES_PER_BYTE = 6
 
 
 def find_contamination(
@@ -43,20 +47,22 @@ def find_contamination(
     ``item_ids`` lists the items found, sorted as strings. A document is contaminated if it has a hit
     and at least ``min_hit_percent`` of its words are hit.
 
-    Null texts have no words. An item with a null id hits words but is not listed. One automaton takes
-    windows of about ``max_automaton_bytes``; a larger benchmark is divided and gives the same result
-    in one pass per part.
+    Null texts have no words. An item with a null id hits words but is not listed. A benchmark whose
+    automaton would take more than ``max_automaton_bytes`` of memory, by default one of over 350,000
+    words, is divided and gives the same result in one pass per part.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
     items = benchmark.select(F.col("item_id").cast("string"), text_or_empty().alias("text"))
-    windows = cluster.checkpoint(map_batches(items, partial(_windows, window), "item_id string, words string"))
-    n_parts = math.ceil((windows.agg(F.sum(F.octet_length("words"))).first()[0] or 1) / max_automaton_bytes)
+    windows = map_batches(items, partial(_windows, window), "item_id string, words string, piece string, reach bigint")
+    windows = cluster.checkpoint(windows)
+    needed = windows.agg(F.sum(WINDOW_BYTES + BYTES_PER_BYTE * F.octet_length("words").cast("bigint"))).first()[0]
+    n_parts = math.ceil((needed or 1) / max_automaton_bytes)
 
     hit_words = unused_name(docs, "hit_words")
     fields = f"n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>, {hit_words} array<bigint>"
     for part in range(n_parts):
-        own = windows.where(F.pmod(F.xxhash64("words"), F.lit(n_parts)) == part).distinct()
+        own = windows.where(F.pmod(F.xxhash64("item_id", "piece"), F.lit(n_parts)) == part).distinct()
         automaton = docs.sparkSession.sparkContext.broadcast(_automaton(cluster.collect_bounded(own, "windows")))
         scan = partial(_scan, automaton, hit_words)
         if part == 0:
@@ -74,49 +80,71 @@ def _normalised_words(texts: pa.Array) -> Words:
 
 
 def _windows(window: int, batches: Batches) -> Batches:
+    """Each window with the first whole ``piece`` in it, which ends ``reach`` words after the window starts."""
+    piece_words = (window + 1) // 2
     for items in text_slices(batches):
         words = _normalised_words(items["text"])
         sizes = np.minimum(words.counts(), window)
         starts = ranges(words.bounds[:-1], (words.counts() - sizes + 1) * (sizes > 0))
         rows = words.rows()[starts]
-        yield pa.record_batch({"item_id": items["item_id"].take(rows), "words": words.phrases(starts, sizes[rows])})
-
-
-def _automaton(windows: pa.Table) -> ahocorasick.Automaton:
-    """Maps each window, between two spaces and one character per byte, to its length and its items."""
-    items = defaultdict(set)
-    for item_id, words in zip(windows["item_id"].to_pylist(), windows["words"].to_pylist()):
-        items[words].add(item_id)
+        skipped = (words.bounds[rows] - starts) % piece_words
+        piece_sizes = np.minimum(sizes[rows], piece_words)
+        yield pa.record_batch(
+            {
+                "item_id": items["item_id"].take(rows),
+                "words": words.phrases(starts, sizes[rows]),
+                "piece": words.phrases(starts + skipped, piece_sizes),
+                "reach": skipped + piece_sizes,
+            }
+        )
+
+
+def _automaton(windows: pa.Table) -> tuple[ahocorasick.Automaton, dict[str, list[str | None]]]:
+    """The automaton, and each window's items.
+
+    It maps each piece, between two spaces and one character per byte, to the reach and size of its windows.
+    """
+    shapes, items = defaultdict(set), defaultdict(list)
+    for item_id, words, piece, reach in zip(*windows.to_pydict().values()):
+        shapes[piece].add((reach, words.count(" ") + 1))
+        items[words].append(item_id)
     automaton = ahocorasick.Automaton()
-    for words, item_ids in items.items():
-        automaton.add_word(f" {words} ".encode().decode("latin-1"), (words.count(" ") + 1, tuple(item_ids - {None})))
+    for piece, own in shapes.items():
+        automaton.add_word(f" {piece} ".encode().decode("latin-1"), tuple(own))
     automaton.make_automaton()
-    return automaton
+    return automaton, dict(items)
+
+
+def _candidates(automaton: ahocorasick.Automaton, words: Words) -> np.ndarray:
+    """Text, first word and size of the windows around the automaton's hits."""
+    normalised, text_bounds = utf8_bytes(words.phrases(words.bounds[:-1], words.counts()))
+    spaces, found = running_bounds(words.ends - words.starts + 1), []
+    for row in range(len(words.texts) if len(automaton) else 0):
+        text = normalised[text_bounds[row] : text_bounds[row + 1]].tobytes().decode("latin-1")
+        found += [(row, position, *shape) for position, shapes in automaton.iter(f" {text} ") for shape in shapes]
+    rows, positions, reaches, sizes = np.array(found, np.int64).reshape(-1, 4).T
+    starts = np.searchsorted(spaces, spaces[words.bounds[rows]] + positions) - reaches
+    fits = (starts >= words.bounds[rows]) & (starts + sizes <= words.bounds[rows + 1])
+    return np.array([rows, starts, sizes])[:, fits]
 
 
 def _scan(
-    automaton: Broadcast,
+    benchmark: Broadcast,
     hit_words: str,
     texts: pa.Array,
     earlier_words: pa.Array | None = None,
     earlier_items: pa.Array | None = None,
 ) -> dict:
     """Search a slice of documents, adding to what earlier parts of the benchmark have hit."""
-    words = _normalised_words(texts)
-    normalised, text_bounds = utf8_bytes(words.phrases(words.bounds[:-1], words.counts()))
-    spaces = running_bounds(words.ends - words.starts + 1)
+    (automaton, items_of), words = benchmark.value, _normalised_words(texts)
+    rows, starts, sizes = _candidates(automaton, words)
+    matched = [items_of.get(phrase, ()) for phrase in words.phrases(starts, sizes).to_pylist()]
     items = [set(known) for known in ([()] * len(texts) if earlier_items is None else earlier_items.to_pylist())]
-    closing_spaces, sizes = [], []
-    for row in range(len(texts) if len(automaton.value) else 0):
-        text = normalised[text_bounds[row] : text_bounds[row + 1]].tobytes().decode("latin-1")
-        origin = spaces[words.bounds[row]]
-        for position, (size, item_ids) in automaton.value.iter(f" {text} "):
-            closing_spaces.append(origin + position)
-            sizes.append(size)
-            items[row].update(item_ids)
-
-    ends = np.searchsorted(spaces, closing_spaces)
-    hit = covered(len(words), ends - np.array(sizes, np.int64), ends)
+    for row, item_ids in zip(rows, matched):
+        items[row].update(item_ids)
+
+    confirmed = np.flatnonzero([len(item_ids) for item_ids in matched])
+    hit = covered(len(words), starts[confirmed], (starts + sizes)[confirmed])
     if earlier_words is not None:
         origins = np.repeat(words.bounds[:-1], pc.list_value_length(earlier_words))
         hit[origins + pc.list_flatten(earlier_words).to_numpy()] = True
@@ -126,6 +154,6 @@ def _scan(
         "n_words": words.counts(),
         "n_hit": n_hit,
         "hit_spans": words.spans(hit),
-        "item_ids": [sorted(found) for found in items],
+        "item_ids": [sorted(found - {None}) for found in items],
         hit_words: pa.ListArray.from_arrays(running_bounds(n_hit).astype(np.int32), numbers),
     }

@@ -33,7 +33,7 @@ def brute_force(text, items):
     }
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [1 << 20, 2000])
+@pytest.mark.parametrize("max_automaton_bytes", [1 << 20, 20_000])
 def test_matches_brute_force_with_one_automaton_or_several(spark, max_automaton_bytes):
     rng = random.Random(5)
     long_items = [prose(rng, 30) for _ in range(3)]
