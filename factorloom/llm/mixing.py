@@ -15,6 +15,7 @@ from factorloom.llm.documents import unused_name
 # Beyond this many standard deviations and counts from its mean, a Poisson tail is below 2**-53.
 TAIL_DEVIATIONS = 9
 TAIL_COUNTS = 20
+COPIES_PER_RUN = 64
 
 
 def repetition_rates(
@@ -66,13 +67,20 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     drawn = docs.join(distributions, F.col("source").eqNullSafe(F.col(source))).withColumn("shuffle_key", draw)
     uniform = F.shiftrightunsigned("shuffle_key", 11) / float(1 << 53)
     count = F.col(table)["least"] + F.size(F.filter(F.col(table)["cdf"], lambda below: below <= uniform))
-    return (
-        drawn.withColumn("n_copies", count)
-        .drop(source, table)
-        .withColumn("copy_no", F.explode(F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))))
-        .withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy_no"))
-        .orderBy("shuffle_key")
-    )
+    counted = drawn.withColumn("n_copies", count).drop(source, table)
+    copies = _number_copies(counted, may_be_many=not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty())
+    return copies.withColumn("shuffle_key", F.xxhash64("shuffle_key", "copy_no")).orderBy("shuffle_key")
+
+
+def _number_copies(counted: DataFrame, may_be_many: bool) -> DataFrame:
+    """One row per ``copy_no``. Where a few documents fill much of the mix, their copies are made in many tasks."""
+    n_copies = F.col("n_copies")
+    numbers = F.sequence(F.lit(0), n_copies - 1, F.lit(COPIES_PER_RUN if may_be_many else 1))
+    rows = counted.withColumn("copy_no", F.explode(F.when(n_copies > 0, numbers)))
+    if not may_be_many:
+        return rows
+    run = F.sequence("copy_no", F.least(F.col("copy_no") + COPIES_PER_RUN, n_copies) - 1)
+    return cluster.fan_out(rows).withColumn("copy_no", F.explode(run))
 
 
 def _poisson_tables(rates: DataFrame) -> DataFrame:
