@@ -23,6 +23,7 @@ from factorloom.operators.matrices import Batches, map_batches
 
 UNDETERMINED = "und"
 MAX_HELD_COUNTS = 500_000
+TOKENS_PER_STEP = 500_000
 
 
 @dataclass(frozen=True)
@@ -122,19 +123,28 @@ def _count_ngrams(
 ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The sorted n-grams of ``texts``, then each group, n-gram number and count, ordered by the first two.
 
-    N-grams are cut once per distinct token, not once per occurrence.
+    N-grams are cut once per distinct token, not once per occurrence. A very long text is counted in steps.
     """
     tokens = Words.of(texts, LETTERS_OR_NON_ASCII)
     encoded = tokens.flat.dictionary_encode()
     ngrams, numbers, bounds = _ngrams_of(encoded.dictionary, max_n)
-    occurrences, bits = encoded.indices.to_numpy(), len(ngrams).bit_length()
-    sizes, key_type = np.diff(bounds)[occurrences], np.uint32 if len(texts) << bits < 1 << 32 else np.uint64
-    keys = np.repeat(groups.astype(key_type) << bits, tokens.totals(sizes))
-    keys |= numbers.astype(key_type)[ranges(bounds[occurrences], sizes)]
-    keys.sort()
-    firsts, ends = runs(keys)
-    keys = keys[firsts].astype(np.int64)
-    return ngrams, keys >> bits, keys & ((1 << bits) - 1), ends - firsts
+    bits = len(ngrams).bit_length()
+    key_type = np.uint32 if len(texts) << bits < 1 << 32 else np.uint64
+    numbers, owners = numbers.astype(key_type), np.repeat(groups.astype(key_type) << bits, tokens.counts())
+
+    def count(step: slice) -> tuple[np.ndarray, np.ndarray]:
+        occurrences = encoded.indices[step].to_numpy()
+        sizes = np.diff(bounds)[occurrences]
+        keys = np.sort(np.repeat(owners[step], sizes) | numbers[ranges(bounds[occurrences], sizes)])
+        firsts, ends = runs(keys)
+        return keys[firsts].astype(np.int64), ends - firsts
+
+    steps = [count(slice(first, first + TOKENS_PER_STEP)) for first in range(0, len(tokens) + 1, TOKENS_PER_STEP)]
+    keys, counts = map(np.concatenate, zip(*steps))
+    if len(steps) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts).astype(np.int64)
+    return ngrams, keys >> bits, keys & ((1 << bits) - 1), counts
 
 
 def _most_frequent(rows: np.ndarray, numbers: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, ...]:

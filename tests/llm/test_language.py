@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from factorloom.llm import queries
+from factorloom.llm import language, queries
 from factorloom.llm.language import fit_profiles, identify_language
 from tests.llm.corpora import documents, rows_of, stored
 
@@ -14,7 +14,9 @@ def profile(text, length):
     return dict(zip(sorted(counts, key=lambda ngram: (-counts[ngram], ngram)), range(length)))
 
 
-def test_matches_the_out_of_place_distance_worked_out_directly(spark):
+@pytest.mark.parametrize("tokens_per_step", [3, 1000])
+def test_matches_the_out_of_place_distance_worked_out_directly(spark, monkeypatch, tokens_per_step):
+    monkeypatch.setattr(language, "TOKENS_PER_STEP", tokens_per_step)
     samples = {
         "de": "Der schnelle Fuchs springt über den faulen Hund, und die Straße ist leer.",
         "en": "The quick brown fox jumps over the lazy dog, and the street is empty.",
