@@ -6,8 +6,9 @@ Streaming every document past every shard would be quadratic, so content decides
    have equal anchors, and neighbouring windows mostly share one.
 2. Spark counts the anchors. One that occurs once rules its windows out. Every other gets a *home*,
    the same for all its occurrences and mostly the same along a copied passage.
-3. Runs of windows travel to their home's shard. It indexes them, streams them through the index and
-   reports the intervals whose matching statistics reach the window length.
+3. Runs of windows travel to their homes, and homes are gathered into shards of bounded size. A shard
+   is indexed and streamed through its index, which reports the intervals whose matching statistics
+   reach the window length.
 4. The intervals return to the documents, which are cut.
 
 Hashes only say where to look; matches are decided on the words themselves. Documents stay in
@@ -16,7 +17,6 @@ compressed blocks of bounded size throughout, so no id, source or group of copie
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,10 +41,11 @@ from factorloom.llm.words import (
     utf8_bytes,
     window_hashes,
 )
-from factorloom.operators.matrices import Batches, map_batches, sorted_groups
+from factorloom.operators.matrices import Batches, map_batches
 
 HOME_WORDS = 512
 PIECE_WINDOWS = 50
+PIECES_PER_STEP = 4096
 INTERVAL_FIELDS = "block bigint, start int, end int"
 
 
@@ -77,17 +78,13 @@ def remove_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Shard
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     packed = map_batches(texts, partial(_pack, sharding.block_bytes), "documents binary")
     blocks = cluster.checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
-    routes = cluster.checkpoint(_routes(blocks, window, sharding))
-    travelling_words = routes.agg(F.sum("n_words")).first()[0] or 0
-    n_shards = max(math.ceil(travelling_words / sharding.shard_words), docs.sparkSession.sparkContext.defaultParallelism)
-
     pieces = map_batches(
-        blocks.join(routes.drop("n_words").hint("merge"), "block", "left"),
-        partial(_pieces, window, n_shards),
-        f"shard bigint, popular boolean, doc_id bigint, {INTERVAL_FIELDS}, words string",
+        blocks.join(_routes(blocks, window, sharding).hint("merge"), "block", "left"),
+        partial(_pieces, window),
+        f"home bigint, popular boolean, doc_id bigint, {INTERVAL_FIELDS}, words string",
     )
-    shards = pieces.repartition("shard").sortWithinPartitions("shard")
-    intervals = map_batches(shards, partial(_search_shards, window), INTERVAL_FIELDS)
+    by_home = pieces.repartition("home").sortWithinPartitions("home")
+    intervals = map_batches(by_home, partial(_search_shards, window, sharding.shard_words), INTERVAL_FIELDS)
     cuts = intervals.groupBy("block").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     return map_batches(
         blocks.join(cuts.hint("merge"), "block", "left"),
@@ -97,7 +94,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Shard
 
 
 def _routes(blocks: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Per block, the homes of its repeated anchors, and about how many words will travel to them."""
+    """Per block, the homes of its repeated anchors."""
     anchors = map_batches(blocks, partial(_count_anchors, window), "anchor bigint, block bigint, home int, n int")
     everywhere = Window.partitionBy("anchor")
     counted = anchors.withColumns({"total": F.sum("n").over(everywhere), "home": F.min("home").over(everywhere)})
@@ -108,17 +105,7 @@ def _routes(blocks: DataFrame, window: int, sharding: Sharding) -> DataFrame:
         popular.alias("popular"),
         crowded.alias("crowded"),
     )
-    windows_per_anchor = (window - _anchor_words(window) + 2) / 2
-    words_per_anchor = (
-        F.when(crowded, windows_per_anchor * window)
-        .when(popular, windows_per_anchor + window)
-        .otherwise(F.col("n") * windows_per_anchor * (1 + window / PIECE_WINDOWS))
-    )
-    return (
-        counted.where(F.col("total") > 1)
-        .groupBy("block")
-        .agg(F.collect_list(route).alias("routes"), F.sum(words_per_anchor).alias("n_words"))
-    )
+    return counted.where(F.col("total") > 1).groupBy("block").agg(F.collect_list(route).alias("routes"))
 
 
 def _pack(block_bytes: int, batches: Batches) -> Batches:
@@ -172,8 +159,8 @@ def _count_anchors(window: int, batches: Batches) -> Batches:
         yield found.take(numbers[firsts[numbers] == starts])
 
 
-def _pieces(window: int, n_shards: int, batches: Batches) -> Batches:
-    """The runs of windows whose anchors repeat, each with its words and its shard."""
+def _pieces(window: int, batches: Batches) -> Batches:
+    """The runs of windows whose anchors repeat, each with its words and its home."""
     for row, doc_ids, words in _unpack(batches):
         repeated, homes, popular, crowded = _fields(row["routes"])
         hashes = words.hashes()
@@ -189,7 +176,7 @@ def _pieces(window: int, n_shards: int, batches: Batches) -> Batches:
         starts, sizes = starts[firsts], ends - firsts + window - 1
         pieces = pa.table(
             {
-                "shard": homes[firsts] % n_shards,
+                "home": homes[firsts],
                 "popular": popular[route[firsts]],
                 "doc_id": doc_ids.fill_null(np.iinfo(np.int64).max).take(words.rows()[starts]),
                 "block": np.full(len(starts), row["block"][0].as_py()),
@@ -199,9 +186,9 @@ def _pieces(window: int, n_shards: int, batches: Batches) -> Batches:
             }
         )
         originals, copies = _split_off_copies(pieces)
-        # A known copy only has to get back to its block, so it travels without words through any shard.
-        anywhere = (copies["block"].to_numpy() + np.arange(len(copies))) % n_shards
-        copies = copies.set_column(0, "shard", [anywhere]).drop_columns("words")
+        # A known copy only has to get back to its block, so it travels without words through any home.
+        anywhere = copies["block"].to_numpy() + np.arange(len(copies))
+        copies = copies.set_column(0, "home", [anywhere]).drop_columns("words")
         yield from pa.concat_tables([originals, copies], promote_options="default").to_batches()
 
 
@@ -215,16 +202,21 @@ def _split_off_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
     return pieces.filter(~is_copy), pieces.filter(is_copy)
 
 
-def _search_shards(window: int, batches: Batches) -> Batches:
-    for shard in sorted_groups(batches, ["shard"]):
-        held = []
-        for pieces in shard:
+def _search_shards(window: int, shard_words: int, batches: Batches) -> Batches:
+    """Gather pieces, which come ordered by home, into shards of whole homes, and search each."""
+    held = []
+    for batch in batches:
+        for pieces in map(pa.table, pa.table(batch).to_batches(PIECES_PER_STEP)):
             originals, copies = _split_off_copies(pa.concat_tables([*held, pieces.drop_null()]))
-            held = [originals]
             for known in (copies, pieces.filter(pieces["words"].is_null())):
                 yield from known.select(["block", "start", "end"]).to_batches()
-        if len(originals):
-            yield _search(originals, window)
+            homes, starts, ends = (originals[name].to_numpy() for name in ("home", "start", "end"))
+            n_complete = np.count_nonzero(homes != homes[-1:])
+            if (ends - starts)[:n_complete].sum() >= shard_words:
+                yield _search(originals[:n_complete], window)
+                originals = originals[n_complete:]
+            held = [originals] if len(originals) else []
+    yield from (_search(rest, window) for rest in held)
 
 
 def _search(pieces: pa.Table, window: int) -> pa.RecordBatch:
