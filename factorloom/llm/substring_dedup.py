@@ -186,10 +186,11 @@ def _pieces(window: int, batches: Batches) -> Batches:
             }
         )
         originals, copies = _split_off_copies(pieces)
-        # A known copy only has to get back to its block, so it travels without words through any home.
-        anywhere = copies["block"].to_numpy() + np.arange(len(copies))
-        copies = copies.set_column(0, "home", [anywhere]).drop_columns("words")
-        yield from pa.concat_tables([originals, copies], promote_options="default").to_batches()
+        # Known copies only have to get back to their block, so they travel merged, without words, through any home.
+        firsts, lasts = words.stretches(covered(len(words), copies["start"].to_numpy(), copies["end"].to_numpy()))
+        blocks = np.full(len(firsts), row["block"][0].as_py())
+        known = {"home": blocks + firsts, "block": blocks, "start": np.int32(firsts), "end": np.int32(lasts + 1)}
+        yield from pa.concat_tables([originals, pa.table(known)], promote_options="default").to_batches()
 
 
 def _split_off_copies(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
