@@ -153,6 +153,16 @@ def importances(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return gains.select(*by, "slot", "pos", ratio_or_zero(F.col("gain"), F.col("total")).alias("importance"))
 
 
+def bin_edges(rows: DataFrame, by: Sequence[str], inputs: VectorMap = unchanged) -> dict[tuple, np.ndarray]:
+    """Per key, a line for each input: its minimum and about evenly spaced order statistics, then infinity."""
+    ranks = {f"edge_{number}": f"{number} * n_values div {MAX_BINS - 1}" for number in range(MAX_BINS - 1)}
+    found = order_statistics(rows, by, ranks, max_listed=MAX_BINS, inputs=inputs, slack=0.5 / MAX_BINS).sort_index()
+    lines: dict[tuple, list] = {}
+    for (*key, _), line in zip(found.index.to_frame().itertuples(index=False), found[list(ranks)].to_numpy()):
+        lines.setdefault(tuple(key), []).append(np.append(line, np.inf))
+    return {key: np.array(own) for key, own in lines.items()}
+
+
 def _problems(
     rows: DataFrame, by: Sequence[str], inputs: VectorMap, grid: DataFrame, split_weights: DataFrame | None
 ) -> Iterator[_Problem]:
@@ -161,7 +171,7 @@ def _problems(
 
     targets = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.max(F.abs("y")).alias("largest"))
     edges, sizes = cluster.concurrently(
-        rows.sparkSession, [partial(_bin_edges, rows, by, inputs), lambda: dict(listed(targets, "tree windows"))]
+        rows.sparkSession, [partial(bin_edges, rows, by, inputs), lambda: dict(listed(targets, "tree windows"))]
     )
     settings = cluster.collect_bounded(grid, "tree settings").to_pylist()
     weighted = () if split_weights is None else listed(split_weights, "split weights")
@@ -173,16 +183,6 @@ def _problems(
             yield _Problem(key, sizes[key]["n_rows"], sizes[key]["largest"], own_edges, own, own_weights)
 
 
-def _bin_edges(rows: DataFrame, by: Sequence[str], inputs: VectorMap) -> dict[tuple, np.ndarray]:
-    """Per key, a line for each input: its minimum and evenly spaced order statistics, then infinity."""
-    ranks = {f"edge_{number}": f"{number} * n_values div {MAX_BINS - 1}" for number in range(MAX_BINS - 1)}
-    found = order_statistics(rows, by, ranks, max_listed=MAX_BINS, inputs=inputs, slack=0.5 / MAX_BINS).sort_index()
-    lines: dict[tuple, list] = {}
-    for (*key, _), line in zip(found.index.to_frame().itertuples(index=False), found[list(ranks)].to_numpy()):
-        lines.setdefault(tuple(key), []).append(np.append(line, np.inf))
-    return {key: np.array(own) for key, own in lines.items()}
-
-
 def _fitting_in_memory(problems: Iterable[_Problem]) -> Iterator[list[_Problem]]:
     """All keys at once, unless trees are so deep that their histograms have to take turns."""
     together, size = [], 0

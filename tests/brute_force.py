@@ -78,10 +78,9 @@ class Ridge:
         return (rows[self.coef.index] * self.coef).sum(axis=1) + self.intercept
 
 
-def boosted(x: np.ndarray, y: np.ndarray, new_x: np.ndarray, depth: int, min_leaf: int) -> np.ndarray:
-    """Forecasts for ``new_x`` from 200 trees, grown node by node on 32 quantile bins per feature."""
-    edges = np.sort(x, axis=0)[np.arange(31) * len(x) // 31]
-    bins = (np.vstack([x, new_x])[:, None] > edges).sum(axis=1)
+def boosted(x: np.ndarray, y: np.ndarray, new_x: np.ndarray, edges: np.ndarray, depth: int, min_leaf: int):
+    """Forecasts for ``new_x`` from 200 trees, grown node by node, that split each feature at its 32 ``edges``."""
+    bins = (np.vstack([x, new_x])[:, :, None] > edges).sum(axis=2)
     cells, pred = bins + 32 * np.arange(x.shape[1]), np.full(len(bins), y.mean())
 
     def grow(rows: np.ndarray, levels: int) -> None:

@@ -73,6 +73,15 @@ def test_models_depend_on_neither_partitioning_nor_the_other_windows(spark, monk
     assert fit(to_spark(spark, table, 7), (3,)) == alone
 
 
+def test_bin_edges_are_values_within_half_a_bin_of_their_ranks(spark):
+    noise = np.random.default_rng(1).normal(size=6200)
+    x = np.column_stack([noise, 1e6 + noise, np.exp(20 * noise)])
+    for column, edges in zip(np.sort(x, axis=0).T, boosting.bin_edges(to_spark(spark, {"x": x}), [])[()]):
+        ranks = np.searchsorted(column, edges[:-1])
+        assert list(column[ranks]) == list(edges[:-1])
+        assert set(200 * np.arange(31) - ranks) <= set(range(100))
+
+
 def test_split_weights_steer_the_choice_between_features(spark):
     panel, settings = planted_panel(10), Boosting(3, 0.3, (2,), (5.0,))
     rows = to_spark(spark, {"y": panel[TARGET], "x": panel[["value", "value"]].to_numpy()})
@@ -165,10 +174,12 @@ def test_lasso_membership_follows_the_path_when_features_are_duplicated(spark, t
 
 def test_tune_tree_grid(spark, planted_dir):
     windows = [window for window in plain.rolling_windows(planted_dir) if window.is_tuning]
+    edges = {w: boosting.bin_edges(to_spark(spark, {"x": w.train[w.features].to_numpy()}), [])[()] for w in windows}
 
     def sharpe(window, depth, min_leaf):
         x, new_x = (rows[window.features].to_numpy() for rows in (window.train, window.test))
-        pred = pd.Series(plain.boosted(x, window.train[TARGET].to_numpy(), new_x, depth, min_leaf), window.test.index)
+        pred = plain.boosted(x, window.train[TARGET].to_numpy(), new_x, edges[window], depth, min_leaf)
+        pred = pd.Series(pred, window.test.index)
         return plain.annualised(plain.rank_returns(window.test, pred))[2]
 
     scores = to_pandas(boosted.tune_tree_grid(spark, planted_dir)).sort_values(["max_depth", "min_child_weight"])
