@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -13,25 +14,31 @@ from factorloom.operators.ranks import range_offsets
 
 RANGE_BITS = 12
 COPIES_PER_TASK = 100_000
+# With this margin, the chance that too few hashes are small is below 1e-20.
+SPARE_DEVIATIONS = 10
 
 
 def sample_per_group(rows: DataFrame, by: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` rows of each group without replacement, numbered by ``draw_no`` from 1.
 
     Rows are drawn in the order of a hash of their content, so input order does not matter and any
-    leading draws are a uniform sample too. Copies of a row are numbered and hashed separately. Counts
-    per hash range tell which ranges the sample reaches; only their rows are sorted, range by range.
+    leading draws are a uniform sample too. Copies of a row are numbered and hashed separately, which
+    takes one shuffle. Of its rows only those with small hashes are stored, a few more than ``size`` per
+    group, and these are sorted range by range.
     """
     content = [quoted(name) for name in rows.columns]
-    distinct = checkpoint(rows.groupBy(*content).agg(F.count("*").alias("copies")))
+    enough = size + SPARE_DEVIATIONS * (math.sqrt(size) + SPARE_DEVIATIONS)
+    shares = lookup_table(rows.groupBy(*by).agg((enough / F.count("*")).alias("share")))
+    distinct = rows.groupBy(*content).agg(F.count("*").alias("copies")).join(shares, list(by))
     runs = distinct.withColumn("first_copy", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_TASK))))
     is_overflow = F.col("first_copy") > 1
     last_copy = F.least(F.col("first_copy") + (COPIES_PER_TASK - 1), "copies")
-    tickets = (
+    tickets = checkpoint(
         runs.where(~is_overflow)
         .unionByName(runs.where(is_overflow).repartition(rows.sparkSession.sparkContext.defaultParallelism))
         .withColumn("copy", F.explode(F.sequence("first_copy", last_copy)))
         .withColumn("ticket", F.xxhash64(F.lit(seed), "copy", *content))
+        .where(F.col("ticket") / 2.0**64 + 0.5 <= F.col("share"))
         .withColumn("range", F.shiftright("ticket", 64 - RANGE_BITS))
     )
     offsets = range_offsets(tickets.groupBy(*by, "range").agg(F.count("*").alias("n")), by)
