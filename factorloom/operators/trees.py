@@ -46,6 +46,8 @@ class Block(NamedTuple):
 
     def histograms(self, nodes: Nodes, counted: np.ndarray) -> np.ndarray:
         """The sum of residuals (0) and the number of rows (1) per ``counted`` node, feature and bin."""
+        if not nodes.depth:
+            return self._root_histograms()
         places = np.full(len(nodes.left), -1)
         places[counted] = np.arange(len(counted))
         place = places.take(self._leaves(nodes)).ravel()
@@ -61,6 +63,15 @@ class Block(NamedTuple):
     def after(self, nodes: Nodes, steps: np.ndarray) -> Block:
         return self._replace(residuals=self.residuals - steps.take(self._leaves(nodes)))
 
+    def _root_histograms(self) -> np.ndarray:
+        """All settings share their rows here, so each feature is read and counted once."""
+        sums = np.zeros((2, len(self.residuals), self.bins.shape[1], MAX_BINS), np.int64)
+        for pos, column in enumerate(map(np.intp, self.bins.T)):
+            sums[1, :, pos] = np.bincount(column, minlength=MAX_BINS)
+            for own, residuals in zip(sums[0, :, pos], self.residuals):
+                np.add.at(own, column, residuals)
+        return sums
+
     def _leaves(self, nodes: Nodes) -> np.ndarray:
         return nodes.descend(np.arange(len(self.residuals)), self.bins)
 
