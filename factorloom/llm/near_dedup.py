@@ -13,6 +13,8 @@ their own, and sets of texts that the triangle inequality keeps apart.
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,10 +24,12 @@ from factorloom import cluster
 from factorloom.llm.components import connected_components, relabel
 from factorloom.llm.documents import annotate, row_key, slices, text_or_empty, unused_name
 from factorloom.llm.order_minhash import TOLERANCE, OrderMinHash, with_sketches, word_codes
-from factorloom.operators.matrices import OUTPUT_BATCH_ROWS, Batches, map_batches, sorted_groups
+from factorloom.operators.matrices import Batches, keyed_schema, map_batches, sorted_groups
 
 TILE_WORDS = 400_000
+# Each member is charged this much on top of its words, which bounds their number in a tile too.
 WORDS_PER_MEMBER = 1_000
+TILES_PER_BATCH = 500
 
 
 def near_duplicate_classes(
@@ -39,7 +43,7 @@ def near_duplicate_classes(
     """
     rows = _classified_rows(docs, method, tile_words)
     classes = rows.groupBy("component").agg(F.min("key.doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return rows.join(classes, "component").select("key.doc_id", "class_id", "class_size")
+    return rows.join(cluster.splittable(classes), "component").select("key.doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(
@@ -81,30 +85,17 @@ def _classified_rows(docs: DataFrame, method: OrderMinHash, tile_words: int) ->
         )
     )
     candidates = cluster.checkpoint(_candidates(nodes))
-    members, words = cluster.concurrently(
-        docs.sparkSession,
-        [
-            lambda: cluster.checkpoint(_neighbourhoods(candidates, tile_words)),
-            lambda: cluster.checkpoint(_words_of(docs, candidates)),
-        ],
-    )
-
-    own_tile = F.when(F.col("node") == F.col("leader"), _every_tile("n_tiles")).otherwise(F.array(_own_tile()))
-    tiles = members.select("leader", F.explode(own_tile).alias("tile"), "node", F.col("node").alias("component"))
-    verdicts = cluster.checkpoint(_connect_tiles(tiles, words, method))
+    words = cluster.checkpoint(_words_of(docs, candidates))
+    verified = cluster.checkpoint(_connect_tiles(_first_tiles(candidates, tile_words), words, method))
     labels = nodes.select("digest", "node", F.col("node").alias("component"))
-    labels = cluster.checkpoint(relabel(labels, "component", connected_components(verdicts)))
+    labels = cluster.checkpoint(relabel(labels, "component", connected_components(verified)))
 
-    split = members.where(F.col("n_tiles") > 1).drop("n_tiles")
+    split = verified.where("is_split").select("leader", F.col("a").alias("node"), "n_words", "likeness")
     if not split.isEmpty():
-        likeness = verdicts.select("leader", F.col("a").alias("node"), "likeness").distinct()
-        undecided = (
-            split.join(_loners(words.join(split, "node", "left_semi"), method), "node", "left_anti")
-            .join(labels.drop("digest"), "node")
-            .join(likeness, ["leader", "node"])
-        )
-        links = _connect_tiles(_remaining_tiles(cluster.checkpoint(undecided), method, tile_words), words, method)
-        labels = relabel(labels, "component", connected_components(cluster.checkpoint(links)))
+        loners = _loners(words.join(split, "node", "left_semi"), method)
+        undecided = cluster.checkpoint(split.join(loners, "node", "left_anti").join(labels.drop("digest"), "node"))
+        links = cluster.checkpoint(_connect_tiles(_remaining_tiles(undecided, method, tile_words), words, method))
+        labels = relabel(labels, "component", connected_components(links))
     return cluster.checkpoint(rows.select("key", "digest").join(labels, "digest").select("key", "component"))
 
 
@@ -124,20 +115,27 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets`` with others. ``centrality`` sums the sizes of those."""
     entries = nodes.where(F.col("n_words") > 0).select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = entries.join(sizes, "bucket")
+    entries = entries.join(cluster.splittable(sizes), "bucket")
     shared = entries.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     return shared.join(nodes.select("node", "key", "n_words"), "node")
 
 
-def _neighbourhoods(candidates: DataFrame, tile_words: int) -> DataFrame:
-    """``leader``, ``node``, ``n_words`` and the leader's ``n_tiles``.
+def _first_tiles(candidates: DataFrame, tile_words: int) -> DataFrame:
+    """The neighbourhoods in tiles. ``is_split`` marks, once each, the members of those that need several.
 
     The node whose buckets are the fullest leads, because the original of many copies is in all theirs.
     """
-    ranked = candidates.withColumn("bucket", F.explode("buckets"))
-    leaders = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "key.text_hash")).alias("leader"))
-    members = ranked.join(leaders, "bucket").select("leader", "node", "n_words").distinct()
-    return members.join(members.groupBy("leader").agg(_tiles_needed(tile_words)), "leader")
+    entries = candidates.withColumn("bucket", F.explode("buckets"))
+    leaders = entries.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "key.text_hash")).alias("leader"))
+    members = entries.join(cluster.splittable(leaders), "bucket").select("leader", "node", "n_words").distinct()
+    sizes = members.groupBy("leader").agg(_tiles_needed(tile_words))
+    tiles = F.when(F.col("node") == F.col("leader"), _every_tile("n_tiles")).otherwise(F.array(_own_tile()))
+    is_split = (F.col("n_tiles") > 1) & (F.col("tile") == _own_tile())
+    return (
+        members.join(cluster.splittable(sizes), "leader")
+        .withColumn("tile", F.explode(tiles))
+        .select("leader", "tile", "node", F.col("node").alias("component"), "n_words", is_split.alias("is_split"))
+    )
 
 
 def _words_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -155,28 +153,23 @@ def _unpack(words: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def _connect_tiles(tiles: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """For each member of a tile, its component ``a`` and the component ``b`` which that merges into.
 
-    Where the tile holds its leader, ``likeness`` is the member's Jaccard similarity with it.
+    Where the tile holds its leader, ``likeness`` is the member's Jaccard similarity with it. Further
+    columns of ``tiles`` are passed on.
     """
+    kept = tiles.drop("tile", "node", "component").columns
+
+    def connect(tile: pa.Table) -> list[np.ndarray]:
+        *passed_on, components = (np.array(tile[name]) for name in (*kept, "component"))
+        return [*passed_on, components, *method.connect(_unpack(tile["words"]), components)]
 
     def run(batches: Batches) -> Batches:
-        found, n_found = [], 0
-        for tile in map(pa.concat_tables, sorted_groups(batches, ["leader", "tile"])):
-            components = tile["component"].to_numpy()
-            merged, likeness = method.connect(_unpack(tile["words"]), components)
-            found.append((tile["leader"].to_numpy().copy(), components.copy(), merged, likeness))
-            n_found += len(tile)
-            if n_found >= OUTPUT_BATCH_ROWS:
-                yield as_batch(found)
-                found, n_found = [], 0
-        if found:
-            yield as_batch(found)
-
-    def as_batch(found: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["leader", "a", "b", "likeness"])
+        connected = (connect(pa.concat_tables(tile)) for tile in sorted_groups(batches, ["leader", "tile"]))
+        for some in batched(connected, TILES_PER_BATCH):
+            yield pa.record_batch(list(map(np.concatenate, zip(*some))), [*kept, "a", "b", "likeness"])
 
     dealt = tiles.join(words, "node").repartition("leader", "tile")
     ordered = dealt.sortWithinPartitions("leader", "tile", F.col("node") != F.col("leader"))
-    return map_batches(ordered, run, "leader bigint, a bigint, b bigint, likeness double")
+    return map_batches(ordered, run, keyed_schema(tiles, kept, "a bigint, b bigint, likeness double"))
 
 
 def _loners(words: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -185,16 +178,21 @@ def _loners(words: DataFrame, method: OrderMinHash) -> DataFrame:
     def run(batches: Batches) -> Batches:
         for rows in (batch[part] for batch in batches for part in slices(batch["words"])):
             shingles = [method.shingles(own) for own in _unpack(rows["words"])]
-            holders = np.repeat(rows["node"].to_numpy(), [len(own) for own in shingles])
+            sizes = np.array([len(own) for own in shingles])
             distinct, firsts, counts = np.unique(np.concatenate(shingles), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": distinct.view(np.int64), "node": holders[firsts], "n": counts})
-
-    shingles = map_batches(words, run, "shingle bigint, node bigint, n bigint")
-    counted = shingles.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("node").alias("node"))
-    private = counted.where(F.col("n") == 1).groupBy("node").count()
-    n_shingles = F.greatest(F.length("words") / 4 - method.shingle_words + 1, F.lit(1))
-    sized = private.join(words.select("node", n_shingles.alias("n_shingles")), "node")
-    return sized.where(F.col("count") > (1 - method.similarity + TOLERANCE) * F.col("n_shingles")).select("node")
+            node, size = (np.repeat(values, sizes)[firsts] for values in (rows["node"].to_numpy(), sizes))
+            yield pa.record_batch({"shingle": distinct.view(np.int64), "n": counts, "node": node, "size": size})
+
+    return (
+        map_batches(words, run, "shingle bigint, n bigint, node bigint, size bigint")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("n") == 1)
+        .groupBy("node")
+        .agg((F.count("*") / F.min("size")).alias("private_share"))
+        .where(F.col("private_share") > 1 - method.similarity + TOLERANCE)
+        .select("node")
+    )
 
 
 def _remaining_tiles(members: DataFrame, method: OrderMinHash, tile_words: int) -> DataFrame:
@@ -204,7 +202,7 @@ def _remaining_tiles(members: DataFrame, method: OrderMinHash, tile_words: int)
     members form the mixed part. Two parts meet only if their likeness to the leader is close enough.
     """
     mixed = -1
-    sizes = members.groupBy("leader", "component").agg(_tiles_needed(tile_words))
+    sizes = cluster.splittable(members.groupBy("leader", "component").agg(_tiles_needed(tile_words)))
     part = F.when(F.col("n_tiles") > 1, F.col("component")).otherwise(mixed)
     members = members.join(sizes, ["leader", "component"]).withColumn("part", part).drop("n_tiles")
     parts = members.groupBy("leader", "part").agg(
