@@ -43,7 +43,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule counts and the verdict per document. Those labelled as good are the trusted ones."""
+    """Rule counts and the decision per document. Those labelled as good are the trusted ones."""
     docs = _documents(spark, data_dir)
     trusted = read_table(spark, data_dir, "labels").where(F.col("quality") == 1)
     return quality.judge_quality(docs, quality.fit_log_ratios(docs, trusted)).select(

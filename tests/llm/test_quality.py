@@ -59,5 +59,5 @@ def test_query_counts_exactly_and_separates_good_from_junk(spark, data_dir):
     result = {row["doc_id"]: row for row in rows_of(queries.quality_rules(spark, data_dir))}
     for doc in stored(data_dir, "documents"):
         assert rule_counts(doc["text"]).items() <= result[doc["doc_id"]].items()
-    verdicts = Counter((label["quality"], result[label["doc_id"]]["kept"]) for label in stored(data_dir, "labels"))
-    assert verdicts[1, True] > 9 * verdicts[1, False] and verdicts[0, False] > 9 * verdicts[0, True]
+    outcomes = Counter((label["quality"], result[label["doc_id"]]["kept"]) for label in stored(data_dir, "labels"))
+    assert outcomes[1, True] > 9 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
