@@ -37,12 +37,14 @@ EVIDENCE = "array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
 class ToxicitySettings:
     """``max_examples`` bounds the labelled rows used; beyond it they are sampled evenly, by hash.
 
-    A marker is a word that toxic examples have more often than the others, with a likelihood-ratio
-    statistic of ``min_association`` or more. ``other_weight`` scales the term of all other words.
+    A marker is a word that toxic examples have ``min_lift`` times as often as the others, with a
+    likelihood-ratio statistic of ``min_association`` or more. Among many examples, the statistic alone
+    would admit common words. ``other_weight`` scales the term of all other words.
     """
 
     max_examples: int = 30_000
     max_markers: int = 2_000
+    min_lift: float = 3.0
     min_association: float = 18.0
     other_weight: float = 0.5
     neighbours: int = 15
@@ -243,7 +245,9 @@ def _choose_markers(examples: DataFrame, settings: ToxicitySettings) -> tuple[li
     def association(left_out: int) -> Column:
         folds = [fold for fold in range(N_FOLDS) if fold != left_out]
         having = [sum(F.col(names[fold, toxic]) for fold in folds) for toxic in (0, 1)]
-        return _association(*having, *(sum(n_examples[fold, toxic] for fold in folds) for toxic in (0, 1)))
+        n_clean, n_toxic = (sum(n_examples[fold, toxic] for fold in folds) for toxic in (0, 1))
+        stands_out = having[1] * n_clean > settings.min_lift * having[0] * n_toxic
+        return F.when(stands_out, _association(*having, n_clean, n_toxic)).otherwise(0.0)
 
     strengths = [f"without_{fold}" for fold in range(N_FOLDS + 1)]
     measured = totals.select("word", *(association(fold).alias(name) for fold, name in enumerate(strengths)))
@@ -266,14 +270,13 @@ def _count_holders(names: list[str], batches: Batches) -> Batches:
 
 
 def _association(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Column:
-    """Dunning's statistic for a word that ``toxic`` of ``n_toxic`` examples have; 0 unless it leans toxic."""
+    """Dunning's statistic for a word that ``clean`` of ``n_clean`` and ``toxic`` of ``n_toxic`` examples have."""
 
     def log_likelihood(having: Column, total: int) -> Column:
         return sum(F.when(n > 0, n * F.log(n / max(total, 1))).otherwise(0.0) for n in (having, total - having))
 
     apart = log_likelihood(clean, n_clean) + log_likelihood(toxic, n_toxic)
-    statistic = 2 * (apart - log_likelihood(clean + toxic, n_clean + n_toxic))
-    return F.when(toxic * n_clean > clean * n_toxic, statistic).otherwise(0.0)
+    return 2 * (apart - log_likelihood(clean + toxic, n_clean + n_toxic))
 
 
 def _inverse_document_frequencies(texts: DataFrame, markers: list[str]) -> np.ndarray:
