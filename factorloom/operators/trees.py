@@ -46,8 +46,10 @@ class Block(NamedTuple):
 
     def histograms(self, nodes: Nodes, counted: np.ndarray) -> np.ndarray:
         """The sum of residuals (0) and the number of rows (1) per ``counted`` node, feature and bin."""
+        # An unpickled array has its own copy of its type, for which ``add.at`` takes a path ten times slower.
+        residuals = self.residuals.view(np.int64)
         if not nodes.depth:
-            return self._root_histograms()
+            return self._root_histograms(residuals)
         places = np.full(len(nodes.left), -1)
         places[counted] = np.arange(len(counted))
         place = places.take(self._leaves(nodes)).ravel()
@@ -56,20 +58,20 @@ class Block(NamedTuple):
         for start in range(0, len(used), CHUNK_ROWS):
             chunk = used[start : start + CHUNK_ROWS]
             cells = (first_cells.take(place[chunk], axis=0) + self.bins.take(chunk % len(self.bins), axis=0)).ravel()
-            np.add.at(sums[0].ravel(), cells, np.repeat(self.residuals.take(chunk), self.bins.shape[1]))
+            np.add.at(sums[0].ravel(), cells, np.repeat(residuals.take(chunk), self.bins.shape[1]))
             np.add.at(sums[1].ravel(), cells, 1)
         return sums
 
     def after(self, nodes: Nodes, steps: np.ndarray) -> Block:
         return self._replace(residuals=self.residuals - steps.take(self._leaves(nodes)))
 
-    def _root_histograms(self) -> np.ndarray:
+    def _root_histograms(self, residuals: np.ndarray) -> np.ndarray:
         """All settings share their rows here, so each feature is read and counted once."""
-        sums = np.zeros((2, len(self.residuals), self.bins.shape[1], MAX_BINS), np.int64)
+        sums = np.zeros((2, len(residuals), self.bins.shape[1], MAX_BINS), np.int64)
         for pos, column in enumerate(map(np.intp, self.bins.T)):
             sums[1, :, pos] = np.bincount(column, minlength=MAX_BINS)
-            for own, residuals in zip(sums[0, :, pos], self.residuals):
-                np.add.at(own, column, residuals)
+            for setting, own in enumerate(residuals):
+                np.add.at(sums[0, setting, pos], column, own)
         return sums
 
     def _leaves(self, nodes: Nodes) -> np.ndarray:
