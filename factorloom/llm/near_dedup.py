@@ -30,6 +30,7 @@ TILE_WORDS = 400_000
 # Each member is charged this much on top of its words, which bounds their number in a tile too.
 WORDS_PER_MEMBER = 1_000
 TILES_PER_BATCH = 500
+KEY_BYTES = 128
 
 
 def near_duplicate_classes(
@@ -52,13 +53,20 @@ def drop_near_duplicates(
     """One whole row of each class of :func:`near_duplicate_classes`: that with the smallest id.
 
     Null ids come last. Rows tied on id and text are told apart by their other columns, and a
-    repeated row stays once.
+    repeated row stays once. Documents are not shuffled while those that go are few enough to broadcast.
     """
-    keepers = _classified_rows(docs, method, tile_words).groupBy("component").agg(_first_key().alias("key"))
-    key = unused_name(docs, "key")
-    wanted = cluster.lookup_table(keepers.select(F.col("key").alias(key)), extra_bytes=F.lit(64))
-    rows = docs.select(row_key().alias(key), F.struct("*").alias("row")).join(wanted, key, "left_semi")
-    return rows.groupBy(key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")).select("row.*")
+    rows, key = _classified_rows(docs, method, tile_words), unused_name(docs, "key")
+    keepers = cluster.splittable(rows.groupBy("component").agg(_first_key().alias("keeper")))
+    stays = F.col("key") == F.col("keeper")
+    affected = rows.groupBy("key", "component").count().join(keepers, "component").where(~stays | (F.col("count") > 1))
+    affected = cluster.lookup_table(affected.select(F.col("key").alias(key), stays.alias("stays")), F.lit(KEY_BYTES))
+    untouched = docs.join(affected.select(key), row_key() == F.col(key), "left_anti")
+    repeated = affected.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    copies = docs.select(row_key().alias(key), F.struct("*").alias("row")).join(repeated, key, "left_semi")
+    once = copies.groupBy(key).agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return untouched.union(once.select("row.*"))
 
 
 def _first_key() -> Column:
@@ -140,7 +148,7 @@ def _first_tiles(candidates: DataFrame, tile_words: int) -> DataFrame:
 
 def _words_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and its packed word codes, read from the documents again."""
-    wanted = cluster.lookup_table(nodes.select("key", "node"), extra_bytes=F.lit(64))
+    wanted = cluster.lookup_table(nodes.select("key", "node"), F.lit(KEY_BYTES))
     texts = docs.select(row_key().alias("key"), "text").join(wanted, "key")
     coded = annotate(texts, lambda batch: {"words": [own.tobytes() for own in word_codes(batch)]}, "words binary")
     return coded.select("node", "words").dropDuplicates(["node"])
