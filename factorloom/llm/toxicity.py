@@ -39,13 +39,14 @@ class ToxicitySettings:
 
     A marker is a word that toxic examples have ``min_lift`` times as often as the others, with a
     likelihood-ratio statistic of ``min_association`` or more. Among many examples, the statistic alone
-    would admit common words. ``other_weight`` scales the term of all other words.
+    would admit common words; with a high lift it can be low enough for the rare words of small
+    languages. ``other_weight`` scales the term of all other words.
     """
 
     max_examples: int = 30_000
     max_markers: int = 2_000
-    min_lift: float = 3.0
-    min_association: float = 18.0
+    min_lift: float = 10.0
+    min_association: float = 12.0
     other_weight: float = 0.5
     neighbours: int = 15
     evidence: int = 3

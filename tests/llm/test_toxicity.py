@@ -56,6 +56,13 @@ def test_copies_of_one_toxic_text_do_not_make_its_other_words_markers(spark, tex
     assert sorted(fit_toxicity(documents(spark, texts + copies), labels).markers) == sorted(INSULTS)
 
 
+def test_a_rare_word_is_a_marker_unless_clean_examples_have_it_too(spark, texts):
+    holders = {"quux": range(0, 25, 5), "meh": [*range(0, 200, 5), *range(1, 150, 5)]}
+    longer = [" ".join([text, *(word for word in holders if n in holders[word])]) for n, text in enumerate(texts)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(600)], LABELS)
+    assert {"quux", "meh"} & set(fit_toxicity(documents(spark, longer), labels).markers) == {"quux"}
+
+
 def test_the_examples_are_bounded_and_one_class_gives_a_flat_score(spark, texts):
     docs, labels = documents(spark, texts), spark.createDataFrame([(n, 0) for n in range(600)], LABELS)
     model = fit_toxicity(docs, labels, ToxicitySettings(max_examples=48))
@@ -67,4 +74,4 @@ def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     result = {row["doc_id"]: row for row in rows_of(queries.toxicity_scores(spark, data_dir))}
     held_out = [label for label in stored(data_dir, "labels") if result[label["doc_id"]]["held_out"]]
     flagged = [label["toxic"] for label in held_out if result[label["doc_id"]]["predicted"]]
-    assert np.mean(flagged) > 0.9 and sum(flagged) > 0.4 * sum(label["toxic"] for label in held_out)
+    assert np.mean(flagged) > 0.9 and sum(flagged) > 0.7 * sum(label["toxic"] for label in held_out)
