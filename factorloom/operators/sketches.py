@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -15,8 +15,11 @@ from factorloom.functions.numeric import finite_sql
 from factorloom.operators import factors, matrices
 from factorloom.operators.quantiles import MIDDLE_RANKS, order_statistics
 
-# KLL sketches (Karnin, Lang and Liberty, 2016) with rank errors of about 0.0004 and 0.003.
-FINE_SKETCH, COARSE_SKETCH = 8000, 1000
+# The size of KLL sketches (Karnin, Lang and Liberty, 2016) with a rank error of about 0.0004.
+FINE_SKETCH = 8000
+# The true median lies between the inner two of these quantiles. The outer two show a tie at either end.
+AROUND_MEDIAN = (0.497, 0.499, 0.5, 0.501, 0.503)
+MEDIAN_SLACK = 0.001
 RANK_GRID_POINTS = 512
 DISTINCT_COUNT_ERROR = 0.015
 
@@ -62,18 +65,20 @@ def expanding_quantiles(rows: DataFrame, width: int, test_years: Sequence[int],
 def approximate_spearman(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The pooled rank correlation ``matrix`` of median-filled features, without shuffling a row.
 
-    Ranks are read off a grid of sketched quantiles. The medians are exact, because an estimate that
-    fell on the wrong side of a large tie would move every filled value at once.
+    Ranks are read off a grid of sketched quantiles. A sketched median that borders a tie is refined,
+    because on the wrong side of a large one it would move every filled value at once.
     """
     shares = (np.arange(RANK_GRID_POINTS) + 0.5) / RANK_GRID_POINTS
-    sketches = quantile_sketches(rows, len(features), size=COARSE_SKETCH)
-    grids = sketches.select("pos", sketch_quantiles(shares.tolist()).alias("grid")).dropna()
-    middles, grids = concurrently(
-        rows.sparkSession,
-        [partial(order_statistics, rows, (), MIDDLE_RANKS), partial(collect_bounded, grids, "quantile grids")],
+    grids = quantile_sketches(rows, len(features)).select(
+        "pos",
+        sketch_count().alias("n_values"),
+        sketch_quantiles(shares.tolist()).alias("grid"),
+        sketch_quantiles(AROUND_MEDIAN).alias("middle"),
     )
-    medians, present = middles[list(MIDDLE_RANKS)].mean(axis=1), middles["n_values"] / middles["n_rows"]
-    described = [(row.pos, row.grid, medians[row.pos], present[row.pos]) for row in matrices.records(grids)]
+    n_rows, grids = concurrently(rows.sparkSession, [rows.count, partial(collect_bounded, grids, "quantile grids")])
+    sketched = list(matrices.records(grids.drop_null()))
+    medians = _medians(rows, {row.pos: row.middle for row in sketched})
+    described = [(row.pos, row.grid, medians[row.pos], row.n_values / n_rows) for row in sketched]
 
     def estimate_ranks(_: tuple, x: np.ndarray) -> np.ndarray:
         ranks = np.zeros_like(x)
@@ -86,6 +91,19 @@ def approximate_spearman(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return factors.correlation_matrices(matrices.map_vectors(rows.select("x"), (), estimate_ranks))
 
 
+def _medians(rows: DataFrame, middles: Mapping[int, np.ndarray]) -> dict[int, float]:
+    """Each feature's median, from its quantiles ``AROUND_MEDIAN``. Only those that border a tie are read again."""
+    medians = {pos: middle[2] for pos, middle in middles.items()}
+    unsure = [
+        pos for pos, (below, low, _, high, above) in middles.items() if low < high and (below == low or high == above)
+    ]
+    if unsure:
+        narrow = rows.select(F.array(*(F.col("x")[pos] for pos in unsure)).alias("x"))
+        refined = order_statistics(narrow, (), MIDDLE_RANKS, slack=MEDIAN_SLACK).sort_index()
+        medians.update(zip(unsure, refined[list(MIDDLE_RANKS)].mean(axis=1)))
+    return medians
+
+
 def window_entities(assigned: DataFrame) -> DataFrame:
     """Exact ``n_rows`` and estimated distinct stocks per window and role, and for ``both`` roles."""
     estimate = F.approx_count_distinct("id", DISTINCT_COUNT_ERROR).alias("approx_stocks")

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 
 from factorloom.operators import matrices, sketches
+from factorloom.operators.quantiles import order_statistics
 from factorloom.queries import estimates
 from tests import brute_force as plain
 from tests.helpers import to_pandas, to_spark
@@ -45,6 +46,19 @@ def test_spearman_with_rare_values_and_a_median_between_two_ties(spark):
     assert not estimate[:4, 4:].any()
 
 
+def test_only_medians_beside_a_tie_are_read_again(spark, monkeypatch):
+    smooth = np.random.default_rng(7).normal(size=30_000)
+    x, read_again = np.column_stack([smooth, smooth.round(), np.arange(30_000) % 2 + 70]), []
+
+    def watched(rows, *settings, **named):
+        read_again.extend(row.x for row in rows.distinct().collect())
+        return order_statistics(rows, *settings, **named)
+
+    monkeypatch.setattr(sketches, "order_statistics", watched)
+    sketches.approximate_spearman(to_spark(spark, {"x": x}), list("abc"))
+    assert sorted(read_again) == [[70.0], [71.0]]
+
+
 def test_window_entities(spark, data_dir):
     counted = to_pandas(estimates.approx_window_entities(spark, data_dir)).set_index(["window_no", "role"])
     for window in plain.rolling_windows(data_dir):
