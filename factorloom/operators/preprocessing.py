@@ -1,25 +1,24 @@
 """Preprocessing that is fitted on training rows and then applied unchanged to any rows.
 
-Fitting takes the same few passes for one window or a thousand: order statistics and skewness of the
-raw features, then mean and deviation of the clipped ones. Each pass shuffles only partial aggregates.
-Applying a fit is a single projection.
+Fitting takes the same few passes for one window or a thousand: order statistics of the raw features,
+whose first pass also gives their skewness, then mean and deviation of the clipped ones. Each pass
+shuffles only partial aggregates. Applying a fit is a single projection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.cluster import collect_bounded, concurrently, local_table
+from factorloom.cluster import collect_bounded, local_table
 from factorloom.functions import statistics
 from factorloom.functions.names import constant, name_at, quoted
-from factorloom.functions.numeric import is_finite, signed_log, signed_log_sql
+from factorloom.functions.numeric import signed_log, signed_log_sql
 from factorloom.operators.quantiles import order_statistics
 from factorloom.operators.recipes import (
     IMPUTE_ONLY,
@@ -46,13 +45,21 @@ class Preprocessor:
     fitted: pd.DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], recipe: Recipe, by: Sequence[str] = ()) -> Preprocessor:
-        """Fit on the raw vectors ``x``, in which null, NaN and infinite values are missing."""
-        passes = [partial(order_statistics, rows, by, wanted_ranks(recipe))]
-        if recipe.skew_limit is not None:
-            passes.append(partial(_central_moments, rows, by))
-        ordered, *moments = concurrently(rows.sparkSession, passes)
-        raw = ordered.join(moments[0]) if moments else ordered
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        recipe: Recipe,
+        by: Sequence[str] = (),
+        parts: DataFrame | None = None,
+    ) -> Preprocessor:
+        """Fit on the raw vectors ``x``, in which null, NaN and infinite values are missing.
+
+        Keys that share rows can be given as ``parts``, as for :func:`order_statistics`.
+        """
+        raw = order_statistics(rows, by, wanted_ranks(recipe), parts=parts, moments=recipe.skew_limit is not None)
+        if parts is not None:
+            rows = rows.join(F.broadcast(parts), "part")
         if not by:
             raw = raw.reindex(pd.RangeIndex(len(features), name="pos")).fillna({"n_rows": 0, "n_values": 0})
 
@@ -132,12 +139,6 @@ def _per_feature(values: DataFrame, by: Sequence[str], **aggregates: Column) ->
     return collect_bounded(measured, "preprocessing parameters").to_pandas().set_index([*by, "pos"])
 
 
-def _central_moments(rows: DataFrame, by: Sequence[str]) -> pd.DataFrame:
-    values = rows.selectExpr(*by, "posexplode(x) AS (pos, value)").where(is_finite("value"))
-    moments = {"mean": F.avg("value"), "variance": F.var_pop("value"), "skew": F.skewness("value")}
-    return _per_feature(values, by, span=F.max("value") - F.min("value"), **moments)
-
-
 def _steps(spark: SparkSession, fitted: pd.DataFrame, recipe: Recipe) -> list[dict]:
     """The parameters as values of ``STEP_TYPE``. An unknown feature is filled with 0 and clipped to [0, 0]."""
     columns = ["is_logged", "winsor_lower", "winsor_upper", "impute_median", "scale_mean", "scale_std"]

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from factorloom.cluster import collect_bounded
 from factorloom.operators import matrices
@@ -30,6 +31,9 @@ IGNORED_BITS = (50, 40, 30, 20, 10, 0)
 IGNORED_BITS_WITH_SLACK = (48, 42, 32, 21, 10, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
+BIN_FIELDS = "pos int, parent double, bin long, n long, low double, high double"
+POWER_SUMS = ("s0", "s1", "s2", "s3")
+MOMENTS = ("mean", "variance", "third_moment", "span")
 MIDDLE_RANKS = {"median_floor": "(n_values - 1) div 2", "median_ceil": "n_values div 2"}
 
 
@@ -40,6 +44,8 @@ def order_statistics(
     max_listed: int = MAX_LISTED_VALUES,
     inputs: VectorMap = unchanged,
     slack: float = 0.0,
+    parts: DataFrame | None = None,
+    moments: bool = False,
 ) -> pd.DataFrame:
     """The finite values of each element of ``inputs(key, x)`` at chosen zero-based ranks.
 
@@ -49,14 +55,26 @@ def order_statistics(
 
     With ``slack``, a value's rank may be lower than asked by that share of the values. Which value it
     is still depends on the values alone, not on their order or partitioning.
+
+    Where keys overlap, rows need not be repeated for each: they may carry a ``part`` in place of a key,
+    and ``parts``, a table of settings, lists the keys that each ``part`` counts for.
+
+    With ``moments``, the first pass also finds the ``MOMENTS`` of the finite values.
     """
-    feature, histogram = [*by, "pos"], partial(_histogram, rows, by, inputs)
+    feature, owners = [*by, "pos"], None if parts is None else collect_bounded(parts.select(*by, "part"), "parts")
+    schema = matrices.keyed_schema(rows if parts is None else parts, by, BIN_FIELDS)
+    histogram = partial(_histogram, rows, by, owners, schema, inputs)
     first_bits, *later_bits = IGNORED_BITS_WITH_SLACK if slack else IGNORED_BITS
     whole = _ascending(feature).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {"n_rows": F.sum("n").over(whole), "n_values": F.expr("sum(if(low IS NULL, 0, n))").over(whole)}
-    bins = histogram(first_bits).withColumns(counts | {"below": _count_below(feature)})
+    bins = histogram(first_bits, powers=moments).withColumns(counts | {"below": _count_below(feature)})
+    if moments:
+        bins = _with_moments(bins, whole)
     wanted = ", ".join(f"'{name}', bigint({rank})" for name, rank in ranks.items())
     ranges = _holding_rank(bins.selectExpr("*", f"stack({len(ranks)}, {wanted}) AS (name, rank)"), feature)
+    measures = list(MOMENTS if moments else ())
+    measured = ranges.select([*feature, *measures]).to_pandas().drop_duplicates(feature).set_index(feature)
+    ranges = ranges.drop_columns(measures)
 
     settled, is_open = [], pc.field("low").is_valid() & (pc.field("low") < pc.field("high"))
     is_open &= pc.field("n") > pc.field("n_values") * slack
@@ -68,7 +86,23 @@ def order_statistics(
 
     found = pa.concat_tables([*settled, ranges], promote_options="default").to_pandas()
     values = found.pivot(index=[*feature, *counts], columns="name", values="low").reindex(columns=list(ranks))
-    return values.reset_index(list(counts))
+    return values.reset_index(list(counts)).assign(**measured)
+
+
+def _with_moments(bins: DataFrame, whole: WindowSpec) -> DataFrame:
+    """Move the power sums from their centres (``parent``) to the feature's mean, and add them up."""
+
+    def average(total: str) -> Column:
+        return F.try_divide(F.expr(f"sum({total})").over(whole), F.sum("s0").over(whole))
+
+    centred = bins.withColumn("mean", average("s0 * parent + s1")).withColumn("gap", F.expr("parent - mean"))
+    return centred.withColumns(
+        {
+            "variance": average("s2 + gap * (2 * s1 + gap * s0)"),
+            "third_moment": average("s3 + gap * (3 * s2 + gap * (3 * s1 + gap * s0))"),
+            "span": F.max("high").over(whole) - F.min("low").over(whole),
+        }
+    )
 
 
 def _narrow(
@@ -102,39 +136,84 @@ def _holding_rank(bins: DataFrame, feature: Sequence[str]) -> pa.Table:
     """The bin that holds each ``rank``. Missing values sort last, so a rank beyond the values gives null."""
     holding = bins.where("rank >= below AND rank < below + n")
     columns = [*feature, "n_rows", "n_values", "name", "rank", "low", "high", "n", "below"]
+    columns += [name for name in MOMENTS if name in bins.columns]
     return collect_bounded(holding.selectExpr(*columns), "quantile ranges")
 
 
 def _histogram(
-    rows: DataFrame, by: Sequence[str], inputs: VectorMap, ignored_bits: int, ranges: Broadcast | None = None
+    rows: DataFrame,
+    by: Sequence[str],
+    owners: pa.Table | None,
+    schema: StructType,
+    inputs: VectorMap,
+    ignored_bits: int,
+    ranges: Broadcast | None = None,
+    powers: bool = False,
 ) -> DataFrame:
-    """Count, smallest and largest value per bin: of all values, or of those inside ``ranges``."""
+    """Count, smallest and largest value per bin: of all values, or of those inside ``ranges``.
+
+    With ``powers``, the :func:`_power_sums` of all values follow as empty bins.
+    """
+    carried, sums = by if owners is None else ["part"], POWER_SUMS if powers else ()
+    schema = StructType([*schema, *(StructField(name, DoubleType()) for name in sums)])
+
+    def keys_of(group: tuple, own_keys: pa.Table) -> list[tuple[tuple, pa.Table]]:
+        if owners is None:
+            return [(group, own_keys)]
+        keys = owners.filter(pc.equal(owners["part"], group[0])).select(by)
+        return [(key, keys.take(place)) for key, place in matrices.row_groups(keys, by)]
 
     def count_bins(batches: matrices.Batches) -> matrices.Batches:
-        for key, keys, x in matrices.group_matrices(batches, by):
+        for group, own_keys, x in matrices.group_matrices(batches, carried):
             # Adding 0.0 gives -0.0 the bits of 0.0.
-            columns = np.add(inputs(key, x).T, 0.0, order="C")
+            columns = np.add(inputs(group, x).T, 0.0, order="C")
             if ranges is None:
                 columns[~np.isfinite(columns)] = np.nan
-                pieces = [(pos, 0.0, ignored_bits, column) for pos, column in enumerate(columns)]
-            else:
-                pieces = [
-                    (pos, low, bits, columns[pos].compress((columns[pos] >= low) & (columns[pos] <= high)))
-                    for pos, low, high, bits in ranges.value.get(key, ())
-                ]
-            if any(len(values) for *_, values in pieces):
-                yield from matrices.keyed_table(keys, **_bin_runs(pieces)).to_batches()
-
-    fields = "pos int, parent double, bin long, n long, low double, high double"
+                bins = _bin_runs([(pos, 0.0, ignored_bits, column) for pos, column in enumerate(columns)])
+                if powers:
+                    both = pa.concat_tables(map(pa.table, (bins, _power_sums(columns))), promote_options="default")
+                    bins = dict(zip(both.column_names, both.combine_chunks().columns))
+            for key, keys in keys_of(group, own_keys):
+                if ranges is not None:
+                    bins = _bin_runs([_piece(columns, *wanted) for wanted in ranges.value.get(key, ())])
+                if bins:
+                    yield from matrices.keyed_table(keys, **bins).to_batches()
+
+    bounds = F.min("low").alias("low"), F.max("high").alias("high")
     return (
-        matrices.map_batches(rows.select(*by, "x"), count_bins, matrices.keyed_schema(rows, by, fields))
+        matrices.map_batches(rows.select(*carried, "x"), count_bins, schema)
         .groupBy(*by, "pos", "parent", "bin")
-        .agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .agg(*(F.sum(name).alias(name) for name in ("n", *sums)), *bounds)
     )
 
 
+def _power_sums(columns: np.ndarray) -> dict:
+    """Per column, the sums of the powers 0 to 3 of its values' distances from a centre (``parent``).
+
+    The centre is the mean, rounded to about the spread. That is near enough for the sums to lose no
+    precision, and round enough for most blocks to share it, so that their sums merge before the shuffle.
+    """
+    present = ~np.isnan(columns)
+    n = present.sum(axis=1, keepdims=True)
+    mean = np.where(present, columns, 0.0).sum(axis=1, keepdims=True) / np.maximum(n, 1)
+    spread = np.where(present, np.abs(columns - mean), 0.0).sum(axis=1, keepdims=True) / np.maximum(n, 1)
+    step = np.ldexp(0.5, np.frexp(spread)[1])
+    centre = np.where(spread > 0, np.round(mean / step) * step, mean)
+    distances = np.where(present, columns - centre, 0.0)
+    squares = distances * distances
+    sums = (terms.sum(axis=1, dtype=float) for terms in (present, distances, squares, squares * distances))
+    bins = {"pos": np.arange(len(columns), dtype=np.int32), "parent": centre[:, 0], "n": np.zeros(len(columns), int)}
+    return bins | dict(zip(POWER_SUMS, sums))
+
+
+def _piece(columns: np.ndarray, pos: int, low: float, high: float, bits: int) -> tuple[int, float, int, np.ndarray]:
+    return pos, low, bits, columns[pos].compress((columns[pos] >= low) & (columns[pos] <= high))
+
+
 def _bin_runs(pieces: Sequence[tuple[int, float, int, np.ndarray]]) -> dict:
     """Sort each piece of a column and describe its runs of values with equal leading bits."""
+    if not any(len(values) for *_, values in pieces):
+        return {}
     positions, parents, bits, columns = zip(*pieces)
     lengths = [len(column) for column in columns]
     piece = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)

@@ -114,6 +114,6 @@ def _skewness(raw: pd.DataFrame, n: pd.Series, fill: pd.Series) -> pd.Series:
     """Adjusted Fisher-Pearson skewness of the finite values, topped up to ``n`` with copies of ``fill``."""
     own, added, gap = raw["n_values"] / n, (n - raw["n_values"]) / n, fill - raw["mean"]
     second = own * (raw["variance"] + added * gap**2)
-    third = own * (raw["skew"] * raw["variance"] ** 1.5 + added * gap * ((own - added) * gap**2 - 3 * raw["variance"]))
+    third = own * (raw["third_moment"] + added * gap * ((own - added) * gap**2 - 3 * raw["variance"]))
     adjusted = third / second**1.5 * np.sqrt(n * (n - 1.0)) / (n - 2)
     return adjusted.where((n >= 3) & (raw["span"] > 0), 0.0).where(raw["n_values"] > 0)

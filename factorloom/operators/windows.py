@@ -79,6 +79,21 @@ class Schedule:
         used = rows.where(self.spans(*roles))
         return used.join(F.broadcast(membership), "eom").select("window_no", "role", used["*"])
 
+    def training_parts(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Each training row once, with its ``part``, and a table of the windows that train on each part.
+
+        A part is the months that the same windows use, so its summaries can be taken once for all of them.
+        """
+        users: dict[date, tuple[int, ...]] = {}
+        for window_no, _, month in self._memberships(["train"]):
+            users[month] = (*users.get(month, ()), window_no)
+        numbers = {windows: part for part, windows in enumerate(dict.fromkeys(users.values()))}
+        months = [(month, numbers[windows]) for month, windows in users.items()]
+        owners = [(part, window_no) for windows, part in numbers.items() for window_no in windows]
+        calendar = local_table(rows.sparkSession, months, "eom date, part int")
+        parted = rows.where(self.spans("train")).join(F.broadcast(calendar), "eom")
+        return parted, local_table(rows.sparkSession, owners, "part int, window_no int")
+
     def describe(self, rows: DataFrame) -> DataFrame:
         """:meth:`bounds` with row counts and ``y_null``, the training mean that forecasts must beat."""
         monthly = rows.groupBy("eom").agg(F.count("*").alias("n"), F.sum("y").alias("total"))

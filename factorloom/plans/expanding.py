@@ -95,8 +95,8 @@ class ExpandingStudy(Workspace):
 
     @cached_property
     def _preprocessor(self) -> Preprocessor:
-        training = self._schedule.assign(self.rows, "train")
-        return Preprocessor.fit(training, self.panel.features, self.settings.recipe, WINDOW)
+        training, parts = self._schedule.training_parts(self.rows)
+        return Preprocessor.fit(training, self.panel.features, self.settings.recipe, WINDOW, parts)
 
     @cached_property
     def _grid(self) -> DataFrame:

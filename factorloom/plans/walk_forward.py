@@ -83,7 +83,8 @@ class WalkForward(Workspace):
 
     @cached_property
     def preprocessor(self) -> Preprocessor:
-        return Preprocessor.fit(self.schedule.assign(self.rows, "train"), self.features, self.layout.recipe, WINDOW)
+        training, parts = self.schedule.training_parts(self.rows)
+        return Preprocessor.fit(training, self.features, self.layout.recipe, WINDOW, parts)
 
     def prepared(self, *roles: str) -> DataFrame:
         """Each window's rows, preprocessed with that window's parameters."""

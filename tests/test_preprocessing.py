@@ -1,10 +1,11 @@
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.operators import preprocessing
+from factorloom.operators import preprocessing, windows
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, RECIPES, Recipe
 from factorloom.plans import prepared_splits
@@ -51,6 +52,24 @@ def test_all_windows_together_equal_each_fitted_step_by_step(spark, awkward, nam
         assert absent[3:] == (0, None, False, None, None, None, None, None)
 
 
+def test_overlapping_windows_fit_alike_without_repeating_their_rows(spark, awkward):
+    months = [date(year, 12, 31) for year in range(2001, 2009)]
+    rows = to_spark(spark, {"eom": [months[row % 8] for row in awkward["row"]], "x": awkward["x"]})
+    schedule = windows.Schedule(windows.rolling(months, 3, 1, 2).folds + windows.expanding(months, 2005, 2008).folds)
+    training, parts = schedule.training_parts(rows)
+    assert training.count() == np.count_nonzero(awkward["row"] % 8 < 7)
+
+    shared = Preprocessor.fit(training, FEATURES, IMPUTE_FIRST, ["window_no"], parts)
+    repeated = Preprocessor.fit(schedule.assign(rows, "train"), FEATURES, IMPUTE_FIRST, ["window_no"])
+    assert_same_rows(shared.parameters(spark), to_pandas(repeated.parameters(spark)))
+
+
+def test_skewness_decides_the_logarithm_without_scaling_too(spark):
+    rows = to_spark(spark, {"x": [[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [4.0, 99.0]]})
+    fitted = Preprocessor.fit(rows, ["even", "spiky"], replace(IMPUTE_ONLY, skew_limit=1.0))
+    assert max(row.x for row in fitted.transform(rows).collect()) == pytest.approx([4.0, np.log(100)])
+
+
 def test_worked_example(spark):
     rows = to_spark(spark, {"x": [[1.0], [2.0], [2.0], [4.0], [100.0]]})
     fitted = Preprocessor.fit(rows, ["a"], IMPUTE_FIRST).parameters(spark).first()

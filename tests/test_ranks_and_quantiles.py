@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factorloom.operators import matrices
 from factorloom.operators.moments import Moments, PairwiseMoments, grouped_moments
-from factorloom.operators.quantiles import order_statistics
+from factorloom.operators.quantiles import MOMENTS, order_statistics
 from factorloom.operators.ranks import with_ranks
 from factorloom.operators.vector_ranks import rank_vectors
 from tests.helpers import to_pandas, to_spark
@@ -88,6 +88,16 @@ def test_order_statistics_sort_any_doubles(spark, values):
     assert list(order_statistics(rows, [], ranks, max_listed=2).loc[0, list(ranks)]) == sorted(values)
 
 
+def test_moments_stay_precise_far_from_zero_and_across_unlike_partitions(spark):
+    noise = np.sort(np.random.default_rng(3).exponential(size=3000))
+    x = np.column_stack([noise, 1e6 + noise, 1e-30 * noise, np.exp(5 * noise), np.where(noise < 2, np.inf, noise)])
+    rows = to_spark(spark, {"row": range(3000), "x": x}).repartitionByRange(5, "row")
+    found = order_statistics(rows, [], {"least": "0"}, moments=True)
+    for pos, values in enumerate(column[np.isfinite(column)] for column in x.T):
+        expected = [values.mean(), values.var(), ((values - values.mean()) ** 3).mean(), np.ptp(values)]
+        np.testing.assert_allclose(found.loc[pos, list(MOMENTS)], expected, rtol=1e-8)
+
+
 def test_moments_keep_their_precision_far_from_zero(spark, skewed):
     group, x = skewed
     x = x[:, 1:4] - [0, 0, 1e9 - 1e3]
