@@ -103,6 +103,11 @@ def test_no_windows_give_no_parameters_and_no_rows(spark, awkward):
     assert fitted.parameters(spark).isEmpty() and fitted.transform(rows).isEmpty()
 
 
+def test_an_empty_schedule_has_no_parts_and_no_parameters(spark):
+    training, parts = windows.Schedule(()).training_parts(to_spark(spark, {"eom": [date(2001, 1, 31)], "x": [[1.0]]}))
+    assert Preprocessor.fit(training, ["a"], IMPUTE_FIRST, ["window_no"], parts).parameters(spark).isEmpty()
+
+
 def test_quantiles_must_be_ordered():
     with pytest.raises(ValueError, match="ordered"):
         Recipe(impute_first=True, quantiles=(0.9, 0.1))
