@@ -5,10 +5,24 @@ Reports give digests in place of texts and lists, so that two runs are cheap to
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm import decontamination, language, licenses, mixing, near_dedup, quality, secret_scan, toxicity
+from factorloom.llm import (
+    byte_pairs,
+    decontamination,
+    language,
+    licenses,
+    manifest,
+    mixing,
+    near_dedup,
+    quality,
+    secret_scan,
+    spelling,
+    toxicity,
+)
 from factorloom.llm.substring_dedup import remove_repeats
 from factorloom.sources.tables import read_table
 
@@ -20,6 +34,10 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def _vocabulary(spark: SparkSession, name: str, tokenizer_dir: str | None) -> dict[bytes, int]:
+    return byte_pairs.read_vocabulary(spark, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}.tiktoken")
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """Folds follow from the id alone. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -124,3 +142,34 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 4)
     identified = language.identify_language(docs, language.fit_profiles(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def proof_report(docs: DataFrame, claimed_leaf: Column) -> DataFrame:
+    """Per row: its digests in the manifest of ``docs``, and whether ``claimed_leaf`` and its proof give the root."""
+    proven = manifest.build_manifest(docs.withColumn("claimed", claimed_leaf), carry=["claimed"]).proofs()
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    digests = F.sha2(siblings, 256).alias("proof_sha256"), manifest.fold_proof("claimed").alias("folded_root")
+    report = proven.select("doc_id", "leaf", "subroot", "root", *digests)
+    return report.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the Merkle manifest of its table, with its proof checked."""
+    return proof_report(_documents(spark, data_dir), manifest.leaf_digest())
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of their ids and of the bytes that those decode to."""
+    vocabulary = _vocabulary(spark, "byte_bpe_50k", tokenizer_dir)
+    encoded = byte_pairs.encode_texts(_documents(spark, data_dir), vocabulary)
+    return byte_pairs.decode_tokens(encoded, vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of the documents, with the more frequent spelling that it is a variant of."""
+    return spelling.group_variants(spelling.word_occurrences(_documents(spark, data_dir)))

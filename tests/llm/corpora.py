@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -33,3 +34,12 @@ def edited(rng: random.Random, words: list[str], n_edits: int) -> list[str]:
         place, (removed, added) = rng.randrange(len(words)), rng.choice([(0, 1), (1, 0), (1, 1)])
         words[place : place + removed] = prose(rng, added)
     return words
+
+
+def edit_distance(left, right):
+    right, steps = np.array(right), np.arange(len(right) + 1)
+    row = steps
+    for symbol in left:
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (right != symbol)))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1]

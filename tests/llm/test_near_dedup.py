@@ -14,16 +14,7 @@ from factorloom.llm.alignment import within_edit_distance
 from factorloom.llm.components import connected_components
 from factorloom.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from factorloom.llm.order_minhash import OrderMinHash, word_codes
-from tests.llm.corpora import documents, edited, prose, rows_of, stored
-
-
-def edit_distance(left, right):
-    right, steps = np.array(right), np.arange(len(right) + 1)
-    row = steps
-    for symbol in left:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (right != symbol)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return row[-1]
+from tests.llm.corpora import documents, edit_distance, edited, prose, rows_of, stored
 
 
 def smallest_connected(n_nodes, links):
