@@ -10,7 +10,8 @@ from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from py4j.java_gateway import JavaObject
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,14 +54,31 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen or f"{shared_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(frame.sparkSession))
+    prepare_checkpoints(frame.sparkSession)
     return frame.checkpoint()
 
 
+def release(spark: SparkSession, blocks: RDD) -> None:
+    """Uncache an RDD that the running job made and needs no more, and remove the checkpoint that it wrote."""
+    blocks.unpersist()
+    if written := blocks.getCheckpointFile():
+        file_system, path = locate(spark, written)
+        file_system.delete(path, True)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the block. Its lineage stays, so lost partitions are recomputed."""
@@ -94,11 +112,11 @@ class Workspace(ExitStack):
 
     def __init__(self, scan: DataFrame):
         super().__init__()
-        self._compact = splits_per_core(scan) <= MAX_CACHED_SPLITS_PER_CORE
+        self.is_compact = splits_per_core(scan) <= MAX_CACHED_SPLITS_PER_CORE
         self.rows = self.keep(spread(scan))
 
     def keep(self, frame: DataFrame) -> DataFrame:
-        return self.enter_context(cached(frame)) if self._compact else frame
+        return self.enter_context(cached(frame)) if self.is_compact else frame
 
 
 def lookup_table(frame: DataFrame, extra_bytes: Column | None = None) -> DataFrame:

@@ -1,64 +1,74 @@
-"""Gradient-boosted regression trees (Friedman, 2001) for many windows and settings at once.
+"""Gradient-boosted regression trees (Friedman, 2001) for many tables, windows and settings at once.
 
 Rows are binned once and dealt out to tasks, so that no task has all rows of a key. Each tree level
 is then one Spark job for all keys and settings together: tasks sum residuals per node, feature and
 bin, and the merged histograms decide the splits. Sums are exact integers and bin edges are order
-statistics, so a model depends neither on the order of the rows nor on their partitioning.
-
-The loop keeps NumPy blocks in an RDD, because it runs hundreds of short jobs on the same rows and
-would otherwise plan a query and convert every row for each of them.
+statistics, so a model depends neither on the order of the rows, nor on their partitioning, nor on
+what is fitted beside it. Keys whose binned rows are equal are stored and fitted once.
 """
 
 from __future__ import annotations
 
-import gc
-import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial
-from itertools import product
-from operator import add
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from hashlib import sha256
+from itertools import count, product
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.functions.numeric import ratio_or_zero
 from factorloom.operators import matrices
+from factorloom.operators.binning import DEFAULT_BINS, MAX_BINS, Binning, bin_edges, binned_pieces, midway_edges
+from factorloom.operators.histograms import BinnedRows, share_count
 from factorloom.operators.matrices import VectorMap, unchanged
-from factorloom.operators.quantiles import order_statistics
-from factorloom.operators.trees import MAX_BINS, Block, Growth, Nodes
+from factorloom.operators.saved_trees import SavedTrees
+from factorloom.operators.trees import NODE, Ensemble, Learner, Setting
 
+# The nodes of all trees, end to end. A row goes to ``left`` if its ``feature`` is at most ``threshold``, and else
+# to ``left + 1``. A leaf is its own ``left``. The first tree is a single leaf: the starting prediction.
 MODEL_FIELDS = (
     "slot int, depth int, roots array<bigint>, feature array<int>, threshold array<double>, left array<bigint>, "
     "value array<double>, gain array<double>"
 )
-MIN_TASKS_PER_KEY = 2
-ROWS_PER_TASK = 250_000
-TREES_PER_CHECKPOINT = 20
+NODE_STATISTICS = "node_rows array<bigint>, node_gain array<double>"
+TREES_PER_SAVE = 20
 MAX_HISTOGRAM_BYTES = 256 << 20
-RESIDUAL_BITS = 44
 # A split must lower the squared error by this share of its largest possible value to be more than rounding.
 MIN_GAIN_SHARE = 1e-16
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Ensemble size and learning rate, and the grid of tree depths and least rows per leaf."""
+    """Ensemble size and learning rate, the grid of tree depths and least rows per leaf, and how nodes split.
+
+    ``leaf_penalty`` is added to a leaf's number of rows, which shrinks small leaves most (Chen and
+    Guestrin, 2016). A split must gain more than ``min_gain``; gains within the share ``tie_tolerance``
+    of the best tie, and go to the first feature and lowest threshold. ``exact_bins`` puts the edges of
+    the ``n_bins`` at exact quantiles; see :func:`binning.midway_edges`.
+    """
 
     n_trees: int = 200
     learning_rate: float = 0.05
     max_depths: tuple[int, ...] = (2, 3, 4)
     min_child_weights: tuple[float, ...] = (1.0, 3.0, 5.0)
+    leaf_penalty: float = 0.0
+    n_bins: int = DEFAULT_BINS
+    exact_bins: bool = False
+    min_gain: float = 0.0
+    tie_tolerance: float = 0.0
 
     def __post_init__(self) -> None:
         has_shapes = min(self.max_depths, default=0) >= 1 and self.min_child_weights
         if self.n_trees < 1 or not 0 < self.learning_rate <= 1 or not has_shapes:
             raise ValueError(f"Boosting needs trees, a rate in (0, 1], positive depths and leaf sizes: {self}.")
+        if not 2 <= self.n_bins <= MAX_BINS or min(self.leaf_penalty, self.min_gain, self.tie_tolerance) < 0:
+            raise ValueError(f"Boosting takes 2 to {MAX_BINS} bins, and no negative penalty or bound: {self}.")
 
     @property
     def shapes(self) -> list[tuple[int, float]]:
@@ -71,37 +81,46 @@ class Boosting:
 
 
 @dataclass(frozen=True)
-class _Problem:
-    """What is fitted for one key. ``edges`` has each feature's upper bin edges, ending in infinity."""
+class Fit:
+    """Fit ``y`` on ``inputs(key, x)`` of complete vectors: one model per key and setting (``slot``).
 
-    key: tuple
-    n_rows: int
-    largest_target: float
-    edges: np.ndarray
-    settings: list[dict]
-    feature_weights: np.ndarray
+    A key without inputs gets no model. ``grid`` replaces the settings of ``boosting``; if it has some
+    of the key columns, each key gets only the settings that match it. ``split_weights`` gives a
+    ``weight`` per key and input (``pos``), 1 by default, that multiplies its gain when splits are compared.
+    """
 
-    @property
-    def unit(self) -> float:
-        """The residual that counts as 1: a power of two, as small as leaves room to sum all rows in 64 bits."""
-        return math.ldexp(1, math.frexp(self.largest_target)[1] - min(RESIDUAL_BITS, 60 - self.n_rows.bit_length()))
+    rows: DataFrame
+    by: Sequence[str]
+    boosting: Boosting
+    inputs: VectorMap = unchanged
+    grid: DataFrame | None = None
+    split_weights: DataFrame | None = None
+    with_node_statistics: bool = False
+
+
+@dataclass(frozen=True)
+class _Key:
+    """One key of the ``fit_no``-th fit, with its settings by slot."""
+
+    fit_no: int
+    values: tuple
+    binning: Binning
+    settings: dict[int, Setting]
 
-    @property
-    def n_tasks(self) -> int:
-        return max(math.ceil(self.n_rows / ROWS_PER_TASK), MIN_TASKS_PER_KEY)
+
+@dataclass(frozen=True)
+class _Problem:
+    """Distinct binned rows, with the ensembles that any of their keys wants. ``mean`` is in units."""
+
+    fingerprint: tuple
+    binning: Binning
+    mean: float
+    ensembles: dict[Setting, Ensemble] = field(default_factory=dict)
 
     @property
     def histogram_bytes(self) -> int:
-        """A bound on the histograms of one level."""
-        return 16 * self.edges.size * sum(min(2 ** (own["max_depth"] - 1), self.n_rows) for own in self.settings)
-
-    def new_trees(self, may_split: bool) -> Growth:
-        return Growth(
-            max_depths=np.array([own["max_depth"] * may_split for own in self.settings]),
-            min_leaves=np.array([own["min_child_weight"] for own in self.settings]),
-            feature_weights=self.feature_weights,
-            min_gain=MIN_GAIN_SHARE * self.n_rows * (self.largest_target / self.unit) ** 2,
-        )
+        """A bound on the histograms of one tree of each ensemble."""
+        return 24 * self.binning.edges.size * sum(min(2**own.max_depth, self.binning.n_rows) for own in self.ensembles)
 
 
 def fit(
@@ -111,20 +130,34 @@ def fit(
     inputs: VectorMap = unchanged,
     grid: DataFrame | None = None,
     split_weights: DataFrame | None = None,
+    trees_dir: str | None = None,
 ) -> DataFrame:
-    """Fit ``y`` on ``inputs(key, x)`` of complete vectors: one model per key and setting (``slot``).
+    """The models of a single :class:`Fit`."""
+    return fit_all([Fit(rows, by, boosting, inputs, grid, split_weights)], trees_dir)[0]
 
-    A key without inputs gets no model. ``grid`` replaces the settings of ``boosting``; if it has some
-    of the key columns, each key gets only the settings that match it. ``split_weights`` gives a
-    ``weight`` per key and input (``pos``), 1 by default, that multiplies its gain when splits are compared.
+
+def fit_all(fits: Sequence[Fit], trees_dir: str | None = None) -> list[DataFrame]:
+    """Per fit, a table of its keys and ``MODEL_FIELDS``. The fit is just one more key, so all share their jobs.
+
+    Trees are saved in ``trees_dir`` as they grow. A later call on the same rows goes on from there to
+    the same models, whether the earlier one was stopped or asked for fewer trees.
     """
-    rows = rows.select(*by, "y", "x")
-    grid = boosting.grid(rows.sparkSession) if grid is None else grid
-    models = []
-    for problems in _fitting_in_memory(_problems(rows, by, inputs, grid, split_weights)):
-        ensembles = _boost(_binned_blocks(rows, by, inputs, problems), problems, boosting)
-        models += [model for own in zip(problems, ensembles) for model in _models(*own, boosting.learning_rate)]
-    return cluster.local_table(rows.sparkSession, models, matrices.keyed_schema(rows, by, MODEL_FIELDS).toDDL())
+    spark = fits[0].rows.sparkSession
+    keys = list(_keys(fits))
+    pieces = [
+        binned_pieces(own.rows, own.by, own.inputs, {key.values: key.binning for key in keys if key.fit_no == fit_no})
+        for fit_no, own in enumerate(fits)
+    ]
+    with cluster.cached(reduce(DataFrame.union, pieces)) as stored:
+        problems = _problems(stored, keys, fits)
+        _grow(stored, list({own.fingerprint: own for own in problems}.values()), trees_dir)
+
+    models: list[list] = [[] for _ in fits]
+    for key, problem in zip(keys, problems):
+        models[key.fit_no] += _models(fits[key.fit_no], key, problem)
+    fields = {False: MODEL_FIELDS, True: f"{MODEL_FIELDS}, {NODE_STATISTICS}"}
+    schemas = [matrices.keyed_schema(own.rows, own.by, fields[own.with_node_statistics]) for own in fits]
+    return [cluster.local_table(spark, rows, schema.toDDL()) for rows, schema in zip(models, schemas)]
 
 
 def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = (), inputs: VectorMap = unchanged) -> DataFrame:
@@ -136,8 +169,14 @@ def predict(rows: DataFrame, models: DataFrame, by: Sequence[str] = (), inputs:
     stored = matrices.broadcast_groups(models, by, in_order, "tree models")
 
     def total(model: Any, x: np.ndarray) -> np.ndarray:
-        nodes = Nodes(model.feature, model.threshold, model.left, model.depth)
-        return sum(model.value.take(nodes.descend(root, x)[0]) for root in model.roots[:, None])
+        cells, row_starts, values = x.ravel(), np.arange(len(x)) * x.shape[1], np.zeros(len(x))
+        for root in model.roots:
+            node = np.full(len(x), root)
+            for _ in range(model.depth):
+                goes_right = cells.take(row_starts + model.feature.take(node)) > model.threshold.take(node)
+                node = model.left.take(node) + goes_right
+            values += model.value.take(node)
+        return values
 
     def forecast(key: tuple, x: np.ndarray) -> np.ndarray:
         x = np.ascontiguousarray(inputs(key, x))
@@ -153,38 +192,88 @@ def importances(models: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return gains.select(*by, "slot", "pos", ratio_or_zero(F.col("gain"), F.col("total")).alias("importance"))
 
 
-def bin_edges(rows: DataFrame, by: Sequence[str], inputs: VectorMap = unchanged) -> dict[tuple, np.ndarray]:
-    """Per key, a line for each input: its minimum and about evenly spaced order statistics, then infinity."""
-    ranks = {f"edge_{number}": f"{number} * n_values div {MAX_BINS - 1}" for number in range(MAX_BINS - 1)}
-    found = order_statistics(rows, by, ranks, max_listed=MAX_BINS, inputs=inputs, slack=0.5 / MAX_BINS).sort_index()
-    lines: dict[tuple, list] = {}
-    for (*key, _), line in zip(found.index.to_frame().itertuples(index=False), found[list(ranks)].to_numpy()):
-        lines.setdefault(tuple(key), []).append(np.append(line, np.inf))
-    return {key: np.array(own) for key, own in lines.items()}
-
+def _keys(fits: Sequence[Fit]) -> Iterator[_Key]:
+    """The keys that have both inputs and settings, numbered across all fits."""
+    spark, numbers = fits[0].rows.sparkSession, count()
+    measured = cluster.concurrently(spark, [partial(_measure, own) for own in fits])
+    spare_cores = spark.sparkContext.defaultParallelism // max(sum(len(edges) for edges, *_ in measured), 1)
+    for fit_no, (own, (edges, sizes, grid, weighted)) in enumerate(zip(fits, measured)):
+        sizes = {tuple(row[name] for name in own.by): (row["n_rows"], row["largest"]) for row in sizes}
+        weights = {tuple(row[name] for name in (*own.by, "pos")): row["weight"] for row in weighted}
+        for key, lines in edges.items():
+            shapes = [row for row in grid if all(row.get(name, value) == value for name, value in zip(own.by, key))]
+            if shapes:
+                n_rows, largest = sizes[key]
+                binning = Binning(next(numbers), n_rows, share_count(n_rows, spare_cores), largest, lines)
+                own_weights = tuple(weights.get((*key, pos), 1.0) for pos in range(len(lines)))
+                settings = {shape["slot"]: _setting(own.boosting, shape, binning, own_weights) for shape in shapes}
+                yield _Key(fit_no, key, binning, settings)
+
+
+def _measure(own: Fit) -> list:
+    """The bin edges by key, and as lists of rows: the keys' sizes, the grid and the split weights."""
+    spark, rows = own.rows.sparkSession, own.rows.select(*own.by, "y", "x")
+    tables = {
+        "tree windows": rows.groupBy(*own.by).agg(F.count("*").alias("n_rows"), F.max(F.abs("y")).alias("largest")),
+        "tree settings": own.boosting.grid(spark) if own.grid is None else own.grid,
+        "split weights": own.split_weights,
+    }
+
+    def listed(what: str) -> list[dict]:
+        return [] if tables[what] is None else cluster.collect_bounded(tables[what], what).to_pylist()
+
+    find_edges = midway_edges if own.boosting.exact_bins else bin_edges
+    edges = partial(find_edges, rows, own.by, own.inputs, own.boosting.n_bins)
+    return cluster.concurrently(spark, [edges, *(partial(listed, what) for what in tables)])
+
+
+def _setting(boosting: Boosting, shape: dict, binning: Binning, feature_weights: tuple[float, ...]) -> Setting:
+    rounding = MIN_GAIN_SHARE * binning.n_rows * (binning.largest_target / binning.unit) ** 2
+    return Setting(
+        max_depth=shape["max_depth"],
+        min_leaf=shape["min_child_weight"],
+        learning_rate=boosting.learning_rate,
+        leaf_penalty=float(boosting.leaf_penalty),
+        min_gain=max(rounding, boosting.min_gain / binning.unit / binning.unit),
+        tie_tolerance=boosting.tie_tolerance,
+        feature_weights=feature_weights,
+    )
 
-def _problems(
-    rows: DataFrame, by: Sequence[str], inputs: VectorMap, grid: DataFrame, split_weights: DataFrame | None
-) -> Iterator[_Problem]:
-    def listed(frame: DataFrame, what: str) -> Iterator[tuple[tuple, dict]]:
-        return ((tuple(row[name] for name in by), row) for row in cluster.collect_bounded(frame, what).to_pylist())
 
-    targets = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), F.max(F.abs("y")).alias("largest"))
-    edges, sizes = cluster.concurrently(
-        rows.sparkSession, [partial(bin_edges, rows, by, inputs), lambda: dict(listed(targets, "tree windows"))]
-    )
-    settings = cluster.collect_bounded(grid, "tree settings").to_pylist()
-    weighted = () if split_weights is None else listed(split_weights, "split weights")
-    weights = {(key, row["pos"]): row["weight"] for key, row in weighted}
-    for key, own_edges in edges.items():
-        own = [s for s in settings if all(s.get(name, value) == value for name, value in zip(by, key))]
-        if own:
-            own_weights = np.array([weights.get((key, pos), 1.0) for pos in range(len(own_edges))])
-            yield _Problem(key, sizes[key]["n_rows"], sizes[key]["largest"], own_edges, own, own_weights)
+def _problems(pieces: DataFrame, keys: Sequence[_Key], fits: Sequence[Fit]) -> list[_Problem]:
+    """Each key's problem. Keys with the same binned rows get the same one."""
+    sums = pieces.groupBy("key_no").agg(F.sum(F.col("checksum").cast("decimal(38, 0)")), F.sum("total"))
+    _, checksums, totals = cluster.collect_bounded(sums, "tree windows").sort_by("key_no").to_pydict().values()
+    distinct, problems = {}, []
+    for key, checksum, total in zip(keys, checksums, totals, strict=True):
+        fingerprint = key.binning.n_rows, *key.binning.edges.shape, total, int(checksum) % 2**64
+        problem = distinct.setdefault(fingerprint, _Problem(fingerprint, key.binning, float(total) / key.binning.n_rows))
+        for setting in key.settings.values():
+            ensemble = problem.ensembles.setdefault(setting, Ensemble(setting))
+            ensemble.n_trees = max(ensemble.n_trees, fits[key.fit_no].boosting.n_trees)
+        problems.append(problem)
+    return problems
+
+
+def _grow(pieces: DataFrame, problems: Sequence[_Problem], trees_dir: str | None) -> None:
+    named = {
+        sha256(repr((problem.fingerprint, setting)).encode()).hexdigest(): ensemble
+        for problem in problems
+        for setting, ensemble in problem.ensembles.items()
+    }
+    saved = SavedTrees(pieces.sparkSession, trees_dir, named)
+    saved.restore()
+    unfinished = [own for own in problems if any(len(e.trees) < e.n_trees for e in own.ensembles.values())]
+    turns = list(_fitting_in_memory(unfinished))
+    for together in turns:
+        with BinnedRows(pieces, [own.binning for own in together]) as rows:
+            if together is turns[-1]:
+                pieces.unpersist()
+            _boost(rows, together, saved)
 
 
 def _fitting_in_memory(problems: Iterable[_Problem]) -> Iterator[list[_Problem]]:
-    """All keys at once, unless trees are so deep that their histograms have to take turns."""
+    """All problems at once, unless trees are so deep that their histograms have to take turns."""
     together, size = [], 0
     for problem in problems:
         if together and size + problem.histogram_bytes > MAX_HISTOGRAM_BYTES:
@@ -196,126 +285,34 @@ def _fitting_in_memory(problems: Iterable[_Problem]) -> Iterator[list[_Problem]]
         yield together
 
 
-def _binned_blocks(rows: DataFrame, by: Sequence[str], inputs: VectorMap, problems: Sequence[_Problem]) -> RDD:
-    """The fields of each :class:`Block`. Rows take turns among their key's tasks, whatever their values."""
-    context = rows.sparkSession.sparkContext
-    first_shares = np.cumsum([0, *(problem.n_tasks for problem in problems)])
-    n_rows = sum(problem.n_rows for problem in problems)
-    n_busy = min(int(first_shares[-1]), context.defaultParallelism)
-    n_partitions = max(math.ceil(n_rows / ROWS_PER_TASK), n_busy, MIN_TASKS_PER_KEY)
-    known = context.broadcast({own.key: (number, own.edges, own.unit) for number, own in enumerate(problems)})
-    n_settings = [len(problem.settings) for problem in problems]
-
-    def deal(batches: matrices.Batches) -> matrices.Batches:
-        for key, others, x in matrices.group_matrices(batches, by):
-            if key in known.value:
-                number, edges, unit = known.value[key]
-                bins = np.column_stack(list(map(np.searchsorted, edges, inputs(key, x).T))).astype(np.uint8)
-                targets = np.rint(others["y"].to_numpy() / unit).astype(np.int64)
-                shares = np.random.default_rng().permutation(np.arange(*first_shares[number : number + 2]))[: len(x)]
-                turns = [slice(turn, None, len(shares)) for turn in range(len(shares))]
-                yield pa.record_batch(
-                    {
-                        "task": (shares % n_partitions).astype(np.int32),
-                        "key_no": [number] * len(shares),
-                        "bins": [bins[turn].tobytes() for turn in turns],
-                        "targets": [targets[turn].tobytes() for turn in turns],
-                    }
-                )
-
-    def gather(pieces: Iterable) -> Iterator[tuple]:
-        by_key: dict[int, list] = {}
-        for piece in pieces:
-            by_key.setdefault(piece.key_no, []).append(piece)
-        for number, own in by_key.items():
-            targets = np.frombuffer(b"".join(piece.targets for piece in own), np.int64)
-            bins = np.frombuffer(b"".join(piece.bins for piece in own), np.uint8).reshape(len(targets), -1)
-            yield number, bins, np.tile(targets, (n_settings[number], 1))
-
-    # The checkpoint fixes the deal, so that a task which is run again gets the same rows.
-    dealt = cluster.checkpoint(matrices.map_batches(rows, deal, "task int, key_no bigint, bins binary, targets binary"))
-    return dealt.repartitionById(n_partitions, "task").rdd.mapPartitions(gather)
-
-
-def _boost(blocks: RDD, problems: Sequence[_Problem], boosting: Boosting) -> list[list[Growth]]:
-    """Each key's trees. The first does not split and is not shrunk, so it predicts the mean."""
-    ensembles: list[list[Growth]] = [[] for _ in problems]
-    is_spread_wide = any(problem.n_tasks > MIN_TASKS_PER_KEY for problem in problems)
-    learning, held = range(len(problems)), []
-    try:
-        for tree_no in range(boosting.n_trees + 1):
-            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            if tree_no % TREES_PER_CHECKPOINT == TREES_PER_CHECKPOINT - 1:
-                blocks.checkpoint()
-            trees = {number: problems[number].new_trees(may_split=tree_no > 0) for number in learning}
-            while wanted := {number: (own.nodes, own.counted) for number, own in trees.items() if len(own.counted)}:
-                for number, histograms in _merged_histograms(blocks, wanted, is_spread_wide).items():
-                    trees[number].grow(histograms)
-            if len(held) > 1:
-                held.pop(0).unpersist()
-
-            # Trees without a split leave the residuals as they are, so no later one would split either.
-            learning = [number for number, own in trees.items() if tree_no == 0 or own.nodes.depth]
-            if not learning:
-                break
-            rate, steps = boosting.learning_rate if tree_no else 1.0, {}
-            for number in learning:
-                ensembles[number].append(trees[number])
-                steps[number] = trees[number].nodes, np.rint(rate * trees[number].means()).astype(np.int64)
-            blocks = blocks.mapPartitions(partial(_take_steps, steps))
-    finally:
-        for cached in held:
-            cached.unpersist()
-    return ensembles
-
-
-def _take_steps(steps: dict[int, tuple], blocks: Iterable[tuple]) -> Iterator[tuple]:
-    return (tuple(block.after(*steps[block.key_no])) for block in map(Block._make, blocks) if block.key_no in steps)
-
-
-def _merged_histograms(blocks: RDD, wanted: dict[int, tuple], is_spread_wide: bool) -> dict[int, np.ndarray]:
-    """One job, which returns no more than ``MIN_TASKS_PER_KEY`` sets of histograms per key."""
-
-    def count(own: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
-        # A worker collects garbage after every task. Sparing its loaded modules saves a quarter of a short job.
-        if not gc.get_freeze_count():
-            gc.freeze()
-        for block in map(Block._make, own):
-            if block.key_no in wanted:
-                yield block.key_no, block.histograms(*wanted[block.key_no])
-
-    partial_sums = blocks.mapPartitions(count)
-    if is_spread_wide:
-        partial_sums = partial_sums.reduceByKey(add, min(len(wanted), blocks.context.defaultParallelism))
-    merged: dict[int, np.ndarray] = {}
-    for number, (sums, counts) in partial_sums.mapValues(_compact).collect():
-        total = merged.setdefault(number, np.zeros((2, *counts.shape), np.int64))
-        total[0][counts > 0] += sums
-        total[1] += counts.astype(np.int64)
-    return merged
-
-
-def _compact(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of the non-empty cells, and all counts in the narrowest type that holds them."""
-    sums, counts = histograms
-    return sums[counts > 0], counts.astype(np.min_scalar_type(counts.max()))
-
-
-def _models(problem: _Problem, ensemble: Sequence[Growth], learning_rate: float) -> Iterator[tuple]:
-    """A row of ``MODEL_FIELDS`` per setting, with the nodes of all its trees end to end.
-
-    ``gain`` is the fall in training squared error credited to each feature, up to a common factor.
-    """
-    sizes = [len(trees.setting) for trees in ensemble]
-    firsts = np.cumsum([0, *sizes[:-1]])
-    columns = zip(*((*trees.nodes[:3], trees.setting, trees.gain, trees.means()) for trees in ensemble))
-    feature, last_bin, left, setting, gain, mean = map(np.concatenate, columns)
-    left, threshold = left + np.repeat(firsts, sizes), problem.edges[feature, last_bin]
-    value = mean * problem.unit * np.where(np.arange(len(mean)) < sizes[0], 1.0, learning_rate)
-    depth = max(trees.nodes.depth for trees in ensemble)
-    for number, shape in enumerate(problem.settings):
-        own = setting == number
-        renumbered = np.cumsum(own) - 1
-        nodes = renumbered[firsts + number], feature[own], threshold[own], renumbered[left[own]], value[own]
-        credited = np.bincount(feature[own], gain[own], len(problem.edges)) * problem.unit**2
-        yield *problem.key, shape["slot"], min(depth, shape["max_depth"]), *nodes, credited
+def _boost(rows: BinnedRows, problems: Sequence[_Problem], saved: SavedTrees) -> None:
+    learners, lines = {}, {}
+    for own in problems:
+        learner = learners[own.binning.key_no] = Learner(list(own.ensembles.values()), own.binning.edges.shape[1])
+        lines[own.binning.key_no] = learner.start(own.binning.n_rows, own.mean)
+    for n_grown in count(1):
+        rows.update(lines)
+        while requests := {number: asked for number, own in learners.items() if (asked := own.next_level())}:
+            for number, histograms in rows.histograms(requests).items():
+                learners[number].receive(histograms)
+        lines = {number: following for number, own in learners.items() if (following := own.finish_trees())}
+        if n_grown % TREES_PER_SAVE == 0 or not lines:
+            saved.save()
+        if not lines:
+            return
+
+
+def _models(own: Fit, key: _Key, problem: _Problem) -> Iterator[tuple]:
+    """A model row per setting. ``gain`` is the fall in training error credited to each feature, up to a factor."""
+    edges, unit = key.binning.edges, key.binning.unit
+    start = np.array([(0, edges.shape[1] - 1, 0, 0.0, key.binning.n_rows, 0)], NODE)
+    for slot, setting in key.settings.items():
+        trees = [start, *problem.ensembles[setting].trees[: own.boosting.n_trees]]
+        sizes, nodes = list(map(len, trees)), np.frombuffer(b"".join(tree.tobytes() for tree in trees), NODE)
+        roots = np.cumsum([0, *sizes[:-1]])
+        feature, last_bin, left, gain, n_rows, total = (nodes[name].copy() for name in NODE.names)
+        value = np.append(problem.mean, setting.leaf_value(total, n_rows)[1:]) * unit
+        depth = min(setting.max_depth, max(sizes) // 2)
+        credited = np.bincount(feature, gain, len(edges)) * unit * unit
+        model = slot, depth, roots, feature, edges[feature, last_bin], left + roots.repeat(sizes), value, credited
+        yield *key.values, *model, *((n_rows, gain * unit * unit) if own.with_node_statistics else ())

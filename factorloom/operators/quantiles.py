@@ -27,10 +27,11 @@ from factorloom.operators.matrices import VectorMap, unchanged
 
 # Trailing bits of a double that each pass ignores. The first keeps four bins per power of two.
 IGNORED_BITS = (50, 40, 30, 20, 10, 0)
-# Where ranks have slack, a finer first pass settles most of them, and later ones only isolate large ties.
-IGNORED_BITS_WITH_SLACK = (48, 42, 32, 21, 10, 0)
+# Many ranks would open most of those bins. A finer first pass opens few, and settles most ranks that have slack.
+IGNORED_BITS_FOR_CUTS = (48, 42, 32, 21, 10, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
+MAX_LISTED_PER_CUT = 32
 BIN_FIELDS = "pos int, parent double, bin long, n long, low double, high double"
 POWER_SUMS = ("s0", "s1", "s2", "s3")
 MOMENTS = ("mean", "variance", "third_moment", "span")
@@ -46,6 +47,7 @@ def order_statistics(
     slack: float = 0.0,
     parts: DataFrame | None = None,
     moments: bool = False,
+    passes: Sequence[int] = IGNORED_BITS,
 ) -> pd.DataFrame:
     """The finite values of each element of ``inputs(key, x)`` at chosen zero-based ranks.
 
@@ -64,7 +66,7 @@ def order_statistics(
     feature, owners = [*by, "pos"], None if parts is None else collect_bounded(parts.select(*by, "part"), "parts")
     schema = matrices.keyed_schema(rows if parts is None else parts, by, BIN_FIELDS)
     histogram = partial(_histogram, rows, by, owners, schema, inputs)
-    first_bits, *later_bits = IGNORED_BITS_WITH_SLACK if slack else IGNORED_BITS
+    first_bits, *later_bits = passes
     whole = _ascending(feature).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = {"n_rows": F.sum("n").over(whole), "n_values": F.expr("sum(if(low IS NULL, 0, n))").over(whole)}
     bins = histogram(first_bits, powers=moments).withColumns(counts | {"below": _count_below(feature)})
@@ -89,6 +91,18 @@ def order_statistics(
     return values.reset_index(list(counts)).assign(**measured)
 
 
+def cut_lines(
+    rows: DataFrame, by: Sequence[str], ranks: Sequence[str], inputs: VectorMap = unchanged, slack: float = 0.0
+) -> dict[tuple, np.ndarray]:
+    """:func:`order_statistics` at many ``ranks``, as a matrix per key with a line for each input."""
+    named = {f"cut_{number}": rank for number, rank in enumerate(ranks)}
+    found = order_statistics(rows, by, named, MAX_LISTED_PER_CUT, inputs, slack, passes=IGNORED_BITS_FOR_CUTS)
+    found, lines = found.sort_index(), {}
+    for (*key, _), line in zip(found.index.to_frame().itertuples(index=False), found[list(named)].to_numpy()):
+        lines.setdefault(tuple(key), []).append(line)
+    return {key: np.array(own) for key, own in lines.items()}
+
+
 def _with_moments(bins: DataFrame, whole: WindowSpec) -> DataFrame:
     """Move the power sums from their centres (``parent``) to the feature's mean, and add them up."""
 

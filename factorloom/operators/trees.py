@@ -1,143 +1,197 @@
-"""Trees as node arrays, and how merged histograms decide their next level.
+"""How merged histograms decide the next level of the trees of one key.
 
-Nothing here sees more than one block of rows or one key's histograms; :mod:`boosting` runs the passes.
+Nothing here sees a row; :mod:`histograms` runs the passes. Residuals are whole multiples of a tiny
+unit, and settings whose trees have been equal so far share one *line* of them. A node is named by its
+line and its path, so settings also share its histograms for as long as they split alike.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
-MAX_BINS = 32
-CHUNK_ROWS = 2048
-
-
-class Nodes(NamedTuple):
-    """A row goes to ``left`` if its ``feature`` is at most ``threshold``, and else to ``left + 1``.
-
-    A leaf is its own ``left`` and has a threshold that no value exceeds. ``depth`` bounds all paths.
-    """
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    depth: int
-
-    def descend(self, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
-        """The leaf of each row of ``x`` below each root, as a matrix with one line per root."""
-        cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        node = np.repeat(roots[:, None], len(x), axis=1)
-        for _ in range(self.depth):
-            node = self.left.take(node) + (cells.take(row_starts + self.feature.take(node)) > self.threshold.take(node))
-        return node
-
-
-class Block(NamedTuple):
-    """Some binned rows of one key, and their ``residuals`` under each of its settings.
-
-    Residuals are whole multiples of a tiny unit, so their sums are exact in any order.
-    """
-
-    key_no: int
-    bins: np.ndarray
-    residuals: np.ndarray
-
-    def histograms(self, nodes: Nodes, counted: np.ndarray) -> np.ndarray:
-        """The sum of residuals (0) and the number of rows (1) per ``counted`` node, feature and bin."""
-        # An unpickled array has its own copy of its type, for which ``add.at`` takes a path ten times slower.
-        residuals = self.residuals.view(np.int64)
-        if not nodes.depth:
-            return self._root_histograms(residuals)
-        places = np.full(len(nodes.left), -1)
-        places[counted] = np.arange(len(counted))
-        place = places.take(self._leaves(nodes)).ravel()
-        sums = np.zeros((2, len(counted), self.bins.shape[1], MAX_BINS), np.int64)
-        first_cells, used = np.arange(0, sums[0].size, MAX_BINS).reshape(sums.shape[1:3]), np.flatnonzero(place >= 0)
-        for start in range(0, len(used), CHUNK_ROWS):
-            chunk = used[start : start + CHUNK_ROWS]
-            cells = (first_cells.take(place[chunk], axis=0) + self.bins.take(chunk % len(self.bins), axis=0)).ravel()
-            np.add.at(sums[0].ravel(), cells, np.repeat(residuals.take(chunk), self.bins.shape[1]))
-            np.add.at(sums[1].ravel(), cells, 1)
-        return sums
-
-    def after(self, nodes: Nodes, steps: np.ndarray) -> Block:
-        return self._replace(residuals=self.residuals - steps.take(self._leaves(nodes)))
-
-    def _root_histograms(self, residuals: np.ndarray) -> np.ndarray:
-        """All settings share their rows here, so each feature is read and counted once."""
-        sums = np.zeros((2, len(residuals), self.bins.shape[1], MAX_BINS), np.int64)
-        for pos, column in enumerate(map(np.intp, self.bins.T)):
-            sums[1, :, pos] = np.bincount(column, minlength=MAX_BINS)
-            for setting, own in enumerate(residuals):
-                np.add.at(sums[0, setting, pos], column, own)
-        return sums
-
-    def _leaves(self, nodes: Nodes) -> np.ndarray:
-        return nodes.descend(np.arange(len(self.residuals)), self.bins)
-
-
-@dataclass
-class Growth:
-    """One tree for each setting of a key, grown level by level. Node ``i`` is the root of setting ``i``.
-
-    ``counted`` lists the nodes whose histograms :meth:`grow` needs next. Of two siblings that is only
-    the smaller, because the other's follow from their parent's.
-    """
-
-    max_depths: np.ndarray
-    min_leaves: np.ndarray
-    feature_weights: np.ndarray
+# The splits from the root to a node: the feature, the last bin on the left, and whether the path goes right.
+Path = tuple[tuple[int, int, bool], ...]
+# New residuals: the line that they start from, and the step to subtract at the end of each path.
+Line = tuple[int, tuple[tuple[Path, int], ...]]
+# A node to count. Those that need no sums have no line, and come last.
+Request = tuple[int | None, Path]
+# Per request and cell, the sum of residuals and the number of rows in that bin and all lower ones of its feature.
+Histograms = tuple[np.ndarray, np.ndarray]
+
+# A finished tree lists its nodes level by level. A node's right child follows its ``left``, and a leaf is its own.
+NODE = np.dtype(
+    [("feature", "<i4"), ("last_bin", "<i4"), ("left", "<i8"), ("gain", "<f8"), ("n_rows", "<i8"), ("total", "<i8")]
+)
+
+
+class Setting(NamedTuple):
+    """All that decides an ensemble's next tree, given the binned rows. ``min_gain`` is in squared units."""
+
+    max_depth: int
+    min_leaf: float
+    learning_rate: float
+    leaf_penalty: float
     min_gain: float
-    parents: np.ndarray | None = field(default=None, init=False)
-
-    def __post_init__(self) -> None:
-        self.setting = self.counted = np.arange(len(self.max_depths))
-        self.nodes = Nodes(*_leaves(self.counted), depth=0)
-        self.gain = np.zeros(len(self.counted))
-        self.totals = np.zeros((2, len(self.counted)), np.int64)
-
-    def grow(self, histograms: np.ndarray) -> None:
-        """Split the nodes of the newest level where that lowers the squared error most."""
-        level, n_roots = self.counted, len(self.max_depths)
-        if self.parents is not None:
-            level = np.append(level, n_roots + ((level - n_roots) ^ 1))
-            histograms = np.concatenate([histograms, self.parents - histograms], axis=1)
-        below = histograms.cumsum(axis=3).reshape(2, len(level), -1)
-        self.totals[:, level] = below[:, :, -1]
-        best, gain = self._best_splits(below, self.min_leaves[self.setting[level]])
-        splits = np.flatnonzero((gain > self.min_gain) & (self.nodes.depth < self.max_depths[self.setting[level]]))
-        split, best = level[splits], best[splits]
-
-        children = len(self.setting) + np.arange(2 * len(split))
-        feature, threshold, left = (np.append(old, new) for old, new in zip(self.nodes, _leaves(children)))
-        (feature[split], threshold[split]), left[split] = divmod(best, MAX_BINS), children[::2]
-        self.nodes = Nodes(feature, threshold, left, self.nodes.depth + bool(len(split)))
-        self.gain[split] = gain[splits]
-        self.gain = np.append(self.gain, np.zeros(len(children)))
-        self.setting = np.append(self.setting, np.repeat(self.setting[split], 2))
-        sides = np.stack([below[:, splits, best], self.totals[:, split] - below[:, splits, best]], axis=2)
-        self.totals = np.append(self.totals, sides.reshape(2, -1), axis=1)
-
-        goes_on = self.nodes.depth < self.max_depths[self.setting[split]]
-        self.counted = (children[::2] + sides[1].argmin(axis=1))[goes_on]
-        self.parents = histograms[:, splits[goes_on]]
-
-    def means(self) -> np.ndarray:
-        """The mean residual in each node."""
-        return self.totals[0] / self.totals[1]
-
-    def _best_splits(self, below: np.ndarray, min_leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the feature and bin with the largest weighted gain, as one number, and that gain unweighted."""
-        sums, n_left = below.astype(float)
-        n = n_left[:, -1:]
-        n_right = n - n_left
-        allowed = np.minimum(n_left, n_right) >= np.maximum(min_leaves, 1)[:, None]
-        gains = allowed * (sums - n_left * (sums[:, -1:] / n)) ** 2 / np.maximum(n_left * n_right, 1)
-        best = (gains * np.repeat(self.feature_weights, MAX_BINS)).argmax(axis=1)
-        return best, gains[np.arange(len(best)), best] * n[:, 0]
-
-
-def _leaves(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.zeros(len(numbers), np.int32), np.full(len(numbers), MAX_BINS - 1, np.uint8), numbers
+    tie_tolerance: float
+    feature_weights: tuple[float, ...]
+
+    def leaf_value(self, total: int | np.ndarray, n_rows: int | np.ndarray) -> float | np.ndarray:
+        return self.learning_rate * (total / (n_rows + float(self.leaf_penalty)))
+
+
+@dataclass(slots=True, eq=False)
+class Node:
+    line: int
+    path: Path
+    n_rows: int
+    total: int = 0
+    sums: np.ndarray | None = None
+    counts: np.ndarray | None = None
+
+
+@dataclass(slots=True, eq=False)
+class Split:
+    """Only the smaller child is counted, because the other's histograms follow from the parent's."""
+
+    parent: Node
+    children: tuple[Node, Node]
+    goes_deeper: bool = False
+
+    def by_size(self) -> tuple[Node, Node]:
+        left, right = self.children
+        return (left, right) if left.n_rows <= right.n_rows else (right, left)
+
+
+@dataclass(eq=False)
+class Ensemble:
+    """The finished ``trees`` of one setting, and the ``nodes`` of the next with the ``decisions`` taken on them."""
+
+    setting: Setting
+    n_trees: int = 0
+    trees: list[np.ndarray] = field(default_factory=list)
+    nodes: list[Node] = field(default_factory=list)
+    decisions: list[tuple] = field(default_factory=list)
+
+    def steps(self, tree: np.ndarray) -> Iterator[tuple[Path, int]]:
+        """What each leaf of a finished tree takes off the residuals."""
+        paths: list[Path] = [()]
+        for place, (feature, last_bin, left, _, n_rows, total) in enumerate(tree.tolist()):
+            if left == place:
+                yield paths[place], round(self.setting.leaf_value(total, n_rows))
+            else:
+                paths += [(*paths[place], (feature, last_bin, side)) for side in (False, True)]
+
+
+class Learner:
+    """Grows the ensembles of one key side by side. Each may have its own number of trees, had and wanted."""
+
+    def __init__(self, ensembles: Sequence[Ensemble], n_bins: int):
+        self.growing = [own for own in ensembles if len(own.trees) < own.n_trees]
+        self._n_bins = n_bins
+        self._roots: list[Node] = []
+        self._splits: list[Split] = []
+
+    def start(self, n_rows: int, mean: float) -> list[Line]:
+        """The lines that the ``mean`` and the trees so far leave of the targets."""
+        roots: dict[Line, Node] = {}
+        for own in self.growing:
+            steps = Counter({(): round(mean)})
+            for tree in own.trees:
+                steps.update(dict(own.steps(tree)))
+            own.nodes = [roots.setdefault((0, tuple(sorted(steps.items()))), Node(len(roots), (), n_rows))]
+        self._roots = list(roots.values())
+        return list(roots)
+
+    def next_level(self) -> list[Request]:
+        """Split the newest nodes where that gains most, and return what :meth:`receive` then needs, if anything."""
+        if self._roots:
+            return [(root.line, ()) for root in self._roots]
+        undecided = [(own, node) for own in self.growing for node in own.nodes[len(own.decisions) :]]
+        candidates = [(own, node) for own, node in undecided if len(node.path) < own.setting.max_depth]
+        splits: dict[tuple[Node, int], Split] = {}
+        for (own, node), (cell, gain) in zip(candidates, self._best_splits(candidates) if candidates else ()):
+            if gain > own.setting.min_gain:
+                split = splits.get((node, cell)) or splits.setdefault((node, cell), self._split(node, cell))
+                split.goes_deeper |= len(node.path) + 1 < own.setting.max_depth
+                own.decisions.append((*divmod(cell, self._n_bins), len(own.nodes), gain))
+                own.nodes += split.children
+            else:
+                own.decisions.append(self._leaf(len(own.decisions)))
+        self._splits = sorted(splits.values(), key=lambda split: not split.goes_deeper)
+        return [(split.parent.line if split.goes_deeper else None, split.by_size()[0].path) for split in self._splits]
+
+    def receive(self, histograms: Histograms) -> None:
+        sums, counts = histograms[0], histograms[1].astype(np.int64)
+        for place, root in enumerate(self._roots):
+            root.sums, root.counts, root.total = sums[place], counts[place], int(sums[place, -1])
+        for place, split in enumerate(self._splits):
+            smaller, larger = split.by_size()
+            smaller.counts, larger.counts = counts[place], split.parent.counts - counts[place]
+            if split.goes_deeper:
+                smaller.sums, larger.sums = sums[place], split.parent.sums - sums[place]
+        self._roots, self._splits = [], []
+
+    def finish_trees(self) -> list[Line]:
+        """Close each ensemble's tree, and return the lines of the next ones.
+
+        A leaf takes the same step off all its rows, so the next root's histograms need no pass of their own.
+        """
+        roots: dict[Line, Node] = {}
+        for own in self.growing:
+            own.decisions += map(self._leaf, range(len(own.decisions), len(own.nodes)))
+            nodes = list(zip(own.decisions, own.nodes))
+            own.trees.append(np.array([(*decision, node.n_rows, node.total) for decision, node in nodes], NODE))
+            leaves = [node for place, ((_, _, left, _), node) in enumerate(nodes) if left == place]
+            steps = [round(own.setting.leaf_value(leaf.total, leaf.n_rows)) for leaf in leaves]
+            if not any(steps):
+                own.trees += own.trees[-1:] * (own.n_trees - len(own.trees))
+            if len(own.trees) < own.n_trees:
+                root = own.nodes[0]
+                line = root.line, tuple(sorted(zip((leaf.path for leaf in leaves), steps)))
+                if line not in roots:
+                    sums = root.sums - sum(step * leaf.counts for leaf, step in zip(leaves, steps))
+                    roots[line] = Node(len(roots), (), root.n_rows, int(sums[-1]), sums, root.counts)
+                own.nodes, own.decisions = [roots[line]], []
+        self.growing = [own for own in self.growing if len(own.trees) < own.n_trees]
+        return list(roots)
+
+    def _leaf(self, place: int) -> tuple:
+        return 0, self._n_bins - 1, place, 0.0
+
+    def _split(self, node: Node, cell: int) -> Split:
+        (feature, last_bin), n_left, left_total = divmod(cell, self._n_bins), node.counts.item(cell), node.sums.item(cell)
+        left = Node(node.line, (*node.path, (feature, last_bin, False)), n_left, left_total)
+        right = Node(node.line, (*node.path, (feature, last_bin, True)), node.n_rows - n_left, node.total - left_total)
+        return Split(node, (left, right))
+
+    def _best_splits(self, candidates: Sequence[tuple[Ensemble, Node]]) -> Iterator[tuple[int, float]]:
+        """Per node, the first cell whose weighted gain ties with the largest, and that gain unweighted.
+
+        A side scores its squared sum over its rows plus the penalty. The gain, which is both sides' scores
+        less the node's, is computed from the deviation of the left sum, so that no large terms cancel.
+        """
+        settings = [own.setting for own, _ in candidates]
+        min_leaf, penalty, tolerance = np.array([(s.min_leaf, s.leaf_penalty, s.tie_tolerance) for s in settings]).T
+        gains = np.array([node.sums for _, node in candidates], float)
+        left = np.array([node.counts for _, node in candidates], float)
+        total, both = gains[:, -1].copy(), left[:, -1] + 2 * penalty
+        right = left[:, -1:] - left
+        allowed = np.minimum(left, right) >= np.maximum(min_leaf, 1)[:, None]
+        left += penalty[:, None]
+        right += penalty[:, None]
+        gains -= left * (total / both)[:, None]
+        gains *= gains
+        left *= right
+        gains /= np.maximum(left, 1, out=left)
+        gains -= (total**2 * penalty / ((both - penalty) * both**2))[:, None]
+        gains *= allowed
+
+        weights = np.array([setting.feature_weights for setting in settings])
+        weighted = gains if (weights == 1).all() else gains * weights.repeat(self._n_bins, axis=1)
+        best = (weighted >= (weighted.max(axis=1) * (1 - tolerance))[:, None]).argmax(axis=1)
+        return zip(best.tolist(), (gains[np.arange(len(best)), best] * both).tolist())

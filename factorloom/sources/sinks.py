@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.cluster import collect_bounded, local_table
+from factorloom.cluster import collect_bounded, local_table, locate
 from factorloom.functions.names import quoted
 
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,7 +33,7 @@ def append_parquet(frame: DataFrame, path: str) -> None:
 
 def append_unseen(frame: DataFrame, path: str, key: str) -> None:
     """:func:`append_parquet` for the rows whose ``key`` the table does not have yet."""
-    if is_committed(frame.sparkSession, path):
+    if exists(frame.sparkSession, path):
         frame = frame.join(read_stored(frame.sparkSession, path, frame.select(key).schema), key, "left_anti")
     append_parquet(frame, path)
 
@@ -113,5 +113,10 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
