@@ -11,6 +11,7 @@ from factorloom.operators import versions
 from factorloom.operators.windows import observed_months
 from factorloom.sources import feed as feeds
 from factorloom.sources import sinks
+from factorloom.sources.batches import BatchStore
 from factorloom.sources.panel import Panel
 
 
@@ -41,29 +42,28 @@ def merge_feed(panel: Panel, feed: DataFrame, output_dir: str) -> DataFrame:
 def append_feed(panel: Panel, feed: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Add the unseen usable deliveries to ``appended_panel``, which the first run creates from ``panel``.
 
-    Returns that table, and all the ``deliveries`` that it has received. They are logged first, with
-    the table's length at that time, so a rerun appends nothing twice and finishes what a stopped run
-    had only logged. Unusable deliveries accumulate under ``rejected``, each once.
+    Returns that table, and all the ``deliveries`` that it has received. Unusable ones accumulate under
+    ``rejected``. The three tables grow by one atomic batch per feed, so wherever a run stops, the next
+    leaves every delivery in them exactly once.
     """
-    spark, path, log_path = feed.sparkSession, f"{output_dir}/appended_panel", f"{output_dir}/deliveries"
+    spark, path = feed.sparkSession, f"{output_dir}/appended_panel"
     original, delivered = panel.roles.restore(panel.rows), feeds.deliveries(feeds.accepted(feed))
-
-    def at_length(n_rows: int) -> DataFrame:
-        return delivered.withColumn("rows_before", F.lit(n_rows).cast("bigint"))
-
-    def stored() -> tuple[DataFrame, DataFrame]:
-        return sinks.read_stored(spark, path, original.schema), sinks.read_stored(spark, log_path, at_length(0).schema)
-
     if not sinks.is_committed(spark, path):
         sinks.write_parquet(original, path)
-    length = sinks.read_stored(spark, path, original.schema).count()
-    sinks.append_unseen(at_length(length), log_path, "delivery_id")
-    _set_aside(feed, output_dir)
-    table, logged = stored()
-    waiting = logged.where(F.col("rows_before") == length)
-    if not waiting.isEmpty():
-        sinks.append_parquet(versions.append(table.limit(0), waiting).to(table.schema), path)
-    return stored()
+    store = BatchStore(spark, output_dir)
+
+    def unseen(rows: DataFrame, table: str) -> DataFrame:
+        return rows.join(store.read(table, rows.select("delivery_id").schema), "delivery_id", "left_anti")
+
+    new = checkpoint(unseen(delivered, "deliveries"))
+    store.append(
+        {
+            "appended_panel": versions.append(original.limit(0), new).to(original.schema.toNullable()),
+            "deliveries": new,
+            "rejected": unseen(feeds.rejected(feed).distinct(), "rejected"),
+        }
+    )
+    return store.read("appended_panel", original.schema), store.read("deliveries", delivered.schema)
 
 
 def _set_aside(feed: DataFrame, output_dir: str) -> None:

@@ -12,6 +12,7 @@ from factorloom.plans import panel_store, scoring
 from factorloom.queries import ingestion, ingestion_sql, monitors_sql
 from factorloom.sources import feed as deliveries
 from factorloom.sources import sinks
+from factorloom.sources.batches import BatchStore
 from factorloom.sources.forecasts import model_names
 from factorloom.sources.panel import read_panel
 from factorloom.sources.tables import read_table
@@ -103,25 +104,29 @@ def test_feeds_merge_in_any_order_twice_and_after_a_stop(spark, data_dir, tmp_pa
     assert_same_rows(spark.read.parquet(f"{folder}/rejected").select("delivery_id"), run_sql(data_dir, UNUSABLE))
 
 
-def test_feeds_are_appended_once_each_and_leave_old_files_alone(spark, data_dir, tmp_path, monkeypatch):
-    panel, folder, append = read_panel(spark, data_dir), str(tmp_path), sinks.append_parquet
+def test_feeds_are_appended_once_each_and_leave_old_files_alone(spark, data_dir, tmp_path, monkeypatch, uncoalesced):
+    panel, folder, move = read_panel(spark, data_dir), str(tmp_path), BatchStore._move
     first, second, third = map(spark.createDataFrame, shuffled_parts(data_dir, "panel_feed", copies=150))
 
     def files() -> set:
         return {(path.name, path.stat().st_mtime_ns) for path in (tmp_path / "appended_panel").glob("*.parquet")}
 
-    def stop_after_logging(frame, path):
-        if path.endswith("appended_panel"):
+    def stop_after_one_file(store, file, target):
+        move(store, file, target)
+        if files() != old_files:
             raise InterruptedError("made-up stop")
-        append(frame, path)
 
     panel_store.append_feed(panel, first, folder)
     old_files = files()
+    with stopping_midway(monkeypatch, "write_parquet"):
+        panel_store.append_feed(panel, third, folder)
+    assert files() == old_files
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(sinks, "append_parquet", stop_after_logging)
+        patch.setattr(BatchStore, "_move", stop_after_one_file)
         panel_store.append_feed(panel, second, folder)
+    assert len(files() - old_files) == 1
     panel_store.append_feed(panel, third, folder)
-    table, _ = panel_store.append_feed(panel, first, folder)
+    table, _ = panel_store.append_feed(panel, first.union(second), folder)
 
     assert old_files < files()
     expected = run_sql(data_dir, ingestion_sql.PANEL_APPEND)[["eom", "n_rows"]]
