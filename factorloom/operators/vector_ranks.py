@@ -2,14 +2,15 @@
 
 Ranking fifty features with windows means fifty sorts of the table, or one of fifty times its rows.
 Here a group that is counted to be small is ranked as one matrix in one task. A larger one is cut
-into blocks of rows. Each block reports its distinct values with their counts, these are ranked per
-feature and value range, and the blocks look the ranks up. No task sees more than a block of rows or
-a range of one feature, and a value that fills the group is one entry per block.
+into blocks of rows. Each block reports its distinct values with their counts, and its rows keep only
+their values' places among those. The values are ranked per feature and value range, and the blocks
+look the ranks up. Rows are read once for that and never stored. No task sees more than a block of
+rows or a range of one feature, and a value that fills the group is one entry per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,20 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from factorloom.cluster import checkpoint, lookup_table
+from factorloom.cluster import lookup_table
 from factorloom.operators import matrices
-from factorloom.operators.matrices import flat_values, keyed_schema, map_groups, row_groups, to_lists, to_matrix
+from factorloom.operators.matrices import flat_values, keyed_schema, map_groups, to_lists, to_matrix
 from factorloom.operators.ranks import cut_points, large_groups, largest_group, range_count, range_offsets
 
 MAX_MATRIX_CELLS = 13_000_000
 BLOCKS_PER_MATRIX = 4
 MAX_RANGE_VALUES = 2_000_000
 SAMPLED_ROWS_PER_RANGE = 200
+# A row has ``places``. A list of a block's distinct values in one range of one feature has the other fields.
+SPLIT_FIELDS = "places array<int>, pos long, range long, n long, values array<double>, counts array<int>"
 
 
 def rank_vectors(
@@ -49,7 +53,7 @@ def rank_vectors(
 
     def rank_group(group: pa.Table) -> pa.Table:
         sized = group.append_column("group_rows", pa.array(np.full(group.num_rows, group.num_rows)))
-        return centred_ranks(sized) if centred else _with_ranks(sized, lambda _, counts: _mid_ranks(counts, None))
+        return _with_ranks(sized, centred)
 
     largest = largest_group(rows, by) if largest is None else largest
     max_rows = rows_per_matrix(width, max_cells)
@@ -59,12 +63,9 @@ def rank_vectors(
     large = large_groups(rows, by, max_rows)
     small_rows = rows.join(large, list(by), "left_anti").select(*rows.columns)
     large_rows = rows.join(large, list(by)).select(*rows.columns, "group_rows")
-    # Block numbers depend on row order, so they are fixed in a checkpoint before they are used twice.
-    block = F.expr(f"monotonically_increasing_id() div {max(max_rows // BLOCKS_PER_MATRIX, 1)}")
-    blocked = checkpoint(large_rows.withColumn("block", block))
-    cuts = _feature_cuts(blocked, by, largest, max_values or MAX_RANGE_VALUES)
-    value_ranks = _rank_values(_distinct_values(blocked, by, cuts), by, centred)
-    ranked_large = _look_up(blocked, value_ranks, by, schema)
+    cuts = _feature_cuts(large_rows, by, largest, max_values or MAX_RANGE_VALUES)
+    split = _split_blocks(large_rows, by, max(max_rows // BLOCKS_PER_MATRIX, 1), cuts)
+    ranked_large = _look_up(_rank_values(_with_offsets(split, large_rows, by, cuts), by, centred), by, schema)
     return map_groups(small_rows, by, rank_group, schema).unionByName(ranked_large)
 
 
@@ -75,7 +76,7 @@ def rows_per_matrix(width: int, max_cells: int | None = None) -> int:
 
 def centred_ranks(group: pa.Table) -> pa.Table:
     """Inside a task: a whole group's rows with ``x`` replaced by its centred ranks."""
-    return _with_ranks(group, lambda _, counts: _mid_ranks(counts, counts.sum()))
+    return _with_ranks(group, centred=True)
 
 
 def _mid_ranks(counts: np.ndarray, centre_among: int | None) -> np.ndarray:
@@ -84,23 +85,22 @@ def _mid_ranks(counts: np.ndarray, centre_among: int | None) -> np.ndarray:
     return np.cumsum(counts) - (counts - 1) / 2 - mean_rank
 
 
-def _with_ranks(rows: pa.Table, ranks_of: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
-    """Replace ``x``, given ``ranks_of(pos, counts)``: the ranks of a feature's distinct values."""
+def _with_ranks(rows: pa.Table, centred: bool) -> pa.Table:
     columns = np.ascontiguousarray(to_matrix(rows["x"]).T)
     ranks = np.full(columns.shape, np.nan)
     for pos, column in enumerate(columns):
         present = np.isfinite(column)
         _, index, counts = np.unique(column[present], return_inverse=True, return_counts=True)
-        ranks[pos, present] = ranks_of(pos, counts)[index]
+        ranks[pos, present] = _mid_ranks(counts, counts.sum() if centred else None)[index]
     return rows.drop_columns("x").append_column("x", matrices.to_vectors(ranks.T))
 
 
-def _feature_cuts(blocked: DataFrame, by: Sequence[str], largest: int, max_values: int) -> Broadcast:
+def _feature_cuts(rows: DataFrame, by: Sequence[str], largest: int, max_values: int) -> Broadcast:
     """Cut points per ``(*key, pos)`` for the groups in which one feature is too much for a task."""
     if largest <= max_values:
-        return blocked.sparkSession.sparkContext.broadcast({})
+        return rows.sparkSession.sparkContext.broadcast({})
     values = (
-        blocked.where(F.col("group_rows") > max_values)
+        rows.where(F.col("group_rows") > max_values)
         .sample(min(SAMPLED_ROWS_PER_RANGE / max_values, 1.0), seed=0)
         .select(*by, "group_rows", F.posexplode("x").alias("pos", "value"))
         .where(F.col("value").isNotNull())
@@ -109,66 +109,98 @@ def _feature_cuts(blocked: DataFrame, by: Sequence[str], largest: int, max_value
     return matrices.broadcast_groups(cuts, [*by, "pos"], lambda row: flat_values(row["cuts"]), "cut points")
 
 
-def _distinct_values(blocked: DataFrame, by: Sequence[str], cuts: Broadcast) -> DataFrame:
-    """One row per block, feature and value range, listing its distinct values and their counts.
+def _ranges(cuts: dict, key: tuple, x: np.ndarray) -> Iterator[np.ndarray]:
+    """For each feature, the range of each of its finite values."""
+    return (np.searchsorted(cuts.get((*key, pos), []), column[np.isfinite(column)]) for pos, column in enumerate(x))
 
-    ``rows_below`` and ``n_values`` place the range within its feature; the latter is null if no
-    feature is cut into ranges.
+
+def _filled(schema: pa.Schema, table: pa.Table) -> list[pa.RecordBatch]:
+    """``table`` under ``schema``, with null in the columns that it lacks."""
+    columns = [table[f.name] if f.name in table.column_names else pa.nulls(len(table), f.type) for f in schema]
+    return pa.table(columns, schema=schema).to_batches(matrices.OUTPUT_BATCH_ROWS)
+
+
+def _split_blocks(rows: DataFrame, by: Sequence[str], block_rows: int, cuts: Broadcast) -> DataFrame:
+    """Each ``block`` as its rows without ``x``, and its lists of distinct values; see ``SPLIT_FIELDS``.
+
+    Blocks are cut from a partition after sorting it by content. So a task that is run again forms the
+    same blocks whatever order its rows come in, and any number of equal rows still fills separate ones.
     """
-    keys = [*by, "block"]
-
-    def summarise(batches: matrices.Batches) -> matrices.Batches:
-        for key, key_columns, x in matrices.group_matrices(batches, keys):
-            columns = [np.unique(column[np.isfinite(column)], return_counts=True) for column in x.T.copy()]
-            ranges = [np.searchsorted(cuts.value.get((*key[:-1], pos), []), v) for pos, (v, _) in enumerate(columns)]
-            pos, located = np.repeat(np.arange(len(ranges)), list(map(len, ranges))), np.concatenate(ranges)
-            values, counts = map(np.concatenate, zip(*columns))
-            starts = np.flatnonzero(np.diff(pos, prepend=-1) | np.diff(located, prepend=-1))
-            bounds = np.r_[starts, len(values)]
-            yield from matrices.keyed_table(
-                key_columns,
-                pos=pos[starts],
-                range=located[starts],
-                n=np.add.reduceat(counts, starts),
-                values=to_lists(values, bounds),
-                counts=to_lists(counts.astype(np.int32), bounds),
-            ).to_batches()
-
-    fields = "pos long, range long, n long, values array<double>, counts array<int>"
-    listed = matrices.map_batches(blocked.select(*keys, "x"), summarise, keyed_schema(blocked, keys, fields))
+    block = F.expr(f"monotonically_increasing_id() div {block_rows}")
+    blocked = rows.sortWithinPartitions(*by, *rows.drop(*by).columns).withColumn("block", block)
+    schema = keyed_schema(blocked, blocked.drop("x").columns, SPLIT_FIELDS)
+    fields = to_arrow_schema(schema)
+
+    def split(own: pa.Table) -> matrices.Batches:
+        x, distinct = np.ascontiguousarray(to_matrix(own["x"]).T), []
+        places = np.full(x.shape, -1, np.int32)
+        for line, column, present in zip(places, x, np.isfinite(x)):
+            values, line[present], counts = np.unique(column[present], return_inverse=True, return_counts=True)
+            distinct.append((values, counts))
+        yield from _filled(fields, own.append_column("places", matrices.to_vectors(places.T)))
+
+        values, counts = zip(*distinct)
+        located = np.concatenate(list(_ranges(cuts.value, tuple(own[name][0].as_py() for name in by), values)))
+        pos, counts = np.repeat(np.arange(len(x)), list(map(len, values))), np.concatenate(counts)
+        starts = np.flatnonzero(np.diff(pos, prepend=-1) | np.diff(located, prepend=-1))
+        bounds = np.r_[starts, len(counts)]
+        lists = {"values": to_lists(np.concatenate(values), bounds), "counts": to_lists(counts.astype(np.int32), bounds)}
+        described = {"pos": pos[starts], "range": located[starts], "n": np.add.reduceat(counts, starts)}
+        yield from _filled(fields, matrices.keyed_table(own.select([*by, "block"]), **described, **lists))
+
+    def run(batches: matrices.Batches) -> matrices.Batches:
+        for pieces in matrices.sorted_groups(batches, [*by, "block"]):
+            yield from split(pa.concat_tables(pieces))
+
+    return matrices.map_batches(blocked, run, schema)
+
+
+def _with_offsets(split: DataFrame, rows: DataFrame, by: Sequence[str], cuts: Broadcast) -> DataFrame:
+    """Add ``rows_below`` and ``n_values``, which place a list's range within its feature, if any is cut up."""
     if not cuts.value:
-        return listed.withColumns({"rows_below": F.lit(0), "n_values": F.lit(None).cast("long")})
-    counts = listed.groupBy(*by, "pos", "range").agg(F.sum("n").alias("n"))
-    offsets = range_offsets(counts, [*by, "pos"]).drop("range_rows").withColumnRenamed("group_rows", "n_values")
-    return listed.join(lookup_table(offsets), [*by, "pos", "range"])
+        return split.withColumns({"rows_below": F.lit(0), "n_values": F.lit(None).cast("long")})
+
+    def count(batches: matrices.Batches) -> matrices.Batches:
+        for key, keys, x in matrices.group_matrices(batches, by):
+            ranges, sizes = zip(*(np.unique(own, return_counts=True) for own in _ranges(cuts.value, key, x.T)))
+            pos = np.repeat(np.arange(len(ranges)), list(map(len, ranges)))
+            counted = matrices.keyed_table(keys, pos=pos, range=np.concatenate(ranges), n=np.concatenate(sizes))
+            yield from counted.to_batches()
+
+    counts = matrices.map_batches(rows.select(*by, "x"), count, keyed_schema(rows, by, "pos long, range long, n long"))
+    totals = counts.groupBy(*by, "pos", "range").agg(F.sum("n").alias("n"))
+    offsets = range_offsets(totals, [*by, "pos"]).drop("range_rows").withColumnRenamed("group_rows", "n_values")
+    return split.join(lookup_table(offsets), [*by, "pos", "range"], "left")
 
 
-def _rank_values(listed: DataFrame, by: Sequence[str], centred: bool) -> DataFrame:
-    """Add to each list of distinct values their ``ranks`` in the whole group."""
-    kept = [*by, "block", "pos", "values"]
+def _rank_values(split: DataFrame, by: Sequence[str], centred: bool) -> DataFrame:
+    """Replace the ``values`` of each list by their ranks in the whole group. Rows pass through, block by block."""
+    kept = split.drop("n", "counts", "rows_below", "n_values").columns
 
     def rank_range(lists: pa.Table) -> pa.Table:
+        if lists["pos"].null_count:
+            return lists.select(kept)
         _, index = np.unique(flat_values(lists["values"]), return_inverse=True)
         counts = np.bincount(index, flat_values(lists["counts"]))
         n_values = lists["n_values"][0].as_py() or counts.sum()
         ranks = lists["rows_below"][0].as_py() + _mid_ranks(counts, n_values if centred else None)
         bounds = np.r_[0, np.cumsum(pc.list_value_length(lists["values"]).to_numpy())]
-        return lists.select(kept).append_column("ranks", to_lists(ranks[index], bounds))
+        return lists.drop_columns("values").append_column("values", to_lists(ranks[index], bounds)).select(kept)
 
-    schema = keyed_schema(listed, kept, "ranks array<double>")
-    return map_groups(listed, [*by, "pos", "range"], rank_range, schema)
+    located = split.withColumn("range", F.coalesce("range", "block"))
+    schema = StructType([located.schema[name] for name in kept]).toNullable()
+    return map_groups(located, [*by, "pos", "range"], rank_range, schema)
 
 
-def _look_up(blocked: DataFrame, ranked: DataFrame, by: Sequence[str], schema: StructType) -> DataFrame:
+def _look_up(ranked: DataFrame, by: Sequence[str], schema: StructType) -> DataFrame:
     """Bring each block's rows together with the ranks of its distinct values."""
 
     def rank_block(both: pa.Table) -> pa.Table:
-        is_row = both["pos"].is_null()
-        lists, known = both.filter(pc.invert(is_row)), {}
-        for (pos,), rows in row_groups(lists, ["pos"]):
-            feature = lists.take(rows)
-            _, first = np.unique(flat_values(feature["values"]), return_index=True)
-            known[pos] = flat_values(feature["ranks"])[first]
-        return _with_ranks(both.select(schema.names).filter(is_row), lambda pos, _: known.get(pos, np.empty(0)))
-
-    return map_groups(blocked.unionByName(ranked, allowMissingColumns=True), [*by, "block"], rank_block, schema)
+        rows = both.filter(both["pos"].is_null())
+        lists = both.filter(both["pos"].is_valid()).sort_by([("pos", "ascending"), ("range", "ascending")])
+        places, lengths = to_matrix(rows["places"]), pc.list_value_length(lists["values"]).to_numpy()
+        firsts = np.r_[0, lengths.cumsum()][lists["pos"].to_numpy().searchsorted(np.arange(places.shape[1]))]
+        ranks = np.append(flat_values(lists["values"]), np.nan)[np.where(places < 0, -1, firsts + places)]
+        return rows.append_column("x", matrices.to_vectors(ranks)).select(schema.names)
+
+    return map_groups(ranked, [*by, "block"], rank_block, schema)

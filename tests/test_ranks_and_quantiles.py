@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from factorloom.operators import matrices
+from factorloom.operators import matrices, vector_ranks
 from factorloom.operators.moments import Moments, PairwiseMoments, grouped_moments
 from factorloom.operators.quantiles import MOMENTS, order_statistics
 from factorloom.operators.ranks import with_ranks
@@ -67,6 +67,23 @@ def test_a_large_group_is_shared_between_tasks(spark, uncoalesced):
         assert sum(sizes) == 20_000 and max(sizes) < 5000
 
 
+def test_large_groups_are_ranked_without_a_stored_copy(spark, skewed, monkeypatch):
+    checkpoint, stored = type(spark.range(0)).checkpoint, []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+    rows = to_spark(spark, dict(zip(("key", "x"), skewed)))
+    assert rank_vectors(rows, ["key"], 5, max_cells=2000, max_values=250).count() == 3000
+    assert not [kind for frame in stored for _, kind in frame.dtypes if kind.startswith("array")]
+
+
+def test_blocks_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    def blocks(order):
+        rows = spark.range(200, numPartitions=1).selectExpr("0 AS key", f"{order} AS id", "array(1D) AS x")
+        split = vector_ranks._split_blocks(rows, ["key"], 30, spark.sparkContext.broadcast({}))
+        return dict(split.where("pos IS NULL").select("id", "block").collect())
+
+    assert blocks("id") == blocks("id * 7 % 200") and len(set(blocks("id").values())) == 7
+
+
 @pytest.mark.parametrize("max_listed", [1 << 16, 0])
 def test_order_statistics(spark, skewed, max_listed):
     group, x = skewed
