@@ -1,75 +1,120 @@
-"""Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011).
+
+The examples are cut into blocks, each with its own postings and each term's largest weight. Those
+maxima bound a query's cosine with any example of the block, so a block is opened only by the queries
+for which it could still hold a neighbour. Weights are whole multiples of 2**-26. Their products
+then add up exactly in doubles, and no order of summation or batch of queries can change a result.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
-from factorloom.llm.words import ranges, runs
+from factorloom.llm.words import ranges, running_bounds, runs
 
-BLOCK = 64
-DECIMALS = 12
+UNIT = 2**26
+# A term is scored by matrix product if it links more than this share of all pairs of query and example.
+DENSE_SHARE = 0.004
 
 
-@dataclass(frozen=True)
-class BlockMaxIndex:
-    """Postings sorted by term and example, cut into *cells*: one term's postings in one block of examples.
+class Vectors(NamedTuple):
+    """Vector ``i`` has ``terms[bounds[i]:bounds[i + 1]]``, with ``weights`` in parts of ``UNIT``."""
 
-    Term ``t`` has the cells ``term_cells[t]:term_cells[t + 1]``, and cell ``c`` the postings
-    ``cell_postings[c]:cell_postings[c + 1]``, the largest of whose weights is ``cell_maxima[c]``.
-    """
+    bounds: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+    def take(self, rows: np.ndarray) -> Vectors:
+        sizes = np.diff(self.bounds)[rows]
+        entries = ranges(self.bounds[rows], sizes)
+        return Vectors(running_bounds(sizes), self.terms[entries], self.weights[entries])
 
-    term_cells: np.ndarray
-    cell_blocks: np.ndarray
-    cell_maxima: np.ndarray
-    cell_postings: np.ndarray
+
+class Block(NamedTuple):
+    """``size`` examples from number ``first`` on. The i-th of the sorted ``terms`` has ``bounds[i]:bounds[i + 1]``."""
+
+    first: int
+    size: int
+    terms: np.ndarray
+    maxima: np.ndarray
+    bounds: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(cls, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int) -> BlockMaxIndex:
-        """Index the positive entries of unit vectors."""
-        order = np.lexsort([examples, terms])
-        examples, terms, weights = examples[order], terms[order], weights[order]
-        firsts, _ = runs(terms, examples // BLOCK)
-        return cls(
-            term_cells=np.searchsorted(terms[firsts], np.arange(n_terms + 1)),
-            cell_blocks=examples[firsts] // BLOCK,
-            cell_maxima=np.maximum.reduceat(weights, firsts),
-            cell_postings=np.append(firsts, len(order)),
-            examples=examples,
-            weights=weights,
-        )
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``k`` examples that share a term with a unit vector, and their cosines, largest first.
-
-        Ties go to the smaller example. Blocks are opened in the order of their upper bounds, in
-        growing batches, until no remaining bound reaches the k-th cosine.
-        """
-        n_cells = self.term_cells[terms + 1] - self.term_cells[terms]
-        cells, factors = ranges(self.term_cells[terms], n_cells), np.repeat(weights, n_cells)
-        blocks = self.cell_blocks[cells]
-        bounds = np.bincount(blocks, factors * self.cell_maxima[cells]).round(DECIMALS)
-        queue = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        best, cosines, batch = np.empty(0, np.int64), np.empty(0), k
-        while len(queue):
-            opened, queue = queue[:batch], queue[batch:]
-            slots = np.full(len(bounds), -1)
-            slots[opened] = np.arange(len(opened))
-            inside = np.flatnonzero(slots[blocks] >= 0)
-            firsts = self.cell_postings[cells[inside]]
-            sizes = self.cell_postings[cells[inside] + 1] - firsts
-            postings, inside = ranges(firsts, sizes), np.repeat(inside, sizes)
-            places = slots[blocks[inside]] * BLOCK + self.examples[postings] % BLOCK
-            sums = np.bincount(places, factors[inside] * self.weights[postings])
-            scored = np.flatnonzero(sums)
-
-            best = np.append(best, opened[scored // BLOCK] * BLOCK + scored % BLOCK)
-            cosines = np.append(cosines, sums[scored].round(DECIMALS))
-            floor = np.partition(cosines, -k)[-k] if len(cosines) >= k else 0.0
-            best, cosines = best[cosines >= floor], cosines[cosines >= floor]
-            queue, batch = queue[bounds[queue] >= floor], 4 * batch
-        order = np.lexsort([best, -cosines])[:k]
-        return best[order], cosines[order]
+    def of(cls, first: int, vectors: Vectors) -> Block:
+        order, size = np.argsort(vectors.terms, kind="stable"), len(vectors.bounds) - 1
+        terms, weights = vectors.terms[order], vectors.weights[order]
+        starts, _ = runs(terms)
+        bounds, examples = np.append(starts, len(order)).astype(np.int32), vectors.rows()[order]
+        maxima = np.maximum.reduceat(weights, starts)
+        return cls(first, size, terms[starts], maxima, bounds, examples.astype(np.min_scalar_type(size)), weights)
+
+    def slots(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's place in ``terms``, or -1 if no example of the block has it."""
+        places = np.full(max(terms.max(initial=0), self.terms.max(initial=0)) + 1, -1, np.int32)
+        places[self.terms] = np.arange(len(self.terms))
+        return places[terms]
+
+    def upper_bounds(self, queries: Vectors, rows: np.ndarray) -> np.ndarray:
+        largest = np.append(self.maxima, 0.0)[self.slots(queries.terms)]
+        return np.bincount(rows, largest * queries.weights, len(queries.bounds) - 1)
+
+    def products(self, queries: Vectors) -> np.ndarray:
+        """The dot product of every query with every example."""
+        slots, n_queries = self.slots(queries.terms), len(queries.bounds) - 1
+        rows, slots, factors = (values[slots >= 0] for values in (queries.rows(), slots, queries.weights.astype(float)))
+        lengths = np.diff(self.bounds)
+        is_dense = np.bincount(slots, minlength=len(lengths)) * lengths > DENSE_SHARE * n_queries * self.size
+        dense, in_dense = np.flatnonzero(is_dense), is_dense[slots]
+
+        left, right = np.zeros((n_queries, len(dense))), np.zeros((len(dense), self.size))
+        left[rows[in_dense], (is_dense.cumsum() - 1)[slots[in_dense]]] = factors[in_dense]
+        postings = ranges(self.bounds[dense], lengths[dense])
+        right[np.arange(len(dense)).repeat(lengths[dense]), self.examples[postings]] = self.weights[postings]
+        products = left @ right
+
+        rows, slots, factors = rows[~in_dense], slots[~in_dense], factors[~in_dense]
+        postings, sizes = ranges(self.bounds[slots], lengths[slots]), lengths[slots]
+        cells = (rows * self.size).repeat(sizes) + self.examples.take(postings)
+        np.add.at(products.ravel(), cells, factors.repeat(sizes) * self.weights.take(postings))
+        return products
+
+
+def nearest(blocks: Sequence[Block], queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per query, the ``k`` examples with the largest cosines, and those cosines. Ties go to the smaller example.
+
+    Only examples that share a term count; the places that they leave open hold example -1 at cosine 0.
+    Each query first opens the block with its highest bound, and then those whose bound reaches its k-th cosine.
+    """
+    n_queries, rows = len(queries.bounds) - 1, queries.rows()
+    examples, best = np.full((n_queries, k), -1), np.zeros((n_queries, k))
+    if not blocks:
+        return examples, best
+    bounds = np.array([block.upper_bounds(queries, rows) for block in blocks])
+    is_first = np.arange(len(blocks))[:, None] == bounds.argmax(axis=0)
+    for is_turn in (is_first, ~is_first):
+        for block, bound, waiting in zip(blocks, bounds, is_turn):
+            opening = np.flatnonzero(waiting & (bound > 0) & (bound >= best[:, -1]))
+            if len(opening):
+                products = block.products(queries.take(opening))
+                examples[opening], best[opening] = _merge(examples[opening], best[opening], block.first, products)
+    return examples, np.minimum(best / UNIT**2, 1.0)
+
+
+def _merge(examples: np.ndarray, best: np.ndarray, first: int, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (n_queries, k), floor = best.shape, best[:, -1].copy()
+    if products.shape[1] > k:
+        floor[best[:, -1] == 0] = np.partition(products[best[:, -1] == 0], -k)[:, -k]
+    rows, columns = np.divmod(np.flatnonzero(products >= np.maximum(floor, 1)[:, None]), products.shape[1])
+    examples, best = np.append(examples, first + columns), np.append(best, products[rows, columns])
+    rows = np.append(np.arange(n_queries).repeat(k), rows)
+    order = np.lexsort([examples, -best, rows])
+    kept = order[running_bounds(np.bincount(rows))[:-1, None] + np.arange(k)]
+    return examples[kept], best[kept]

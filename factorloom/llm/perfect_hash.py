@@ -6,9 +6,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from factorloom.llm.words import running_bounds, scramble
+from factorloom.llm.words import running_bounds, scramble, string_hashes
 
 BITS_PER_KEY = 2
 
@@ -27,7 +26,7 @@ class PerfectHash:
 
     @classmethod
     def of(cls, keys: pa.Array) -> PerfectHash:
-        hashes, levels = _fingerprints(keys), []
+        hashes, levels = string_hashes(keys), []
         if not 0 < len(np.unique(hashes)) == len(keys):
             raise ValueError("A perfect hash needs at least one key, and no key twice.")
         while len(hashes):
@@ -40,7 +39,7 @@ class PerfectHash:
 
     def numbers(self, keys: pa.Array) -> np.ndarray:
         """Each key's number. A foreign key gets some number too, so compare it with the key stored there."""
-        hashes, waiting, numbers = _fingerprints(keys), np.arange(len(keys)), np.zeros(len(keys), np.int64)
+        hashes, waiting, numbers = string_hashes(keys), np.arange(len(keys)), np.zeros(len(keys), np.int64)
         for level, size in enumerate(np.diff(self.bounds).tolist()):
             word, bit = np.divmod(self.bounds[level] + _places(hashes[waiting], level, size), 64)
             mask = np.uint64(1) << bit.astype(np.uint64)
@@ -50,9 +49,5 @@ class PerfectHash:
         return numbers
 
 
-def _fingerprints(keys: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys.to_numpy(zero_copy_only=False)), np.uint64)
-
-
 def _places(hashes: np.ndarray, level: int, size: int) -> np.ndarray:
     return (scramble(scramble(hashes + np.uint64(level))) % size).astype(np.int64)

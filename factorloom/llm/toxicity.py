@@ -1,205 +1,181 @@
 """Toxicity scores from the nearest labelled examples.
 
-A few words make a text toxic, and they would drown in a cosine over all words. So the labelled
-examples first choose *marker* words, and a TF-IDF vector has one term per marker plus one that pools
-all other words. The examples' vectors go into a block-max index, which every task searches exactly.
-Neighbours vote by inverse distance, and a logistic curve, fitted on votes that examples get from
-other folds, turns the vote into a probability (Platt, 1999).
+Every word is a term of a text's TF-IDF vector, with the weight ``(1 + ln count) * idf``. A few words
+make a text toxic and would drown among the rest, so the *markers*, the words that the labels tie to
+toxicity, are weighted up. The examples' unit vectors go into a block-max index, which every task
+searches exactly. Neighbours vote by inverse distance, and a logistic curve, fitted on the vote that each
+example gets from the others, turns a vote into a probability (Platt, 1999).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cache, partial
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom import cluster
-from factorloom.llm.block_max import BlockMaxIndex
+from factorloom.llm.block_max import UNIT, Block, Vectors, nearest
 from factorloom.llm.documents import annotate, text_or_empty, text_slices
 from factorloom.llm.order_minhash import OrderMinHash, with_sketches
-from factorloom.llm.words import ALPHANUMERIC, Words, nest, ranges, running_bounds
-from factorloom.operators.matrices import Batches, flat_values, map_batches
+from factorloom.llm.words import ALPHANUMERIC, Words, nest, running_bounds, string_hashes
+from factorloom.operators.matrices import Batches, map_batches
 
-N_FOLDS = 4
 LOOK_ALIKE = OrderMinHash(minima=2, sketches=12)
+BLOCK_EXAMPLES = 1024
+QUERIES_PER_SEARCH = 1024
+MAX_POSTINGS = 50_000_000
 MIN_DISTANCE = 0.05
 VOTE_LEVELS = 1000
-EVIDENCE = "array<struct<doc_id: bigint, cosine: double, toxic_share: double>>"
+EVIDENCE = "array<struct<doc_id: bigint, cosine: double, toxic: int>>"
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """``max_examples`` bounds the labelled rows used; beyond it they are sampled evenly, by hash.
 
-    A marker is a word that toxic examples have ``min_lift`` times as often as the others, with a
-    likelihood-ratio statistic of ``min_association`` or more. Among many examples, the statistic alone
-    would admit common words; with a high lift it can be low enough for the rare words of small
-    languages. ``other_weight`` scales the term of all other words.
+    A marker weighs ``marker_weight`` times as much as another word. It is any word that toxic examples
+    have ``min_lift`` times as often as the others, with a likelihood-ratio statistic of
+    ``min_association`` or more. Among many examples, the statistic alone would admit common words; with
+    a high lift it can be low enough for the rare words of small languages.
     """
 
     max_examples: int = 30_000
-    max_markers: int = 2_000
     min_lift: float = 10.0
     min_association: float = 12.0
-    other_weight: float = 0.5
+    marker_weight: float = 50.0
     neighbours: int = 15
     evidence: int = 3
 
+    def is_marker(self, holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+        """From lines of the clean and toxic examples that have a word, and of all such (Dunning, 1993)."""
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """``examples`` holds the arrays of an :class:`Examples`, and ``curve`` the intercept and slope."""
+        def log_likelihood(having: np.ndarray, total: np.ndarray) -> np.ndarray:
+            return sum(n * np.log(np.maximum(n, 1) / np.maximum(total, 1)) for n in (having, total - having))
 
-    settings: ToxicitySettings
-    markers: list[str]
-    examples: dict
-    curve: np.ndarray
+        sizes = np.broadcast_to(class_sizes, holders.shape).astype(float)
+        apart, pooled = log_likelihood(holders, sizes).sum(1), log_likelihood(holders.sum(1), sizes.sum(1))
+        stands_out = holders[:, 1] * sizes[:, 0] > self.min_lift * holders[:, 0] * sizes[:, 1]
+        return stands_out & (2 * (apart - pooled) >= self.min_association)
 
 
 @dataclass(frozen=True)
-class TermCounts:
-    """Text ``i`` has ``terms[bounds[i]:bounds[i + 1]]``, each ``counts`` times. Term 0 pools the other words."""
-
-    bounds: np.ndarray
-    terms: np.ndarray
+class WordCounts:
+    """The distinct ``words`` of some texts by ascending hash. Text ``rows[i]`` has word ``numbers[i]``."""
+
+    n_texts: int
+    words: pa.Array
+    hashes: np.ndarray
+    rows: np.ndarray
+    numbers: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, markers: Sequence[str]) -> TermCounts:
-        words = _words(texts)
-        terms = pc.index_in(words.flat, pa.array(markers, pa.string())).fill_null(-1).to_numpy() + 1
-        n_others, marked, n_terms = words.totals(terms == 0), np.flatnonzero(terms), len(markers) + 1
-        entries = np.append(np.flatnonzero(n_others) * n_terms, words.rows()[marked] * n_terms + terms[marked])
-        entries, counts = np.unique(entries, return_counts=True)
-        rows, terms = np.divmod(entries, n_terms)
-        return cls(np.searchsorted(rows, np.arange(len(texts) + 1)), terms, np.where(terms, counts, n_others[rows]))
-
-    def vectors(self, term_weights: np.ndarray) -> list[tuple[bytes, bytes]]:
-        """Per text, the terms and weights of its unit TF-IDF vector, packed so that equal ones hash alike."""
-        n_texts = len(self.bounds) - 1
-        weights = (1 + np.log(self.counts)) * term_weights[self.terms]
-        used = weights > 0
-        rows, weights = np.repeat(np.arange(n_texts), np.diff(self.bounds))[used], weights[used]
-        terms, weights = self.terms[used], weights / np.sqrt(np.bincount(rows, weights**2))[rows]
-        bounds = np.searchsorted(rows, np.arange(n_texts + 1))
-        return [(terms[a:b].tobytes(), weights[a:b].tobytes()) for a, b in zip(bounds[:-1], bounds[1:])]
+    def of(cls, texts: pa.Array) -> WordCounts:
+        words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+        encoded = words.flat.dictionary_encode()
+        hashes = string_hashes(encoded.dictionary).view(np.int64)
+        hashes, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        pairs, counts = np.unique(words.rows() * len(hashes) + numbers[encoded.indices.to_numpy()], return_counts=True)
+        return cls(len(texts), encoded.dictionary.take(firsts), hashes, *np.divmod(pairs, len(hashes)), counts)
+
+    def terms(self, vocabulary: np.ndarray) -> np.ndarray:
+        """Each entry's place among the sorted hashes of the ``vocabulary``, or -1."""
+        places = vocabulary.searchsorted(self.hashes)
+        is_known = vocabulary.searchsorted(self.hashes, "right") > places
+        return np.where(is_known, places, -1).astype(np.int32)[self.numbers]
+
+    def vectors(self, terms: np.ndarray, factors: np.ndarray) -> Vectors:
+        """Unit vectors, given a factor per entry. Unknown words count in the norm, though they match nothing."""
+        weights = (1 + np.log(self.counts)) * factors
+        weights = np.rint(UNIT * weights / np.sqrt(np.bincount(self.rows, weights**2))[self.rows]).astype(np.int32)
+        is_known = terms >= 0
+        return Vectors(self.rows[is_known].searchsorted(np.arange(self.n_texts + 1)), terms[is_known], weights[is_known])
 
 
 @dataclass(frozen=True)
-class Examples:
-    """Indexed labelled texts. Those with equal vectors are one entry, named by the smallest id."""
+class ToxicityModel:
+    """The examples' ``vocabulary`` as sorted hashes, their ``index``, and the ``curve``'s intercept and slope.
 
-    term_weights: np.ndarray
-    index: dict
-    doc_ids: np.ndarray
-    sizes: np.ndarray
-    toxic_shares: np.ndarray
+    ``idf`` and ``is_marker`` have an entry per term, and a last one for unknown words. ``doc_ids`` and
+    ``toxic`` are in the order of the index.
+    """
 
-    @classmethod
-    def of(cls, labelled: pa.Table, term_weights: np.ndarray) -> Examples:
-        lengths = pc.list_value_length(labelled["terms"]).to_numpy()
-        counts = TermCounts(running_bounds(lengths), flat_values(labelled["terms"]), flat_values(labelled["counts"]))
-        vectors = counts.vectors(term_weights)
-        # Sorting puts vectors with the same terms into the same blocks, and makes ties independent of ids.
-        entries = {vector: number for number, vector in enumerate(sorted(set(vectors)))}
-        numbers = np.array([entries[vector] for vector in vectors], np.int64)
-        doc_ids = np.full(len(entries), np.iinfo(np.int64).max)
-        np.minimum.at(doc_ids, numbers, labelled["doc_id"].to_numpy())
-        index = BlockMaxIndex.of(
-            np.repeat(np.arange(len(entries)), [len(terms) // 8 for terms, _ in entries]),
-            np.frombuffer(b"".join(terms for terms, _ in entries), np.int64),
-            np.frombuffer(b"".join(weights for _, weights in entries)),
-            len(term_weights),
-        )
-        sizes, n_toxic = np.bincount(numbers), np.bincount(numbers, labelled["toxic"].to_numpy())
-        return cls(term_weights, vars(index), doc_ids, sizes, n_toxic / sizes)
-
-    def poll(self, counts: TermCounts, k: int) -> list[tuple[float, np.ndarray, np.ndarray]]:
-        """Per text: the toxic share of its ``k`` nearest examples' votes, their entries and their cosines."""
-        index = BlockMaxIndex(**self.index)
-
-        @cache
-        def ask(terms: bytes, weights: bytes) -> tuple[float, np.ndarray, np.ndarray]:
-            entries, cosines = index.nearest(np.frombuffer(terms, np.int64), np.frombuffer(weights), k)
-            seats = np.diff(np.minimum(running_bounds(self.sizes[entries]), k))
-            votes = seats / (1 - cosines + MIN_DISTANCE)
-            share = votes @ self.toxic_shares[entries] / votes.sum() if len(entries) else 0.0
-            return share, entries[seats > 0], cosines[seats > 0]
-
-        return [ask(*vector) for vector in counts.vectors(self.term_weights)]
+    settings: ToxicitySettings
+    vocabulary: np.ndarray
+    idf: np.ndarray
+    is_marker: np.ndarray
+    index: tuple[tuple, ...] = ()
+    doc_ids: np.ndarray | None = None
+    toxic: np.ndarray | None = None
+    curve: np.ndarray | None = None
+
+    def arrays(self) -> dict:
+        """All but the settings, in the plain form that a broadcast needs."""
+        return {name: value for name, value in vars(self).items() if name != "settings"}
+
+    def vectors(self, counts: WordCounts, terms: np.ndarray, is_marker: np.ndarray) -> Vectors:
+        return counts.vectors(terms, self.idf[terms] * np.where(is_marker, self.settings.marker_weight, 1.0))
+
+    def neighbours(self, vectors: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        blocks, rows = list(map(Block._make, self.index)), np.arange(len(vectors.bounds) - 1)
+        portions = np.array_split(rows, max(round(len(rows) / QUERIES_PER_SEARCH), 1))
+        return tuple(map(np.vstack, zip(*(nearest(blocks, vectors.take(own), k) for own in portions))))
+
+    def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The toxic share of each line of neighbours, weighted by inverse distance; 0 without any."""
+        weights = (examples >= 0) / (1 - cosines + MIN_DISTANCE)
+        return (weights * np.append(self.toxic, 0)[examples]).sum(1) / np.where(weights.any(1), weights.sum(1), 1)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    Document frequencies are counted over all ``docs``. Null labels, and those of absent documents, are
-    ignored. An id counts once: as toxic if any of its labels says so, and with the least of its
-    texts. So does a group of copies. Without examples of both classes, the model gives all texts the
-    smoothed toxic share.
+    Every word of an example is a term, with its document frequency among all ``docs``; any other word
+    counts as occurring in one. Null labels, and those of absent documents, are ignored. An id counts
+    once: as toxic if any of its labels says so, and with the least of its texts. So does a group of
+    copies. Without examples of both classes, the model gives all texts the smoothed toxic share.
     """
-    context = docs.sparkSession.sparkContext
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     examples = _without_look_alikes(cluster.checkpoint(_sample_examples(texts, labels, settings.max_examples)))
-    markers, is_marker = _choose_markers(examples, settings)
-    idf = _inverse_document_frequencies(texts, markers)
-    term_weights = [idf * np.append(settings.other_weight, chosen) for chosen in is_marker]
-
-    counted = annotate(examples, partial(_term_lists, markers), "terms array<bigint>, counts array<bigint>")
-    labelled = cluster.collect_bounded(counted.drop("text"), "labelled examples", settings.max_examples)
-    folds = labelled["fold"].to_numpy()
-    *without_fold, complete = (
-        vars(Examples.of(labelled.filter(folds != fold), weights)) for fold, weights in enumerate(term_weights)
-    )
-    shared = context.broadcast(without_fold)
-
-    def vote_out_of_fold(texts: pa.Array, own_folds: pa.Array) -> dict:
-        votes = np.zeros(len(texts))
-        for fold, others in enumerate(shared.value):
-            rows = np.flatnonzero(own_folds.to_numpy() == fold)
-            polls = Examples(**others).poll(TermCounts.of(texts.take(rows), markers), settings.neighbours)
-            votes[rows] = [vote for vote, _, _ in polls]
-        return {"vote": np.round(votes * VOTE_LEVELS) / VOTE_LEVELS}
-
-    voted = annotate(examples, vote_out_of_fold, "vote double", also_reads=["fold"])
-    tally = cluster.collect_bounded(voted.groupBy("vote", "toxic").count(), "vote levels")
-    curve = _fit_curve(*map(np.asarray, tally.sort_by([("vote", "ascending"), ("toxic", "ascending")]).columns))
-    return ToxicityModel(settings, markers, complete, curve)
+    vocabulary, holders = _count_holders(examples)
+    class_sizes = np.array(examples.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
+    is_marker = np.append(settings.is_marker(holders, class_sizes), False)
+    weights = ToxicityModel(settings, vocabulary, _inverse_document_frequencies(texts, vocabulary), is_marker)
+    model = _with_index(weights, examples)
+    return replace(model, curve=_calibrate(model, examples, holders, class_sizes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Add ``score``, from 0 to 1, ``predicted`` (1 from ``threshold`` on, else 0) and the evidence for them.
 
-    ``markers`` are the text's marker words, and ``neighbours`` its nearest examples. Examples with equal
-    vectors share their votes equally; other ties are broken by the vectors. Only the text is read.
-    A null or empty text has no neighbours and scores like one whose neighbours are all clean.
+    ``markers`` are the text's marker words, and ``neighbours`` its nearest examples. Equal cosines go by
+    the order of the index, which follows from the examples' texts. Only the text is read. One that shares
+    no word with any example, as a null or empty one, scores like one whose neighbours are all clean.
     """
-    settings, markers, (intercept, slope) = model.settings, model.markers, model.curve
-    shared = docs.sparkSession.sparkContext.broadcast(model.examples)
+    settings, shared = model.settings, docs.sparkSession.sparkContext.broadcast(model.arrays())
 
     def score(texts: pa.Array) -> dict:
-        examples, counts = Examples(**shared.value), TermCounts.of(texts, markers)
-        votes, entries, cosines = zip(*examples.poll(counts, settings.neighbours))
-        n_found = [len(found) for found in entries]
-        n_shown = np.minimum(n_found, settings.evidence)
-        shown = ranges(running_bounds(n_found)[:-1], n_shown)
-        entries, is_marker = np.concatenate(entries)[shown], counts.terms > 0
+        known, counts = ToxicityModel(settings, **shared.value), WordCounts.of(texts)
+        terms = counts.terms(known.vocabulary)
+        is_marker = known.is_marker[terms]
+        examples, cosines = known.neighbours(known.vectors(counts, terms, is_marker), settings.neighbours)
+        shown = (examples >= 0) & (np.arange(settings.neighbours) < settings.evidence)
+        marker_bounds = counts.rows[is_marker].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
         return {
-            "score": _logistic(intercept + slope * np.array(votes)),
-            "markers": pa.ListArray.from_arrays(
-                running_bounds(is_marker)[counts.bounds].astype(np.int32),
-                pa.array(markers, pa.string()).take(counts.terms[is_marker] - 1),
-            ),
+            "score": _logistic(known.curve[0] + known.curve[1] * known.votes(examples, cosines)),
+            "markers": pa.ListArray.from_arrays(marker_bounds, counts.words.take(counts.numbers[is_marker])),
             "neighbours": nest(
-                running_bounds(n_shown),
-                doc_id=examples.doc_ids[entries],
-                cosine=np.concatenate(cosines)[shown],
-                toxic_share=examples.toxic_shares[entries],
+                running_bounds(shown.sum(1)),
+                doc_id=known.doc_ids[examples[shown]],
+                cosine=cosines[shown],
+                toxic=known.toxic[examples[shown]],
             ),
         }
 
@@ -207,24 +183,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
-
-
 def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id``, ``toxic``, ``text`` and ``fold``. Ids are sampled first, so that no other text is moved."""
+    """``doc_id``, ``toxic`` and ``text``. Ids are sampled first, so that no other text is moved."""
     marked = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     present = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(texts.drop("text").distinct(), "doc_id")
     sample = cluster.lookup_table(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    examples = texts.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    return examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(N_FOLDS)))
+    return texts.join(sample, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
 def _without_look_alikes(examples: DataFrame) -> DataFrame:
     """Drop the examples that share a sketch with an earlier one of their class.
 
-    Otherwise every word of a much-copied toxic text would pass for a marker, and copies in other
-    folds would make the votes look more certain than they are.
+    Otherwise every word of a much-copied toxic text would pass for a marker, and the votes of an
+    example's own copies would look more certain than votes are.
     """
     sketched = with_sketches(examples, LOOK_ALIKE)
     entries = sketched.select("doc_id", "toxic", F.explode("buckets").alias("bucket"))
@@ -233,73 +204,93 @@ def _without_look_alikes(examples: DataFrame) -> DataFrame:
     return examples.join(cluster.lookup_table(originals), "doc_id", "left_semi")
 
 
-def _choose_markers(examples: DataFrame, settings: ToxicitySettings) -> tuple[list[str], list[np.ndarray]]:
-    """Candidate words, and which of them are markers without each fold and, last, with all folds."""
-    cells = [(fold, toxic) for fold in range(N_FOLDS) for toxic in (0, 1)]
-    sizes = cluster.collect_bounded(examples.groupBy("fold", "toxic").count(), "folds").to_pylist()
-    n_examples = dict.fromkeys(cells, 0) | {(row["fold"], row["toxic"]): row["count"] for row in sizes}
-    names = {cell: "n_{}_{}".format(*cell) for cell in cells}
-    fields = ", ".join(["word string", *(f"{name} bigint" for name in names.values())])
-    holders = map_batches(examples, partial(_count_holders, list(names.values())), fields)
-    totals = holders.groupBy("word").agg(*(F.sum(name).alias(name) for name in names.values()))
-
-    def association(left_out: int) -> Column:
-        folds = [fold for fold in range(N_FOLDS) if fold != left_out]
-        having = [sum(F.col(names[fold, toxic]) for fold in folds) for toxic in (0, 1)]
-        n_clean, n_toxic = (sum(n_examples[fold, toxic] for fold in folds) for toxic in (0, 1))
-        stands_out = having[1] * n_clean > settings.min_lift * having[0] * n_toxic
-        return F.when(stands_out, _association(*having, n_clean, n_toxic)).otherwise(0.0)
-
-    strengths = [f"without_{fold}" for fold in range(N_FOLDS + 1)]
-    measured = totals.select("word", *(association(fold).alias(name) for fold, name in enumerate(strengths)))
-    strongest = F.greatest(*strengths)
-    best = measured.where(strongest >= settings.min_association).orderBy(strongest.desc(), "word")
-    chosen = cluster.collect_bounded(best.limit(settings.max_markers), "marker words", settings.max_markers)
-    return chosen["word"].to_pylist(), [chosen[name].to_numpy() >= settings.min_association for name in strengths]
-
-
-def _count_holders(names: list[str], batches: Batches) -> Batches:
-    """Per word, the number of examples that have it in each fold and class."""
-    for rows in text_slices(batches):
-        words = _words(rows["text"])
-        encoded = words.flat.dictionary_encode()
-        pairs = pc.unique(encoded.indices.to_numpy() * np.int64(len(rows)) + words.rows())
-        numbers, holders = np.divmod(pairs.to_numpy(), len(rows))
-        cells = 2 * rows["fold"].to_numpy() + rows["toxic"].to_numpy()
-        counts = np.bincount(numbers * len(names) + cells[holders], minlength=len(encoded.dictionary) * len(names))
-        yield pa.record_batch([encoded.dictionary, *counts.reshape(-1, len(names)).T], ["word", *names])
-
+def _count_holders(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the examples' words, and for each the clean and the toxic examples that have it."""
 
-def _association(clean: Column, toxic: Column, n_clean: int, n_toxic: int) -> Column:
-    """Dunning's statistic for a word that ``clean`` of ``n_clean`` and ``toxic`` of ``n_toxic`` examples have."""
-
-    def log_likelihood(having: Column, total: int) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / max(total, 1))).otherwise(0.0) for n in (having, total - having))
+    def count(batches: Batches) -> Batches:
+        for rows in text_slices(batches):
+            found = WordCounts.of(rows["text"])
+            cells = 2 * found.numbers + rows["toxic"].to_numpy()[found.rows]
+            clean, toxic = np.bincount(cells, minlength=2 * len(found.hashes)).reshape(-1, 2).T
+            yield pa.record_batch({"word": found.hashes, "clean": clean, "toxic": toxic})
 
-    apart = log_likelihood(clean, n_clean) + log_likelihood(toxic, n_toxic)
-    return 2 * (apart - log_likelihood(clean + toxic, n_clean + n_toxic))
+    totals = map_batches(examples, count, "word bigint, clean bigint, toxic bigint").groupBy("word").sum("clean", "toxic")
+    listed = cluster.collect_bounded(totals, "words in the examples", MAX_POSTINGS).sort_by("word")
+    words, *holders = map(np.asarray, listed.columns)
+    if np.sum(holders) > MAX_POSTINGS:
+        raise ValueError(f"The examples need more than {MAX_POSTINGS:,} postings; lower max_examples.")
+    return words, np.column_stack(holders).astype(np.int32)
 
 
-def _inverse_document_frequencies(texts: DataFrame, markers: list[str]) -> np.ndarray:
-    """Smoothed, per term. The count after the last term's is that of all documents."""
-    n_terms = len(markers) + 1
+def _inverse_document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """Smoothed, per term and last for unknown words. Tasks report their number of documents as one more term."""
+    n_terms, shared = len(vocabulary), texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_terms + 1, np.int64)
         for rows in text_slices(batches):
-            counts += np.append(np.bincount(TermCounts.of(rows["text"], markers).terms, minlength=n_terms), len(rows))
+            terms = WordCounts.of(rows["text"]).terms(shared.value)
+            np.add.at(counts, terms[terms >= 0], 1)
+            counts[-1] += len(rows)
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     totals = map_batches(texts.select("text"), count, "term bigint, n bigint").groupBy("term").sum("n")
     terms, sums = map(np.asarray, cluster.collect_bounded(totals, "terms", n_terms + 1).columns)
     counts = np.bincount(terms, sums, n_terms + 1)
-    return 1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))
+    return 1 + np.log((1 + counts[-1]) / (1 + np.append(counts[:-1], 1)))
 
 
-def _term_lists(markers: list[str], texts: pa.Array) -> dict:
-    found = TermCounts.of(texts, markers)
-    cut = partial(pa.ListArray.from_arrays, found.bounds.astype(np.int32))
-    return {"terms": cut(found.terms), "counts": cut(found.counts)}
+def _with_index(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Build a block per task. Examples that have the same leading term go together, which keeps the bounds tight.
+
+    The leading term is a text's most common marker, or else its most common word, which tells its language.
+    """
+    spark, settings = examples.sparkSession, model.settings
+    shared = spark.sparkContext.broadcast(model.arrays())
+
+    def describe(texts: pa.Array) -> dict:
+        known, counts = ToxicityModel(settings, **shared.value), WordCounts.of(texts)
+        terms = counts.terms(known.vocabulary)
+        vectors, leads = known.vectors(counts, terms, known.is_marker[terms]), np.zeros(len(texts))
+        np.maximum.at(leads, counts.rows, known.is_marker[terms] + 1 / known.idf[terms])
+        entries = np.column_stack([vectors.terms, vectors.weights])
+        return {"lead": leads, "entries": [own.tobytes() for own in np.split(entries, vectors.bounds[1:-1])]}
+
+    described = annotate(examples, describe, "lead double, entries binary")
+    described = cluster.checkpoint(described.withColumn("text", F.xxhash64("text")))
+    listed = cluster.collect_bounded(described.drop("entries"), "labelled examples", settings.max_examples)
+    listed = listed.sort_by([(name, "ascending") for name in ("lead", "text", "toxic")])
+    doc_ids, toxic = listed["doc_id"].to_numpy(), listed["toxic"].to_numpy()
+    numbers = F.broadcast(cluster.local_table(spark, enumerate(doc_ids), "example int, doc_id bigint"))
+    n_blocks, block = max(math.ceil(len(doc_ids) / BLOCK_EXAMPLES), 1), F.expr(f"int(example div {BLOCK_EXAMPLES})")
+    dealt = described.join(numbers, "doc_id").select("example", "entries").repartitionById(n_blocks, block)
+    return replace(model, index=tuple(dealt.rdd.mapPartitions(_build_block).collect()), doc_ids=doc_ids, toxic=toxic)
+
+
+def _build_block(examples: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
+    if ordered := sorted(examples):
+        entries = [np.frombuffer(packed, np.int32).reshape(-1, 2) for _, packed in ordered]
+        yield tuple(Block.of(ordered[0][0], Vectors(running_bounds(list(map(len, entries))), *np.vstack(entries).T)))
+
+
+def _calibrate(model: ToxicityModel, examples: DataFrame, holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
+    """Poll each example without itself: it is no neighbour, and its label does not count towards its markers."""
+    settings, k = model.settings, model.settings.neighbours
+    shared = examples.sparkSession.sparkContext.broadcast((model.arrays(), holders))
+
+    def vote(texts: pa.Array, doc_ids: pa.Array, toxic: pa.Array) -> dict:
+        known, counts = ToxicityModel(settings, **shared.value[0]), WordCounts.of(texts)
+        terms, own = counts.terms(known.vocabulary), np.eye(2, dtype=np.int32)[toxic.to_numpy()[counts.rows]]
+        is_marker = settings.is_marker(shared.value[1][terms] - own, class_sizes - own)
+        found, cosines = known.neighbours(known.vectors(counts, terms, is_marker), k + 1)
+        is_itself = (found >= 0) & (known.doc_ids[found] == doc_ids.to_numpy()[:, None])
+        others = partial(np.take_along_axis, indices=is_itself.argsort(axis=1, kind="stable")[:, :k], axis=1)
+        return {"vote": np.round(known.votes(others(found), others(cosines)) * VOTE_LEVELS) / VOTE_LEVELS}
+
+    voted = annotate(examples, vote, "vote double", also_reads=["doc_id", "toxic"])
+    tally = cluster.collect_bounded(voted.groupBy("vote", "toxic").count(), "vote levels")
+    shared.unpersist()
+    return _fit_curve(*map(np.asarray, tally.sort_by([("vote", "ascending"), ("toxic", "ascending")]).columns))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -27,6 +27,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 29)
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each run of ``width`` consecutive ``hashes``."""
     count = max(len(hashes) - width + 1, 0)
@@ -121,9 +126,8 @@ class Words:
         return np.diff(running_bounds(values)[self.bounds])
 
     def hashes(self) -> np.ndarray:
-        encoded = self.flat.cast(pa.binary()).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
+        encoded = self.flat.dictionary_encode()
+        return string_hashes(encoded.dictionary)[encoded.indices.to_numpy()]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words that begin ``width`` consecutive words of one text."""

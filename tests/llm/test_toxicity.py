@@ -1,13 +1,18 @@
 """The "toxic" texts here are made up: nonsense words stand for insults."""
 
 import random
+import re
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from factorloom.llm import queries
-from factorloom.llm.block_max import DECIMALS, BlockMaxIndex
+from factorloom.llm import queries, toxicity
+from factorloom.llm.block_max import UNIT, Block, Vectors, nearest
 from factorloom.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from tests.helpers import write_tables
 from tests.llm.corpora import documents, edited, prose, rows_of, stored
 
 LABELS = "doc_id long, toxic int"
@@ -21,19 +26,59 @@ def texts():
     return [" ".join(prose(rng, rng.randrange(20, 300), 500) + rng.choices(INSULTS, k=n)) for n in n_insults]
 
 
+def sparse(matrix):
+    rows, terms = matrix.nonzero()
+    return Vectors(rows.searchsorted(np.arange(len(matrix) + 1)), terms, matrix[rows, terms])
+
+
+def markers_of(docs, labels):
+    return {word for row in rows_of(score_toxicity(docs, fit_toxicity(docs, labels))) for word in row["markers"]}
+
+
 @pytest.mark.parametrize("k", [1, 4, 5000])
-def test_the_index_finds_exactly_the_nearest_examples(k):
-    rng = np.random.default_rng(8)
-    vectors = rng.integers(1, 3, (3040, 12)) * (rng.random((3040, 12)) < 0.25)
-    vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
-    examples, asked = vectors[:3000], vectors[3000:]
-    index = BlockMaxIndex.of(*np.nonzero(examples), examples[examples > 0], 12)
-    for vector in asked:
-        cosines = (examples @ vector).round(DECIMALS)
-        expected = np.argsort(-cosines, kind="stable")[: min(k, np.count_nonzero(cosines))]
-        found, found_cosines = index.nearest(np.flatnonzero(vector), vector[vector > 0], k)
-        assert list(found) == list(expected)
-        np.testing.assert_allclose(found_cosines, cosines[expected])
+def test_the_index_finds_exactly_the_nearest_examples_and_skips_blocks(k, monkeypatch):
+    rng, products, opened = np.random.default_rng(8), Block.products, []
+    vectors = rng.integers(1, 3, (3040, 60)) * (rng.random((3040, 60)) < 0.5 / np.arange(1, 61))
+    vectors = np.rint(UNIT * vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)).astype(np.int64)
+    examples, asked = vectors[np.lexsort(vectors[:3000].T > 0)], vectors[3000:]
+    blocks = [Block.of(first, sparse(examples[first : first + 50])) for first in range(0, 3000, 50)]
+    monkeypatch.setattr(Block, "products", lambda *given: opened.append(products(*given)) or opened[-1])
+    for vector, found, cosines in zip(asked, *nearest(blocks, sparse(asked), k)):
+        exact = examples @ vector
+        expected = np.argsort(-exact, kind="stable")[: min(k, np.count_nonzero(exact))]
+        assert list(found[found >= 0]) == list(expected)
+        np.testing.assert_allclose(cosines[found >= 0], exact[expected] / UNIT**2)
+    assert k == 5000 or sum(map(len, opened)) < 0.8 * len(asked) * len(blocks)
+
+
+def test_neighbours_cosines_and_scores_equal_a_dense_search_from_the_raw_texts(spark, texts, monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK_EXAMPLES", 64)
+    texts = [*texts, "Blarg, w1: never seen!", "w1 w2 never seen"]
+    docs, labels = documents(spark, texts), spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    model = fit_toxicity(docs, labels)
+
+    counts = pd.DataFrame(Counter(re.findall(r"\w+", text.lower())) for text in texts)
+    frequencies = counts.count().where(counts[:400].count() > 0, 1)
+    idf = 1 + np.log((1 + len(texts)) / (1 + frequencies))
+    vectors = ((1 + np.log(counts)) * idf * np.where(counts.columns.isin(INSULTS), 50, 1)).fillna(0).to_numpy()
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for row, cosines in zip(rows_of(score_toxicity(docs, model)), vectors @ vectors[:400].T, strict=True):
+        closest = np.argsort(-cosines)[:15]
+        vote = np.average(closest % 5 == 0, weights=1 / (1.05 - cosines[closest]))
+        assert [found["doc_id"] for found in row["neighbours"]] == list(closest[:3])
+        assert [found["cosine"] for found in row["neighbours"]] == pytest.approx(cosines[closest[:3]], abs=1e-7)
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-model.curve @ [1, vote])), abs=1e-6)
+
+
+def test_each_of_thousands_of_toxic_words_is_learned(spark):
+    rng = random.Random(12)
+    insults = [f"bad{number}" for number in range(3000)]
+    learned = [own[at : at + 4] for own in (rng.sample(insults, 3000) for _ in range(8)) for at in range(0, 3000, 4)]
+    added = learned + [[]] * 9000 + [[word] for word in insults] + [[]] * 500
+    docs = documents(spark, [" ".join(prose(rng, 20, 2000) + words) for words in added])
+    model = fit_toxicity(docs, spark.createDataFrame([(n, int(n < 6000)) for n in range(15_000)], LABELS))
+    unseen = rows_of(score_toxicity(docs.where("doc_id >= 15000"), model))
+    assert [row["predicted"] for row in unseen] == [1] * 3000 + [0] * 500
 
 
 def test_unseen_texts_get_calibrated_scores_and_evidence(spark, texts):
@@ -46,27 +91,27 @@ def test_unseen_texts_get_calibrated_scores_and_evidence(spark, texts):
     toxic = result[500]
     assert toxic["score"] == result[-1]["score"]
     assert set(toxic["markers"]) == set(INSULTS) & set(texts[500].split())
-    assert all(n["doc_id"] < 400 and n["doc_id"] % 5 == 0 and n["toxic_share"] == 1 for n in toxic["neighbours"])
+    assert all(n["doc_id"] < 400 and n["doc_id"] % 5 == 0 and n["toxic"] == 1 for n in toxic["neighbours"])
 
 
 def test_copies_of_one_toxic_text_do_not_make_its_other_words_markers(spark, texts):
     rng = random.Random(11)
     copies = [" ".join(edited(rng, max(texts[::5], key=len).split(), 2)) for _ in range(100)]
     labels = spark.createDataFrame([(n, int(n % 5 == 0 or n >= 600)) for n in range(700)], LABELS)
-    assert sorted(fit_toxicity(documents(spark, texts + copies), labels).markers) == sorted(INSULTS)
+    assert markers_of(documents(spark, texts + copies), labels) == set(INSULTS)
 
 
 def test_a_rare_word_is_a_marker_unless_clean_examples_have_it_too(spark, texts):
     holders = {"quux": range(0, 25, 5), "meh": [*range(0, 200, 5), *range(1, 150, 5)]}
     longer = [" ".join([text, *(word for word in holders if n in holders[word])]) for n, text in enumerate(texts)]
     labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(600)], LABELS)
-    assert {"quux", "meh"} & set(fit_toxicity(documents(spark, longer), labels).markers) == {"quux"}
+    assert {"quux", "meh"} & markers_of(documents(spark, longer), labels) == {"quux"}
 
 
 def test_the_examples_are_bounded_and_one_class_gives_a_flat_score(spark, texts):
     docs, labels = documents(spark, texts), spark.createDataFrame([(n, 0) for n in range(600)], LABELS)
     model = fit_toxicity(docs, labels, ToxicitySettings(max_examples=48))
-    assert model.examples["sizes"].sum() == 48
+    assert len(model.doc_ids) == 48
     assert [row["score"] for row in rows_of(score_toxicity(docs, model))] == pytest.approx([1 / 50] * 600)
 
 
@@ -75,3 +120,12 @@ def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     held_out = [label for label in stored(data_dir, "labels") if result[label["doc_id"]]["held_out"]]
     flagged = [label["toxic"] for label in held_out if result[label["doc_id"]]["predicted"]]
     assert np.mean(flagged) > 0.9 and sum(flagged) > 0.7 * sum(label["toxic"] for label in held_out)
+
+
+def test_held_out_labels_change_no_score(spark, texts, tmp_path):
+    def scores(name, flipped):
+        labels = {"doc_id": range(600), "toxic": [int((n % 5 == 0) != (n in flipped)) for n in range(600)]}
+        folder = write_tables(tmp_path / name, documents={"doc_id": range(600), "text": texts}, labels=labels)
+        return rows_of(queries.toxicity_scores(spark, folder))
+
+    assert scores("given", set()) == scores("flipped", {n for n in range(600) if crc32(b"%d" % n) % 3 == 1})
