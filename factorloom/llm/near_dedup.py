@@ -7,8 +7,9 @@ links to connect it.
 
 A neighbourhood too large for one tile is split, and each tile gets a copy of the leader, which
 connects a large group of near copies in linear work. What that leaves open is settled exactly by
-further tiles, after ruling out texts that are connected already, texts with too many shingles of
-their own, and sets of texts that the triangle inequality keeps apart.
+further tiles, after ruling out texts that are connected already, texts with more word pairs of their
+own than the allowed edits could remove, and sets of texts that the triangle inequality keeps apart.
+All these bounds follow from the edit distance, so alignment alone decides a link.
 """
 
 from __future__ import annotations
@@ -23,12 +24,12 @@ from pyspark.sql import functions as F
 from factorloom import cluster
 from factorloom.llm.components import connected_components, relabel
 from factorloom.llm.documents import annotate, row_key, slices, text_or_empty, unused_name
-from factorloom.llm.order_minhash import TOLERANCE, OrderMinHash, with_sketches, word_codes
+from factorloom.llm.order_minhash import OrderMinHash, with_sketches, word_codes
 from factorloom.operators.matrices import Batches, keyed_schema, map_batches, sorted_groups
 
 TILE_WORDS = 400_000
 # Each member is charged this much on top of its words, which bounds their number in a tile too.
-WORDS_PER_MEMBER = 1_000
+WORDS_PER_MEMBER = 200
 TILES_PER_BATCH = 500
 KEY_BYTES = 128
 
@@ -161,14 +162,16 @@ def _unpack(words: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 def _connect_tiles(tiles: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """For each member of a tile, its component ``a`` and the component ``b`` which that merges into.
 
-    Where the tile holds its leader, ``likeness`` is the member's Jaccard similarity with it. Further
-    columns of ``tiles`` are passed on.
+    In a neighbourhood that ``is_split``, ``likeness`` is the member's to the leader. Further columns of
+    ``tiles`` are passed on.
     """
     kept = tiles.drop("tile", "node", "component").columns
 
     def connect(tile: pa.Table) -> list[np.ndarray]:
         *passed_on, components = (np.array(tile[name]) for name in (*kept, "component"))
-        return [*passed_on, components, *method.connect(_unpack(tile["words"]), components)]
+        texts, is_split = _unpack(tile["words"]), "is_split" in kept and np.any(tile["is_split"])
+        likeness = method.likeness(texts) if is_split else np.ones(len(texts))
+        return [*passed_on, components, method.connect(texts, components), likeness]
 
     def run(batches: Batches) -> Batches:
         connected = (connect(pa.concat_tables(tile)) for tile in sorted_groups(batches, ["leader", "tile"]))
@@ -181,11 +184,11 @@ def _connect_tiles(tiles: DataFrame, words: DataFrame, method: OrderMinHash) ->
 
 
 def _loners(words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The nodes with so many shingles that no other of these has, that none can be similar enough."""
+    """The nodes with too many word pairs that no other of these has. An edit removes at most two of a text's."""
 
     def run(batches: Batches) -> Batches:
         for rows in (batch[part] for batch in batches for part in slices(batch["words"])):
-            shingles = [method.shingles(own) for own in _unpack(rows["words"])]
+            shingles = [method.shingles(own, 2) for own in _unpack(rows["words"])]
             sizes = np.array([len(own) for own in shingles])
             distinct, firsts, counts = np.unique(np.concatenate(shingles), return_index=True, return_counts=True)
             node, size = (np.repeat(values, sizes)[firsts] for values in (rows["node"].to_numpy(), sizes))
@@ -197,8 +200,8 @@ def _loners(words: DataFrame, method: OrderMinHash) -> DataFrame:
         .agg(F.sum("n").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
         .where(F.col("n") == 1)
         .groupBy("node")
-        .agg((F.count("*") / F.min("size")).alias("private_share"))
-        .where(F.col("private_share") > 1 - method.similarity + TOLERANCE)
+        .agg((F.count("*") / 2 / (F.min("size") + 1)).alias("edits_per_word"))
+        .where(F.col("edits_per_word") > method.edits_per_word)
         .select("node")
     )
 
@@ -219,7 +222,7 @@ def _remaining_tiles(members: DataFrame, method: OrderMinHash, tile_words: int)
     others = parts.toDF("leader", "other_part", "other_tiles", "other_low", "other_high")
     gap = F.greatest(F.col("low") - F.col("other_high"), F.col("other_low") - F.col("high"))
     meetings = parts.join(others, "leader").where(
-        ((F.col("part") != F.col("other_part")) | (F.col("part") == mixed)) & (gap <= 1 - method.similarity + TOLERANCE)
+        ((F.col("part") != F.col("other_part")) | (F.col("part") == mixed)) & (gap <= method.likeness_gap)
     )
     visits = members.join(meetings, ["leader", "part"]).withColumn("other_tile", F.explode(_every_tile("other_tiles")))
     sides = F.xxhash64("part", _own_tile()), F.xxhash64("other_part", "other_tile")

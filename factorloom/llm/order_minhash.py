@@ -16,6 +16,7 @@ from factorloom.llm.words import ALPHANUMERIC, MULTIPLIER, Words, scramble, wind
 from factorloom.operators.matrices import to_vectors
 
 MAX_RANKED_CELLS = 1 << 20
+BITS_PER_WORD = 12
 TOLERANCE = 1e-9
 
 
@@ -27,26 +28,26 @@ def word_codes(texts: pa.Array) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class OrderMinHash:
-    """Two texts are linked if both their shingles and their alignment reach ``similarity``.
+    """Two texts are linked if one minus their word edit distance over the longer length reaches ``similarity``.
 
-    The first is the Jaccard similarity of occurrence-labelled shingles; the second is one minus the
-    word edit distance over the longer length. Each of the ``sketches`` keeps ``minima`` shingles in
-    text order, so it agrees with a probability of about ``Jaccard ** minima`` for edited copies and
-    much less for reordered ones. The defaults miss 3 in 100,000 edited pairs right at the threshold.
+    They are aligned if they share a sketch. Each of the ``sketches`` keeps ``minima`` occurrence-labelled
+    shingles in text order, so it agrees with a probability of about ``Jaccard ** minima`` for edited copies
+    and less for reordered ones. For edits scattered at random over a long text, the defaults find nearly
+    all pairs at a similarity of 0.9, 96% at 0.85 and 78% right at 0.8.
     """
 
     shingle_words: int = 5
     similarity: float = 0.8
-    minima: int = 4
-    sketches: int = 20
+    minima: int = 2
+    sketches: int = 40
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or min(self.shingle_words, self.minima, self.sketches) < 1:
             raise ValueError("The similarity must lie in (0, 1], and the other settings must be positive.")
 
-    def shingles(self, words: np.ndarray) -> np.ndarray:
+    def shingles(self, words: np.ndarray, width: int | None = None) -> np.ndarray:
         """Shingle hashes in text order, each repeat labelled by its number. A short text is one shingle."""
-        hashes = window_hashes(words, max(min(self.shingle_words, len(words)), 1))
+        hashes = window_hashes(words, max(min(width or self.shingle_words, len(words)), 1))
         ordered = np.sort(hashes)
         if (ordered[1:] == ordered[:-1]).any():
             occurrences = np.arange(len(hashes)) - np.searchsorted(ordered, ordered)
@@ -62,43 +63,58 @@ class OrderMinHash:
             step = max(MAX_RANKED_CELLS // max(len(shingles), 1), 1)
             for first in range(0, self.sketches if count else 0, step):
                 ranks = (shingles ^ seeds[first : first + step]) * MULTIPLIER
-                places = np.sort(np.argpartition(ranks, count - 1)[:, :count])
-                chosen[row, first : first + step, :count] = shingles[places]
+                chosen[row, first : first + step, :count] = shingles[_smallest_places(ranks, count)]
         buckets = seeds.T
         for place in range(self.minima):
             buckets = scramble(buckets + chosen[:, :, place])
         return buckets.view(np.int64)
 
-    def connect(self, texts: Sequence[np.ndarray], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def connect(self, texts: Sequence[np.ndarray], groups: np.ndarray) -> np.ndarray:
         """Merge the ``groups`` of a bounded set of candidates wherever two texts are linked.
 
-        Returns each text's merged group, and its Jaccard similarity with the first text. The search
-        spreads from text to text, so texts already known to be connected are never compared.
+        The search spreads from text to text, so texts already known to be connected are never compared.
+        Each word of one text that the other lacks takes an edit, which rules out most pairs unaligned.
         """
-        shingles = [self.shingles(words) for words in texts]
-        sizes, shared = np.array([len(own) for own in shingles]), _shared_bits(shingles)
-
-        def jaccard(text: int, others: np.ndarray) -> np.ndarray:
-            common = np.bitwise_count(shared[others] & shared[text]).sum(1, dtype=np.int64)
-            return common / (sizes[others] + sizes[text] - common)
-
+        bags = [self.shingles(words, 1) for words in texts]
+        sizes, bits = np.array(list(map(len, texts))), _bit_sets(bags)
+        n_bits = np.bitwise_count(bits).sum(1, dtype=np.int64)
         merged, waiting = groups.copy(), np.ones(len(texts), bool)
         while waiting.any():
             root = groups[waiting.argmax()]
             reached = list(np.flatnonzero(groups == root))
             waiting[reached] = False
             while reached and waiting.any():
-                text, others = reached.pop(), np.flatnonzero(waiting)
-                for other in others[jaccard(text, others) >= self.similarity - TOLERANCE]:
-                    if waiting[other] and self._aligns(texts[text], texts[other]):
+                text = reached.pop()
+                longer = np.maximum(sizes, sizes[text])
+                limits = ((1 - self.similarity + TOLERANCE) * longer).astype(np.int64)
+                others = np.flatnonzero(waiting & (np.abs(sizes - sizes[text]) <= limits))
+                shared_bits = np.bitwise_count(bits[others] & bits[text]).sum(1, dtype=np.int64)
+                for other in others[np.maximum(n_bits[others], n_bits[text]) - shared_bits <= limits[others]]:
+                    if (
+                        waiting[other]
+                        and longer[other] - _overlap(bags[text], bags[other]) <= limits[other]
+                        and within_edit_distance(texts[text], texts[other], limits[other])
+                    ):
                         joining = np.flatnonzero(groups == groups[other])
                         merged[joining], waiting[joining] = root, False
                         reached.extend(joining)
-        return merged, np.append(1.0, jaccard(0, np.arange(1, len(texts))))
+        return merged
+
+    def likeness(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """The Jaccard similarity of each text's occurrence-labelled words with those of the first."""
+        bags = [self.shingles(words, 1) for words in texts]
+        common = np.array([_overlap(bags[0], bag) for bag in bags])
+        return common / (len(bags[0]) + np.array(list(map(len, bags))) - common)
+
+    @property
+    def likeness_gap(self) -> float:
+        """Linked texts share ``similarity`` of their words, so their likeness to a third differs by at most this."""
+        return 1 - self.similarity / (2 - self.similarity) + TOLERANCE
 
-    def _aligns(self, left: np.ndarray, right: np.ndarray) -> bool:
-        limit = int((1 - self.similarity + TOLERANCE) * max(len(left), len(right)))
-        return within_edit_distance(left, right, limit)
+    @property
+    def edits_per_word(self) -> float:
+        """The most edits, per word of its own, between a text and any that it is linked to."""
+        return (1 - self.similarity + TOLERANCE) / (self.similarity - TOLERANCE)
 
 
 def with_sketches(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
@@ -111,13 +127,22 @@ def with_sketches(docs: DataFrame, method: OrderMinHash = OrderMinHash()) -> Dat
     return annotate(docs, sketch, "n_words int, buckets array<bigint>")
 
 
-def _shared_bits(shingles: Sequence[np.ndarray]) -> np.ndarray:
-    """Per text, a bit set over the shingles that at least two of the texts have."""
-    numbers = pa.array(np.concatenate(shingles)).dictionary_encode().indices.to_numpy()
-    is_shared = np.bincount(numbers) > 1
-    used = is_shared[numbers]
-    rows = np.repeat(np.arange(len(shingles)), [len(own) for own in shingles])[used]
-    columns = (np.cumsum(is_shared) - 1)[numbers[used]]
-    bits = np.zeros((len(shingles), is_shared.sum() // 64 + 1), np.uint64)
-    np.add.at(bits.ravel(), rows * bits.shape[1] + (columns >> 6), np.uint64(1) << (columns & 63).view(np.uint64))
-    return bits
+def _smallest_places(ranks: np.ndarray, count: int) -> np.ndarray:
+    """Per line, the places of its ``count`` smallest ranks in ascending order. ``ranks`` is used up."""
+    places = np.empty((len(ranks), count), np.int64)
+    for found in places.T:
+        found[:] = ranks.argmin(axis=1)
+        ranks[np.arange(len(ranks)), found] = ~np.uint64(0)
+    return np.sort(places)
+
+
+def _overlap(left: np.ndarray, right: np.ndarray) -> int:
+    return len(np.intersect1d(left, right, assume_unique=True))
+
+
+def _bit_sets(bags: Sequence[np.ndarray]) -> np.ndarray:
+    """Per text, its hashes folded into a set of bits. A bit that another text lacks stands for a word that it lacks."""
+    hashes = np.concatenate(bags)
+    bits = np.zeros((len(bags), 64 * (BITS_PER_WORD * len(hashes) // len(bags) // 64 + 1)), bool)
+    bits[np.repeat(np.arange(len(bags)), list(map(len, bags))), hashes % bits.shape[1]] = True
+    return np.packbits(bits, axis=1).view(np.uint64)

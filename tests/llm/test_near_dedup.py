@@ -25,24 +25,22 @@ def smallest_connected(n_nodes, links):
     return classes
 
 
-def brute_force(texts):
-    """The class of each text, from all pairs that share a shingle."""
+def linked_pairs(texts):
+    """All pairs with an edit similarity of 0.8 or more. Only those that share too few words go unaligned."""
     words = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()) for text in texts]
-    shingles = [Counter(tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))) for own in words]
-    holders = defaultdict(list)
-    for number, own in enumerate(shingles):
-        for shingle in own:
-            holders[shingle].append(number)
+    bags = [{hash((word, n)) for word, count in Counter(own).items() for n in range(count)} for own in words]
 
     def linked(a, b):
-        if not words[a]:
+        longer = max(len(words[a]), len(words[b]))
+        if not longer:
             return (texts[a] or "") == (texts[b] or "")
-        if 5 * (shingles[a] & shingles[b]).total() < 4 * (shingles[a] | shingles[b]).total():
-            return False
-        return 5 * edit_distance(words[a], words[b]) <= max(len(words[a]), len(words[b]))
+        return 5 * len(bags[a] & bags[b]) >= 4 * longer and 5 * edit_distance(words[a], words[b]) <= longer
+
+    return [pair for pair in combinations(range(len(texts)), 2) if linked(*pair)]
+
 
-    pairs = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
-    return smallest_connected(len(texts), [pair for pair in pairs if linked(*pair)])
+def brute_force(texts):
+    return smallest_connected(len(texts), linked_pairs(texts))
 
 
 @settings(deadline=None, max_examples=400)
@@ -58,10 +56,19 @@ def test_sketches_agree_for_edits_but_not_for_reordering():
     words = prose(rng, 2000)
     reordered = [word for at in range(1900, -1, -100) for word in words[at : at + 100]]
     texts = pa.array(map(" ".join, [words, edited(rng, words, 15), reordered]))
-    original, close, shuffled = OrderMinHash(sketches=200).buckets(word_codes(texts))
+    original, close, shuffled = OrderMinHash(minima=4, sketches=200).buckets(word_codes(texts))
     assert (original == close).mean() > 0.6 and (original == shuffled).mean() < 0.05
 
 
+@pytest.mark.parametrize("n_edits, least_recall", [(12, 1.0), (20, 1.0), (40, 0.99), (60, 0.9), (80, 0.7)])
+def test_edited_copies_share_a_sketch_and_align(n_edits, least_recall):
+    rng, method, n_found = random.Random(n_edits), OrderMinHash(), 0
+    for words in (prose(rng, 400) for _ in range(200)):
+        texts = word_codes(pa.array([" ".join(words), " ".join(edited(rng, words, n_edits))]))
+        n_found += np.equal(*method.buckets(texts)).any() and list(method.connect(texts, np.arange(2))) == [0, 0]
+    assert n_found >= 200 * least_recall
+
+
 @pytest.mark.parametrize("links_per_task", [0, 1000])
 def test_components_of_a_long_path_and_a_star(spark, links_per_task):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(101, 200)] + [(300, 300)]
@@ -71,15 +78,16 @@ def test_components_of_a_long_path_and_a_star(spark, links_per_task):
     assert sorted(members.values(), key=min) == [set(range(41)), set(range(100, 200))]
 
 
-@pytest.mark.parametrize("tile_words", [400_000, 5_000])
+@pytest.mark.parametrize("tile_words", [400_000, 2_000])
 def test_classes_match_brute_force_with_whole_and_split_neighbourhoods(spark, tile_words):
     rng = random.Random(3)
     original, passage, drifting = prose(rng, 150), prose(rng, 100), [prose(rng, 150)]
-    cousin = edited(rng, original, 6)
+    cousin = edited(rng, original, 45)
     for _ in range(12):
-        drifting.append(edited(rng, drifting[-1], 3))
+        drifting.append(edited(rng, drifting[-1], 12))
     texts = [edited(rng, rng.choice([original, cousin]), rng.randrange(6)) for _ in range(70)] + drifting
     texts += [passage + prose(rng, rng.randrange(8, 40)) for _ in range(30)]
+    texts += [passage + prose(rng, 150) for _ in range(5)]
     texts += [original[75:] + original[:75], ["ha"] * 100, ["ha"] * 90, ["ha"] * 50]
     texts = [*map(" ".join, texts), None, "", "...", "!!!", "...", "Two words", "two, WORDS!", "two"]
     rng.shuffle(texts)
@@ -99,6 +107,10 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert kept.count() == 3
 
 
-def test_query_matches_brute_force(spark, data_dir):
+def test_query_finds_the_links_of_all_pairs_and_no_others(spark, data_dir):
     texts = [row["text"] for row in sorted(stored(data_dir, "documents"), key=lambda row: row["doc_id"])]
-    assert [row["class_id"] for row in rows_of(queries.near_duplicates(spark, data_dir))] == brute_force(texts)
+    found, links = [row["class_id"] for row in rows_of(queries.near_duplicates(spark, data_dir))], linked_pairs(texts)
+    assert len(set(zip(found, smallest_connected(len(texts), links)))) == len(set(found))
+    grouped = [found[a] == found[b] for a, b in links if texts[a] != texts[b]]
+    print(f"Grouped {sum(grouped)} of {len(grouped)} pairs of different texts.")
+    assert np.mean(grouped) >= 0.95 and all(found[a] == found[b] for a, b in links if texts[a] == texts[b])
