@@ -38,6 +38,11 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing ``value`` once even where ``body`` uses it often or inside a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold at most ``size`` bytes of text beyond their first."""
     totals = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.llm import trigram_index
-from factorloom.llm.documents import text_or_empty, unused_name
+from factorloom.llm.documents import let, text_or_empty, unused_name
 
 SCAN_BLOCK = 64
 
@@ -41,10 +41,17 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+# A private key runs to its END line. One that was cut off runs through the header and base 64 lines that follow,
+# which may be quoted, commented out, or escaped as in JSON.
+_KEY_BEGIN = r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY[A-Z ]{0,10}-----"
+_TO_KEY_END = r"(?:(?!-----)[\s\S])*+-----END [A-Z0-9 ]{1,40}-----"
+_KEY_GAP = r"""(?:[\s"',+#*>]|\\++[nr]?)*+"""
+_KEY_LINE = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?! ?\w)"
+
 # Published formats of common credentials.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[\w+/=\s]*-----END [A-Z ]{1,40}-----)?"),
+    SecretRule("private_key", f"{_KEY_BEGIN}(?:{_TO_KEY_END}|(?:{_KEY_GAP}(?:{_KEY_LINE}))*+)"),
     SecretRule("github_token", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google_key", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -98,7 +105,7 @@ def redact_secrets(found: DataFrame, placeholder: str = "[SECRET]") -> DataFrame
 
         return F.zip_with(F.array_prepend(ends, 0), F.array_append(starts, F.size(letters)), gap)
 
-    redacted = F.array_join(_let(characters, between_secrets), placeholder)
+    redacted = F.array_join(let(characters, between_secrets), placeholder)
     return found.withColumn("text", F.when(F.size("secrets") > 0, redacted).otherwise(F.col("text")))
 
 
@@ -115,15 +122,10 @@ def _matches(text: Column, rule: SecretRule, position: int) -> Column:
         fields = {"start": end - F.length(secret), "position": F.lit(position), "end": end, "kind": F.lit(rule.kind)}
         return F.when(F.length(secret) >= rule.min_length, F.struct(*(v.alias(k) for k, v in fields.items())))
 
-    ends = _let(F.array_compact(steps), _running_totals)
+    ends = let(F.array_compact(steps), _running_totals)
     return F.array_compact(F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once even where ``body`` uses it inside a loop."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _running_totals(steps: Column) -> Column:
     """Summed block by block, because appending to an array copies it and a text may have many matches."""
 
@@ -142,4 +144,4 @@ def _running_totals(steps: Column) -> Column:
     def all_totals(before: Column) -> Column:
         return F.transform(steps, lambda _, at: before[block_of(at)] + block(block_of(at), at % SCAN_BLOCK + 1))
 
-    return _let(before_block, all_totals)
+    return let(before_block, all_totals)

@@ -2,6 +2,8 @@
 
 Trigrams are three bytes of lower-cased text. A query is a trigram, or ``("and" | "or", queries)``.
 Every text that a pattern matches satisfies its query, so the index rules texts out and never in.
+
+Patterns are read with the standard library's own parser, which is private but alike in Python 3.11 to 3.13.
 """
 
 from __future__ import annotations

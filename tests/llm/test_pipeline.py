@@ -1,9 +1,12 @@
+import base64
+import json
 import random
+import textwrap
 
 import corpus_pipeline
 from factorloom.llm import queries
 from tests.helpers import write_tables
-from tests.llm.corpora import edited, prose, rows_of
+from tests.llm.corpora import documents, edited, prose, rows_of
 
 
 def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path):
@@ -35,6 +38,25 @@ def test_each_stage_acts_on_its_planted_case_and_on_nothing_else(spark, tmp_path
     assert corpus_pipeline.run(spark, folder).collect() == corpus_pipeline.mix_sources(spark, docs, folder).collect()
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    # The key is made up: random bytes between the usual lines.
+    lines = textwrap.wrap(base64.b64encode(random.Random(1).randbytes(30_007)).decode(), 64)
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,MADEUP", ""]
+    cases = {
+        json.dumps({"key": "\n".join([begin, *lines, end]), "n": 1}): '{"key": "[SECRET]", "n": 1}',
+        json.dumps({"key": "\n".join([begin, *lines])}).replace("/", "\\/"): '{"key": "[SECRET]"}',
+        "\r\n".join(["Before", begin, *headers, *lines, end, "after"]): "Before\r\n[SECRET]\r\nafter",
+        "\n".join([begin, *headers, *lines, "The rest is lost.", begin, lines[0], end]): (
+            "[SECRET]\nThe rest is lost.\n[SECRET]"
+        ),
+        "\n# ".join([begin, *lines[:3], lines[3][:9] + "..."]): "[SECRET]...",
+        " ".join([begin, *lines[:3], "and so on"]): "[SECRET] and so on",
+    }
+    redacted = corpus_pipeline.redact_secrets(spark, documents(spark, list(cases)), "unused")
+    assert [row["text"] for row in rows_of(redacted)] == list(cases.values())
+
+
 def test_native_operators_plan_no_python(spark, tiny_dir, monkeypatch):
     plans, checkpoint = [], type(spark.range(0)).checkpoint
 
