@@ -5,7 +5,7 @@ punctuation except the dots inside version numbers.
 """
 
 _UNDER = r"(?:licensed|released|distributed|published|available|provided) under (?:the terms of )?(?:the |an? )?"
-_NAMES = rf"(?:{_UNDER}|spdx license identifier |^license )"
+_NAMES = rf"(?:{_UNDER}|spdx license identifier )"
 _FREE_SOFTWARE = r"is free software you can redistribute it and or modify it under the terms of the "
 _GNU = rf"(?:{_NAMES}|{_FREE_SOFTWARE})(?:gnu )?"
 _VERSION = r"(?: as published by the free software foundation)?(?: either)?(?: version | ?v ?| )"
@@ -25,9 +25,24 @@ KEYWORDS = (
     "endorse",
     "public",
     "under",
+    "permit",
+    "commercial",
+    "advertising",
+    "developed by",
+    "the name",
 )
 
-# Sentence identifiers and their patterns. A sentence gets the first that it matches.
+# A sentence that matches the first pattern lists licences. Replacing the second by the third names each on its own.
+LISTS = (
+    (r"^spdx license identifier ", r" (?:and|or|with) (?!(?:any )?later)", " spdx license identifier "),
+    (
+        rf"(?<!not )(?<!never )(?<!longer ){_UNDER}",
+        r" (?:and or|and|or) (?:under )?(?=(?:the |an? )?(?:mit|isc|bsd|apache|gnu|[al]?gpl|mozilla|mpl|cc0?)\b)",
+        " licensed under ",
+    ),
+)
+
+# Sentence identifiers and their patterns. Where two match at one place of a sentence, the first counts.
 SENTENCES = {
     "denial": rf"\b(?:not|never|no longer) {_UNDER}",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
@@ -41,6 +56,9 @@ SENTENCES = {
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": r"all advertising materials mentioning features or use of this software",
+    "bsd_credit": r"this product includes software developed by",
+    "bsd_holder": r"\bneither the names? of\b",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
     "bsd_as_is": r"this software is provided by .{1,200} as is and any express or implied warranties",
     "bsd_2_name": rf"{_NAMES}(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
@@ -67,13 +85,27 @@ SENTENCES = {
     "rights_reserved": r"\ball rights reserved\b",
     "copyright": r"\bcopyright (?:c )?\d{4}\b",
     "other_grant": r"\blicensed under\b|\bspdx license identifier\b|\bpermission is hereby granted\b",
+    "restriction": (
+        r"\b(?:non ?commercial|commercial (?:use|purposes)|(?:use|redistribution) (?:is|are) (?:not|prohibited))\b"
+        r"|\blicense does not (?:permit|allow)\b|\b(?:may|must|shall) not (?:be )?redistribut"
+    ),
+    "formality": (
+        r"^(?:the )?(?:mit|isc|bsd [234] clause) license(?: mit)?\b|^see the (?:gnu .{0,30})?license\b"
+        r"|^in no event shall\b|^if a copy of the mpl was not distributed|^if not see\b"
+    ),
 }
 
+# A sentence that matches none of those is ``unknown`` if it has one of these words, and else ``prose``.
+LEGAL_WORDS = r"\b(?:licens|permission|permit|redistribut|warrant)"
+
+_BSD = "rights_reserved? bsd_grant bsd_source bsd_binary"
+
 # Licences and the consecutive sentences that state them; "?" marks one that may be missing. Earlier
 # rules take their sentences first.
 RULES = (
-    ("BSD-3-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_endorsement bsd_as_is?"),
-    ("BSD-2-Clause", "rights_reserved? bsd_grant bsd_source bsd_binary bsd_as_is?"),
+    ("BSD-4-Clause", f"{_BSD} bsd_advertising bsd_credit? bsd_holder? bsd_endorsement bsd_as_is?"),
+    ("BSD-3-Clause", f"{_BSD} bsd_holder? bsd_endorsement bsd_as_is?"),
+    ("BSD-2-Clause", f"{_BSD} bsd_as_is?"),
     ("MIT", "rights_reserved? mit_grant mit_notice mit_as_is? mit_liability?"),
     ("ISC", "rights_reserved? isc_grant isc_as_is?"),
     ("Apache-2.0", "rights_reserved? apache_name apache_copy? apache_as_is?"),
@@ -98,5 +130,7 @@ RULES = (
     ("All-Rights-Reserved", "rights_reserved"),
     ("Unknown", "mit_grant"),
     ("Unknown", "bsd_grant"),
+    ("Unknown", "bsd_advertising"),
+    ("Unknown", "bsd_endorsement"),
     ("Unknown", "other_grant"),
 )

@@ -1,8 +1,8 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, 2010).
 
 A text is cut into sentences. Those with a legal keyword are normalised and mapped to known sentence
-identifiers, and the sequence of identifiers is matched against ordered rules. All of it is one
-projection in the JVM, without a shuffle.
+identifiers, and the others become breaks. That sequence is matched against ordered rules. All of it
+is one projection in the JVM, without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,11 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.llm import license_rules
-from factorloom.llm.documents import text_or_empty
+from factorloom.llm.documents import let, text_or_empty, unused_name
 
 # A sentence ends at closing punctuation, at a colon that ends a line, or at a line that is blank but for
 # comment marks. Another line break does not end it, as notices are wrapped, nor does the dot of "v. 2.0".
 SENTENCE_BREAK = r"[.!?:\n](?:(?<=[.!?])(?<!\bv\.)\s|(?<=[:\n])[ \t\r/*#]*\n)"
+# A tag such as "License: MIT" is a sentence of its own, and is read as an SPDX expression.
+TAG_LINE = r"(?m)(?:^[^\w\n]*+licen[cs]e|spdx-license-identifier) *+:[ \t]*+(\S.*)$"
+TWO_WORDS = r"\p{L}\P{L}++\p{L}"
+UNKNOWN, PROSE = "unknown", "prose"
 
 
 def scan_licenses(
@@ -29,10 +33,12 @@ def scan_licenses(
     rules: Sequence[tuple[str, str]] = license_rules.RULES,
     keywords: Sequence[str] = license_rules.KEYWORDS,
 ) -> DataFrame:
-    """Add ``license_sentences``, the known sentences' identifiers in text order, and the sorted ``licenses``.
+    """Add ``license_sentences``, the legal sentences' identifiers in text order, and the sorted ``licenses``.
 
-    Unknown sentences between known ones are skipped. Where rules compete for a sentence, the earlier
-    rule gets it. A null or empty text, like one without a notice, gives two empty lists.
+    A sentence gives an identifier for each thing that it says, and a rule needs its sentences to be true
+    neighbours. Where rules compete for a sentence, the earlier rule gets it. ``Unknown`` stands for a
+    grant that fits no rule, and is added to a licence that has an ``unknown`` sentence beside it or a
+    ``restriction`` anywhere in its text. A null or empty text gives two empty lists.
     """
     unknown = {name.rstrip("?") for _, rule in rules for name in rule.split()} - set(sentences)
     if unknown:
@@ -41,24 +47,44 @@ def scan_licenses(
     def is_legal(text: Column) -> Column:
         return reduce(or_, (text.contains(keyword) for keyword in keywords))
 
-    def identifier(sentence: Column) -> Column:
-        return F.coalesce(*(F.when(sentence.rlike(pattern), name) for name, pattern in sentences.items()))
+    def identifier(statement: Column) -> Column:
+        return F.coalesce(*(F.when(statement.rlike(f"^(?:{pattern})"), name) for name, pattern in sentences.items()))
 
-    legal = F.filter(F.split(F.lower(text_or_empty()), SENTENCE_BREAK), is_legal)
-    identifiers = F.array_compact(F.transform(F.transform(legal, _normalised), identifier))
-    return docs.withColumn("license_sentences", identifiers).withColumn(
-        "licenses", _apply_rules(F.col("license_sentences"), rules)
-    )
+    def identifiers(sentence: Column) -> Column:
+        any_known = "|".join(f"(?:{pattern})" for pattern in sentences.values())
+        known = F.array_join(F.transform(F.regexp_extract_all(sentence, F.lit(any_known), 0), identifier), "><")
+        other = F.when(sentence.rlike(license_rules.LEGAL_WORDS), UNKNOWN).otherwise(PROSE)
+        return let(known, lambda names: F.when(names != "", names).otherwise(other))
+
+    def describe(sentence: Column) -> Column:
+        return F.when(is_legal(sentence), let(_normalised(sentence), identifiers)).when(sentence.rlike(TWO_WORDS), PROSE)
+
+    def sequence_of(text: Column) -> Column:
+        tags_apart = F.regexp_replace(text, TAG_LINE, "\n\nspdx-license-identifier: $1\n\n")
+        cut = F.split(F.when(text.contains("licen"), tags_apart).otherwise(text), SENTENCE_BREAK)
+        return F.when(is_legal(text), F.format_string("<%s>", F.array_join(F.transform(cut, describe), "><")))
+
+    def findings(sequence: Column) -> Column:
+        listed = F.array_remove(F.regexp_extract_all(sequence, F.lit(r"<(\w+)>")), PROSE)
+        return F.struct(listed.alias("license_sentences"), _apply_rules(sequence, rules).alias("licenses"))
+
+    sequence, found = F.coalesce(let(F.lower(text_or_empty()), sequence_of), F.lit("")), unused_name(docs, "found")
+    columns = {name: F.col(found)[name] for name in ("license_sentences", "licenses")}
+    return docs.withColumn(found, let(sequence, findings)).withColumns(columns).drop(found)
 
 
 def _normalised(sentence: Column) -> Column:
     sentence = F.regexp_replace(F.regexp_replace(sentence, "©", " copyright "), "licenc", "licens")
-    return F.trim(F.regexp_replace(F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " "), r"[^\p{L}\p{N}.]+", " "))
+    sentence = F.regexp_replace(sentence, r"(?<!\d)\.|\.(?!\d)", " ")
+    return reduce(_spell_out, license_rules.LISTS, F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}.]+", " ")))
+
+
+def _spell_out(sentence: Column, listing: tuple[str, str, str]) -> Column:
+    return let(sentence, lambda own: F.when(own.rlike(listing[0]), F.regexp_replace(own, *listing[1:])).otherwise(own))
 
 
-def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """Write the identifiers as ``<a><b>``, and let each rule in turn replace what it matches by ``[licence]``."""
-    sequence = F.array_join(F.transform(identifiers, lambda name: F.concat(F.lit("<"), name, F.lit(">"))), "")
+def _apply_rules(sequence: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """In identifiers written as ``<a><b>``, let each rule in turn replace what it matches by ``[licence]``."""
     patterns = F.lit([re.sub(r"(\w+)(\??) ?", r"(?:<\1>)\2", rule) for _, rule in rules]).alias("pattern")
     replacements = F.lit([f"[{name}]" for name, _ in rules]).alias("replacement")
     rewritten = F.aggregate(
@@ -66,5 +92,6 @@ def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Colum
         sequence,
         lambda text, rule: F.regexp_replace(text, rule["pattern"], rule["replacement"]),
     )
-    found = F.array_sort(F.array_distinct(F.regexp_extract_all(rewritten, F.lit(r"\[([^\]]+)\]"))))
-    return F.when(F.size(identifiers) > 0, found).otherwise(identifiers)
+    doubt = rf"(?<=\])<{UNKNOWN}>|<{UNKNOWN}>(?=\[)|^(?=.*\[)(?=.*<restriction>)"
+    found = F.regexp_extract_all(F.regexp_replace(rewritten, doubt, "[Unknown]"), F.lit(r"\[([^\]]+)\]"))
+    return F.when(sequence.rlike(rf"<(?!{PROSE}>)\w"), F.array_sort(F.array_distinct(found))).otherwise(F.array())

@@ -1,6 +1,9 @@
+import random
+import re
+
 import pytest
 
-from factorloom.llm import queries
+from factorloom.llm import license_rules, queries
 from factorloom.llm.licenses import scan_licenses
 from tests.llm.corpora import documents, rows_of, stored
 
@@ -14,7 +17,27 @@ BSD = [
     " * 3. Neither the name of Example Corp. nor the names of its contributors may be used to endorse or"
     " promote products derived from this software without specific prior written permission.",
 ]
+MIT = [
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+    "The above copyright notice and this permission notice shall be included in all copies.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
+]
+ADVERTISING = (
+    " * 3. All advertising materials mentioning features or use of this software must display the following"
+    " acknowledgement: This product includes software developed by Example."
+)
+RESTRICTION = "This license does not permit commercial use or redistribution."
 NOTICES = {
+    "SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0", "MIT"],
+    "# SPDX-License-Identifier: (GPL-2.0-or-later OR LicenseRef-Own)\nimport this and that": ["GPL-2.0", "Unknown"],
+    "Licensed under the Apache License, Version 2.0 or the MIT license.": ["Apache-2.0", "MIT"],
+    "Licensed under CC BY-NC 4.0\nReleased under the MIT License": ["CC-BY-NC", "MIT"],
+    " ".join([MIT[0], RESTRICTION, *MIT[1:]]): ["Unknown"],
+    " ".join([*MIT[:2], RESTRICTION, MIT[2]]): ["MIT", "Unknown"],
+    " ".join([*MIT, "Ask us for permission first."]): ["MIT", "Unknown"],
+    " ".join(["All rights reserved.", *["Some prose follows."] * 500, *MIT]): ["All-Rights-Reserved", "MIT"],
+    "\n".join([*BSD[:4], ADVERTISING, BSD[4]]): ["BSD-4-Clause"],
+    "Name: example\nLicense: MIT\nVersion: 1": ["MIT"],
     "\n".join(BSD): ["BSD-3-Clause"],
     "\n".join(BSD[:4]): ["BSD-2-Clause"],
     "\n".join([BSD[1], BSD[3], BSD[2]]): ["Unknown"],
@@ -39,7 +62,48 @@ NOTICES = {
 def test_notices_are_recognised_by_their_sentences_in_order(spark):
     result = rows_of(scan_licenses(documents(spark, list(NOTICES))))
     assert [row["licenses"] for row in result] == list(NOTICES.values())
-    assert result[1]["license_sentences"] == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
+    two_clauses = result[list(NOTICES).index("\n".join(BSD[:4]))]
+    assert two_clauses["license_sentences"] == ["copyright", "rights_reserved", "bsd_grant", "bsd_source", "bsd_binary"]
+
+
+def plain_matcher(sentences):
+    """The licences of a list of sentences, found by walking over it once per rule."""
+    names = []
+    for sentence in (" ".join(re.findall(r"\d+\.\d+|[a-z0-9]+", raw.lower())) for raw in sentences):
+        matches = [(re.search(pattern, sentence), name) for name, pattern in license_rules.SENTENCES.items()]
+        covered_to = 0
+        for match, name in sorted((pair for pair in matches if pair[0]), key=lambda pair: pair[0].start()):
+            if match.start() >= covered_to:
+                names.append(name)
+                covered_to = match.end()
+        if not covered_to:
+            names.append("unknown" if re.search(license_rules.LEGAL_WORDS, sentence) else "prose")
+    for licence, rule in license_rules.RULES:
+        for start in range(len(names)):
+            end = start
+            for wanted in rule.split():
+                if names[end : end + 1] == [wanted.rstrip("?")]:
+                    end += 1
+                elif not wanted.endswith("?"):
+                    break
+            else:
+                names[start:end] = [licence]
+    found = {name for name in names if not name.islower()}
+    beside = any("unknown" in pair and found & set(pair) for pair in zip(names, names[1:]))
+    return sorted(found | {"Unknown"} if beside or (found and "restriction" in names) else found)
+
+
+def test_shuffled_and_altered_notices_match_a_plain_matcher(spark):
+    rng, lines = random.Random(6), ["Released under the MIT License.", "Licensed under CC BY-NC 4.0."]
+    strays = [*lines, RESTRICTION, ADVERTISING, "Nice weather today.", "Ask us for permission first.", *MIT]
+    bsd = ["All rights reserved.", *BSD[1:4], BSD[4].replace("Corp.", "Corp")]
+    notices = [list(rng.choice([MIT, bsd, lines, MIT + bsd])) for _ in range(300)]
+    for notice in notices:
+        for _ in range(rng.randrange(3)):
+            moved = notice.pop(rng.randrange(len(notice))) if rng.random() < 0.4 else rng.choice(strays)
+            notice.insert(rng.randrange(len(notice) + 1), moved)
+    result = rows_of(scan_licenses(documents(spark, ["\n\n".join(notice) for notice in notices])))
+    assert [row["licenses"] for row in result] == list(map(plain_matcher, notices))
 
 
 def test_a_rule_must_name_known_sentences(spark):
