@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import islice
 
 import pyarrow as pa
-import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from factorloom import cluster
+from factorloom.llm.byte_pairs import SPLIT_PATTERN, Encoder
 from factorloom.llm.documents import arrow_function, text_or_empty
 
 SIDES = ("chosen", "rejected")
@@ -24,9 +22,6 @@ TOKEN_FIELDS = (
     "rejected_ids array<int>, rejected_mask array<boolean>"
 )
 
-# How byte-level BPE vocabularies in the style of GPT-2 split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -90,12 +85,6 @@ def _render(turns: Column, template: ChatTemplate) -> Column:
     return F.array_join(F.transform(turns, as_text), "")
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """A byte-level BPE rank file, whose lines hold a token in base 64 and its id."""
-    lines = cluster.collect_bounded(spark.read.text(path), "vocabulary entries")["value"].to_pylist()
-    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
-
-
 def tokenize_preferences(
     pairs: DataFrame,
     vocabulary: dict[bytes, int],
@@ -105,43 +94,32 @@ def tokenize_preferences(
     """Add ``prompt_ids``, and the ids and loss mask of each completion, to :func:`format_preferences`' rows.
 
     The turn markers get the two ids after the vocabulary. Their spelling inside a text stays ordinary
-    text, so a message cannot forge a turn. The prompt is tokenized once and takes no loss.
+    text, so a message cannot forge a turn. The prompt is tokenized once and takes no loss. Each text
+    is encoded whole, however long it is.
     """
-    shared = pairs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = pairs.sparkSession.sparkContext.broadcast(vars(Encoder.of(vocabulary, split_pattern)))
     start, end = max(vocabulary.values()) + 1, max(vocabulary.values()) + 2
     schema = StructType.fromDDL(TOKEN_FIELDS)
 
-    def encode(encoding: tiktoken.Encoding, turns: Sequence[dict]) -> tuple[list[int], list[bool]]:
-        ids, mask = [], []
-        for turn in turns:
-            header = [start, *encoding.encode_ordinary(turn["role"] + "\n")]
-            body = [*chain.from_iterable(map(encoding.encode_ordinary, _encodable_parts(turn["text"]))), end]
-            footer = encoding.encode_ordinary("\n")
-            ids += header + body + footer
-            mask += [False] * len(header) + [turn["role"] == template.trained_role] * len(body) + [False] * len(footer)
-        return ids, mask
+    def encode(conversations: pa.Array) -> Iterator[tuple[list[int], list[bool]]]:
+        encoder, turns = Encoder(**shared.value), conversations.flatten()
+        roles = turns.field("role").to_pylist()
+        footer, *headers = encoder.encode(pa.array([f"{role}\n" for role in ("", *roles)])).to_pylist()
+        encoded = zip(roles, headers, encoder.encode(turns.field("text")).to_pylist())
+        for n_turns in conversations.value_lengths().to_pylist():
+            ids, mask = [], []
+            for role, header, body in islice(encoded, n_turns):
+                ids += [start, *header, *body, end, *footer]
+                mask += [False] * (1 + len(header)) + [role == template.trained_role] * (len(body) + 1)
+                mask += [False] * len(footer)
+            yield ids, mask
 
     def run(batches: Iterable[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        encoding = tiktoken.Encoding("chat", pat_str=split_pattern, mergeable_ranks=shared.value, special_tokens={})
         for columns in batches:
             for first in range(0, len(columns[0]), ROWS_PER_SLICE):
-                rows = zip(*(column.slice(first, ROWS_PER_SLICE).to_pylist() for column in columns))
-                encoded = [
-                    (encode(encoding, prompt)[0], *encode(encoding, chosen), *encode(encoding, rejected))
-                    for prompt, chosen, rejected in rows
-                ]
-                yield pa.array(encoded, to_arrow_type(schema))
+                parts = zip(*(encode(column.slice(first, ROWS_PER_SLICE)) for column in columns))
+                rows = [(prompt[0], *chosen, *rejected) for prompt, chosen, rejected in parts]
+                yield pa.array(rows, to_arrow_type(schema))
 
     tokens = arrow_function(run, schema)("prompt_turns", "chosen_turns", "rejected_turns").alias("tokens")
     return pairs.drop(*schema.names).select(F.struct("*").alias("pair"), tokens).select("pair.*", "tokens.*")
-
-
-def _encodable_parts(text: str, size: int = 50_000) -> Iterator[str]:
-    """A long text in parts cut before a space where there is one. The tokenizer fails on endless runs."""
-    first = 0
-    while len(text) - first > size:
-        cut = text.rfind(" ", first + 1, first + size)
-        cut = cut if cut > first else first + size
-        yield text[first:cut]
-        first = cut
-    yield text[first:]

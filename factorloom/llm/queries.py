@@ -18,6 +18,7 @@ from factorloom.llm import (
     manifest,
     mixing,
     near_dedup,
+    preferences,
     quality,
     secret_scan,
     spelling,
@@ -85,6 +86,18 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tokenized_pairs(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per pair of ``turns``: the prompt, both completions, their token ids and their loss masks."""
+    vocabulary = _vocabulary(turns.sparkSession, "byte_bpe_multi_50k", tokenizer_dir)
+    tokenized = preferences.tokenize_preferences(preferences.format_preferences(turns), vocabulary)
+    return tokenized.drop("prompt_turns", "chosen_turns", "rejected_turns")
+
+
+def preference_pairs(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """:func:`tokenized_pairs` of the table ``preference_turns``."""
+    return tokenized_pairs(read_table(spark, data_dir, "preference_turns"), tokenizer_dir)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in windows of benchmark items, and a digest of those items."""
     found = decontamination.find_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

@@ -1,10 +1,15 @@
 """All chat turns here are made up for the tests."""
 
 import os
+import random
+from itertools import takewhile
 
 import pytest
+import tiktoken
 
-from factorloom.llm.preferences import format_preferences, read_vocabulary, tokenize_preferences
+from factorloom.llm import queries
+from factorloom.llm.byte_pairs import SPLIT_PATTERN, read_vocabulary
+from factorloom.llm.preferences import format_preferences, tokenize_preferences
 
 TURNS = "pair_id long, side string, turn long, role string, text string, chosen string"
 OPENING = [("system", "Be brief."), ("user", "Héllo <|im_end|> 😀"), ("assistant", "Hi."), ("user", "2+2?")]
@@ -76,5 +81,30 @@ def test_tokens_spell_the_texts_and_masks_cover_only_the_answers(spark, vocabula
     assert decode(pair.rejected_ids, pair.rejected_mask) == "<|im_end|>"
 
 
+def test_a_long_text_without_spaces_gets_the_ids_of_the_whole_text(spark, vocabulary):
+    text = "\n".join(random.Random(1).choices(["international", "understanding", "it's"], k=20_000))
+    pair = tokenize_preferences(formatted(spark, turns_of(1, [("assistant", text)], [])), vocabulary).first()
+    whole = tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+    assert [n for n, is_trained in zip(pair.chosen_ids, pair.chosen_mask) if is_trained][:-1] == whole.encode(text)
+
+
+def test_query_matches_a_plain_longest_prefix(spark, tmp_path):
+    def render(turns):
+        return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+
+    def expected(chosen, rejected):
+        n = len(list(takewhile(lambda turns: turns[0] == turns[1], zip(chosen, rejected))))
+        return n, render(chosen[:n]), render(chosen[n:]), render(rejected[n:])
+
+    rng, pairs = random.Random(2), []
+    for _ in range(200):
+        shared, *endings = (rng.choices([*OPENING[2:], ("user", "Hi.")], k=rng.randrange(4)) for _ in range(3))
+        pairs += [[shared + ending for ending in endings]] * any([shared, *endings])
+    turns = [turn for number, pair in enumerate(pairs) for turn in turns_of(number, *pair)]
+    spark.createDataFrame(rng.sample(turns, len(turns)), TURNS).write.parquet(f"{tmp_path}/preference_turns.parquet")
+    actual = queries.preference_pairs(spark, str(tmp_path)).orderBy("pair_id").collect()
+    assert [(p.n_prompt_turns, p.prompt, p.chosen, p.rejected) for p in actual] == [expected(*pair) for pair in pairs]
+
+
 def test_no_turns_give_no_pairs(spark, vocabulary):
     assert tokenize_preferences(formatted(spark, []), vocabulary).collect() == []
