@@ -12,11 +12,13 @@ Streaming every document past every shard would be quadratic, so content decides
 4. The intervals return to the documents, which are cut.
 
 Hashes only say where to look; matches are decided on the words themselves. Documents stay in
-compressed blocks of bounded size throughout, so no id, source or group of copies can load a task.
+compressed blocks of bounded size throughout, and copies of a passage are reduced to the earliest before
+they meet. Only repeats that all bear one id, as in a huge text that repeats itself, stay in one shard.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -47,6 +49,7 @@ HOME_WORDS = 512
 PIECE_WINDOWS = 50
 PIECES_PER_STEP = 4096
 INTERVAL_FIELDS = "block bigint, start int, end int"
+PIECE_FIELDS = f"home bigint, popular boolean, doc_id bigint, {INTERVAL_FIELDS}, words string"
 
 
 @dataclass(frozen=True)
@@ -54,13 +57,18 @@ class Sharding:
     """How the work is divided. No setting changes the result.
 
     An anchor found more than ``popular`` times gets a home of its own. Beyond ``crowded`` times, each
-    of its distinct windows does.
+    of its distinct windows does. No task hears of one anchor or window from more than about ``fan_in`` blocks.
     """
 
     block_bytes: int = SLICE_BYTES
     shard_words: int = 500_000
     popular: int = 256
     crowded: int = 10_000
+    fan_in: int = 50_000
+
+    def __post_init__(self) -> None:
+        if self.fan_in < 2:
+            raise ValueError("A task must be allowed to combine at least two blocks.")
 
 
 def remove_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Sharding()) -> DataFrame:
@@ -78,12 +86,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Shard
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     packed = map_batches(texts, partial(_pack, sharding.block_bytes), "documents binary")
     blocks = cluster.checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
-    pieces = map_batches(
-        blocks.join(_routes(blocks, window, sharding).hint("merge"), "block", "left"),
-        partial(_pieces, window),
-        f"home bigint, popular boolean, doc_id bigint, {INTERVAL_FIELDS}, words string",
-    )
-    by_home = pieces.repartition("home").sortWithinPartitions("home")
+    n_blocks = blocks.count()
+    routed = blocks.join(_routes(blocks, n_blocks, window, sharding).hint("merge"), "block", "left")
+    pieces = map_batches(routed, partial(_pieces, window), PIECE_FIELDS)
+    by_home = _thinned(pieces, n_blocks, sharding.fan_in).repartition("home").sortWithinPartitions("home")
     intervals = map_batches(by_home, partial(_search_shards, window, sharding.shard_words), INTERVAL_FIELDS)
     cuts = intervals.groupBy("block").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     return map_batches(
@@ -93,11 +99,18 @@ def remove_repeats(docs: DataFrame, window: int = 13, sharding: Sharding = Shard
     )
 
 
-def _routes(blocks: DataFrame, window: int, sharding: Sharding) -> DataFrame:
-    """Per block, the homes of its repeated anchors."""
+def _routes(blocks: DataFrame, n_blocks: int, window: int, sharding: Sharding) -> DataFrame:
+    """Per block, the homes of its repeated anchors.
+
+    An anchor has a row per block. While those are few, a window saves the second shuffle of a splittable join.
+    """
     anchors = map_batches(blocks, partial(_count_anchors, window), "anchor bigint, block bigint, home int, n int")
-    everywhere = Window.partitionBy("anchor")
-    counted = anchors.withColumns({"total": F.sum("n").over(everywhere), "home": F.min("home").over(everywhere)})
+    totals = {"total": F.sum("n"), "home": F.min("home")}
+    if n_blocks <= sharding.fan_in:
+        counted = anchors.withColumns({name: own.over(Window.partitionBy("anchor")) for name, own in totals.items()})
+    else:
+        summed = anchors.groupBy("anchor").agg(*(own.alias(name) for name, own in totals.items()))
+        counted = anchors.select("anchor", "block").join(cluster.splittable(summed.where("total > 1")), "anchor")
     popular, crowded = F.col("total") > sharding.popular, F.col("total") > sharding.crowded
     route = F.struct(
         "anchor",
@@ -108,6 +121,26 @@ def _routes(blocks: DataFrame, window: int, sharding: Sharding) -> DataFrame:
     return counted.where(F.col("total") > 1).groupBy("block").agg(F.collect_list(route).alias("routes"))
 
 
+def _thinned(pieces: DataFrame, n_blocks: int, fan_in: int) -> DataFrame:
+    """Reduce equal popular pieces to their earliest, in ever fewer groups of blocks, until one home can take them."""
+    for level in reversed(range(1, math.ceil(math.log(max(n_blocks, 1), fan_in)))):
+        group = F.when(F.col("popular"), F.pmod(F.xxhash64("block"), F.lit(fan_in**level)))
+        gathered = pieces.repartition("home", group).sortWithinPartitions("words", "doc_id")
+        pieces = map_batches(gathered, _mark_copies, PIECE_FIELDS)
+    return pieces
+
+
+def _mark_copies(batches: Batches) -> Batches:
+    """Of pieces that come ordered by words and id, send on the later copies as known, without their words."""
+    last_original = []
+    for batch in batches:
+        originals, copies = _split_off_copies(pa.concat_tables([*last_original, pa.table(batch).drop_null()]))
+        known = copies.select(["block", "start", "end"]).append_column("home", pc.add(copies["block"], copies["start"]))
+        passed_on = [originals[sum(map(len, last_original)) :], known, pa.table(batch.filter(batch["words"].is_null()))]
+        yield from pa.concat_tables(passed_on, promote_options="default").to_batches()
+        last_original = [originals[-1:]]
+
+
 def _pack(block_bytes: int, batches: Batches) -> Batches:
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for rows in text_slices(batches, block_bytes):

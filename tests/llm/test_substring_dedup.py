@@ -52,7 +52,12 @@ def test_matching_statistics_are_the_longest_matches_with_smaller_owners(sequenc
 
 @pytest.mark.parametrize(
     "window, sharding",
-    [(13, Sharding()), (13, Sharding(block_bytes=3000, shard_words=900, popular=3, crowded=12)), (2, Sharding())],
+    [
+        (13, Sharding()),
+        (13, Sharding(block_bytes=3000, shard_words=900, popular=3, crowded=12)),
+        (13, Sharding(block_bytes=3000, shard_words=900, popular=3, crowded=12, fan_in=3)),
+        (2, Sharding()),
+    ],
 )
 def test_matches_brute_force_on_every_route(spark, window, sharding):
     rng = random.Random(1)
