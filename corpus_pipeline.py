@@ -16,7 +16,7 @@ from factorloom.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted toxic. Null and empty texts stay."""
+    """Drop the documents predicted toxic, by their whole texts. Null and empty texts stay; repeated rows fare alike."""
     model = toxicity.fit_toxicity(docs, toxicity_training_labels(spark, sf_dir))
     return toxicity.score_toxicity(_boxed(docs), model).where(F.col("predicted") == 0).select("row.*")
 
@@ -27,13 +27,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Null and empty texts stay."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Texts of any length are read whole. Null and empty texts stay, and repeated rows fare alike.
+    """
     found = decontamination.find_contamination(_boxed(docs), read_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a placeholder for each secret. A changed text gets a new ``n_chars``."""
+    """Keep all documents, with a placeholder for each secret. A changed text gets a new ``n_chars``.
+
+    Texts of any length are read whole. Null and empty texts are unchanged, and repeated rows stay.
+    """
     redacted = secret_scan.redact_secrets(secret_scan.find_secrets(_boxed(docs)))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
