@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPLITS = ("train", "valid", "test")
+# Where rows are dated on other days than month ends, this column keeps the stored date beside ``eom``.
+DAY = "_day"
+
+
+def prune_days(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """Restate a range of month ends as one of the stored date, if ``rows`` carry it.
+
+    This drops no row of those months. It lets a scan skip files, which a filter on a computed month cannot.
+    """
+    if DAY in rows.columns and first:
+        rows = rows.where(F.col(DAY) >= first.replace(day=1))
+    if DAY in rows.columns and last:
+        rows = rows.where(F.col(DAY) <= last)
+    return rows
 
 
 @dataclass(frozen=True)
@@ -33,19 +47,23 @@ class SplitDates:
 
     def covers(self, through: str = "test") -> Column:
         """A date range that scans can prune by: everything from training through the named split."""
-        last = {"train": self.train_end, "valid": self.valid_end, "test": self.end}[through]
         condition = F.col("eom").isNotNull()
         if self.start:
             condition &= F.col("eom") >= self.start
-        if last:
+        if last := self._last_day(through):
             condition &= F.col("eom") <= last
         return condition
 
-    def spans(self, *splits: str) -> Column:
-        """As :meth:`covers`, but only from the earliest of the named splits to the latest."""
+    def pick(self, rows: DataFrame, *splits: str) -> DataFrame:
+        """The rows from the earliest of the named splits to the latest, such that a scan reads only those dates."""
         first, last = min(splits, key=SPLITS.index), max(splits, key=SPLITS.index)
-        day_before = {"valid": self.train_end, "test": self.valid_end}.get(first)
-        return self.covers(last) & (F.col("eom") > day_before) if day_before else self.covers(last)
+        rows = prune_days(rows, self.start, self._last_day(last)).where(self.covers(last))
+        if day_before := {"valid": self.train_end, "test": self.valid_end}.get(first):
+            rows = prune_days(rows, day_before + timedelta(1), None).where(F.col("eom") > day_before)
+        return rows
+
+    def _last_day(self, split: str) -> date | None:
+        return {"train": self.train_end, "valid": self.valid_end, "test": self.end}[split]
 
 
 OPEN_SPLITS = SplitDates()

@@ -11,13 +11,13 @@ from factorloom.cluster import lookup_table, spread
 from factorloom.functions import statistics
 from factorloom.functions.names import name_at, pack, quoted
 from factorloom.functions.numeric import finite, is_finite
-from factorloom.functions.splits import SPLITS, SplitDates, in_split
+from factorloom.functions.splits import DAY, SPLITS, SplitDates, in_split
 from factorloom.sources.panel import Panel
 
 
 def profile(panel: Panel, dates: SplitDates) -> DataFrame:
     """Rows, stocks, months and date range of each split and of ``all`` of them."""
-    rows = panel.rows.where(dates.covers()).select(dates.label(), "id", "eom", "y")
+    rows = panel.through(dates).rows.select(dates.label(), "id", "eom", "y")
     months = rows.groupBy("split", "eom").agg(F.count("*").alias("n"), F.count_if(is_finite("y")).alias("labelled"))
     splits_of_stock = F.array_compact(F.array(*(F.when(F.bool_or(in_split(name)), name) for name in SPLITS)))
     stocks = rows.groupBy("id").agg(splits_of_stock.alias("splits")).select("splits")
@@ -58,7 +58,7 @@ def key_audit(panel: Panel) -> DataFrame:
     """
     repeated = panel.rows.groupBy("id", "eom").count().where(F.col("count") > 1).drop("count")
     suspects = panel.rows.join(lookup_table(repeated), ["id", "eom"], "left_semi")
-    labels = [quoted(name) for name in suspects.drop("y", *panel.features).columns]
+    labels = [quoted(name) for name in suspects.drop("y", DAY, *panel.features).columns]
     values = F.transform(pack(panel.features), finite).alias("x")
     versions = suspects.select(*labels, finite("y").alias("y"), values).groupBy(*labels, "y", "x").count()
     return versions.groupBy("id", "eom").agg(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.cluster import collect_bounded, local_table
+from factorloom.functions.splits import DAY, prune_days
 
 # A thousand years. Together with the window length this bounds every table built here.
 MAX_MONTHS = 12_000
@@ -40,14 +41,17 @@ class Schedule:
         """Whether a row's ``window_no`` is one of this schedule's."""
         return F.col("window_no").isin(self.numbers)
 
-    def spans(self, *roles: str) -> Column:
-        """The date range of the months used in ``roles``, or in either, by which a scan can skip files."""
+    def within(self, rows: DataFrame, *roles: str) -> DataFrame:
+        """The rows in the date range of the months used in ``roles``, or in either, by which a scan can skip files."""
         months = [month for _, _, month in self._memberships(roles)]
-        return F.col("eom").between(min(months), max(months)) if months else F.lit(False)
+        if not months:
+            return rows.drop(DAY).limit(0)
+        first, last = min(months), max(months)
+        return prune_days(rows, first, last).where(F.col("eom").between(first, last)).drop(DAY)
 
     def pick(self, assigned: DataFrame, role: str) -> DataFrame:
         """This schedule's share of rows that a longer schedule has assigned to ``role``."""
-        return assigned.where(self.contains() & self.spans(role))
+        return self.within(assigned, role).where(self.contains())
 
     def only(self, numbers: Iterable[int]) -> Schedule:
         wanted = set(numbers)
@@ -76,7 +80,7 @@ class Schedule:
         ``roles`` narrows this to ``"train"`` or ``"test"``. The rows are not shuffled.
         """
         membership = local_table(rows.sparkSession, self._memberships(roles), "window_no int, role string, eom date")
-        used = rows.where(self.spans(*roles))
+        used = self.within(rows, *roles)
         return used.join(F.broadcast(membership), "eom").select("window_no", "role", used["*"])
 
     def training_parts(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +95,7 @@ class Schedule:
         months = [(month, numbers[windows]) for month, windows in users.items()]
         owners = [(part, window_no) for windows, part in numbers.items() for window_no in windows]
         calendar = local_table(rows.sparkSession, months, "eom date, part int")
-        parted = rows.where(self.spans("train")).join(F.broadcast(calendar), "eom")
+        parted = self.within(rows, "train").join(F.broadcast(calendar), "eom")
         return parted, local_table(rows.sparkSession, owners, "part int, window_no int")
 
     def describe(self, rows: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class ExpandingStudy(Workspace):
 
     def __init__(self, panel: Panel, settings: ExpandingSettings = ExpandingSettings(), refits: slice = slice(None)):
         dates = settings.dates
-        self.panel, self.settings = with_log_size(panel.labelled().where(dates.covers())), settings
+        self.panel, self.settings = with_log_size(panel.labelled().through(dates)), settings
         months = windows.observed_months(self.panel.rows)
         train = tuple(month for month in months if month <= dates.train_end)
         valid = tuple(month for month in months if dates.train_end < month <= dates.valid_end)
@@ -57,7 +57,7 @@ class ExpandingStudy(Workspace):
         self.tuning = Schedule((Fold(TUNING_WINDOW, train, valid),))
         self.refits = Schedule(settings.refits(months).folds[refits])
         self._schedule = Schedule(self.tuning.folds + self.refits.folds)
-        super().__init__(self.panel.vectors())
+        super().__init__(self.panel.dated_vectors())
 
     @cached_property
     def alpha_scores(self) -> DataFrame:

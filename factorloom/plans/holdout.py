@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import Workspace, cached, checkpoint, collect_bounded
 from factorloom.functions.names import name_at
-from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates, in_split
+from factorloom.functions.splits import DAY, SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.operators import boosting, evaluation, feature_ic, linear, selection, tuning
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.moments import merge_moments, regression_moments
@@ -31,17 +31,17 @@ class Holdout(Workspace):
     """
 
     def __init__(self, panel: Panel, recipe: Recipe, dates: SplitDates = STUDY_SPLITS, carry: Sequence[str] = ()):
-        super().__init__(panel.split_by(dates).vectors("split", *carry))
+        super().__init__(panel.split_by(dates).dated_vectors("split", *carry))
         self.panel, self.features, self.recipe, self.dates = panel, panel.features, recipe, dates
 
     @cached_property
     def preprocessor(self) -> Preprocessor:
-        return Preprocessor.fit(self.rows.where(self.dates.covers("train")), self.features, self.recipe)
+        return Preprocessor.fit(self.dates.pick(self.rows, "train"), self.features, self.recipe)
 
     def prepared(self, *splits: str) -> DataFrame:
         """``split``, ``id``, ``eom``, ``y`` and the preprocessed ``x`` of the named splits, or of all."""
         splits = splits or SPLITS
-        rows = self.rows.where(self.dates.spans(*splits) & in_split(*splits))
+        rows = self.dates.pick(self.rows, *splits).where(in_split(*splits)).drop(DAY)
         return self.preprocessor.transform(rows.select("split", *rows.drop("split").columns))
 
     def labelled(self, *splits: str) -> DataFrame:
@@ -92,8 +92,9 @@ def lasso_path(data: Holdout, penalties: Sequence[float] = LASSO_PENALTIES) -> D
     return linear.terms(linear.fit_lasso(split_moments(data.labelled("train")), [], penalties), data.features)
 
 
-def fit_trees(data: Holdout, settings: Boosting = STANDARD_TREES) -> DataFrame:
-    models = boosting.fit(data.labelled("train"), [], settings)
+def fit_trees(data: Holdout, settings: Boosting = STANDARD_TREES, trees_dir: str | None = None) -> DataFrame:
+    fit = boosting.Fit(data.labelled("train"), [], settings, with_node_statistics=True)
+    (models,) = boosting.fit_all([fit], trees_dir)
     if models.isEmpty():
         raise ValueError("The train split has no rows with a target.")
     return models

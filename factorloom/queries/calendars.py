@@ -65,5 +65,5 @@ def sample_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _selection_rows(panel: Panel) -> DataFrame:
-    rows = panel.labelled().rows.where(STUDY_SPLITS.covers("valid")).select("id", "eom", "y")
+    rows = panel.labelled().through(STUDY_SPLITS, "valid").rows.select("id", "eom", "y")
     return StabilitySettings().schedule(rows).assign(rows, "train").drop("role")

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from factorloom.functions.names import pack, quoted, unpack
 from factorloom.functions.numeric import finite, finite_sql, is_finite
-from factorloom.functions.splits import SplitDates
+from factorloom.functions.splits import DAY, SplitDates
 from factorloom.sources.tables import read_table
 
 DATE_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -33,7 +33,7 @@ class Roles:
 
     def restore(self, frame: DataFrame) -> DataFrame:
         """Give the operators' ``id``, ``eom`` and ``y`` their input names back."""
-        names = {"id": self.id, "eom": self.date, "y": self.target}
+        names, frame = {"id": self.id, "eom": self.date, "y": self.target}, frame.drop(DAY)
         return frame.toDF(*[names.get(name, name) for name in frame.columns])
 
     def adopt(self, frame: DataFrame) -> DataFrame:
@@ -65,12 +65,10 @@ class Panel:
     roles: Roles = Roles()
 
     @classmethod
-    def of(
-        cls, frame: DataFrame, roles: Roles = Roles(), exclude: Sequence[str] = (), has_month_ends: bool = False
-    ) -> Panel:
+    def of(cls, frame: DataFrame, roles: Roles = Roles(), exclude: Sequence[str] = ()) -> Panel:
         """Validate ``frame`` and take its other numeric columns, in order, as the features.
 
-        Rows may be dated on any day of their month. ``has_month_ends`` saves the look at the dates.
+        Rows may be dated on any day of their month.
         """
         rows = roles.adopt(frame)
         features = tuple(
@@ -80,11 +78,15 @@ class Panel:
         )
         if not features:
             raise SchemaError("The panel has no numeric predictor besides its id, date and target.")
-        return cls(rows if has_month_ends else with_month_ends(rows), features, roles)
+        return cls(with_month_ends(rows), features, roles)
 
     def where(self, condition: Column) -> Panel:
         return replace(self, rows=self.rows.where(condition))
 
+    def through(self, dates: SplitDates, split: str = "test") -> Panel:
+        """The rows from the start of training to the end of ``split``."""
+        return replace(self, rows=dates.pick(self.rows, "train", split))
+
     def labelled(self) -> Panel:
         """The rows whose target is finite."""
         return self.where(is_finite("y"))
@@ -99,7 +101,7 @@ class Panel:
 
     def split_by(self, dates: SplitDates) -> Panel:
         """The rows within ``dates``, with the column ``split``."""
-        return replace(self, rows=self.rows.where(dates.covers()).withColumn("split", dates.label()))
+        return replace(self, rows=self.through(dates).rows.withColumn("split", dates.label()))
 
     def with_features(self, features: Sequence[str]) -> Panel:
         unknown = [name for name in features if name not in self.features]
@@ -125,6 +127,10 @@ class Panel:
         """``id``, ``eom``, ``y`` (null if missing), ``extra`` and the raw features as ``x``."""
         return self.rows.select("id", "eom", finite("y").alias("y"), *extra, pack(self.features).alias("x"))
 
+    def dated_vectors(self, *extra: str | Column) -> DataFrame:
+        """:meth:`vectors` for a job that goes on to pick months from them; see :func:`splits.prune_days`."""
+        return self.vectors(*extra, *({DAY} & set(self.rows.columns)))
+
     def fingerprint(self) -> dict:
         """Identifies the features and the rows, in whatever order or files they lie."""
         # A hash skips nulls, so their places are hashed too.
@@ -138,10 +144,12 @@ class Panel:
 
 
 def with_month_ends(rows: DataFrame) -> DataFrame:
-    """Move ``eom`` to the last day of its month. If it is there already it is left alone, so that scans prune by it."""
+    """Move ``eom`` to the last day of its month, keeping the stored date as ``DAY``, unless it is there already."""
     month_end = F.last_day("eom")
-    return rows if rows.where(F.col("eom") != month_end).isEmpty() else rows.withColumn("eom", month_end)
+    if rows.where(F.col("eom") != month_end).isEmpty():
+        return rows
+    return rows.withColumns({DAY: F.col("eom"), "eom": month_end})
 
 
 def read_panel(spark: SparkSession, data_dir: str) -> Panel:
-    return Panel.of(read_table(spark, data_dir, "stock_panel"), has_month_ends=True)
+    return Panel.of(read_table(spark, data_dir, "stock_panel"))

@@ -1,6 +1,7 @@
 """Properties of whole jobs: what their plans contain, how many jobs they take, and what they never look at."""
 
 import re
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.operators import association
+from factorloom.operators.recipes import IMPUTE_ONLY
+from factorloom.plans.holdout import Holdout
 from factorloom.plans.walk_forward import Layout, WalkForward
 from factorloom.queries import calendars, dimensions, ingestion, portfolios, preparation, regressions, signals
 from factorloom.sources import sinks
@@ -54,11 +57,28 @@ def test_scans_read_only_what_is_needed(spark, tiny_dir, capsys):
 def test_a_large_panel_is_preprocessed_straight_from_a_pruned_scan(spark, planted_dir, capsys, monkeypatch):
     monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
     with WalkForward(read_panel(spark, planted_dir)) as data:
-        plan = plan_of(data.evaluation.pick(data.test, "test"), capsys)
+        plan = plan_of(data.rows_of(data.evaluation, "test"), capsys)
     assert not re.search(r"\bExchange|InMemoryTableScan|Python|Arrow", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(eom,2019-01-31\)", plan)
 
 
+def test_month_filters_reach_the_scan_of_a_panel_dated_on_trading_days(spark, tmp_path, capsys, monkeypatch):
+    def pushed(frame) -> str:
+        return re.search("PushedFilters: .*", plan_of(frame, capsys))[0]
+
+    rows = planted_panel(3)
+    trading_days = rows.assign(eom=[row.eom - timedelta(row.id) for row in rows.itertuples()])
+    panel = read_panel(spark, write_tables(tmp_path, stock_panel=trading_days))
+    monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
+    with WalkForward(panel, Layout(recipe=IMPUTE_ONLY)) as windows, Holdout(panel, IMPUTE_ONLY) as splits:
+        frames = {(2019, 2020): windows.rows_of(windows.evaluation, "test"), (2016, 2018): splits.prepared("valid")}
+    for (first, last), frame in frames.items():
+        assert f"GreaterThanOrEqual(eom,{first}-01-01)" in pushed(frame)
+        assert f"LessThanOrEqual(eom,{last}-12-31)" in pushed(frame)
+        assert frame.count() == 3 * 12 * (last - first + 1)
+    assert panel.roles.restore(panel.cleaned()).columns == list(rows)
+
+
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(spark, capsys, monkeypatch):
     rows, side = spark.range(10**9), spark.range(10**7).where("id < 100")
     assert "BroadcastHashJoin" in plan_of(rows.join(cluster.lookup_table(side), "id"), capsys)
