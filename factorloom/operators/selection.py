@@ -6,7 +6,7 @@ uses the importance of the survivors in a small boosted ensemble.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,11 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.cluster import checkpoint
-from factorloom.operators import boosting, linear
+from factorloom.operators import boosting, linear, matrices
 from factorloom.operators.boosting import Boosting
-from factorloom.operators.matrices import solve_each
 from factorloom.operators.moments import Moments
-from factorloom.operators.vector_ranks import rank_vectors
+from factorloom.operators.quantiles import cut_lines
 
 N_BINS = 10
 INFORMATION_TOLERANCE = 1e-12
@@ -36,24 +35,40 @@ class Selector:
     trees: Boosting = Boosting(n_trees=30, learning_rate=0.1, max_depths=(3,), min_child_weights=(20.0,))
 
 
-def pooled_ranks(rows: DataFrame, by: Sequence[str], width: int, largest: int | None = None) -> DataFrame:
-    """Ranks over a key's rows of all months together, with the target's as the last element of ``x``."""
-    return rank_vectors(rows.select(*by, F.concat("x", F.array("y")).alias("x")), by, width, largest=largest)
+def decile_cells(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per key and feature (``pos``): the ``n`` rows whose average ranks lie in its decile ``a`` and the target's ``b``.
 
+    No row is ranked or shuffled. All values between two exact decile points share a decile, and so do
+    those equal to one. Rows are counted by these ranges, and the counts give each range its mean rank.
+    """
+    values, n_ranges = rows.select(*by, F.concat("x", F.array("y")).alias("x")), 2 * N_BINS - 1
+    ranks = [f"least(({k} * n_values + {N_BINS - 1}) div {N_BINS}, n_values - 1)" for k in range(1, N_BINS)]
+    cuts = rows.sparkSession.sparkContext.broadcast(cut_lines(values, by, ranks))
 
-def mutual_information(ranks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """From :func:`pooled_ranks`: ``mutual_info``, in nats, of each feature's deciles and the target's."""
+    def count(batches: matrices.Batches) -> matrices.Batches:
+        for key, keys, x in matrices.group_matrices(batches, by):
+            lines = zip(cuts.value[key][:, :, None], np.ascontiguousarray(x.T))
+            *features, target = ((column > line).sum(0) + (column >= line).sum(0) for line, column in lines)
+            counts = np.array([np.bincount(own * n_ranges + target, minlength=n_ranges**2) for own in features])
+            pos, a, b = counts.reshape(-1, n_ranges, n_ranges).nonzero()
+            yield from matrices.keyed_table(keys, pos=pos.astype(np.int32), a=a, b=b, n=counts[counts > 0]).to_batches()
 
-    def decile(rank: Column) -> Column:
-        return F.floor(N_BINS * (rank - 1) / F.col("group_rows")).cast("byte")
+    def decile(side: str) -> Column:
+        feature = Window.partitionBy(*by, "pos")
+        below = F.coalesce(F.sum("n").over(feature.orderBy(side).rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        twice_rank_from_0 = below + F.sum("n").over(feature.orderBy(side)) - 1
+        return F.floor(N_BINS * twice_rank_from_0 / (2 * F.sum("n").over(feature)))
 
-    features = F.posexplode(F.slice("x", F.lit(1), F.size("x") - 1)).alias("pos", "rank")
-    cells = (
-        ranks.select(*by, "group_rows", "x", decile(F.element_at("x", -1)).alias("b"))
-        .select(*by, "group_rows", "b", features)
-        .groupBy(*by, "pos", decile(F.col("rank")).alias("a"), "b")
-        .agg(F.count("*").cast("double").alias("n"))
-    )
+    def totals(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(*by, "pos", "a", "b").agg(F.sum("n").alias("n"))
+
+    counted = matrices.map_batches(values, count, matrices.keyed_schema(rows, by, "pos int, a long, b long, n long"))
+    return totals(totals(counted).withColumns({"a": decile("a"), "b": decile("b")}))
+
+
+def mutual_information(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``mutual_info``, in nats, of each feature's deciles and the target's, over a key's rows of all months."""
+    cells = decile_cells(rows, by).withColumn("n", F.col("n").cast("double"))
 
     def margin(*deciles: str) -> Column:
         return F.sum("n").over(Window.partitionBy(*by, "pos", *deciles))
@@ -73,11 +88,16 @@ def redundancy_filter(
     ``moments`` are regression moments. Returns per key and ``pos``: ``mutual_info``, ``target_corr``,
     ``is_kept`` and ``dropped_for``, the position of the first kept look-alike. Constant features are
     never kept. With ``protect_signal``, the feature that correlates most with the target is visited
-    first and marked ``is_protected``, if that correlation is clearly not chance.
+    first and marked ``is_protected``, if that correlation is clearly not chance. A key whose values are
+    too large to correlate keeps nothing, and says so in ``error_text``.
     """
 
     def visit(row: Any) -> Iterator[tuple]:
         fitted = Moments.load(row)
+        if not np.isfinite(fitted.scatter).all():
+            failed = 0.0, False, None, False, "The values are too large: their squares overflow."
+            yield from ((int(fitted.n), pos, value, *failed) for pos, value in enumerate(row.mutual_info))
+            return
         correlation = fitted.correlation()
         target_corr, priority = correlation[-1, :-1], np.array(row.mutual_info)
         strongest = np.argmax(np.abs(target_corr).round(12))
@@ -91,26 +111,59 @@ def redundancy_filter(
             twin = next((other for other in kept if abs(correlation[pos, other]) > corr_limit), None)
             if twin is None and fitted.scatter[pos, pos] > 0:
                 kept.append(pos)
-            verdict = pos in kept, twin, is_protected and pos == strongest
+            verdict = pos in kept, twin, is_protected and pos == strongest, None
             yield int(fitted.n), pos, row.mutual_info[pos], target_corr[pos], *verdict
 
     in_order = F.sort_array(F.collect_list(F.struct("pos", "mutual_info")))["mutual_info"]
     summaries = moments.join(information.groupBy(*by).agg(in_order.alias("mutual_info")), list(by))
     measures = "n_rows long, pos int, mutual_info double, target_corr double"
-    return solve_each(summaries, by, visit, f"{measures}, is_kept boolean, dropped_for int, is_protected boolean")
+    verdicts = "is_kept boolean, dropped_for int, is_protected boolean, error_text string"
+    return matrices.solve_each(summaries, by, visit, f"{measures}, {verdicts}")
 
 
-def select_features(
-    rows: DataFrame, moments: DataFrame, information: DataFrame, by: Sequence[str], selector: Selector = Selector()
-) -> DataFrame:
-    """``target_corr`` and ``is_selected`` per key and feature (``pos``); a selection may be empty.
+@dataclass(frozen=True)
+class Shortlist:
+    """The first stage of a selection, and the tree fit that its second stage needs."""
+
+    selector: Selector
+    filtered: DataFrame
+    fit: boosting.Fit
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, moments: DataFrame, information: DataFrame, by: Sequence[str], selector: Selector
+    ) -> Shortlist:
+        """Takes the regression moments and :func:`mutual_information` of ``rows``, which selectors can share."""
+        filtered = checkpoint(redundancy_filter(moments, information, by, selector.corr_limit, protect_signal=True))
+        survivors = linear.linear_map(unit_forms(filtered, by, "is_kept"), by, ["factor_no"])
+        return cls(selector, filtered, boosting.Fit(rows, by, selector.trees, survivors))
+
 
-    ``moments`` and ``information`` are the regression moments and :func:`mutual_information` of
-    ``rows``, which callers can share between selectors.
+def select_features(shortlists: Sequence[Shortlist], trees_dir: str | None = None) -> list[DataFrame]:
+    """For each shortlist: ``target_corr``, ``is_selected`` and ``error_text`` per key and feature (``pos``).
+
+    A selection may be empty, as it always is after an error. All shortlists share their tree jobs.
+    """
+    return list(map(_important, shortlists, boosting.fit_all([own.fit for own in shortlists], trees_dir)))
+
+
+def select_by_moments(moments: DataFrame, by: Sequence[str], choose: Callable[[Any], Iterable[int]]) -> DataFrame:
+    """A selection by your own rule, which gets a key's row of regression moments and returns positions.
+
+    A numerical failure for one key becomes its ``error_text``, and the same pass goes on with the others.
     """
-    filtered = checkpoint(redundancy_filter(moments, information, by, selector.corr_limit, protect_signal=True))
-    survivors = linear.linear_map(unit_forms(filtered, by, "is_kept"), by, ["factor_no"])
-    trees = boosting.fit(rows, by, selector.trees, survivors)
+
+    def attempt(row: Any) -> list[tuple]:
+        try:
+            return [(int(pos), True, None) for pos in choose(row)]
+        except (ArithmeticError, ValueError) as error:
+            return [(None, False, f"{type(error).__name__}: {error}")]
+
+    return matrices.solve_each(moments, by, attempt, "pos int, is_selected boolean, error_text string")
+
+
+def _important(shortlist: Shortlist, trees: DataFrame) -> DataFrame:
+    selector, filtered, by = shortlist.selector, shortlist.filtered, shortlist.fit.by
     importance = boosting.importances(trees, by).groupBy(*by, F.col("pos").alias("survivor_no")).agg(
         F.avg("importance").alias("importance")
     )
@@ -123,7 +176,7 @@ def select_features(
         filtered.withColumn("survivor_no", survivor_no)
         .join(importance, [*by, "survivor_no"], "left")
         .fillna(0.0, ["importance"])
-        .select(*by, "pos", "target_corr", (F.col("is_protected") | matters).alias("is_selected"))
+        .select(*by, "pos", "target_corr", (F.col("is_protected") | matters).alias("is_selected"), "error_text")
     )
 
 

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +24,10 @@ log = logging.getLogger(__name__)
 
 WINDOW = ["window_no"]
 ADVISED_WINDOWS = 5
-# How Spark reports a cancelled job or a lost session. Neither is a window's fault.
-STOPPED = re.compile(r"Job \d+ cancelled|stopped SparkContext|SparkContext (has been|was) shut ?down")
 WINDOW_SCHEMA = "run_id bigint, window_no int, train_start date, train_end date, picks array<string>, error_text string"
 
-# Takes rows with ``window_no``, ``y`` and ``x``; returns ``window_no``, ``pos`` and ``is_selected``.
+# Takes rows with ``window_no``, ``y`` and ``x``; returns ``window_no``, ``pos`` and ``is_selected``, and may
+# report a window's failure in ``error_text``, as :func:`selection.select_by_moments` does.
 Select = Callable[[DataFrame], DataFrame]
 
 
@@ -65,6 +61,7 @@ def stability_study(
     """One row per feature with its selection frequency, sign stability and ``is_robust``.
 
     A window that is too small, or in which selection fails, is recorded and counts as picking nothing.
+    A failed Spark job is no window's fault, and stops the study.
     Saves ``feature_stability`` and ``robust_features`` as CSV, and ``windows`` and ``summary`` as JSON.
     """
     splits = ("train", "valid") if settings.include_valid else ("train",)
@@ -77,7 +74,7 @@ def stability_study(
         usable = schedule.only(row["window_no"] for row in sinks.as_records(large_enough))
 
         monthly = feature_ic.monthly_ic(space.rows, len(panel.features), min_rows=settings.ic_min_rows)
-        select = select or partial(_select, width=len(panel.features), settings=settings)
+        select = select or partial(_select, settings=settings)
         training = usable.assign(space.rows, "train")
         (picks, errors), monthly = concurrently(
             spark, [lambda: _pick(training, usable.numbers, select), lambda: checkpoint(monthly)]
@@ -102,33 +99,25 @@ def stability_study(
     )
 
 
-def _select(rows: DataFrame, width: int, settings: StabilitySettings) -> DataFrame:
+def _select(rows: DataFrame, settings: StabilitySettings) -> DataFrame:
     if settings.selector_sample:
         rows = checkpoint(sample_per_group(rows, WINDOW, settings.selector_sample))
-    information = selection.mutual_information(selection.pooled_ranks(rows, WINDOW, width), WINDOW)
-    return selection.select_features(rows, regression_moments(rows, WINDOW), information, WINDOW, settings.selector)
+    summaries = regression_moments(rows, WINDOW), selection.mutual_information(rows, WINDOW)
+    return selection.select_features([selection.Shortlist.of(rows, *summaries, WINDOW, settings.selector)])[0]
 
 
 def _pick(rows: DataFrame, numbers: list[int], select: Select) -> tuple[dict[int, list[int]], dict[int, str]]:
-    """Selected positions and error messages by window.
-
-    All windows are tried together. After a failure they are halved until the failing ones stand alone.
-    """
+    """Selected positions and error messages by window, from one selection over all windows."""
     if not numbers:
         return {}, {}
-    try:
-        chosen = select(rows.where(F.col("window_no").isin(numbers))).where("is_selected")
-        lists = chosen.groupBy(*WINDOW).agg(F.sort_array(F.collect_list("pos")).alias("picks"))
-        return {row["window_no"]: row["picks"] for row in collect_bounded(lists, "windows").to_pylist()}, {}
-    except (PySparkException, Py4JJavaError, ArithmeticError, ValueError) as error:
-        if STOPPED.search(str(error)):
-            raise
-        if len(numbers) == 1:
-            log.warning("Selection failed in window %d: %s", numbers[0], error)
-            return {}, {numbers[0]: str(error)}
-    picks, errors = _pick(rows, numbers[: len(numbers) // 2], select)
-    more_picks, more_errors = _pick(rows, numbers[len(numbers) // 2 :], select)
-    return picks | more_picks, errors | more_errors
+    chosen = select(rows)
+    error = F.min("error_text") if "error_text" in chosen.columns else F.lit(None).cast("string")
+    picks = F.sort_array(F.collect_list(F.when(F.col("is_selected"), F.col("pos"))))
+    outcomes = list(zip(*collect_bounded(chosen.groupBy(*WINDOW).agg(picks, error), "windows").to_pydict().values()))
+    errors = {number: text for number, _, text in outcomes if text is not None}
+    for number, text in errors.items():
+        log.warning("Selection failed in window %d: %s", number, text)
+    return {number: own for number, own, _ in outcomes if number not in errors}, errors
 
 
 def _save(

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.operators import feature_ic, ranks, stability
+from factorloom.operators import feature_ic, ranks, selection, stability
+from factorloom.operators.boosting import Boosting
+from factorloom.operators.moments import regression_moments
 from factorloom.operators.recipes import LOG_FIRST
 from factorloom.operators.windows import TooFewMonths
 from factorloom.plans.prepared_splits import prepare_splits
@@ -13,8 +15,8 @@ from factorloom.plans.stability_study import StabilitySettings, stability_study
 from factorloom.queries import studies
 from factorloom.sources.panel import read_panel
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows, to_pandas, to_spark
-from tests.synthetic import month_ends
+from tests.helpers import assert_same_rows, to_pandas, to_spark, write_tables
+from tests.synthetic import month_ends, planted_panel
 
 
 def saved_windows(folder) -> list[dict]:
@@ -99,30 +101,43 @@ def test_planted_features_are_robust(spark, splits_dir, tmp_path):
 
 
 def test_a_failing_window_is_recorded_and_the_others_go_on(spark, splits_dir, tmp_path, caplog):
-    def select(rows):
-        def choose(window):
-            if window["window_no"][0] == 1:
-                raise ArithmeticError("made-up failure")
-            return pd.DataFrame({"window_no": window["window_no"][:1], "pos": 3})
+    calls = []
+
+    def choose(window):
+        if window.window_no == 1:
+            raise ArithmeticError("made-up failure")
+        return [3]
 
-        chosen = rows.groupBy("window_no").applyInPandas(choose, "window_no int, pos int")
-        return chosen.withColumn("is_selected", F.lit(True))
+    def select(rows):
+        calls.append(rows)
+        return selection.select_by_moments(regression_moments(rows, ["window_no"]), ["window_no"], choose)
 
     result = stability_study(spark, splits_dir, str(tmp_path), select=select)
 
     first, second = saved_windows(tmp_path)
     assert (first["status"], second["status"]) == ("ok", "error") and "made-up failure" in second["error_text"]
     assert dict(result.where("n_selected > 0").select("feature", "selection_frequency").collect()) == {"trend": 0.5}
-    assert "Only 2 windows fit" in caplog.text
+    assert "Only 2 windows fit" in caplog.text and len(calls) == 1
 
 
-def test_a_failure_inside_the_jvm_is_recorded_too(spark, splits_dir, tmp_path):
+def test_a_window_whose_values_overflow_fails_alone(spark, tmp_path):
+    panel = planted_panel(30, n_months=24)
+    panel.loc[20, "noise_a"] = 1e200
+    write_tables(tmp_path / "train", part=panel)
+    settings = StabilitySettings(min_rows=100, selector=selection.Selector(trees=Boosting(3, 0.3, (2,), (5.0,))))
+    stability_study(spark, str(tmp_path), str(tmp_path), settings)
+    first, second = saved_windows(tmp_path)
+    assert first["picks"] and not second["picks"] and "overflow" in second["error_text"]
+
+
+def test_a_failed_job_is_not_recorded_as_an_empty_selection(spark, splits_dir, tmp_path):
     def select(rows):
-        pos = F.when(F.col("window_no") == 1, F.raise_error("made-up failure")).otherwise(3).alias("pos")
+        pos = F.when(F.col("window_no") == 1, F.raise_error("made-up full disk")).otherwise(3).alias("pos")
         return rows.select("window_no").distinct().select("window_no", pos, F.lit(True).alias("is_selected"))
 
-    stability_study(spark, splits_dir, str(tmp_path), select=select)
-    assert [window["status"] for window in saved_windows(tmp_path)] == ["ok", "error"]
+    with pytest.raises(Exception, match="made-up full disk"):
+        stability_study(spark, splits_dir, str(tmp_path), select=select)
+    assert not (tmp_path / "windows").exists()
 
 
 def test_a_cancelled_job_stops_the_study(spark, splits_dir, tmp_path):

@@ -1,17 +1,18 @@
+import re
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom.operators import boosting
+from factorloom.operators import binning, boosting, histograms, selection
 from factorloom.operators.boosting import Boosting
 from factorloom.plans import holdout
 from factorloom.plans.walk_forward import WalkForward
 from factorloom.queries import boosted, regressions
 from factorloom.sources.panel import Panel
 from tests import brute_force as plain
-from tests.helpers import assert_same_rows, to_pandas, to_spark, write_tables
+from tests.helpers import assert_same_rows, to_arrow, to_pandas, to_spark, write_tables
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
 
 
@@ -68,15 +69,15 @@ def test_models_depend_on_neither_partitioning_nor_the_other_windows(spark, monk
     together, many_jobs = count_jobs(lambda: fit(to_spark(spark, table, 5), (1, 2, 3)))
     assert alone == together and many_jobs <= few_jobs + 12
 
-    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 1500)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(histograms, "ROWS_PER_TASK", 1500)
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 2)
     assert fit(to_spark(spark, table, 7), (3,)) == alone
 
 
 def test_bin_edges_are_values_within_half_a_bin_of_their_ranks(spark):
     noise = np.random.default_rng(1).normal(size=6200)
     x = np.column_stack([noise, 1e6 + noise, np.exp(20 * noise)])
-    for column, edges in zip(np.sort(x, axis=0).T, boosting.bin_edges(to_spark(spark, {"x": x}), [])[()]):
+    for column, edges in zip(np.sort(x, axis=0).T, binning.bin_edges(to_spark(spark, {"x": x}), [])[()]):
         ranks = np.searchsorted(column, edges[:-1])
         assert list(column[ranks]) == list(edges[:-1])
         assert set(200 * np.arange(31) - ranks) <= set(range(100))
@@ -112,20 +113,35 @@ def test_large_and_small_windows_learn_the_same_signal(spark):
         assert min(share["step"], share["trend"]) > 0.15 > 0.03 > share["noise_a"]
 
 
+def test_decile_cells_equal_those_of_full_ranks_and_shuffle_no_rows(spark, capsys):
+    random, sizes = np.random.default_rng(2), [1, 2, 7, 10, 11, 20, 101, 3000]
+    key, noise = np.repeat(range(len(sizes)), sizes), random.normal(size=(3, sum(sizes)))
+    x = np.column_stack([noise[0], noise[0].round(), noise[1].clip(0, 1), np.sign(noise[1]) * 0.0, 1e9 + noise[2]])
+    y = (noise[0] + noise[2]).round(1)
+    cells = selection.decile_cells(spark.createDataFrame(to_arrow({"key": key, "y": y, "x": x})), ["key"])
+
+    groups = pd.DataFrame(x).assign(b=y).groupby(key)
+    deciles = (10 * (groups.rank() - 1) // groups.transform("count")).astype(int).assign(key=key)
+    expected = deciles.melt(["key", "b"], var_name="pos", value_name="a").value_counts(["key", "pos", "a", "b"])
+    cells.explain("formatted")
+    assert not re.search(r"Exchange\nInput .*\bx#", capsys.readouterr().out)
+    assert_same_rows(cells, expected.rename("n").reset_index())
+
+
 def test_the_selector_finds_planted_signal_whatever_the_row_order(spark):
     panel = planted_panel()
 
-    def selection(table, partitions):
+    def selected(table, partitions):
         with WalkForward(Panel.of(to_spark(spark, table, partitions))) as data:
             return to_pandas(data.select()), to_pandas(data.clusters(6))
 
-    chosen, clusters = selection(panel, 3)
+    chosen, clusters = selected(panel, 3)
     for _, window in chosen.groupby("window_no"):
         picks = set(window.query("is_selected")["feature"])
         assert {"trend", "step"} <= picks and len(picks & {"value", "value_twin"}) == 1
         assert not picks & {"flat", "noise_a", "noise_b"}
     assert {tuple(labels) for labels in clusters["labels"]} == {(0, 0, 0, 1, 1, 2, 3, 4, 5)}
-    assert_same_rows(selection(panel[::-1], 5)[0], chosen)
+    assert_same_rows(selected(panel[::-1], 5)[0], chosen)
 
 
 def test_select_features(spark, data_dir):
@@ -174,7 +190,7 @@ def test_lasso_membership_follows_the_path_when_features_are_duplicated(spark, t
 
 def test_tune_tree_grid(spark, planted_dir):
     windows = [window for window in plain.rolling_windows(planted_dir) if window.is_tuning]
-    edges = {w: boosting.bin_edges(to_spark(spark, {"x": w.train[w.features].to_numpy()}), [])[()] for w in windows}
+    edges = {w: binning.bin_edges(to_spark(spark, {"x": w.train[w.features].to_numpy()}), [])[()] for w in windows}
 
     def sharpe(window, depth, min_leaf):
         x, new_x = (rows[window.features].to_numpy() for rows in (window.train, window.test))
