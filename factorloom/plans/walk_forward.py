@@ -7,20 +7,22 @@ windows together, computed on first use and shared by the steps that follow.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.cluster import Workspace, cached, checkpoint, concurrently, local_table
+from factorloom.cluster import Workspace, checkpoint, concurrently, local_table
 from factorloom.functions.names import name_at, quoted
+from factorloom.functions.splits import prune_days
 from factorloom.operators import factors, feature_ic, selection, windows
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import IMPUTE_FIRST, Recipe
-from factorloom.operators.selection import Selector
+from factorloom.operators.selection import Selector, Shortlist
+from factorloom.operators.vector_ranks import rank_vectors
 from factorloom.sources.panel import Panel, Roles
 
 WINDOW = ["window_no"]
@@ -67,10 +69,11 @@ def window_calendar(table: DataFrame, roles: Roles = Roles(), layout: Layout = L
 class WalkForward(Workspace):
     """The panel's rows with a target, placed in windows. Use it in a ``with`` block.
 
-    ``tuning_only`` leaves out the evaluation windows, so that their months are never read.
+    ``tuning_only`` leaves out the evaluation windows, so that their months are never read. ``carry``
+    names further columns to keep.
     """
 
-    def __init__(self, panel: Panel, layout: Layout = Layout(), tuning_only: bool = False):
+    def __init__(self, panel: Panel, layout: Layout = Layout(), tuning_only: bool = False, carry: Sequence[str] = ()):
         self.panel, self.features, self.layout = panel.labelled(), panel.features, layout
         self.spark = panel.rows.sparkSession
         self._month_rows = windows.month_sizes(self.panel.rows)
@@ -78,8 +81,9 @@ class WalkForward(Workspace):
         self.tuning, self.evaluation = self.schedule.split_at(layout.eval_start)
         if tuning_only:
             self.schedule, self.evaluation = self.tuning, windows.Schedule(())
-            self.panel = self.panel.where(F.col("eom") < layout.eval_start)
-        super().__init__(self.panel.vectors())
+            early = prune_days(self.panel.rows, None, layout.eval_start).where(F.col("eom") < layout.eval_start)
+            self.panel = replace(self.panel, rows=early)
+        super().__init__(self.panel.dated_vectors(*carry))
 
     @cached_property
     def preprocessor(self) -> Preprocessor:
@@ -88,7 +92,15 @@ class WalkForward(Workspace):
 
     def prepared(self, *roles: str) -> DataFrame:
         """Each window's rows, preprocessed with that window's parameters."""
-        return self.preprocessor.transform(self.schedule.assign(self.rows, *roles))
+        return self._prepare(self.schedule, *roles)
+
+    def rows_of(self, schedule: windows.Schedule, role: str) -> DataFrame:
+        """:meth:`prepared` for some of the windows: from the cache, or else from a scan of only their months."""
+        return schedule.pick(getattr(self, role), role) if self.is_compact else self._prepare(schedule, role)
+
+    def width(self, window_no: int) -> int:
+        """The length of a window's prepared vectors."""
+        return len(self.features)
 
     @cached_property
     def train_sizes(self) -> dict[int, int]:
@@ -109,24 +121,19 @@ class WalkForward(Workspace):
     def moments(self) -> DataFrame:
         return checkpoint(regression_moments(self.train, WINDOW))
 
-    @cached_property
-    def ranks(self) -> DataFrame:
-        largest = max(self.train_sizes.values(), default=0)
-        return selection.pooled_ranks(self.train, WINDOW, len(self.features), largest)
-
     @cached_property
     def spearman(self) -> DataFrame:
-        feature_ranks = self.ranks.withColumn("x", F.slice("x", 1, len(self.features)))
-        return checkpoint(factors.correlation_matrices(feature_ranks, WINDOW))
+        largest = max(self.train_sizes.values(), default=0)
+        ranks = rank_vectors(self.train.select(*WINDOW, "x"), WINDOW, len(self.features), largest=largest)
+        return checkpoint(factors.correlation_matrices(ranks, WINDOW))
 
     @cached_property
     def information(self) -> DataFrame:
-        return checkpoint(selection.mutual_information(self.ranks, WINDOW))
+        return checkpoint(selection.mutual_information(self.train, WINDOW))
 
-    def share_ranks(self) -> None:
-        """For a study that both clusters and selects: get what each needs from a single ranking."""
-        with cached(self.ranks):
-            concurrently(self.spark, [lambda: self.spearman, lambda: self.information, lambda: self.moments])
+    def summarise(self, *names: str) -> None:
+        """Compute the named properties side by side, before runs that share them would each start on their own."""
+        self._side_by_side(*(partial(getattr, self, name) for name in ("test", *names)))
 
     def clusters(self, n_clusters: int = 10) -> DataFrame:
         return factors.cluster_features(self.spearman, WINDOW, n_clusters)
@@ -135,10 +142,13 @@ class WalkForward(Workspace):
         moments, clusters = self._side_by_side(lambda: self.moments, lambda: self.clusters(n_clusters))
         return factors.cluster_factors(moments.join(F.broadcast(clusters), WINDOW), WINDOW, method)
 
+    def shortlist(self, selector: Selector) -> Shortlist:
+        summaries = self._side_by_side(lambda: self.moments, lambda: self.information)
+        return Shortlist.of(self.train, *summaries, WINDOW, selector)
+
     def select(self, selector: Selector = Selector()) -> DataFrame:
         """``target_corr`` and ``is_selected`` per window and feature."""
-        moments, information = self._side_by_side(lambda: self.moments, lambda: self.information)
-        return checkpoint(self.named(selection.select_features(self.train, moments, information, WINDOW, selector)))
+        return _selections([(self, selector)])[0]
 
     def feature_ics(self, min_rows: int = feature_ic.MIN_MONTH_ROWS) -> DataFrame:
         """Mean monthly training ``ic`` per window and feature."""
@@ -146,8 +156,8 @@ class WalkForward(Workspace):
 
     def history(self, selector: Selector = Selector(), ic_min_rows: int = feature_ic.MIN_MONTH_ROWS) -> DataFrame:
         """``is_selected`` and the training ``ic`` of every feature in every window."""
-        selected, ics = self._side_by_side(lambda: self.select(selector), lambda: self.feature_ics(ic_min_rows))
-        return selected.join(F.broadcast(ics), [*WINDOW, "pos", "feature"])
+        self.summarise()
+        return histories([(self, selector, ic_min_rows)])[0]
 
     def with_y_null(self, rows: DataFrame) -> DataFrame:
         """Add the benchmark forecast of each row's window: its mean training target."""
@@ -156,6 +166,28 @@ class WalkForward(Workspace):
     def named(self, per_feature: DataFrame) -> DataFrame:
         return per_feature.withColumn("feature", name_at(self.features))
 
+    def _prepare(self, schedule: windows.Schedule, *roles: str) -> DataFrame:
+        return self.preprocessor.transform(schedule.assign(self.rows, *roles))
+
     def _side_by_side(self, *steps: Callable[[], DataFrame]) -> list[DataFrame]:
         """Run steps that read :attr:`train` at once. It is set up here, so that they do not race for it."""
         return concurrently(self.train.sparkSession, steps)
+
+
+def histories(wanted: Sequence[tuple[WalkForward, Selector, int]], trees_dir: str | None = None) -> list[DataFrame]:
+    """:meth:`WalkForward.history` for several layouts and settings. All share their tree jobs, and repeats are free."""
+    spark = wanted[0][0].spark
+    selectors = list(dict.fromkeys((data, selector) for data, selector, _ in wanted))
+    measures = list(dict.fromkeys((data, min_rows) for data, _, min_rows in wanted))
+    steps = [partial(_selections, selectors, trees_dir), *(partial(data.feature_ics, n) for data, n in measures)]
+    selected, *ics = concurrently(spark, steps)
+    selected, ics = dict(zip(selectors, selected)), dict(zip(measures, ics))
+    keys = [*WINDOW, "pos", "feature"]
+    return [selected[data, selector].join(F.broadcast(ics[data, n]), keys) for data, selector, n in wanted]
+
+
+def _selections(wanted: Sequence[tuple[WalkForward, Selector]], trees_dir: str | None = None) -> list[DataFrame]:
+    spark = wanted[0][0].spark
+    shortlists = concurrently(spark, [partial(data.shortlist, selector) for data, selector in wanted])
+    chosen = zip(wanted, selection.select_features(shortlists, trees_dir))
+    return concurrently(spark, [partial(checkpoint, data.named(own)) for (data, _), own in chosen])

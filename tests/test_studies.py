@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from factorloom import cli
-from factorloom.plans import sweep
+from factorloom.operators.histograms import BinnedRows
+from factorloom.operators.selection import Selector
+from factorloom.plans import rolling_backtest
 from factorloom.queries import studies
 from factorloom.sources import sinks
 from tests import brute_force as plain
@@ -63,21 +65,28 @@ def test_a_stopped_sweep_keeps_finished_runs_and_redoes_the_rest(spark, tmp_path
     configs = configs.assign(tr_size=[24, 24, 300], te_size=12, w_step=12, factor_method="pc1")
     configs = configs.assign(corr_limit=0.8, n_trees=5, max_depths=[[2, 1]] * 3, min_child_weights=[[2.5]] * 3)
     data_dir, out = write_tables(tmp_path / "in", stock_panel=planted_panel(40), run_configs=configs), tmp_path / "out"
-    backtest, started = sweep.STUDIES["full"], []
+    evaluate, run_pass, started, passes = rolling_backtest.evaluate, BinnedRows.histograms, [], []
 
-    def stop_in_second_run(data, folder, settings):
-        started.append(settings.n_clusters)
-        if started == [1, 99]:
+    def stop_in_second_run(fitted):
+        started.append(fitted.run.settings.n_clusters)
+        if fitted.run.settings.n_clusters == 99 and started.count(99) == 1:
             raise InterruptedError
-        return backtest(data, folder, settings)
+        return evaluate(fitted)
 
-    monkeypatch.setitem(sweep.STUDIES, "full", stop_in_second_run)
+    def counted(rows, requests):
+        passes.append(len(started))
+        return run_pass(rows, requests)
+
+    monkeypatch.setattr(rolling_backtest, "evaluate", stop_in_second_run)
+    monkeypatch.setattr(BinnedRows, "histograms", counted)
     with pytest.raises(InterruptedError):
         studies.config_sweep(spark, data_dir, str(out))
     result = to_pandas(studies.config_sweep(spark, data_dir, str(out))).set_index(["run_name", "model"])
 
-    assert started == [1, 99, 99] and len(result) == 14 and result.index.is_unique
-    assert sorted(path.name for path in out.iterdir()) == ["full-..%2Fsecond%20run", "full-first", "skipped"]
+    # Both runs together take the tree jobs of one, and the restart finds all its trees saved.
+    assert set(passes) == {0} and len(passes) <= (1 + 3 * Selector().trees.n_trees) + 2 * (1 + 2 * 5)
+    assert sorted(started) == [1, 99, 99] and len(result) == 14 and result.index.is_unique
+    assert sorted(path.name for path in out.iterdir()) == ["full-..%2Fsecond%20run", "full-first", "skipped", "trees"]
     assert list(saved_record(out / "skipped")) == ["too long"]
     for name, n_clusters in {"first": 2, "../second run": 9}.items():
         for model, series in plain.rolling_ridge(data_dir, (), n_clusters, "pc1")[2].groupby("model")["ret"]:
@@ -91,17 +100,17 @@ def test_deep_trees_in_a_skipped_run_do_not_stop_a_sweep(spark, tmp_path, query)
 
 
 def test_a_sweep_keeps_results_only_while_the_panel_is_the_same(spark, tmp_path, monkeypatch):
-    backtest, started = sweep.STUDIES["ridge"], []
+    evaluate, started = rolling_backtest.evaluate, []
 
-    def counted(data, folder, settings):
-        started.append(sinks.read_record(spark, f"{folder}/record"))
-        return backtest(data, folder, settings)
+    def counted(fitted):
+        started.append(sinks.read_record(spark, f"{fitted.run.output_dir}/record"))
+        return evaluate(fitted)
 
     def n_months(name, panel):
         folder = write_tables(tmp_path / name, stock_panel=panel, run_configs=pd.DataFrame([CONFIG]))
         return studies.ridge_config_sweep(spark, folder, str(tmp_path / "out")).first().n_months
 
-    monkeypatch.setitem(sweep.STUDIES, "ridge", counted)
+    monkeypatch.setattr(rolling_backtest, "evaluate", counted)
     short = planted_panel(10, n_months=72)
     assert n_months("first", short) == n_months("reordered", short[::-1]) == 12
     assert n_months("grown", planted_panel(10)) == 24
