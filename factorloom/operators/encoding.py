@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorloom.cluster import checkpoint, collect_bounded, local_table, lookup_table
-from factorloom.functions.names import constant, pack, position_of, quoted, unpack
+from factorloom.functions.names import constant, pack, position_of, quoted
 from factorloom.functions.numeric import finite
 from factorloom.operators.ranks import range_offsets
 
@@ -24,13 +24,13 @@ CODE_RANGES = 1024
 def column_kinds(frame: DataFrame, categorical: Sequence[str] = ()) -> dict[str, str]:
     """Strings, booleans and the ``categorical`` columns are categories; numbers and dates are numeric."""
     kinds = {}
-    for field in frame.schema:
-        if field.name in categorical or isinstance(field.dataType, (T.StringType, T.BooleanType)):
-            kinds[field.name] = CATEGORICAL
-        elif isinstance(field.dataType, T.NumericType) or _is_temporal(field.dataType):
-            kinds[field.name] = NUMERIC
+    for name, data_type in ((column.name, column.dataType) for column in frame.schema):
+        if name in categorical or isinstance(data_type, (T.StringType, T.BooleanType)):
+            kinds[name] = CATEGORICAL
+        elif isinstance(data_type, T.NumericType) or _is_temporal(data_type):
+            kinds[name] = NUMERIC
         else:
-            raise TypeError(f"Column '{field.name}' is neither a number, a date nor a category.")
+            raise TypeError(f"Column '{name}' is neither a number, a date nor a category.")
     return kinds
 
 
@@ -98,8 +98,12 @@ class OneHot:
 
     @classmethod
     def fit(cls, training_rows: DataFrame, column: str) -> OneHot:
-        values = training_rows.select(F.col(quoted(column)).cast("string").alias("value")).distinct()
-        seen = collect_bounded(values, f"categories in '{column}'", MAX_INDICATORS)["value"].to_pylist()
+        return Indicators.fit(training_rows, [column]).encoders[()][0]
+
+    @classmethod
+    def of(cls, column: str, seen: Sequence[str | None]) -> OneHot:
+        if len(seen) > MAX_INDICATORS:
+            raise ValueError(f"Too many categories in '{column}': the limit is {MAX_INDICATORS:,}.")
         return cls(column, tuple(sorted(seen, key=lambda value: (value is None, value))[1:]))
 
     @property
@@ -112,10 +116,6 @@ class OneHot:
         spellings = Counter(name.lower() for name in self.names)
         return [name if spellings[name.lower()] == 1 else f"{name}#{index}" for index, name in enumerate(self.names)]
 
-    def expand(self, rows: DataFrame) -> DataFrame:
-        """Replace the column by one column per indicator."""
-        return unpack(self.transform(rows).drop(self.column, "hot_index"), self.column_names, "indicators")
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators`` and ``hot_index``; the dropped and unseen categories give zeros and null."""
         null_index = self.categories.index(None) if None in self.categories else None
@@ -127,6 +127,67 @@ class OneHot:
         return located.select(*map(quoted, rows.columns), indicators.alias("indicators"), "hot_index")
 
 
+@dataclass(frozen=True)
+class Indicators:
+    """A :class:`OneHot` for each of ``columns``, fitted once per key. Without keys, the only key is ``()``."""
+
+    columns: tuple[str, ...] = ()
+    encoders: dict[tuple, list[OneHot]] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, training_rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Indicators:
+        """One pass for all keys and columns."""
+        if not columns:
+            return cls()
+        values = training_rows.select(*by, F.posexplode(pack(columns, "string")).alias("pos", "category")).distinct()
+        seen = defaultdict(list)
+        for *key, pos, category in zip(*collect_bounded(values, "categories").to_pydict().values()):
+            seen[tuple(key), pos].append(category)
+        keys = sorted({key for key, _ in seen}) if by else [()]
+        encoders = {key: [OneHot.of(name, seen[key, pos]) for pos, name in enumerate(columns)] for key in keys}
+        return cls(tuple(columns), encoders)
+
+    def column_names(self, key: tuple = ()) -> list[str]:
+        return [name for encoder in self.encoders.get(key, ()) for name in encoder.column_names]
+
+    def append_to(self, rows: DataFrame, keys: T.StructType) -> DataFrame:
+        """Extend ``x`` by its key's ``n_indicators``, and add ``hot``: per column, the place of its 1 or null.
+
+        Without columns, ``rows`` are returned as they are.
+        """
+        if not self.columns:
+            return rows
+
+        def tags(own: Sequence[OneHot]) -> list[str]:
+            return [f"{pos}" if v is None else f"{pos}:{v}" for pos, one in enumerate(own) for v in one.categories]
+
+        if keys:
+            listed = [(*key, tags(own)) for key, own in self.encoders.items()]
+            lookup = local_table(rows.sparkSession, listed, f"{keys.toDDL()}, known_tags array<string>")
+            known = rows.join(F.broadcast(lookup), keys.names)
+        else:
+            known = rows.withColumn("known_tags", constant(tags(self.encoders[()]), "array<string>"))
+        own_tags = F.transform(pack(self.columns, "string"), lambda v, pos: F.concat_ws(":", pos.cast("string"), v))
+        places = F.transform("own_tags", lambda tag: F.array_position("known_tags", tag))
+        hot = F.transform(places, lambda place: F.when(place > 0, place - 1))
+        indicators = F.transform("known_tags", lambda tag: F.array_contains("own_tags", tag).cast("double"))
+        added = {"x": F.concat("x", indicators), "n_indicators": F.size("known_tags"), "hot": hot.cast("array<int>")}
+        return known.withColumn("own_tags", own_tags).withColumns(added).drop("known_tags", "own_tags")
+
+    def as_record(self) -> dict:
+        fits = [
+            {"key": key, "categories": [one.categories for one in own], "names": [one.names for one in own]}
+            for key, own in self.encoders.items()
+        ]
+        return {"columns": self.columns, "fits": fits}
+
+    @classmethod
+    def from_record(cls, record: dict) -> Indicators:
+        columns, fits = tuple(record["columns"]), record["fits"]
+        encoders = {tuple(fit["key"]): list(map(OneHot, columns, map(tuple, fit["categories"]))) for fit in fits}
+        return cls(columns, encoders)
+
+
 def _category_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Consecutive codes per column, numbered within hash ranges so that no task holds a whole column."""
     values = distinct_categories(frame, columns)

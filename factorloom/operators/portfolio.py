@@ -52,9 +52,10 @@ BALANCED = RankWeighting(eps=0.0, balanced=True)
 
 
 def rank_weights(predictions: DataFrame, section: Sequence[str], rule: RankWeighting = GUARDED) -> DataFrame:
-    """Add each row's ``weight`` under ``rule``. The ranked rows are stored once, so keep them narrow."""
+    """Add each row's ``weight`` under ``rule``; it needs no target. The ranked rows are stored, so keep them narrow."""
     ranked = checkpoint(with_ranks(predictions, section, ["pred"]))
-    books = lookup_table(_books(ranked, section, rule).select(*section, "gross", "long_size", "short_size"))
+    books = _books(ranked.withColumn("y", F.lit(0.0)), section, rule)
+    books = lookup_table(books.select(*section, "gross", "long_size", "short_size"))
     held = clip(ratio_or_zero(centred_rank("pred_rank"), F.col("gross") + rule.eps), -rule.cap, rule.cap)
     weight = rule.rescaled(F.greatest(held, F.lit(0.0)), F.least(held, F.lit(0.0)))
     return ranked.join(books, list(section)).select(*predictions.columns, weight.alias("weight"))

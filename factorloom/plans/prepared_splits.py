@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.cluster import concurrently
-from factorloom.functions.names import pack, quoted, unpack
+from factorloom.functions.names import quoted, unpack
 from factorloom.functions.splits import SPLITS, STUDY_SPLITS, SplitDates
-from factorloom.operators.encoding import OneHot
-from factorloom.operators.preprocessing import Preprocessor
-from factorloom.operators.recipes import PARAMETER_SCHEMA, Recipe
+from factorloom.operators.encoding import Indicators
+from factorloom.operators.recipes import Recipe
+from factorloom.plans.feature_chain import FeatureChain
 from factorloom.plans.holdout import Holdout
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel, Roles, SchemaError
@@ -31,7 +31,7 @@ def prepare_splits(
     carry: Sequence[str] = (),
     splits: Sequence[str] = SPLITS,
 ) -> DataFrame:
-    """Write the named ``splits`` (Parquet), and ``parameters``, ``recipe`` and ``summary`` (JSON).
+    """Write the named ``splits`` (Parquet), the fitted :class:`FeatureChain` and a ``summary`` (JSON).
 
     Returns the saved rows with their ``split``. Rows without a target stay and count in the fit. Each
     ``one_hot`` column is replaced by unscaled indicators for its training categories. The ``raw``
@@ -44,22 +44,21 @@ def prepare_splits(
     panel = panel.with_features([name for name in predictors if name not in raw])
     if not panel.features:
         raise SchemaError("No predictor is left to preprocess.")
-    encoders = [OneHot.fit(panel.rows.where(dates.covers("train")), column) for column in one_hot]
+    indicators = Indicators.fit(dates.pick(panel.rows, "train"), one_hot)
 
     with Holdout(panel, recipe, dates, carry=list(dict.fromkeys([*carry, *one_hot, *raw]))) as data:
-        preprocessor = data.preprocessor
+        chain, indicator_names = FeatureChain(data.preprocessor, indicators), indicators.column_names()
 
         def save(split: str) -> tuple[DataFrame, int]:
-            columns = map(quoted, ["id", "eom", *carry, "y", *one_hot, *predictors])
-            rows = unpack(data.prepared(split), panel.features).selectExpr(*columns)
-            for encoder in encoders:
-                rows = encoder.expand(rows)
+            columns = map(quoted, ["id", "eom", *carry, "y", *predictors, *indicator_names])
+            inputs = indicators.append_to(data.prepared(split), chain.preprocessor.keys)
+            rows = unpack(inputs, [*panel.features, *indicator_names]).selectExpr(*columns)
             saved = sinks.write_parquet(panel.roles.restore(rows), f"{output_dir}/{split}")
             return saved.select(F.lit(split).alias("split"), "*"), saved.count()
 
         writes = [partial(save, split) for split in splits]
-        *written, _ = concurrently(spark, [*writes, partial(save_preprocessor, spark, preprocessor, output_dir)])
-    sets, counts = zip(*written)
+        *written, _ = concurrently(spark, [*writes, partial(chain.save, spark, output_dir)])
+    (sets, counts), encoders = zip(*written), indicators.encoders.get((), ())
     summary = {
         "n_rows_input": panel.rows.count(),
         "n_rows_total": sum(counts),
@@ -70,7 +69,7 @@ def prepare_splits(
         "predictors": predictors,
         "raw_predictors": list(raw),
         "indicators": {encoder.column: dict(zip(encoder.column_names, encoder.categories)) for encoder in encoders},
-        "logged_predictors": list(preprocessor.fitted.query("is_logged")["feature"]),
+        "logged_predictors": list(chain.preprocessor.fitted.query("is_logged")["feature"]),
     }
     sinks.write_record(spark, summary, f"{output_dir}/summary")
     return reduce(DataFrame.union, sets)
@@ -82,44 +81,14 @@ def raw_predictors(panel: Panel, include: Sequence[str] | None = None, exclude:
     return [name for name in panel.features if (name in named) == (include is None)]
 
 
-def save_preprocessor(spark: SparkSession, preprocessor: Preprocessor, output_dir: str) -> DataFrame:
-    """:func:`save_parameters`, with the ``recipe`` that says how to apply them."""
-    saved = save_parameters(preprocessor.parameters(spark), output_dir)
-    sinks.write_record(spark, asdict(preprocessor.recipe), f"{output_dir}/recipe")
-    return saved
+def apply_saved(rows: DataFrame, saved_dir: str, output_path: str, window_no: int | None = None) -> DataFrame:
+    """Transform new ``rows`` with the steps in ``saved_dir``, without refitting, and save them.
 
-
-def save_parameters(parameters: DataFrame, output_dir: str) -> DataFrame:
-    """Save one fit's parameters, a line per feature, and return them as read back."""
-    sinks.write_json(parameters.coalesce(1).sortWithinPartitions("pos"), f"{output_dir}/parameters")
-    return load_parameters(parameters.sparkSession, output_dir)
-
-
-def load_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.read_json(spark, f"{folder}/parameters", PARAMETER_SCHEMA)
-
-
-def load_preprocessor(spark: SparkSession, folder: str) -> Preprocessor:
-    recipe = sinks.read_record(spark, f"{folder}/recipe")
-    if recipe is None:
-        raise FileNotFoundError(f"No preprocessing has been saved in {folder}.")
-    return Preprocessor.from_parameters(load_parameters(spark, folder), Recipe(**recipe))
-
-
-def apply_saved(rows: DataFrame, saved_dir: str, output_path: str) -> DataFrame:
-    """Transform new ``rows`` with the preprocessing in ``saved_dir``, without refitting, and save them.
-
-    Predictors are matched by name, and follow the other columns, which are unchanged.
+    Predictors are matched by name, and follow the other columns, which are unchanged. Encoded columns
+    give way to their indicators, which come last. ``window_no`` picks among steps saved per window.
     """
-    preprocessor = load_preprocessor(rows.sparkSession, saved_dir)
-    predictors = list(preprocessor.fitted["feature"])
-    missing = [name for name in predictors if name not in rows.columns]
-    if missing:
-        raise SchemaError(f"The new rows lack the saved predictors {missing}.")
-    others = F.struct(*(quoted(name) for name in rows.columns if name not in predictors)).alias("others")
-    transformed = preprocessor.transform(rows.select(others, pack(predictors).alias("x")))
-    values = [f"get(x, {pos}) AS {quoted(name)}" for pos, name in enumerate(predictors)]
-    return sinks.write_parquet(transformed.selectExpr("others.*", *values), output_path)
+    key = () if window_no is None else (window_no,)
+    return sinks.write_parquet(FeatureChain.load(rows.sparkSession, saved_dir).apply(rows, key), output_path)
 
 
 def load_splits(spark: SparkSession, folder: str, splits: tuple[str, ...] = SPLITS, roles: Roles = Roles()) -> Panel:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from factorloom.functions.names import constant, pack
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import LOG_FIRST, Recipe
-from factorloom.plans import holdout, prepared_splits
+from factorloom.plans import holdout
+from factorloom.plans.feature_chain import FeatureChain
 from factorloom.sources import sinks
 from factorloom.sources.panel import Panel
 
@@ -22,7 +23,7 @@ def train_model(
     """Fit on the training years, tune on validation, and save the preprocessing and the ``model`` as JSON."""
     with holdout.Holdout(panel, recipe) as data:
         moments = holdout.split_moments(data.labelled("train", "valid"), ("train", "valid"))
-        prepared_splits.save_preprocessor(panel.rows.sparkSession, data.preprocessor, model_dir)
+        FeatureChain(data.preprocessor).save(panel.rows.sparkSession, model_dir)
     best = holdout.tune_ridge(moments, alphas).where("is_best").select("alpha", "valid_mse", "intercept", "coef")
     record = sinks.as_records(best)[0] | {"features": panel.features}
     sinks.write_record(panel.rows.sparkSession, record, f"{model_dir}/model")
@@ -44,7 +45,7 @@ class Scorer:
         record = sinks.read_record(spark, f"{model_dir}/model")
         if record is None:
             raise FileNotFoundError(f"No model has been saved in {model_dir}.")
-        preprocessor = prepared_splits.load_preprocessor(spark, model_dir)
+        preprocessor = FeatureChain.load(spark, model_dir).preprocessor
         return cls(record["features"], preprocessor, record["intercept"], record["coef"])
 
     def score(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

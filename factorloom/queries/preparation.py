@@ -15,6 +15,7 @@ from factorloom.operators.encoding import OneHot
 from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, RECIPES, WINSOR_FIRST, Recipe
 from factorloom.operators.vector_ranks import rank_vectors
 from factorloom.plans import prepared_splits
+from factorloom.plans.feature_chain import FeatureChain
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.walk_forward import WalkForward
 from factorloom.sources import feed, sinks
@@ -97,7 +98,7 @@ def listed_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_skewed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most skewed training features before and after a signed logarithm."""
-    panel = read_panel(spark, data_dir).labelled().where(OPEN_SPLITS.covers("train"))
+    panel = read_panel(spark, data_dir).labelled().through(OPEN_SPLITS, "train")
     with Holdout(panel, IMPUTE_ONLY, OPEN_SPLITS) as data:
         skew = checkpoint(preprocessing.skew_before_and_after_log(data.rows, panel.features))
     stages = skew.unpivot(["pos", "feature"], ["before", "after"], "stage", "abs_skew")
@@ -138,5 +139,5 @@ def cross_section_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved_parameters(panel: Panel, recipe: Recipe, folder: str) -> DataFrame:
-    with Holdout(panel.where(STUDY_SPLITS.covers("train")), recipe) as data:
-        return prepared_splits.save_preprocessor(panel.rows.sparkSession, data.preprocessor, folder).drop("pos")
+    with Holdout(panel.through(STUDY_SPLITS, "train"), recipe) as data:
+        return FeatureChain(data.preprocessor).save(panel.rows.sparkSession, folder).drop("pos")

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from factorloom.cluster import concurrently, output_folder
 from factorloom.functions.names import unpack
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
-from factorloom.operators import linear
+from factorloom.operators import linear, versions
 from factorloom.operators.benchmarks import with_entity_mean
 from factorloom.operators.features import with_log_size
 from factorloom.operators.recipes import LOG_FIRST, RECIPES
-from factorloom.plans import holdout, outperformance
+from factorloom.plans import category_models, holdout, outperformance
 from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.rolling_backtest import ridge_on_factors
 from factorloom.plans.rolling_models import RIDGE_ALPHAS
 from factorloom.plans.walk_forward import WINDOW, WalkForward
+from factorloom.sources import feed
 from factorloom.sources.panel import Panel, read_panel
+from factorloom.sources.tables import read_table
 
 FEATURE_COUNTS = (1, 5, 10, 20)
 
@@ -46,14 +48,14 @@ def outperformance_classifier(spark: SparkSession, data_dir: str, output_dir: st
 
 def tune_alpha_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of each ridge penalty, with the best one marked."""
-    with Holdout(read_panel(spark, data_dir).where(STUDY_SPLITS.covers("valid")), LOG_FIRST) as data:
+    with Holdout(read_panel(spark, data_dir).through(STUDY_SPLITS, "valid"), LOG_FIRST) as data:
         moments = holdout.split_moments(data.labelled(), ("train", "valid"))
     return holdout.tune_ridge(moments).select("grid_pos", "alpha", "n_valid", "valid_mse", "is_best")
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse linear models along a penalty grid, showing how few predictors a forecast needs."""
-    with Holdout(read_panel(spark, data_dir).where(STUDY_SPLITS.covers("train")), LOG_FIRST) as data:
+    with Holdout(read_panel(spark, data_dir).through(STUDY_SPLITS, "train"), LOG_FIRST) as data:
         return holdout.lasso_path(data).select("grid_pos", "term", "penalty", "objective", "coef")
 
 
@@ -89,7 +91,7 @@ def preprocessing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_alpha_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation Sharpe ratio of each ridge penalty's portfolio, with the best one marked."""
-    with ExpandingStudy(read_panel(spark, data_dir).where(OPEN_SPLITS.covers("valid"))) as study:
+    with ExpandingStudy(read_panel(spark, data_dir).through(OPEN_SPLITS, "valid")) as study:
         return study.alpha_scores
 
 
@@ -124,3 +126,18 @@ def rolling_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         ridge = ridge_on_factors(data)
         scored = data.with_y_null(ridge.scored_rows()).select("window_no", "id", "eom", "y", "y_null", "x")
         return data.panel.roles.restore(unpack(scored, [f"pred_ridge_{name}" for name in ridge.sets.names]))
+
+
+def rolling_category_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Walk-forward ridge forecasts with indicators for each window's own training countries and sectors."""
+    register, folder = read_table(spark, data_dir, "securities"), output_folder(spark, "categories", output_dir)
+    forecasts = category_models.category_forecasts(read_panel(spark, data_dir), folder, register=register)
+    return forecasts.withColumnRenamed("excntry_index", "country_index")
+
+
+def live_portfolio(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecasts and weights for the newest versions of newly delivered months, from a model of the latest ones."""
+    register, folder = read_table(spark, data_dir, "securities"), output_folder(spark, "live", output_dir)
+    category_models.train_live_model(read_panel(spark, data_dir), folder, register=register)
+    newest = versions.latest(feed.typed(feed.accepted(read_table(spark, data_dir, "panel_feed"))))
+    return category_models.live_portfolio(newest, folder, f"{folder}/portfolio", register, keep=["delivery_id"])

@@ -115,13 +115,16 @@ def r_squared(y: pd.Series, pred: pd.Series, null) -> float:
     return 1 - ((y - pred) ** 2).sum() / ((y - null) ** 2).sum()
 
 
-def rank_returns(rows: pd.DataFrame, pred: pd.Series, eps: float = 1e-8) -> pd.Series:
+def rank_weights(rows: pd.DataFrame, pred: pd.Series, eps: float = 1e-8) -> pd.Series:
     def to_unit_gross(weights):
         return (weights / (weights.abs().groupby(rows["eom"]).transform("sum") + eps)).fillna(0.0)
 
     ranks = pred.groupby(rows["eom"]).rank()
-    weights = to_unit_gross(to_unit_gross(ranks - ranks.groupby(rows["eom"]).transform("mean")).clip(-0.05, 0.05))
-    return (weights * rows[TARGET]).groupby(rows["eom"]).sum()
+    return to_unit_gross(to_unit_gross(ranks - ranks.groupby(rows["eom"]).transform("mean")).clip(-0.05, 0.05))
+
+
+def rank_returns(rows: pd.DataFrame, pred: pd.Series, eps: float = 1e-8) -> pd.Series:
+    return (rank_weights(rows, pred, eps) * rows[TARGET]).groupby(rows["eom"]).sum()
 
 
 def monthly_ics(rows: pd.DataFrame, values: pd.DataFrame, min_rows: int = 2) -> pd.DataFrame:

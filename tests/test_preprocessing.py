@@ -8,7 +8,7 @@ import pytest
 from factorloom.operators import preprocessing, windows
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import IMPUTE_FIRST, IMPUTE_ONLY, LOG_FIRST, RECIPES, Recipe
-from factorloom.plans import prepared_splits
+from factorloom.plans import feature_chain
 from tests import brute_force
 from tests.helpers import assert_same_rows, to_pandas, to_spark
 
@@ -87,7 +87,7 @@ def test_single_steps(spark, either_projection):
 
 def test_saved_parameters_come_back_unchanged(spark, awkward, tmp_path):
     parameters = Preprocessor.fit(to_spark(spark, awkward).where("is_train"), FEATURES, LOG_FIRST).parameters(spark)
-    assert_same_rows(prepared_splits.save_parameters(parameters, str(tmp_path)), to_pandas(parameters), rtol=0, atol=0)
+    assert_same_rows(feature_chain.save_parameters(parameters, str(tmp_path)), to_pandas(parameters), rtol=0, atol=0)
 
 
 def test_no_training_rows_leave_every_feature_zero(spark):

@@ -59,6 +59,18 @@ def test_the_apply_command_repeats_what_prepare_saved(spark, planted_dir, tmp_pa
     assert "lack the saved predictors ['trend']" in capsys.readouterr().err
 
 
+def test_the_apply_command_repeats_the_saved_indicators(spark, tmp_path):
+    rows = planted_panel(5)
+    rows["excntry"] = ["new" if row.eom.year > 2019 else ["A", "b", "B", None, ""][row.id] for row in rows.itertuples()]
+    panel = write_tables(tmp_path, panel=rows.assign(size_class=rows["id"] % 2)) + "/panel.parquet"
+    cli.main(f"prepare --panel {panel} --output {tmp_path}/splits --one-hot excntry size_class".split())
+    cli.main(f"apply --saved {tmp_path}/splits --panel {panel} --output {tmp_path}".split())
+    saved = pd.concat(pd.read_parquet(tmp_path / "splits" / split) for split in ("train", "valid", "test"))
+    indicators = {"excntry_A": 72, "excntry_B#1": 72, "excntry_b#2": 72, "excntry_null": 72, "size_class_1": 168}
+    assert dict(saved.iloc[:, -5:].sum()) == indicators
+    assert_same_rows(pd.read_parquet(tmp_path / "rows"), saved, rtol=0, atol=0)
+
+
 def test_trading_days_give_the_windows_of_the_month_end_twin(spark, tmp_path):
     month_ends = planted_panel(6)
     trading_days = month_ends.assign(eom=[row.eom - timedelta(row.id % 3) for row in month_ends.itertuples()])
