@@ -1,23 +1,26 @@
-"""Studies of a forecast table: comparing its models, combining them, and charging them for their trades."""
+"""Studies of a forecast table: comparing and combining its models, trading them, and explaining their returns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.cluster import checkpoint, lookup_table
-from factorloom.functions.names import pack, position_of, quoted, unpack
+from factorloom.cluster import checkpoint, collect_bounded, concurrently, lookup_table, spread
+from factorloom.functions.names import name_at, pack, position_of, quoted, unpack
 from factorloom.functions.numeric import finite, is_finite, zero_below
+from factorloom.functions.splits import STUDY_SPLITS, prune_days
 from factorloom.functions.statistics import annualised
-from factorloom.operators import evaluation, portfolio, trading_costs
+from factorloom.operators import attribution, evaluation, liquidity, portfolio, trading_costs
 from factorloom.operators.evaluation import WINDOW_SECTION
 from factorloom.operators.stacking import stacking_weights
 from factorloom.sources import forecasts, sinks
 from factorloom.sources.panel import Panel, Roles
 
 SPREAD_COLUMN = "bidaskhl_21d"
+VOLUME_COLUMN = "dolvol"
 RETURN_NOISE = 1e-12
 
 
@@ -97,3 +100,89 @@ def charge_costs(
     sinks.write_report(monthly, f"{output_dir}/monthly", "model", "eom")
     sinks.write_report(summary, f"{output_dir}/summary", "model", "series")
     return monthly
+
+
+def limit_by_liquidity(
+    table: DataFrame,
+    panel: Panel,
+    output_dir: str,
+    fund_sizes: Sequence[int] = liquidity.FUND_SIZES,
+    participation: float = liquidity.PARTICIPATION,
+    volume_column: str = VOLUME_COLUMN,
+) -> DataFrame:
+    """Per model, fund size and month: what is left of the rank-weighted portfolio if trades are limited.
+
+    A month's trade in a stock is at most ``participation`` of its volume in the ``panel``. ``shortfall``
+    is the summed distance of the holdings from their goals. A stock that a model no longer forecasts is
+    closed at once. Saves ``monthly``, and the annualised performance of each model and size as ``summary``.
+    """
+    predictions = forecasts.to_long(table, panel.roles).select(*WINDOW_SECTION, "id", "pred", "y")
+    weights = portfolio.rank_weights(predictions, WINDOW_SECTION)
+    months = weights.groupBy("model", "eom").agg(F.count_distinct("window_no").alias("n_windows"))
+    month_no = F.row_number().over(Window.partitionBy("model").orderBy("eom"))
+    calendar = lookup_table(months.withColumn("month_no", month_no), F.octet_length("model"))
+    goals = (
+        weights.groupBy("model", "eom", "id")
+        .agg(F.sum("weight").alias("weight"), F.avg("y").alias("y"))
+        .join(calendar, ["model", "eom"])
+        .select("model", "id", "eom", "month_no", "y", (F.col("weight") / F.col("n_windows")).alias("goal"))
+    )
+    first, last = calendar.agg(F.min("eom"), F.max("eom")).first()
+    quotes = prune_days(unpack(panel.with_features([volume_column]).dated_vectors(), ["volume"]), first, last)
+    tradable = liquidity.with_volumes(goals, quotes.where(F.col("eom").between(first, last)))
+
+    series, holding = ["model", "fund_size"], F.col("holding")
+    amounts = {
+        "gross_exposure": F.abs(holding),
+        "net_exposure": holding,
+        "shortfall": F.abs(F.col("goal") - holding),
+        "ret": holding * F.col("y"),
+    }
+    totals = (
+        liquidity.limited_holdings(tradable, sorted(set(fund_sizes)), participation)
+        .groupBy(*series, "eom")
+        .agg(F.count("*").alias("n_stocks"), *(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    )
+    rounded = {name: zero_below(F.col(name), RETURN_NOISE) for name in (*amounts, "cum_ret")}
+    monthly = checkpoint(portfolio.with_cumulative(totals, series).withColumns(rounded))
+    sinks.write_report(monthly, f"{output_dir}/monthly", *series, "eom")
+    sinks.write_report(monthly.groupBy(*series).agg(*annualised()), f"{output_dir}/summary", *series)
+    return monthly
+
+
+def attribute_returns(
+    table: DataFrame, panel: Panel, catalog: DataFrame, output_dir: str, known_until: date = STUDY_SPLITS.train_end
+) -> DataFrame:
+    """Regress each model's rank-weighted monthly return on the market and on the themes of the ``catalog``.
+
+    Every feature gives a long-short factor, turned so that it gained up to ``known_until``. ``theme_<n>``
+    is the mean of the factors whose ``feature`` has that ``grp_idx``. Saves ``factor_returns``,
+    ``theme_returns`` and the result, ``attribution``; see :func:`attribution.regress_series`.
+    """
+    spark, rows = table.sparkSession, panel.labelled().vectors()
+    listed = catalog.where(F.col("feature").isin(*panel.features) & F.col("grp_idx").isNotNull())
+
+    def factor_series() -> DataFrame:
+        returns = attribution.oriented(attribution.factor_returns(spread(rows), len(panel.features)), known_until)
+        return checkpoint(returns.withColumn("feature", name_at(panel.features)))
+
+    def model_series() -> DataFrame:
+        returns = portfolio.rank_returns(forecasts.to_long(table, panel.roles), WINDOW_SECTION)
+        return checkpoint(portfolio.average_overlaps(returns, ["model"]).withColumnRenamed("ret", "y"))
+
+    def theme_names() -> list[str]:
+        numbers = collect_bounded(listed.select("grp_idx").distinct(), "themes")["grp_idx"].to_pylist()
+        return [f"theme_{number}" for number in sorted(numbers)]
+
+    factors, models, names = concurrently(spark, [factor_series, model_series, theme_names])
+    term, terms = F.concat(F.lit("theme_"), F.col("grp_idx").cast("string")).alias("term"), [evaluation.MARKET, *names]
+    themes = factors.join(listed, "feature").groupBy("eom", term).agg(F.avg("ret").alias("ret"))
+    market = portfolio.market_returns(rows, ["eom"]).select("eom", F.lit(evaluation.MARKET).alias("term"), "ret")
+    in_order = F.sort_array(F.collect_list(F.struct(position_of(terms, "term"), "ret")))["ret"]
+    regressors = market.union(themes).groupBy("eom").agg(in_order.alias("x"))
+    explained = checkpoint(attribution.regress_series(models.join(regressors, "eom", "left"), ["model"], terms))
+
+    sinks.write_wide_report(factors, f"{output_dir}/factor_returns", "eom", "feature", panel.features, "ret")
+    sinks.write_wide_report(themes, f"{output_dir}/theme_returns", "eom", "term", names, "ret")
+    sinks.write_report(explained, f"{output_dir}/attribution", "model", "term")
+    return explained

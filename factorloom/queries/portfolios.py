@@ -73,6 +73,18 @@ def trading_cost_backtest(spark: SparkSession, data_dir: str, output_dir: str |
     return forecast_studies.charge_costs(_forecasts(spark, data_dir), read_panel(spark, data_dir), folder)
 
 
+def liquidity_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each model's exposure and return at three fund sizes, trading at most 5% of a stock's volume per month."""
+    folder = output_folder(spark, "liquidity", output_dir)
+    return forecast_studies.limit_by_liquidity(_forecasts(spark, data_dir), read_panel(spark, data_dir), folder)
+
+
+def factor_attribution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much of each model's portfolio return the market and the themes of the feature catalogue explain."""
+    catalog, folder = read_table(spark, data_dir, "feature_catalog"), output_folder(spark, "attribution", output_dir)
+    return forecast_studies.attribute_returns(_forecasts(spark, data_dir), read_panel(spark, data_dir), catalog, folder)
+
+
 def window_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Accuracy, portfolio performance and rank correlation of each model in each test window."""
     predictions = forecasts.to_long(_forecasts(spark, data_dir))
