@@ -88,7 +88,7 @@ def linear_map(forms: DataFrame, by: Sequence[str] = (), order: Sequence[str] =
         return table["intercept"].to_numpy(), matrices.to_matrix(table["coef"])
 
     stacked = matrices.broadcast_groups(forms.select(*by, *order, "intercept", "coef"), by, stack, "linear forms")
-    return lambda key, x: _affine(*stacked.value[key], x) if key in stacked.value else x[:, :0]
+    return lambda key, x: affine(*stacked.value[key], x) if key in stacked.value else x[:, :0]
 
 
 def evaluate(rows: DataFrame, forms: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
@@ -137,7 +137,7 @@ def holdout_errors(
     )
 
 
-def _affine(intercepts: np.ndarray, coefs: np.ndarray, x: np.ndarray) -> np.ndarray:
+def affine(intercepts: np.ndarray, coefs: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Sum feature by feature. BLAS may round equal rows differently, which would break their tie."""
     columns = np.ascontiguousarray(x.T)
     values = np.zeros((len(coefs), len(x)))

@@ -1,4 +1,4 @@
-"""Feature clusters and principal components."""
+"""Feature clusters, principal components and non-linear factors."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from factorloom.functions.names import unpack
 from factorloom.operators import factors, linear
 from factorloom.operators.moments import grouped_moments
 from factorloom.operators.recipes import IMPUTE_FIRST
+from factorloom.plans import compression
 from factorloom.plans.holdout import Holdout
 from factorloom.plans.rolling_backtest import save_cocluster_matrix
 from factorloom.plans.walk_forward import WINDOW, WalkForward
@@ -62,6 +63,11 @@ def pca_project(spark: SparkSession, data_dir: str, n_components: int = 10) -> D
         return unpack(projected, [f"pc{number + 1:02d}" for number in range(n_components)])
 
 
+def autoencoder_factors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every row's ten non-linear factors, learned on the training years, and the features rebuilt from them."""
+    return compression.compress(read_panel(spark, data_dir), output_folder(spark, "autoencoder", output_dir))
+
+
 def rolling_pca_scores(spark: SparkSession, data_dir: str, variance_share: float = 0.95) -> DataFrame:
     """Each window's test rows on as many training components as explain ``variance_share`` of the variance."""
     factors.check_variance_share(variance_share)
