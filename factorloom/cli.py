@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorloom.cluster import concurrently, tune_session
 from factorloom.functions.splits import OPEN_SPLITS, STUDY_SPLITS, SplitDates
-from factorloom.operators import association, factors, profiling
+from factorloom.operators import association, factors, liquidity, profiling
+from factorloom.operators.autoencoder import Training
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.recipes import RECIPES
 from factorloom.operators.selection import Selector
@@ -21,6 +22,8 @@ from factorloom.operators.trading_costs import DEFAULT_SPREAD
 from factorloom.operators.windows import TooFewMonths
 from factorloom.plans import (
     baseline,
+    category_models,
+    compression,
     forecast_studies,
     holdout,
     outperformance,
@@ -29,9 +32,10 @@ from factorloom.plans import (
     saved_returns,
     scoring,
     sweep,
+    tree_model,
 )
 from factorloom.plans.expanding import ExpandingSettings, expanding_backtest
-from factorloom.plans.rolling_backtest import ModelSettings
+from factorloom.plans.rolling_backtest import STUDIES, ModelSettings, Run, backtest
 from factorloom.plans.stability_study import StabilitySettings, stability_study
 from factorloom.plans.walk_forward import Layout, WalkForward, window_calendar
 from factorloom.sources import return_files, sinks
@@ -116,11 +120,12 @@ def _prepare(command: Parser) -> Job:
 
 def _apply(command: Parser) -> Job:
     """Transform new rows with saved preprocessing, without refitting."""
-    command.add_argument("--saved", required=True, help="output folder of the prepare or train command")
+    command.add_argument("--saved", required=True, help="output folder of a command that saves its preprocessing")
+    command.add_argument("--window", type=int, help="which window's, if it was saved for several")
     command.add_argument("--panel", required=True, help="Parquet table of the new rows")
 
     def run(spark: SparkSession, args: Arguments) -> None:
-        prepared_splits.apply_saved(read_parquet(spark, args.panel), args.saved, f"{args.output}/rows")
+        prepared_splits.apply_saved(read_parquet(spark, args.panel), args.saved, f"{args.output}/rows", args.window)
 
     return run
 
@@ -184,6 +189,102 @@ def _costs(command: Parser) -> Job:
     return run
 
 
+def _liquidity(command: Parser) -> Job:
+    """Backtest each model at several fund sizes, trading only a share of each stock's volume."""
+    _forecast_options(command)
+    command.add_argument("--panel", required=True, help="Parquet panel with the volumes")
+    _option(command, "--volume-column", forecast_studies.VOLUME_COLUMN, "traded value per month")
+    _option(command, "--fund-sizes", liquidity.FUND_SIZES, "in the units of the volume")
+    _option(command, "--participation", liquidity.PARTICIPATION, "largest share of a month's volume to trade")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        table, panel = _forecasts(spark, args), Panel.of(read_parquet(spark, args.panel), _roles(args))
+        limits = args.fund_sizes, args.participation, args.volume_column
+        forecast_studies.limit_by_liquidity(table, panel, args.output, *limits)
+
+    return run
+
+
+def _attribute(command: Parser) -> Job:
+    """Explain each model's portfolio return by the market and by themes of long-short factors."""
+    _panel_options(command)
+    command.add_argument("--forecasts", required=True, help="Parquet table with a pred_ column per model")
+    command.add_argument("--catalog", required=True, help="Parquet table of each feature and its theme, grp_idx")
+    _option(command, "--known-until", STUDY_SPLITS.train_end, "last day of the returns that decide a factor's sign")
+
+    def run(spark: SparkSession, args: Arguments) -> DataFrame:
+        tables = _forecasts(spark, args), _panel(spark, args), read_parquet(spark, args.catalog)
+        return forecast_studies.attribute_returns(*tables, args.output, args.known_until)
+
+    return run
+
+
+def _trees(command: Parser) -> Job:
+    """Fit boosted trees, save them as a table of nodes and score the later rows. Run it again to resume."""
+    defaults = tree_model.PENALISED_TREES
+    _panel_options(command)
+    _split_options(command, STUDY_SPLITS)
+    _boosting_options(command, defaults)
+    _option(command, "--max-depth", defaults.max_depths[0], "depth of the trees")
+    _option(command, "--min-child-weight", defaults.min_child_weights[0], "least rows per leaf")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        settings = _boosting(args, defaults, [args.max_depth], [args.min_child_weight])
+        tree_model.train_tree_model(_panel(spark, args), args.output, settings, _split_dates(args))
+
+    return run
+
+
+def _compress(command: Parser) -> Job:
+    """Fit an autoencoder on the training years, and save it with every row's non-linear factors."""
+    _panel_options(command)
+    _split_options(command, STUDY_SPLITS)
+    _option(command, "--factors", Training().n_factors, "factors per row")
+    _option(command, "--hidden", Training().hidden, "hidden units of the encoder and of the decoder")
+    _option(command, "--passes", Training().passes, "passes over the training rows")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        training = Training(args.factors, args.hidden, args.passes)
+        compression.compress(_panel(spark, args), args.output, training, _split_dates(args))
+
+    return run
+
+
+def _categories(command: Parser) -> Job:
+    """Forecast walk-forward with ridge on features and categories, and save each window's model."""
+    _panel_options(command)
+    _layout_options(command)
+    _option(command, "--eval-start", Layout().eval_start, "first day of the evaluation period")
+    _option(command, "--columns", category_models.COUNTRY_AND_SECTOR, "category columns to encode")
+    _option(command, "--alphas", ModelSettings().alphas, "ridge penalties to try")
+    command.add_argument("--register", help="Parquet table of stocks, with the category columns that the panel lacks")
+    command.add_argument("--live", action="store_true", help="save one model of the latest months instead")
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        layout = replace(_layout(args), eval_start=args.eval_start)
+        job = _panel(spark, args), args.output, args.columns, _register(spark, args), layout, args.alphas
+        if args.live:
+            category_models.train_live_model(*job)
+        else:
+            sinks.write_parquet(category_models.category_forecasts(*job), f"{args.output}/forecasts")
+
+    return run
+
+
+def _portfolio(command: Parser) -> Job:
+    """Turn new months into forecasts and long-short weights with a saved model."""
+    command.add_argument("--model", required=True, help="output folder of the categories command")
+    command.add_argument("--panel", required=True, help="Parquet table of the new rows, which need no target")
+    command.add_argument("--register", help="Parquet table of stocks, with the category columns that the rows lack")
+    _role_options(command)
+
+    def run(spark: SparkSession, args: Arguments) -> None:
+        rows = read_parquet(spark, args.panel).withColumnsRenamed({args.id_column: "id", args.date_column: "eom"})
+        category_models.live_portfolio(rows, args.model, f"{args.output}/portfolio", _register(spark, args))
+
+    return run
+
+
 def _baseline(command: Parser) -> Job:
     """Compare a per-stock average, least squares and tuned ridge on saved splits."""
     command.add_argument("--splits", required=True, help="output folder of the prepare command")
@@ -208,18 +309,17 @@ def _expanding(command: Parser) -> Job:
 
 
 def _rolling(command: Parser) -> Job:
-    """Run a walk-forward backtest: tune on early windows and evaluate on later ones."""
+    """Run a walk-forward backtest: tune on early windows and evaluate on later ones. Run it again to resume."""
     models = ModelSettings()
     _panel_options(command)
-    command.add_argument("--study", choices=sweep.STUDIES, default="full", help="which models to run")
+    command.add_argument("--study", choices=STUDIES, default="full", help="which models to run")
     _option(command, "--tag", "run", "names this run's folder below the output folder")
     _layout_options(command)
     _option(command, "--eval-start", Layout().eval_start, "first day of the evaluation period")
     _option(command, "--clusters", models.n_clusters, "feature clusters per window")
     command.add_argument("--factor-method", choices=factors.FACTOR_METHODS, default=models.factor_method)
     _option(command, "--alphas", models.alphas, "ridge penalties to try")
-    _option(command, "--trees", models.boosting.n_trees, "trees per model")
-    _option(command, "--learning-rate", models.boosting.learning_rate, "shrinkage of each tree")
+    _boosting_options(command, models.boosting)
     _option(command, "--max-depths", models.boosting.max_depths, "tree depths to try")
     _option(command, "--min-child-weights", models.boosting.min_child_weights, "least rows per leaf to try")
     _option(command, "--corr-limit", models.selector.corr_limit, "largest correlation among selected features")
@@ -233,7 +333,7 @@ def _rolling(command: Parser) -> Job:
             n_clusters=args.clusters,
             factor_method=args.factor_method,
             alphas=tuple(args.alphas),
-            boosting=Boosting(args.trees, args.learning_rate, tuple(args.max_depths), tuple(args.min_child_weights)),
+            boosting=_boosting(args, models.boosting, args.max_depths, args.min_child_weights),
             selector=Selector(args.corr_limit),
             ic_min_rows=args.ic_min_rows,
             weighting=FeatureWeighting(args.frequency_share, args.min_weight, args.sign_tolerance),
@@ -241,7 +341,7 @@ def _rolling(command: Parser) -> Job:
         windows = replace(_layout(args), eval_start=args.eval_start)
         folder = sweep.run_folder(args.output, args.study, args.tag)
         with WalkForward(_panel(spark, args), windows) as data:
-            return sweep.STUDIES[args.study](data, folder, settings).summary
+            return backtest(args.study, Run(data, folder, settings)).summary
 
     return run
 
@@ -250,7 +350,7 @@ def _sweep(command: Parser) -> Job:
     """Repeat a walk-forward backtest for every row of a configuration table. Run it again to resume."""
     _panel_options(command)
     command.add_argument("--configs", required=True, help="Parquet table with one row per run")
-    command.add_argument("--study", choices=sweep.STUDIES, default="full", help="which models to run")
+    command.add_argument("--study", choices=STUDIES, default="full", help="which models to run")
 
     def run(spark: SparkSession, args: Arguments) -> DataFrame:
         return sweep.sweep(_panel(spark, args), read_parquet(spark, args.configs), args.output, args.study)
@@ -372,13 +472,19 @@ COMMANDS = (
     _calendar,
     _baseline,
     _classify,
+    _trees,
+    _compress,
     _expanding,
+    _categories,
+    _portfolio,
     _rolling,
     _sweep,
     _stability,
     _scorecard,
     _ensemble,
     _costs,
+    _liquidity,
+    _attribute,
     _associate,
     _compound,
     _merge_feed,
@@ -419,6 +525,13 @@ def _layout_options(command: Parser) -> None:
     _option(command, "--step", Layout().step, "months between window starts")
 
 
+def _boosting_options(command: Parser, defaults: Boosting) -> None:
+    _option(command, "--trees", defaults.n_trees, "trees per model")
+    _option(command, "--learning-rate", defaults.learning_rate, "shrinkage of each tree")
+    _option(command, "--leaf-penalty", defaults.leaf_penalty, "rows added to each leaf, which shrink its value")
+    _option(command, "--bins", defaults.n_bins, "bins per feature, at most 256")
+
+
 def _split_options(command: Parser, defaults: SplitDates) -> None:
     days = {
         "start": "first training day",
@@ -445,6 +558,22 @@ def _forecasts(spark: SparkSession, args: Arguments) -> DataFrame:
     return roles.restore(with_month_ends(roles.adopt(read_parquet(spark, args.forecasts))))
 
 
+def _register(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    return read_parquet(spark, args.register).withColumnRenamed(args.id_column, "id") if args.register else None
+
+
+def _boosting(args: Arguments, defaults: Boosting, depths: Sequence[int], leaf_sizes: Sequence[float]) -> Boosting:
+    return replace(
+        defaults,
+        n_trees=args.trees,
+        learning_rate=args.learning_rate,
+        max_depths=tuple(depths),
+        min_child_weights=tuple(leaf_sizes),
+        leaf_penalty=args.leaf_penalty,
+        n_bins=args.bins,
+    )
+
+
 def _layout(args: Arguments) -> Layout:
     return Layout(args.train_months, args.test_months, args.step)
 
