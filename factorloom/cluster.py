@@ -119,18 +119,18 @@ class Workspace(ExitStack):
         return self.enter_context(cached(frame)) if self.is_compact else frame
 
 
-def lookup_table(frame: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+def lookup_table(frame: DataFrame, extra_bytes: Column | None = None, max_bytes: int | None = None) -> DataFrame:
     """Materialise one side of a join, and broadcast it only if it then measures small.
 
     ``extra_bytes`` is the size of a row's strings and arrays. A larger table is left to a shuffle
-    join, whose hot keys adaptive execution splits.
+    join, whose hot keys adaptive execution splits. A loop that makes many tables should lower ``max_bytes``.
     """
     table = checkpoint(frame)
     row_bytes = F.lit(16 * len(table.columns))
     if extra_bytes is not None:
         row_bytes += F.coalesce(extra_bytes, F.lit(0))
     size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if size <= (max_bytes or MAX_BROADCAST_BYTES) else table
 
 
 def splittable(totals: DataFrame) -> DataFrame:
