@@ -1,9 +1,11 @@
 from collections import Counter
+from zlib import crc32
 
 import pytest
 
 from factorloom.llm import language, queries
 from factorloom.llm.language import fit_profiles, identify_language
+from tests.helpers import write_tables
 from tests.llm.corpora import documents, rows_of, stored
 
 
@@ -48,3 +50,17 @@ def test_query_is_accurate_on_held_out_documents(spark, data_dir):
     langs = {doc["doc_id"]: doc["lang"] for doc in stored(data_dir, "documents")}
     held_out = [row for row in rows_of(queries.language_id(spark, data_dir)) if row["held_out"]]
     assert sum(row["lang_pred"] == langs[row["doc_id"]] for row in held_out) > 0.97 * len(held_out) > 0
+
+
+def test_query_matches_profiles_of_the_training_rows_whatever_the_held_out_labels(spark, tiny_dir, tmp_path):
+    docs = sorted(stored(tiny_dir, "documents"), key=lambda doc: doc["doc_id"])
+    langs = ["wrong" if crc32(b"%d" % doc["doc_id"]) % 4 == 2 else doc["lang"] for doc in docs]
+    table = {"doc_id": [doc["doc_id"] for doc in docs], "text": [doc["text"] for doc in docs], "lang": langs}
+    profiles = {
+        lang: profile(" ".join(text for text, own in zip(table["text"], langs) if own == lang), 1000)
+        for lang in sorted(set(langs) - {"wrong"})
+    }
+    for row, text in zip(rows_of(queries.language_id(spark, write_tables(tmp_path, documents=table))), table["text"]):
+        own = profile(text, 400).items()
+        distances = {lang: sum(abs(known.get(g, at + 1000) - at) for g, at in own) for lang, known in profiles.items()}
+        assert row["lang_pred"] == (min(distances, key=distances.get) if own else "und")

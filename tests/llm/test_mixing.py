@@ -4,7 +4,9 @@ from math import exp, lgamma, log
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.llm import queries
 from factorloom.llm.mixing import mix_sources, repetition_rates
+from factorloom.sources.tables import read_table
 from tests.llm.corpora import documents
 
 
@@ -46,3 +48,13 @@ def test_default_shares_follow_the_square_root_of_size(skewed):
     shares = {row.source: row.share for row in repetition_rates(skewed).collect()}
     roots = {"big": 4000**0.5, "small": 30, None: 99**0.5, "blank": 0}
     assert shares == pytest.approx({source: root / sum(roots.values()) for source, root in roots.items()})
+
+
+def test_query_matches_counts_worked_out_per_document(spark, tiny_dir):
+    columns = "doc_id", "source", F.length("text"), F.xxhash64(F.lit(0), "doc_id", "text")
+    docs, sizes = read_table(spark, tiny_dir, "documents").select(*columns).collect(), Counter()
+    for _, source, size, _ in docs:
+        sizes[source] += size
+    scale = sizes.total() / sum(size**0.5 for size in sizes.values())
+    expected = {i: poisson_quantile(scale / sizes[source] ** 0.5, (h % 2**64 >> 11) / 2**53) for i, source, _, h in docs}
+    assert Counter(row.doc_id for row in queries.source_mix(spark, tiny_dir).collect()) == Counter(expected)

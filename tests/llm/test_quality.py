@@ -6,6 +6,7 @@ import pytest
 
 from factorloom.llm import queries
 from factorloom.llm.quality import PRIOR_COUNT, fit_log_ratios, judge_quality
+from factorloom.sources.tables import read_table
 from tests.llm.corpora import documents, rows_of, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -61,3 +62,11 @@ def test_query_counts_exactly_and_separates_good_from_junk(spark, data_dir):
         assert rule_counts(doc["text"]).items() <= result[doc["doc_id"]].items()
     outcomes = Counter((label["quality"], result[label["doc_id"]]["kept"]) for label in stored(data_dir, "labels"))
     assert outcomes[1, True] > 9 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True]
+
+
+def test_documents_outside_the_trusted_set_are_judged_as_well(spark, data_dir):
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    judged = judge_quality(docs, fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0")))
+    held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    outcomes = Counter(map(tuple, held_out.select("quality", "kept").collect()))
+    assert outcomes[1, True] > 9 * outcomes[1, False] and outcomes[0, False] > 9 * outcomes[0, True], outcomes
