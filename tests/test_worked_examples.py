@@ -9,7 +9,7 @@ import pytest
 
 from factorloom.queries import ingestion, monitors, portfolios, preparation, signals
 from tests.helpers import assert_same_rows, write_tables
-from tests.synthetic import TARGET
+from tests.synthetic import TARGET, month_ends
 
 NOV_15, DEC_15, JAN_16 = date(2015, 11, 30), date(2015, 12, 31), date(2016, 1, 31)
 NOV_18, DEC_18, JAN_19 = date(2018, 11, 30), date(2018, 12, 31), date(2019, 1, 31)
@@ -209,3 +209,76 @@ def test_ranked_features(spark, ranked_folder):
         ("t_stat", 2, "falling", 0.0, "-"),
         ("t_stat", 3, "flat", 0.0, "tie"),
     )
+
+
+def test_market_return(spark, folder):
+    returns = portfolios.market_return(spark, folder)
+    assert_rows(returns, (NOV_15, 1, 0.1, 0.1), (DEC_15, 3, 0.3, 0.43), (JAN_19, 1, 0.5, 1.145))
+
+
+def test_prediction_ic(spark, folder):
+    assert_rows(
+        portfolios.prediction_ic(spark, folder),
+        *[("up", NOV_18, 3, 1.0), ("up", DEC_18, 3, 0.5), ("up", JAN_19, 3, -1.0)],
+        *[("flat", NOV_18, 3, None), ("flat", DEC_18, 3, None)],
+    )
+
+
+def test_summary_metrics(spark, folder, tmp_path):
+    """A year later all three months count, and the market earns 0, 1/30 and 0 in them."""
+    rows = pd.read_parquet(f"{folder}/forecasts.parquet")
+    later = write_tables(tmp_path, forecasts=rows.assign(eom=[day.replace(year=day.year + 1) for day in rows["eom"]]))
+    assert_rows(
+        portfolios.summary_metrics(spark, later),
+        ("up", 3, 1.2, 0.2 * sqrt(12), sqrt(3), 1 / 6, sqrt(13 / 12), 1 / sqrt(13)),
+        ("flat", 2, 0.0, 0.0, None, None, None, None),
+        ("market", 3, 2 / 15, 1 / 15, 2.0, None, None, None),
+    )
+
+
+def test_listed_log_features(spark, tmp_path):
+    panel = table(
+        f"id eom {TARGET} me dolvol ami_126d ni_me sale_gr1",
+        (1, NOV_15, 0.1, 0.0, 1 - e, nan, 0.0, inf),
+        (2, DEC_15, 0.1, e - 1, nan, nan, 0.0, e**2 - 1),
+        (3, DEC_15, 0.1, e**3 - 1, nan, nan, 0.0, nan),
+        (4, DEC_15, nan, 99.0, 99.0, 99.0, 99.0, 99.0),
+        (5, JAN_16, 0.1, nan, 0.0, 7.0, 1 - e**9, nan),
+    )
+    assert_rows(
+        preparation.listed_log_features(spark, write_tables(tmp_path, stock_panel=panel)),
+        (1, NOV_15, 0.0, -1.0, 0.0, 0.0, 2.0),
+        (2, DEC_15, 1.0, -1.0, 0.0, 0.0, 2.0),
+        (3, DEC_15, 3.0, -1.0, 0.0, 0.0, 2.0),
+        (5, JAN_16, 1.0, 0.0, 0.0, -9.0, 2.0),
+    )
+
+
+@pytest.fixture(scope="module")
+def three_years():
+    """``me`` ranks 50 stocks backwards for six months and perfectly after. The seventh month has only 29."""
+    keys = [(stock, number) for number in range(36) for stock in range(29 if number == 6 else 50)]
+    months = month_ends("2010-01-01", 36)
+    rows = [(stock, months[n], stock / 100, float(49 - stock if n < 6 else stock), 1.0) for stock, n in keys]
+    return table(f"id eom {TARGET} me age", *rows)
+
+
+def test_rolling_feature_ic(spark, three_years, tmp_path):
+    ics = signals.rolling_feature_ic(spark, write_tables(tmp_path, stock_panel=three_years))
+    assert_rows(ics, (0, "me", 23, (17 - 6) / 23), (0, "age", 0, None))
+
+
+def test_window_audit(spark, three_years, tmp_path):
+    first, eighth, last = date(2010, 1, 31), date(2010, 8, 31), date(2012, 12, 31)
+    log = table(
+        "run_id window_no train_start train_end picked error_text",
+        *[(1, 0, first, last, ["me", "me", "age", "other", None], None)] * 2,
+        (1, 1, first, eighth, ["me"], None),
+        (1, 2, eighth, last, ["me"], "made-up failure"),
+    )
+    assert_rows(
+        signals.window_audit(spark, write_tables(tmp_path, stock_panel=three_years, selector_picks=log)),
+        (1, 0, first, last, 1779, "ok", 3, 1, (29 - 6) / 35),
+        (1, 1, first, eighth, 379, "too_few_rows", 1, 1, (6 - 1) / 7),
+        (1, 2, eighth, last, 1450, "error", 0, 0, None),
+    )
