@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators import matrices
-from factorloom.operators.histograms import merge_parts
 from factorloom.operators.linear import affine
+from factorloom.operators.merging import merge_parts
 from factorloom.operators.moments import Moments
 
 ROWS_PER_BLOCK = 100_000

@@ -77,7 +77,9 @@ def midway_edges(
     return {key: _closed(np.nextafter(lines, -np.inf)) for key, lines in midway.items()}
 
 
-def binned_pieces(rows: DataFrame, by: Sequence[str], inputs: VectorMap, binnings: Mapping[tuple, Binning]) -> DataFrame:
+def binned_pieces(
+    rows: DataFrame, by: Sequence[str], inputs: VectorMap, binnings: Mapping[tuple, Binning]
+) -> DataFrame:
     """``PIECE_FIELDS``: some rows of one share, with the sums of their targets and of their hashes.
 
     A row's share follows from its content, salted with its partition. So a task that is run again deals

@@ -247,7 +247,8 @@ def _problems(pieces: DataFrame, keys: Sequence[_Key], fits: Sequence[Fit]) -> l
     distinct, problems = {}, []
     for key, checksum, total in zip(keys, checksums, totals, strict=True):
         fingerprint = key.binning.n_rows, *key.binning.edges.shape, total, int(checksum) % 2**64
-        problem = distinct.setdefault(fingerprint, _Problem(fingerprint, key.binning, float(total) / key.binning.n_rows))
+        mean = float(total) / key.binning.n_rows
+        problem = distinct.setdefault(fingerprint, _Problem(fingerprint, key.binning, mean))
         for setting in key.settings.values():
             ensemble = problem.ensembles.setdefault(setting, Ensemble(setting))
             ensemble.n_trees = max(ensemble.n_trees, fits[key.fit_no].boosting.n_trees)

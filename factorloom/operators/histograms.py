@@ -13,7 +13,6 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from functools import lru_cache, partial
-from itertools import accumulate
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -21,19 +20,19 @@ from pyspark.sql import DataFrame
 
 from factorloom import cluster
 from factorloom.operators.binning import Binning
+from factorloom.operators.merging import merge_parts, numbering
 from factorloom.operators.trees import Histograms, Line, Path, Request
 
 ROWS_PER_TASK = 250_000
 MIN_ROWS_PER_TASK = 10_000
 MIN_SHARES = 2
-MERGE_FAN_IN = 16
 TREES_PER_CHECKPOINT = 10
 CHUNK_ROWS = 2048
 REMEMBERED_NODES = 32
 
 
 def share_count(n_rows: int, spare_cores: int) -> int:
-    """How many tasks share a key's rows. It is never just one."""
+    """How many tasks share these rows. It is never just one."""
     return max(math.ceil(n_rows / ROWS_PER_TASK), min(spare_cores, n_rows // MIN_ROWS_PER_TASK), MIN_SHARES)
 
 
@@ -48,9 +47,9 @@ class BinnedRows(AbstractContextManager):
         # Dealing the costliest shares first evens out the tasks.
         by_cost = sorted(binnings, key=lambda own: -own.n_rows * len(own.edges) / own.n_shares)
         n_shares = {own.key_no: own.n_shares for own in by_cost}
-        n_busy = min(sum(n_shares.values()), self._spark.sparkContext.defaultParallelism)
-        n_tasks = max(math.ceil(sum(own.n_rows for own in binnings) / ROWS_PER_TASK), n_busy, MIN_SHARES)
-        dealt = pieces.rdd.mapPartitions(partial(_keyed, set(n_shares))).partitionBy(n_tasks, _numbering(n_shares))
+        n_rows, n_cores = sum(own.n_rows for own in binnings), self._spark.sparkContext.defaultParallelism
+        n_tasks = share_count(n_rows, min(sum(n_shares.values()), n_cores))
+        dealt = pieces.rdd.mapPartitions(partial(_keyed, set(n_shares))).partitionBy(n_tasks, numbering(n_shares))
 
         cluster.prepare_checkpoints(self._spark)
         self._bins = dealt.mapPartitions(_gather_bins, preservesPartitioning=True)
@@ -106,30 +105,6 @@ class BinnedRows(AbstractContextManager):
             self._checkpointed = self._residuals
 
 
-def merge_parts[T](parts: RDD, n_parts: Mapping[int, int], add: Callable[[T, T], T]) -> dict[int, T]:
-    """Add up the values of ``((key, part), value)`` by key, whose parts are numbered from 0.
-
-    Each level of shuffles merges ``MERGE_FAN_IN`` neighbouring parts into one, until few enough are left
-    to collect. So more rows mean more levels and more reducers, but never a larger reducer.
-    """
-    fan_in = MERGE_FAN_IN
-    while sum(n_parts.values()) > MIN_SHARES * len(n_parts) + fan_in:
-        n_needed = max(math.ceil(sum(n_parts.values()) / fan_in), parts.context.defaultParallelism)
-        n_parts = {key: math.ceil(count / fan_in) for key, count in n_parts.items()}
-        regrouped = parts.map(lambda part: ((part[0][0], part[0][1] // fan_in), part[1]))
-        parts = regrouped.reduceByKey(add, min(n_needed, sum(n_parts.values())), _numbering(n_parts))
-    merged = {}
-    for (key, _), value in parts.collect():
-        merged[key] = add(merged[key], value) if key in merged else value
-    return merged
-
-
-def _numbering(counts: Mapping[int, int]) -> Callable[[tuple[int, int]], int]:
-    """Numbers the parts of all keys consecutively, so that those of one key go to different tasks."""
-    firsts = dict(zip(counts, accumulate(counts.values(), initial=0)))
-    return lambda part: firsts[part[0]] + part[1]
-
-
 def _keyed(wanted: set[int], pieces: Iterable) -> Iterator[tuple]:
     return (((piece.key_no, piece.share), (piece.bins, piece.targets)) for piece in pieces if piece.key_no in wanted)
 

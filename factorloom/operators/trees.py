@@ -164,7 +164,8 @@ class Learner:
         return 0, self._n_bins - 1, place, 0.0
 
     def _split(self, node: Node, cell: int) -> Split:
-        (feature, last_bin), n_left, left_total = divmod(cell, self._n_bins), node.counts.item(cell), node.sums.item(cell)
+        feature, last_bin = divmod(cell, self._n_bins)
+        n_left, left_total = node.counts.item(cell), node.sums.item(cell)
         left = Node(node.line, (*node.path, (feature, last_bin, False)), n_left, left_total)
         right = Node(node.line, (*node.path, (feature, last_bin, True)), node.n_rows - n_left, node.total - left_total)
         return Split(node, (left, right))

@@ -144,7 +144,7 @@ def _split_blocks(rows: DataFrame, by: Sequence[str], block_rows: int, cuts: Bro
         pos, counts = np.repeat(np.arange(len(x)), list(map(len, values))), np.concatenate(counts)
         starts = np.flatnonzero(np.diff(pos, prepend=-1) | np.diff(located, prepend=-1))
         bounds = np.r_[starts, len(counts)]
-        lists = {"values": to_lists(np.concatenate(values), bounds), "counts": to_lists(counts.astype(np.int32), bounds)}
+        lists = {"values": to_lists(np.concatenate(values), bounds), "counts": to_lists(np.int32(counts), bounds)}
         described = {"pos": pos[starts], "range": located[starts], "n": np.add.reduceat(counts, starts)}
         yield from _filled(fields, matrices.keyed_table(own.select([*by, "block"]), **described, **lists))
 

@@ -45,7 +45,8 @@ class Compressor:
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns to ``keep``, with ``factors``, ``rebuilt`` and ``mse``, for rows with the raw feature columns."""
-        return autoencoder.encode(self.chain.inputs(rows, keep), self.model).select("row.*", "factors", "rebuilt", "mse")
+        encoded = autoencoder.encode(self.chain.inputs(rows, keep), self.model)
+        return encoded.select("row.*", "factors", "rebuilt", "mse")
 
 
 def compress(

@@ -10,9 +10,9 @@ import pytest
 from pyspark import TaskContext
 
 from factorloom import cluster
-from factorloom.operators import boosting, histograms
+from factorloom.operators import boosting, histograms, merging
 from factorloom.operators.boosting import Boosting, Fit
-from factorloom.operators.histograms import BinnedRows, merge_parts
+from factorloom.operators.histograms import BinnedRows
 from tests.helpers import to_spark
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
 
@@ -51,9 +51,9 @@ def test_no_reducer_merges_more_than_its_fan_in(spark, monkeypatch):
         task = TaskContext.get()
         return left[0] + right[0], left[1] + right[1] + Counter([(task.stageId(), task.partitionId())] if task else [])
 
-    monkeypatch.setattr(histograms, "MERGE_FAN_IN", 4)
+    monkeypatch.setattr(merging, "FAN_IN", 4)
     parts = spark.sparkContext.parallelize([((0, part), (part, Counter())) for part in range(100)], 4)
-    total, additions = merge_parts(parts, {0: 100}, add)[0]
+    total, additions = merging.merge_parts(parts, {0: 100}, add)[0]
     in_reducers = [count for (stage, _), count in additions.items() if stage > min(additions)[0]]
     assert total == sum(range(100)) and max(in_reducers) == 3
 
@@ -63,8 +63,9 @@ def test_many_shares_and_lost_caches_give_the_same_models(spark, rows, undisturb
         for number in list(spark.sparkContext._jsc.getPersistentRDDs()):
             spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master().removeRdd(number, True)
 
-    for name, value in {"ROWS_PER_TASK": 170, "MERGE_FAN_IN": 2, "TREES_PER_CHECKPOINT": 2}.items():
-        monkeypatch.setattr(histograms, name, value)
+    monkeypatch.setattr(merging, "FAN_IN", 2)
+    monkeypatch.setattr(histograms, "ROWS_PER_TASK", 170)
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 2)
     after_each_pass(lose_all_caches)
     assert boosting.fit(rows, [], SETTINGS).collect() == undisturbed
 

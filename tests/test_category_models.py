@@ -98,7 +98,8 @@ def test_the_live_model_weights_the_newest_versions_of_new_months(spark, panel,
     write_tables(tmp_path, new=new.drop(columns=TARGET), short=new.drop(columns="step"))
     command = f"portfolio --model {folder}/live --register {folder}/securities.parquet --output {folder} --panel"
     cli.main(f"{command} {folder}/new.parquet".split())
-    assert_same_rows(spark.read.parquet(f"{folder}/portfolio").select("id", "eom", "pred"), actual[["id", "eom", "pred"]])
+    columns = ["id", "eom", "pred", "weight"]
+    assert_same_rows(spark.read.parquet(f"{folder}/portfolio").select(columns), actual[columns])
     with pytest.raises(SystemExit):
         cli.main(f"{command} {folder}/short.parquet".split())
     assert "lack the saved predictors ['step']" in capsys.readouterr().err
