@@ -57,7 +57,8 @@ def scan_licenses(
         return let(known, lambda names: F.when(names != "", names).otherwise(other))
 
     def describe(sentence: Column) -> Column:
-        return F.when(is_legal(sentence), let(_normalised(sentence), identifiers)).when(sentence.rlike(TWO_WORDS), PROSE)
+        legal = let(_normalised(sentence), identifiers)
+        return F.when(is_legal(sentence), legal).when(sentence.rlike(TWO_WORDS), PROSE)
 
     def sequence_of(text: Column) -> Column:
         tags_apart = F.regexp_replace(text, TAG_LINE, "\n\nspdx-license-identifier: $1\n\n")

@@ -213,4 +213,5 @@ def _read_paths(batches: Batches) -> Batches:
                 numbers = np.hstack([numbers, np.tile(len(steps) + np.arange(len(above)), (len(rows), 1))])
                 flat = pa.concat_arrays([pa.array(steps, STEP), above]).take(numbers.ravel())
                 proofs = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * numbers.shape[1], flat)
-                yield pa.record_batch({"row": rows, "subroot": pa.repeat(stored["subroot"], len(rows)), "proof": proofs})
+                subroots = pa.repeat(stored["subroot"], len(rows))
+                yield pa.record_batch({"row": rows, "subroot": subroots, "proof": proofs})

@@ -96,7 +96,8 @@ class WordCounts:
         weights = (1 + np.log(self.counts)) * factors
         weights = np.rint(UNIT * weights / np.sqrt(np.bincount(self.rows, weights**2))[self.rows]).astype(np.int32)
         is_known = terms >= 0
-        return Vectors(self.rows[is_known].searchsorted(np.arange(self.n_texts + 1)), terms[is_known], weights[is_known])
+        bounds = self.rows[is_known].searchsorted(np.arange(self.n_texts + 1))
+        return Vectors(bounds, terms[is_known], weights[is_known])
 
 
 @dataclass(frozen=True)
@@ -214,7 +215,8 @@ def _count_holders(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             clean, toxic = np.bincount(cells, minlength=2 * len(found.hashes)).reshape(-1, 2).T
             yield pa.record_batch({"word": found.hashes, "clean": clean, "toxic": toxic})
 
-    totals = map_batches(examples, count, "word bigint, clean bigint, toxic bigint").groupBy("word").sum("clean", "toxic")
+    counts = map_batches(examples, count, "word bigint, clean bigint, toxic bigint")
+    totals = counts.groupBy("word").sum("clean", "toxic")
     listed = cluster.collect_bounded(totals, "words in the examples", MAX_POSTINGS).sort_by("word")
     words, *holders = map(np.asarray, listed.columns)
     if np.sum(holders) > MAX_POSTINGS:

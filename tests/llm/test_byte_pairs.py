@@ -75,7 +75,8 @@ def test_long_and_missing_texts_come_back_unchanged(spark, vocabulary, public_en
 
 def test_unknown_ids_decode_to_null(spark):
     rows = spark.createDataFrame([([195],), ([],), (None,), ([1, 256],), ([-1],), ([None],)], "token_ids array<int>")
-    assert [row.decoded for row in decode_tokens(rows.coalesce(1), SINGLE_BYTES).collect()] == [b"\xc3", b"", *[None] * 4]
+    decoded = [row.decoded for row in decode_tokens(rows.coalesce(1), SINGLE_BYTES).collect()]
+    assert decoded == [b"\xc3", b"", *[None] * 4]
 
 
 def test_query_matches_the_public_encoder(spark, data_dir, public_encoder):

@@ -56,5 +56,5 @@ def test_query_matches_counts_worked_out_per_document(spark, tiny_dir):
     for _, source, size, _ in docs:
         sizes[source] += size
     scale = sizes.total() / sum(size**0.5 for size in sizes.values())
-    expected = {i: poisson_quantile(scale / sizes[source] ** 0.5, (h % 2**64 >> 11) / 2**53) for i, source, _, h in docs}
+    expected = {i: poisson_quantile(scale / sizes[s] ** 0.5, (h % 2**64 >> 11) / 2**53) for i, s, _, h in docs}
     assert Counter(row.doc_id for row in queries.source_mix(spark, tiny_dir).collect()) == Counter(expected)
