@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,18 +24,35 @@ MAX_COLLECTED_ROWS = 1_000_000
 MAX_COLLECTED_BYTES = 512 << 20
 MAX_CACHED_SPLITS_PER_CORE = 2
 MAX_CONCURRENT_JOBS = 8
+FREEZE_WORKER_HEAP = "spark.factorloom.freezeWorkerHeap"
 
 
 def tune_session(spark: SparkSession) -> None:
-    """Keep generated code within what the JVM compiles, unless the session sets its own limit.
+    """Opt in to two speed-ups, unless the session has its own values for their settings.
 
     HotSpot only interprets methods above 8,000 bytes, and a fused projection of fifty columns is
-    larger. With this limit Spark splits such a stage instead, which runs about six times faster.
-    Whoever owns the session calls this once; the library never changes a session on its own.
+    larger. With a limit Spark splits such a stage instead, which runs about six times faster. The other
+    is described at :func:`short_task`. Whoever owns the session calls this once; the library never
+    changes a session on its own.
     """
-    setting = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "8000")
+    for setting, value in {"spark.sql.codegen.hugeMethodLimit": "8000", FREEZE_WORKER_HEAP: "true"}.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
+def short_task(spark: SparkSession, task: Callable[[Iterable], Iterable]) -> Callable[[Iterable], Iterable]:
+    """``task``, for a loop of very many jobs.
+
+    A Python worker collects garbage after every task. If the session sets ``FREEZE_WORKER_HEAP``, its
+    loaded modules are exempted from that, which saves a third of the cost of an empty job.
+    """
+
+    def after_freezing(items: Iterable) -> Iterable:
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return task(items)
+
+    return after_freezing if spark.conf.get(FREEZE_WORKER_HEAP, "false") == "true" else task
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -22,6 +22,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.cluster import short_task
 from factorloom.operators import matrices
 from factorloom.operators.linear import affine
 from factorloom.operators.merging import merge_parts
@@ -120,8 +121,8 @@ def fit(rows: DataFrame, moments: Moments, training: Training = Training()) -> A
     blocks = _blocks(rows, n_blocks).persist(StorageLevel.MEMORY_AND_DISK)
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        parts = blocks.mapPartitions(partial(_block_sums, start.with_weights(weights.astype(np.float32)), moments.n))
-        sums = merge_parts(parts, {0: n_blocks}, add)[0] / SUM_STEPS
+        task = short_task(rows.sparkSession, partial(_block_sums, start.with_weights(np.float32(weights)), moments.n))
+        sums = merge_parts(blocks.mapPartitions(task), {0: n_blocks}, add)[0] / SUM_STEPS
         return sums[0], sums[1:]
 
     try:

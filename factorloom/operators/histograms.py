@@ -27,7 +27,7 @@ ROWS_PER_TASK = 250_000
 MIN_ROWS_PER_TASK = 10_000
 MIN_SHARES = 2
 TREES_PER_CHECKPOINT = 10
-CHUNK_ROWS = 2048
+COUNT_BITS = 10
 REMEMBERED_NODES = 32
 
 
@@ -84,7 +84,8 @@ class BinnedRows(AbstractContextManager):
         try:
             blocks = self._bins.union(self._residuals) if needs_residuals else self._bins
             n_parts = {number: self._binnings[number].n_shares for number in requests}
-            return merge_parts(blocks.mapPartitions(partial(_count, wanted)), n_parts, _add)
+            count = cluster.short_task(self._spark, partial(_count, wanted))
+            return merge_parts(blocks.mapPartitions(count), n_parts, _add)
         finally:
             if previous is not self._residuals:
                 self._retire(previous)
@@ -160,21 +161,38 @@ def _count(wanted: Mapping[int, tuple], blocks: Iterable[tuple]) -> Iterator[tup
     for share, (bins, *held) in _by_share(blocks):
         if share[0] in wanted:
             (n_bins, n_rows, requests), width, rows_at = wanted[share[0]], bins.shape[1], _row_finder(bins)
-            counts = np.zeros((len(requests), width * n_bins), np.int64)
-            sums = np.zeros_like(counts[: sum(line is not None for line, _ in requests)])
-            first_cells = np.tile(np.arange(width) * n_bins, min(CHUNK_ROWS, len(bins)))
+            first_cells = np.tile(np.arange(width, dtype=np.min_scalar_type(width * n_bins)) * n_bins, 1 << COUNT_BITS)
+            sums, counts = np.empty((2, len(requests), width * n_bins), np.int64)
             for place, (line, path) in enumerate(requests):
                 rows = rows_at(path)
-                for start in range(0, len(rows), CHUNK_ROWS):
-                    chunk = rows[start : start + CHUNK_ROWS]
-                    cells = first_cells[: len(chunk) * width] + bins.take(chunk, axis=0).ravel()
-                    np.add.at(counts[place], cells, 1)
-                    if line is not None:
-                        # An unpickled array has its own copy of its type, on which ``add.at`` is ten times slower.
-                        np.add.at(sums[place], cells, held[0][line].take(chunk).view(np.int64).repeat(width))
+                residuals = None if line is None else held[0][line].take(rows)
+                sums[place], counts[place] = _tally(bins.take(rows, axis=0), residuals, first_cells, width * n_bins)
+            sums = sums[: sum(line is not None for line, _ in requests)]
             sums, counts = (cells.reshape(-1, width, n_bins).cumsum(2).reshape(cells.shape) for cells in (sums, counts))
             yield share, (sums, counts.astype(np.min_scalar_type(n_rows)))
 
 
+def _tally(bins: np.ndarray, residuals: np.ndarray | None, first_cells: np.ndarray, n_cells: int) -> tuple:
+    """The sum of residuals and the number of rows in each cell.
+
+    Both take one addition per cell: a row counts 1 in the low bits and its residual in the high ones.
+    Chunks of rows are short enough for neither part to overflow.
+    """
+    largest = 0 if residuals is None else int(np.abs(residuals).max(initial=0))
+    low_bits = min((62 - largest.bit_length()) // 2, COUNT_BITS)
+    chunk_rows = (1 << low_bits) - 1
+    packed = np.zeros((len(bins) // chunk_rows + 1, n_cells), np.int64)
+    # An unpickled array has its own copy of its type, on which ``add.at`` is ten times slower.
+    amounts = None if residuals is None else (residuals.view(np.int64) << low_bits) + 1
+    for total, start in zip(packed, range(0, len(bins), chunk_rows)):
+        chunk = slice(start, start + chunk_rows)
+        cells = (bins[chunk].ravel() + first_cells[: bins[chunk].size]).astype(np.intp)
+        if amounts is None:
+            total += np.bincount(cells, minlength=n_cells)
+        else:
+            np.add.at(total, cells, amounts[chunk].repeat(bins.shape[1]))
+    return (packed >> low_bits).sum(axis=0), (packed & chunk_rows).sum(axis=0)
+
+
 def _add(left: Histograms, right: Histograms) -> Histograms:
     return left[0] + right[0], left[1] + right[1]
