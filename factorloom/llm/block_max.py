@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from factorloom.llm.words import ranges, running_bounds, runs
 
@@ -56,36 +57,52 @@ class Block(NamedTuple):
         maxima = np.maximum.reduceat(weights, starts)
         return cls(first, size, terms[starts], maxima, bounds, examples.astype(np.min_scalar_type(size)), weights)
 
-    def slots(self, terms: np.ndarray) -> np.ndarray:
-        """Each term's place in ``terms``, or -1 if no example of the block has it."""
-        places = np.full(max(terms.max(initial=0), self.terms.max(initial=0)) + 1, -1, np.int32)
-        places[self.terms] = np.arange(len(self.terms))
-        return places[terms]
+    def slots(self, places: np.ndarray, n_terms: int) -> np.ndarray:
+        """For the terms that ``places`` numbers below ``n_terms``: their places in the block, or else -1."""
+        slots = np.full(n_terms + 1, -1, np.int32)
+        slots[places.take(self.terms, mode="clip")] = np.arange(len(self.terms))
+        return slots[:-1]
 
-    def upper_bounds(self, queries: Vectors, rows: np.ndarray) -> np.ndarray:
-        largest = np.append(self.maxima, 0.0)[self.slots(queries.terms)]
-        return np.bincount(rows, largest * queries.weights, len(queries.bounds) - 1)
+    def upper_bounds(self, queries: Vectors, slots: np.ndarray) -> np.ndarray:
+        largest = np.append(self.maxima, np.int64(0)).take(slots).take(queries.terms)
+        return np.diff(running_bounds(largest * queries.weights)[queries.bounds])
 
-    def products(self, queries: Vectors) -> np.ndarray:
+    def products(self, queries: Vectors, slots: np.ndarray) -> np.ndarray:
         """The dot product of every query with every example."""
-        slots, n_queries = self.slots(queries.terms), len(queries.bounds) - 1
-        rows, slots, factors = (values[slots >= 0] for values in (queries.rows(), slots, queries.weights.astype(float)))
+        slots, rows, n_queries = slots.take(queries.terms), queries.rows(), len(queries.bounds) - 1
         lengths = np.diff(self.bounds)
-        is_dense = np.bincount(slots, minlength=len(lengths)) * lengths > DENSE_SHARE * n_queries * self.size
-        dense, in_dense = np.flatnonzero(is_dense), is_dense[slots]
+        n_pairs = np.bincount(slots + 1, minlength=len(lengths) + 1)[1:] * lengths
+        dense, columns = np.flatnonzero(n_pairs > DENSE_SHARE * n_queries * self.size), np.full(len(lengths) + 1, -1)
+        columns[dense] = np.arange(len(dense))
+        columns = columns.take(slots)
 
         left, right = np.zeros((n_queries, len(dense))), np.zeros((len(dense), self.size))
-        left[rows[in_dense], (is_dense.cumsum() - 1)[slots[in_dense]]] = factors[in_dense]
+        used = np.flatnonzero(columns >= 0)
+        left[rows[used], columns[used]] = queries.weights[used]
         postings = ranges(self.bounds[dense], lengths[dense])
         right[np.arange(len(dense)).repeat(lengths[dense]), self.examples[postings]] = self.weights[postings]
-        products = left @ right
-
-        rows, slots, factors = rows[~in_dense], slots[~in_dense], factors[~in_dense]
-        postings, sizes = ranges(self.bounds[slots], lengths[slots]), lengths[slots]
-        cells = (rows * self.size).repeat(sizes) + self.examples.take(postings)
-        np.add.at(products.ravel(), cells, factors.repeat(sizes) * self.weights.take(postings))
+        products, used = left @ right, np.flatnonzero((columns < 0) & (slots >= 0))
+        self._add_postings(products, rows[used], slots[used], queries.weights[used].astype(float))
         return products
 
+    def _add_postings(self, totals: np.ndarray, rows: np.ndarray, slots: np.ndarray, factors: np.ndarray) -> None:
+        """To each of the ``rows`` of ``totals``, add a multiple of the examples' weights for one term.
+
+        Equally long lists are taken together, as the lines of a matrix.
+        """
+        firsts = self.bounds.take(slots)
+        sizes = (self.bounds.take(slots + 1) - firsts).astype(self.examples.dtype)
+        order = sizes.argsort(kind="stable")
+        firsts, sizes, offsets, factors = (values.take(order) for values in (firsts, sizes, rows * self.size, factors))
+        longest = int(sizes.max(initial=1))
+        examples, weights = (
+            sliding_window_view(np.pad(values, (0, longest)), longest) for values in (self.examples, self.weights)
+        )
+        for own in map(slice, *runs(sizes)):
+            lists = firsts[own], slice(sizes[own.start])
+            cells, amounts = examples[lists] + offsets[own, None], weights[lists] * factors[own, None]
+            np.add.at(totals.ravel(), cells.ravel(), amounts.ravel())
+
 
 def nearest(blocks: Sequence[Block], queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per query, the ``k`` examples with the largest cosines, and those cosines. Ties go to the smaller example.
@@ -93,18 +110,23 @@ def nearest(blocks: Sequence[Block], queries: Vectors, k: int) -> tuple[np.ndarr
     Only examples that share a term count; the places that they leave open hold example -1 at cosine 0.
     Each query first opens the block with its highest bound, and then those whose bound reaches its k-th cosine.
     """
-    n_queries, rows = len(queries.bounds) - 1, queries.rows()
+    n_queries = len(queries.bounds) - 1
     examples, best = np.full((n_queries, k), -1), np.zeros((n_queries, k))
     if not blocks:
         return examples, best
-    bounds = np.array([block.upper_bounds(queries, rows) for block in blocks])
+    terms, numbers = np.unique(queries.terms, return_inverse=True)
+    places = np.full(terms.max(initial=0) + 2, len(terms), np.int32)
+    places[terms] = np.arange(len(terms))
+    queries, slots = queries._replace(terms=numbers), [block.slots(places, len(terms)) for block in blocks]
+
+    bounds = np.array([block.upper_bounds(queries, own) for block, own in zip(blocks, slots)])
     is_first = np.arange(len(blocks))[:, None] == bounds.argmax(axis=0)
     for is_turn in (is_first, ~is_first):
-        for block, bound, waiting in zip(blocks, bounds, is_turn):
-            opening = np.flatnonzero(waiting & (bound > 0) & (bound >= best[:, -1]))
-            if len(opening):
-                products = block.products(queries.take(opening))
-                examples[opening], best[opening] = _merge(examples[opening], best[opening], block.first, products)
+        for block, own, bound, waiting in zip(blocks, slots, bounds, is_turn):
+            rows = np.flatnonzero(waiting & (bound > 0) & (bound >= best[:, -1]))
+            if len(rows):
+                products = block.products(queries.take(rows), own)
+                examples[rows], best[rows] = _merge(examples[rows], best[rows], block.first, products)
     return examples, np.minimum(best / UNIT**2, 1.0)
 
 

@@ -10,14 +10,15 @@ example gets from the others, turns a vote into a probability (Platt, 1999).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom import cluster
@@ -105,27 +106,29 @@ class ToxicityModel:
     """The examples' ``vocabulary`` as sorted hashes, their ``index``, and the ``curve``'s intercept and slope.
 
     ``idf`` and ``is_marker`` have an entry per term, and a last one for unknown words. ``doc_ids`` and
-    ``toxic`` are in the order of the index.
+    ``toxic`` are in the order of the index, which is by far the largest part and is broadcast only once.
     """
 
     settings: ToxicitySettings
     vocabulary: np.ndarray
     idf: np.ndarray
     is_marker: np.ndarray
-    index: tuple[tuple, ...] = ()
+    index: Broadcast | None = None
     doc_ids: np.ndarray | None = None
     toxic: np.ndarray | None = None
     curve: np.ndarray | None = None
 
-    def arrays(self) -> dict:
-        """All but the settings, in the plain form that a broadcast needs."""
-        return {name: value for name, value in vars(self).items() if name != "settings"}
+    def shared(self, spark: SparkSession) -> Callable[[], ToxicityModel]:
+        """A function that gives the model to a task."""
+        light = {"settings": self.settings, "index": self.index}
+        arrays = spark.sparkContext.broadcast({name: own for name, own in vars(self).items() if name not in light})
+        return lambda: ToxicityModel(**light, **arrays.value)
 
     def vectors(self, counts: WordCounts, terms: np.ndarray, is_marker: np.ndarray) -> Vectors:
         return counts.vectors(terms, self.idf[terms] * np.where(is_marker, self.settings.marker_weight, 1.0))
 
     def neighbours(self, vectors: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        blocks, rows = list(map(Block._make, self.index)), np.arange(len(vectors.bounds) - 1)
+        blocks, rows = list(map(Block._make, self.index.value)), np.arange(len(vectors.bounds) - 1)
         portions = np.array_split(rows, max(round(len(rows) / QUERIES_PER_SEARCH), 1))
         return tuple(map(np.vstack, zip(*(nearest(blocks, vectors.take(own), k) for own in portions))))
 
@@ -160,10 +163,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     the order of the index, which follows from the examples' texts. Only the text is read. One that shares
     no word with any example, as a null or empty one, scores like one whose neighbours are all clean.
     """
-    settings, shared = model.settings, docs.sparkSession.sparkContext.broadcast(model.arrays())
+    settings, shared = model.settings, model.shared(docs.sparkSession)
 
     def score(texts: pa.Array) -> dict:
-        known, counts = ToxicityModel(settings, **shared.value), WordCounts.of(texts)
+        known, counts = shared(), WordCounts.of(texts)
         terms = counts.terms(known.vocabulary)
         is_marker = known.is_marker[terms]
         examples, cosines = known.neighbours(known.vectors(counts, terms, is_marker), settings.neighbours)
@@ -248,10 +251,10 @@ def _with_index(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     The leading term is a text's most common marker, or else its most common word, which tells its language.
     """
     spark, settings = examples.sparkSession, model.settings
-    shared = spark.sparkContext.broadcast(model.arrays())
+    shared = model.shared(spark)
 
     def describe(texts: pa.Array) -> dict:
-        known, counts = ToxicityModel(settings, **shared.value), WordCounts.of(texts)
+        known, counts = shared(), WordCounts.of(texts)
         terms = counts.terms(known.vocabulary)
         vectors, leads = known.vectors(counts, terms, known.is_marker[terms]), np.zeros(len(texts))
         np.maximum.at(leads, counts.rows, known.is_marker[terms] + 1 / known.idf[terms])
@@ -266,7 +269,8 @@ def _with_index(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     numbers = F.broadcast(cluster.local_table(spark, enumerate(doc_ids), "example int, doc_id bigint"))
     n_blocks, block = max(math.ceil(len(doc_ids) / BLOCK_EXAMPLES), 1), F.expr(f"int(example div {BLOCK_EXAMPLES})")
     dealt = described.join(numbers, "doc_id").select("example", "entries").repartitionById(n_blocks, block)
-    return replace(model, index=tuple(dealt.rdd.mapPartitions(_build_block).collect()), doc_ids=doc_ids, toxic=toxic)
+    index = spark.sparkContext.broadcast(dealt.rdd.mapPartitions(_build_block).collect())
+    return replace(model, index=index, doc_ids=doc_ids, toxic=toxic)
 
 
 def _build_block(examples: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
@@ -278,12 +282,12 @@ def _build_block(examples: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
 def _calibrate(model: ToxicityModel, examples: DataFrame, holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Poll each example without itself: it is no neighbour, and its label does not count towards its markers."""
     settings, k = model.settings, model.settings.neighbours
-    shared = examples.sparkSession.sparkContext.broadcast((model.arrays(), holders))
+    shared, all_holders = model.shared(examples.sparkSession), examples.sparkSession.sparkContext.broadcast(holders)
 
     def vote(texts: pa.Array, doc_ids: pa.Array, toxic: pa.Array) -> dict:
-        known, counts = ToxicityModel(settings, **shared.value[0]), WordCounts.of(texts)
+        known, counts = shared(), WordCounts.of(texts)
         terms, own = counts.terms(known.vocabulary), np.eye(2, dtype=np.int32)[toxic.to_numpy()[counts.rows]]
-        is_marker = settings.is_marker(shared.value[1][terms] - own, class_sizes - own)
+        is_marker = settings.is_marker(all_holders.value[terms] - own, class_sizes - own)
         found, cosines = known.neighbours(known.vectors(counts, terms, is_marker), k + 1)
         is_itself = (found >= 0) & (known.doc_ids[found] == doc_ids.to_numpy()[:, None])
         others = partial(np.take_along_axis, indices=is_itself.argsort(axis=1, kind="stable")[:, :k], axis=1)
@@ -291,7 +295,6 @@ def _calibrate(model: ToxicityModel, examples: DataFrame, holders: np.ndarray, c
 
     voted = annotate(examples, vote, "vote double", also_reads=["doc_id", "toxic"])
     tally = cluster.collect_bounded(voted.groupBy("vote", "toxic").count(), "vote levels")
-    shared.unpersist()
     return _fit_curve(*map(np.asarray, tally.sort_by([("vote", "ascending"), ("toxic", "ascending")]).columns))
 
 
