@@ -3,8 +3,8 @@
 Every word is a term of a text's TF-IDF vector, with the weight ``(1 + ln count) * idf``. A few words
 make a text toxic and would drown among the rest, so the *markers*, the words that the labels tie to
 toxicity, are weighted up. The examples' unit vectors go into a block-max index, which every task
-searches exactly. Neighbours vote by inverse distance, and a logistic curve, fitted on the vote that each
-example gets from the others, turns a vote into a probability (Platt, 1999).
+searches exactly. Neighbours vote with their cosine over their distance, and a logistic curve, fitted on
+the vote that each example gets from the others, turns a vote into a probability (Platt, 1999).
 """
 
 from __future__ import annotations
@@ -50,8 +50,8 @@ class ToxicitySettings:
     max_examples: int = 30_000
     min_lift: float = 10.0
     min_association: float = 12.0
-    marker_weight: float = 50.0
-    neighbours: int = 15
+    marker_weight: float = 20.0
+    neighbours: int = 40
     evidence: int = 3
 
     def is_marker(self, holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -133,8 +133,8 @@ class ToxicityModel:
         return tuple(map(np.vstack, zip(*(nearest(blocks, vectors.take(own), k) for own in portions))))
 
     def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
-        """The toxic share of each line of neighbours, weighted by inverse distance; 0 without any."""
-        weights = (examples >= 0) / (1 - cosines + MIN_DISTANCE)
+        """The toxic share of each line of neighbours, weighted by cosine over distance; 0 without any."""
+        weights = cosines / (1 - cosines + MIN_DISTANCE)
         return (weights * np.append(self.toxic, 0)[examples]).sum(1) / np.where(weights.any(1), weights.sum(1), 1)
 
 

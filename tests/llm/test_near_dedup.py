@@ -16,6 +16,8 @@ from factorloom.llm.near_dedup import drop_near_duplicates, near_duplicate_class
 from factorloom.llm.order_minhash import OrderMinHash, word_codes
 from tests.llm.corpora import documents, edit_distance, edited, prose, rows_of, stored
 
+SYMBOLS = st.lists(st.integers(0, 2), max_size=14)
+
 
 def smallest_connected(n_nodes, links):
     classes = list(range(n_nodes))
@@ -44,11 +46,12 @@ def brute_force(texts):
 
 
 @settings(deadline=None, max_examples=400)
-@given(*[st.lists(st.integers(0, 2), max_size=14)] * 2, st.integers(0, 12), st.integers(0, 150))
-def test_banded_alignment_agrees_with_the_full_table(left, right, limit, n_shared):
-    left, right = (side[:3] + [7] * n_shared + side[3:] for side in (left, right))
-    arrays = np.array(left, np.uint32), np.array(right, np.uint32)
-    assert within_edit_distance(*arrays, limit) == (edit_distance(left, right) <= limit)
+@given(SYMBOLS, st.lists(st.tuples(SYMBOLS, st.integers(0, 12)), max_size=4), st.integers(0, 150))
+def test_banded_alignment_agrees_with_the_full_table(left, others, n_shared):
+    left, *rights = (side[:3] + [7] * n_shared + side[3:] for side in (left, *(right for right, _ in others)))
+    limits = np.array([limit for _, limit in others], np.int64)
+    found = within_edit_distance(np.uint32(left), list(map(np.uint32, rights)), limits)
+    assert list(found) == [edit_distance(left, right) <= limit for right, limit in zip(rights, limits)]
 
 
 def test_sketches_agree_for_edits_but_not_for_reordering():

@@ -3,7 +3,10 @@ import json
 import random
 import textwrap
 
+import pytest
+
 import corpus_pipeline
+from factorloom import cluster
 from factorloom.llm import queries
 from tests.helpers import write_tables
 from tests.llm.corpora import documents, edited, prose, rows_of
@@ -57,6 +60,14 @@ def test_no_part_of_a_private_key_survives(spark):
     assert [row["text"] for row in rows_of(redacted)] == list(cases.values())
 
 
+@pytest.mark.parametrize("query", [queries.quality_rules, queries.secret_spans, queries.near_duplicates])
+def test_results_are_the_same_when_no_lookup_can_be_broadcast(spark, tiny_dir, monkeypatch, query):
+    expected, session = rows_of(query(spark, tiny_dir)), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(cluster, "MAX_BROADCAST_BYTES", -1)
+    assert rows_of(query(session, tiny_dir)) == expected
+
+
 def test_native_operators_plan_no_python(spark, tiny_dir, monkeypatch):
     plans, checkpoint = [], type(spark.range(0)).checkpoint
 

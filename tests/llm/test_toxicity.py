@@ -60,11 +60,11 @@ def test_neighbours_cosines_and_scores_equal_a_dense_search_from_the_raw_texts(s
     counts = pd.DataFrame(Counter(re.findall(r"\w+", text.lower())) for text in texts)
     frequencies = counts.count().where(counts[:400].count() > 0, 1)
     idf = 1 + np.log((1 + len(texts)) / (1 + frequencies))
-    vectors = ((1 + np.log(counts)) * idf * np.where(counts.columns.isin(INSULTS), 50, 1)).fillna(0).to_numpy()
+    vectors = ((1 + np.log(counts)) * idf * np.where(counts.columns.isin(INSULTS), 20, 1)).fillna(0).to_numpy()
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     for row, cosines in zip(rows_of(score_toxicity(docs, model)), vectors @ vectors[:400].T, strict=True):
-        closest = np.argsort(-cosines)[:15]
-        vote = np.average(closest % 5 == 0, weights=1 / (1.05 - cosines[closest]))
+        closest = np.argsort(-cosines)[:40]
+        vote = np.average(closest % 5 == 0, weights=cosines[closest] / (1.05 - cosines[closest]))
         assert [found["doc_id"] for found in row["neighbours"]] == list(closest[:3])
         assert [found["cosine"] for found in row["neighbours"]] == pytest.approx(cosines[closest[:3]], abs=1e-7)
         assert row["score"] == pytest.approx(1 / (1 + np.exp(-model.curve @ [1, vote])), abs=1e-6)
