@@ -1,38 +1,47 @@
-"""Banded alignment of two word sequences."""
+"""Banded alignment of one word sequence with many others."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-SLIDE = 64
+from factorloom.llm.words import ranges, running_bounds
+
+SLIDE = 16
 
 
-def within_edit_distance(left: np.ndarray, right: np.ndarray, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and substitutions can turn one sequence into the other.
+def within_edit_distance(left: np.ndarray, rights: Sequence[np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """For each of ``rights``, whether its limit of insertions, deletions and substitutions turns ``left`` into it.
 
     Symbols are non-negative. For each number of edits, only the furthest cell of each diagonal is
     kept (Ukkonen, 1985), and only in the band of diagonals from which the last cell is still in
-    reach. Near copies therefore cost little more than reading them.
+    reach. Near copies therefore cost little more than reading them. All pairs advance together.
     """
-    goal = len(right) - len(left)
-    if abs(goal) > limit:
-        return False
-    ahead = np.arange(SLIDE)
-    padded_left, padded_right = np.append(left, np.full(SLIDE, -1)), np.append(right, np.full(SLIDE, -2))
-    furthest, centre = np.full(2 * limit + 3, -1), limit + 1
-    for edits in range(limit + 1):
-        spare = limit - edits
-        band = np.arange(max(-edits, goal - spare, -len(left)), min(edits, goal + spare, len(right)) + 1)
-        cells = centre + band
+    sizes, is_within = np.array(list(map(len, rights)), np.int64), np.zeros(len(rights), bool)
+    goals, ahead, edits = sizes - len(left), np.arange(SLIDE), 0
+    active = np.flatnonzero(np.abs(goals) <= limits)
+    if not len(active):
+        return is_within
+    padded_left = np.append(left, np.full(SLIDE, -1))
+    padded_right = np.concatenate([part for right in rights for part in (right, np.full(SLIDE, -2))])
+    starts, cell_bounds = running_bounds(sizes + SLIDE), running_bounds(2 * limits + 3)
+    furthest, centres = np.full(cell_bounds[-1], -1), cell_bounds[:-1] + limits + 1
+    while len(active):
+        goal, spare = goals[active], limits[active] - edits
+        lowest = np.maximum(goal - spare, -min(edits, len(left)))
+        widths = np.minimum(goal + spare, np.minimum(edits, sizes[active])) - lowest + 1
+        band, pairs = ranges(lowest, widths), active.repeat(widths)
+        cells, shifts = centres[pairs] + band, starts[pairs] + band
         rows = np.maximum(np.maximum(furthest[cells], furthest[cells + 1]) + 1, furthest[cells - 1])
-        rows = np.minimum(rows, np.minimum(len(left), len(right) - band))
-        sliding = np.flatnonzero(padded_left[rows] == padded_right[rows + band])
+        rows = np.minimum(rows, np.minimum(len(left), sizes[pairs] - band))
+        sliding = np.flatnonzero(padded_left[rows] == padded_right[rows + shifts])
         while len(sliding):
             places = rows[sliding, None] + ahead
-            equal = np.logical_and.accumulate(padded_left[places] == padded_right[places + band[sliding, None]], 1)
+            equal = np.logical_and.accumulate(padded_left[places] == padded_right[places + shifts[sliding, None]], 1)
             rows[sliding] += equal.sum(1)
             sliding = sliding[equal[:, -1]]
         furthest[cells] = rows
-        if furthest[centre + goal] == len(left):
-            return True
-    return False
+        is_within[active] = furthest[centres[active] + goal] == len(left)
+        active, edits = active[~is_within[active] & (spare > 0)], edits + 1
+    return is_within

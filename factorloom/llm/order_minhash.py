@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -89,12 +90,11 @@ class OrderMinHash:
                 limits = ((1 - self.similarity + TOLERANCE) * longer).astype(np.int64)
                 others = np.flatnonzero(waiting & (np.abs(sizes - sizes[text]) <= limits))
                 shared_bits = np.bitwise_count(bits[others] & bits[text]).sum(1, dtype=np.int64)
-                for other in others[np.maximum(n_bits[others], n_bits[text]) - shared_bits <= limits[others]]:
-                    if (
-                        waiting[other]
-                        and longer[other] - _overlap(bags[text], bags[other]) <= limits[other]
-                        and within_edit_distance(texts[text], texts[other], limits[other])
-                    ):
+                others = others[np.maximum(n_bits[others], n_bits[text]) - shared_bits <= limits[others]]
+                others = [at for at in others if longer[at] - _overlap(bags[text], bags[at]) <= limits[at]]
+                aligns = within_edit_distance(texts[text], [texts[at] for at in others], limits[others])
+                for other in compress(others, aligns):
+                    if waiting[other]:
                         joining = np.flatnonzero(groups == groups[other])
                         merged[joining], waiting[joining] = root, False
                         reached.extend(joining)
