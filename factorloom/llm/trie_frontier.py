@@ -27,15 +27,17 @@ from factorloom.operators.matrices import Batches, map_batches
 # The first letter of a word in a state names its trie.
 FORWARD, BACKWARD = ">", "<"
 STATE_FIELDS = "word string, position int, node string, edits int, is_leaf boolean"
-SHARED_LEVELS = 16
+BROADCAST_EDGE_BYTES = 8 << 20
+SHARED_LEVELS = 7
+STATES_PER_TASK = 100_000
 LETTERS_PER_TASK = 20_000_000
 
 
 def one_edit_pairs(words: DataFrame, shared_levels: int = SHARED_LEVELS) -> DataFrame:
     """``a`` and ``b``: once each, the pairs of the distinct, non-null ``word`` values that differ by one edit.
 
-    An edit inserts, deletes or replaces a code point. Only ladders such as "noo", "nooo", "noooo" branch
-    more than ``shared_levels`` times. Once what is left of them is counted to fit, one task walks on.
+    An edit inserts, deletes or replaces a code point. Few states outlast ``shared_levels``, but a ladder such
+    as "noo", "nooo", "noooo" can take thousands. Once what is left is counted to be small, one task walks on.
     """
     spellings = F.array(F.concat(F.lit(FORWARD), "word"), F.concat(F.lit(BACKWARD), F.reverse("word")))
     at_root = {"position": F.lit(1), "node": F.substring("word", 1, 1), "edits": F.lit(0)}
@@ -43,10 +45,9 @@ def one_edit_pairs(words: DataFrame, shared_levels: int = SHARED_LEVELS) -> Data
     while True:
         levels.append(cluster.checkpoint(_advance(frontier, _edges(frontier))))
         frontier = levels[-1].where(~F.col("is_leaf")).drop("is_leaf")
-        n_letters = frontier.agg(F.sum(F.length("word"))).first()[0]
-        if not n_letters:
+        if frontier.isEmpty():
             break
-        if len(levels) >= shared_levels and n_letters <= LETTERS_PER_TASK:
+        if len(levels) >= shared_levels and _is_small(frontier):
             levels.append(map_batches(frontier.repartition(1), _walk_on, STATE_FIELDS))
             break
     ends = _spelled("word"), _spelled("node")
@@ -54,6 +55,11 @@ def one_edit_pairs(words: DataFrame, shared_levels: int = SHARED_LEVELS) -> Data
     return found.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
+def _is_small(frontier: DataFrame) -> bool:
+    n_states, n_letters = frontier.agg(F.count("*"), F.sum(F.length("word"))).first()
+    return n_states <= STATES_PER_TASK and n_letters <= LETTERS_PER_TASK
+
+
 def _letter(ahead: int = 0) -> Column:
     """A state's next letter, which is empty at the end of its word."""
     return F.substring("word", F.col("position") + 1 + ahead, 1)
@@ -77,7 +83,7 @@ def _edges(frontier: DataFrame) -> DataFrame:
     is_leaf = F.col("first") == F.col("last")
     child = F.when(is_leaf, F.col("first")).otherwise(shared)
     edges = spans.select("node", "letter", child.alias("child"), is_leaf.alias("is_leaf"))
-    return cluster.lookup_table(edges, 2 * F.octet_length("node") + F.octet_length("child") + 64)
+    return cluster.lookup_table(edges, 2 * F.octet_length("node") + F.octet_length("child"), BROADCAST_EDGE_BYTES)
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
