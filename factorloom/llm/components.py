@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom import cluster
+from factorloom.llm.documents import step_lookup
 from factorloom.operators.matrices import Batches, map_batches
 
 LINKS_PER_TASK = 100_000
@@ -28,13 +29,13 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         smaller = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
         ends = links.select(F.explode(F.array("a", "b")).alias("node"), smaller.alias("target"))
         merged = ends.groupBy("node").agg(F.min_by("target", F.xxhash64(seed, "target")).alias("component"))
-        passes.append(cluster.splittable(merged))
+        passes.append(step_lookup(merged))
         links = relabel(relabel(links, "a", passes[-1]), "b", passes[-1]).where(is_link)
         links = cluster.checkpoint(links.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
     components = map_batches(links.repartition(1), _finish, "node bigint, component bigint")
     for earlier in reversed(passes):
-        components = relabel(earlier, "component", components)
-    return components
+        components = relabel(earlier, "component", step_lookup(components))
+    return step_lookup(components)
 
 
 def relabel(frame: DataFrame, column: str, components: DataFrame) -> DataFrame:

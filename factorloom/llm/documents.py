@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from factorloom.cluster import lookup_table
 from factorloom.llm.words import runs
 from factorloom.operators.matrices import reading_ahead
 
 SLICE_BYTES = 2 << 20
+STEP_BROADCAST_BYTES = 8 << 20
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -38,6 +40,11 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def step_lookup(frame: DataFrame, extra_bytes: Column | None = None) -> DataFrame:
+    """A lookup table for one of many steps. Their broadcasts pile up until they are collected, so the bound is low."""
+    return lookup_table(frame, extra_bytes, STEP_BROADCAST_BYTES)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once even where ``body`` uses it often or inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.llm.components import connected_components, relabel
-from factorloom.llm.documents import annotate, row_key, slices, text_or_empty, unused_name
+from factorloom.llm.documents import annotate, row_key, slices, step_lookup, text_or_empty, unused_name
 from factorloom.llm.order_minhash import OrderMinHash, with_sketches, word_codes
 from factorloom.operators.matrices import Batches, keyed_schema, map_batches, sorted_groups
 
@@ -45,7 +45,7 @@ def near_duplicate_classes(
     """
     rows = _classified_rows(docs, method, tile_words)
     classes = rows.groupBy("component").agg(F.min("key.doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return rows.join(cluster.splittable(classes), "component").select("key.doc_id", "class_id", "class_size")
+    return rows.join(step_lookup(classes), "component").select("key.doc_id", "class_id", "class_size")
 
 
 def drop_near_duplicates(
@@ -57,9 +57,10 @@ def drop_near_duplicates(
     repeated row stays once. Documents are not shuffled while those that go are few enough to broadcast.
     """
     rows, key = _classified_rows(docs, method, tile_words), unused_name(docs, "key")
-    keepers = cluster.splittable(rows.groupBy("component").agg(_first_key().alias("keeper")))
+    classes = rows.groupBy("component").agg(_first_key().alias("keeper"), F.count("*").alias("size"))
+    keepers = step_lookup(classes.where(F.col("size") > 1).drop("size"), F.lit(KEY_BYTES))
     stays = F.col("key") == F.col("keeper")
-    affected = rows.groupBy("key", "component").count().join(keepers, "component").where(~stays | (F.col("count") > 1))
+    affected = rows.join(keepers, "component").groupBy("key", "keeper").count().where(~stays | (F.col("count") > 1))
     affected = cluster.lookup_table(affected.select(F.col("key").alias(key), stays.alias("stays")), F.lit(KEY_BYTES))
     untouched = docs.join(affected.select(key), row_key() == F.col(key), "left_anti")
     repeated = affected.where("stays")
@@ -101,7 +102,7 @@ def _classified_rows(docs: DataFrame, method: OrderMinHash, tile_words: int) ->
 
     split = verified.where("is_split").select("leader", F.col("a").alias("node"), "n_words", "likeness")
     if not split.isEmpty():
-        loners = _loners(words.join(split, "node", "left_semi"), method)
+        loners = step_lookup(_loners(words.join(step_lookup(split.select("node")), "node", "left_semi"), method))
         undecided = cluster.checkpoint(split.join(loners, "node", "left_anti").join(labels.drop("digest"), "node"))
         links = cluster.checkpoint(_connect_tiles(_remaining_tiles(undecided, method, tile_words), words, method))
         labels = relabel(labels, "component", connected_components(links))
@@ -124,7 +125,7 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets`` with others. ``centrality`` sums the sizes of those."""
     entries = nodes.where(F.col("n_words") > 0).select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = entries.join(cluster.splittable(sizes), "bucket")
+    entries = entries.join(step_lookup(sizes), "bucket")
     shared = entries.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     return shared.join(nodes.select("node", "key", "n_words"), "node")
 
@@ -136,12 +137,13 @@ def _first_tiles(candidates: DataFrame, tile_words: int) -> DataFrame:
     """
     entries = candidates.withColumn("bucket", F.explode("buckets"))
     leaders = entries.groupBy("bucket").agg(F.max_by("node", F.struct("centrality", "key.text_hash")).alias("leader"))
-    members = entries.join(cluster.splittable(leaders), "bucket").select("leader", "node", "n_words").distinct()
+    members = entries.join(step_lookup(leaders), "bucket").select("leader", "node", "n_words").distinct()
+    members = cluster.checkpoint(members)
     sizes = members.groupBy("leader").agg(_tiles_needed(tile_words))
     tiles = F.when(F.col("node") == F.col("leader"), _every_tile("n_tiles")).otherwise(F.array(_own_tile()))
     is_split = (F.col("n_tiles") > 1) & (F.col("tile") == _own_tile())
     return (
-        members.join(cluster.splittable(sizes), "leader")
+        members.join(step_lookup(sizes), "leader")
         .withColumn("tile", F.explode(tiles))
         .select("leader", "tile", "node", F.col("node").alias("component"), "n_words", is_split.alias("is_split"))
     )
@@ -213,7 +215,7 @@ def _remaining_tiles(members: DataFrame, method: OrderMinHash, tile_words: int)
     members form the mixed part. Two parts meet only if their likeness to the leader is close enough.
     """
     mixed = -1
-    sizes = cluster.splittable(members.groupBy("leader", "component").agg(_tiles_needed(tile_words)))
+    sizes = step_lookup(members.groupBy("leader", "component").agg(_tiles_needed(tile_words)))
     part = F.when(F.col("n_tiles") > 1, F.col("component")).otherwise(mixed)
     members = members.join(sizes, ["leader", "component"]).withColumn("part", part).drop("n_tiles")
     parts = members.groupBy("leader", "part").agg(
