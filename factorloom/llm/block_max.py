@@ -50,12 +50,13 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, first: int, vectors: Vectors) -> Block:
+        """Index fewer than 2**15 vectors."""
         order, size = np.argsort(vectors.terms, kind="stable"), len(vectors.bounds) - 1
         terms, weights = vectors.terms[order], vectors.weights[order]
         starts, _ = runs(terms)
         bounds, examples = np.append(starts, len(order)).astype(np.int32), vectors.rows()[order]
         maxima = np.maximum.reduceat(weights, starts)
-        return cls(first, size, terms[starts], maxima, bounds, examples.astype(np.min_scalar_type(size)), weights)
+        return cls(first, size, terms[starts], maxima, bounds, examples.astype(np.int16), weights)
 
     def slots(self, places: np.ndarray, n_terms: int) -> np.ndarray:
         """For the terms that ``places`` numbers below ``n_terms``: their places in the block, or else -1."""
@@ -131,12 +132,13 @@ def nearest(blocks: Sequence[Block], queries: Vectors, k: int) -> tuple[np.ndarr
 
 
 def _merge(examples: np.ndarray, best: np.ndarray, first: int, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Complex numbers sort by both their parts, so one sort per query orders by product and then by example."""
     (n_queries, k), floor = best.shape, best[:, -1].copy()
     if products.shape[1] > k:
-        floor[best[:, -1] == 0] = np.partition(products[best[:, -1] == 0], -k)[:, -k]
+        floor[floor == 0] = [np.partition(products[row], -k)[-k] for row in np.flatnonzero(floor == 0)]
     rows, columns = np.divmod(np.flatnonzero(products >= np.maximum(floor, 1)[:, None]), products.shape[1])
-    examples, best = np.append(examples, first + columns), np.append(best, products[rows, columns])
-    rows = np.append(np.arange(n_queries).repeat(k), rows)
-    order = np.lexsort([examples, -best, rows])
-    kept = order[running_bounds(np.bincount(rows))[:-1, None] + np.arange(k)]
-    return examples[kept], best[kept]
+    places = k + np.arange(len(rows)) - rows.searchsorted(rows)
+    ranked = np.ones((n_queries, places.max(initial=k) + 1), complex)
+    ranked[:, :k], ranked[rows, places] = 1j * examples - best, 1j * (first + columns) - products[rows, columns]
+    ranked.sort(kind="stable")
+    return ranked.imag[:, :k], np.abs(ranked.real[:, :k])

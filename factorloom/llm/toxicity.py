@@ -10,7 +10,6 @@ the vote that each example gets from the others, turns a vote into a probability
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom import cluster
@@ -26,14 +25,18 @@ from factorloom.llm.block_max import UNIT, Block, Vectors, nearest
 from factorloom.llm.documents import annotate, text_or_empty, text_slices
 from factorloom.llm.order_minhash import OrderMinHash, with_sketches
 from factorloom.llm.words import ALPHANUMERIC, Words, nest, running_bounds, string_hashes
-from factorloom.operators.matrices import Batches, map_batches
+from factorloom.operators.matrices import Batches, map_batches, records
 
 LOOK_ALIKE = OrderMinHash(minima=2, sketches=12)
-BLOCK_EXAMPLES = 1024
+BLOCK_EXAMPLES = 2048
 QUERIES_PER_SEARCH = 1024
 MAX_POSTINGS = 50_000_000
 MIN_DISTANCE = 0.05
 VOTE_LEVELS = 1000
+BLOCK_FIELDS = (
+    "first long, size long, terms array<int>, maxima array<int>, bounds array<int>, examples array<smallint>, "
+    "weights array<int>"
+)
 EVIDENCE = "array<struct<doc_id: bigint, cosine: double, toxic: int>>"
 
 
@@ -102,34 +105,37 @@ class WordCounts:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The examples' ``vocabulary`` as sorted hashes, their ``index``, and the ``curve``'s intercept and slope.
-
-    ``idf`` and ``is_marker`` have an entry per term, and a last one for unknown words. ``doc_ids`` and
-    ``toxic`` are in the order of the index, which is by far the largest part and is broadcast only once.
-    """
+class Weighting:
+    """Broadcasts of the examples' words as sorted hashes, and of each one's ``idf``; the last is for unknown words."""
 
-    settings: ToxicitySettings
-    vocabulary: np.ndarray
-    idf: np.ndarray
-    is_marker: np.ndarray
-    index: Broadcast | None = None
-    doc_ids: np.ndarray | None = None
-    toxic: np.ndarray | None = None
-    curve: np.ndarray | None = None
+    vocabulary: Broadcast
+    idf: Broadcast
+    markers: np.ndarray
+    marker_weight: float
 
-    def shared(self, spark: SparkSession) -> Callable[[], ToxicityModel]:
-        """A function that gives the model to a task."""
-        light = {"settings": self.settings, "index": self.index}
-        arrays = spark.sparkContext.broadcast({name: own for name, own in vars(self).items() if name not in light})
-        return lambda: ToxicityModel(**light, **arrays.value)
+    def terms(self, counts: WordCounts) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry's term, and whether it is a marker."""
+        terms = counts.terms(self.vocabulary.value)
+        return terms, np.isin(terms, self.markers, kind="table")
 
     def vectors(self, counts: WordCounts, terms: np.ndarray, is_marker: np.ndarray) -> Vectors:
-        return counts.vectors(terms, self.idf[terms] * np.where(is_marker, self.settings.marker_weight, 1.0))
+        return counts.vectors(terms, self.idf.value[terms] * np.where(is_marker, self.marker_weight, 1.0))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """``doc_ids`` and ``toxic`` are in the order of the broadcast ``index``. ``curve`` is an intercept and a slope."""
+
+    settings: ToxicitySettings
+    weighting: Weighting
+    index: Broadcast
+    doc_ids: np.ndarray
+    toxic: np.ndarray
+    curve: np.ndarray | None = None
 
     def neighbours(self, vectors: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         blocks, rows = list(map(Block._make, self.index.value)), np.arange(len(vectors.bounds) - 1)
-        portions = np.array_split(rows, max(round(len(rows) / QUERIES_PER_SEARCH), 1))
+        portions = np.array_split(rows, len(rows) // QUERIES_PER_SEARCH + 1)
         return tuple(map(np.vstack, zip(*(nearest(blocks, vectors.take(own), k) for own in portions))))
 
     def votes(self, examples: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -148,11 +154,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     examples = _without_look_alikes(cluster.checkpoint(_sample_examples(texts, labels, settings.max_examples)))
-    vocabulary, holders = _count_holders(examples)
+    words, holders = _count_holders(examples)
     class_sizes = np.array(examples.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
-    is_marker = np.append(settings.is_marker(holders, class_sizes), False)
-    weights = ToxicityModel(settings, vocabulary, _inverse_document_frequencies(texts, vocabulary), is_marker)
-    model = _with_index(weights, examples)
+    markers = np.flatnonzero(settings.is_marker(holders, class_sizes))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(words)
+    idf = docs.sparkSession.sparkContext.broadcast(_inverse_document_frequencies(texts, vocabulary))
+    model = _index(examples, Weighting(vocabulary, idf, markers, settings.marker_weight), settings)
     return replace(model, curve=_calibrate(model, examples, holders, class_sizes))
 
 
@@ -163,23 +170,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     the order of the index, which follows from the examples' texts. Only the text is read. One that shares
     no word with any example, as a null or empty one, scores like one whose neighbours are all clean.
     """
-    settings, shared = model.settings, model.shared(docs.sparkSession)
+    settings, weighting = model.settings, model.weighting
 
     def score(texts: pa.Array) -> dict:
-        known, counts = shared(), WordCounts.of(texts)
-        terms = counts.terms(known.vocabulary)
-        is_marker = known.is_marker[terms]
-        examples, cosines = known.neighbours(known.vectors(counts, terms, is_marker), settings.neighbours)
+        counts = WordCounts.of(texts)
+        terms, is_marker = weighting.terms(counts)
+        examples, cosines = model.neighbours(weighting.vectors(counts, terms, is_marker), settings.neighbours)
         shown = (examples >= 0) & (np.arange(settings.neighbours) < settings.evidence)
         marker_bounds = counts.rows[is_marker].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
         return {
-            "score": _logistic(known.curve[0] + known.curve[1] * known.votes(examples, cosines)),
+            "score": _logistic(model.curve[0] + model.curve[1] * model.votes(examples, cosines)),
             "markers": pa.ListArray.from_arrays(marker_bounds, counts.words.take(counts.numbers[is_marker])),
             "neighbours": nest(
                 running_bounds(shown.sum(1)),
-                doc_id=known.doc_ids[examples[shown]],
+                doc_id=model.doc_ids[examples[shown]],
                 cosine=cosines[shown],
-                toxic=known.toxic[examples[shown]],
+                toxic=model.toxic[examples[shown]],
             ),
         }
 
@@ -227,14 +233,14 @@ def _count_holders(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words, np.column_stack(holders).astype(np.int32)
 
 
-def _inverse_document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+def _inverse_document_frequencies(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     """Smoothed, per term and last for unknown words. Tasks report their number of documents as one more term."""
-    n_terms, shared = len(vocabulary), texts.sparkSession.sparkContext.broadcast(vocabulary)
+    n_terms = len(vocabulary.value)
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_terms + 1, np.int64)
         for rows in text_slices(batches):
-            terms = WordCounts.of(rows["text"]).terms(shared.value)
+            terms = WordCounts.of(rows["text"]).terms(vocabulary.value)
             np.add.at(counts, terms[terms >= 0], 1)
             counts[-1] += len(rows)
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
@@ -245,53 +251,58 @@ def _inverse_document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> n
     return 1 + np.log((1 + counts[-1]) / (1 + np.append(counts[:-1], 1)))
 
 
-def _with_index(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Build a block per task. Examples that have the same leading term go together, which keeps the bounds tight.
+def _index(examples: DataFrame, weighting: Weighting, settings: ToxicitySettings) -> ToxicityModel:
+    """Build a block per task. Examples of one leading term and like size go together, which tightens the bounds.
 
     The leading term is a text's most common marker, or else its most common word, which tells its language.
     """
-    spark, settings = examples.sparkSession, model.settings
-    shared = model.shared(spark)
+    spark = examples.sparkSession
 
     def describe(texts: pa.Array) -> dict:
-        known, counts = shared(), WordCounts.of(texts)
-        terms = counts.terms(known.vocabulary)
-        vectors, leads = known.vectors(counts, terms, known.is_marker[terms]), np.zeros(len(texts))
-        np.maximum.at(leads, counts.rows, known.is_marker[terms] + 1 / known.idf[terms])
-        entries = np.column_stack([vectors.terms, vectors.weights])
-        return {"lead": leads, "entries": [own.tobytes() for own in np.split(entries, vectors.bounds[1:-1])]}
-
-    described = annotate(examples, describe, "lead double, entries binary")
-    described = cluster.checkpoint(described.withColumn("text", F.xxhash64("text")))
-    listed = cluster.collect_bounded(described.drop("entries"), "labelled examples", settings.max_examples)
-    listed = listed.sort_by([(name, "ascending") for name in ("lead", "text", "toxic")])
+        counts, leads = WordCounts.of(texts), np.zeros(len(texts))
+        terms, is_marker = weighting.terms(counts)
+        np.maximum.at(leads, counts.rows, is_marker + 1 / weighting.idf.value[terms])
+        return {"lead": leads, "size": np.bincount(counts.rows, minlength=len(texts))}
+
+    def vectorise(texts: pa.Array) -> dict:
+        counts = WordCounts.of(texts)
+        bounds, *entries = weighting.vectors(counts, *weighting.terms(counts))
+        return {"entries": [own.tobytes() for own in np.split(np.column_stack(entries), bounds[1:-1])]}
+
+    described = annotate(examples, describe, "lead double, size bigint").withColumn("text", F.xxhash64("text"))
+    listed = cluster.collect_bounded(described, "labelled examples", settings.max_examples)
+    listed = listed.sort_by([(name, "descending") for name in ("lead", "size", "text", "toxic")])
     doc_ids, toxic = listed["doc_id"].to_numpy(), listed["toxic"].to_numpy()
     numbers = F.broadcast(cluster.local_table(spark, enumerate(doc_ids), "example int, doc_id bigint"))
     n_blocks, block = max(math.ceil(len(doc_ids) / BLOCK_EXAMPLES), 1), F.expr(f"int(example div {BLOCK_EXAMPLES})")
-    dealt = described.join(numbers, "doc_id").select("example", "entries").repartitionById(n_blocks, block)
-    index = spark.sparkContext.broadcast(dealt.rdd.mapPartitions(_build_block).collect())
-    return replace(model, index=index, doc_ids=doc_ids, toxic=toxic)
+    vectors = annotate(examples.join(numbers, "doc_id"), vectorise, "entries binary")
+    dealt = vectors.select("example", "entries").repartitionById(n_blocks, block)
+    # The postings have been counted, which bounds what is fetched here.
+    blocks = records(map_batches(dealt, _build_block, BLOCK_FIELDS).toArrow())
+    index = spark.sparkContext.broadcast([tuple(vars(block).values()) for block in blocks])
+    return ToxicityModel(settings, weighting, index, doc_ids, toxic)
 
 
-def _build_block(examples: Iterable[tuple[int, bytes]]) -> Iterator[tuple]:
-    if ordered := sorted(examples):
+def _build_block(batches: Batches) -> Batches:
+    if ordered := sorted(row for batch in batches for row in zip(*batch.to_pydict().values())):
         entries = [np.frombuffer(packed, np.int32).reshape(-1, 2) for _, packed in ordered]
-        yield tuple(Block.of(ordered[0][0], Vectors(running_bounds(list(map(len, entries))), *np.vstack(entries).T)))
+        block = Block.of(ordered[0][0], Vectors(running_bounds(list(map(len, entries))), *np.vstack(entries).T))
+        yield pa.record_batch({name: [value] for name, value in block._asdict().items()})
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame, holders: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
     """Poll each example without itself: it is no neighbour, and its label does not count towards its markers."""
     settings, k = model.settings, model.settings.neighbours
-    shared, all_holders = model.shared(examples.sparkSession), examples.sparkSession.sparkContext.broadcast(holders)
+    all_holders = examples.sparkSession.sparkContext.broadcast(holders.astype(np.min_scalar_type(class_sizes.max())))
 
     def vote(texts: pa.Array, doc_ids: pa.Array, toxic: pa.Array) -> dict:
-        known, counts = shared(), WordCounts.of(texts)
-        terms, own = counts.terms(known.vocabulary), np.eye(2, dtype=np.int32)[toxic.to_numpy()[counts.rows]]
+        counts = WordCounts.of(texts)
+        (terms, _), own = model.weighting.terms(counts), np.eye(2, dtype=np.int64)[toxic.to_numpy()[counts.rows]]
         is_marker = settings.is_marker(all_holders.value[terms] - own, class_sizes - own)
-        found, cosines = known.neighbours(known.vectors(counts, terms, is_marker), k + 1)
-        is_itself = (found >= 0) & (known.doc_ids[found] == doc_ids.to_numpy()[:, None])
+        found, cosines = model.neighbours(model.weighting.vectors(counts, terms, is_marker), k + 1)
+        is_itself = (found >= 0) & (model.doc_ids[found] == doc_ids.to_numpy()[:, None])
         others = partial(np.take_along_axis, indices=is_itself.argsort(axis=1, kind="stable")[:, :k], axis=1)
-        return {"vote": np.round(known.votes(others(found), others(cosines)) * VOTE_LEVELS) / VOTE_LEVELS}
+        return {"vote": np.round(model.votes(others(found), others(cosines)) * VOTE_LEVELS) / VOTE_LEVELS}
 
     voted = annotate(examples, vote, "vote double", also_reads=["doc_id", "toxic"])
     tally = cluster.collect_bounded(voted.groupBy("vote", "toxic").count(), "vote levels")
