@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -56,8 +58,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, *runs(totals // size))
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def releasing[T](batches: Iterable[T]) -> Iterator[T]:
+    """``batches``, handing freed memory back after each. Workers are reused, and would else stay at their peak."""
+    has_glibc = platform.libc_ver()[0] == "glibc"
     for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        if has_glibc:
+            ctypes.CDLL(None).malloc_trim(0)
+
+
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    for batch in releasing(batches):
         yield from (batch[rows] for rows in slices(batch["text"], size))
 
 
@@ -84,7 +96,7 @@ def annotate(
     record = to_arrow_type(schema)
 
     def run(batches: Iterable) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in releasing(batches):
             columns = batch if also_reads else [batch]
             for rows in slices(columns[0]):
                 found = compute(*(column[rows] for column in columns))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.llm.components import connected_components, relabel
-from factorloom.llm.documents import annotate, row_key, slices, step_lookup, text_or_empty, unused_name
+from factorloom.llm.documents import annotate, releasing, row_key, slices, step_lookup, text_or_empty, unused_name
 from factorloom.llm.order_minhash import OrderMinHash, with_sketches, word_codes
 from factorloom.operators.matrices import Batches, keyed_schema, map_batches, sorted_groups
 
@@ -176,7 +176,7 @@ def _connect_tiles(tiles: DataFrame, words: DataFrame, method: OrderMinHash) ->
         return [*passed_on, components, method.connect(texts, components), likeness]
 
     def run(batches: Batches) -> Batches:
-        connected = (connect(pa.concat_tables(tile)) for tile in sorted_groups(batches, ["leader", "tile"]))
+        connected = (connect(pa.concat_tables(tile)) for tile in sorted_groups(releasing(batches), ["leader", "tile"]))
         for some in batched(connected, TILES_PER_BATCH):
             yield pa.record_batch(list(map(np.concatenate, zip(*some))), [*kept, "a", "b", "likeness"])
 
@@ -189,7 +189,7 @@ def _loners(words: DataFrame, method: OrderMinHash) -> DataFrame:
     """The nodes with too many word pairs that no other of these has. An edit removes at most two of a text's."""
 
     def run(batches: Batches) -> Batches:
-        for rows in (batch[part] for batch in batches for part in slices(batch["words"])):
+        for rows in (batch[part] for batch in releasing(batches) for part in slices(batch["words"])):
             shingles = [method.shingles(own, 2) for own in _unpack(rows["words"])]
             sizes = np.array([len(own) for own in shingles])
             distinct, firsts, counts = np.unique(np.concatenate(shingles), return_index=True, return_counts=True)

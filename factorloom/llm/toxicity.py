@@ -29,7 +29,7 @@ from factorloom.operators.matrices import Batches, map_batches, records
 
 LOOK_ALIKE = OrderMinHash(minima=2, sketches=12)
 BLOCK_EXAMPLES = 2048
-QUERIES_PER_SEARCH = 1024
+QUERIES_PER_SEARCH = 600
 MAX_POSTINGS = 50_000_000
 MIN_DISTANCE = 0.05
 VOTE_LEVELS = 1000
