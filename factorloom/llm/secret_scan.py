@@ -24,13 +24,15 @@ SCAN_BLOCK = 64
 class SecretRule:
     """The secret is ``group`` of ``pattern``, if it has ``min_length`` characters. The group must end the match.
 
-    Patterns keep to the syntax that Java and Python share.
+    With ``whole_match``, its span also covers what the pattern matches before the group. Patterns keep to
+    the syntax that Java and Python share.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -111,19 +113,22 @@ def redact_secrets(found: DataFrame, placeholder: str = "[SECRET]") -> DataFrame
 
 def _matches(text: Column, rule: SecretRule, position: int) -> Column:
     """Spark reports no match offsets, so they are summed from the lengths of matches and gaps."""
-    pattern = F.lit(rule.pattern)
-    steps = F.zip_with(
-        F.split(text, rule.pattern, -1),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
-    )
+    pattern, gaps = F.lit(rule.pattern), F.split(text, rule.pattern, -1)
+
+    def place(end: Column, match: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def located(matches: Column) -> Column:
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        return F.zip_with(let(F.array_compact(steps), _running_totals), matches, place)
 
-    def span(end: Column, secret: Column) -> Column:
-        fields = {"start": end - F.length(secret), "position": F.lit(position), "end": end, "kind": F.lit(rule.kind)}
+    def span(match: Column, secret: Column) -> Column:
+        start = match["start"] if rule.whole_match else match["end"] - F.length(secret)
+        fields = {"start": start, "position": F.lit(position), "end": match["end"], "kind": F.lit(rule.kind)}
         return F.when(F.length(secret) >= rule.min_length, F.struct(*(v.alias(k) for k, v in fields.items())))
 
-    ends = let(F.array_compact(steps), _running_totals)
-    return F.array_compact(F.zip_with(ends, F.regexp_extract_all(text, pattern, rule.group), span))
+    places = let(F.regexp_extract_all(text, pattern, 0), located)
+    return F.array_compact(F.zip_with(places, F.regexp_extract_all(text, pattern, rule.group), span))
 
 
 def _running_totals(steps: Column) -> Column:

@@ -37,9 +37,9 @@ SAMPLES = [
 ]
 
 
-def full_scan(text, rules):
+def full_scan(text, rules, whole_matches=False):
     found = [
-        (match.start(rule.group), position, match.end(rule.group), rule.kind)
+        (match.start(0 if whole_matches else rule.group), position, match.end(rule.group), rule.kind)
         for position, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -104,7 +104,16 @@ def test_redaction_merges_overlapping_secrets(spark):
 def test_query_matches_a_full_scan(spark, data_dir):
     result = {row.pop("doc_id"): row for row in rows_of(queries.secret_spans(spark, data_dir))}
     for doc in stored(data_dir, "documents"):
-        secrets = full_scan(doc["text"], PLAIN_BASE_RULES)
+        secrets = full_scan(doc["text"], PLAIN_BASE_RULES, whole_matches=True)
         spans = ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets)
         counts = {f"n_{rule.kind}": spans.count(rule.kind) for rule in PLAIN_BASE_RULES}
         assert result[doc["doc_id"]] == counts | {"base_sha256": sha256(spans.encode()).hexdigest(), "spans": spans}
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_but_measures_only_its_value(spark, tmp_path):
+    texts = ["😀 Token = '0123456789abcdef'", "password = too_short", "api_key:AKIA" + "X" * 14]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = ["assign:2:27,hex:11:27", "", "assign:0:26,access:8:26"]
+    result = rows_of(queries.secret_spans(spark, str(tmp_path)))
+    assert [row["spans"] for row in result] == expected
+    assert [row["base_sha256"] for row in result] == [sha256(spans.encode()).hexdigest() for spans in expected]
