@@ -15,7 +15,7 @@ from py4j.java_gateway import JavaObject
 from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
@@ -23,6 +23,7 @@ MAX_BROADCAST_BYTES = 64 << 20
 MAX_COLLECTED_ROWS = 1_000_000
 MAX_COLLECTED_BYTES = 512 << 20
 MAX_CACHED_SPLITS_PER_CORE = 2
+MAX_HELD_BYTES_PER_CORE = 192 << 20
 MAX_CONCURRENT_JOBS = 8
 FREEZE_WORKER_HEAP = "spark.factorloom.freezeWorkerHeap"
 
@@ -111,9 +112,21 @@ def splits_per_core(scan: DataFrame) -> float:
     return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
 
 
+def decoded_bytes(scan: DataFrame) -> int:
+    """About what a table of numbers and equally long vectors takes in memory. Its files may be ten times smaller."""
+    vectors = [scan[position] for position, field in enumerate(scan.schema) if isinstance(field.dataType, ArrayType)]
+    lengths = scan.select(*map(F.array_size, vectors)).first() if vectors else None
+    return 8 * (len(scan.columns) + sum(filter(None, lengths or ()))) * scan.count()
+
+
+def can_hold(spark: SparkSession, n_bytes: float) -> bool:
+    """Whether so much data is a small load for each core."""
+    return n_bytes <= MAX_HELD_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table out over all cores if it is too small to keep them busy. A large one is not shuffled."""
-    return fan_out(scan) if splits_per_core(scan) <= 1 else scan
+    return fan_out(scan) if splits_per_core(scan) <= 1 and can_hold(scan.sparkSession, decoded_bytes(scan)) else scan
 
 
 def fan_out(frame: DataFrame) -> DataFrame:
@@ -125,13 +138,15 @@ class Workspace(ExitStack):
     """Scope of a job that passes over ``rows`` several times.
 
     A compact input, and whatever is derived from it and given to :meth:`keep`, stays cached until
-    the scope ends. A large one would only fill the executors' disks, so each pass reads it anew.
+    the scope ends. One that is large, in files or once decoded, would only fill the executors' memory
+    and disks, so each pass reads it anew.
     """
 
     def __init__(self, scan: DataFrame):
         super().__init__()
-        self.is_compact = splits_per_core(scan) <= MAX_CACHED_SPLITS_PER_CORE
-        self.rows = self.keep(spread(scan))
+        splits = splits_per_core(scan)
+        self.is_compact = splits <= MAX_CACHED_SPLITS_PER_CORE and can_hold(scan.sparkSession, decoded_bytes(scan))
+        self.rows = self.keep(fan_out(scan) if self.is_compact and splits <= 1 else scan)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         return self.enter_context(cached(frame)) if self.is_compact else frame

@@ -29,6 +29,11 @@ def correlation_matrices(vectors: DataFrame, by: Sequence[str] = ()) -> DataFram
 
     The diagonal is 1, and a constant feature has 0 with every other.
     """
+    return correlations_of(grouped_moments(vectors, by), by)
+
+
+def correlations_of(summaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`correlation_matrices` from each key's moments."""
 
     def correlate(row: Any) -> Iterator[tuple]:
         moments = Moments.load(row)
@@ -37,7 +42,7 @@ def correlation_matrices(vectors: DataFrame, by: Sequence[str] = ()) -> DataFram
         np.fill_diagonal(matrix, 1.0)
         yield int(moments.n), matrix.ravel()
 
-    return solve_each(grouped_moments(vectors, by), by, correlate, "n_rows long, matrix array<double>")
+    return solve_each(summaries, by, correlate, "n_rows long, matrix array<double>")
 
 
 def matrix_cells(matrices: DataFrame, features: Sequence[str], value: str) -> DataFrame:

@@ -7,7 +7,7 @@ group does not matter. Every penalty, feature subset and factor model is then so
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from itertools import batched
 from typing import Any, NamedTuple
 
@@ -19,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from factorloom.operators import matrices
 
+# For some rows of one key: the key, its columns, and the rows' vectors as a matrix.
+Groups = Iterable[tuple[tuple, pa.Table, np.ndarray]]
+
 MAX_HELD_SUMMARIES = 2048
 MERGE_FAN_OUT = 64
 # Below this share of the raw sum of squares, a centred one has lost too many digits to be trusted.
@@ -99,15 +102,28 @@ class PairwiseMoments(NamedTuple):
         return _bounded_ratio(self.scatter, norms * norms.T)
 
 
-def grouped_moments(rows: DataFrame, by: Sequence[str] = (), kind: type = Moments) -> DataFrame:
-    """One row per key with the fields of ``kind`` for the vectors ``x``; read it with ``kind.load``."""
+def grouped_moments(
+    rows: DataFrame, by: Sequence[str] = (), kind: type = Moments, inputs: matrices.VectorMap = matrices.unchanged
+) -> DataFrame:
+    """One row per key with the fields of ``kind`` for the vectors ``inputs(key, x)``; read it with ``kind.load``."""
+
+    def groups(batches: matrices.Batches) -> Groups:
+        return ((key, keys, inputs(key, x)) for key, keys, x in matrices.group_matrices(batches, by))
+
+    return matrix_moments(rows.select(*by, "x"), by, groups, kind)
+
+
+def matrix_moments(
+    frame: DataFrame, by: Sequence[str], groups: Callable[[matrices.Batches], Groups], kind: type = Moments
+) -> DataFrame:
+    """:func:`grouped_moments` of the matrices that ``groups`` makes of each task's batches."""
 
     def summarise(batches: matrices.Batches) -> matrices.Batches:
-        parts = ((key, keys.take([0]), kind.of(x)) for key, keys, x in matrices.group_matrices(batches, by))
+        parts = ((key, keys.take([0]), kind.of(x)) for key, keys, x in groups(batches))
         for some in batched(parts, MAX_HELD_SUMMARIES):
             yield from _merged(some)
 
-    return merge_partial(matrices.map_batches(rows.select(*by, "x"), summarise, _schema(rows, by, kind)), by, kind)
+    return merge_partial(matrices.map_batches(frame, summarise, _schema(frame, by, kind)), by, kind)
 
 
 def merge_partial(partial: DataFrame, by: Sequence[str], kind: type = Moments) -> DataFrame:

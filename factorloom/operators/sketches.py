@@ -13,6 +13,7 @@ from factorloom.cluster import collect_bounded, concurrently
 from factorloom.functions.names import constant
 from factorloom.functions.numeric import finite_sql
 from factorloom.operators import factors, matrices
+from factorloom.operators.moments import grouped_moments
 from factorloom.operators.quantiles import MIDDLE_RANKS, order_statistics
 
 # The size of KLL sketches (Karnin, Lang and Liberty, 2016) with a rank error of about 0.0004.
@@ -88,7 +89,7 @@ def approximate_spearman(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             ranks[:, pos] = share * passed / RANK_GRID_POINTS + (1 - share) * np.sign(values - median)
         return ranks
 
-    return factors.correlation_matrices(matrices.map_vectors(rows.select("x"), (), estimate_ranks))
+    return factors.correlations_of(grouped_moments(rows, inputs=estimate_ranks))
 
 
 def _medians(rows: DataFrame, middles: Mapping[int, np.ndarray]) -> dict[int, float]:

@@ -65,3 +65,11 @@ def test_window_entities(spark, data_dir):
         for role, rows in {"train": window.train, "test": window.test, "both": window.rows}.items():
             n_rows, estimate = counted.loc[window.number, role]
             assert n_rows == len(rows) and abs(estimate - rows["id"].nunique()) <= max(0.05 * rows["id"].nunique(), 2)
+
+
+def test_estimated_ranks_are_summed_in_the_worker_that_makes_them(spark, monkeypatch):
+    frames = type(spark.range(0))
+    map_in_arrow, returned = frames.mapInArrow, []
+    monkeypatch.setattr(frames, "mapInArrow", lambda *given: returned.append(map_in_arrow(*given)) or returned[-1])
+    sketches.approximate_spearman(to_spark(spark, {"x": np.random.default_rng(8).normal(size=(3000, 2))}), list("ab"))
+    assert returned and not [frame for frame in returned if "x" in frame.columns]
