@@ -7,8 +7,10 @@ import pandas as pd
 import pytest
 
 from factorloom import cluster
-from factorloom.operators import ranks, vector_ranks
+from factorloom.operators import matrices, pooled_ranks, ranks, vector_ranks
+from factorloom.plans.walk_forward import Layout, WalkForward
 from factorloom.queries import dimensions, portfolios, signals
+from factorloom.sources.panel import read_panel
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
@@ -30,6 +32,15 @@ def panel():
     return rows.assign(**gaps, **{TARGET: rows[TARGET].where(rows["id"] % 3 > 0, 0.01)})
 
 
+@pytest.fixture
+def overlapping(spark, panel, tmp_path):
+    """Windows that use each month up to four times. One feature is logged, and has infinite values too."""
+    spiky = np.exp(4 * panel["trend"]).where(panel["id"] % 7 > 0, -np.inf)
+    folder = write_tables(tmp_path, stock_panel=panel.assign(trend=spiky))
+    with WalkForward(read_panel(spark, folder), Layout(12, 3, 3)) as data:
+        yield data
+
+
 def test_monthly_feature_ic(spark, panel, tmp_path):
     expected = []
     for name in PLANTED_FEATURES:
@@ -50,6 +61,20 @@ def test_spearman_matrix(spark, panel, tmp_path):
         assert value == pytest.approx(expected.loc[a, b], abs=1e-10)
 
 
+def test_overlapping_windows_are_ranked_exactly_without_repeating_their_rows(overlapping, monkeypatch):
+    prepared = to_pandas(overlapping.prepared("train"))
+    for name, limit in {"BLOCK_ROWS": 300, "MAX_WAITING_BYTES": 50_000, "VALUES_PER_RANGE": 200}.items():
+        monkeypatch.setattr(pooled_ranks, name, limit)
+    monkeypatch.setattr(overlapping, "prepared", None)
+    found = list(matrices.records(overlapping.spearman.toArrow()))
+    assert sorted(row.window_no for row in found) == overlapping.schedule.numbers
+    for row in found:
+        own = pd.DataFrame(np.stack(prepared["x"][prepared["window_no"] == row.window_no]))
+        assert row.n_rows == len(own)
+        expected = np.triu(own.rank().corr().fillna(0.0), 1)
+        np.testing.assert_allclose(np.triu(matrices.square(row.matrix), 1), expected, atol=1e-12)
+
+
 def test_window_metrics(spark, panel, tmp_path):
     pred = panel["trend"].round()
     table = panel[["id", "eom", TARGET]].assign(window_no=np.int32(0), y_null=0.0, pred_coarse=pred)

@@ -1,8 +1,12 @@
 """Whether rows are shuffled and cached depends on their decoded size, however few their files."""
 
+from threading import get_ident
+from types import SimpleNamespace
+
 import pytest
 
 from factorloom import cluster
+from factorloom.plans import rolling_backtest
 
 
 def vectors(spark, n_rows):
@@ -25,3 +29,9 @@ def test_rows_that_are_large_once_decoded_are_neither_cached_nor_shuffled(large)
 def test_small_rows_are_still_cached(spark, n_rows):
     with cluster.Workspace(vectors(spark, n_rows)) as space:
         assert space.rows.is_cached and space.rows.count() == n_rows
+
+
+def test_runs_on_a_large_panel_take_turns(spark):
+    runs = [rolling_backtest.Run(SimpleNamespace(spark=spark, is_compact=False), name) for name in "abc"]
+    ran = rolling_backtest._for_each(runs, lambda run: (run.output_dir, get_ident()))
+    assert ran == [(name, get_ident()) for name in "abc"]
