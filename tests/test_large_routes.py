@@ -75,6 +75,17 @@ def test_overlapping_windows_are_ranked_exactly_without_repeating_their_rows(ove
         np.testing.assert_allclose(np.triu(matrices.square(row.matrix), 1), expected, atol=1e-12)
 
 
+def test_monthly_ics_of_overlapping_windows_start_from_unrepeated_rows(overlapping, monkeypatch):
+    expected = []
+    for window_no, own in to_pandas(overlapping.prepared("train")).groupby("window_no"):
+        ranked = pd.DataFrame(np.stack(own["x"]), own.index).assign(y=own["y"]).groupby(own["eom"]).rank()
+        ics = pd.DataFrame([month.corr()["y"].drop("y") for _, month in ranked.groupby(own["eom"])])
+        expected += [(window_no, pos, ics[pos].count(), ics[pos].mean()) for pos in ics]
+    monkeypatch.setattr(overlapping, "prepared", None)
+    actual = overlapping.feature_ics().drop("feature")
+    assert_same_rows(actual, pd.DataFrame(expected, columns=actual.columns))
+
+
 def test_window_metrics(spark, panel, tmp_path):
     pred = panel["trend"].round()
     table = panel[["id", "eom", TARGET]].assign(window_no=np.int32(0), y_null=0.0, pred_coarse=pred)
