@@ -79,7 +79,8 @@ def order_statistics(
     ranges = ranges.drop_columns(measures)
 
     settled, is_open = [], pc.field("low").is_valid() & (pc.field("low") < pc.field("high"))
-    is_open &= pc.field("n") > pc.field("n_values") * slack
+    # Left to itself, Arrow compares in single precision, and rejects counts above 2^24.
+    is_open &= pc.field("n").cast("double") > pc.field("n_values").cast("double") * slack
     for ignored_bits in later_bits:
         if not ranges.filter(is_open).num_rows:
             break

@@ -97,6 +97,14 @@ def test_order_statistics(spark, skewed, max_listed):
         np.testing.assert_array_equal(row, [len(column), len(values), *wanted, np.nan])
 
 
+@pytest.mark.parametrize("slack", [0.0, 1 / 64])
+def test_order_statistics_of_more_values_than_single_precision_counts(spark, slack):
+    n = (1 << 24) + 2
+    rows = spark.range(n).selectExpr("array(double(id % 3)) AS x")
+    found = order_statistics(rows, [], {"middle": "n_values div 2"}, slack=slack)
+    assert list(found.loc[0]) == [n, n, 1.0]
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=20, max_size=60))
 def test_order_statistics_sort_any_doubles(spark, values):
