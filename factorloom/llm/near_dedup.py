@@ -32,6 +32,7 @@ TILE_WORDS = 400_000
 WORDS_PER_MEMBER = 200
 TILES_PER_BATCH = 500
 KEY_BYTES = 128
+FILTER_WORDS = 1 << 18
 
 
 def near_duplicate_classes(
@@ -124,12 +125,23 @@ def _every_tile(count: str) -> Column:
 def _candidates(nodes: DataFrame) -> DataFrame:
     """The nodes that share ``buckets`` with others. ``centrality`` sums the sizes of those."""
     entries = nodes.where(F.col("n_words") > 0).select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    entries = entries.join(step_lookup(sizes), "bucket")
+    sizes = step_lookup(entries.groupBy("bucket").count().where(F.col("count") > 1))
+    entries = _possibly_among(entries, sizes).join(sizes, "bucket")
     shared = entries.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     return shared.join(nodes.select("node", "key", "n_words"), "node")
 
 
+def _possibly_among(entries: DataFrame, buckets: DataFrame) -> DataFrame:
+    """All ``entries`` in one of the ``buckets`` and few others, by a blocked Bloom filter of bounded size.
+
+    Most entries are alone in their bucket. They are dropped here, before a join that may have to shuffle.
+    """
+    word = F.pmod(F.xxhash64("bucket"), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, bucket) & 63)" for seed in range(2)))
+    marks = F.broadcast(buckets.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("marks")))
+    return entries.join(marks, (word == F.col("word")) & (F.col("marks").bitwiseAND(bits) == bits), "left_semi")
+
+
 def _first_tiles(candidates: DataFrame, tile_words: int) -> DataFrame:
     """The neighbourhoods in tiles. ``is_split`` marks, once each, the members of those that need several.
 

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from factorloom.llm import queries
+from factorloom.llm import near_dedup, queries
 from factorloom.llm.alignment import within_edit_distance
 from factorloom.llm.components import connected_components
 from factorloom.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -117,3 +117,10 @@ def test_query_finds_the_links_of_all_pairs_and_no_others(spark, data_dir):
     grouped = [found[a] == found[b] for a, b in links if texts[a] != texts[b]]
     print(f"Grouped {sum(grouped)} of {len(grouped)} pairs of different texts.")
     assert np.mean(grouped) >= 0.95 and all(found[a] == found[b] for a, b in links if texts[a] == texts[b])
+
+
+def test_entries_outside_the_shared_buckets_are_dropped_before_the_join(spark):
+    entries = spark.range(-50_000, 50_000).selectExpr("id AS node", "xxhash64(id) AS bucket")
+    kept = near_dedup._possibly_among(entries, entries.where("node % 10 = 0").select("bucket"))
+    nodes = kept.toArrow()["node"].to_pylist()
+    assert set(nodes) >= set(range(-50_000, 50_000, 10)) and len(set(nodes)) == len(nodes) < 10_100
