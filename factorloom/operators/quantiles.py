@@ -32,6 +32,8 @@ IGNORED_BITS_FOR_CUTS = (48, 42, 32, 21, 10, 0)
 # A range with at most this many values is resolved at once, with one bin per distinct value.
 MAX_LISTED_VALUES = 1 << 16
 MAX_LISTED_PER_CUT = 32
+# Once at most this many features have open ranges, a pass hands only those to Python.
+MAX_PICKED_FEATURES = 32
 BIN_FIELDS = "pos int, parent double, bin long, n long, low double, high double"
 POWER_SUMS = ("s0", "s1", "s2", "s3")
 MOMENTS = ("mean", "variance", "third_moment", "span")
@@ -171,6 +173,12 @@ def _histogram(
     """
     carried, sums = by if owners is None else ["part"], POWER_SUMS if powers else ()
     schema = StructType([*schema, *(StructField(name, DoubleType()) for name in sums)])
+    lines = {}
+    if ranges is not None and inputs is unchanged:
+        unsettled = sorted({pos for own in ranges.value.values() for pos, *_ in own})
+        if len(unsettled) <= MAX_PICKED_FEATURES:
+            rows = rows.withColumn("x", F.array(*(F.get("x", pos) for pos in unsettled)))
+            lines = {pos: line for line, pos in enumerate(unsettled)}
 
     def keys_of(group: tuple, own_keys: pa.Table) -> list[tuple[tuple, pa.Table]]:
         if owners is None:
@@ -190,7 +198,7 @@ def _histogram(
                     bins = dict(zip(both.column_names, both.combine_chunks().columns))
             for key, keys in keys_of(group, own_keys):
                 if ranges is not None:
-                    bins = _bin_runs([_piece(columns, *wanted) for wanted in ranges.value.get(key, ())])
+                    bins = _bin_runs([_piece(columns, lines, *wanted) for wanted in ranges.value.get(key, ())])
                 if bins:
                     yield from matrices.keyed_table(keys, **bins).to_batches()
 
@@ -221,8 +229,11 @@ def _power_sums(columns: np.ndarray) -> dict:
     return bins | dict(zip(POWER_SUMS, sums))
 
 
-def _piece(columns: np.ndarray, pos: int, low: float, high: float, bits: int) -> tuple[int, float, int, np.ndarray]:
-    return pos, low, bits, columns[pos].compress((columns[pos] >= low) & (columns[pos] <= high))
+def _piece(
+    columns: np.ndarray, lines: Mapping[int, int], pos: int, low: float, high: float, bits: int
+) -> tuple[int, float, int, np.ndarray]:
+    column = columns[lines.get(pos, pos)]
+    return pos, low, bits, column.compress((column >= low) & (column <= high))
 
 
 def _bin_runs(pieces: Sequence[tuple[int, float, int, np.ndarray]]) -> dict:

@@ -105,6 +105,15 @@ def test_order_statistics_of_more_values_than_single_precision_counts(spark, sla
     assert list(found.loc[0]) == [n, n, 1.0]
 
 
+def test_later_passes_convert_only_the_features_that_are_still_open(spark, skewed, monkeypatch):
+    frames, x, read = type(spark.range(0)), skewed[1][:, 2:], []
+    map_in_arrow = frames.mapInArrow
+    monkeypatch.setattr(frames, "mapInArrow", lambda *given: read.append(given[0]) or map_in_arrow(*given))
+    found = order_statistics(to_spark(spark, {"x": x}), [], {"fifth": "4"}).sort_index()
+    np.testing.assert_array_equal(found["fifth"], np.sort(x, axis=0)[4])
+    assert [len(rows.first().x) for rows in read] == [3, 1]
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=20, max_size=60))
 def test_order_statistics_sort_any_doubles(spark, values):
