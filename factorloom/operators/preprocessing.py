@@ -87,7 +87,9 @@ class Preprocessor:
             names, x = None, f"zip_with(x, steps, (value, step) -> {_scaled('value', 'step')})"
         else:
             names = [f"f{pos}" for pos in self.fitted.index.unique("pos")]
-            x = f"array({', '.join(_scaled(f'get(x, {pos})', f'steps.{name}') for pos, name in enumerate(names))})"
+            first, *others = (_scaled(f"get(x, {pos})", f"steps.{name}") for pos, name in enumerate(names))
+            # One lambda makes Spark compile the projection in pieces. Fused, it is too long for HotSpot to compile.
+            x = f"array({', '.join([f'transform(array({first}), value -> value)[0]', *others])})"
         columns = [f"{x} AS x" if name == "x" else quoted(name) for name in rows.columns]
         return self._with_steps(rows, names).selectExpr(*columns)
 

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -70,6 +71,14 @@ def test_skewness_decides_the_logarithm_without_scaling_too(spark):
     assert max(row.x for row in fitted.transform(rows).collect()) == pytest.approx([4.0, np.log(100)])
 
 
+def test_a_wide_projection_is_not_fused_into_a_method_too_long_to_compile(spark, monkeypatch, capsys):
+    monkeypatch.setattr(preprocessing, "UNROLL_FROM_VALUES", 1)
+    rows = spark.range(20, numPartitions=1).selectExpr("array_repeat(double(id), 60) AS x")
+    Preprocessor.fit(rows, [f"f{pos}" for pos in range(60)], IMPUTE_FIRST).transform(rows).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_worked_example(spark):
     rows = to_spark(spark, {"x": [[1.0], [2.0], [2.0], [4.0], [100.0]]})
     fitted = Preprocessor.fit(rows, ["a"], IMPUTE_FIRST).parameters(spark).first()
