@@ -73,6 +73,10 @@ class CategoryWindows(WalkForward):
         steps = [lambda: self.preprocessor, lambda: Indicators.fit(training, self.columns, WINDOW)]
         return FeatureChain(*concurrently(self.spark, steps))
 
+    def training(self, schedule: Schedule | None = None) -> DataFrame:
+        """Stored rows have no categories, so they only serve to fit the preprocessing."""
+        return self.rows_of(schedule, "train") if schedule else self.train
+
     def width(self, window_no: int) -> int:
         return len(self.features) + len(self.chain.indicators.column_names((window_no,)))
 
