@@ -66,3 +66,14 @@ def test_trees_on_stored_rows_equal_those_on_repeated_rows_to_the_bit(unrepeated
     plain = boosting.Fit(sets.repeat(repeated.where(later.contains())), FIT, trees.settings, fit.inputs)
     actual, expected = (sorted(models.collect()) for models in boosting.fit_all([fit, plain]))
     assert len(actual) == 4 and actual == expected
+
+
+def test_split_weights_apply_to_stored_rows(unrepeated, spark):
+    sets = FeatureSets.of(dict.fromkeys(("all", "weighted"), all_features(unrepeated)))
+    trend = unrepeated.features.index("trend")
+    fields = "window_no int, feature_set string, pos int, weight double"
+    weights = cluster.local_table(spark, [(0, "weighted", trend, 0.0)], fields)
+    trees = RollingTrees(unrepeated, sets, Boosting(2, 0.3, (2,), (5.0,)), weights)
+    (models,) = boosting.fit_all([trees.fit_of(unrepeated.schedule.only([0]), trees.grid)])
+    gains = {row.feature_set: row.gain[trend] for row in models.collect()}
+    assert gains["all"] > gains["weighted"] == 0
