@@ -18,6 +18,7 @@ from factorloom.operators.features import with_log_size
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import WINSOR_FIRST, Recipe
+from factorloom.operators.stored_rows import StoredRows, worth_storing
 from factorloom.operators.tuning import SHARPE_TOLERANCE
 from factorloom.operators.windows import Fold, Schedule
 from factorloom.sources import sinks
@@ -49,7 +50,8 @@ class ExpandingStudy(Workspace):
     def __init__(self, panel: Panel, settings: ExpandingSettings = ExpandingSettings(), refits: slice = slice(None)):
         dates = settings.dates
         self.panel, self.settings = with_log_size(panel.labelled().through(dates)), settings
-        months = windows.observed_months(self.panel.rows)
+        self._month_rows = windows.month_sizes(self.panel.rows)
+        months = list(self._month_rows)
         train = tuple(month for month in months if month <= dates.train_end)
         valid = tuple(month for month in months if dates.train_end < month <= dates.valid_end)
         if not train:
@@ -93,14 +95,25 @@ class ExpandingStudy(Workspace):
         ranked = tuning.top_k(sided, ["side"], [signed, "pos"], k)
         return ranked.select("side", "rank_no", F.col("term").alias("feature"), "coef")
 
+    @cached_property
+    def _stored(self) -> StoredRows | None:
+        n_rows = sum(self._month_rows[month] for fold in self._schedule.folds for month in fold.train)
+        if worth_storing(self, n_rows * len(self.panel.features)):
+            return StoredRows.of(*self._schedule.training_parts(self.rows), WINDOW)
+        return None
+
     @cached_property
     def _preprocessor(self) -> Preprocessor:
+        if self._stored:
+            return Preprocessor.fit_stored(self._stored, self.panel.features, self.settings.recipe)
         training, parts = self._schedule.training_parts(self.rows)
         return Preprocessor.fit(training, self.panel.features, self.settings.recipe, WINDOW, parts)
 
     @cached_property
     def _grid(self) -> DataFrame:
-        moments = regression_moments(self._prepared(self._schedule, "train"), WINDOW)
+        stored = self._stored
+        train = self._preprocessor.transform_stored(stored) if stored else self._prepared(self._schedule, "train")
+        moments = regression_moments(train, WINDOW)
         return checkpoint(linear.fit_ridge(moments, WINDOW, list(dict.fromkeys(self.settings.alphas))))
 
     def _prepared(self, schedule: Schedule, role: str) -> DataFrame:

@@ -10,6 +10,7 @@ from factorloom.operators.boosting import Boosting
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import IMPUTE_FIRST
+from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.rolling_models import FIT, FeatureSets, RollingTrees, all_features
 from factorloom.plans.walk_forward import WINDOW, Layout, WalkForward
 from factorloom.sources.panel import read_panel
@@ -31,8 +32,10 @@ def data(spark, tmp_path_factory):
         patch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
         patch.setattr(pooled_ranks, "BLOCK_ROWS", 70)
         patch.setattr(pooled_ranks, "MAX_WAITING_BYTES", 20_000)
-        with WalkForward(read_panel(spark, folder), Layout(12, 4, 4)) as windows:
-            yield windows
+        windows = WalkForward(read_panel(spark, folder), Layout(12, 4, 4))
+        assert windows.stored.blocks.count() >= 10
+    with windows:
+        yield windows
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +51,7 @@ def unrepeated(data, repeated, monkeypatch):
 
 def test_preprocessing_is_fitted_alike_on_stored_rows(data):
     expected = Preprocessor.fit(data.schedule.assign(data.rows, "train"), data.features, IMPUTE_FIRST, WINDOW).fitted
-    assert data.stored and expected["is_logged"].any() and (expected["n_values"] == 0).any()
+    assert expected["is_logged"].any() and (expected["n_values"] == 0).any()
     pd.testing.assert_frame_equal(data.preprocessor.fitted, expected, rtol=1e-10, atol=1e-13)
 
 
@@ -77,3 +80,18 @@ def test_split_weights_apply_to_stored_rows(unrepeated, spark):
     (models,) = boosting.fit_all([trees.fit_of(unrepeated.schedule.only([0]), trees.grid)])
     gains = {row.feature_set: row.gain[trend] for row in models.collect()}
     assert gains["all"] > gains["weighted"] == 0
+
+
+def test_expanding_refits_need_no_repeated_training_rows(spark, planted_dir, monkeypatch):
+    panel, prepared = read_panel(spark, planted_dir), ExpandingStudy._prepared
+    with ExpandingStudy(panel) as study:
+        expected = to_pandas(study.predictions())
+
+    def only_test_rows(self, schedule, role):
+        assert role == "test"
+        return prepared(self, schedule, role)
+
+    monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
+    monkeypatch.setattr(ExpandingStudy, "_prepared", only_test_rows)
+    with ExpandingStudy(panel) as study:
+        assert_same_rows(study.predictions(), expected)
