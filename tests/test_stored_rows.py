@@ -95,3 +95,10 @@ def test_expanding_refits_need_no_repeated_training_rows(spark, planted_dir, mon
     monkeypatch.setattr(ExpandingStudy, "_prepared", only_test_rows)
     with ExpandingStudy(panel) as study:
         assert_same_rows(study.predictions(), expected)
+
+
+def test_rank_correlations_reuse_the_stored_rows(unrepeated, repeated, monkeypatch):
+    monkeypatch.setattr(unrepeated, "rows", None)
+    found = unrepeated.spearman.where("window_no = 1").first()
+    expected = pd.DataFrame(np.stack(to_pandas(repeated.where("window_no = 1"))["x"])).rank().corr().fillna(0.0)
+    np.testing.assert_allclose(np.triu(matrices.square(found.matrix), 1), np.triu(expected, 1), atol=1e-12)
