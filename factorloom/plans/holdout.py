@@ -8,14 +8,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.cluster import Workspace, cached, checkpoint, collect_bounded
+from factorloom.cluster import Workspace, cached, checkpoint, collect_bounded, local_table
 from factorloom.functions.names import name_at
 from factorloom.functions.splits import DAY, SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.operators import boosting, evaluation, feature_ic, linear, selection, tuning
 from factorloom.operators.boosting import Boosting
+from factorloom.operators.matrices import Vectors
 from factorloom.operators.moments import merge_moments, regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import Recipe
+from factorloom.operators.stored_rows import StoredRows
 from factorloom.sources.panel import Panel
 
 MSE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -47,6 +49,14 @@ class Holdout(Workspace):
     def labelled(self, *splits: str) -> DataFrame:
         return self.prepared(*splits).where(F.col("y").isNotNull())
 
+    def training(self) -> DataFrame | Vectors:
+        """The labelled training rows, prepared or stored once, for a fit that passes over them many times."""
+        if self.is_compact:
+            return self.keep(self.labelled("train"))
+        rows = self.dates.pick(self.rows, "train").where(in_split("train") & F.col("y").isNotNull())
+        parts = local_table(rows.sparkSession, [(0,)], "part int")
+        return self.preprocessor.transform_stored(StoredRows.of(rows.withColumn("part", F.lit(0)), parts, ()))
+
 
 def split_moments(rows: DataFrame, required: Sequence[str] = ("train",)) -> DataFrame:
     """Regression moments per ``split``, in one pass. Stops if a required split has no rows."""
@@ -93,7 +103,7 @@ def lasso_path(data: Holdout, penalties: Sequence[float] = LASSO_PENALTIES) -> D
 
 
 def fit_trees(data: Holdout, settings: Boosting = STANDARD_TREES, trees_dir: str | None = None) -> DataFrame:
-    fit = boosting.Fit(data.labelled("train"), [], settings, with_node_statistics=True)
+    fit = boosting.Fit(data.training(), [], settings, with_node_statistics=True)
     (models,) = boosting.fit_all([fit], trees_dir)
     if models.isEmpty():
         raise ValueError("The train split has no rows with a target.")

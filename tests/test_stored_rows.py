@@ -11,11 +11,12 @@ from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import IMPUTE_FIRST
 from factorloom.plans.expanding import ExpandingStudy
+from factorloom.plans.holdout import Holdout, fit_trees
 from factorloom.plans.rolling_models import FIT, FeatureSets, RollingTrees, all_features
 from factorloom.plans.walk_forward import WINDOW, Layout, WalkForward
 from factorloom.sources.panel import read_panel
 from tests.helpers import assert_same_rows, to_pandas, write_tables
-from tests.synthetic import planted_panel
+from tests.synthetic import TARGET, planted_panel
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,13 @@ def test_rank_correlations_reuse_the_stored_rows(unrepeated, repeated, monkeypat
     found = unrepeated.spearman.where("window_no = 1").first()
     expected = pd.DataFrame(np.stack(to_pandas(repeated.where("window_no = 1"))["x"])).rank().corr().fillna(0.0)
     np.testing.assert_allclose(np.triu(matrices.square(found.matrix), 1), np.triu(expected, 1), atol=1e-12)
+
+
+def test_holdout_trees_are_fitted_on_stored_rows_with_a_target(spark, tmp_path, monkeypatch):
+    panel, settings = planted_panel(10), Boosting(2, 0.3, (2,), (5.0,), n_bins=64, exact_bins=True)
+    folder = write_tables(tmp_path, stock_panel=panel.assign(**{TARGET: panel[TARGET].where(panel["id"] % 4 > 0)}))
+    monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
+    with Holdout(read_panel(spark, folder), IMPUTE_FIRST) as split:
+        (expected,) = boosting.fit_all([boosting.Fit(split.labelled("train"), [], settings, with_node_statistics=True)])
+        monkeypatch.setattr(split, "prepared", None)
+        assert fit_trees(split, settings).collect() == expected.collect()
