@@ -82,7 +82,7 @@ def pca_variance_dimension(spark: SparkSession, data_dir: str, variance_share: f
     """How many principal components each window needs to explain ``variance_share`` of the variance."""
     factors.check_variance_share(variance_share)
     with WalkForward(read_panel(spark, data_dir)) as data:
-        moments = checkpoint(grouped_moments(data.prepared("train"), WINDOW))
+        moments = checkpoint(grouped_moments(data.training(), WINDOW))
     needed = (
         factors.principal_components(moments, WINDOW, variance_share=variance_share)
         .groupBy(*WINDOW)

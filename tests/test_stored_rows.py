@@ -14,6 +14,7 @@ from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.holdout import Holdout, fit_trees
 from factorloom.plans.rolling_models import FIT, FeatureSets, RollingTrees, all_features
 from factorloom.plans.walk_forward import WINDOW, Layout, WalkForward
+from factorloom.queries import dimensions
 from factorloom.sources.panel import read_panel
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import TARGET, planted_panel
@@ -113,3 +114,10 @@ def test_holdout_trees_are_fitted_on_stored_rows_with_a_target(spark, tmp_path,
         (expected,) = boosting.fit_all([boosting.Fit(split.labelled("train"), [], settings, with_node_statistics=True)])
         monkeypatch.setattr(split, "prepared", None)
         assert fit_trees(split, settings).collect() == expected.collect()
+
+
+def test_principal_components_need_no_repeated_rows(spark, unrepeated, monkeypatch):
+    monkeypatch.setattr(dimensions, "read_panel", lambda *_: None)
+    monkeypatch.setattr(dimensions, "WalkForward", lambda _: unrepeated)
+    found = dimensions.pca_variance_dimension(spark, "").collect()
+    assert {row.window_no: row.n_train for row in found} == unrepeated.train_sizes
