@@ -72,7 +72,7 @@ def rolling_pca_scores(spark: SparkSession, data_dir: str, variance_share: float
     """Each window's test rows on as many training components as explain ``variance_share`` of the variance."""
     factors.check_variance_share(variance_share)
     with WalkForward(read_panel(spark, data_dir)) as data:
-        moments = grouped_moments(data.prepared("train"), WINDOW)
+        moments = grouped_moments(data.training(), WINDOW)
         components = factors.principal_components(moments, WINDOW, variance_share=variance_share)
         scores = linear.evaluate(data.prepared("test").drop("role", "y"), components, WINDOW, ["factor_no"])
         return scores.withColumnRenamed("x", "scores")
