@@ -30,8 +30,10 @@ from pyspark.sql.types import StructField, StructType
 from factorloom.cluster import collect_bounded
 
 Batches = Iterable[pa.RecordBatch]
-# For some rows of one key: the key, the rows' other columns, and their vectors as a matrix.
-Groups = Iterable[tuple[tuple, pa.Table, np.ndarray]]
+# For work on one feature at a time: each one's values in some rows, and how many rows each value stands for.
+Tallies = list[tuple[np.ndarray, np.ndarray]]
+# For some rows of one key: the key, the rows' other columns, and their vectors as a matrix, or else tallied.
+Groups = Iterable[tuple[tuple, pa.Table, np.ndarray | Tallies]]
 VectorMap = Callable[[tuple, np.ndarray], np.ndarray]
 
 BLOCK_BYTES = 32 << 20

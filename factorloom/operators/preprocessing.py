@@ -79,7 +79,7 @@ class Preprocessor:
     def fit_stored(cls, rows: StoredRows, features: Sequence[str], recipe: Recipe) -> Preprocessor:
         """:meth:`fit` for each key of stored rows."""
         by, parts, moments = rows.by, rows.parts, recipe.skew_limit is not None
-        raw = order_statistics(rows.by_part(), by, wanted_ranks(recipe), parts=parts, moments=moments)
+        raw = order_statistics(rows.tallies_by_part(), by, wanted_ranks(recipe), parts=parts, moments=moments)
         unscaled = cls(recipe, parts.select(*by).schema, derive_parameters(parts.sparkSession, raw, features, recipe))
         if not recipe.standardize:
             return unscaled

@@ -39,6 +39,11 @@ POWER_SUMS = ("s0", "s1", "s2", "s3")
 MOMENTS = ("mean", "variance", "third_moment", "span")
 MIDDLE_RANKS = {"median_floor": "(n_values - 1) div 2", "median_ceil": "n_values div 2"}
 
+# A feature's finite values in order, then NaN, and how many rows each stands for, unless that is always one.
+Tally = tuple[np.ndarray, np.ndarray | None]
+# A feature, the range that is being split, the bits to ignore, and the tally of that range.
+Piece = tuple[int, float, int, np.ndarray, np.ndarray | None]
+
 
 def order_statistics(
     rows: DataFrame | Vectors,
@@ -63,6 +68,8 @@ def order_statistics(
     Where keys overlap, rows need not be repeated for each: they may carry a ``part`` in place of a key,
     and ``parts``, a table of settings, lists the keys that each ``part`` counts for.
 
+    ``rows`` may yield ``Tallies`` of ascending values, with NaN for missing ones last. No pass then sorts anything.
+
     With ``moments``, the first pass also finds the ``MOMENTS`` of the finite values.
     """
     feature, owners = [*by, "pos"], None if parts is None else collect_bounded(parts.select(*by, "part"), "parts")
@@ -190,18 +197,25 @@ def _histogram(
         keys = owners.filter(pc.equal(owners["part"], group[0])).select(by)
         return [(key, keys.take(place)) for key, place in matrices.row_groups(keys, by)]
 
+    def tallied(group: tuple, x: np.ndarray | matrices.Tallies) -> tuple[int, Callable[[int], Tally]]:
+        if isinstance(x, list):
+            return len(x), x.__getitem__
+        columns = inputs(group, x).T
+        if ranges is None:
+            columns = np.ascontiguousarray(columns)
+        return len(columns), cache(lambda pos: (_sorted(columns[lines.get(pos, pos)]), None))
+
     def count_bins(groups: matrices.Groups) -> matrices.Batches:
         for group, own_keys, x in groups:
             owning = [own for own in keys_of(group, own_keys) if ranges is None or own[0] in ranges.value]
             if not owning:
                 continue
-            columns = inputs(group, x).T
-            in_order = cache(lambda pos: _sorted(columns[lines.get(pos, pos)]))
+            width, in_order = tallied(group, x)
             if ranges is None:
-                columns = np.ascontiguousarray(columns)
-                bins = _bin_runs([(pos, 0.0, ignored_bits, _sorted(column)) for pos, column in enumerate(columns)])
+                tallies = list(map(in_order, range(width)))
+                bins = _bin_runs([(pos, 0.0, ignored_bits, *tally) for pos, tally in enumerate(tallies)])
                 if powers:
-                    both = pa.concat_tables(map(pa.table, (bins, _power_sums(columns))), promote_options="default")
+                    both = pa.concat_tables(map(pa.table, (bins, _power_sums(tallies))), promote_options="default")
                     bins = dict(zip(both.column_names, both.combine_chunks().columns))
             for key, keys in owning:
                 if ranges is not None:
@@ -218,25 +232,28 @@ def _histogram(
     )
 
 
-def _power_sums(columns: np.ndarray) -> dict:
-    """Per column, the sums of the powers 0 to 3 of its values' distances from a centre (``parent``).
+def _power_sums(tallies: Sequence[Tally]) -> dict:
+    """Per feature, the sums of the powers 0 to 3 of its values' distances from a centre (``parent``).
 
     The centre is the mean, rounded to about the spread. That is near enough for the sums to lose no
     precision, and round enough for most blocks to share it, so that their sums merge before the shuffle.
     """
 
-    def measure(column: np.ndarray) -> tuple:
-        values = column[np.isfinite(column)]
-        mean = values.sum() / max(len(values), 1) + 0.0
-        spread = np.abs(values - mean).sum() / max(len(values), 1)
+    def measure(values: np.ndarray, counts: np.ndarray | None) -> tuple:
+        def total(terms: np.ndarray) -> float:
+            return (terms if counts is None else terms * counts[: len(terms)]).sum()
+
+        n, values = total(np.isfinite(values)), values[: values.searchsorted(np.inf)]
+        mean = total(values) / max(n, 1) + 0.0
+        spread = total(np.abs(values - mean)) / max(n, 1)
         step = np.ldexp(0.5, np.frexp(spread)[1])
         centre = np.round(mean / step) * step if spread > 0 else mean
         distances = values - centre
         squares = distances * distances
-        return centre, len(values), distances.sum(), squares.sum(), (squares * distances).sum()
+        return centre, n, total(distances), total(squares), total(squares * distances)
 
-    centres, *sums = np.array(list(map(measure, columns)), float).T
-    bins = {"pos": np.arange(len(columns), dtype=np.int32), "parent": centres, "n": np.zeros(len(columns), int)}
+    centres, *sums = np.array([measure(*tally) for tally in tallies], float).T
+    bins = {"pos": np.arange(len(tallies), dtype=np.int32), "parent": centres, "n": np.zeros(len(tallies), int)}
     return bins | dict(zip(POWER_SUMS, sums))
 
 
@@ -248,18 +265,17 @@ def _sorted(column: np.ndarray) -> np.ndarray:
     return values
 
 
-def _piece(
-    in_order: Callable[[int], np.ndarray], pos: int, low: float, high: float, bits: int
-) -> tuple[int, float, int, np.ndarray]:
-    values = in_order(pos)
-    return pos, low, bits, values[values.searchsorted(low) : values.searchsorted(high, "right")]
+def _piece(in_order: Callable[[int], Tally], pos: int, low: float, high: float, bits: int) -> Piece:
+    values, counts = in_order(pos)
+    inside = slice(values.searchsorted(low), values.searchsorted(high, "right"))
+    return pos, low, bits, values[inside], None if counts is None else counts[inside]
 
 
-def _bin_runs(pieces: Sequence[tuple[int, float, int, np.ndarray]]) -> dict:
+def _bin_runs(pieces: Sequence[Piece]) -> dict:
     """The runs of values with equal leading bits in each sorted piece of a column."""
-    if not any(len(values) for *_, values in pieces):
+    if not any(len(values) for *_, values, _ in pieces):
         return {}
-    positions, parents, bits, columns = zip(*pieces)
+    positions, parents, bits, columns, counts = zip(*pieces)
     bounds, values = np.cumsum([0, *map(len, columns)]), np.concatenate(columns)
     bins = values.view(np.int64) >> (np.repeat(bits, np.diff(bounds)) if len(set(bits)) > 1 else bits[0])
     begins = np.r_[True, bins[1:] != bins[:-1], True]
@@ -271,7 +287,7 @@ def _bin_runs(pieces: Sequence[tuple[int, float, int, np.ndarray]]) -> dict:
         "pos": np.take(positions, piece).astype(np.int32),
         "parent": np.take(parents, piece),
         "bin": np.where(np.isnan(values[first]), np.iinfo(np.int64).max, bins[first]),
-        "n": end - first,
+        "n": end - first if counts[0] is None else np.add.reduceat(np.concatenate(counts), first, dtype=np.int64),
         "low": pa.array(values[first], from_pandas=True),
         "high": pa.array(values[end - 1], from_pandas=True),
     }

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import Workspace, collect_bounded
 from factorloom.operators import matrices
-from factorloom.operators.matrices import Batches, Groups, Vectors
+from factorloom.operators.matrices import Batches, Groups, Tallies, Vectors
 from factorloom.operators.pooled_ranks import store_blocks, unpack_places
 
 # Storing takes a pass of its own, which pays off once all keys together have about this many values.
@@ -46,14 +46,15 @@ class StoredRows:
         """The rows of the keys that meet ``condition``."""
         return replace(self, parts=self.parts.where(condition))
 
-    def by_part(self) -> Vectors:
-        """Each raw row once, with infinity for a missing value."""
+    def tallies_by_part(self) -> Vectors:
+        """Each block once, as ``Tallies`` of its ascending raw values, with NaN for missing ones."""
 
         def read(batches: Batches) -> Groups:
-            for block, places in _unpacked(batches):
-                yield (block.part,), pa.table({"part": [block.part]}), _look_up(block.values, block.lengths, places)
+            for block in _blocks(batches):
+                values = np.where(block.values < np.inf, block.values, np.nan)
+                yield (block.part,), pa.table({"part": [block.part]}), _tallies(values, block)
 
-        return Vectors(self._flat(), read, self.blocks)
+        return Vectors(self._flat(counts=F.flatten("counts")), read, self.blocks)
 
     def by_key(self, prepare: Callable[[tuple, Any], np.ndarray], **derived: Column) -> Vectors:
         """Each key's ``y`` and prepared ``x``.
@@ -64,24 +65,29 @@ class StoredRows:
         by, owners = list(self.by), collect_bounded(self.parts, "parts")
 
         def read(batches: Batches) -> Groups:
-            for block, places in _unpacked(batches):
+            for block in _blocks(batches):
+                places = unpack_places(block.places, len(block.lengths), block.n_rows)
                 keys = owners.filter(pc.equal(owners["part"], block.part))
                 for key, place in matrices.row_groups(keys, by):
                     others = matrices.keyed_table(keys.take(place).select(by), y=np.frombuffer(block.targets))
                     yield key, others, _look_up(prepare(key, block), block.lengths, places)
 
-        used = self._flat(**derived).where(F.col("part").isin(pc.unique(owners["part"]).to_pylist()))
+        flat = self._flat("n_rows", "places", "targets", **derived)
+        used = flat.where(F.col("part").isin(pc.unique(owners["part"]).to_pylist()))
         return Vectors(used, read, self.blocks.join(F.broadcast(self.parts), "part"))
 
-    def _flat(self, **derived: Column) -> DataFrame:
+    def _flat(self, *kept: str, **derived: Column) -> DataFrame:
         lists = {"values": F.flatten("values"), "lengths": F.transform("values", F.size)} | derived
-        return self.blocks.withColumns(lists).select("part", "n_rows", "places", "targets", *lists)
+        return self.blocks.withColumns(lists).select("part", *kept, *lists)
 
 
-def _unpacked(batches: Batches) -> Iterator[tuple[Any, np.ndarray]]:
-    for batch in batches:
-        for block in (next(matrices.records(batch.slice(line, 1))) for line in range(len(batch))):
-            yield block, unpack_places(block.places, len(block.lengths), block.n_rows)
+def _blocks(batches: Batches) -> Iterator[Any]:
+    return (next(matrices.records(batch.slice(line, 1))) for batch in batches for line in range(len(batch)))
+
+
+def _tallies(values: np.ndarray, block: Any) -> Tallies:
+    ends = block.lengths.cumsum()[:-1]
+    return list(zip(np.split(values, ends), np.split(block.counts, ends)))
 
 
 def _look_up(values: np.ndarray, lengths: np.ndarray, places: np.ndarray) -> np.ndarray:

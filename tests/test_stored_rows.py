@@ -1,14 +1,18 @@
 """Large studies read their training rows from one stored copy, and fit what they would on repeated rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from factorloom import cluster
 from factorloom.operators import boosting, matrices, pooled_ranks, selection
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.moments import regression_moments
 from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.quantiles import MIDDLE_RANKS, order_statistics
 from factorloom.operators.recipes import IMPUTE_FIRST
 from factorloom.plans.expanding import ExpandingStudy
 from factorloom.plans.holdout import Holdout, fit_trees
@@ -51,6 +55,12 @@ def unrepeated(data, repeated, monkeypatch):
     return data
 
 
+@pytest.fixture
+def only_lists(data):
+    """The stored values and their counts, without the rows."""
+    return replace(data.stored, blocks=data.stored.blocks.drop("places", "targets"))
+
+
 def test_preprocessing_is_fitted_alike_on_stored_rows(data):
     expected = Preprocessor.fit(data.schedule.assign(data.rows, "train"), data.features, IMPUTE_FIRST, WINDOW).fitted
     assert expected["is_logged"].any() and (expected["n_values"] == 0).any()
@@ -121,3 +131,13 @@ def test_principal_components_need_no_repeated_rows(spark, unrepeated, monkeypat
     monkeypatch.setattr(dimensions, "WalkForward", lambda _: unrepeated)
     found = dimensions.pca_variance_dimension(spark, "").collect()
     assert {row.window_no: row.n_train for row in found} == unrepeated.train_sizes
+
+
+def test_medians_of_billions_of_rows_come_from_the_stored_counts(data, only_lists):
+    copies = 2**24 + 1
+    counts = F.expr(f"transform(counts, own -> transform(own, n -> n * {copies}))")
+    many = replace(only_lists, blocks=only_lists.blocks.withColumn("counts", counts))
+    actual = order_statistics(many.tallies_by_part(), WINDOW, MIDDLE_RANKS, parts=many.parts)
+    expected = order_statistics(data.schedule.assign(data.rows, "train"), WINDOW, MIDDLE_RANKS)
+    expected[["n_rows", "n_values"]] *= copies
+    pd.testing.assert_frame_equal(actual, expected, check_exact=True)
