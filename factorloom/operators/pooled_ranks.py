@@ -9,19 +9,19 @@ their products, so that no ranked row leaves a task. No task holds more than a f
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.cluster import checkpoint, lookup_table
 from factorloom.operators import matrices
-from factorloom.operators.matrices import Batches, Groups, flat_values, keyed_schema, to_lists
+from factorloom.operators.matrices import Batches, Groups, Vectors, flat_values, keyed_schema, to_lists
 from factorloom.operators.moments import matrix_moments
 from factorloom.operators.ranks import range_offsets
 
@@ -47,23 +47,13 @@ def unpack_places(places: bytes, width: int, n_rows: int) -> np.ndarray:
     return high.astype(np.uint16) << 8 | low
 
 
-def rank_moments(
-    blocks: DataFrame, parts: DataFrame, by: Sequence[str], width: int, prepare: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def rank_moments(blocks: DataFrame, tallies: Vectors, by: Sequence[str], width: int) -> DataFrame:
     """Per key, the :class:`moments.Moments` of the average ranks of the ``width`` prepared elements of ``x``.
 
-    Each of the ``blocks`` has a ``part``, and ``parts``, a table of settings, lists the keys that it counts
-    for. ``prepare`` gets the keys, ``pos`` and lists of that feature's raw ``values``, with infinity for
-    a missing one, and replaces each by the finite number to rank.
+    ``tallies`` has each ``block`` once for every key that it counts for, with each of its ``values``
+    replaced by the finite number to rank.
     """
-    raw = (
-        blocks.select("part", "block", "counts", F.posexplode("values").alias("pos", "values"))
-        .withColumn("counts", F.get("counts", "pos"))
-        .join(F.broadcast(parts), "part")
-        .select(*by, "pos", "block", "values", "counts")
-    )
-    cuts = _cuts(raw, by, prepare)
-    lists = _cut_up(prepare(raw), by, cuts)
+    lists = _cut_up(tallies, by, _cuts(tallies, by))
     totals = lists.groupBy(*by, "pos", "range").agg(F.sum("n").alias("n"))
     offsets = lookup_table(range_offsets(totals, [*by, "pos"]).select(*by, "pos", "range", "rows_below"))
     ranks = _rank_ranges(lists.join(offsets, [*by, "pos", "range"]), by)
@@ -127,39 +117,36 @@ def _encode(batches: Batches) -> Batches:
         )
 
 
-def _cuts(raw: DataFrame, by: Sequence[str], prepare: Callable[[DataFrame], DataFrame]) -> Broadcast:
+def _cuts(tallies: Vectors, by: Sequence[str]) -> Broadcast:
     """One in ``VALUES_PER_RANGE`` listed values, per ``(*key, pos)``. Which ones affects only how work is shared."""
 
-    def draw(seed: int, below: int | Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), *by, "pos", "block"), F.lit(below)).cast("int")
+    def draw(groups: Groups) -> Batches:
+        for _, keys, own in groups:
+            firsts = np.random.default_rng(keys["block"][0].as_py()).integers(VALUES_PER_RANGE, size=len(own))
+            drawn = [values[first::VALUES_PER_RANGE] for first, (values, _) in zip(firsts, own)]
+            pos = np.arange(len(own), dtype=np.int32).repeat(list(map(len, drawn)))
+            yield from matrices.keyed_table(keys.select(by), pos=pos, value=np.concatenate(drawn)).to_batches()
 
-    drawn = raw.where(draw(0, VALUES_PER_RANGE) < F.size("values"))
-    drawn = drawn.select(*by, "pos", F.array(F.get("values", draw(1, F.size("values")))).alias("values"))
-    return matrices.broadcast_groups(
-        prepare(drawn), [*by, "pos"], lambda own: np.unique(flat_values(own["values"])), "cut points"
-    )
+    points = tallies.map(draw, keyed_schema(tallies, by, "pos int, value double"))
+    return matrices.broadcast_groups(points, [*by, "pos"], lambda own: np.unique(own["value"]), "cut points")
 
 
-def _cut_up(lists: DataFrame, by: Sequence[str], cuts: Broadcast) -> DataFrame:
+def _cut_up(tallies: Vectors, by: Sequence[str], cuts: Broadcast) -> DataFrame:
     """Each list in stretches, ordered by ``start``, whose values lie in one ``range`` and stand for ``n`` rows."""
-    keys = [*by, "pos", "block"]
-
-    def cut(batches: Batches) -> Batches:
-        for table in map(pa.table, batches):
-            values, counts = flat_values(table["values"]), flat_values(table["counts"])
-            bounds, ranges = _bounds(table["values"]), np.zeros(len(values), np.int64)
-            for line, feature in enumerate(zip(*table.select(keys[:-1]).to_pydict().values())):
-                if feature in cuts.value:
-                    own = slice(bounds[line], bounds[line + 1])
-                    ranges[own] = cuts.value[feature].searchsorted(values[own])
+
+    def cut(groups: Groups) -> Batches:
+        for key, keys, own in groups:
+            values, counts = map(np.concatenate, zip(*own))
+            located = [np.searchsorted(cuts.value.get((*key, pos), []), line) for pos, (line, _) in enumerate(own)]
+            bounds, ranges = np.cumsum([0, *map(len, located)]), np.concatenate(located)
             starts = np.union1d(bounds[:-1], _run_starts(ranges))
-            lines, ends = bounds.searchsorted(starts, "right") - 1, np.r_[starts, len(values)]
-            described = {"start": starts - bounds[lines], "range": ranges[starts], "n": np.add.reduceat(counts, starts)}
+            pos, ends = bounds.searchsorted(starts, "right") - 1, np.r_[starts, len(values)]
+            described = {"start": starts - bounds[pos], "range": ranges[starts], "n": np.add.reduceat(counts, starts)}
             listed = {"values": to_lists(values, ends), "counts": to_lists(counts, ends)}
-            yield from pa.table({name: table[name].take(lines) for name in keys} | described | listed).to_batches()
+            yield from matrices.keyed_table(keys, pos=pos.astype(np.int32), **described, **listed).to_batches()
 
-    fields = "start long, range long, n long, values array<double>, counts array<int>"
-    return matrices.map_batches(lists, cut, keyed_schema(lists, keys, fields))
+    fields = "pos int, start long, range long, n long, values array<double>, counts array<int>"
+    return tallies.map(cut, keyed_schema(tallies, [*by, "block"], fields))
 
 
 def _rank_ranges(lists: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ shuffles only partial aggregates. Applying a fit is a single projection.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -110,17 +110,26 @@ class Preprocessor:
         columns = [f"{x} AS x" if name == "x" else quoted(name) for name in rows.columns]
         return self._with_steps(rows, names).selectExpr(*columns)
 
-    def transform_lists(self, lists: DataFrame) -> DataFrame:
-        """:meth:`transform` for rows that have the keys, a feature's ``pos``, and an array of its ``values``."""
-        spark, places = lists.sparkSession, self.fitted.index.to_frame().itertuples(index=False)
-        listed = [(*place, step) for place, step in zip(places, _steps(spark, self.fitted, self.recipe))]
-        steps = F.broadcast(local_table(spark, listed, self._after_keys(f"pos int, step {STEP_TYPE}")))
-        values = F.expr(f"transform(`values`, value -> {_scaled('value', 'step')})")
-        return lists.join(steps, [*self.keys.names, "pos"]).withColumn("values", values).drop("step")
-
     def transform_stored(self, rows: StoredRows) -> Vectors:
         """:meth:`transform` inside the tasks that read ``rows``. Spark takes the logarithms, so every bit agrees."""
-        spark, fields = rows.blocks.sparkSession, ("log", "lower", "upper", "fill", "mean", "std")
+        return self._in_tasks(rows.blocks.sparkSession, rows.by_key)
+
+    def tally_stored(self, rows: StoredRows) -> Vectors:
+        """:meth:`transform_stored` for work on one feature at a time, which needs only each block's ``Tallies``."""
+        return self._in_tasks(rows.blocks.sparkSession, rows.tallies_by_key)
+
+    def values(self, rows: DataFrame) -> DataFrame:
+        """The keys, ``pos`` and ``value`` of every element of ``x`` after all steps but the scaling."""
+        by = self.keys.names
+        return (
+            self._with_steps(rows)
+            .selectExpr(*by, "steps", "posexplode(x) AS (pos, raw)")
+            .selectExpr(*by, "pos", "raw", "get(steps, pos) AS step")
+            .selectExpr(*by, "pos", f"{_unscaled('raw', 'step')} AS value")
+        )
+
+    def _in_tasks(self, spark: SparkSession, read: Callable[..., Vectors]) -> Vectors:
+        fields = ("log", "lower", "upper", "fill", "mean", "std")
         fits = self._steps_by_key(spark)
         known = spark.sparkContext.broadcast(
             {key: np.array([[step[name] for name in fields] for step in steps], float) for key, steps in fits.items()}
@@ -136,17 +145,7 @@ class Preprocessor:
             return np.concatenate(lists)
 
         logs = F.array(*(F.transform(F.get("values", pos), signed_log) for pos in logged))
-        return rows.by_key(prepare, logs=F.flatten(logs.cast("array<array<double>>")))
-
-    def values(self, rows: DataFrame) -> DataFrame:
-        """The keys, ``pos`` and ``value`` of every element of ``x`` after all steps but the scaling."""
-        by = self.keys.names
-        return (
-            self._with_steps(rows)
-            .selectExpr(*by, "steps", "posexplode(x) AS (pos, raw)")
-            .selectExpr(*by, "pos", "raw", "get(steps, pos) AS step")
-            .selectExpr(*by, "pos", f"{_unscaled('raw', 'step')} AS value")
-        )
+        return read(prepare, logs=F.flatten(logs.cast("array<array<double>>")))
 
     def _with_scales(self, scales: pd.DataFrame) -> Preprocessor:
         known = scales.reindex(self.fitted.index).where(self.fitted["n_values"] > 0, axis=0)

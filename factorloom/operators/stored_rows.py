@@ -24,6 +24,8 @@ from factorloom.operators.pooled_ranks import store_blocks, unpack_places
 # Storing takes a pass of its own, which pays off once all keys together have about this many values.
 STORE_FROM_VALUES = 30_000_000
 
+Preparation = Callable[[tuple, Any], np.ndarray]
+
 
 def worth_storing(space: Workspace, n_values: int) -> bool:
     return not space.is_compact or n_values >= STORE_FROM_VALUES
@@ -56,23 +58,39 @@ class StoredRows:
 
         return Vectors(self._flat(counts=F.flatten("counts")), read, self.blocks)
 
-    def by_key(self, prepare: Callable[[tuple, Any], np.ndarray], **derived: Column) -> Vectors:
+    def by_key(self, prepare: Preparation, **derived: Column) -> Vectors:
         """Each key's ``y`` and prepared ``x``.
 
         ``prepare(key, block)`` replaces ``block.values``: the distinct raw values of all features, end to end,
         in runs of ``block.lengths``. It also finds the columns ``derived`` from each feature's list of ``values``.
         """
+
+        def rows(block: Any, owners: list[tuple[tuple, pa.Table]]) -> Groups:
+            places, y = unpack_places(block.places, len(block.lengths), block.n_rows), np.frombuffer(block.targets)
+            for key, keys in owners:
+                yield key, matrices.keyed_table(keys, y=y), _look_up(prepare(key, block), block.lengths, places)
+
+        return self._for_owners(self._flat("n_rows", "places", "targets", **derived), rows)
+
+    def tallies_by_key(self, prepare: Preparation, **derived: Column) -> Vectors:
+        """As :meth:`by_key`, but each ``block`` comes as ``Tallies`` of its prepared values, and no row is rebuilt."""
+
+        def tallies(block: Any, owners: list[tuple[tuple, pa.Table]]) -> Groups:
+            for key, keys in owners:
+                yield key, matrices.keyed_table(keys, block=[block.block]), _tallies(prepare(key, block), block)
+
+        return self._for_owners(self._flat("block", counts=F.flatten("counts"), **derived), tallies)
+
+    def _for_owners(self, flat: DataFrame, repeat: Callable[[Any, list], Groups]) -> Vectors:
+        """What ``repeat`` makes of each block of ``flat`` and the keys that it counts for."""
         by, owners = list(self.by), collect_bounded(self.parts, "parts")
 
         def read(batches: Batches) -> Groups:
             for block in _blocks(batches):
-                places = unpack_places(block.places, len(block.lengths), block.n_rows)
                 keys = owners.filter(pc.equal(owners["part"], block.part))
-                for key, place in matrices.row_groups(keys, by):
-                    others = matrices.keyed_table(keys.take(place).select(by), y=np.frombuffer(block.targets))
-                    yield key, others, _look_up(prepare(key, block), block.lengths, places)
+                own = [(key, keys.take(place).select(by)) for key, place in matrices.row_groups(keys, by)]
+                yield from repeat(block, own)
 
-        flat = self._flat("n_rows", "places", "targets", **derived)
         used = flat.where(F.col("part").isin(pc.unique(owners["part"]).to_pylist()))
         return Vectors(used, read, self.blocks.join(F.broadcast(self.parts), "part"))
 

@@ -146,7 +146,7 @@ class WalkForward(Workspace):
             ranks = rank_vectors(self.train.select(*WINDOW, "x"), WINDOW, width, largest=largest)
             return checkpoint(factors.correlation_matrices(ranks, WINDOW))
         stored = self.stored or StoredRows.of(*self.schedule.training_parts(self.rows), WINDOW)
-        moments = rank_moments(stored.blocks, stored.parts, WINDOW, width, self.preprocessor.transform_lists)
+        moments = rank_moments(stored.blocks, self.preprocessor.tally_stored(stored), WINDOW, width)
         return checkpoint(factors.correlations_of(moments, WINDOW))
 
     @cached_property

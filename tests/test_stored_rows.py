@@ -141,3 +141,11 @@ def test_medians_of_billions_of_rows_come_from_the_stored_counts(data, only_list
     expected = order_statistics(data.schedule.assign(data.rows, "train"), WINDOW, MIDDLE_RANKS)
     expected[["n_rows", "n_values"]] *= copies
     pd.testing.assert_frame_equal(actual, expected, check_exact=True)
+
+
+def test_values_to_rank_are_prepared_in_the_task_to_the_bit(data, only_lists, repeated):
+    tallies = data.preprocessor.tally_stored(only_lists)
+    blocks = [own for key, _, own in tallies.read(tallies.frame.toArrow().to_batches()) if key == (1,)]
+    actual = np.hstack([[values.repeat(counts) for values, counts in own] for own in blocks])
+    expected = np.stack(to_pandas(repeated.where("window_no = 1"))["x"]).T
+    np.testing.assert_array_equal(np.sort(actual), np.sort(expected))
