@@ -158,21 +158,24 @@ class Indicators:
         if not self.columns:
             return rows
 
-        def tags(own: Sequence[OneHot]) -> list[str]:
-            return [f"{pos}" if v is None else f"{pos}:{v}" for pos, one in enumerate(own) for v in one.categories]
+        def tags(own: Sequence[OneHot]) -> list[list[str]]:
+            return [["" if value is None else f":{value}" for value in one.categories] for one in own]
 
         if keys:
             listed = [(*key, tags(own)) for key, own in self.encoders.items()]
-            lookup = local_table(rows.sparkSession, listed, f"{keys.toDDL()}, known_tags array<string>")
+            lookup = local_table(rows.sparkSession, listed, f"{keys.toDDL()}, known_tags array<array<string>>")
             known = rows.join(F.broadcast(lookup), keys.names)
         else:
-            known = rows.withColumn("known_tags", constant(tags(self.encoders[()]), "array<string>"))
-        own_tags = F.transform(pack(self.columns, "string"), lambda v, pos: F.concat_ws(":", pos.cast("string"), v))
-        places = F.transform("own_tags", lambda tag: F.array_position("known_tags", tag))
-        hot = F.transform(places, lambda place: F.when(place > 0, place - 1))
-        indicators = F.transform("known_tags", lambda tag: F.array_contains("own_tags", tag).cast("double"))
-        added = {"x": F.concat("x", indicators), "n_indicators": F.size("known_tags"), "hot": hot.cast("array<int>")}
-        return known.withColumn("own_tags", own_tags).withColumns(added).drop("known_tags", "own_tags")
+            known = rows.withColumn("known_tags", constant(tags(self.encoders[()]), "array<array<string>>"))
+        runs, hot, n_before = [], [], F.lit(0)
+        for pos, name in enumerate(self.columns):
+            categories, tag = F.get("known_tags", pos), F.concat_ws(":", F.lit(""), F.col(quoted(name)).cast("string"))
+            place = F.array_position(categories, tag).cast("int")
+            runs.append(_one_at(place, F.size(categories)))
+            hot.append(F.when(place > 0, n_before + place - 1))
+            n_before += F.size(categories)
+        added = {"x": F.concat("x", *runs), "n_indicators": n_before, "hot": F.array(*hot)}
+        return known.withColumns(added).drop("known_tags")
 
     def as_record(self) -> dict:
         fits = [
@@ -188,6 +191,12 @@ class Indicators:
         return cls(columns, encoders)
 
 
+def _one_at(place: Column, length: Column) -> Column:
+    """Zeros with a 1 at the one-based ``place``, or none for 0. A lambda would look it up anew for each element."""
+    zeros = F.lit(0.0)
+    return F.slice(F.concat(F.array_repeat(zeros, place), F.lit([1.0]), F.array_repeat(zeros, length)), 2, length)
+
+
 def _category_codes(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Consecutive codes per column, numbered within hash ranges so that no task holds a whole column."""
     values = distinct_categories(frame, columns)
