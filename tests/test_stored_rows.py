@@ -149,3 +149,11 @@ def test_values_to_rank_are_prepared_in_the_task_to_the_bit(data, only_lists, re
     actual = np.hstack([[values.repeat(counts) for values, counts in own] for own in blocks])
     expected = np.stack(to_pandas(repeated.where("window_no = 1"))["x"]).T
     np.testing.assert_array_equal(np.sort(actual), np.sort(expected))
+
+
+def test_clusters_of_stored_rows_equal_those_of_whole_windows(spark, planted_dir, monkeypatch):
+    expected = to_pandas(dimensions.feature_clusters(spark, planted_dir, 4))
+    monkeypatch.setattr(cluster, "splits_per_core", lambda scan: 1000.0)
+    monkeypatch.setattr(pooled_ranks, "VALUES_PER_RANGE", 500)
+    monkeypatch.setattr(Preprocessor, "transform", None)
+    assert_same_rows(dimensions.feature_clusters(spark, planted_dir, 4), expected)
