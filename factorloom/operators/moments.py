@@ -100,6 +100,33 @@ class PairwiseMoments(NamedTuple):
         return _bounded_ratio(self.scatter, norms * norms.T)
 
 
+class Marginals(NamedTuple):
+    """As :class:`Moments`, but of tallied columns, each on its own: there are ``squares``, and no cross-products."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of(cls, tallies: matrices.Tallies) -> Marginals:
+        def measure(values: np.ndarray, counts: np.ndarray) -> tuple:
+            n, middle = counts.sum(), values[len(values) // 2]
+            offsets = values - middle
+            mean_offset = (counts * offsets).sum() / n
+            return n, middle + mean_offset, (counts * (offsets - mean_offset) ** 2).sum()
+
+        return cls(*np.array([measure(*tally) for tally in tallies], float).T)
+
+    @classmethod
+    def load(cls, row: Any) -> Marginals:
+        return cls(*(np.asarray(getattr(row, field)) for field in cls._fields))
+
+    def merge(self, other: Marginals) -> Marginals:
+        n, gap = self.n + other.n, other.mean - self.mean
+        share = other.n / n
+        return Marginals(n, self.mean + gap * share, self.squares + other.squares + self.n * share * gap * gap)
+
+
 def grouped_moments(
     rows: DataFrame | Vectors, by: Sequence[str] = (), kind: type = Moments, inputs: VectorMap = unchanged
 ) -> DataFrame:

@@ -22,7 +22,7 @@ from factorloom.functions import statistics
 from factorloom.functions.names import constant, name_at, quoted
 from factorloom.functions.numeric import signed_log, signed_log_sql
 from factorloom.operators.matrices import Vectors
-from factorloom.operators.moments import grouped_moments
+from factorloom.operators.moments import Marginals, grouped_moments
 from factorloom.operators.quantiles import order_statistics
 from factorloom.operators.recipes import (
     IMPUTE_ONLY,
@@ -83,8 +83,8 @@ class Preprocessor:
         unscaled = cls(recipe, parts.select(*by).schema, derive_parameters(parts.sparkSession, raw, features, recipe))
         if not recipe.standardize:
             return unscaled
-        means = grouped_moments(unscaled.transform_stored(rows), by).select("*", F.posexplode("mean"))
-        variance = F.expr("scatter[pos * (size(mean) + 1)] / n[0]")
+        means = grouped_moments(unscaled.tally_stored(rows), by, Marginals).select("*", F.posexplode("mean"))
+        variance = F.expr("squares[pos] / n[pos]")
         std = F.when(variance == 0, 1.0).otherwise(F.sqrt(variance))
         return unscaled._with_scales(_per_feature(means, by, scale_mean=F.first("col"), scale_std=F.first(std)))
 

@@ -157,3 +157,9 @@ def test_clusters_of_stored_rows_equal_those_of_whole_windows(spark, planted_dir
     monkeypatch.setattr(pooled_ranks, "VALUES_PER_RANGE", 500)
     monkeypatch.setattr(Preprocessor, "transform", None)
     assert_same_rows(dimensions.feature_clusters(spark, planted_dir, 4), expected)
+
+
+def test_preprocessing_is_fitted_without_rebuilding_a_row(data, only_lists):
+    fitted = Preprocessor.fit_stored(only_lists, data.features, IMPUTE_FIRST).fitted
+    pd.testing.assert_frame_equal(fitted, data.preprocessor.fitted, rtol=1e-10, atol=1e-13)
+    assert set(fitted.query("feature == 'flat'")[["scale_mean", "scale_std"]].to_numpy().ravel()) == {1.0}
