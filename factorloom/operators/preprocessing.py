@@ -66,7 +66,7 @@ class Preprocessor:
         if parts is not None:
             rows = rows.join(F.broadcast(parts), "part")
         if not by:
-            raw = raw.reindex(pd.RangeIndex(len(features), name="pos")).fillna({"n_rows": 0, "n_values": 0})
+            raw = _for_all(raw, features)
 
         unscaled = cls(recipe, rows.select(*by).schema, derive_parameters(rows.sparkSession, raw, features, recipe))
         if not recipe.standardize:
@@ -80,6 +80,9 @@ class Preprocessor:
         """:meth:`fit` for each key of stored rows."""
         by, parts, moments = rows.by, rows.parts, recipe.skew_limit is not None
         raw = order_statistics(rows.tallies_by_part(), by, wanted_ranks(recipe), parts=parts, moments=moments)
+        if not by:
+            raw = _for_all(raw, features)
+
         unscaled = cls(recipe, parts.select(*by).schema, derive_parameters(parts.sparkSession, raw, features, recipe))
         if not recipe.standardize:
             return unscaled
@@ -183,6 +186,11 @@ def skew_before_and_after_log(rows: DataFrame, features: Sequence[str]) -> DataF
     )
 
 
+def _for_all(raw: pd.DataFrame, features: Sequence[str]) -> pd.DataFrame:
+    """The order statistics of a fit without keys, with a row for each feature even if there were no training rows."""
+    return raw.reindex(pd.RangeIndex(len(features), name="pos")).fillna({"n_rows": 0, "n_values": 0})
+
+
 def _per_feature(values: DataFrame, by: Sequence[str], **aggregates: Column) -> pd.DataFrame:
     measured = values.groupBy(*by, "pos").agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
     return collect_bounded(measured, "preprocessing parameters").to_pandas().set_index([*by, "pos"])

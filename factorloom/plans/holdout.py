@@ -36,8 +36,18 @@ class Holdout(Workspace):
         super().__init__(panel.split_by(dates).dated_vectors("split", *carry))
         self.panel, self.features, self.recipe, self.dates = panel, panel.features, recipe, dates
 
+    @cached_property
+    def stored(self) -> StoredRows | None:
+        """The raw training rows of a panel that is too large to cache. Part 0 has those with a target."""
+        if self.is_compact:
+            return None
+        rows = self.dates.pick(self.rows, "train").withColumn("part", F.isnull("y").cast("int"))
+        return StoredRows.of(rows, local_table(rows.sparkSession, [(0,), (1,)], "part int"), ())
+
     @cached_property
     def preprocessor(self) -> Preprocessor:
+        if self.stored:
+            return Preprocessor.fit_stored(self.stored, self.features, self.recipe)
         return Preprocessor.fit(self.dates.pick(self.rows, "train"), self.features, self.recipe)
 
     def prepared(self, *splits: str) -> DataFrame:
@@ -51,11 +61,9 @@ class Holdout(Workspace):
 
     def training(self) -> DataFrame | Vectors:
         """The labelled training rows, prepared or stored once, for a fit that passes over them many times."""
-        if self.is_compact:
-            return self.keep(self.labelled("train"))
-        rows = self.dates.pick(self.rows, "train").where(in_split("train") & F.col("y").isNotNull())
-        parts = local_table(rows.sparkSession, [(0,)], "part int")
-        return self.preprocessor.transform_stored(StoredRows.of(rows.withColumn("part", F.lit(0)), parts, ()))
+        if self.stored:
+            return self.preprocessor.transform_stored(self.stored.where(F.col("part") == 0))
+        return self.keep(self.labelled("train"))
 
 
 def split_moments(rows: DataFrame, required: Sequence[str] = ("train",)) -> DataFrame:
