@@ -58,3 +58,7 @@ def test_winsorized_features(same_when_large):
 def test_a_panel_without_training_rows(same_when_large, tmp_path):
     late = write_tables(tmp_path, stock_panel=planted_panel(5, "2020-01-01", 2).assign(me=2.0))
     same_when_large(preparation.winsor_first_features, late)
+
+
+def test_splits_with_raw_scores(same_when_large):
+    same_when_large(preparation.selective_preprocessing)
