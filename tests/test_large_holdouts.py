@@ -7,7 +7,7 @@ from factorloom import cluster
 from factorloom.operators import pooled_ranks
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.plans.holdout import Holdout
-from factorloom.queries import preparation
+from factorloom.queries import preparation, studies
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import TARGET, planted_panel
 
@@ -62,3 +62,7 @@ def test_a_panel_without_training_rows(same_when_large, tmp_path):
 
 def test_splits_with_raw_scores(same_when_large):
     same_when_large(preparation.selective_preprocessing)
+
+
+def test_baselines(same_when_large):
+    same_when_large(studies.baseline_comparison)
