@@ -13,7 +13,7 @@ from factorloom.functions.names import name_at
 from factorloom.functions.splits import DAY, SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.operators import boosting, evaluation, feature_ic, linear, selection, tuning
 from factorloom.operators.boosting import Boosting
-from factorloom.operators.matrices import Vectors
+from factorloom.operators.matrices import Vectors, repeated
 from factorloom.operators.moments import merge_moments, regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import Recipe
@@ -65,10 +65,22 @@ class Holdout(Workspace):
             return self.preprocessor.transform_stored(self.stored.where(F.col("part") == 0))
         return self.keep(self.labelled("train"))
 
+    def moments(self, *later: str, required: Sequence[str] = ("train",)) -> DataFrame:
+        """:func:`split_moments` of the training rows, from their stored copy if any, and of the ``later`` splits."""
+        if not self.stored:
+            return split_moments(self.labelled("train", *later), required)
+        moments = regression_moments(repeated(self.training(), "split", ["train"]), ["split"])
+        if later:
+            moments = moments.unionByName(regression_moments(self.labelled(*later), ["split"]))
+        return _having(checkpoint(moments), required)
+
 
 def split_moments(rows: DataFrame, required: Sequence[str] = ("train",)) -> DataFrame:
     """Regression moments per ``split``, in one pass. Stops if a required split has no rows."""
-    moments = checkpoint(regression_moments(rows, ["split"]))
+    return _having(checkpoint(regression_moments(rows, ["split"])), required)
+
+
+def _having(moments: DataFrame, required: Sequence[str]) -> DataFrame:
     present = collect_bounded(moments.select("split"), "splits")["split"].to_pylist()
     for split in required:
         if split not in present:

@@ -37,7 +37,7 @@ def entity_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def ols_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled least squares from the training years, applied to every later row."""
     with Holdout(read_panel(spark, data_dir), LOG_FIRST) as data:
-        model = linear.fit_ols(holdout.split_moments(data.labelled("train")))
+        model = linear.fit_ols(data.moments())
         return data.panel.roles.restore(linear.predict(data.labelled("valid", "test"), model))
 
 

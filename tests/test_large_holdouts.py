@@ -7,7 +7,7 @@ from factorloom import cluster
 from factorloom.operators import pooled_ranks
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.plans.holdout import Holdout
-from factorloom.queries import preparation, studies
+from factorloom.queries import preparation, regressions, studies
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import TARGET, planted_panel
 
@@ -66,3 +66,7 @@ def test_splits_with_raw_scores(same_when_large):
 
 def test_baselines(same_when_large):
     same_when_large(studies.baseline_comparison)
+
+
+def test_least_squares_is_fitted_on_the_stored_rows(same_when_large):
+    assert same_when_large(regressions.ols_forecast) == [("valid", "test")]
