@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from factorloom.cluster import collect_bounded, local_table
 from factorloom.operators import matrices
+from factorloom.operators.matrices import Vectors
 
 MODEL_SCHEMA = "grid_pos int, alpha double, intercept double, coef array<double>"
 MAX_PASSES = 100
@@ -18,8 +19,8 @@ MAX_PASSES = 100
 LAST_STEP = 1e-5
 
 
-def fit_logistic(rows: DataFrame, width: int, alphas: Sequence[float]) -> DataFrame:
-    """Minimise the summed log loss of the boolean ``label`` plus ``alpha`` times the summed squared slopes.
+def fit_logistic(rows: DataFrame | Vectors, width: int, alphas: Sequence[float], label: str = "label") -> DataFrame:
+    """Minimise the summed log loss of ``label`` (boolean, or 0 and 1) plus ``alpha`` times the summed squared slopes.
 
     Returns per ``grid_pos`` and ``alpha`` the linear form of the log odds. The intercept is free.
     """
@@ -29,7 +30,7 @@ def fit_logistic(rows: DataFrame, width: int, alphas: Sequence[float]) -> DataFr
     accepted, steps, least = np.zeros(penalties.shape), np.zeros(penalties.shape), np.full(len(alphas), np.inf)
     for _ in range(MAX_PASSES):
         trial = accepted + steps
-        losses, gradients, curvatures = _derivatives(rows, trial)
+        losses, gradients, curvatures = _derivatives(Vectors.of(rows, (), label), label, trial)
         objectives = losses + (penalties * trial**2).sum(axis=1)
         curvatures = curvatures + 2 * penalties[:, None] * np.eye(width + 1)
         newton = -np.linalg.solve(curvatures, (gradients + 2 * penalties * trial)[..., None])[..., 0]
@@ -52,11 +53,11 @@ def log_loss(log_odds: Column, label: Column) -> Column:
     return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
 
 
-def _derivatives(rows: DataFrame, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _derivatives(rows: Vectors, label_name: str, models: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The summed log loss of each line of ``models`` (intercept, then slopes), with its gradient and Hessian."""
 
-    def sum_block(block: pa.Table) -> np.ndarray:
-        x, label = np.insert(matrices.to_matrix(block["x"]), 0, 1.0, axis=1), block["label"].to_numpy()
+    def sum_block(others: pa.Table, x: np.ndarray) -> np.ndarray:
+        x, label = np.insert(x, 0, 1.0, axis=1), others[label_name].to_numpy()
         sums = []
         for log_odds in models @ x.T:
             chance = (1 + np.tanh(log_odds / 2)) / 2
@@ -64,11 +65,11 @@ def _derivatives(rows: DataFrame, models: np.ndarray) -> tuple[np.ndarray, np.nd
             sums += [loss, (chance - label) @ x, (x.T * (chance * (1 - chance)) @ x).ravel()]
         return np.concatenate(sums)
 
-    def sum_task(batches: matrices.Batches) -> matrices.Batches:
-        sums = np.atleast_1d(sum(map(sum_block, matrices.blocks(batches)), 0.0))
+    def sum_task(groups: matrices.Groups) -> matrices.Batches:
+        sums = np.atleast_1d(sum((sum_block(others, x) for _, others, x in groups), 0.0))
         yield pa.record_batch({"cell": np.arange(len(sums)), "value": sums})
 
-    partial = matrices.map_batches(rows.select("label", "x"), sum_task, "cell bigint, value double")
+    partial = rows.map(sum_task, "cell bigint, value double")
     totals = collect_bounded(partial.groupBy("cell").agg(F.sum("value").alias("value")), "logistic sums")
     sums, size = totals.sort_by("cell")["value"].to_numpy().reshape(len(models), -1), models.shape[1]
     return sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(-1, size, size)

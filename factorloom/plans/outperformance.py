@@ -28,15 +28,14 @@ def classify(
     """
     spark = panel.rows.sparkSession
     with Holdout(panel, LOG_FIRST, dates) as data:
-        medians = F.broadcast(_lower_medians(data.rows.where(F.col("y").isNotNull())))
+        data.rows = _with_labels(data.rows)
 
         def labelled(*splits: str) -> DataFrame:
-            return data.labelled(*splits).join(medians, "eom").withColumn("label", F.col("y") > F.col("median"))
+            return data.labelled(*splits).withColumns({"label": F.col("y") == 1, "y": F.col("target")})
 
-        train = data.keep(labelled("train").select("label", "x"))
-        if train.select("label").distinct().count() < 2:
+        if labelled("train").select("label").distinct().count() < 2:
             raise ValueError("The train split needs rows above their month's median and rows that are not.")
-        models = logistic.fit_logistic(train, len(panel.features), alphas)
+        models = logistic.fit_logistic(data.training(), len(panel.features), alphas, label="y")
         valid = _scores(labelled("valid"), models)
         if not valid:
             raise ValueError("The valid split has no rows with a target.")
@@ -55,6 +54,13 @@ def classify(
     return panel.roles.restore(scored.select("split", "id", "eom", "y", *outcome))
 
 
+def _with_labels(rows: DataFrame) -> DataFrame:
+    """Move ``y`` to ``target``, and put in its place 1 if that is above its month's median, 0 if not, or null."""
+    medians = F.broadcast(_lower_medians(rows.where(F.col("y").isNotNull())))
+    columns = {"target": F.col("y"), "y": (F.col("y") > F.col("median")).cast("double")}
+    return rows.join(medians, "eom", "left").withColumns(columns).drop("median")
+
+
 def _lower_medians(rows: DataFrame) -> DataFrame:
     """Each month's lower middle target. Exactly the targets above it are above the median."""
     targets = rows.select("eom", F.array("y").alias("x"))

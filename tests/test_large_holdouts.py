@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from factorloom import cluster
-from factorloom.operators import pooled_ranks
+from factorloom.operators import logistic, pooled_ranks
+from factorloom.operators.matrices import Vectors
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.plans.holdout import Holdout
 from factorloom.queries import preparation, regressions, studies
@@ -70,3 +71,15 @@ def test_baselines(same_when_large):
 
 def test_least_squares_is_fitted_on_the_stored_rows(same_when_large):
     assert same_when_large(regressions.ols_forecast) == [("valid", "test")]
+
+
+def test_newton_passes_read_the_stored_rows(same_when_large, monkeypatch):
+    fit, is_stored = logistic.fit_logistic, []
+
+    def watched(rows, *arguments, **options):
+        is_stored.append(isinstance(rows, Vectors))
+        return fit(rows, *arguments, **options)
+
+    monkeypatch.setattr(logistic, "fit_logistic", watched)
+    same_when_large(regressions.outperformance_classifier)
+    assert is_stored == [False, True]
