@@ -65,6 +65,10 @@ class Holdout(Workspace):
             return self.preprocessor.transform_stored(self.stored.where(F.col("part") == 0))
         return self.keep(self.labelled("train"))
 
+    def all_training(self) -> DataFrame | Vectors:
+        """The prepared training rows with or without a target, for one pass over their features."""
+        return self.preprocessor.transform_stored(self.stored) if self.stored else self.prepared("train")
+
     def moments(self, *later: str, required: Sequence[str] = ("train",)) -> DataFrame:
         """:func:`split_moments` of the training rows, from their stored copy if any, and of the ``later`` splits."""
         if not self.stored:

@@ -58,7 +58,7 @@ def consensus_clusters(spark: SparkSession, data_dir: str, output_dir: str | Non
 def pca_project(spark: SparkSession, data_dir: str, n_components: int = 10) -> DataFrame:
     """Every row's scores on the leading principal components of the training years."""
     with Holdout(read_panel(spark, data_dir), IMPUTE_FIRST) as data:
-        components = factors.principal_components(grouped_moments(data.prepared("train")), (), n_components)
+        components = factors.principal_components(grouped_moments(data.all_training()), (), n_components)
         projected = linear.evaluate(data.prepared().drop("y"), components, order=["factor_no"])
         return unpack(projected, [f"pc{number + 1:02d}" for number in range(n_components)])
 

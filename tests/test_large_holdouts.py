@@ -8,7 +8,7 @@ from factorloom.operators import logistic, pooled_ranks
 from factorloom.operators.matrices import Vectors
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.plans.holdout import Holdout
-from factorloom.queries import preparation, regressions, studies
+from factorloom.queries import dimensions, preparation, regressions, studies
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import TARGET, planted_panel
 
@@ -83,3 +83,7 @@ def test_newton_passes_read_the_stored_rows(same_when_large, monkeypatch):
     monkeypatch.setattr(logistic, "fit_logistic", watched)
     same_when_large(regressions.outperformance_classifier)
     assert is_stored == [False, True]
+
+
+def test_components_are_fitted_on_the_stored_rows(same_when_large):
+    assert ("train",) not in same_when_large(dimensions.pca_project)
