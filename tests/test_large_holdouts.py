@@ -87,3 +87,7 @@ def test_newton_passes_read_the_stored_rows(same_when_large, monkeypatch):
 
 def test_components_are_fitted_on_the_stored_rows(same_when_large):
     assert ("train",) not in same_when_large(dimensions.pca_project)
+
+
+def test_impute_first_splits(same_when_large):
+    same_when_large(preparation.prepare_splits_impute_first)
