@@ -91,3 +91,12 @@ def test_components_are_fitted_on_the_stored_rows(same_when_large):
 
 def test_impute_first_splits(same_when_large):
     same_when_large(preparation.prepare_splits_impute_first)
+
+
+def test_log_first_splits(same_when_large):
+    same_when_large(preparation.prepare_splits_log_first)
+
+
+def test_log_first_splits_without_training_rows(same_when_large, tmp_path):
+    late = write_tables(tmp_path, stock_panel=planted_panel(5, "2020-01-01", 2))
+    same_when_large(preparation.prepare_splits_log_first, late)
