@@ -22,7 +22,7 @@ def train_model(
 ) -> None:
     """Fit on the training years, tune on validation, and save the preprocessing and the ``model`` as JSON."""
     with holdout.Holdout(panel, recipe) as data:
-        moments = holdout.split_moments(data.labelled("train", "valid"), ("train", "valid"))
+        moments = data.moments("valid", required=("train", "valid"))
         FeatureChain(data.preprocessor).save(panel.rows.sparkSession, model_dir)
     best = holdout.tune_ridge(moments, alphas).where("is_best").select("alpha", "valid_mse", "intercept", "coef")
     record = sinks.as_records(best)[0] | {"features": panel.features}

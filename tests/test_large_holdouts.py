@@ -7,8 +7,10 @@ from factorloom import cluster
 from factorloom.operators import logistic, pooled_ranks
 from factorloom.operators.matrices import Vectors
 from factorloom.operators.preprocessing import Preprocessor
+from factorloom.plans import scoring
 from factorloom.plans.holdout import Holdout
 from factorloom.queries import dimensions, preparation, regressions, studies
+from factorloom.sources.panel import read_panel
 from tests.helpers import assert_same_rows, to_pandas, write_tables
 from tests.synthetic import TARGET, planted_panel
 
@@ -100,3 +102,12 @@ def test_log_first_splits(same_when_large):
 def test_log_first_splits_without_training_rows(same_when_large, tmp_path):
     late = write_tables(tmp_path, stock_panel=planted_panel(5, "2020-01-01", 2))
     same_when_large(preparation.prepare_splits_log_first, late)
+
+
+def test_the_saved_model_is_fitted_on_the_stored_rows(same_when_large):
+    def scores(spark, data_dir):
+        panel, model_dir = read_panel(spark, data_dir), cluster.output_folder(spark, "model")
+        scoring.train_model(panel, model_dir)
+        return scoring.Scorer.load(spark, model_dir).score(panel.rows, ["id", "eom"])
+
+    assert same_when_large(scores) == [("valid",)]
