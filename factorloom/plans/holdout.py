@@ -136,10 +136,12 @@ def fit_trees(data: Holdout, settings: Boosting = STANDARD_TREES, trees_dir: str
 
 def feature_count_curve(data: Holdout, counts: Sequence[int], alphas: Sequence[float] = MSE_ALPHAS) -> DataFrame:
     """Tuned ridge on the leading ``n_features`` by absolute mean training IC, for each of ``counts``."""
-    rows, width = data.keep(data.labelled()), len(data.features)
-    moments = split_moments(rows, ("train", "valid"))
+    moments, width = data.moments("valid", "test", required=("train", "valid")), len(data.features)
+    # Raw values compress better than prepared ones, so months are shuffled first and prepared afterwards.
+    raw = data.dates.pick(data.rows, "train").where(F.col("y").isNotNull())
+    ics = feature_ic.mean_ic(raw, width, expand=data.preprocessor.transform)
     strength = F.abs(F.coalesce(F.round("ic", 14), F.lit(0.0)))
-    ranked = tuning.top_k(feature_ic.mean_ic(rows.where(in_split("train")), width), [], [strength.desc(), "pos"], width)
+    ranked = tuning.top_k(ics, [], [strength.desc(), "pos"], width)
     sizes = sorted({min(count, width) for count in counts})
     subsets = checkpoint(ranked.withColumn("n_features", F.explode(F.lit(sizes))))
     forms = selection.unit_forms(subsets, ["n_features"], F.col("rank_no") <= F.col("n_features"))

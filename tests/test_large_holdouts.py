@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from factorloom import cluster
-from factorloom.operators import logistic, pooled_ranks
+from factorloom.operators import logistic, pooled_ranks, vector_ranks
 from factorloom.operators.matrices import Vectors
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.plans import scoring
@@ -111,3 +111,9 @@ def test_the_saved_model_is_fitted_on_the_stored_rows(same_when_large):
         return scoring.Scorer.load(spark, model_dir).score(panel.rows, ["id", "eom"])
 
     assert same_when_large(scores) == [("valid",)]
+
+
+@pytest.mark.parametrize("max_cells", [vector_ranks.MAX_MATRIX_CELLS, 400])
+def test_feature_counts_rank_raw_months_of_any_size(same_when_large, max_cells, monkeypatch):
+    monkeypatch.setattr(vector_ranks, "MAX_MATRIX_CELLS", max_cells)
+    assert same_when_large(regressions.feature_count_curve) == [("valid", "test")]
