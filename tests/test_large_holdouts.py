@@ -117,3 +117,7 @@ def test_the_saved_model_is_fitted_on_the_stored_rows(same_when_large):
 def test_feature_counts_rank_raw_months_of_any_size(same_when_large, max_cells, monkeypatch):
     monkeypatch.setattr(vector_ranks, "MAX_MATRIX_CELLS", max_cells)
     assert same_when_large(regressions.feature_count_curve) == [("valid", "test")]
+
+
+def test_transfer_between_countries(same_when_large):
+    same_when_large(regressions.country_transfer)
