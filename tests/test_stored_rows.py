@@ -163,3 +163,22 @@ def test_preprocessing_is_fitted_without_rebuilding_a_row(data, only_lists):
     fitted = Preprocessor.fit_stored(only_lists, data.features, IMPUTE_FIRST).fitted
     pd.testing.assert_frame_equal(fitted, data.preprocessor.fitted, rtol=1e-10, atol=1e-13)
     assert set(fitted.query("feature == 'flat'")[["scale_mean", "scale_std"]].to_numpy().ravel()) == {1.0}
+
+
+def test_sets_that_differ_only_in_split_weights_are_binned_once(unrepeated, repeated, spark, monkeypatch):
+    sets, later = FeatureSets.of(dict.fromkeys(("all", "weighted"), all_features(unrepeated))), [1, 2]
+    fields = "window_no int, feature_set string, pos int, weight double"
+    weights = cluster.local_table(spark, [(1, "weighted", unrepeated.features.index("trend"), 0.0)], fields)
+    trees = RollingTrees(unrepeated, sets, Boosting(2, 0.3, (1, 2), (5.0,)), weights)
+    grid, bin_rows, binned = trees.grid.where("slot = 1 OR feature_set = 'weighted'"), boosting.binned_pieces, []
+
+    def watched(rows, by, inputs, binnings):
+        binned.append(len(binnings))
+        return bin_rows(rows, by, inputs, binnings)
+
+    monkeypatch.setattr(boosting, "binned_pieces", watched)
+    fit = trees.fit_of(unrepeated.schedule.only(later), grid)
+    rows = sets.repeat(repeated.where(F.col("window_no").isin(later)))
+    plain = boosting.Fit(rows, FIT, trees.settings, fit.inputs, grid, weights)
+    actual, expected = (sorted(models.collect()) for models in boosting.fit_all([fit, plain]))
+    assert binned == [2, 4] and len(actual) == 6 and actual == expected
