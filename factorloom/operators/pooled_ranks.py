@@ -12,7 +12,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
@@ -89,6 +88,17 @@ def _gathered(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     yield from ((part, np.hstack(waiting.pop(part))) for part in sizes)
 
 
+def _factorize(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' places among the ascending distinct values, and those values. Missing ones are infinite.
+
+    Rows are matched by their bits, so that only the distinct values have to be cleaned and sorted.
+    """
+    encoded = pa.array(column.view(np.int64)).dictionary_encode()
+    found = encoded.dictionary.to_numpy().view(float)
+    values, places = np.unique(np.where(np.isfinite(found), found + 0.0, np.inf), return_inverse=True)
+    return places.astype(np.uint16).take(encoded.indices.to_numpy(), mode="clip"), values
+
+
 def _encode(batches: Batches) -> Batches:
     """A row of ``BLOCK_FIELDS`` per block. The low and the high bytes of the places compress better apart."""
     blocks = (
@@ -97,11 +107,10 @@ def _encode(batches: Batches) -> Batches:
         for at in range(0, lines.shape[1], BLOCK_ROWS)
     )
     for number, (part, (*columns, y)) in enumerate(blocks, TaskContext.get().partitionId() << 32):
-        cleaned = (np.where(np.isfinite(column), column + 0.0, np.inf) for column in columns)
-        places, values = zip(*(pd.factorize(column, sort=True) for column in cleaned))
+        places, values = zip(*map(_factorize, columns))
         counts, bounds = np.concatenate(list(map(np.bincount, places))), np.cumsum([0, *map(len, values)])
-        places = np.array(places, np.uint16)
-        planes = np.array([places & 255, places >> 8], np.uint8)
+        places = np.array(places)
+        planes = np.array([places.astype(np.uint8), (places >> 8).astype(np.uint8)])
         whole = pa.array([0, len(columns)], pa.int32())
         yield pa.record_batch(
             {

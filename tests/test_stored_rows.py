@@ -182,3 +182,18 @@ def test_sets_that_differ_only_in_split_weights_are_binned_once(unrepeated, repe
     plain = boosting.Fit(rows, FIT, trees.settings, fit.inputs, grid, weights)
     actual, expected = (sorted(models.collect()) for models in boosting.fit_all([fit, plain]))
     assert binned == [2, 4] and len(actual) == 6 and actual == expected
+
+
+def test_only_the_distinct_values_of_a_block_are_cleaned(monkeypatch):
+    column = np.tile([2.5, -0.0, np.nan, -1.0, 0.0, -np.inf, -np.nan, np.inf], 1000)
+    is_finite, checked = np.isfinite, []
+    monkeypatch.setattr(np, "isfinite", lambda values: checked.append(len(values)) or is_finite(values))
+    places, values = pooled_ranks._factorize(column)
+    assert checked == [8] and places.tolist() == [2, 1, 3, 0, 1, 3, 3, 3] * 1000
+    assert values.tobytes() == np.array([-1.0, 0.0, 2.5, np.inf]).tobytes()
+
+
+def test_a_full_block_of_distinct_values_keeps_every_place():
+    column = np.random.default_rng(0).normal(size=pooled_ranks.BLOCK_ROWS)
+    places, values = pooled_ranks._factorize(column)
+    assert (values[places] == column).all() and (np.diff(values) > 0).all()
