@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -24,6 +25,7 @@ MAX_COLLECTED_ROWS = 1_000_000
 MAX_COLLECTED_BYTES = 512 << 20
 MAX_CACHED_SPLITS_PER_CORE = 2
 MAX_HELD_BYTES_PER_CORE = 192 << 20
+MAX_SHARES_PER_SPLIT = 2
 MAX_CONCURRENT_JOBS = 8
 FREEZE_WORKER_HEAP = "spark.factorloom.freezeWorkerHeap"
 
@@ -124,6 +126,13 @@ def can_hold(spark: SparkSession, n_bytes: float) -> bool:
     return n_bytes <= MAX_HELD_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
 
 
+def is_lopsided(scan: DataFrame) -> bool:
+    """Whether one split has the rows of several cores, as in a Parquet file with a single large row group."""
+    largest, total = scan.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return bool(total) and largest > MAX_SHARES_PER_SPLIT * total / n_cores
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table out over all cores if it is too small to keep them busy. A large one is not shuffled."""
     return fan_out(scan) if splits_per_core(scan) <= 1 and can_hold(scan.sparkSession, decoded_bytes(scan)) else scan
@@ -140,12 +149,16 @@ class Workspace(ExitStack):
     A compact input, and whatever is derived from it and given to :meth:`keep`, stays cached until
     the scope ends. One that is large, in files or once decoded, would only fill the executors' memory
     and disks, so each pass reads it anew.
+
+    A job that gains little from the cache can lower ``max_bytes``. Beyond that size, an input is only
+    cached if a few tasks would otherwise do all the work.
     """
 
-    def __init__(self, scan: DataFrame):
+    def __init__(self, scan: DataFrame, max_bytes: float = math.inf):
         super().__init__()
         splits = splits_per_core(scan)
-        self.is_compact = splits <= MAX_CACHED_SPLITS_PER_CORE and can_hold(scan.sparkSession, decoded_bytes(scan))
+        n_bytes = decoded_bytes(scan) if splits <= MAX_CACHED_SPLITS_PER_CORE else math.inf
+        self.is_compact = can_hold(scan.sparkSession, n_bytes) and (n_bytes <= max_bytes or is_lopsided(scan))
         self.rows = self.keep(fan_out(scan) if self.is_compact and splits <= 1 else scan)
 
     def keep(self, frame: DataFrame) -> DataFrame:

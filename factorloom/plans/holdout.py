@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -23,17 +24,28 @@ from factorloom.sources.panel import Panel
 MSE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
 LASSO_PENALTIES = (0.01, 0.003, 0.001, 0.0003, 0.0001)
 STANDARD_TREES = Boosting(max_depths=(4,), min_child_weights=(3.0,))
+# Up to this size, a fit on cached rows is faster than storing them first, even if nothing else uses the cache.
+MAX_CACHED_FOR_FIT = 256 << 20
 
 
 class Holdout(Workspace):
     """A panel split by date, with preprocessing fitted on its training rows. Use it in a ``with`` block.
 
     Rows without a target count in that fit; pass ``panel.labelled()`` to leave them out. ``carry``
-    names further columns to keep.
+    names further columns to keep. Where each prepared row is ``read_once``, it comes straight from the
+    panel's files, unless the panel is small.
     """
 
-    def __init__(self, panel: Panel, recipe: Recipe, dates: SplitDates = STUDY_SPLITS, carry: Sequence[str] = ()):
-        super().__init__(panel.split_by(dates).dated_vectors("split", *carry))
+    def __init__(
+        self,
+        panel: Panel,
+        recipe: Recipe,
+        dates: SplitDates = STUDY_SPLITS,
+        carry: Sequence[str] = (),
+        read_once: bool = False,
+    ):
+        scan = panel.split_by(dates).dated_vectors("split", *carry)
+        super().__init__(scan, MAX_CACHED_FOR_FIT if read_once else math.inf)
         self.panel, self.features, self.recipe, self.dates = panel, panel.features, recipe, dates
 
     @cached_property

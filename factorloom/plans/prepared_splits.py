@@ -46,7 +46,7 @@ def prepare_splits(
         raise SchemaError("No predictor is left to preprocess.")
     indicators = Indicators.fit(dates.pick(panel.rows, "train"), one_hot)
 
-    with Holdout(panel, recipe, dates, carry=list(dict.fromkeys([*carry, *one_hot, *raw]))) as data:
+    with Holdout(panel, recipe, dates, carry=list(dict.fromkeys([*carry, *one_hot, *raw])), read_once=True) as data:
         chain, indicator_names = FeatureChain(data.preprocessor, indicators), indicators.column_names()
 
         def save(split: str) -> tuple[DataFrame, int]:

@@ -7,7 +7,7 @@ from factorloom import cluster
 from factorloom.operators import logistic, pooled_ranks, vector_ranks
 from factorloom.operators.matrices import Vectors
 from factorloom.operators.preprocessing import Preprocessor
-from factorloom.plans import scoring
+from factorloom.plans import holdout, scoring
 from factorloom.plans.holdout import Holdout
 from factorloom.queries import dimensions, preparation, regressions, studies
 from factorloom.sources.panel import read_panel
@@ -54,6 +54,22 @@ def same_when_large(spark, folder, monkeypatch):
     return compare
 
 
+@pytest.fixture
+def same_without_cache(spark, folder, monkeypatch):
+    """Compare a query's cached route with that of an evenly split panel, which would fit into the cache."""
+
+    def compare(query):
+        expected = to_pandas(query(spark, folder))
+        monkeypatch.setattr(holdout, "MAX_CACHED_FOR_FIT", 0)
+        monkeypatch.setattr(cluster, "MAX_SHARES_PER_SPLIT", spark.sparkContext.defaultParallelism)
+        monkeypatch.setattr(cluster, "fan_out", None)
+        monkeypatch.setattr(cluster, "cached", None)
+        assert len(expected) > 0
+        assert_same_rows(query(spark, folder), expected)
+
+    return compare
+
+
 def test_winsorized_features(same_when_large):
     same_when_large(preparation.winsor_first_features)
 
@@ -121,3 +137,7 @@ def test_feature_counts_rank_raw_months_of_any_size(same_when_large, max_cells,
 
 def test_transfer_between_countries(same_when_large):
     same_when_large(regressions.country_transfer)
+
+
+def test_splits_are_saved_without_a_decoded_copy_of_the_panel(same_without_cache):
+    same_without_cache(preparation.selective_preprocessing)
