@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +30,18 @@ def finite_sql(expression: str) -> str:
     return f"if(abs({expression}) < double('inf'), {expression}, NULL)"
 
 
+def all_finite_sql(expressions: Iterable[str]) -> str:
+    """SQL that is true if all are finite, and else false or null. Only a finite number times 0 is 0.
+
+    One comparison per column would make the filter of a wide table too long for HotSpot to compile.
+    Terms are added in pairs, so that many columns do not nest deeply.
+    """
+    terms = [f"{expression} * 0D" for expression in expressions]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return f"{terms[0]} = 0D"
+
+
 def signed_log(value: str | Column) -> Column:
     """``sign(x) * ln(1 + |x|)``: compresses both tails and keeps zero, sign and order."""
     return F.signum(value) * F.log1p(F.abs(value))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from factorloom.functions.names import pack, quoted, unpack
-from factorloom.functions.numeric import finite, finite_sql, is_finite
+from factorloom.functions.numeric import all_finite_sql, finite, finite_sql, is_finite
 from factorloom.functions.splits import DAY, SplitDates
 from factorloom.sources.tables import read_table
 
@@ -93,11 +93,10 @@ class Panel:
 
     def is_complete(self) -> Column:
         """Whether a row's target and all its features are finite."""
-        tests = " AND ".join(f"abs({quoted(name)}) < double('inf')" for name in ("y", *self.features))
-        return F.expr(f"coalesce({tests}, false)")
+        return F.coalesce(self._all_finite(), F.lit(False))
 
     def complete(self) -> Panel:
-        return self.where(self.is_complete())
+        return self.where(self._all_finite())
 
     def split_by(self, dates: SplitDates) -> Panel:
         """The rows within ``dates``, with the column ``split``."""
@@ -142,6 +141,9 @@ class Panel:
         """Undo :meth:`vectors`: one column per feature, and the input's role names."""
         return self.roles.restore(unpack(vectors, self.features))
 
+    def _all_finite(self) -> Column:
+        return F.expr(all_finite_sql(map(quoted, ("y", *self.features))))
+
 
 def with_month_ends(rows: DataFrame) -> DataFrame:
     """Move ``eom`` to the last day of its month, keeping the stored date as ``DAY``, unless it is there already."""

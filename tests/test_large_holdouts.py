@@ -141,3 +141,7 @@ def test_transfer_between_countries(same_when_large):
 
 def test_splits_are_saved_without_a_decoded_copy_of_the_panel(same_without_cache):
     same_without_cache(preparation.selective_preprocessing)
+
+
+def test_baselines_need_no_decoded_copy_of_the_panel(same_without_cache):
+    same_without_cache(studies.baseline_comparison)
