@@ -159,7 +159,7 @@ class Workspace(ExitStack):
         splits = splits_per_core(scan)
         n_bytes = decoded_bytes(scan) if splits <= MAX_CACHED_SPLITS_PER_CORE else math.inf
         self.is_compact = can_hold(scan.sparkSession, n_bytes) and (n_bytes <= max_bytes or is_lopsided(scan))
-        self.rows = self.keep(fan_out(scan) if self.is_compact and splits <= 1 else scan)
+        self.rows = self.keep(fan_out(scan) if self.is_compact and (splits <= 1 or is_lopsided(scan)) else scan)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         return self.enter_context(cached(frame)) if self.is_compact else frame

@@ -31,6 +31,15 @@ def test_small_rows_are_still_cached(spark, n_rows):
         assert space.rows.is_cached and space.rows.count() == n_rows
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_bytes": 0}])
+def test_rows_that_lie_in_one_of_many_splits_are_cached_in_even_parts(spark, limits, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(cluster, "MAX_SHARES_PER_SPLIT", 1)
+    splits = spark.range(100 * n_cores * (n_cores + 1), numPartitions=n_cores + 1)
+    with cluster.Workspace(splits.where(f"id < {100 * n_cores}"), **limits) as space:
+        assert space.rows.is_cached and max(space.rows.rdd.glom().map(len).collect()) == 100
+
+
 def test_runs_on_a_large_panel_take_turns(spark):
     runs = [rolling_backtest.Run(SimpleNamespace(spark=spark, is_compact=False), name) for name in "abc"]
     ran = rolling_backtest._for_each(runs, lambda run: (run.output_dir, get_ident()))
