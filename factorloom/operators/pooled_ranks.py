@@ -35,9 +35,13 @@ BLOCK_FIELDS = (
 )
 
 
-def store_blocks(rows: DataFrame) -> DataFrame:
-    """``BLOCK_FIELDS`` of rows with a ``part``, ``y`` and ``x``. A block's ``y`` is its target farthest from 0."""
-    return checkpoint(matrices.map_batches(rows.select("part", "y", "x"), _encode, BLOCK_FIELDS))
+def store_blocks(rows: DataFrame, tallies_only: bool = False) -> DataFrame:
+    """``BLOCK_FIELDS`` of rows with a ``part``, ``y`` and ``x``. A block's ``y`` is its target farthest from 0.
+
+    A pass reads all that is stored, whichever fields it uses. ``tallies_only`` leaves out ``places`` and ``targets``.
+    """
+    blocks = matrices.map_batches(rows.select("part", "y", "x"), _encode, BLOCK_FIELDS)
+    return checkpoint(blocks.drop("places", "targets") if tallies_only else blocks)
 
 
 def unpack_places(places: bytes, width: int, n_rows: int) -> np.ndarray:

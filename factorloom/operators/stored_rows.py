@@ -40,9 +40,12 @@ class StoredRows:
     by: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, parts: DataFrame, by: Sequence[str]) -> StoredRows:
-        """Store ``rows``, which have a ``part``, a finite ``y`` and the raw ``x``."""
-        return cls(store_blocks(rows), parts, by)
+    def of(cls, rows: DataFrame, parts: DataFrame, by: Sequence[str], tallies_only: bool = False) -> StoredRows:
+        """Store ``rows``, which have a ``part``, a finite ``y`` and the raw ``x``.
+
+        ``tallies_only`` keeps just their values and counts, which serve all methods but :meth:`by_key`.
+        """
+        return cls(store_blocks(rows, tallies_only), parts, by)
 
     def where(self, condition: Column) -> StoredRows:
         """The rows of the keys that meet ``condition``."""

@@ -47,20 +47,19 @@ class Holdout(Workspace):
         scan = panel.split_by(dates).dated_vectors("split", *carry)
         super().__init__(scan, MAX_CACHED_FOR_FIT if read_once else math.inf)
         self.panel, self.features, self.recipe, self.dates = panel, panel.features, recipe, dates
+        self._read_once = read_once
 
     @cached_property
     def stored(self) -> StoredRows | None:
         """The raw training rows of a panel that is too large to cache. Part 0 has those with a target."""
-        if self.is_compact:
-            return None
-        rows = self.dates.pick(self.rows, "train").withColumn("part", F.isnull("y").cast("int"))
-        return StoredRows.of(rows, local_table(rows.sparkSession, [(0,), (1,)], "part int"), ())
+        return None if self.is_compact else self._store()
 
     @cached_property
     def preprocessor(self) -> Preprocessor:
-        if self.stored:
-            return Preprocessor.fit_stored(self.stored, self.features, self.recipe)
-        return Preprocessor.fit(self.dates.pick(self.rows, "train"), self.features, self.recipe)
+        if self.is_compact:
+            return Preprocessor.fit(self.dates.pick(self.rows, "train"), self.features, self.recipe)
+        stored = self._store(tallies_only=True) if self._read_once else self.stored
+        return Preprocessor.fit_stored(stored, self.features, self.recipe)
 
     def prepared(self, *splits: str) -> DataFrame:
         """``split``, ``id``, ``eom``, ``y`` and the preprocessed ``x`` of the named splits, or of all."""
@@ -90,6 +89,10 @@ class Holdout(Workspace):
             moments = moments.unionByName(regression_moments(self.labelled(*later), ["split"]))
         return _having(checkpoint(moments), required)
 
+    def _store(self, tallies_only: bool = False) -> StoredRows:
+        rows = self.dates.pick(self.rows, "train").withColumn("part", F.isnull("y").cast("int"))
+        return StoredRows.of(rows, local_table(rows.sparkSession, [(0,), (1,)], "part int"), (), tallies_only)
+
 
 def split_moments(rows: DataFrame, required: Sequence[str] = ("train",)) -> DataFrame:
     """Regression moments per ``split``, in one pass. Stops if a required split has no rows."""

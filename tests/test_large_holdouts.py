@@ -145,3 +145,15 @@ def test_splits_are_saved_without_a_decoded_copy_of_the_panel(same_without_cache
 
 def test_baselines_need_no_decoded_copy_of_the_panel(same_without_cache):
     same_without_cache(studies.baseline_comparison)
+
+
+def test_the_fit_of_saved_splits_reads_only_values_and_counts(same_when_large, monkeypatch):
+    fit_stored, fields = Preprocessor.fit_stored, set()
+
+    def watched(rows, *arguments):
+        fields.update(rows.blocks.columns)
+        return fit_stored(rows, *arguments)
+
+    monkeypatch.setattr(Preprocessor, "fit_stored", watched)
+    same_when_large(preparation.prepare_splits_log_first)
+    assert fields & {"values", "counts", "places", "targets"} == {"values", "counts"}
