@@ -67,7 +67,7 @@ def feature_count_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model trained in one country, or in all together, forecasts each country."""
-    with Holdout(read_panel(spark, data_dir), LOG_FIRST, carry=["excntry"]) as data:
+    with Holdout(read_panel(spark, data_dir), LOG_FIRST, carry=["excntry"], read_once=True) as data:
         scores = holdout.transfer_between_groups(data, "excntry")
     names = {"train_group": "train_country", "test_group": "test_country", "n_rows": "n_test"}
     return scores.replace("group", "country", "scope").withColumnsRenamed(names)

@@ -157,3 +157,7 @@ def test_the_fit_of_saved_splits_reads_only_values_and_counts(same_when_large, m
     monkeypatch.setattr(Preprocessor, "fit_stored", watched)
     same_when_large(preparation.prepare_splits_log_first)
     assert fields & {"values", "counts", "places", "targets"} == {"values", "counts"}
+
+
+def test_transfer_between_countries_needs_no_decoded_copy_of_the_panel(same_without_cache):
+    same_without_cache(regressions.country_transfer)
