rolling_category_forecast: train and tune on one stored copy

Symptom: The panel was read anew for its month sizes, row count, categories, training and tuning, and a mid-sized one was both cached and stored.
Evidence: At 0.11 GB the run was stopped at 3,013 MB of executor memory, with 11,077,283 rows read before any model was fitted. At 0.01 GB it read 1,062,019 rows.
Fix: One narrow pass finds month sizes and categories. Stored rows carry their month and category codes, so training and tuning read them instead of the panel. Prepared rows, which are read once, are no longer cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2209 -> 1510 s, shuffle 2.65 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.34 GB, longest task 64 -> 33 s, peak JVM execution memory of a task 294 -> 260 MB; at 6 GB of input CPU 10625 -> 6334 s, shuffle 51.99 -> 41.34 GB, spill 0.00 -> 0.00 GB, read 27.85 -> 14.03 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2265 -> 1492 s, shuffle 2.65 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.38 GB, longest task 67 -> 32 s, peak JVM execution memory of a task 294 -> 260 MB.

@@ -114,11 +114,11 @@ def splits_per_core(scan: DataFrame) -> float:
     return scan.rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
 
 
-def decoded_bytes(scan: DataFrame) -> int:
+def decoded_bytes(scan: DataFrame, n_rows: int | None = None) -> int:
     """About what a table of numbers and equally long vectors takes in memory. Its files may be ten times smaller."""
     vectors = [scan[position] for position, field in enumerate(scan.schema) if isinstance(field.dataType, ArrayType)]
     lengths = scan.select(*map(F.array_size, vectors)).first() if vectors else None
-    return 8 * (len(scan.columns) + sum(filter(None, lengths or ()))) * scan.count()
+    return 8 * (len(scan.columns) + sum(filter(None, lengths or ()))) * (scan.count() if n_rows is None else n_rows)
 
 
 def can_hold(spark: SparkSession, n_bytes: float) -> bool:
@@ -151,13 +151,13 @@ class Workspace(ExitStack):
     and disks, so each pass reads it anew.
 
     A job that gains little from the cache can lower ``max_bytes``. Beyond that size, an input is only
-    cached if a few tasks would otherwise do all the work.
+    cached if a few tasks would otherwise do all the work. A known ``n_rows`` saves a pass.
     """
 
-    def __init__(self, scan: DataFrame, max_bytes: float = math.inf):
+    def __init__(self, scan: DataFrame, max_bytes: float = math.inf, n_rows: int | None = None):
         super().__init__()
         splits = splits_per_core(scan)
-        n_bytes = decoded_bytes(scan) if splits <= MAX_CACHED_SPLITS_PER_CORE else math.inf
+        n_bytes = decoded_bytes(scan, n_rows) if splits <= MAX_CACHED_SPLITS_PER_CORE else math.inf
         self.is_compact = can_hold(scan.sparkSession, n_bytes) and (n_bytes <= max_bytes or is_lopsided(scan))
         self.rows = self.keep(fan_out(scan) if self.is_compact and (splits <= 1 or is_lopsided(scan)) else scan)
 

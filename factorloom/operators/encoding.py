@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,8 @@ from pyspark.sql import types as T
 from factorloom.cluster import checkpoint, collect_bounded, local_table, lookup_table
 from factorloom.functions.names import constant, pack, position_of, quoted
 from factorloom.functions.numeric import finite
+from factorloom.operators import matrices
+from factorloom.operators.matrices import Groups, Vectors
 from factorloom.operators.ranks import range_offsets
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
@@ -177,6 +180,33 @@ class Indicators:
         added = {"x": F.concat("x", *runs), "n_indicators": n_before, "hot": F.array(*hot)}
         return known.withColumns(added).drop("known_tags")
 
+    def codes(self) -> dict[str, Column]:
+        """Each column as an integer that all keys share: -1 for null, and 0 for a value that has no indicator."""
+        codes = {}
+        for pos, name in enumerate(self.columns):
+            value, known = F.col(quoted(name)).cast("string"), constant(self._known(pos), "array<string>")
+            codes[f"code_{pos}"] = F.coalesce(F.array_position(known, value), F.lit(-1))
+        return codes
+
+    def append_to_coded(self, rows: Vectors) -> Vectors:
+        """Extend ``x`` as :meth:`append_to` does, inside the tasks that read rows with their :meth:`codes`."""
+        hot_codes = defaultdict(dict)
+        for pos, name in enumerate(self.codes()):
+            code_of = {None: -1} | {value: code for code, value in enumerate(self._known(pos), 1)}
+            for key, own in self.encoders.items():
+                hot_codes[key][name] = [code_of[value] for value in own[pos].categories]
+
+        def extend(groups: Groups) -> Groups:
+            for key, others, x in groups:
+                width = x.shape[1] + sum(map(len, hot_codes[key].values()))
+                n_rows = max(matrices.BLOCK_BYTES // (x.itemsize * width), 1)
+                for first in range(0, len(x), n_rows):
+                    own = others.slice(first, n_rows)
+                    runs = [np.equal.outer(own[name].to_numpy(), hot) for name, hot in hot_codes[key].items()]
+                    yield key, own, np.hstack([x[first : first + n_rows], *runs])
+
+        return rows.then(extend)
+
     def as_record(self) -> dict:
         fits = [
             {"key": key, "categories": [one.categories for one in own], "names": [one.names for one in own]}
@@ -190,6 +220,9 @@ class Indicators:
         encoders = {tuple(fit["key"]): list(map(OneHot, columns, map(tuple, fit["categories"]))) for fit in fits}
         return cls(columns, encoders)
 
+    def _known(self, pos: int) -> list[str]:
+        return sorted({value for own in self.encoders.values() for value in own[pos].categories} - {None})
+
 
 def _one_at(place: Column, length: Column) -> Column:
     """Zeros with a 1 at the one-based ``place``, or none for 0. A lambda would look it up anew for each element."""

@@ -102,6 +102,50 @@ class StoredRows:
         return self.blocks.withColumns(lists).select("part", *kept, *lists)
 
 
+@dataclass(frozen=True)
+class DatedRows(StoredRows):
+    """Stored rows that can also be forecast: :meth:`by_key` gives their month and other ``carried`` integers back."""
+
+    carried: Sequence[str]
+
+    @classmethod
+    def store(cls, rows: DataFrame, parts: DataFrame, by: Sequence[str], **codes: Column) -> DatedRows:
+        """:meth:`StoredRows.of`, carrying the non-null ``codes``, and ``eom`` as the number ``day``."""
+        carried = {"day": F.unix_date("eom"), **codes}
+        widened = rows.withColumn("x", F.concat("x", F.array(*(code.cast("double") for code in carried.values()))))
+        width = F.size("values") - len(carried)
+        features = {name: F.slice(name, 1, width) for name in ("values", "counts")}
+        others = {name: F.get("values", width + pos) for pos, name in enumerate(carried)}
+        return cls(StoredRows.of(widened, parts, by).blocks.withColumns(features | others), parts, by, list(carried))
+
+    def by_key(self, prepare: Preparation, **derived: Column) -> Vectors:
+        carried = self.carried
+
+        def rows(block: Any, owners: list[tuple[tuple, pa.Table]]) -> Groups:
+            width, y = len(block.lengths), np.frombuffer(block.targets)
+            places = unpack_places(block.places, width + len(carried), block.n_rows)
+            others = {name: getattr(block, name).astype(np.int32)[own] for name, own in zip(carried, places[width:])}
+            for key, keys in owners:
+                x = _look_up(prepare(key, block), block.lengths, places[:width])
+                yield key, matrices.keyed_table(keys, y=y, **others), x
+
+        return self._for_owners(self._flat("n_rows", "places", "targets", *carried, **derived), rows)
+
+
+def dated_frame(rows: Vectors, by: Sequence[str]) -> DataFrame:
+    """Prepared :class:`DatedRows` as a table of the keys ``by``, ``eom``, ``y`` and ``x``."""
+
+    def write(groups: Groups) -> Batches:
+        for _, others, x in groups:
+            for first in range(0, len(x), matrices.OUTPUT_BATCH_ROWS):
+                vectors = matrices.to_vectors(x[first : first + matrices.OUTPUT_BATCH_ROWS])
+                own = others.select([*by, "day", "y"]).slice(first, len(vectors))
+                yield from own.append_column("x", vectors).to_batches()
+
+    frame = rows.map(write, matrices.keyed_schema(rows, by, "day int, y double, x array<double>"))
+    return frame.select(*by, F.date_from_unix_date("day").alias("eom"), "y", "x")
+
+
 def _blocks(batches: Batches) -> Iterator[Any]:
     return (next(matrices.records(batch.slice(line, 1))) for batch in batches for line in range(len(batch)))
 

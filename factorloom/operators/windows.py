@@ -98,6 +98,17 @@ class Schedule:
         parted = self.within(rows, "train").join(F.broadcast(calendar), "eom")
         return parted, local_table(rows.sparkSession, owners, "part int, window_no int")
 
+    def parts_by_role(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """:meth:`training_parts` for test months too. The table also has the ``role`` of each part in its window."""
+        sides = [
+            Fold(2 * fold.window_no + is_test, months, ())
+            for fold in self.folds
+            for is_test, months in enumerate((fold.train, fold.test))
+        ]
+        parted, owners = Schedule(tuple(sides)).training_parts(rows)
+        named = "int(side div 2) AS window_no", "if(side % 2 = 0, 'train', 'test') AS role"
+        return parted, owners.withColumnRenamed("window_no", "side").selectExpr("part", *named)
+
     def describe(self, rows: DataFrame) -> DataFrame:
         """:meth:`bounds` with row counts and ``y_null``, the training mean that forecasts must beat."""
         monthly = rows.groupBy("eom").agg(F.count("*").alias("n"), F.sum("y").alias("total"))
@@ -125,9 +136,10 @@ class Schedule:
         ]
 
 
-def month_sizes(rows: DataFrame) -> dict[date, int]:
-    """The number of rows of each distinct ``eom``, in date order."""
-    counts = rows.where(F.col("eom").isNotNull()).groupBy("eom").count()
+def month_sizes(rows: DataFrame, weight: str | None = None) -> dict[date, int]:
+    """The number of rows of each distinct ``eom``, in date order. A row may stand for ``weight`` rows."""
+    months = rows.where(F.col("eom").isNotNull()).groupBy("eom")
+    counts = months.sum(weight) if weight else months.count()
     return dict(sorted(zip(*collect_bounded(counts, "distinct months", MAX_MONTHS).to_pydict().values())))
 
 

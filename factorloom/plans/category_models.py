@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -14,8 +14,12 @@ from factorloom.cluster import checkpoint, concurrently, local_table, lookup_tab
 from factorloom.functions.names import pack, quoted
 from factorloom.operators import linear, portfolio
 from factorloom.operators.encoding import Indicators
-from factorloom.operators.windows import Fold, Schedule
+from factorloom.operators.matrices import Vectors
+from factorloom.operators.ranks import largest_group
+from factorloom.operators.stored_rows import DatedRows, StoredRows, dated_frame, worth_storing
+from factorloom.operators.windows import Fold, Schedule, month_sizes
 from factorloom.plans.feature_chain import FeatureChain
+from factorloom.plans.holdout import MAX_CACHED_FOR_FIT
 from factorloom.plans.rolling_models import RIDGE_ALPHAS, FeatureSets, RollingRidge, all_features
 from factorloom.plans.walk_forward import WINDOW, Layout, WalkForward
 from factorloom.sources import sinks
@@ -52,6 +56,7 @@ class CategoryWindows(WalkForward):
     """Windows whose features are followed by indicators for the categories of their own training rows.
 
     With ``live``, the evaluation windows give way to a single one that trains on the latest months.
+    One pass finds the sizes and the categories of all months. Prepared rows are read once, so none are cached.
     """
 
     def __init__(
@@ -61,21 +66,51 @@ class CategoryWindows(WalkForward):
             raise ValueError("Name at least one category column.")
         self.columns, self.source = columns, CategorySource.of(panel.rows, columns, register)
         numeric = panel.with_features([name for name in panel.features if name not in columns])
-        super().__init__(numeric, layout, carry=[quoted(name) for name in self.source.own])
+        groups = self.source.complete(panel.labelled().rows).groupBy(*map(quoted, dict.fromkeys(["eom", *columns])))
+        self._monthly = checkpoint(groups.agg(F.count("*").alias("_n_rows")))
+        carry, sizes = [quoted(name) for name in self.source.own], month_sizes(self._monthly, "_n_rows")
+        n_rows = sum(sizes.values())
+        super().__init__(numeric, layout, carry=carry, month_rows=sizes, n_rows=n_rows, max_bytes=MAX_CACHED_FOR_FIT)
         if live:
             last = self.schedule.folds[-1]
             latest = Fold(last.window_no + 1, (last.train + last.test)[-layout.train_months :], ())
             self.schedule, self.evaluation = Schedule((*self.tuning.folds, latest)), Schedule((latest,))
 
+    @cached_property
+    def indicators(self) -> Indicators:
+        return Indicators.fit(self.schedule.assign(self._monthly, "train"), self.columns, WINDOW)
+
     @cached_property
     def chain(self) -> FeatureChain:
-        training = self.schedule.assign(self.source.complete(self.rows), "train")
-        steps = [lambda: self.preprocessor, lambda: Indicators.fit(training, self.columns, WINDOW)]
-        return FeatureChain(*concurrently(self.spark, steps))
+        """Both fits run side by side, unless rows are stored, which needs the indicators first."""
+        if self.stored:
+            return FeatureChain(self.preprocessor, self.indicators)
+        return FeatureChain(*concurrently(self.spark, [lambda: self.preprocessor, lambda: self.indicators]))
 
-    def training(self, schedule: Schedule | None = None) -> DataFrame:
-        """Stored rows have no categories, so they only serve to fit the preprocessing."""
-        return self.rows_of(schedule, "train") if schedule else self.train
+    @cached_property
+    def stored(self) -> StoredRows | None:
+        """A stock that is registered twice counts twice in the models, so the preprocessing then needs its own copy."""
+        registered = self.source.registered
+        if self._coded and (registered is None or largest_group(registered, ["id"]) <= 1):
+            return self._coded.where(F.col("role") == "train")
+        return super().stored
+
+    @property
+    def train(self) -> DataFrame:
+        return self.prepared("train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.prepared("test")
+
+    def training(self, schedule: Schedule | None = None) -> DataFrame | Vectors:
+        return self._prepare_stored(schedule or self.schedule, "train") if self.stored else super().training(schedule)
+
+    def rows_of(self, schedule: Schedule, role: str) -> DataFrame:
+        """The tuning windows' rows come from the stored copy if there is one, and then have no ``id``."""
+        if self.stored and schedule is self.tuning:
+            return dated_frame(self._prepare_stored(schedule, role), WINDOW)
+        return super().rows_of(schedule, role)
 
     def width(self, window_no: int) -> int:
         return len(self.features) + len(self.chain.indicators.column_names((window_no,)))
@@ -84,6 +119,18 @@ class CategoryWindows(WalkForward):
         assigned = schedule.assign(self.source.complete(self.rows), *roles)
         return self.chain.transform(assigned).drop(*self.columns, "n_indicators", "hot")
 
+    def _prepare_stored(self, schedule: Schedule, role: str) -> Vectors:
+        rows = self._coded.where(schedule.contains() & (F.col("role") == role))
+        return self.indicators.append_to_coded(self.preprocessor.transform_stored(rows))
+
+    @cached_property
+    def _coded(self) -> DatedRows | None:
+        """The raw rows that training or tuning uses, each once and with its categories, unless they are few."""
+        if not worth_storing(self, sum(self.train_sizes.values()) * len(self.features)):
+            return None
+        used = Schedule((*self.tuning.folds, *(replace(fold, test=()) for fold in self.evaluation.folds)))
+        return DatedRows.store(*used.parts_by_role(self.source.complete(self.rows)), WINDOW, **self.indicators.codes())
+
 
 @dataclass(frozen=True)
 class SavedRidge:

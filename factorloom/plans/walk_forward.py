@@ -73,20 +73,28 @@ class WalkForward(Workspace):
     """The panel's rows with a target, placed in windows. Use it in a ``with`` block.
 
     ``tuning_only`` leaves out the evaluation windows, so that their months are never read. ``carry``
-    names further columns to keep.
+    names further columns to keep. Known ``month_rows`` save a pass, and ``sizes`` go to :class:`Workspace`.
     """
 
-    def __init__(self, panel: Panel, layout: Layout = Layout(), tuning_only: bool = False, carry: Sequence[str] = ()):
+    def __init__(
+        self,
+        panel: Panel,
+        layout: Layout = Layout(),
+        tuning_only: bool = False,
+        carry: Sequence[str] = (),
+        month_rows: dict[date, int] | None = None,
+        **sizes: int,
+    ):
         self.panel, self.features, self.layout = panel.labelled(), panel.features, layout
         self.spark = panel.rows.sparkSession
-        self._month_rows = windows.month_sizes(self.panel.rows)
+        self._month_rows = windows.month_sizes(self.panel.rows) if month_rows is None else month_rows
         self.schedule = layout.schedule(list(self._month_rows))
         self.tuning, self.evaluation = self.schedule.split_at(layout.eval_start)
         if tuning_only:
             self.schedule, self.evaluation = self.tuning, windows.Schedule(())
             early = prune_days(self.panel.rows, None, layout.eval_start).where(F.col("eom") < layout.eval_start)
             self.panel = replace(self.panel, rows=early)
-        super().__init__(self.panel.dated_vectors(*carry))
+        super().__init__(self.panel.dated_vectors(*carry), **sizes)
 
     @cached_property
     def stored(self) -> StoredRows | None:

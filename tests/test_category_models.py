@@ -6,8 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from factorloom import cli
+from factorloom import cli, cluster
+from factorloom.operators import matrices, pooled_ranks
+from factorloom.plans.category_models import COUNTRY_AND_SECTOR, CategoryWindows, category_forecasts
+from factorloom.plans.walk_forward import Layout
 from factorloom.queries import regressions
+from factorloom.sources.panel import read_panel
+from factorloom.sources.tables import read_table
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, saved_record, to_pandas, write_tables
 from tests.synthetic import PLANTED_FEATURES, TARGET, planted_panel
@@ -81,6 +86,46 @@ def test_each_window_learns_and_saves_its_own_categories(spark, panel, alpha, tm
     np.testing.assert_allclose(applied, x, atol=1e-10)
 
 
+@pytest.fixture(scope="module")
+def untidy(spark, panel, tmp_path_factory):
+    """A panel and a register with repeated rows, and with missing ids, dates, targets, features and categories."""
+    rows = pd.concat([panel, panel[::7]], ignore_index=True)
+    for step, name in ((11, "id"), (13, "eom"), (17, TARGET), (19, "trend")):
+        rows[name] = rows[name].astype(object).where(rows.index % step > 0, None)
+    register = pd.concat([REGISTER, REGISTER[:3].assign(sector="twice")])
+    folder = write_tables(tmp_path_factory.mktemp("untidy"), stock_panel=rows, securities=register)
+    return read_panel(spark, folder), read_table(spark, folder, "securities")
+
+
+def test_a_large_panel_is_not_read_again_for_training_or_tuning(untidy, monkeypatch):
+    """The windows are so far apart that none trains on the months that another one tests."""
+    rows, register = untidy
+    monkeypatch.setattr(cluster, "MAX_HELD_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(pooled_ranks, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(matrices, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(matrices, "OUTPUT_BATCH_ROWS", 7)
+    with CategoryWindows(rows, Layout(12, 6, 20), COUNTRY_AND_SECTOR, register) as data:
+        tested, scanned = data.rows_of(data.tuning, "test"), data.tuning.pick(data.prepared("test"), "test")
+        assert scanned.inputFiles() and not tested.inputFiles() and not data.training().frame.inputFiles()
+        cells = "window_no", "eom", "y", "posexplode(x)"
+        assert_same_rows(tested.selectExpr(*cells), to_pandas(scanned.selectExpr(*cells)), rtol=0, atol=0)
+
+
+@pytest.mark.parametrize(
+    "eval_year, registered",
+    [(2019, "id >= 3"), (2019, "true"), (2000, "false")],
+    ids=["registered_once", "registered_twice", "unregistered_and_untuned"],
+)
+def test_stored_categories_give_the_same_forecasts(untidy, eval_year, registered, tmp_path, monkeypatch):
+    rows, register = untidy
+    settings = {"register": register.where(registered), "layout": Layout(eval_start=date(eval_year, 1, 1))}
+    expected = to_pandas(category_forecasts(rows, f"{tmp_path}/cached", **settings))
+    monkeypatch.setattr(cluster, "MAX_HELD_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(CategoryWindows, "_prepare", None)
+    assert len(expected) > 0
+    assert_same_rows(category_forecasts(rows, f"{tmp_path}/stored", **settings), expected)
+
+
 def test_the_live_model_weights_the_newest_versions_of_new_months(spark, panel, alpha, tmp_path, capsys):
     new = planted_panel(14, "2020-12-01", 3, seed=5).assign(excntry=["USA", "NEW", "unseen"] * 14)
     new.loc[::5, "trend"] = np.nan
