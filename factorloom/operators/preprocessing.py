preprocessing_comparison: read each input once for all its recipes

Symptom: Every recipe sized the panel, searched its quantiles and cached all prepared rows on its own, although two recipes have the same input.
Evidence: At 0.11 GB the run was stopped at 0.81 GB of disk, with 18,898,630 rows read and 2,694 MB of executor memory before any model was fitted. At 0.01 GB it read 1,255,074 rows in 118 stages.
Fix: Recipes on the same rows share one holdout and one quantile search. A large panel is stored once per input, and the fit, the moments and the test forecasts all read that copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1816 -> 1120 s, shuffle 0.63 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 12.20 -> 4.51 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 7316 -> 5553 s, shuffle 4.06 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 74.39 -> 28.27 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1772 -> 1190 s, shuffle 0.63 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 12.50 -> 4.51 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.cluster import collect_bounded, local_table
+from factorloom.cluster import collect_bounded, concurrently, local_table
 from factorloom.functions import statistics
 from factorloom.functions.names import constant, name_at, quoted
 from factorloom.functions.numeric import signed_log, signed_log_sql
@@ -57,12 +58,15 @@ class Preprocessor:
         recipe: Recipe,
         by: Sequence[str] = (),
         parts: DataFrame | None = None,
+        raw: pd.DataFrame | None = None,
     ) -> Preprocessor:
         """Fit on the raw vectors ``x``, in which null, NaN and infinite values are missing.
 
-        Keys that share rows can be given as ``parts``, as for :func:`order_statistics`.
+        Keys that share rows can be given as ``parts``, as for :func:`order_statistics`. Its result may be
+        known already, as ``raw``.
         """
-        raw = order_statistics(rows, by, wanted_ranks(recipe), parts=parts, moments=recipe.skew_limit is not None)
+        if raw is None:
+            raw = order_statistics(rows, by, wanted_ranks(recipe), parts=parts, moments=recipe.skew_limit is not None)
         if parts is not None:
             rows = rows.join(F.broadcast(parts), "part")
         if not by:
@@ -76,10 +80,13 @@ class Preprocessor:
         return unscaled._with_scales(scales)
 
     @classmethod
-    def fit_stored(cls, rows: StoredRows, features: Sequence[str], recipe: Recipe) -> Preprocessor:
+    def fit_stored(
+        cls, rows: StoredRows, features: Sequence[str], recipe: Recipe, raw: pd.DataFrame | None = None
+    ) -> Preprocessor:
         """:meth:`fit` for each key of stored rows."""
         by, parts, moments = rows.by, rows.parts, recipe.skew_limit is not None
-        raw = order_statistics(rows.tallies_by_part(), by, wanted_ranks(recipe), parts=parts, moments=moments)
+        if raw is None:
+            raw = order_statistics(rows.tallies_by_part(), by, wanted_ranks(recipe), parts=parts, moments=moments)
         if not by:
             raw = _for_all(raw, features)
 
@@ -91,6 +98,26 @@ class Preprocessor:
         std = F.when(variance == 0, 1.0).otherwise(F.sqrt(variance))
         return unscaled._with_scales(_per_feature(means, by, scale_mean=F.first("col"), scale_std=F.first(std)))
 
+    @classmethod
+    def fit_each(
+        cls, rows: DataFrame | StoredRows, features: Sequence[str], recipes: Sequence[Recipe]
+    ) -> list[Preprocessor]:
+        """Fit several recipes on the same rows without keys. The passes that find order statistics serve them all."""
+        if isinstance(rows, StoredRows):
+            fit, values, parts = cls.fit_stored, rows.tallies_by_part(), rows.parts
+        else:
+            fit, values, parts = cls.fit, rows, None
+        ranks = dict.fromkeys(rank for recipe in recipes for rank in wanted_ranks(recipe).values())
+        named = {f"rank_{number}": rank for number, rank in enumerate(ranks)}
+        moments = any(recipe.skew_limit is not None for recipe in recipes)
+        found = order_statistics(values, (), named, parts=parts, moments=moments).rename(columns=named)
+
+        def fit_one(recipe: Recipe) -> Preprocessor:
+            own = {name: found[rank] for name, rank in wanted_ranks(recipe).items()}
+            return fit(rows, features, recipe, raw=found.assign(**own))
+
+        return concurrently(values.sparkSession, [partial(fit_one, recipe) for recipe in recipes])
+
     @classmethod
     def from_parameters(cls, parameters: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> Preprocessor:
         fitted = collect_bounded(parameters, "preprocessing parameters").to_pandas()
@@ -114,7 +141,10 @@ class Preprocessor:
         return self._with_steps(rows, names).selectExpr(*columns)
 
     def transform_stored(self, rows: StoredRows) -> Vectors:
-        """:meth:`transform` inside the tasks that read ``rows``. Spark takes the logarithms, so every bit agrees."""
+        """:meth:`transform` inside the tasks that read ``rows``. Spark takes the logarithms, so every bit agrees.
+
+        The rows may have further keys after those of the fit.
+        """
         return self._in_tasks(rows.blocks.sparkSession, rows.by_key)
 
     def tally_stored(self, rows: StoredRows) -> Vectors:
@@ -133,7 +163,7 @@ class Preprocessor:
 
     def _in_tasks(self, spark: SparkSession, read: Callable[..., Vectors]) -> Vectors:
         fields = ("log", "lower", "upper", "fill", "mean", "std")
-        fits = self._steps_by_key(spark)
+        fits, n_keys = self._steps_by_key(spark), len(self.keys)
         known = spark.sparkContext.broadcast(
             {key: np.array([[step[name] for name in fields] for step in steps], float) for key, steps in fits.items()}
         )
@@ -142,7 +172,7 @@ class Preprocessor:
         def prepare(key: tuple, block: Any) -> np.ndarray:
             logs, lists = dict(zip(logged, np.split(block.logs, block.lengths[logged].cumsum()))), []
             for pos, raw in enumerate(np.split(block.values, block.lengths.cumsum()[:-1])):
-                log, lower, upper, fill, mean, std = known.value[key][pos]
+                log, lower, upper, fill, mean, std = known.value[key[:n_keys]][pos]
                 clipped = np.fmin(np.fmax(logs[pos] if log else raw, lower), upper)
                 lists.append((np.where(raw < np.inf, clipped, fill) - mean) / std)
             return np.concatenate(lists)

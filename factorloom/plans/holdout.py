@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from copy import copy
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.cluster import Workspace, cached, checkpoint, collect_bounded, local_table
-from factorloom.functions.names import name_at
+from factorloom.functions.names import name_at, position_of
 from factorloom.functions.splits import DAY, SPLITS, STUDY_SPLITS, SplitDates, in_split
 from factorloom.operators import boosting, evaluation, feature_ic, linear, selection, tuning
 from factorloom.operators.boosting import Boosting
@@ -18,7 +20,7 @@ from factorloom.operators.matrices import Vectors, repeated
 from factorloom.operators.moments import merge_moments, regression_moments
 from factorloom.operators.preprocessing import Preprocessor
 from factorloom.operators.recipes import Recipe
-from factorloom.operators.stored_rows import StoredRows
+from factorloom.operators.stored_rows import DatedRows, StoredRows, dated_frame
 from factorloom.sources.panel import Panel
 
 MSE_ALPHAS = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -94,7 +96,56 @@ class Holdout(Workspace):
         return StoredRows.of(rows, local_table(rows.sparkSession, [(0,), (1,)], "part int"), (), tallies_only)
 
 
-def split_moments(rows: DataFrame, required: Sequence[str] = ("train",)) -> DataFrame:
+class SharedHoldout(Holdout):
+    """A holdout on which several ``recipes`` are judged, by its rows within ``period`` that have a target.
+
+    The panel is read once for all of them: into the cache if it is small, and else into stored rows.
+    """
+
+    def __init__(
+        self,
+        panel: Panel,
+        recipes: Sequence[Recipe],
+        dates: SplitDates = STUDY_SPLITS,
+        period: SplitDates = STUDY_SPLITS,
+    ):
+        super().__init__(panel, recipes[0], dates, read_once=True)
+        self.recipes, self.period = recipes, period
+        self._splits = None if self.is_compact else self._store_splits()
+
+    def variants(self) -> list[SharedHoldout]:
+        """This holdout as fitted with each of the recipes, for use within its ``with`` block."""
+
+        def fitted_with(preprocessor: Preprocessor) -> SharedHoldout:
+            variant = copy(self)
+            variant.recipe, variant.preprocessor = preprocessor.recipe, preprocessor
+            return variant
+
+        if self._splits:
+            training = replace(self._splits.where(in_split("train")), by=())
+        else:
+            training = self.dates.pick(self.rows, "train")
+        return list(map(fitted_with, Preprocessor.fit_each(training, self.features, self.recipes)))
+
+    def judged(self) -> tuple[DataFrame | Vectors, DataFrame]:
+        """The prepared rows to judge by: those of all splits, and those of the test split."""
+        if not self._splits:
+            rows = self.keep(self.labelled().where(self.period.covers()))
+            return rows, rows.where(in_split("test"))
+        rows, prepare = self._splits.where(F.col("is_judged")), self.preprocessor.transform_stored
+        return prepare(rows), dated_frame(prepare(rows.where(in_split("test"))), ())
+
+    def _store_splits(self) -> DatedRows:
+        """A part for each split's judged rows, and a last one for training rows that count only in the fit."""
+        parts = [*((part, split, True) for part, split in enumerate(SPLITS)), (len(SPLITS), "train", False)]
+        owners = local_table(self.rows.sparkSession, parts, "part int, split string, is_judged boolean")
+        is_judged = F.col("y").isNotNull() & self.period.covers()
+        part = F.when(is_judged, position_of(SPLITS, "split")).otherwise(len(SPLITS))
+        used = self.rows.where(is_judged | in_split("train"))
+        return DatedRows.store(used.withColumn("part", part), owners, ["split"])
+
+
+def split_moments(rows: DataFrame | Vectors, required: Sequence[str] = ("train",)) -> DataFrame:
     """Regression moments per ``split``, in one pass. Stops if a required split has no rows."""
     return _having(checkpoint(regression_moments(rows, ["split"])), required)
 
@@ -186,10 +237,10 @@ def transfer_between_groups(data: Holdout, group: str, alpha: float = 100.0, min
     return errors.select("scope", "train_group", "test_group", "n_train", "n_rows", "mse", "oos_r2")
 
 
-def ridge_accuracy(data: Holdout, period: SplitDates = STUDY_SPLITS) -> DataFrame:
-    """One row: the tuned ridge model's errors and mean monthly test IC on the rows within ``period``."""
-    rows = data.keep(data.labelled().where(period.covers()))
+def ridge_accuracy(data: SharedHoldout) -> DataFrame:
+    """One row: the tuned ridge model's errors and mean monthly test IC on the judged rows."""
+    rows, test = data.judged()
     best = tune_ridge(split_moments(rows, ("train", "valid"))).where("is_best")
-    with cached(linear.predict(rows.where(in_split("test")), best)) as predictions:
+    with cached(linear.predict(test, best)) as predictions:
         test_ic = evaluation.rank_ic(predictions, ["eom"]).agg(F.avg("ic")).scalar().alias("test_ic")
         return checkpoint(best.select("n_train", "alpha", "valid_mse", "test_oos_r2", test_ic))

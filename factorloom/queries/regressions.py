@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from factorloom.operators.features import with_log_size
 from factorloom.operators.recipes import LOG_FIRST, RECIPES
 from factorloom.plans import category_models, holdout, outperformance
 from factorloom.plans.expanding import ExpandingStudy
-from factorloom.plans.holdout import Holdout
+from factorloom.plans.holdout import Holdout, SharedHoldout
 from factorloom.plans.rolling_backtest import ridge_on_factors
 from factorloom.plans.rolling_models import RIDGE_ALPHAS
 from factorloom.plans.walk_forward import WINDOW, WalkForward
@@ -76,17 +77,17 @@ def country_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessing_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of the same ridge model, on the same rows, under each preprocessing recipe."""
 
-    def accuracy(panel: Panel, dates: SplitDates, recipe: str) -> DataFrame:
-        with Holdout(panel, RECIPES[recipe], dates) as data:
-            return holdout.ridge_accuracy(data).select(F.lit(recipe).alias("recipe"), "*")
+    def accuracy(panel: Panel, dates: SplitDates, *recipes: str) -> list[DataFrame]:
+        with SharedHoldout(panel, [RECIPES[recipe] for recipe in recipes], dates) as data:
+            scores = concurrently(spark, [partial(holdout.ridge_accuracy, own) for own in data.variants()])
+        return [own.select(F.lit(recipe).alias("recipe"), "*") for recipe, own in zip(recipes, scores)]
 
     raw = read_panel(spark, data_dir)
     variants = [
-        partial(accuracy, raw, STUDY_SPLITS, "impute_first"),
-        partial(accuracy, raw, STUDY_SPLITS, "log_first"),
+        partial(accuracy, raw, STUDY_SPLITS, "impute_first", "log_first"),
         partial(accuracy, with_log_size(raw.labelled()), OPEN_SPLITS, "winsor_first"),
     ]
-    return reduce(DataFrame.union, concurrently(spark, variants))
+    return reduce(DataFrame.union, chain(*concurrently(spark, variants)))
 
 
 def tune_alpha_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """A panel that is too large to cache is scanned once for its fit, is not dealt out, and gives the same results."""
 
+from unittest.mock import Mock
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from factorloom import cluster
-from factorloom.operators import logistic, pooled_ranks, vector_ranks
+from factorloom.operators import logistic, pooled_ranks, preprocessing, vector_ranks
 from factorloom.operators.matrices import Vectors
 from factorloom.operators.preprocessing import Preprocessor
+from factorloom.operators.recipes import RECIPES
 from factorloom.plans import holdout, scoring
 from factorloom.plans.holdout import Holdout
 from factorloom.queries import dimensions, preparation, regressions, studies
@@ -139,6 +143,26 @@ def test_transfer_between_countries(same_when_large):
     same_when_large(regressions.country_transfer)
 
 
+def test_recipes_are_compared_on_stored_rows(same_when_large, folder, tmp_path):
+    """Some rows repeat, lack their id or date, or lie before or after the years that are judged."""
+    outside = [planted_panel(10, start, 3).assign(me=2.0) for start in ("2004-01-01", "2025-01-01")]
+    panel = pd.read_parquet(f"{folder}/stock_panel.parquet").drop(columns="excntry")
+    rows = pd.concat([panel, panel[::7], *outside], ignore_index=True)[panel.columns]
+    for step, name in ((11, "id"), (13, "eom")):
+        rows[name] = rows[name].astype(object).where(rows.index % step > 0, None)
+    assert same_when_large(regressions.preprocessing_comparison, write_tables(tmp_path, stock_panel=rows)) == []
+
+
+def test_recipes_share_their_order_statistics(spark, folder, monkeypatch):
+    panel, recipes = read_panel(spark, folder), list(RECIPES.values())
+    alone = [Preprocessor.fit(panel.vectors(), panel.features, recipe) for recipe in recipes]
+    monkeypatch.setattr(preprocessing, "order_statistics", Mock(wraps=preprocessing.order_statistics))
+    together = Preprocessor.fit_each(panel.vectors(), panel.features, recipes)
+    assert preprocessing.order_statistics.call_count == 1
+    for actual, expected in zip(together, alone, strict=True):
+        pd.testing.assert_frame_equal(actual.fitted, expected.fitted, rtol=1e-12, atol=1e-14)
+
+
 def test_splits_are_saved_without_a_decoded_copy_of_the_panel(same_without_cache):
     same_without_cache(preparation.selective_preprocessing)
 
