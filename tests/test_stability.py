@@ -1,10 +1,12 @@
 import json
+import re
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from factorloom.cluster import checkpoint
 from factorloom.operators import feature_ic, ranks, selection, stability
 from factorloom.operators.boosting import Boosting
 from factorloom.operators.moments import regression_moments
@@ -12,7 +14,7 @@ from factorloom.operators.recipes import LOG_FIRST
 from factorloom.operators.windows import TooFewMonths
 from factorloom.plans.prepared_splits import prepare_splits
 from factorloom.plans.stability_study import StabilitySettings, stability_study
-from factorloom.queries import studies
+from factorloom.queries import signals, studies
 from factorloom.sources.panel import read_panel
 from tests import brute_force as plain
 from tests.helpers import assert_same_rows, to_pandas, to_spark, write_tables
@@ -42,6 +44,55 @@ def test_newey_west_on_a_series_too_long_for_one_task(spark):
     assert tested.t_stat == pytest.approx(values.mean() / np.sqrt(long_run / n))
 
 
+def test_series_known_to_be_short_are_read_once(spark):
+    rows = [*(("trend", value) for value in (1.0, None, 2.0, 3.0, 4.0)), *[("flat", 0.1)] * 7, ("empty", None)]
+    rows += [(None, 1.0), (None, 2.0)]
+    frame = spark.createDataFrame([(step, *row) for step, row in enumerate(rows)], "step int, name string, ic double")
+    tested = feature_ic.newey_west(frame, ["name"], "step", "ic", longest=len(rows))
+    assert "Join" not in tested._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(tested, to_pandas(feature_ic.newey_west(frame, ["name"], "step", "ic")))
+
+
+@pytest.fixture(scope="module")
+def untidy_log(spark):
+    """The windows and spans of a log with one long run, a run without an id, copies, gaps and failed windows."""
+    months, picked = month_ends("2010-01-01", 12), [["a", "a"], None, ["b", None, "unknown"], []]
+    rows = [
+        (run_id, number, months[number], None if number == 1 else months[-1], picked[number % 4], error)
+        for run_id, length, error in ((1, 12, None), (2, 4, None), (3, 1, "failed"), (None, 6, None))
+        for number in range(length)
+    ]
+    schema = "run_id long, window_no int, train_start date, train_end date, picked array<string>, error_text string"
+    windows = stability.logged_windows(spark.createDataFrame([*rows, *rows, (2, None, *rows[5][2:])], schema))
+    ics = [(month, pos, 50, 0.1 if pos else month.month / 20) for month in months for pos in (0, 1)]
+    monthly = spark.createDataFrame(ics, "eom date, pos int, n_rows long, ic double")
+    features = ["a", "b", "c"]
+    return checkpoint(windows), stability.SpanStatistics.of(windows, monthly, features), features
+
+
+@pytest.mark.parametrize("max_rows", [ranks.MAX_SORTED_ROWS, 15, 1])
+def test_runs_of_any_length_get_the_report_of_their_stored_history(untidy_log, max_rows, monkeypatch):
+    expected = to_pandas(stability.selection_report(stability.history(*untidy_log)))
+    monkeypatch.setattr(stability, "MAX_SORTED_ROWS", max_rows)
+    assert_same_rows(stability.run_reports(*untidy_log), expected)
+
+
+def test_an_empty_log_has_an_empty_report(untidy_log):
+    windows, spans, features = untidy_log
+    assert stability.run_reports(windows.limit(0), spans, features).isEmpty()
+
+
+def test_only_finished_aggregates_are_shuffled_by_feature(untidy_log):
+    plan = stability.run_reports(*untidy_log)._jdf.queryExecution().executedPlan().toString()
+    shuffled = re.findall(r"Exchange hashpartitioning.*feature.*\n(?:.*- Project .*\n)*(.*)", plan)
+    assert shuffled and all("Aggregate" in step and "partial_" not in step for step in shuffled)
+
+
+def test_the_log_is_not_read_again_by_each_step(spark, awkward_dir):
+    windows, _, _ = signals._logged_windows_with_ics(spark, awkward_dir)
+    assert not windows.inputFiles()
+
+
 def test_a_frequency_of_exactly_70_percent_is_robust_but_not_stable(spark):
     months = month_ends("2010-01-01", 20)
     picked = [["a", "a", None]] * 14 + [["a"], None, [], ["A"], ["a "], [None]]
