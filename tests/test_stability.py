@@ -1,5 +1,7 @@
+import gc
 import json
 import re
+import weakref
 
 import numpy as np
 import pandas as pd
@@ -93,6 +95,22 @@ def test_the_log_is_not_read_again_by_each_step(spark, awkward_dir):
     assert not windows.inputFiles()
 
 
+def test_the_panel_shuffle_is_let_go_before_the_log_is_read(spark, awkward_dir, monkeypatch):
+    monthly_ic, plans = feature_ic.monthly_ic, weakref.WeakSet()
+
+    def watched(*arguments):
+        plans.add(plan := monthly_ic(*arguments))
+        return plan
+
+    def count_held_plans(*_):
+        gc.collect()
+        return len(plans)
+
+    monkeypatch.setattr(feature_ic, "monthly_ic", watched)
+    monkeypatch.setattr(stability.SpanStatistics, "of", count_held_plans)
+    assert signals._logged_windows_with_ics(spark, awkward_dir)[1] == 0
+
+
 def test_a_frequency_of_exactly_70_percent_is_robust_but_not_stable(spark):
     months = month_ends("2010-01-01", 20)
     picked = [["a", "a", None]] * 14 + [["a"], None, [], ["A"], ["a "], [None]]
